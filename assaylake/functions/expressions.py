@@ -1,0 +1,65 @@
+"""Safe ways to put names and values into Spark SQL expressions."""
+
+from __future__ import annotations
+
+import datetime as dt
+from collections.abc import Iterable
+from decimal import Decimal
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def quoted(name: str) -> str:
+    """A column name that may hold any character."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def literal(value: object) -> str:
+    """A Python or YAML scalar as a SQL literal. Times are UTC and carry no zone."""
+    if value is None:
+        return "NULL"
+    if isinstance(value, str):
+        return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
+    if isinstance(value, dt.datetime):
+        in_utc = value.astimezone(dt.timezone.utc).replace(tzinfo=None) if value.tzinfo else value
+        return f"TIMESTAMP_NTZ'{in_utc.isoformat()}'"
+    if isinstance(value, dt.date):
+        return f"DATE'{value.isoformat()}'"
+    if isinstance(value, bool | int | float | Decimal):
+        return str(value)
+    raise TypeError(f"no SQL literal for {value!r}")
+
+
+def struct_of(columns: Iterable[str], prefix: str = "") -> str:
+    """The columns as one value that compares left to right, with null first and equal to null."""
+    return "struct(" + ", ".join(prefix + quoted(name) for name in columns) + ")"
+
+
+def all_of(conditions: Iterable[str]) -> str:
+    return " AND ".join(f"({condition})" for condition in conditions) or "true"
+
+
+def any_of(conditions: Iterable[str]) -> str:
+    return " OR ".join(f"({condition})" for condition in conditions) or "false"
+
+
+def rows_of(rows: Iterable[dict[str, str]]) -> str:
+    """A generator that yields one row for each mapping of column names to expressions."""
+    structs = ("struct(" + ", ".join(f"{sql} AS {quoted(name)}" for name, sql in row.items()) + ")" for row in rows)
+    return f"inline(array({', '.join(structs)}))"
+
+
+def money(amount: str, precision: int = 20) -> str:
+    """An exact total with two decimals, 0 where there was nothing to add."""
+    return f"CAST(coalesce({amount}, 0) AS decimal({precision},2))"
+
+
+def ratio(part: str, whole: str) -> str:
+    """An unrounded quotient, null where `whole` is 0."""
+    return f"try_divide(CAST({part} AS double), CAST({whole} AS double))"
+
+
+def named(**expressions: str) -> list[Column]:
+    """Columns for `select` or `agg`, written as `name="expression"`."""
+    return [F.expr(f"{sql} AS {quoted(name)}") for name, sql in expressions.items()]
