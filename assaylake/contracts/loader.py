@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import copy
+from functools import lru_cache
 from pathlib import Path
 from typing import Any
 
@@ -16,6 +18,9 @@ FORMAT_VERSION = 1
 _CHECK_FIELDS = ("id", "kind", "severity", "rationale")
 _EXTENSIBLE_LISTS = ("columns", "hard_rules", "checks")
 
+# Keyed by a file's text, so that an edit takes effect at once.
+_parse_yaml = lru_cache(maxsize=256)(yaml.safe_load)
+
 
 def load_contract(layer: str, table: str, folder: Path | str = BUNDLED_CONTRACTS) -> Contract:
     return read_contract(Path(folder) / layer / f"{table}.yml")
@@ -56,7 +61,7 @@ def _check(entry: dict[str, Any]) -> Check:
 
 
 def _document(path: Path) -> dict[str, Any]:
-    document = yaml.safe_load(path.read_text(encoding="utf-8"))
+    document = copy.deepcopy(_parse_yaml(path.read_text(encoding="utf-8")))
     if not isinstance(document, dict):
         raise ContractError("the file must hold a mapping")
     if "extends" not in document:

@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from dataclasses import dataclass, field
 from typing import Any
 
-from assaylake.functions.expressions import quoted
+from assaylake.functions.expressions import ddl
 from assaylake.functions.parsing import spark_type
 from assaylake.functions.text import CASE_FUNCTIONS
 
@@ -97,10 +97,14 @@ class Contract:
     def column_names(self) -> list[str]:
         return [column.name for column in self.columns]
 
+    @property
+    def derived_columns(self) -> list[ColumnSpec]:
+        return [column for column in self.columns if column.derive]
+
     @property
     def schema(self) -> str:
         """The declared columns as a Spark DDL schema."""
-        return ", ".join(f"{quoted(column.name)} {spark_type(column.type)}" for column in self.columns)
+        return ddl({column.name: spark_type(column.type) for column in self.columns})
 
 
 def _refuse_repeats(what: str, names: Iterable[str]) -> None:

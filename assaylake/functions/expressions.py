@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable
+import math
+from collections.abc import Iterable, Mapping
 from decimal import Decimal
 
 from pyspark.sql import Column
@@ -26,11 +27,18 @@ def literal(value: object) -> str:
         return f"TIMESTAMP_NTZ'{in_utc.isoformat()}'"
     if isinstance(value, dt.date):
         return f"DATE'{value.isoformat()}'"
+    if isinstance(value, float) and not math.isfinite(value):
+        return f"double('{value}')"
     if isinstance(value, bool | int | float | Decimal):
         return str(value)
     raise TypeError(f"no SQL literal for {value!r}")
 
 
+def ddl(types: Mapping[str, str]) -> str:
+    """Column names and their Spark types as a schema."""
+    return ", ".join(f"{quoted(name)} {kind}" for name, kind in types.items())
+
+
 def struct_of(columns: Iterable[str], prefix: str = "") -> str:
     """The columns as one value that compares left to right, with null first and equal to null."""
     return "struct(" + ", ".join(prefix + quoted(name) for name in columns) + ")"

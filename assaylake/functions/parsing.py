@@ -5,15 +5,7 @@ from __future__ import annotations
 MONEY = "decimal(10,2)"
 
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
-
-# The spellings that count as readable. Spark's casts alone accept more: "2024" would be New Year's Day.
-_SPELLINGS = {
-    "timestamp": _DATE + r"(?:[ T]\d\d:\d\d:\d\d(?:\.\d++)?)?",
-    "date": _DATE,
-    "int": r"[+-]?\d++",
-    "bigint": r"[+-]?\d++",
-    "decimal": r"[+-]?(?:\d++\.?\d*+|\.\d++)",
-}
+_TIMESTAMP = _DATE + r"(?:[ T]\d\d:\d\d:\d\d(?:\.\d++)?)?"
 
 # Contract type names that Spark spells differently. Times are UTC and are stored without a zone.
 _SPARK_TYPES = {"timestamp": "timestamp_ntz", "long": "bigint", "integer": "int"}
@@ -26,8 +18,22 @@ def spark_type(declared: str) -> str:
 
 
 def parse_as(text: str, declared: str) -> str:
-    """`text` as the declared type, outer white space aside; null if it is misspelt, impossible or too large."""
+    """`text` as the declared type, outer white space aside; null if it is misspelt, impossible or too large.
+
+    Spark's casts alone accept too much: "2024" would be New Year's Day, and amounts could use any script's digits.
+    """
     target = spark_type(declared)
     value = f"try_cast({text} AS {target})"
-    spelling = _SPELLINGS.get(target.removesuffix("_ntz").partition("(")[0])
-    return rf"if({text} RLIKE r'\A\s*+{spelling}\s*+\z', {value}, NULL)" if spelling else value
+    if target == "timestamp_ntz":
+        # Nearly all times have this shape, which is several times cheaper to recognise than the pattern.
+        usual = f"octet_length({text}) = 19 AND {text} >= '1' AND instr({text}, '-') = 5 AND instr({text}, ':') = 14"
+        return f"if(({usual}) OR {_spelt(text, _TIMESTAMP)}, {value}, NULL)"
+    if target == "date":
+        return f"if({_spelt(text, _DATE)}, {value}, NULL)"
+    if target.startswith("decimal"):
+        return f"if(length({text}) = octet_length({text}), {value}, NULL)"
+    return value
+
+
+def _spelt(text: str, pattern: str) -> str:
+    return rf"{text} RLIKE r'\A\s*+{pattern}\s*+\z'"

@@ -8,21 +8,23 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from assaylake.contracts import BUNDLED_CONTRACTS
-from assaylake.functions.expressions import literal, quoted
+from assaylake.functions.expressions import ddl, literal, quoted
 from assaylake.functions.times import period_start
-from assaylake.operators.conform import conform
+from assaylake.operators.conform import conformed_types
 from assaylake.operators.merge import PERIOD
 from assaylake.operators.quarantine import REASON, REJECTED_AT
 from assaylake.session import concurrently, fresh_folder
 from assaylake.sources import files
 from assaylake.sources.feeds import Source
-from assaylake.sources.literals import literal_rows
 from assaylake.sources.table import BATCH_ID, Table
-from assaylake.tables import GATE_RUN_SCHEMA, Tables
+from assaylake.tables import GATE_RUN_SCHEMA, Archive, Tables
 
 LAYERS = ("bronze", "silver", "quarantine", "gold", "dq")
 PROCESSED_AT = "_silver_processed_ts"
 
+# The size of a few years' rows from which each grain gives partitions that are worth their files.
+_GRAIN_FROM_BYTES = {"day": 64 * 2**30, "month": 64 * 2**20, "year": 0}
+
 
 class Lakehouse(Tables):
     """Everything under one storage `root`:
@@ -52,9 +54,16 @@ class Lakehouse(Tables):
         self.grain = grain
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> Lakehouse:
+    def scratch(cls, spark: SparkSession, grain: str = "month") -> Lakehouse:
         """A new, empty lakehouse in the cluster's shared folder."""
-        return cls(spark, fresh_folder(spark), prefix=f"scratch_{uuid.uuid4().hex[:12]}")
+        return cls(spark, fresh_folder(spark), prefix=f"scratch_{uuid.uuid4().hex[:12]}", grain=grain)
+
+    @classmethod
+    def sized_for(cls, archive: Archive, *sources: Source) -> Lakehouse:
+        """A scratch lakehouse with a grain that suits the largest of the archived sources."""
+        limit = max(_GRAIN_FROM_BYTES.values())
+        size = max(files.size_up_to(archive.spark, archive.path(source.raw_table), limit) for source in sources)
+        return cls.scratch(archive.spark, next(grain for grain, least in _GRAIN_FROM_BYTES.items() if size >= least))
 
     def export_folder(self, source: Source) -> str:
         return f"{self.root}/exports/{source.name}"
@@ -86,12 +95,12 @@ class Lakehouse(Tables):
         return self.table("bronze", source.name, source.raw_schema)
 
     def silver_table(self, source: Source) -> Table:
-        own = f"{PROCESSED_AT} timestamp_ntz, {PERIOD} date"
-        return self.table("silver", source.silver_table, f"{self._conformed_schema(source)}, {own}")
+        own = {PROCESSED_AT: "timestamp_ntz", PERIOD: "date"}
+        return self.table("silver", source.silver_table, ddl(self._conformed_types(source) | own))
 
     def quarantine_table(self, source: Source) -> Table:
-        own = f"{REASON} string, {REJECTED_AT} timestamp_ntz, {BATCH_ID} bigint"
-        return self.table("quarantine", source.silver_table, f"{self._conformed_schema(source)}, {own}")
+        own = {REASON: "string", REJECTED_AT: "timestamp_ntz", BATCH_ID: "bigint"}
+        return self.table("quarantine", source.silver_table, ddl(self._conformed_types(source) | own))
 
     def results_table(self) -> Table:
         return self.table("dq", "run_results", GATE_RUN_SCHEMA)
@@ -99,8 +108,9 @@ class Lakehouse(Tables):
     def raw(self, source: Source) -> DataFrame:
         return self.bronze_table(source).read().selectExpr(*source.raw_types)
 
-    def silver(self, source: Source) -> DataFrame:
-        return self.silver_table(source).read()
+    def silver(self, source: Source, *columns: str) -> DataFrame:
+        rows = self.silver_table(source).read()
+        return rows.selectExpr(*map(quoted, columns)) if columns else rows
 
     def gate_runs(self) -> DataFrame:
         return self.results_table().read()
@@ -127,5 +137,5 @@ class Lakehouse(Tables):
     def _namespace(self, layer: str) -> str:
         return quoted(f"{self.prefix}_{layer}")
 
-    def _conformed_schema(self, source: Source) -> str:
-        return conform(literal_rows(self.spark, [], source.raw_schema), self.contract(source)).schema.toDDL()
+    def _conformed_types(self, source: Source) -> dict[str, str]:
+        return conformed_types(source.raw_types, self.contract(source))

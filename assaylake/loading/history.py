@@ -16,7 +16,7 @@ from assaylake.tables import Tables
 
 def snapshot_states(tables: Tables, dimension: Source, raw: DataFrame | None = None) -> DataFrame:
     """Each key's conformed row in each snapshot that has it: all of the dimension's snapshots, or those in `raw`."""
-    return current_rows(tables.raw(dimension) if raw is None else raw, tables.contract(dimension), ["ingestion_ts"])
+    return current_rows(tables.raw(dimension) if raw is None else raw, tables.contract(dimension), per=["ingestion_ts"])
 
 
 def full_history(tables: Tables, dimension: Source, raw: DataFrame | None = None) -> DataFrame:

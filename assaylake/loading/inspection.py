@@ -45,7 +45,7 @@ def bronze_summary(lake: Lakehouse, sources: Sequence[Source], label: str) -> Da
 
 def silver_contents(lake: Lakehouse, source: Source) -> DataFrame:
     """A stored silver table without its bookkeeping columns."""
-    return lake.silver(source).selectExpr(*business_columns(source.columns, lake.contract(source)))
+    return lake.silver(source, *business_columns(source.columns, lake.contract(source)))
 
 
 def destinations(lake: Lakehouse, source: Source, *extra: str) -> DataFrame:

@@ -20,7 +20,7 @@ from assaylake.operators.dedupe import latest_per_key
 from assaylake.operators.merge import PERIOD
 from assaylake.operators.quarantine import REASON
 from assaylake.session import concurrently
-from assaylake.sources.deliveries import deliveries
+from assaylake.sources.deliveries import deliveries, first_and_later
 from assaylake.sources.feeds import (
     ARRIVAL_COLUMNS,
     CATEGORIES,
@@ -37,9 +37,6 @@ from assaylake.sources.feeds import (
 )
 from assaylake.tables import Archive
 
-# Snapshots are merged in this many steps. Where an archive holds more, a step takes several at once.
-SNAPSHOT_STEPS = 3
-
 
 def replay_events_to_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the four event exports in 7-day windows, and count the rows in each landing folder."""
@@ -87,9 +84,10 @@ def silver_dim_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dim_customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every version of every customer with its period of validity, merged snapshot by snapshot."""
-    lake = Lakehouse.scratch(spark)
-    for snapshots in deliveries(Archive(spark, data_dir).raw(CUSTOMERS), SNAPSHOT_STEPS):
+    """Every version of every customer with its period of validity, as the stored history holds it."""
+    archive = Archive(spark, data_dir)
+    lake = Lakehouse.sized_for(archive, CUSTOMERS)
+    for snapshots in first_and_later(archive.raw(CUSTOMERS)):
         load_history(lake, CUSTOMERS, snapshots)
     return history_table(lake, CUSTOMERS).read().drop(PERIOD)
 
@@ -116,16 +114,18 @@ def quarantine_misquoted_reviews(spark: SparkSession, data_dir: str) -> DataFram
 
 def merge_orders_forward_only(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order at the furthest stage it has reached, with the number of stale rows that were refused."""
-    lake = Lakehouse.scratch(spark)
-    for batch in deliveries(Archive(spark, data_dir).raw(ORDERS), 2):
+    archive = Archive(spark, data_dir)
+    lake = Lakehouse.sized_for(archive, ORDERS)
+    for batch in deliveries(archive.raw(ORDERS), 2):
         merge_progress(lake, batch)
     return progress_table(lake).read().drop("seen_until", PERIOD)
 
 
 def silver_rebuild_with_new_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders that change when silver is rebuilt under rules against times that precede the purchase."""
-    lake = Lakehouse.scratch(spark)
-    lake.bronze_table(ORDERS).append(Archive(spark, data_dir).raw(ORDERS))
+    archive = Archive(spark, data_dir)
+    lake = Lakehouse.sized_for(archive, ORDERS)
+    lake.bronze_table(ORDERS).append(archive.raw(ORDERS))
     SilverLoader(lake, ORDERS)(lake.raw(ORDERS), batch_id=0)
     changes = rebuild_silver(lake, ORDERS, load_contract("amendments", "orders_in_time_order"))
     return changes.selectExpr(
@@ -139,8 +139,8 @@ def silver_rebuild_with_new_rules(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def _merged_dimension(archive: Archive, dimension: Source) -> DataFrame:
-    lake = Lakehouse.scratch(archive.spark)
+    lake = Lakehouse.sized_for(archive, dimension)
     loader = SilverLoader(lake, dimension)
-    for snapshots in deliveries(archive.raw(dimension), SNAPSHOT_STEPS):
+    for snapshots in first_and_later(archive.raw(dimension)):
         loader.load_snapshots(snapshots)
     return silver_contents(lake, dimension)

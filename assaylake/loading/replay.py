@@ -79,13 +79,12 @@ def with_event_date(rows: DataFrame, feed: Source, order_dates: DataFrame | None
 
 def landed_batches(lake: Lakehouse, run: Replay) -> DataFrame:
     """Count the rows that the folders of a replay hold, per feed and batch."""
-    landed = [
-        read_csv(lake.spark, lake.landing_folder(feed), feed).selectExpr(
-            f"'{feed.name}' AS feed", "CAST(batch AS int) AS batch_id"
-        )
-        for feed in EVENT_FEEDS
-        if run.rows_written.get(feed.name)
-    ]
+
+    def batch_of_each_row(feed: Source) -> DataFrame:
+        landing = read_csv(lake.spark, lake.landing_folder(feed), feed)
+        return landing.selectExpr(f"'{feed.name}' AS feed", "CAST(batch AS int) AS batch_id")
+
+    landed = concurrently(lake.spark, batch_of_each_row, (feed for feed in EVENT_FEEDS if run.rows_written.get(feed.name)))
     rows = union_all([literal_rows(lake.spark, [], "feed string, batch_id int"), *landed])
     window_start = f"date_add(CAST({literal(run.day_zero)} AS date), batch_id * {run.window_days})"
     return rows.groupBy("feed", "batch_id").agg(*named(window_start=window_start, row_count="count(*)"))

@@ -22,7 +22,7 @@ def delivery_performance(tables: Tables) -> DataFrame:
     `percentile` keeps one counter per distinct value. These are whole days, so its state does not grow with the orders.
     """
     weeks = (
-        tables.silver(ORDERS)
+        tables.silver(ORDERS, "order_purchase_timestamp", "days_to_delivery")
         .groupBy(*named(week_start=f"CAST({PURCHASE_WEEK} AS timestamp_ntz)"))
         .agg(
             *named(
@@ -38,7 +38,7 @@ def delivery_performance(tables: Tables) -> DataFrame:
 def on_time_rate(tables: Tables) -> DataFrame:
     """The share of orders delivered by their estimated date, per purchase week and customer state."""
     orders = tables.silver(ORDERS).select("customer_id", *named(week_start=PURCHASE_WEEK, days_late=DAYS_LATE))
-    states = tables.silver(CUSTOMERS).select("customer_id", "customer_state")
+    states = tables.silver(CUSTOMERS, "customer_id", "customer_state")
     return (
         lookup(orders.where("days_late IS NOT NULL"), states, "customer_id")
         .groupBy("week_start", *named(customer_state="coalesce(customer_state, 'unknown')"))
@@ -55,10 +55,11 @@ def on_time_rate(tables: Tables) -> DataFrame:
 
 def shipping_lanes(tables: Tables) -> DataFrame:
     """Distance, freight and delivery time per item, between each seller state and customer state."""
-    places = tables.silver(GEOLOCATION).where(in_country("geolocation_lat", "geolocation_lng"))
-    orders = tables.silver(ORDERS).select("order_id", "customer_id", "days_to_delivery")
+    places = tables.silver(GEOLOCATION, "geolocation_zip_code_prefix", "geolocation_lat", "geolocation_lng")
+    places = places.where(in_country("geolocation_lat", "geolocation_lng"))
+    orders = tables.silver(ORDERS, "order_id", "customer_id", "days_to_delivery")
     orders = lookup(orders, located(tables, CUSTOMERS, places), "customer_id", how="inner")
-    items = tables.silver(ITEMS).select("order_id", "seller_id", "freight_value")
+    items = tables.silver(ITEMS, "order_id", "seller_id", "freight_value")
     items = lookup(items, located(tables, SELLERS, places), "seller_id", how="inner")
     shipments = lookup(items, orders, "order_id", how="inner").selectExpr("*", f"{SHIPPING_KM} AS km")
     lane = named(seller_state="coalesce(seller_state, 'unknown')", customer_state="coalesce(customer_state, 'unknown')")

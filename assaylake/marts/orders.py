@@ -14,7 +14,7 @@ ORDER_DATE = "to_date(order_purchase_timestamp)"
 
 def daily_orders(tables: Tables) -> DataFrame:
     """Orders per purchase day and current status."""
-    orders = tables.silver(ORDERS)
+    orders = tables.silver(ORDERS, "order_status", "order_purchase_timestamp")
     return orders.groupBy(*named(order_date=ORDER_DATE), "order_status").agg(*named(order_count="count(*)"))
 
 
@@ -67,11 +67,8 @@ def order_backlog(tables: Tables) -> DataFrame:
 
 def order_wide(tables: Tables) -> DataFrame:
     """One row per order with its customer, items, payments and review. Children are summed up before any join."""
-    items = (
-        tables.silver(ITEMS)
-        .groupBy("order_id")
-        .agg(*named(items="count(*)", sellers="count(DISTINCT seller_id)", price="sum(price)", freight="sum(freight_value)"))
-    )
+    basket = named(items="count(*)", sellers="count(DISTINCT seller_id)", price="sum(price)", freight="sum(freight_value)")
+    items = tables.silver(ITEMS).groupBy("order_id").agg(*basket)
     largest_payment = "max(struct(payment_value, -bigint(payment_sequential), payment_type))"
     payments = (
         tables.silver(PAYMENTS)
@@ -80,7 +77,7 @@ def order_wide(tables: Tables) -> DataFrame:
     )
     latest_review = "max(struct(review_creation_date, review_id, review_score))"
     reviews = tables.silver(REVIEWS).groupBy("order_id").agg(*named(latest=latest_review))
-    customers = tables.silver(CUSTOMERS).select("customer_id", "customer_unique_id", "customer_state")
+    customers = tables.silver(CUSTOMERS, "customer_id", "customer_unique_id", "customer_state")
 
     orders = tables.silver(ORDERS)
     for children in (items, payments, reviews):

@@ -19,15 +19,16 @@ def seller_scorecard(tables: Tables) -> DataFrame:
     One state has a large share of all sellers, so ranks come from counts of revenue values and not from one window.
     """
     ratings = (
-        tables.silver(REVIEWS)
+        tables.silver(REVIEWS, "order_id", "review_score")
         .where("review_score BETWEEN 1 AND 5")
         .groupBy("order_id")
         .agg(*named(reviews="count(*)", scores="sum(review_score)"))
     )
-    orders = tables.silver(ORDERS).select("order_id", "order_delivered_carrier_date").join(ratings, "order_id", "full")
+    orders = tables.silver(ORDERS, "order_id", "order_delivered_carrier_date").join(ratings, "order_id", "full")
+    items = tables.silver(ITEMS, "order_id", "seller_id", "shipping_limit_date", "price").where("seller_id IS NOT NULL")
     late = "count_if(order_delivered_carrier_date > shipping_limit_date)"
     per_order = (
-        lookup(tables.silver(ITEMS).where("seller_id IS NOT NULL"), orders, "order_id")
+        lookup(items, orders, "order_id")
         .groupBy("seller_id", "order_id", "reviews", "scores")
         .agg(*named(items="count(*)", price="sum(price)", late=late))
     )
@@ -41,7 +42,7 @@ def seller_scorecard(tables: Tables) -> DataFrame:
             avg_score=ratio("sum(scores)", "sum(reviews)"),
         )
     )
-    states = tables.silver(SELLERS).select("seller_id", "seller_state")
+    states = tables.silver(SELLERS, "seller_id", "seller_state")
     sellers = materialize(per_seller.join(states, "seller_id", "left").fillna("unknown", ["seller_state"]))
     ranks = with_ranks(value_counts(sellers, ["seller_state"]), ["seller_state"])
     return lookup(sellers, ranks, "seller_state", "value").selectExpr(
@@ -62,11 +63,11 @@ def customer_cohorts(tables: Tables) -> DataFrame:
 
     Orders are counted per month first, so even the busiest person brings only a row per month to the window.
     """
-    persons = tables.silver(CUSTOMERS).select("customer_id", "customer_unique_id").dropna()
-    orders = tables.silver(ORDERS).select("customer_id", *named(month=ORDER_MONTH))
+    persons = tables.silver(CUSTOMERS, "customer_id", "customer_unique_id").dropna()
+    orders = tables.silver(ORDERS, "customer_id", "order_purchase_timestamp")
     activity = (
         lookup(orders, persons, "customer_id", how="inner")
-        .groupBy("customer_unique_id", "month")
+        .groupBy("customer_unique_id", *named(month=ORDER_MONTH))
         .agg(*named(orders="count(*)"))
         .selectExpr("*", "min(month) OVER (PARTITION BY customer_unique_id) AS cohort_month")
     )

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from assaylake.functions.expressions import money, named, ratio
 from assaylake.functions.times import period_start
 from assaylake.operators.frames import lookup
+from assaylake.session import materialize
 from assaylake.sources.feeds import CATEGORIES, ITEMS, PRODUCTS, REVIEWS
 from assaylake.tables import Tables
 
@@ -14,7 +15,8 @@ from assaylake.tables import Tables
 def product_categories(tables: Tables) -> DataFrame:
     """Every product with the English name of its `category`, null if there is none."""
     names = tables.silver(CATEGORIES).selectExpr("product_category_name", "product_category_name_english AS category")
-    return lookup(tables.silver(PRODUCTS), names, "product_category_name").select("product_id", "category")
+    products = tables.silver(PRODUCTS, "product_id", "product_category_name")
+    return lookup(products, names, "product_category_name").select("product_id", "category")
 
 
 def with_category(rows: DataFrame, tables: Tables) -> DataFrame:
@@ -27,9 +29,10 @@ def top_products(tables: Tables, per_category: int = 10) -> DataFrame:
 
     Spark applies the rank limit before the shuffle too, so only each task's leaders meet in a category's window.
     """
-    sales = tables.silver(ITEMS).groupBy("product_id").agg(*named(item_count="count(*)", revenue=money("sum(price)")))
-    sales = with_category(sales, tables)
-    totals = sales.groupBy("category").agg(*named(category_revenue="sum(if(item_count > 0, revenue, 0))"))
+    items = tables.silver(ITEMS, "product_id", "price")
+    sales = items.groupBy("product_id").agg(*named(item_count="count(*)", revenue=money("sum(price)")))
+    sales = materialize(with_category(sales, tables))
+    totals = sales.groupBy("category").agg(*named(category_revenue="sum(revenue)"))
     rank = "row_number() OVER (PARTITION BY category ORDER BY revenue DESC, product_id) AS product_rank"
     leaders = sales.selectExpr("*", rank).where(f"product_rank <= {per_category}")
     return leaders.join(totals, "category").selectExpr(
@@ -46,7 +49,7 @@ def review_ratings(tables: Tables) -> DataFrame:
     """Review volume and rating per month and category. A review counts once for each category in its order."""
     month = named(review_month=period_start("review_creation_date", "month"))
     per_order = (
-        tables.silver(REVIEWS)
+        tables.silver(REVIEWS, "order_id", "review_score", "review_comment_message", "review_creation_date")
         .where("review_score BETWEEN 1 AND 5 AND review_creation_date IS NOT NULL")
         .groupBy("order_id", *month)
         .agg(
@@ -58,7 +61,7 @@ def review_ratings(tables: Tables) -> DataFrame:
             )
         )
     )
-    categories = with_category(tables.silver(ITEMS), tables).select("order_id", "category").distinct()
+    categories = with_category(tables.silver(ITEMS, "order_id", "product_id"), tables).drop("product_id").distinct()
     return (
         per_order.join(categories, "order_id", "left")
         .groupBy("review_month", *named(category="coalesce(category, 'unknown')"))

@@ -17,12 +17,12 @@ ORDER_MONTH = period_start("order_purchase_timestamp", "month")
 def daily_revenue(tables: Tables) -> DataFrame:
     """Revenue and freight per purchase day and order status. Orders without items count as orders."""
     per_order = (
-        tables.silver(ITEMS)
+        tables.silver(ITEMS, "order_id", "price", "freight_value")
         .groupBy("order_id")
         .agg(*named(items="count(*)", price="sum(price)", freight_value="sum(freight_value)"))
     )
     return (
-        tables.silver(ORDERS)
+        tables.silver(ORDERS, "order_id", "order_status", "order_purchase_timestamp")
         .join(per_order, "order_id", "left")
         .groupBy(*named(order_date=ORDER_DATE), "order_status")
         .agg(
@@ -44,11 +44,11 @@ def category_revenue(tables: Tables) -> DataFrame:
     categories are added up, thus gives exact distinct orders without a distinct count for each of the four grains.
     """
     baskets = (
-        with_category(tables.silver(ITEMS), tables)
+        with_category(tables.silver(ITEMS, "order_id", "product_id", "price"), tables)
         .groupBy("order_id", *named(name="category"))
         .agg(*named(items="count(*)", price="sum(price)"))
     )
-    months = tables.silver(ORDERS).selectExpr("order_id", f"left(string({ORDER_MONTH}), 7) AS month")
+    months = _order_months(tables).selectExpr("order_id", "left(string(order_month), 7) AS month")
     first = "row_number() OVER (PARTITION BY order_id ORDER BY name) = 1 AS first_of_order"
     cube = (
         baskets.join(months, "order_id")
@@ -71,7 +71,7 @@ def category_revenue(tables: Tables) -> DataFrame:
 def payment_methods(tables: Tables) -> DataFrame:
     """Payment volume, instalments and share of the month's value, per purchase month and payment type."""
     per_order = (
-        tables.silver(PAYMENTS)
+        tables.silver(PAYMENTS, "order_id", "payment_type", "payment_installments", "payment_value")
         .groupBy("order_id", *named(payment_type="coalesce(payment_type, 'unknown')"))
         .agg(
             *named(
@@ -82,9 +82,8 @@ def payment_methods(tables: Tables) -> DataFrame:
             )
         )
     )
-    months = tables.silver(ORDERS).select("order_id", *named(order_month=ORDER_MONTH))
     methods = (
-        per_order.join(months, "order_id")
+        per_order.join(_order_months(tables), "order_id")
         .groupBy("order_month", "payment_type")
         .agg(
             *named(
@@ -97,3 +96,8 @@ def payment_methods(tables: Tables) -> DataFrame:
     )
     share = ratio("total_value", "sum(total_value) OVER (PARTITION BY order_month)")
     return methods.selectExpr("*", f"{share} AS value_share")
+
+
+def _order_months(tables: Tables) -> DataFrame:
+    orders = tables.silver(ORDERS, "order_id", "order_purchase_timestamp")
+    return orders.select("order_id", *named(order_month=ORDER_MONTH))

@@ -1 +1 @@
-"""Small predictive models on the silver tables. Each can be fitted, saved, loaded and used to score new rows."""
+"""Small predictive models on the silver tables. A fitted model is kept in a folder, and loaded to score new rows."""

@@ -2,17 +2,24 @@
 
 from __future__ import annotations
 
+import itertools
 import json
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from assaylake.functions.expressions import literal, named
 from assaylake.session import materialize
 from assaylake.sources.feeds import PRODUCTS
+from assaylake.sources.table import Table
 
 MEASURES = PRODUCTS.columns[2:]
 
+# Products are compared with this many categories in one pass. More categories take more passes.
+CATEGORIES_PER_PASS = 2_000
+
 # Keeps the spread of a measure above zero while there are too few products to estimate it.
 _PRIOR_VARIANCE = 0.1
 
@@ -24,44 +31,56 @@ _WORST_MISFIT = 25
 class CategoryModel:
     """Naive Bayes on the logarithms of the measures, with a mean per category and one spread for all of them.
 
-    `profiles` has a row per category. A measure that is missing, zero or negative is left out of the comparison.
+    `profiles` has a row per category. A measure that is missing, zero or negative counts alike against all categories.
     """
 
     profiles: DataFrame
 
     @classmethod
-    def fit(cls, products: DataFrame) -> CategoryModel:
-        """Fit, in a single aggregation, on products that have a category."""
+    def fit(cls, products: DataFrame, folder: str) -> CategoryModel:
+        """Fit, in a single aggregation, on products that have a category, and keep the model in `folder`."""
 
         def per_measure(aggregate: str) -> str:
             return f"array({', '.join(f'{aggregate}(ln({name}))' for name in MEASURES)})"
 
-        profiles = products.groupBy(*named(category="product_category_name")).agg(
-            *named(products="count(*)", means=per_measure("avg"), known=per_measure("count"), variances=per_measure("var_pop"))
+        figures = named(
+            products="count(*)", means=per_measure("avg"), known=per_measure("count"), variances=per_measure("var_pop")
         )
-        return cls(materialize(profiles))
+        profiles = products.groupBy(*named(category="product_category_name")).agg(*figures)
+        return cls(Table(products.sparkSession, folder).overwrite(profiles))
 
     @classmethod
-    def load(cls, folder: str) -> CategoryModel:
-        return cls(SparkSession.active().read.parquet(folder))
-
-    def save(self, folder: str) -> None:
-        self.profiles.write.parquet(folder)
+    def load(cls, spark: SparkSession, folder: str) -> CategoryModel:
+        return cls(Table(spark, folder).read())
 
-    def score(self, products: DataFrame) -> DataFrame:
+    def score(self, products: DataFrame, per_pass: int = CATEGORIES_PER_PASS) -> DataFrame:
         """Add `predicted_category`. The profiles become part of the expression, so products are not shuffled."""
-        profiles = self.profiles.orderBy("category").collect()
-        misfits = []
-        for index in range(len(MEASURES)):
-            known = [(row.known[index], row.means[index], row.variances[index]) for row in profiles if row.known[index]]
-            if known:
-                squares, freedom = sum(n * variance for n, _, variance in known), sum(n - 1 for n, _, _ in known)
-                overall_mean = sum(n * mean for n, mean, _ in known) / sum(n for n, _, _ in known)
-                gap = f"logs[{index}] - coalesce(profile.means[{index}], {overall_mean}D)"
-                misfits.append(f"least(pow({gap}, 2) / {(squares + _PRIOR_VARIANCE) / (freedom + 1)}D, {_WORST_MISFIT})")
-        table = json.dumps([{name: row[name] for name in ("category", "products", "means")} for row in profiles])
-        candidates = f"from_json({literal(table)}, 'array<struct<category string, products bigint, means array<double>>>')"
-        fit = f"ln(profile.products) - ({' + '.join(misfits) or 0}) / 2"
-        best = f"array_max(transform({candidates}, profile -> struct({fit} AS fit, profile.category AS category)))"
-        logged = products.selectExpr("*", f"array({', '.join(f'ln({name})' for name in MEASURES)}) AS logs")
-        return logged.selectExpr(*products.columns, f"{best}.category AS predicted_category")
+        fit = self._fit_expression()
+        logs = f"array({', '.join(f'ln({name})' for name in MEASURES)})"
+        scored = products.select("*", *named(logs=logs, best="CAST(NULL AS struct<fit double, category string>)"))
+        for earlier_passes, profiles in enumerate(itertools.batched(self.profiles.toLocalIterator(), per_pass)):
+            fits = f"transform({_as_array(profiles)}, profile -> struct({fit} AS fit, profile.category AS category))"
+            scored = materialize(scored) if earlier_passes else scored
+            scored = scored.withColumn("best", F.expr(f"greatest(best, array_max({fits}))"))
+        return scored.selectExpr(*products.columns, "best.category AS predicted_category")
+
+    def _fit_expression(self) -> str:
+        """The logarithm of how likely a `profile` is for a product's `logs`, up to a constant."""
+        pooled = (
+            f"""named_struct(
+                    'mean', try_divide(sum(known[{index}] * means[{index}]), sum(known[{index}])),
+                    'variance', (sum(known[{index}] * variances[{index}]) + {_PRIOR_VARIANCE})
+                                / (sum(greatest(known[{index}] - 1, 0)) + 1))"""
+            for index in range(len(MEASURES))
+        )
+        misfits = (
+            f"""least(pow(logs[{index}] - coalesce(profile.means[{index}], {literal(overall.mean)}), 2)
+                      / {literal(overall.variance)}, {_WORST_MISFIT})"""
+            for index, overall in enumerate(self.profiles.selectExpr(*pooled).first())
+        )
+        return f"ln(profile.products) - ({' + '.join(misfits)}) / 2"
+
+
+def _as_array(profiles: Sequence[Row]) -> str:
+    table = json.dumps([{name: row[name] for name in ("category", "products", "means")} for row in profiles])
+    return f"from_json({literal(table)}, 'array<struct<category string, products bigint, means array<double>>>')"

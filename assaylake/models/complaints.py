@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assaylake.sources.feeds import REVIEWS
@@ -41,17 +41,17 @@ class ComplaintModel:
     regression: LogisticRegressionModel
 
     @classmethod
-    def fit(cls, reviews: DataFrame) -> ComplaintModel:
+    def fit(cls, reviews: DataFrame, folder: str) -> ComplaintModel:
+        """Fit on rows of `commented_reviews`, and keep the model in `folder`."""
         training = _with_words(reviews).selectExpr("features", "double(is_low) AS label")
         learner = LogisticRegression(family="binomial", regParam=0.003, standardization=False, maxIter=20, tol=1e-4)
-        return cls(learner.fit(training))
+        learner.fit(training).write().session(reviews.sparkSession).overwrite().save(folder)
+        # Unlike the stored model, a fresh one holds on to the session, which cannot always be sent to executors.
+        return cls.load(reviews.sparkSession, folder)
 
     @classmethod
-    def load(cls, folder: str) -> ComplaintModel:
-        return cls(LogisticRegressionModel.load(folder))
-
-    def save(self, folder: str) -> None:
-        self.regression.save(folder)
+    def load(cls, spark: SparkSession, folder: str) -> ComplaintModel:
+        return cls(LogisticRegressionModel.read().session(spark).load(folder))
 
     def score(self, reviews: DataFrame) -> DataFrame:
         """Add `low_risk`, between 0 and 1."""

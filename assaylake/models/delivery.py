@@ -4,16 +4,15 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import DataFrame, SparkSession
 
 from assaylake.functions.expressions import named
 from assaylake.functions.geo import STATE_CODES, in_country
 from assaylake.functions.times import hours_between
 from assaylake.marts.delivery import DAYS_LATE, SHIPPING_KM, located
+from assaylake.models.linear import LinearFormula
 from assaylake.operators.frames import lookup
 from assaylake.sources.feeds import CUSTOMERS, GEOLOCATION, ITEMS, ORDERS, SELLERS
 from assaylake.tables import Tables
@@ -45,7 +44,7 @@ def purchase_features(tables: Tables) -> DataFrame:
         ),
     )
     orders = lookup(orders, located(tables, CUSTOMERS, places), "customer_id")
-    items = tables.silver(ITEMS).select("order_id", "seller_id", "shipping_limit_date")
+    items = tables.silver(ITEMS, "order_id", "seller_id", "shipping_limit_date")
     items = lookup(items, located(tables, SELLERS, places), "seller_id")
     baskets = (
         lookup(items, orders, "order_id", how="inner")
@@ -69,26 +68,31 @@ def purchase_features(tables: Tables) -> DataFrame:
 class DeliveryTimeModel:
     """A ridge regression of the logarithm of the days to delivery, which predicts a typical rather than a mean time."""
 
-    regression: LinearRegressionModel
+    log_days: LinearFormula
 
     @classmethod
-    def fit(cls, orders: DataFrame) -> DeliveryTimeModel:
-        """Fit, in a single pass, on rows of `purchase_features` that have `actual_days`."""
-        label = F.expr(f"log1p({_clipped('actual_days', _LONGEST_USUAL_DAYS)})")
-        training = _with_inputs(orders).withColumn("label", label)
-        return cls(LinearRegression(solver="normal", regParam=0.005).fit(training))
+    def fit(cls, orders: DataFrame, folder: str) -> DeliveryTimeModel:
+        """Fit on rows of `purchase_features` that have `actual_days`, and keep the model in `folder`.
+
+        A missing input counts as 0 and sets a flag, from which the regression learns what to assume instead.
+        """
+        inputs = [
+            *(_clipped(name, limit) for name, limit in _INPUT_LIMITS.items()),
+            *(f"{name} IS NULL" for name in _INPUT_LIMITS),
+            *(f"customer_state <=> '{state}'" for state in STATE_CODES),
+        ]
+        label = f"log1p({_clipped('actual_days', _LONGEST_USUAL_DAYS)})"
+        log_days = LinearFormula.fit(LinearRegression(solver="normal", regParam=0.005), orders, inputs, label)
+        log_days.save(orders.sparkSession, folder)
+        return cls(log_days)
 
     @classmethod
-    def load(cls, folder: str) -> DeliveryTimeModel:
-        return cls(LinearRegressionModel.load(folder))
-
-    def save(self, folder: str) -> None:
-        self.regression.save(folder)
+    def load(cls, spark: SparkSession, folder: str) -> DeliveryTimeModel:
+        return cls(LinearFormula.load(spark, folder))
 
     def score(self, orders: DataFrame) -> DataFrame:
         """Add `predicted_days`."""
-        scored = self.regression.transform(_with_inputs(orders))
-        return scored.selectExpr(*orders.columns, f"{_clipped('expm1(prediction)', 365)} AS predicted_days")
+        return orders.select("*", *named(predicted_days=_clipped(f"expm1({self.log_days.sql})", 365)))
 
 
 @dataclass(frozen=True)
@@ -100,43 +104,29 @@ class LateDeliveryModel:
     """
 
     time: DeliveryTimeModel
-    calibration: LogisticRegressionModel
+    log_odds: LinearFormula
 
     @classmethod
-    def fit(cls, orders: DataFrame) -> LateDeliveryModel:
-        """Fit on rows of `purchase_features` that have `is_late`."""
-        time = DeliveryTimeModel.fit(orders)
-        training = _with_tightness(time.score(orders)).selectExpr("features", "double(is_late) AS label")
-        return cls(time, LogisticRegression(family="binomial", regParam=1e-4, maxIter=25).fit(training))
+    def fit(cls, orders: DataFrame, folder: str) -> LateDeliveryModel:
+        """Fit on rows of `purchase_features` that have `is_late`, and keep the model in `folder`.
+
+        An order without an estimate is taken to have been promised half as long again as predicted.
+        """
+        time = DeliveryTimeModel.fit(orders, f"{folder}/time")
+        promised = _clipped("coalesce(promised_days, 1.5 * predicted_days)", _INPUT_LIMITS["promised_days"])
+        tightness = f"log1p(predicted_days) - log1p({promised})"
+        learner = LogisticRegression(family="binomial", regParam=1e-4, maxIter=25, tol=1e-4)
+        log_odds = LinearFormula.fit(learner, time.score(orders), [tightness], "is_late")
+        log_odds.save(orders.sparkSession, f"{folder}/odds")
+        return cls(time, log_odds)
 
     @classmethod
-    def load(cls, folder: str) -> LateDeliveryModel:
-        return cls(DeliveryTimeModel.load(f"{folder}/time"), LogisticRegressionModel.load(f"{folder}/calibration"))
-
-    def save(self, folder: str) -> None:
-        self.time.save(f"{folder}/time")
-        self.calibration.save(f"{folder}/calibration")
+    def load(cls, spark: SparkSession, folder: str) -> LateDeliveryModel:
+        return cls(DeliveryTimeModel.load(spark, f"{folder}/time"), LinearFormula.load(spark, f"{folder}/odds"))
 
     def score(self, orders: DataFrame) -> DataFrame:
         """Add `late_risk`, between 0 and 1."""
-        scored = self.calibration.transform(_with_tightness(self.time.score(orders)))
-        return scored.select(*orders.columns, vector_to_array(F.col("probability"))[1].alias("late_risk"))
-
-
-def _with_inputs(orders: DataFrame) -> DataFrame:
-    """A missing input counts as 0 and sets a flag, from which the regression learns what to assume instead."""
-    inputs = [
-        *(_clipped(name, limit) for name, limit in _INPUT_LIMITS.items()),
-        *(f"{name} IS NULL" for name in _INPUT_LIMITS),
-        *(f"customer_state <=> '{state}'" for state in STATE_CODES),
-    ]
-    return orders.withColumn("features", array_to_vector(F.expr(f"array({', '.join(f'double({x})' for x in inputs)})")))
-
-
-def _with_tightness(scored: DataFrame) -> DataFrame:
-    """An order without an estimate is taken to have been promised half as long again as predicted."""
-    promised = _clipped("coalesce(promised_days, 1.5 * predicted_days)", _INPUT_LIMITS["promised_days"])
-    return scored.withColumn("features", array_to_vector(F.expr(f"array(log1p(predicted_days) - log1p({promised}))")))
+        return self.time.score(orders).selectExpr(*orders.columns, f"1 / (1 + exp(-{self.log_odds.sql})) AS late_risk")
 
 
 def _clipped(value: str, limit: int) -> str:

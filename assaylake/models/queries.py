@@ -49,8 +49,7 @@ def predict_product_category(spark: SparkSession, data_dir: str) -> DataFrame:
     Products whose id ends in 0, 1 or 2 are held out of training and get a proposal too, which shows how often it is right.
     """
     lake = Lakehouse.scratch(spark)
-    products = Archive(spark, data_dir).silver(PRODUCTS).select("product_id", "product_category_name", *MEASURES)
-    products = materialize(products)
+    products = materialize(Archive(spark, data_dir).silver(PRODUCTS, "product_id", "product_category_name", *MEASURES))
     trains = "product_category_name IS NOT NULL AND right(product_id, 1) NOT IN ('0', '1', '2')"
     training, others = products.where(trains), products.where(f"NOT ({trains})")
     scored = _fit_and_score(lake, CategoryModel, training, others, "predicted_category", "string")
@@ -68,6 +67,4 @@ def _fit_and_score(
     """Fit a model, keep it under the name of its `output` column, and score `rows`. Without training rows, that is null."""
     if training.isEmpty():
         return rows.selectExpr("*", f"CAST(NULL AS {output_type}) AS {output}")
-    model = kind.fit(training)
-    model.save(lake.model_folder(output))
-    return model.score(rows)
+    return kind.fit(training, lake.model_folder(output)).score(rows)

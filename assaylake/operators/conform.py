@@ -6,15 +6,15 @@ In quarantine that text is the evidence. In silver it settles ties between versi
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
 from assaylake.contracts import ColumnSpec, Contract
-from assaylake.functions.expressions import named, quoted
+from assaylake.functions.expressions import named, quoted, struct_of
 from assaylake.functions.parsing import parse_as, spark_type
 from assaylake.functions.text import CASE_FUNCTIONS
-from assaylake.operators.dedupe import latest_per_key
 from assaylake.operators.quarantine import valid_rows
 from assaylake.sources.feeds import ARRIVAL_COLUMNS
 
@@ -23,8 +23,19 @@ RAW_PREFIX = "_raw_"
 
 def conform(raw: DataFrame, contract: Contract) -> DataFrame:
     """Type, recase and derive the declared columns. Other columns pass through, and no row is dropped."""
-    rewrites = _rewrites(raw, contract)
-    return _apply(raw.withColumnsRenamed({name: RAW_PREFIX + name for name in rewrites}), raw, rewrites, contract)
+    raw_types = dict(raw.dtypes)
+    return _conformed(raw, {name: quoted(name) for name in raw_types}, raw_types, contract)
+
+
+def conformed_types(raw_types: Mapping[str, str], contract: Contract) -> dict[str, str]:
+    """The columns and types that `conform` makes of the given raw ones."""
+    rewritten = _rewritten(raw_types, contract)
+    return {
+        **raw_types,
+        **{name: spark_type(column.type) for name, column in rewritten.items()},
+        **{RAW_PREFIX + name: raw_types[name] for name in rewritten},
+        **{column.name: spark_type(column.type) for column in contract.derived_columns},
+    }
 
 
 def collapse(raw: DataFrame, contract: Contract) -> DataFrame:
@@ -37,19 +48,39 @@ def collapse(raw: DataFrame, contract: Contract) -> DataFrame:
     return raw.groupBy(*groups).agg(*named(**measures)).selectExpr(*map(quoted, raw.columns))
 
 
-def current_rows(raw: DataFrame, contract: Contract, per: Sequence[str] = (), count_as: str | None = None) -> DataFrame:
+def current_rows(
+    raw: DataFrame,
+    contract: Contract,
+    columns: Sequence[str] = (),
+    *,
+    per: Sequence[str] = (),
+    count_as: str | None = None,
+) -> DataFrame:
     """What silver holds once all of `raw` is merged: each key's last valid row in arrival order, conformed.
 
     With `per`, there is a last row for each value of those columns. `count_as` counts the valid rows behind each.
-    Only text and keys are shuffled; the other columns are typed afterwards, and only if the caller uses them.
+    A key's rows are reduced inside each task before the shuffle, and only the winners are typed in full.
+
+    Naming the `columns` that are wanted saves reading and shuffling the others. Spark cannot prune them by itself, as
+    all take part in arrival order; but those to the right of the last wanted one cannot change the wanted values.
     """
     raw = collapse(raw, contract)
-    rewrites = _rewrites(raw, contract)
-    typed_later = [name for name in (*rewrites, *_derivations(contract)) if name not in contract.key]
-    valid = valid_rows(conform(raw, contract), contract.hard_rules).drop(*typed_later)
-    latest = latest_per_key(valid, [*contract.key, *per], arrival_order(valid, raw.columns), count_as)
-    remaining = {name: quoted(name) if name in contract.key else sql for name, sql in rewrites.items()}
-    return _apply(latest, raw, remaining, contract, [count_as] if count_as else [])
+    raw_types = dict(raw.dtypes)
+    groups = [*contract.key, *per]
+    rewritten = _rewritten(raw_types, contract)
+    ranking = [name for name in dict.fromkeys([*ARRIVAL_COLUMNS, *raw_types]) if name not in groups or name in rewritten]
+    if columns:
+        needed = _source_columns(columns, contract) - set(groups)
+        ranking = ranking[: max((ranking.index(name) + 1 for name in needed if name in ranking), default=1)]
+
+    last = struct_of(RAW_PREFIX + name if name in rewritten else name for name in ranking)
+    counts = {count_as: "count(*)"} if count_as else {}
+    valid = valid_rows(conform(raw, contract), contract.hard_rules)
+    latest = valid.groupBy(*map(quoted, groups)).agg(*named(_last=f"max({last})", **counts))
+
+    as_sent = {name: f"_last.{quoted(RAW_PREFIX + name if name in rewritten else name)}" for name in ranking}
+    rows = _conformed(latest, as_sent, raw_types, contract, ready=[*groups, *counts])
+    return rows.selectExpr(*map(quoted, columns)) if columns else rows
 
 
 def arrival_order(typed: DataFrame, source_columns: Sequence[str]) -> list[str]:
@@ -61,42 +92,57 @@ def arrival_order(typed: DataFrame, source_columns: Sequence[str]) -> list[str]:
 
 def business_columns(source_columns: Sequence[str], contract: Contract) -> list[str]:
     """The columns that consumers of a silver table use: the source's, then the derived ones."""
-    return [*source_columns, *_derivations(contract)]
+    return [*source_columns, *(column.name for column in contract.derived_columns)]
 
 
-def _apply(
-    rows: DataFrame, raw: DataFrame, rewrites: dict[str, str], contract: Contract, extra: Sequence[str] = ()
+def _conformed(
+    rows: DataFrame,
+    as_sent: Mapping[str, str],
+    raw_types: Mapping[str, str],
+    contract: Contract,
+    ready: Sequence[str] = (),
 ) -> DataFrame:
-    typed = [f"{rewrites.get(name, quoted(name))} AS {quoted(name)}" for name in raw.columns]
-    originals = [quoted(RAW_PREFIX + name) for name in rewrites]
-    derived = [f"{sql} AS {quoted(name)}" for name, sql in _derivations(contract).items()]
-    return rows.selectExpr(*typed, *originals, *extra).selectExpr("*", *derived)
-
-
-def _rewrites(raw: DataFrame, contract: Contract) -> dict[str, str]:
-    raw_types = dict(raw.dtypes)
+    """Conform the raw values that the expressions `as_sent` reach. The `ready` columns are conformed already."""
+    rewritten = _rewritten(raw_types, contract)
+    typed = {
+        name: _rewrite(rewritten[name], value, raw_types[name]) if name in rewritten else value
+        for name, value in as_sent.items()
+    }
+    typed |= {name: quoted(name) for name in ready}
+    in_source_order = {name: typed[name] for name in raw_types if name in typed}
+    originals = {RAW_PREFIX + name: as_sent[name] for name in rewritten if name in as_sent}
+    rows = rows.selectExpr(*(f"{sql} AS {quoted(name)}" for name, sql in (in_source_order | originals | typed).items()))
+    derived = [
+        f"CAST({column.derive} AS {spark_type(column.type)}) AS {quoted(column.name)}"
+        for column in contract.derived_columns
+        if _source_columns([column.name], contract) & raw_types.keys() <= typed.keys()
+    ]
+    return rows.selectExpr("*", *derived) if derived else rows
+
+
+def _rewritten(raw_types: Mapping[str, str], contract: Contract) -> dict[str, ColumnSpec]:
     from_source = [column for column in contract.columns if not column.derive]
     if missing := [column.name for column in from_source if column.name not in raw_types]:
         raise ValueError(f"{contract.asset} needs the source columns {missing}")
     return {
-        column.name: _rewrite(column, raw_types[column.name])
+        column.name: column
         for column in from_source
         if column.case or raw_types[column.name] != spark_type(column.type)
     }
 
 
-def _rewrite(column: ColumnSpec, raw_type: str) -> str:
-    original = quoted(RAW_PREFIX + column.name)
+def _rewrite(column: ColumnSpec, value: str, raw_type: str) -> str:
     if column.case:
-        return f"{CASE_FUNCTIONS[column.case]}({original})"
+        return f"{CASE_FUNCTIONS[column.case]}({value})"
     if raw_type == "string":
-        return parse_as(original, column.type)
-    return f"try_cast({original} AS {spark_type(column.type)})"
+        return parse_as(value, column.type)
+    return f"try_cast({value} AS {spark_type(column.type)})"
 
 
-def _derivations(contract: Contract) -> dict[str, str]:
-    return {
-        column.name: f"CAST({column.derive} AS {spark_type(column.type)})"
-        for column in contract.columns
-        if column.derive
-    }
+def _source_columns(columns: Sequence[str], contract: Contract) -> set[str]:
+    """The given columns, and the declared ones that their derivations mention."""
+    needed = {name.removeprefix(RAW_PREFIX) for name in columns}
+    for column in reversed(contract.derived_columns):
+        if column.name in needed:
+            needed |= {name for name in contract.column_names if re.search(re.escape(name), column.derive, re.IGNORECASE)}
+    return needed

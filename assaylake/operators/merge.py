@@ -19,6 +19,9 @@ from assaylake.sources.table import Table
 
 PERIOD = "insert_period"
 
+# A smaller table is rewritten whole, which takes less time than finding out which of its partitions change.
+SMALL_TABLE_BYTES = 16 * 2**20
+
 
 class RepeatedKeyError(ValueError):
     """A merge was given several rows for one key, so its result would depend on chance."""
@@ -44,14 +47,17 @@ def upsert(
     if not keys_are_unique:
         _refuse_repeated_keys(incoming, keys)
     incoming = incoming.selectExpr("*", f"coalesce({period}, DATE'1970-01-01') AS {PERIOD}")
-    if not table.exists():
+    size = table.size_up_to(SMALL_TABLE_BYTES)
+    if size == 0:
         _write(table, incoming.selectExpr(*map(quoted, table.columns)) if table.schema else incoming)
-        return
-    with cached(incoming):
-        stored = table.read()
-        if periods := _touched_periods(stored, incoming, keys):
-            touched = stored.where(f"{PERIOD} IN ({', '.join(map(literal, periods))})")
-            _write(table, _merged(touched, incoming, keys, update_if, updates or {}))
+    elif size < SMALL_TABLE_BYTES:
+        _write(table, _merged(table.read(), incoming, keys, update_if, updates or {}))
+    else:
+        with cached(incoming):
+            stored = table.read()
+            if periods := _touched_periods(stored, incoming, keys):
+                touched = stored.where(f"{PERIOD} IN ({', '.join(map(literal, periods))})")
+                _write(table, _merged(touched, incoming, keys, update_if, updates or {}))
 
 
 def replace_all(table: Table, rows: DataFrame, period: str) -> None:

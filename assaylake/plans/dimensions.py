@@ -19,17 +19,17 @@ def run_dimensions(lake: Lakehouse, names: Iterable[str] | None = None) -> RunRe
     """Load and gate the dimensions.
 
     An export folder holds either the current snapshot, which is loaded on every run, or a subfolder per snapshot.
-    Subfolders are loaded in the order of their names, going on after the last one that was finished.
+    Subfolders are loaded in the order of their names, going on after the last one that was finished. The gate
+    then judges the state that consumers will see.
     """
     chosen = choose(names, DIMENSIONS)
     return run_chains(lake.spark, {dimension.asset: partial(_catch_up, lake, dimension) for dimension in chosen})
 
 
-def load_snapshot(lake: Lakehouse, dimension: Source, snapshot: str) -> GateResult:
-    """Replace bronze by one snapshot, merge it into silver, and gate the result."""
+def load_snapshot(lake: Lakehouse, dimension: Source, snapshot: str) -> None:
+    """Replace bronze by one snapshot, and merge it into silver."""
     refresh_dimension(lake, dimension.name, snapshot)
     SilverLoader(lake, dimension).load_snapshots(lake.raw(dimension))
-    return gate_silver(lake, dimension)
 
 
 def _catch_up(lake: Lakehouse, dimension: Source) -> GateResult:
@@ -37,13 +37,12 @@ def _catch_up(lake: Lakehouse, dimension: Source) -> GateResult:
     if not files.exists(lake.spark, export):
         raise FileNotFoundError(f"there is no export at {export}")
     if not snapshots:
-        return load_snapshot(lake, dimension, export)
+        load_snapshot(lake, dimension, export)
 
     bookmark = lake.state_path(f"last_snapshot/{dimension.name}")
     finished = files.latest_version(lake.spark, bookmark) or ""
-    verdict = None
     for name, snapshot in snapshots.items():
         if name > finished:
-            verdict = load_snapshot(lake, dimension, snapshot)
+            load_snapshot(lake, dimension, snapshot)
             files.save_version(lake.spark, bookmark, name)
-    return verdict or gate_silver(lake, dimension)
+    return gate_silver(lake, dimension)

@@ -19,19 +19,20 @@ from assaylake.sources.feeds import EVENT_FEEDS, Source, choose
 from assaylake.streaming.ingest import stream_evolving_bronze, stream_to_bronze, stream_to_silver
 
 
-def run_events(
-    lake: Lakehouse, feeds: Iterable[str] | None = None, interval: str | None = None, evolving: bool = False
-) -> RunReport | list[StreamingQuery]:
-    """Load what is new since the last run, and gate each silver table.
-
-    By default this catches up and returns a report. With an `interval`, it returns the running streams, which load at
-    that pace and gate after every batch. `evolving` is for feeds whose headers change; it must stay the same from a
-    feed's first run on.
+def run_events(lake: Lakehouse, feeds: Iterable[str] | None = None, evolving: bool = False) -> RunReport:
+    """Load what is new since the last run, gate each silver table, and return when all feeds have caught up.
+
+    `evolving` is for feeds whose headers change; it must stay the same from a feed's first run on.
     """
-    chosen = choose(feeds, EVENT_FEEDS)
-    if interval:
-        return [query for feed in chosen for query in _keep_loading(lake, feed, interval, evolving)]
-    return run_chains(lake.spark, {feed.asset: partial(_catch_up, lake, feed, evolving) for feed in chosen})
+    chains = {feed.asset: partial(_catch_up, lake, feed, evolving) for feed in choose(feeds, EVENT_FEEDS)}
+    return run_chains(lake.spark, chains)
+
+
+def follow_events(
+    lake: Lakehouse, interval: str, feeds: Iterable[str] | None = None, evolving: bool = False
+) -> list[StreamingQuery]:
+    """The same job without an end, on the same checkpoints: its streams load every `interval` and gate each batch."""
+    return [query for feed in choose(feeds, EVENT_FEEDS) for query in _keep_loading(lake, feed, interval, evolving)]
 
 
 def _catch_up(lake: Lakehouse, feed: Source, evolving: bool) -> GateResult:

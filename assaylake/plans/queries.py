@@ -26,7 +26,8 @@ _VERDICT = ("n_critical_failed", "n_warning_failed", "status")
 
 def run_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """From CSV exports to gated gold: the size and the verdict of all eleven tables."""
-    archive, lake = Archive(spark, data_dir), Lakehouse.scratch(spark)
+    archive = Archive(spark, data_dir)
+    lake = Lakehouse.sized_for(archive, *SOURCES)
     concurrently(spark, lambda source: restore_export(archive, lake, source), SOURCES)
     report = run_end_to_end(lake)
     report.raise_errors()
@@ -35,7 +36,8 @@ def run_all(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_streaming_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event job, run after each of two deliveries: rows per layer and the last verdict of each feed."""
-    archive, lake = Archive(spark, data_dir), Lakehouse.scratch(spark)
+    archive = Archive(spark, data_dir)
+    lake = Lakehouse.sized_for(archive, *EVENT_FEEDS)
 
     def deliver_and_run(number: int, span: str) -> RunReport:
         concurrently(spark, lambda feed: restore_delivery(archive, lake, feed, number, span), EVENT_FEEDS)
@@ -50,7 +52,8 @@ def run_streaming_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_batch_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dimension job over all snapshots: rows per layer and the last verdict of each dimension."""
-    archive, lake = Archive(spark, data_dir), Lakehouse.scratch(spark)
+    archive = Archive(spark, data_dir)
+    lake = Lakehouse.sized_for(archive, *DIMENSIONS)
     concurrently(spark, lambda dimension: restore_export(archive, lake, dimension), DIMENSIONS)
     report = run_dimensions(lake)
     report.raise_errors()
@@ -59,8 +62,9 @@ def run_batch_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_gold_aggregations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gold job on stored silver orders: what each written mart covers, and its verdict."""
-    lake = Lakehouse.scratch(spark)
-    SilverLoader(lake, ORDERS).merge(Archive(spark, data_dir).raw(ORDERS))
+    archive = Archive(spark, data_dir)
+    lake = Lakehouse.sized_for(archive, ORDERS)
+    SilverLoader(lake, ORDERS).merge(archive.raw(ORDERS))
     report = run_gold(lake)
     report.raise_errors()
 

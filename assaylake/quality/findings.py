@@ -31,7 +31,7 @@ def raw_key_uniqueness(tables: Tables) -> DataFrame:
 def undeclared_values(tables: Tables) -> DataFrame:
     """Each silver value that lies outside the set its contract declares: how often it occurs, and since when."""
     values = union_all(
-        tables.silver(source).select(
+        tables.silver(source, "ingestion_ts", check.arguments["column"]).select(
             "ingestion_ts",
             *named(
                 column_name=literal(check.arguments["column"]),

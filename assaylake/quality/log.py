@@ -14,18 +14,24 @@ _PAYLOAD_SCHEMA = """
             type string,
             kwargs struct<column string, column_list array<string>>,
             meta struct<id string, severity string>>,
-        result struct<observed_value string, element_count bigint, unexpected_count bigint, exception_info string>>>,
-    unreadable string"""
+        result struct<observed_value string, element_count bigint, unexpected_count bigint, exception_info string>>>"""
 
-# Spark would hand back the readable start of a payload that was cut off. `unreadable` is set in that case.
-PARSED_PAYLOAD = f"""from_json(payload, '{_PAYLOAD_SCHEMA}',
-                               map('columnNameOfCorruptRecord', 'unreadable', 'allowSingleQuotes', 'false'))"""
+
+def with_parsed_payload(runs: DataFrame) -> DataFrame:
+    """Add `parsed`: the run's payload as a struct, or null if it is not valid JSON.
+
+    Spark would hand back the readable start of a payload that is cut off, and overlook text after its end. Each is
+    therefore parsed inside an envelope whose last field is reached only through one whole JSON value.
+    """
+    envelope = """'{"payloads": [' || payload || '], "whole": true}'"""
+    schema = f"payloads array<struct<{_PAYLOAD_SCHEMA}>>, whole boolean"
+    opened = runs.selectExpr("*", f"from_json({envelope}, '{schema}', map('allowSingleQuotes', 'false')) AS _read")
+    return opened.selectExpr(*runs.columns, "if(_read.whole AND size(_read.payloads) = 1, _read.payloads[0], NULL) AS parsed")
 
 
 def logged_checks(runs: DataFrame) -> DataFrame:
     """One row per run and check, with the run's `run_ts` and `asset`. A payload that is not valid JSON gives none."""
-    parsed = runs.selectExpr("run_ts", "asset", f"{PARSED_PAYLOAD} AS parsed")
-    checks = parsed.selectExpr("run_ts", "asset", "inline(if(parsed.unreadable IS NULL, parsed.results, NULL))")
+    checks = with_parsed_payload(runs).selectExpr("run_ts", "asset", "inline(parsed.results)")
     return checks.select(
         "run_ts",
         "asset",

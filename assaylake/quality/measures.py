@@ -125,7 +125,7 @@ def _counts(tables: Tables, sources: Iterable[Source], **split: str) -> DataFram
     """The copies of each value of each measure. A row with no copies keeps the measures of empty tables in sight."""
     names = [name for source in sources for name in MEASURES[source]]
     values = union_all(
-        tables.silver(source).selectExpr(
+        tables.silver(source, "ingestion_ts", *MEASURES[source]).selectExpr(
             rows_of({"column_name": f"'{name}'", "value": f"CAST({name} AS decimal(12,2))"} for name in MEASURES[source]),
             *(f"{sql} AS {name}" for name, sql in split.items()),
         )

@@ -116,7 +116,7 @@ def contract_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def drift(feed: Source) -> DataFrame:
         contract = archive.contract(feed)
-        return findings.schema_drift(archive.silver(feed).selectExpr(*business_columns(feed.columns, contract)), contract)
+        return findings.schema_drift(archive.silver(feed, *business_columns(feed.columns, contract)), contract)
 
     return union_all(map(drift, EVENT_FEEDS))
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from assaylake.functions.expressions import literal, named
 from assaylake.functions.times import period_start, seconds_between
 from assaylake.operators.running import with_earlier
-from assaylake.quality.log import PARSED_PAYLOAD, logged_checks
+from assaylake.quality.log import logged_checks, with_parsed_payload
 from assaylake.quality.results import TABLE_LEVEL
 
 
@@ -15,7 +15,7 @@ def run_summaries(runs: DataFrame) -> DataFrame:
     """Each run, numbered per asset, with its verdict and the ids of the checks that its payload lists as failed."""
     numbered = with_earlier(runs, ["asset"], ["run_ts"], "to_date(run_ts)", {"earlier_runs": ("sum", "1")})
     failed = "transform(filter(parsed.results, result -> NOT result.success), result -> result.expectation_config.meta.id)"
-    return numbered.selectExpr("*", f"{PARSED_PAYLOAD} AS parsed").selectExpr(
+    return with_parsed_payload(numbered).selectExpr(
         "CAST(earlier_runs + 1 AS int) AS run_no",
         "asset",
         "overall_success",

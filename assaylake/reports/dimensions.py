@@ -74,10 +74,10 @@ def customer_at_purchase(tables: Tables) -> DataFrame:
             current_zip=f"max(if(is_current, customer_zip_code_prefix, NULL)) OVER {customer}",
         ),
     )
-    orders = tables.silver(ORDERS).selectExpr("order_id", "customer_id", "order_purchase_timestamp AS bought")
+    orders = tables.silver(ORDERS, "order_id", "customer_id", "order_purchase_timestamp")
     return (
         lookup(orders, history, "customer_id")
-        .where("(valid_from IS NULL OR valid_from <= bought) AND (valid_to IS NULL OR bought < valid_to)")
+        .where("(order_purchase_timestamp < valid_from OR order_purchase_timestamp >= valid_to) IS NOT TRUE")
         .selectExpr(
             "order_id",
             "customer_id",

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from assaylake.functions.expressions import money, named
+from assaylake.functions.expressions import literal, money, named, rows_of
 from assaylake.operators.frames import lookup, union_all
 from assaylake.operators.quantiles import value_at, value_counts, with_ranks
 from assaylake.sources.feeds import (
@@ -37,24 +37,45 @@ FOREIGN_KEYS = (
 
 
 def orphan_counts(tables: Tables) -> DataFrame:
-    """For each foreign key of the silver star, the rows that an inner join would drop. Children are counted first."""
-    silver = {source: tables.silver(source) for source in SOURCES}
-
-    def orphans(child: Source, column: str, parent: Source) -> DataFrame:
-        (parent_key,) = tables.contract(parent).key
-        wanted = silver[child].groupBy(*named(key=column)).count()
-        known = silver[parent].selectExpr(f"{parent_key} AS key", "true AS known")
-        joined = wanted.join(known, "key", "left").selectExpr("*", "key IS NOT NULL AND known IS NULL AS orphan")
-        return joined.selectExpr(
-            f"'{child.name}' AS child",
-            f"'{parent.name}' AS parent",
-            "coalesce(sum(count), 0) AS child_rows",
-            "coalesce(sum(if(key IS NULL, count, 0)), 0) AS null_rows",
-            "coalesce(sum(if(orphan, count, 0)), 0) AS orphan_rows",
-            "count_if(orphan) AS orphan_keys",
-        )
+    """For each foreign key of the silver star, the rows that an inner join would drop.
+
+    Nothing is joined. Each table is read once, for its own key and its foreign keys, and all are counted per value.
+    """
+    children = {child.name: f"{child.name}_rows" for child, _, _ in FOREIGN_KEYS}
+    per_child = {column: f"count_if(child = '{name}')" for name, column in children.items()}
+    keys = (
+        union_all(_mentioned_keys(tables, source) for source in SOURCES)
+        .groupBy("parent", "key")
+        .agg(*named(known="bool_or(child IS NULL)", **per_child))
+    )
+
+    def figures(child: Source, parent: Source) -> dict[str, str]:
+        rows = f"if(parent = '{parent.name}', {children[child.name]}, 0)"
+        orphan = "key IS NOT NULL AND NOT known"
+        return {
+            "child": literal(child.name),
+            "parent": literal(parent.name),
+            "child_rows": f"coalesce(sum({rows}), 0)",
+            "null_rows": f"coalesce(sum({rows}) FILTER (WHERE key IS NULL), 0)",
+            "orphan_rows": f"coalesce(sum({rows}) FILTER (WHERE {orphan}), 0)",
+            "orphan_keys": f"count_if({orphan} AND {rows} > 0)",
+        }
 
-    return union_all(orphans(*link) for link in FOREIGN_KEYS)
+    return keys.selectExpr(rows_of(figures(child, parent) for child, _, parent in FOREIGN_KEYS))
+
+
+def _mentioned_keys(tables: Tables, source: Source) -> DataFrame:
+    """Each `key` of a `parent` that a table's rows refer to as its `child`, or hold as that parent themselves."""
+    mentions = {column: (parent, source.name) for child, column, parent in FOREIGN_KEYS if child == source}
+    if any(parent == source for _, _, parent in FOREIGN_KEYS):
+        (own_key,) = tables.contract(source).key
+        mentions[own_key] = (source, None)
+    return tables.silver(source, *mentions).selectExpr(
+        rows_of(
+            {"parent": literal(parent.name), "key": column, "child": f"string({literal(child)})"}
+            for column, (parent, child) in mentions.items()
+        )
+    )
 
 
 def unbalanced_orders(tables: Tables) -> DataFrame:
@@ -67,7 +88,7 @@ def unbalanced_orders(tables: Tables) -> DataFrame:
     return (
         billed.join(paid, "order_id", "full")
         .where("NOT billed <=> paid")
-        .join(tables.silver(ORDERS), "order_id", "left")
+        .join(tables.silver(ORDERS, "order_id", "order_status"), "order_id", "left")
         .select(
             "order_id",
             "order_status",
@@ -80,7 +101,7 @@ def unbalanced_orders(tables: Tables) -> DataFrame:
 
 def outlying_prices(tables: Tables, factor: int = 5, min_items: int = 5) -> DataFrame:
     """The items priced over `factor` times, or under a `factor`-th of, the exact median price of their product."""
-    items = tables.silver(ITEMS).select("order_id", "order_item_id", "product_id", "price")
+    items = tables.silver(ITEMS, "order_id", "order_item_id", "product_id", "price")
     middle_two = f"{value_at('(n - 1) div 2')} + {value_at('n div 2')}"
     medians = (
         with_ranks(value_counts(items.withColumnRenamed("price", "value"), ["product_id"]), ["product_id"])

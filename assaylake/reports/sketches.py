@@ -32,7 +32,7 @@ JOIN_COLUMNS = {
 
 def delivery_percentiles(tables: Tables) -> DataFrame:
     """Percentiles of the hours from purchase to delivery, per purchase week and over all weeks."""
-    durations = tables.silver(ORDERS).select(
+    durations = tables.silver(ORDERS, "order_purchase_timestamp", "order_delivered_customer_date").select(
         *named(week=PURCHASE_WEEK, hours=hours_between("order_purchase_timestamp", "order_delivered_customer_date"))
     )
     estimates = f"percentile_approx(hours, array(0.5, 0.95, 0.99), {PERCENTILE_ACCURACY})"

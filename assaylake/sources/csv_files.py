@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import csv
+from contextlib import closing
+
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from assaylake.functions.expressions import named, quoted
+from assaylake.functions.expressions import ddl, named
 from assaylake.functions.times import as_utc_time
 from assaylake.sources import files
 from assaylake.sources.feeds import Source
@@ -30,10 +33,11 @@ def header_schema(spark: SparkSession, path: str, source: Source) -> str | None:
     sample = files.any_file(spark, path)
     if sample is None:
         return None
-    names = spark.read.options(**_READ_OPTIONS).csv(sample).columns
+    with closing(files.text_lines(spark, sample)) as lines:
+        names = next(filter(None, csv.reader(line.removeprefix("\ufeff") for line in lines)), [])
     if missing := [name for name in source.columns if name not in names]:
         raise ValueError(f"{sample} lacks the columns {missing} of {source.name}")
-    return ", ".join(f"{quoted(name)} {source.raw_types.get(name, 'string')}" for name in names)
+    return ddl({name: source.raw_types.get(name, "string") for name in names})
 
 
 def read_csv(spark: SparkSession, path: str, source: Source) -> DataFrame:

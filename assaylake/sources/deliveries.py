@@ -27,3 +27,9 @@ def delivery_filters(frames: Iterable[DataFrame], count: int, time: str = "inges
 def deliveries(rows: DataFrame, count: int, time: str = "ingestion_ts") -> list[DataFrame]:
     """The rows of a single frame, span by span."""
     return [rows.where(span) for span in delivery_filters([rows], count, time)]
+
+
+def first_and_later(snapshots: DataFrame) -> list[DataFrame]:
+    """A dimension's first snapshot, and all later ones together, so that a backfill has two steps however long it is."""
+    first = literal(snapshots.selectExpr("min(ingestion_ts)").first()[0])
+    return [snapshots.where(f"ingestion_ts {comparison} {first}") for comparison in ("=", ">")]

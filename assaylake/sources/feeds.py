@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections.abc import Iterable
 from dataclasses import dataclass
 
+from assaylake.functions.expressions import ddl
+
 # Every raw row says when, and in which file, it first reached the platform.
 ARRIVAL_TYPES = {"ingestion_ts": "timestamp_ntz", "source_file": "string"}
 ARRIVAL_COLUMNS = tuple(ARRIVAL_TYPES)
@@ -24,13 +26,17 @@ class Source:
     def asset(self) -> str:
         return f"silver.{self.silver_table}"
 
+    @property
+    def types(self) -> dict[str, str]:
+        return {name: "double" if name in self.numbers else "string" for name in self.columns}
+
     @property
     def raw_types(self) -> dict[str, str]:
-        return {name: "double" if name in self.numbers else "string" for name in self.columns} | ARRIVAL_TYPES
+        return self.types | ARRIVAL_TYPES
 
     @property
     def raw_schema(self) -> str:
-        return ", ".join(f"{name} {kind}" for name, kind in self.raw_types.items())
+        return ddl(self.raw_types)
 
 
 ORDERS = Source(

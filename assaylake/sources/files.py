@@ -20,24 +20,39 @@ def make_folder(spark: SparkSession, path: str) -> None:
 
 def subfolders(spark: SparkSession, path: str) -> list[str]:
     """The names of the visible folders directly under `path`, sorted."""
-    return sorted(name for name, status in _entries(spark, path) if status.isDirectory())
+    return sorted(name for name, status in _entries(*_locate(spark, path)) if status.isDirectory())
 
 
 def any_file(spark: SparkSession, path: str) -> str | None:
     """Some non-empty data file under `path`, at any depth. The search ends at the first, so it stays cheap."""
-    for _, status in _entries(spark, path):
-        child = status.getPath().toString()
-        if status.isDirectory():
-            if found := any_file(spark, child):
-                return found
-        elif status.getLen() > 0:
-            return child
-    return None
+    return next((status.getPath().toString() for status in _data_files(*_locate(spark, path))), None)
+
+
+def size_up_to(spark: SparkSession, path: str, limit: int) -> int:
+    """The bytes in the data files under `path`, or `limit` if there are more. The listing ends at the limit."""
+    total = 0
+    for status in _data_files(*_locate(spark, path)):
+        total += status.getLen()
+        if total >= limit:
+            return limit
+    return total
+
+
+def text_lines(spark: SparkSession, path: str) -> Iterator[str]:
+    """The lines of a UTF-8 file, which may be compressed, for reading its first few."""
+    file_system, location = _locate(spark, path)
+    codec = _java(spark, "org.apache.hadoop.io.compress.CompressionCodecFactory")(file_system.getConf()).getCodec(location)
+    stream = file_system.open(location)
+    try:
+        text = _java(spark, "java.io.InputStreamReader")(codec.createInputStream(stream) if codec else stream, "UTF-8")
+        yield from iter(_java(spark, "java.io.BufferedReader")(text).readLine, None)
+    finally:
+        stream.close()
 
 
 def latest_version(spark: SparkSession, folder: str) -> str | None:
     """The text that `save_version` last stored in `folder`, if any."""
-    versions = [name for name, status in _entries(spark, folder) if status.getLen() > 0]
+    versions = [name for name, status in _entries(*_locate(spark, folder)) if status.getLen() > 0]
     if not versions:
         return None
     file_system, location = _locate(spark, f"{folder}/{max(versions)}")
@@ -50,7 +65,7 @@ def latest_version(spark: SparkSession, folder: str) -> str | None:
 
 def save_version(spark: SparkSession, folder: str, text: str) -> None:
     """Store a small text as the next numbered file. Earlier versions stay, so a stop in mid-write loses nothing."""
-    number = max((int(name) for name, _ in _entries(spark, folder)), default=0) + 1
+    number = max((int(name) for name, _ in _entries(*_locate(spark, folder))), default=0) + 1
     file_system, location = _locate(spark, f"{folder}/{number:08d}")
     stream = file_system.create(location, False)
     try:
@@ -59,8 +74,15 @@ def save_version(spark: SparkSession, folder: str, text: str) -> None:
         stream.close()
 
 
-def _entries(spark: SparkSession, path: str) -> Iterator[tuple[str, Any]]:
-    file_system, location = _locate(spark, path)
+def _data_files(file_system: Any, location: Any) -> Iterator[Any]:
+    for _, status in _entries(file_system, location):
+        if status.isDirectory():
+            yield from _data_files(file_system, status.getPath())
+        elif status.getLen() > 0:
+            yield status
+
+
+def _entries(file_system: Any, location: Any) -> Iterator[tuple[str, Any]]:
     if not file_system.exists(location):
         return
     for status in file_system.listStatus(location):
@@ -70,5 +92,9 @@ def _entries(spark: SparkSession, path: str) -> Iterator[tuple[str, Any]]:
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    location = _java(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def _java(spark: SparkSession, class_name: str) -> Any:
+    return getattr(spark._jvm, class_name)

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from assaylake.sources import files
 from assaylake.sources.literals import literal_rows
@@ -25,11 +26,15 @@ class Table:
 
     @property
     def columns(self) -> list[str]:
-        return self.read().columns if self.schema is None else literal_rows(self.spark, [], self.schema).columns
+        return self.read().columns if self.schema is None else StructType.fromDDL(self.schema).names
 
     def exists(self) -> bool:
         return files.any_file(self.spark, self.path) is not None
 
+    def size_up_to(self, limit: int) -> int:
+        """The table's bytes, or `limit` if there are more."""
+        return files.size_up_to(self.spark, self.path, limit)
+
     def read(self) -> DataFrame:
         if self.schema is None:
             return self.spark.read.parquet(self.path).drop(_EDITION)

@@ -5,21 +5,24 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from assaylake.functions.expressions import named
+from assaylake.functions.expressions import ddl, literal, named, struct_of
 from assaylake.lakehouse import Lakehouse
-from assaylake.operators.conform import current_rows
+from assaylake.operators.conform import RAW_PREFIX, current_rows
 from assaylake.operators.frames import union_all
 from assaylake.operators.merge import PERIOD, upsert
-from assaylake.session import cached
-from assaylake.sources.feeds import ORDERS
+from assaylake.sources.feeds import ARRIVAL_TYPES, ORDERS
 from assaylake.sources.table import Table
 from assaylake.streaming.runner import run_stream
 
 _NAME = "daily_orders_live"
 
+# As much of an order's arrival order as can decide its status and purchase date.
+_ARRIVAL = ARRIVAL_TYPES | dict.fromkeys(
+    ["customer_id", f"{RAW_PREFIX}order_status", f"{RAW_PREFIX}order_purchase_timestamp"], "string"
+)
+
 
 def live_daily_orders(lake: Lakehouse) -> Table:
     schema = "order_date date, order_status string, order_count bigint, last_ingestion_ts timestamp_ntz"
@@ -27,32 +30,44 @@ def live_daily_orders(lake: Lakehouse) -> Table:
 
 
 def maintain_daily_orders(lake: Lakehouse, interval: str | None = None) -> StreamingQuery:
-    """Follow bronze orders, in load order, and move each order between the mart's groups as it changes."""
+    """Follow bronze orders, and move each order between the mart's groups as it changes."""
     rows = lake.bronze_table(ORDERS).read_stream()
     return run_stream(rows, partial(update_daily_orders, lake), lake.checkpoint("gold", _NAME), interval)
 
 
-def update_daily_orders(lake: Lakehouse, raw: DataFrame, _batch_id: int) -> None:
-    """Recount the dates that a batch's orders leave or join; a group that has lost its last order is not rewritten.
-
-    The mart is written before the orders' new places are remembered. A retry thus either still knows the dates that
-    they left, or finds the mart already right.
-    """
-    schema = f"order_id string, order_date date, order_status string, ingestion_ts timestamp_ntz, {PERIOD} date"
-    places, mart = Table(lake.spark, lake.state_path(_NAME), schema), live_daily_orders(lake)
-    latest = current_rows(raw, lake.contract(ORDERS)).selectExpr(
-        "order_id", "to_date(order_purchase_timestamp) AS order_date", "order_status", "ingestion_ts"
-    )
-    with cached(latest) as moved:
-        known = places.read().drop(PERIOD)
-        left_behind = known.join(moved, "order_id", "left_semi")
-        # One row per date, so the calendar bounds this broadcast.
-        dates = F.broadcast(union_all([left_behind, moved]).select("order_date").distinct())
-        stayed = known.join(dates, "order_date", "left_semi").join(moved, "order_id", "left_anti")
+def update_daily_orders(lake: Lakehouse, raw: DataFrame, batch_id: int) -> None:
+    """Recount the dates that a batch's orders leave or join; a group that has lost its last order is not rewritten."""
+    places = _move_orders(lake, raw, batch_id)
+    moves = places.where(f"moved_in = {batch_id}").selectExpr("explode(array(order_date, moved_from)) AS day")
+    # One row per date, so the calendar bounds this list.
+    if dates := [literal(row.day) for row in moves.distinct().collect()]:
+        affected = f"order_date IN ({', '.join(dates)})"
         recounted = (
-            union_all([stayed, moved])
+            places.where(affected)
             .groupBy("order_date", "order_status")
             .agg(*named(order_count="count(*)", last_ingestion_ts="max(ingestion_ts)"))
         )
-        mart.swap(union_all([mart.read().join(dates, "order_date", "left_anti"), recounted]))
-        upsert(places, moved, ["order_id"], lake.period_of("ingestion_ts"), keys_are_unique=True)
+        mart = live_daily_orders(lake)
+        mart.swap(union_all([mart.read().where(f"NOT {affected}"), recounted]))
+
+
+def _move_orders(lake: Lakehouse, raw: DataFrame, batch_id: int) -> DataFrame:
+    """Store and return each order's group, with the batch that last moved it and the date that it had before.
+
+    A retry moves nothing again, and so finds the same dates to recount.
+    """
+    group = {"order_id": "string", "order_date": "date", "order_status": "string"}
+    move = {"moved_in": "bigint", "moved_from": "date", PERIOD: "date"}
+    places = Table(lake.spark, lake.state_path(_NAME), ddl(group | _ARRIVAL | move))
+    latest = current_rows(raw, lake.contract(ORDERS), ["order_id", "order_status", "order_purchase_timestamp", *_ARRIVAL])
+    bought = "to_date(order_purchase_timestamp)"
+    upsert(
+        places,
+        latest.select("*", *named(order_date=bought, moved_in=f"{batch_id}L", moved_from=bought)),
+        ["order_id"],
+        lake.period_of("ingestion_ts"),
+        update_if=f"{struct_of(_ARRIVAL, 'incoming.')} > {struct_of(_ARRIVAL, 'stored.')}",
+        updates={"moved_from": "stored.order_date"},
+        keys_are_unique=True,
+    )
+    return places.read()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
@@ -21,27 +23,26 @@ class PlannedStop(Exception):
 class RecoveryDrill:
     """Runs a feed's silver stream, failing once in each batch that `plan` names, at the moment that it names."""
 
-    def __init__(self, lake: Lakehouse, feed: Source, plan: dict[int, str]) -> None:
-        self.lake = lake
+    def __init__(self, feed: Source, plan: dict[int, str]) -> None:
         self.feed = feed
         self.pending = dict(plan)
-        self.loader = SilverLoader(lake, feed)
 
-    def catch_up(self) -> None:
+    def catch_up(self, lake: Lakehouse) -> None:
         """Handle all that bronze holds, restarting from the checkpoint after each planned stop, but after no other."""
+        load = partial(self._load, SilverLoader(lake, self.feed))
         while True:
             stops_left = len(self.pending)
             try:
-                stream_to_silver(self.lake, self.feed, load=self._load)
+                stream_to_silver(lake, self.feed, load=load)
                 return
             except StreamingQueryException:
                 if len(self.pending) == stops_left:
                     raise
 
-    def _load(self, raw: DataFrame, batch_id: int) -> None:
-        self.loader.quarantine(raw, batch_id)
+    def _load(self, loader: SilverLoader, raw: DataFrame, batch_id: int) -> None:
+        loader.quarantine(raw, batch_id)
         self._stop_if_planned(batch_id, BEFORE_MERGE)
-        self.loader.merge(raw)
+        loader.merge(raw)
         self._stop_if_planned(batch_id, BEFORE_COMMIT)
 
     def _stop_if_planned(self, batch_id: int, moment: str) -> None:

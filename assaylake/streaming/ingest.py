@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from assaylake.functions.expressions import ddl
 from assaylake.lakehouse import Lakehouse
 from assaylake.loading.bronze import stamped
 from assaylake.loading.evolving import EvolvingBronze
@@ -46,4 +47,4 @@ def _landing_schema(lake: Lakehouse, feed: Source) -> str:
     if found := header_schema(lake.spark, lake.landing_folder(feed), feed):
         files.save_version(lake.spark, folder, found)
         return found
-    return ", ".join(f"{name} {feed.raw_types[name]}" for name in feed.columns)
+    return ddl(feed.types)

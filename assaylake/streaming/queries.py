@@ -93,27 +93,25 @@ def silver_fact_order_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_restart_after_crash(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver and quarantined payments after a run that failed twice in mid-batch and was restarted each time."""
-    lake = Lakehouse.scratch(spark)
-    drill = RecoveryDrill(lake, PAYMENTS, {0: BEFORE_MERGE, 1: BEFORE_COMMIT})
-    _backfill(Archive(spark, data_dir), [PAYMENTS], lambda _: drill.catch_up(), lake=lake)
-    return destinations(lake, PAYMENTS)
+    drill = RecoveryDrill(PAYMENTS, {0: BEFORE_MERGE, 1: BEFORE_COMMIT})
+    return destinations(_backfill(Archive(spark, data_dir), [PAYMENTS], drill.catch_up, parts=3), PAYMENTS)
 
 
 def stream_daily_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily orders mart as the stream leaves it."""
-    return live_daily_orders(_backfill(Archive(spark, data_dir), [ORDERS], maintain_daily_orders)).read()
+    return live_daily_orders(_backfill(Archive(spark, data_dir), [ORDERS], maintain_daily_orders, parts=3)).read()
 
 
 def stream_drop_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct item record once, with the time at which it first came."""
-    lake = _backfill(Archive(spark, data_dir), [ITEMS], lambda lake: drop_redeliveries(lake, ITEMS))
+    lake = _backfill(Archive(spark, data_dir), [ITEMS], lambda lake: drop_redeliveries(lake, ITEMS), parts=3)
     return distinct_records(lake, ITEMS).read().drop(BATCH_ID)
 
 
 def stream_items_with_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid item row with its category and seller state, and whether the dimensions know them."""
     archive = Archive(spark, data_dir)
-    dimensions = [product_categories(archive), archive.silver(SELLERS).select("seller_id", "seller_state")]
+    dimensions = [product_categories(archive), archive.silver(SELLERS, "seller_id", "seller_state")]
     products, sellers = concurrently(spark, materialize, dimensions)
     return enriched_items(_backfill(archive, [ITEMS], lambda lake: enrich_items(lake, products, sellers))).read()
 
@@ -132,7 +130,8 @@ def stream_unpaid_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_order_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every change of an order's status, with the hours spent in the status before."""
-    return order_transitions(_backfill(Archive(spark, data_dir), [ORDERS], log_transitions)).read().drop(BATCH_ID)
+    lake = _backfill(Archive(spark, data_dir), [ORDERS], log_transitions, parts=3)
+    return order_transitions(lake).read().drop(BATCH_ID)
 
 
 def stream_quarantine_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,15 +139,9 @@ def stream_quarantine_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return reject_rates(_backfill(Archive(spark, data_dir), EVENT_FEEDS, watch_reject_rates)).read().drop(PERIOD)
 
 
-def _backfill(
-    archive: Archive,
-    feeds: Sequence[Source],
-    job: Callable[[Lakehouse], object],
-    parts: int = 3,
-    lake: Lakehouse | None = None,
-) -> Lakehouse:
+def _backfill(archive: Archive, feeds: Sequence[Source], job: Callable[[Lakehouse], object], parts: int = 2) -> Lakehouse:
     """Append the archived feeds to bronze part by part, on one clock, and let `job` catch up after each."""
-    lake = lake or Lakehouse.scratch(archive.spark)
+    lake = Lakehouse.sized_for(archive, *feeds)
     for span in delivery_filters(map(archive.raw, feeds), parts):
         part = [(lake.bronze_table(feed), archive.raw(feed).where(span)) for feed in feeds]
         concurrently(archive.spark, lambda delivery: Table.append(*delivery), part)
@@ -157,7 +150,7 @@ def _backfill(
 
 
 def _streamed_fact(archive: Archive, feed: Source) -> DataFrame:
-    return silver_contents(_backfill(archive, [feed], lambda lake: stream_to_silver(lake, feed), parts=2), feed)
+    return silver_contents(_backfill(archive, [feed], lambda lake: stream_to_silver(lake, feed)), feed)
 
 
 def _backfill_files(archive: Archive, bronze: EvolvingBronze) -> None:

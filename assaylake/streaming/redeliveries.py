@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql.streaming import StreamingQuery
 
-from assaylake.functions.expressions import named
+from assaylake.functions.expressions import ddl, named
 from assaylake.lakehouse import Lakehouse
 from assaylake.sources.feeds import Source
 from assaylake.sources.table import BATCH_ID, Table
@@ -12,8 +12,8 @@ from assaylake.streaming.runner import run_stream
 
 
 def distinct_records(lake: Lakehouse, feed: Source) -> Table:
-    columns = ", ".join(f"{name} {feed.raw_types[name]}" for name in feed.columns)
-    return lake.table("bronze", _name(feed), f"{columns}, first_ingestion_ts timestamp_ntz, {BATCH_ID} bigint")
+    own = {"first_ingestion_ts": "timestamp_ntz", BATCH_ID: "bigint"}
+    return lake.table("bronze", _name(feed), ddl(feed.types | own))
 
 
 def drop_redeliveries(lake: Lakehouse, feed: Source, interval: str | None = None) -> StreamingQuery:

@@ -13,14 +13,16 @@ from assaylake.sources.table import Table
 
 BatchHandler = Callable[[DataFrame, int], None]
 
-# Used unless the session says otherwise. State lives on disk, so it is not limited by the executors' heaps.
 # No job waits for a watermark to emit rows, so batches without data would do nothing that the next batch does not.
-_STREAM_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+_STREAM_DEFAULTS = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+
+# Used unless the session names a state store. State lives on disk, so it is not limited by the executors' heaps.
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_STATE_DEFAULTS = {
+    _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
 _start_lock = threading.Lock()
@@ -46,9 +48,10 @@ def run_stream(
 @contextmanager
 def _stream_defaults(spark: SparkSession) -> Iterator[None]:
     """A stream copies the session's settings when it starts, so the caller's session can be left as it was."""
-    unset = [name for name in _STREAM_DEFAULTS if spark.conf.get(name, None) is None]
+    defaults = _STREAM_DEFAULTS | (_STATE_DEFAULTS if spark.conf.get(_STATE_STORE, None) is None else {})
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in unset:
-        spark.conf.set(name, _STREAM_DEFAULTS[name])
+        spark.conf.set(name, defaults[name])
     try:
         yield
     finally:

@@ -47,9 +47,9 @@ class Tables(ABC):
         contract = self.contract(source)
         return valid_rows(conform(self.raw(source) if raw is None else raw, contract), contract.hard_rules)
 
-    def silver(self, source: Source) -> DataFrame:
-        """The last valid row of each key."""
-        return current_rows(self.raw(source), self.contract(source))
+    def silver(self, source: Source, *columns: str) -> DataFrame:
+        """The last valid row of each key: the given columns, or all of them."""
+        return current_rows(self.raw(source), self.contract(source), columns)
 
 
 class Archive(Tables):
@@ -59,8 +59,11 @@ class Archive(Tables):
         super().__init__(spark, contracts)
         self.folder = folder
 
+    def path(self, table: str) -> str:
+        return f"{self.folder}/{table}.parquet"
+
     def read(self, table: str, schema: str | None = None) -> DataFrame:
-        return self.spark.read.load(f"{self.folder}/{table}.parquet", format="parquet", schema=schema)
+        return self.spark.read.load(self.path(table), format="parquet", schema=schema)
 
     def raw(self, source: Source) -> DataFrame:
         return self.read(source.raw_table, source.raw_schema)
