@@ -1,4 +1,4 @@
-"""The command line through which a scheduler starts the jobs. The exit code is 1 if a table is blocked or not loaded."""
+"""The command line through which a scheduler starts the jobs. It exits with 1 if a table is blocked or not loaded."""
 
 from __future__ import annotations
 
@@ -10,116 +10,175 @@ from assaylake.contracts import BUNDLED_CONTRACTS
 from assaylake.functions.times import GRAINS
 from assaylake.lakehouse import LAYERS, Lakehouse
 from assaylake.loading.exports import restore_export
+from assaylake.loading.inspection import audit_silver
 from assaylake.loading.rebuild import rebuild_silver
 from assaylake.loading.replay import replay
 from assaylake.marts.catalog import CORE_MARTS, MARTS
 from assaylake.plans.dimensions import run_dimensions
 from assaylake.plans.end_to_end import run_end_to_end
 from assaylake.plans.events import follow_events, run_events
+from assaylake.plans.gates import run_gates
 from assaylake.plans.gold import run_gold
-from assaylake.plans.report import RunReport, run_chains
-from assaylake.quality.gate import gate_silver, gate_stored_table
+from assaylake.plans.report import RunReport
+from assaylake.queries import QUERIES
+from assaylake.reports.catalog import REPORTS, refresh_report
 from assaylake.session import concurrently, get_session
 from assaylake.sources.feeds import DIMENSIONS, EVENT_FEEDS, SOURCES, choose
 from assaylake.tables import Archive
 
-Job = Callable[[Lakehouse, argparse.Namespace], RunReport | None]
+# Takes the parsed options, and tells whether all went well.
+Command = Callable[[argparse.Namespace], bool]
 
 
 def main(argv: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("assaylake").setLevel(logging.INFO)
-    lake = Lakehouse(get_session(), options.root, options.prefix, options.contracts, options.grain)
-    report = options.job(lake, options) or RunReport(())
-    for outcome in report.outcomes:
-        print(f"{outcome.asset}: {outcome.status}")
-    return 0 if report.succeeded else 1
+    return 0 if options.command(options) else 1
+
+
+def _all(options: argparse.Namespace) -> bool:
+    """Run everything, from the CSV exports to gated gold."""
+    return _announce(run_end_to_end(_lake(options)))
 
 
-def _restore(lake: Lakehouse, options: argparse.Namespace) -> None:
+def _restore(options: argparse.Namespace) -> bool:
     """Write the CSV exports from a Parquet archive of raw rows."""
+    lake = _lake(options)
     archive = Archive(lake.spark, options.archive)
     concurrently(lake.spark, lambda source: restore_export(archive, lake, source), SOURCES)
+    return True
 
 
-def _replay(lake: Lakehouse, options: argparse.Namespace) -> None:
+def _replay(options: argparse.Namespace) -> bool:
     """Cut the event exports into landing batches."""
-    for feed, rows in replay(lake, options.feeds, options.window_days, options.force).rows_written.items():
+    for feed, rows in replay(_lake(options), options.feeds, options.window_days, options.force).rows_written.items():
         print(f"{feed}: {rows} rows written")
+    return True
 
 
-def _events(lake: Lakehouse, options: argparse.Namespace) -> RunReport | None:
+def _events(options: argparse.Namespace) -> bool:
     """Load new landing files into bronze and silver, and gate the facts."""
+    lake = _lake(options)
     if options.every is None:
-        return run_events(lake, options.feeds, options.evolving)
+        return _announce(run_events(lake, options.feeds, options.evolving))
     follow_events(lake, options.every, options.feeds, options.evolving)
     lake.spark.streams.awaitAnyTermination()
-    return None
+    return True
 
 
-def _dimensions(lake: Lakehouse, options: argparse.Namespace) -> RunReport:
+def _dimensions(options: argparse.Namespace) -> bool:
     """Load dimension snapshots into bronze and silver, and gate them."""
-    return run_dimensions(lake, options.names)
+    return _announce(run_dimensions(_lake(options), options.names))
 
 
-def _gold(lake: Lakehouse, options: argparse.Namespace) -> RunReport:
+def _gold(options: argparse.Namespace) -> bool:
     """Rebuild marts from silver, and gate them."""
-    return run_gold(lake, options.marts)
+    return _announce(run_gold(_lake(options), options.marts, options.guarded))
 
 
-def _all(lake: Lakehouse, _options: argparse.Namespace) -> RunReport:
-    """Run everything, from the CSV exports to gated gold."""
-    return run_end_to_end(lake)
+def _gate(options: argparse.Namespace) -> bool:
+    """Gate stored tables on their contracts."""
+    return _announce(run_gates(_lake(options), options.layer, options.tables or None))
 
 
-def _gate(lake: Lakehouse, options: argparse.Namespace) -> RunReport:
-    """Gate one stored table on its contract."""
-    layer, table = options.layer, options.table
-    return run_chains(lake.spark, {f"{layer}.{table}": lambda: gate_stored_table(lake, layer, table)})
+def _rebuild(options: argparse.Namespace) -> bool:
+    """Recompute a silver fact from bronze under its current contract, and gate it."""
+    lake, (feed,) = _lake(options), choose([options.feed], EVENT_FEEDS)
+    print(f"{rebuild_silver(lake, feed).count()} stored rows broke a rule")
+    return _announce(run_gates(lake, "silver", [feed.silver_table]))
 
 
-def _rebuild(lake: Lakehouse, options: argparse.Namespace) -> RunReport:
-    """Recompute a silver fact from bronze under its current contract, and gate it."""
+def _audit(options: argparse.Namespace) -> bool:
+    """Compare a silver fact with what its bronze rows give."""
     (feed,) = choose([options.feed], EVENT_FEEDS)
-    print(f"{rebuild_silver(lake, feed).count()} stored rows broke a rule")
-    return run_chains(lake.spark, {feed.asset: lambda: gate_silver(lake, feed)})
+    findings = audit_silver(_lake(options), feed).groupBy("finding").count().collect()
+    print(", ".join(f"{count} keys {finding}" for finding, count in findings) or "silver agrees with bronze")
+    return not findings
+
+
+def _report(options: argparse.Namespace) -> bool:
+    """Store a report in the dq layer, and show its first rows."""
+    refresh_report(_lake(options), options.name).show(truncate=False)
+    return True
 
 
-def _register(lake: Lakehouse, _options: argparse.Namespace) -> None:
+def _register(options: argparse.Namespace) -> bool:
     """Make the written tables available to SQL."""
-    lake.register_tables()
+    _lake(options).register_tables()
+    return True
+
+
+def _query(options: argparse.Namespace) -> bool:
+    """Run a ready-made query over a Parquet archive."""
+    result = QUERIES[options.name](get_session(), options.archive)
+    if options.output:
+        result.write.parquet(options.output)
+    else:
+        result.show(truncate=False)
+    return True
+
+
+def _lake(options: argparse.Namespace) -> Lakehouse:
+    return Lakehouse(get_session(), options.root, options.prefix, options.contracts, options.grain)
+
+
+def _announce(report: RunReport) -> bool:
+    for outcome in report.outcomes:
+        print(f"{outcome.asset}: {outcome.status}")
+    return report.succeeded
+
+
+def _lake_options() -> argparse.ArgumentParser:
+    options = argparse.ArgumentParser(add_help=False)
+    options.add_argument("--root", required=True, help="the storage root of the lakehouse")
+    options.add_argument("--prefix", default="shop", help="the prefix of its catalog namespaces")
+    options.add_argument("--contracts", default=BUNDLED_CONTRACTS, help="a folder of <layer>/<table>.yml files")
+    options.add_argument("--grain", default="month", choices=GRAINS, help="the period that partitions merged tables")
+    return options
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="assaylake", description=__doc__)
-    parser.add_argument("--root", required=True, help="the storage root of the lakehouse")
-    parser.add_argument("--prefix", default="shop", help="the prefix of its catalog namespaces")
-    parser.add_argument("--contracts", default=BUNDLED_CONTRACTS, help="a folder of <layer>/<table>.yml files")
-    parser.add_argument("--grain", default="month", choices=GRAINS, help="the period that partitions merged tables")
-    commands = parser.add_subparsers(required=True, metavar="job")
-
-    def command(name: str, job: Job) -> argparse.ArgumentParser:
-        subparser = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
-        subparser.set_defaults(job=job)
+    commands = parser.add_subparsers(required=True, metavar="command")
+
+    def add(name: str, command: Command, on_lake: bool = True) -> argparse.ArgumentParser:
+        parents = [_lake_options()] if on_lake else []
+        subparser = commands.add_parser(name, help=command.__doc__, description=command.__doc__, parents=parents)
+        subparser.set_defaults(command=command)
         return subparser
 
     feeds = [feed.name for feed in EVENT_FEEDS]
-    command("all", _all)
-    command("restore", _restore).add_argument("archive")
-    replaying = command("replay", _replay)
+    add("all", _all)
+    add("restore", _restore).add_argument("archive")
+
+    replaying = add("replay", _replay)
     replaying.add_argument("--feeds", nargs="+", choices=feeds)
     replaying.add_argument("--window-days", type=int, default=7)
     replaying.add_argument("--force", action="store_true", help="overwrite batches that have already landed")
-    events = command("events", _events)
+
+    events = add("events", _events)
     events.add_argument("--feeds", nargs="+", choices=feeds)
     events.add_argument("--every", help="keep running at this pace, such as '5 minutes'")
     events.add_argument("--evolving", action="store_true", help="follow headers that gain, lose and reorder columns")
-    command("dimensions", _dimensions).add_argument("--names", nargs="+", choices=[each.name for each in DIMENSIONS])
-    command("gold", _gold).add_argument("--marts", nargs="+", choices=list(MARTS), default=CORE_MARTS)
-    gate = command("gate", _gate)
+
+    add("dimensions", _dimensions).add_argument("--names", nargs="+", choices=[each.name for each in DIMENSIONS])
+
+    gold = add("gold", _gold)
+    gold.add_argument("--marts", nargs="+", choices=MARTS, default=CORE_MARTS)
+    gold.add_argument("--guarded", action="store_true", help="publish a mart only if it passes its gate")
+
+    gate = add("gate", _gate)
     gate.add_argument("layer", choices=LAYERS)
-    gate.add_argument("table")
-    command("rebuild", _rebuild).add_argument("feed", choices=feeds)
-    command("register", _register)
+    gate.add_argument("tables", nargs="*", help="by default, every table of the layer that has a contract")
+
+    add("rebuild", _rebuild).add_argument("feed", choices=feeds)
+    add("audit", _audit).add_argument("feed", choices=feeds)
+    add("report", _report).add_argument("name", choices=REPORTS)
+    add("register", _register)
+
+    query = add("query", _query, on_lake=False)
+    query.add_argument("name", choices=QUERIES)
+    query.add_argument("archive")
+    query.add_argument("--output", help="a new folder for the whole result; by default its first rows are shown")
     return parser

@@ -51,13 +51,13 @@ _METADATA = {
 
 
 def from_expectation_layout(document: dict[str, Any]) -> dict[str, Any]:
-    """The same contract in this library's own layout."""
+    """The same contract in this library's own layout, without the audit columns that the loaders add themselves."""
     quality = document.get("quality") or {}
     return {
         "version": document.get("version"),
         **{_METADATA[name]: value for name, value in (document["metadata"] or {}).items() if name in _METADATA},
-        "columns": document.get("schema"),
-        "hard_rules": quality.get("hard_rules"),
+        "columns": [column for column in document.get("schema") or () if not column.get("name", "").startswith("_")],
+        "hard_rules": quality.get("hard_rules") or [],
         "checks": [_as_check(expectation) for expectation in quality.get("expectations") or ()],
     }
 

@@ -17,6 +17,7 @@ FORMAT_VERSION = 1
 
 _CHECK_FIELDS = ("id", "kind", "severity", "rationale")
 _EXTENSIBLE_LISTS = ("columns", "hard_rules", "checks")
+_RECIPE_FIELDS = ("case", "derive", "collapse")
 
 # Keyed by a file's text, so that an edit takes effect at once.
 _parse_yaml = lru_cache(maxsize=256)(yaml.safe_load)
@@ -41,7 +42,7 @@ def read_contract(path: Path | str) -> Contract:
 
 def parse_contract(document: dict[str, Any]) -> Contract:
     """Build a contract from parsed YAML. Misspelt fields are refused, as they would silently switch rules off."""
-    fields = from_expectation_layout(document) if "metadata" in document else dict(document)
+    fields = dict(document)
     if (version := fields.pop("version", None)) != FORMAT_VERSION:
         raise ContractError(f"version must be {FORMAT_VERSION}, not {version!r}")
     try:
@@ -64,7 +65,19 @@ def _document(path: Path) -> dict[str, Any]:
     document = copy.deepcopy(_parse_yaml(path.read_text(encoding="utf-8")))
     if not isinstance(document, dict):
         raise ContractError("the file must hold a mapping")
+    if "metadata" in document:
+        return _with_bundled_recipes(from_expectation_layout(document))
     if "extends" not in document:
         return document
     base = _document(path.parent / document.pop("extends"))
     return base | document | {name: base.get(name, []) + document.get(name, []) for name in _EXTENSIBLE_LISTS}
+
+
+def _with_bundled_recipes(document: dict[str, Any]) -> dict[str, Any]:
+    """The expectation layout cannot say how a column is made, so that is taken from the table's bundled contract."""
+    bundled = BUNDLED_CONTRACTS / str(document.get("layer")) / f"{document.get('table')}.yml"
+    recipes = {
+        column["name"]: {name: column[name] for name in _RECIPE_FIELDS if name in column}
+        for column in (_document(bundled)["columns"] if bundled.exists() else ())
+    }
+    return document | {"columns": [recipes.get(column.get("name"), {}) | column for column in document["columns"]]}

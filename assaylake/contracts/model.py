@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from dataclasses import dataclass, field
 from typing import Any
 
-from assaylake.functions.expressions import ddl
+from assaylake.functions.columns import ddl
 from assaylake.functions.parsing import spark_type
 from assaylake.functions.text import CASE_FUNCTIONS
 

@@ -1 +1 @@
-"""Scalar building blocks. Each takes and returns Spark SQL text, the language that contracts are written in."""
+"""Column expressions that the jobs share. All are made of Spark's built-in functions, so they run in the JVM."""

@@ -9,37 +9,45 @@ its own record, and does not swallow the records after it.
 
 from __future__ import annotations
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from assaylake.functions.columns import ColumnOrName
+
+# The quantifiers are possessive, so that matching a long cell needs neither backtracking nor a deep stack.
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _CELL = rf"(?>{_QUOTED}(?=,|\r?\n|\z)|(?:[^,\r\n]++|\r(?!\n))*+)"
 _RECORD = rf"\G(?:\r?\n)*+(?!\z)({_CELL}(?:,{_CELL})*+)"
 _CLEAN_CELL = rf'(?>{_QUOTED}|[^,"]*+)'
 
 
-def records(text: str) -> str:
+def records(text: ColumnOrName) -> Column:
     """All records of a file, header included, without line endings or blank lines."""
-    return f"regexp_extract_all({text}, r'{_RECORD}', 1)"
+    return F.regexp_extract_all(text, F.lit(_RECORD), 1)
 
 
-def cells(record: str) -> str:
+def cells(record: Column) -> Column:
     """The cells of one record as written; `cell_value` reads one of them."""
-    with_quotes = f"regexp_extract_all({record} || ',', r'({_CELL}),', 1)"
-    return f"""if(contains({record}, '"'), {with_quotes}, split({record}, ','))"""
+    with_quotes = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_CELL}),"), 1)
+    return F.when(record.contains('"'), with_quotes).otherwise(F.split(record, ","))
 
 
-def cell_value(cell: str) -> str:
+def cell_value(cell: Column) -> Column:
     """The text that a written cell stands for; null if it is empty."""
-    unquoted = f"""replace(substring({cell}, 2, length({cell}) - 2), '""', '"')"""
-    return rf"""CASE WHEN {cell} IN ('', '""') THEN NULL
-                     WHEN startswith({cell}, '"') AND {cell} RLIKE r'\A{_QUOTED}\z' THEN {unquoted}
-                     ELSE {cell} END"""
+    inside_quotes = F.substring(cell, 2, F.length(cell) - 2)
+    return (
+        F.when(cell.isin("", '""'), None)
+        .when(cell.startswith('"') & cell.rlike(rf"\A{_QUOTED}\z"), F.replace(inside_quotes, F.lit('""'), F.lit('"')))
+        .otherwise(cell)
+    )
 
 
-def header(text: str) -> str:
+def header(text: ColumnOrName) -> Column:
     """The column names in a file's first record; null for a file without records."""
-    first_record = f"nullif(regexp_extract({text}, r'\\A{_RECORD}', 1), '')"
-    return f"transform({cells(first_record)}, cell -> {cell_value('cell')})"
+    first_record = F.nullif(F.regexp_extract(text, rf"\A{_RECORD}", 1), F.lit(""))
+    return F.transform(cells(first_record), cell_value)
 
 
-def well_quoted(record: str) -> str:
+def well_quoted(record: Column) -> Column:
     """Whether every quote in the record opens a cell, closes one, or is doubled inside one."""
-    return rf"{record} RLIKE r'\A{_CLEAN_CELL}(?:,{_CLEAN_CELL})*+\z'"
+    return record.rlike(rf"\A{_CLEAN_CELL}(?:,{_CLEAN_CELL})*+\z")

@@ -2,21 +2,29 @@
 
 from __future__ import annotations
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 EARTH_RADIUS_KM = 6371
 
 # A box around Brazil, in degrees. Coordinates outside it are mistakes.
-LATITUDES, LONGITUDES = (-34, 5), (-75, -33)
+LATITUDES = (-34, 5)
+LONGITUDES = (-75, -33)
 
 # The 27 Brazilian state codes.
 STATE_CODES = "AC AL AM AP BA CE DF ES GO MA MG MS MT PA PB PE PI PR RJ RN RO RR RS SC SE SP TO".split()
 
 
-def in_country(lat: str, lng: str) -> str:
-    return f"{lat} BETWEEN {LATITUDES[0]} AND {LATITUDES[1]} AND {lng} BETWEEN {LONGITUDES[0]} AND {LONGITUDES[1]}"
+def in_country(lat: str, lng: str) -> Column:
+    return F.col(lat).between(*LATITUDES) & F.col(lng).between(*LONGITUDES)
+
+
+def great_circle_km(lat_a: str, lng_a: str, lat_b: str, lng_b: str) -> Column:
+    """The haversine distance between two places given in degrees; null if a coordinate is missing."""
+    north = _haversine(F.col(lat_b) - F.col(lat_a))
+    east = _haversine(F.col(lng_b) - F.col(lng_a)) * F.cos(F.radians(lat_a)) * F.cos(F.radians(lat_b))
+    return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(north + east))
 
 
-def great_circle_km(lat_a: str, lng_a: str, lat_b: str, lng_b: str) -> str:
-    """The haversine distance; null if a coordinate is missing."""
-    haversine = f"""pow(sin(radians({lat_b} - {lat_a}) / 2), 2)
-                    + cos(radians({lat_a})) * cos(radians({lat_b})) * pow(sin(radians({lng_b} - {lng_a}) / 2), 2)"""
-    return f"2 * {EARTH_RADIUS_KM} * asin(sqrt({haversine}))"
+def _haversine(degrees: Column) -> Column:
+    return F.pow(F.sin(F.radians(degrees) / 2), 2)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 MONEY = "decimal(10,2)"
 
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
@@ -17,23 +20,26 @@ def spark_type(declared: str) -> str:
     return _SPARK_TYPES.get(name, name)
 
 
-def parse_as(text: str, declared: str) -> str:
+def parse_as(text: Column, declared: str) -> Column:
     """`text` as the declared type, outer white space aside; null if it is misspelt, impossible or too large.
 
     Spark's casts alone accept too much: "2024" would be New Year's Day, and amounts could use any script's digits.
     """
     target = spark_type(declared)
-    value = f"try_cast({text} AS {target})"
+    value = text.try_cast(target)
     if target == "timestamp_ntz":
-        # Nearly all times have this shape, which is several times cheaper to recognise than the pattern.
-        usual = f"octet_length({text}) = 19 AND {text} >= '1' AND instr({text}, '-') = 5 AND instr({text}, ':') = 14"
-        return f"if(({usual}) OR {_spelt(text, _TIMESTAMP)}, {value}, NULL)"
+        return F.when(_has_usual_time_shape(text) | _is_spelt(text, _TIMESTAMP), value)
     if target == "date":
-        return f"if({_spelt(text, _DATE)}, {value}, NULL)"
+        return F.when(_is_spelt(text, _DATE), value)
     if target.startswith("decimal"):
-        return f"if(length({text}) = octet_length({text}), {value}, NULL)"
+        return F.when(F.length(text) == F.octet_length(text), value)
     return value
 
 
-def _spelt(text: str, pattern: str) -> str:
-    return rf"{text} RLIKE r'\A\s*+{pattern}\s*+\z'"
+def _has_usual_time_shape(text: Column) -> Column:
+    """Nearly all times look like 2024-01-31 10:00:00, which is several times cheaper to recognise than the pattern."""
+    return (F.octet_length(text) == 19) & (text >= "1") & (F.instr(text, "-") == 5) & (F.instr(text, ":") == 14)
+
+
+def _is_spelt(text: Column, pattern: str) -> Column:
+    return text.rlike(rf"\A\s*+{pattern}\s*+\z")

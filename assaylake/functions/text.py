@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import unicodedata
 
-from assaylake.functions.expressions import literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-CASE_FUNCTIONS = {"lower": "lower", "upper": "upper", "title": "initcap"}
+from assaylake.functions.columns import ColumnOrName
+
+CASE_FUNCTIONS = {"lower": F.lower, "upper": F.upper, "title": F.initcap}
 
 # Combining grave, acute, circumflex, tilde, diaeresis and cedilla.
 _ACCENTS = "\u0300\u0301\u0302\u0303\u0308\u0327"
@@ -15,6 +18,14 @@ _ACCENTS = "\u0300\u0301\u0302\u0303\u0308\u0327"
 _LATIN_BLOCKS = (range(0x00C0, 0x0250), range(0x1E00, 0x1F00))
 
 
+def spelling_key(name: ColumnOrName) -> Column:
+    """A key that is equal for names that differ only in case, accents on Latin letters, or spacing."""
+    plain = _plain_letters()
+    without_composed = F.translate(F.lower(name), "".join(plain), "".join(plain.values()))
+    without_combining = F.regexp_replace(without_composed, rf"(?<=\p{{IsLatin}})[{_ACCENTS}]+", "")
+    return F.trim(F.regexp_replace(without_combining, " +", " "))
+
+
 def _plain_letters() -> dict[str, str]:
     """Each composed lower-case Latin letter that bears one of the accents, with the letter that is left without it."""
     plain = {}
@@ -24,11 +35,3 @@ def _plain_letters() -> dict[str, str]:
         if letter.islower() and rest != letter and len(rest) == 1:
             plain[letter] = rest
     return plain
-
-
-def spelling_key(name: str) -> str:
-    """A key that is equal for names that differ only in case, accents on Latin letters, or spacing."""
-    plain = _plain_letters()
-    composed = f"translate(lower({name}), {literal(''.join(plain))}, {literal(''.join(plain.values()))})"
-    combining = rf"regexp_replace({composed}, r'(?<=\p{{IsLatin}})[{_ACCENTS}]+', '')"
-    return f"trim(regexp_replace({combining}, ' +', ' '))"

@@ -2,33 +2,54 @@
 
 from __future__ import annotations
 
-_EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
+import datetime as dt
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-def seconds_between(start: str, end: str) -> str:
+from assaylake.functions.columns import ColumnOrName, as_column, constant
+
+GRAINS = ("day", "week", "month", "quarter", "year")
+
+_EPOCH = dt.datetime(1970, 1, 1)
+
+
+def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Exact seconds from `start` to `end`, microseconds included."""
-    return f"CAST(({end}) - ({start}) AS decimal(18,6))"
+    return (as_column(end) - as_column(start)).cast("decimal(18,6)")
 
 
-def hours_between(start: str, end: str) -> str:
-    return f"CAST({seconds_between(start, end)} AS double) / 3600"
+def hours_between(start: ColumnOrName, end: ColumnOrName) -> Column:
+    return seconds_between(start, end).cast("double") / 3600
 
 
-def period_start(time: str, grain: str) -> str:
+def hours(count: int) -> Column:
+    """A span to add to a time."""
+    return F.make_dt_interval(hours=F.lit(count))
+
+
+def period_start(time: ColumnOrName, grain: str) -> Column:
     """The first date of the day, week (from Monday), month, quarter or year that holds `time`."""
-    if grain not in ("day", "week", "month", "quarter", "year"):
-        raise ValueError(f"unknown calendar grain {grain!r}")
-    return f"to_date({time})" if grain == "day" else f"trunc(to_date({time}), '{grain}')"
+    if grain not in GRAINS:
+        raise ValueError(f"unknown calendar grain {grain!r}; choose from {GRAINS}")
+    return F.to_date(time) if grain == "day" else F.trunc(F.to_date(time), grain)
+
+
+def month_label(time: ColumnOrName) -> Column:
+    """The month of a date or time, as yyyy-MM."""
+    return F.substring(F.to_date(time).cast("string"), 1, 7)
 
 
-def as_instant(utc_time: str) -> str:
+def as_instant(utc_time: ColumnOrName) -> Column:
     """A zoneless UTC time as an instant, which is what watermarks need."""
-    return f"timestamp_seconds({seconds_between(_EPOCH, utc_time)})"
+    return F.timestamp_seconds(seconds_between(constant(_EPOCH), utc_time))
 
 
-def as_utc_time(instant: str) -> str:
+def as_utc_time(instant: ColumnOrName) -> Column:
     """The inverse of `as_instant`."""
-    return f"timestampadd(MICROSECOND, unix_micros({instant}), {_EPOCH})"
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), constant(_EPOCH))
 
 
-UTC_NOW = as_utc_time("current_timestamp()")
+def utc_now() -> Column:
+    """The start of the current query or micro-batch."""
+    return as_utc_time(F.current_timestamp())

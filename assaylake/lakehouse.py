@@ -5,10 +5,10 @@ from __future__ import annotations
 import uuid
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from assaylake.contracts import BUNDLED_CONTRACTS
-from assaylake.functions.expressions import ddl, literal, quoted
+from assaylake.functions.columns import ddl, quoted
 from assaylake.functions.times import period_start
 from assaylake.operators.conform import conformed_types
 from assaylake.operators.merge import PERIOD
@@ -83,7 +83,7 @@ class Lakehouse(Tables):
     def model_folder(self, name: str) -> str:
         return f"{self.root}/models/{name}"
 
-    def period_of(self, time: str) -> str:
+    def period_of(self, time: str) -> Column:
         return period_start(time, self.grain)
 
     def table(self, layer: str, name: str, schema: str | None = None) -> Table:
@@ -106,19 +106,23 @@ class Lakehouse(Tables):
         return self.table("dq", "run_results", GATE_RUN_SCHEMA)
 
     def raw(self, source: Source) -> DataFrame:
-        return self.bronze_table(source).read().selectExpr(*source.raw_types)
+        return self.bronze_table(source).read().select(*source.raw_types)
 
     def silver(self, source: Source, *columns: str) -> DataFrame:
         rows = self.silver_table(source).read()
-        return rows.selectExpr(*map(quoted, columns)) if columns else rows
+        return rows.select(*map(quoted, columns)) if columns else rows
+
+    def conformed_stream(self, feed: Source) -> Conformed:
+        """A feed's bronze rows as they are added, under its contract."""
+        return self.conformed(feed, self.bronze_table(feed).read_stream())
 
     def gate_runs(self) -> DataFrame:
         return self.results_table().read()
 
     def create_namespaces(self) -> None:
         for layer in LAYERS:
-            location = literal(f"{self.root}/{layer}")
-            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self._namespace(layer)} LOCATION {location}")
+            statement = f"CREATE SCHEMA IF NOT EXISTS {self._namespace(layer)} LOCATION :folder"
+            self.spark.sql(statement, {"folder": f"{self.root}/{layer}"})
 
     def register_tables(self) -> None:
         """Make every written table available to SQL. They are views, which always see a table's current files."""
@@ -128,7 +132,7 @@ class Lakehouse(Tables):
             table = self.table(layer, name)
             if table.exists():
                 view = f"{self._namespace(layer)}.{quoted(name)}"
-                self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.{quoted(table.path)}")
+                self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.{quoted(table.location)}")
 
         self.create_namespaces()
         folders = [(layer, name) for layer in LAYERS for name in files.subfolders(self.spark, f"{self.root}/{layer}")]

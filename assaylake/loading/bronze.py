@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from assaylake.functions.expressions import literal, named
-from assaylake.functions.times import UTC_NOW, as_utc_time
+from assaylake.functions.columns import constant
+from assaylake.functions.times import as_utc_time, utc_now
 from assaylake.lakehouse import Lakehouse
 from assaylake.sources import files
 from assaylake.sources.csv_files import read_csv
@@ -15,18 +16,16 @@ LOAD_TS = "_load_ts"
 LOAD_FILE = "_load_file"
 
 
-def stamped(file_rows: DataFrame, arrived_at: str = UTC_NOW) -> DataFrame:
+def stamped(file_rows: DataFrame, arrived_at: Column | None = None) -> DataFrame:
     """Add the load time and file path to rows read from files.
 
-    Replayed rows bring their own `ingestion_ts` and `source_file`. All others arrive with this load.
+    Replayed rows bring their own `ingestion_ts` and `source_file`. All others arrive with this load, or at the
+    given time.
     """
-    stamps = {
-        "ingestion_ts": arrived_at,
-        "source_file": "_metadata.file_path",
-        LOAD_TS: UTC_NOW,
-        LOAD_FILE: "_metadata.file_path",
-    }
-    return file_rows.select("*", *named(**{name: sql for name, sql in stamps.items() if name not in file_rows.columns}))
+    now, path = utc_now(), F.col("_metadata.file_path")
+    arrival = {"ingestion_ts": now if arrived_at is None else arrived_at, "source_file": path}
+    missing = {name: value for name, value in arrival.items() if name not in file_rows.columns}
+    return file_rows.withColumns(missing | {LOAD_TS: now, LOAD_FILE: path})
 
 
 def refresh_dimension(lake: Lakehouse, name: str, snapshot: str | None = None) -> None:
@@ -37,7 +36,7 @@ def refresh_dimension(lake: Lakehouse, name: str, snapshot: str | None = None) -
     (dimension,) = choose([name], DIMENSIONS)
     snapshot = snapshot or lake.export_folder(dimension)
     rows = read_csv(lake.spark, snapshot, dimension)
-    taken_at = UTC_NOW if "ingestion_ts" in rows.columns else _newest_file_time(lake, snapshot)
+    taken_at = None if "ingestion_ts" in rows.columns else _newest_file_time(lake, snapshot)
     lake.bronze_table(dimension).overwrite(stamped(rows, taken_at))
 
 
@@ -47,6 +46,6 @@ def snapshot_folders(lake: Lakehouse, dimension: Source) -> dict[str, str]:
     return {name: f"{folder}/{name}" for name in files.subfolders(lake.spark, folder)}
 
 
-def _newest_file_time(lake: Lakehouse, path: str) -> str:
+def _newest_file_time(lake: Lakehouse, path: str) -> Column:
     listing = lake.spark.read.format("binaryFile").load(path)
-    return literal(listing.selectExpr(as_utc_time("max(modificationTime)")).first()[0])
+    return constant(listing.select(as_utc_time(F.max("modificationTime"))).first()[0]).cast("timestamp_ntz")

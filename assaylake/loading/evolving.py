@@ -9,15 +9,16 @@ from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from assaylake.functions.expressions import named, quoted
+from assaylake.functions.columns import ddl, quoted
 from assaylake.functions.parsing import parse_as
-from assaylake.functions.times import UTC_NOW
+from assaylake.functions.times import utc_now
 from assaylake.lakehouse import Lakehouse
 from assaylake.loading.bronze import LOAD_FILE, LOAD_TS
 from assaylake.operators.csv_records import data_records, first_types, header_names, type_breaks
 from assaylake.sources import files
-from assaylake.sources.feeds import ARRIVAL_COLUMNS
+from assaylake.sources.feeds import ARRIVAL_COLUMNS, ARRIVAL_TYPES
 from assaylake.sources.table import BATCH_ID, Table
 
 # More distinct names than this means that files come without headers, and their first records are taken for one.
@@ -60,9 +61,9 @@ class EvolvingBronze:
         return _widened([FeedColumn(**entry) for entry in json.loads(stored or "[]")], self.expected)
 
     def table(self) -> Table:
-        own = f"ingestion_ts timestamp_ntz, source_file string, {LOAD_TS} timestamp_ntz, {LOAD_FILE} string"
-        text_columns = [f"{quoted(column.column)} string" for column in self.columns()]
-        return self.lake.table("bronze", self.feed, ", ".join([*text_columns, own]))
+        text_types = {column.column: "string" for column in self.columns()}
+        audit_types = ARRIVAL_TYPES | {LOAD_TS: "timestamp_ntz", LOAD_FILE: "string"}
+        return self.lake.table("bronze", self.feed, ddl(text_types | audit_types))
 
     def __call__(self, csv_files: DataFrame, batch_id: int) -> None:
         bronze = self.lake.table("bronze", self.feed)
@@ -76,8 +77,8 @@ class EvolvingBronze:
 
     def _evolve(self, csv_files: DataFrame) -> list[FeedColumn]:
         known = self.columns()
-        first_seen = named(first_seen="min(struct(landed_at, file_path, position))")
-        names = header_names(csv_files).groupBy("column_name").agg(*first_seen).orderBy("first_seen")
+        first_seen = F.min(F.struct("landed_at", "file_path", "position")).alias("first_seen")
+        names = header_names(csv_files).groupBy("column_name").agg(first_seen).orderBy("first_seen")
         columns = _widened(known, (row.column_name for row in names.take(MAX_COLUMNS + len(ARRIVAL_COLUMNS) + 1)))
         if len(columns) > MAX_COLUMNS:
             raise ValueError(f"the headers of feed {self.feed} name more than {MAX_COLUMNS} columns")
@@ -116,10 +117,10 @@ def _widened(known: list[FeedColumn], headers: Iterable[str]) -> list[FeedColumn
 def _bronze_rows(csv_files: DataFrame, columns: list[FeedColumn]) -> DataFrame:
     names = {column.header: column.column for column in columns}
     records = data_records(csv_files, names | {name: name for name in ARRIVAL_COLUMNS})
-    return records.selectExpr(
+    return records.select(
         *map(quoted, names.values()),
-        f"coalesce({parse_as('ingestion_ts', 'timestamp')}, landed_at) AS ingestion_ts",
-        "coalesce(source_file, file_path) AS source_file",
-        f"{UTC_NOW} AS {LOAD_TS}",
-        f"file_path AS {LOAD_FILE}",
+        F.coalesce(parse_as(F.col("ingestion_ts"), "timestamp"), "landed_at").alias("ingestion_ts"),
+        F.coalesce("source_file", "file_path").alias("source_file"),
+        utc_now().alias(LOAD_TS),
+        F.col("file_path").alias(LOAD_FILE),
     )

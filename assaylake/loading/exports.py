@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 from assaylake.lakehouse import Lakehouse
 from assaylake.sources.csv_files import csv_writer
 from assaylake.sources.feeds import DIMENSIONS, Source
@@ -12,12 +15,12 @@ def restore_export(archive: Archive, lake: Lakehouse, source: Source) -> None:
     """Write a source's archived rows to its export folder; a dimension gets a subfolder for each snapshot."""
     rows = archive.raw(source)
     if source in DIMENSIONS:
-        labelled = rows.selectExpr("*", "translate(CAST(ingestion_ts AS string), ' :', 'T') AS snapshot")
+        labelled = rows.withColumn("snapshot", F.translate(F.col("ingestion_ts").cast("string"), " :", "T"))
         csv_writer(labelled).partitionBy("snapshot").save(lake.export_folder(source))
     else:
         csv_writer(rows).save(lake.export_folder(source))
 
 
-def restore_delivery(archive: Archive, lake: Lakehouse, feed: Source, number: int, span: str) -> None:
+def restore_delivery(archive: Archive, lake: Lakehouse, feed: Source, number: int, span: Column) -> None:
     """Land the archived rows of a feed that meet the condition `span` as CSV files in a new batch folder."""
     csv_writer(archive.raw(feed).where(span)).save(f"{lake.landing_folder(feed)}/batch={number:04d}")

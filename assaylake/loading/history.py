@@ -4,30 +4,34 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from assaylake.functions.columns import ddl
 from assaylake.lakehouse import Lakehouse
-from assaylake.operators.conform import current_rows
+from assaylake.operators.conform import conformed_types
 from assaylake.operators.merge import PERIOD
 from assaylake.operators.versions import merge_versions, versions
 from assaylake.sources.feeds import Source
-from assaylake.sources.literals import literal_rows
 from assaylake.sources.table import Table
 from assaylake.tables import Tables
 
+_VALIDITY_TYPES = {"valid_from": "timestamp_ntz", "valid_to": "timestamp_ntz", "is_current": "boolean"}
+
 
 def snapshot_states(tables: Tables, dimension: Source, raw: DataFrame | None = None) -> DataFrame:
     """Each key's conformed row in each snapshot that has it: all of the dimension's snapshots, or those in `raw`."""
-    return current_rows(tables.raw(dimension) if raw is None else raw, tables.contract(dimension), per=["ingestion_ts"])
+    return tables.conformed(dimension, raw).current(per=["ingestion_ts"])
 
 
-def full_history(tables: Tables, dimension: Source, raw: DataFrame | None = None) -> DataFrame:
+def full_history(tables: Tables, dimension: Source) -> DataFrame:
     """The history worked out from all snapshots at once."""
     key, *attributes = dimension.columns
-    return versions(snapshot_states(tables, dimension, raw), key, attributes)
+    return versions(snapshot_states(tables, dimension), key, attributes)
 
 
 def history_table(lake: Lakehouse, dimension: Source) -> Table:
-    schema = full_history(lake, dimension, literal_rows(lake.spark, [], dimension.raw_schema)).schema.toDDL()
-    return lake.table("silver", f"{dimension.silver_table}_history", f"{schema.replace(' NOT NULL', '')}, {PERIOD} date")
+    key, *attributes = dimension.columns
+    types = conformed_types(dimension.raw_types, lake.contract(dimension)) | {"version_no": "int"}
+    schema = ddl({name: types[name] for name in (key, "version_no", *attributes)} | _VALIDITY_TYPES | {PERIOD: "date"})
+    return lake.table("silver", f"{dimension.silver_table}_history", schema)
 
 
 def load_history(lake: Lakehouse, dimension: Source, raw: DataFrame) -> None:

@@ -5,8 +5,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from assaylake.functions.expressions import literal, named, rows_of
+from assaylake.functions.columns import total
 from assaylake.lakehouse import Lakehouse
 from assaylake.operators.conform import business_columns
 from assaylake.operators.frames import union_all
@@ -19,26 +20,26 @@ from assaylake.sources.literals import literal_rows
 def bronze_summary(lake: Lakehouse, sources: Sequence[Source], label: str) -> DataFrame:
     """Rows, nulls, distinct values and characters per source column: figures to reconcile with the sender."""
 
-    def cells(source: Source) -> DataFrame:
-        unpivoted = rows_of({"column_name": literal(name), "value": f"string({name})"} for name in source.columns)
+    def counted_cells(source: Source) -> DataFrame:
         # Adding zero turns -0.0 into 0.0, which would otherwise be a second spelling of one value.
-        numbers = {name: f"{name} + 0D AS {name}" for name in source.numbers}
-        rows = lake.raw(source).selectExpr(*(numbers.get(name, name) for name in source.columns))
-        return rows.selectExpr(f"'{source.name}' AS {label}", unpivoted)
+        rows = lake.raw(source).withColumns({name: (F.col(name) + 0.0).cast("string") for name in source.numbers})
+        cells = rows.unpivot([], source.columns, "column_name", "value")
+        return value_counts(cells, ["column_name"]).withColumn(label, F.lit(source.name))
 
     every_column = literal_rows(
         lake.spark,
-        ({label: source.name, "column_name": name, "copies": 0} for source in sources for name in source.columns),
-        f"{label} string, column_name string, copies bigint",
+        ({label: source.name, "column_name": name} for source in sources for name in source.columns),
+        f"{label} string, column_name string",
     )
-    counts = union_all([value_counts(union_all(map(cells, sources)), [label, "column_name"]), every_column])
-    numeric = ", ".join(literal(name) for source in sources for name in source.numbers) or "NULL"
-    return counts.groupBy(label, "column_name").agg(
-        *named(
-            row_count="sum(copies)",
-            null_count="sum(if(value IS NULL, copies, 0))",
-            distinct_count="count(value)",
-            char_count=f"if(column_name IN ({numeric}), NULL, coalesce(sum(length(value) * copies), 0))",
+    is_text = ~F.col("column_name").isin([name for source in sources for name in source.numbers])
+    return (
+        union_all([*map(counted_cells, sources), every_column])
+        .groupBy(label, "column_name")
+        .agg(
+            total("copies").alias("row_count"),
+            total("copies", where=F.isnull("value")).alias("null_count"),
+            F.count("value").alias("distinct_count"),
+            F.when(is_text, total(F.length("value") * F.col("copies"))).alias("char_count"),
         )
     )
 
@@ -51,6 +52,19 @@ def silver_contents(lake: Lakehouse, source: Source) -> DataFrame:
 def destinations(lake: Lakehouse, source: Source, *extra: str) -> DataFrame:
     """The rows of a source's silver and quarantine tables together, with the `destination` that holds each."""
     columns = [*extra, *business_columns(source.columns, lake.contract(source))]
-    accepted = lake.silver(source).selectExpr("'silver' AS destination", *columns)
-    rejected = lake.quarantine_table(source).read().selectExpr("'quarantine' AS destination", *columns, REASON)
+    accepted = lake.silver(source).select(F.lit("silver").alias("destination"), *columns)
+    rejected = lake.quarantine_table(source).read().select(F.lit("quarantine").alias("destination"), *columns, REASON)
     return union_all([accepted, rejected])
+
+
+def audit_silver(lake: Lakehouse, feed: Source) -> DataFrame:
+    """The keys at which stored silver differs from what all bronze rows give; none if the feed has caught up.
+
+    A key's `finding` is "missing" from silver, "surplus" in it, or "stale" if silver holds other values.
+    """
+    contract = lake.contract(feed)
+    key, row = list(contract.key), F.struct(*business_columns(feed.columns, contract))
+    expected = lake.conformed(feed).current().select(*key, row.alias("expected"))
+    stored = lake.silver(feed).select(*key, row.alias("stored"))
+    finding = F.when(F.isnull("stored"), "missing").when(F.isnull("expected"), "surplus").otherwise("stale")
+    return expected.join(stored, key, "full").where(~F.equal_null("expected", "stored")).withColumn("finding", finding)

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from assaylake.contracts import load_contract
 from assaylake.functions.csv_text import well_quoted
 from assaylake.lakehouse import Lakehouse
 from assaylake.loading.silver import SilverLoader
 from assaylake.operators.csv_records import data_records
+from assaylake.session import materialize
 from assaylake.sources.feeds import REVIEWS
 
 LEGACY_REVIEWS = "order_reviews_legacy"
@@ -21,12 +23,13 @@ def load_legacy_reviews(lake: Lakehouse, csv_files: DataFrame, batch_id: int) ->
     `batch_id` must differ from those of the reviews stream, which shares the quarantine table; use a date such as
     20240131.
     """
-    records = data_records(csv_files, {name: name for name in REVIEWS.columns}).selectExpr(
+    records = data_records(csv_files, {name: name for name in REVIEWS.columns}).select(
         *REVIEWS.columns,
-        "landed_at AS ingestion_ts",
-        "file_path AS source_file",
-        "_record AS record_text",
-        "_ragged AS ragged",
-        f"NOT {well_quoted('_record')} AS misquoted",
+        F.col("landed_at").alias("ingestion_ts"),
+        F.col("file_path").alias("source_file"),
+        F.col("_record").alias("record_text"),
+        F.col("_ragged").alias("ragged"),
+        (~well_quoted(F.col("_record"))).alias("misquoted"),
     )
-    SilverLoader(lake, REVIEWS, load_contract("amendments", "legacy_reviews"))(records, batch_id)
+    # Otherwise every hard rule would split the files again.
+    SilverLoader(lake, REVIEWS, load_contract("amendments", "legacy_reviews"))(materialize(records), batch_id)

@@ -2,26 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from assaylake.functions.expressions import named, struct_of
+from assaylake.functions.columns import total
 from assaylake.lakehouse import Lakehouse
-from assaylake.operators.conform import arrival_order
-from assaylake.operators.merge import PERIOD, upsert
-from assaylake.operators.running import LARGE_GROUP_ROWS, has_large_group, hour_block, with_earlier
+from assaylake.operators.merge import PERIOD, incoming, stored, upsert
+from assaylake.operators.running import LARGE_GROUP_ROWS, has_large_group, hour_block, running_max, with_earlier
 from assaylake.sources.feeds import ORDERS
 from assaylake.sources.table import Table
 
-# How far an order with each status has come. Any other status is stage 0.
+# The statuses at each stage of an order's way. Any other status is stage 0.
 STAGES = {
-    "created": 1,
-    "approved": 2,
-    "invoiced": 3,
-    "processing": 3,
-    "shipped": 4,
-    "delivered": 5,
-    "canceled": 5,
-    "unavailable": 5,
+    1: ["created"],
+    2: ["approved"],
+    3: ["invoiced", "processing"],
+    4: ["shipped"],
+    5: ["delivered", "canceled", "unavailable"],
 }
 
 _STATE = ("order_status", "stage", "days_to_delivery", "ingestion_ts")
@@ -36,35 +33,44 @@ def progress_table(lake: Lakehouse) -> Table:
 
 def merge_progress(lake: Lakehouse, raw: DataFrame, large_group: int = LARGE_GROUP_ROWS) -> None:
     """Merge the next batch of raw order rows. Batches come in load order; one that was merged before is ignored."""
-    forward = {name: f"if(incoming.stage >= stored.stage, incoming.{name}, stored.{name})" for name in _STATE}
+    moves_on = incoming("stage") >= stored("stage")
+    updates = {name: F.when(moves_on, incoming(name)).otherwise(stored(name)) for name in _STATE}
+    updates["refused_rows"] = stored("refused_rows") + F.get(incoming("refused_after"), stored("stage"))
     upsert(
         progress_table(lake),
         _furthest_rows(lake, raw, large_group),
         ["order_id"],
         lake.period_of("ingestion_ts"),
-        update_if="incoming.seen_until > stored.seen_until",
-        updates=forward | {"refused_rows": "stored.refused_rows + incoming.refused_after[stored.stage]"},
+        update_if=incoming("seen_until") > stored("seen_until"),
+        updates=updates,
         keys_are_unique=True,
     )
 
 
+def stage_of(status: str) -> Column:
+    return F.coalesce(*(F.when(F.col(status).isin(statuses), stage) for stage, statuses in STAGES.items()), F.lit(0))
+
+
 def _furthest_rows(lake: Lakehouse, raw: DataFrame, large_group: int) -> DataFrame:
-    """Per order, the batch's last row of its highest stage, and the rows it refuses after each possible stored stage."""
-    stage = " ".join(f"WHEN '{status}' THEN {number}" for status, number in STAGES.items())
-    valid = lake.valid(ORDERS, raw).selectExpr("*", f"CASE order_status {stage} ELSE 0 END AS stage")
-    order = arrival_order(valid, ORDERS.columns)
+    """Per order, the batch's last row of its highest stage, and how many rows each possible stored stage refuses."""
+    batch = lake.conformed(ORDERS, raw)
+    order = batch.arrival_order("order_status", "days_to_delivery")
     ranking = list(dict.fromkeys(["stage", *order, *_STATE]))
-
-    rows, block = valid.selectExpr(*ranking, "1L AS copies"), None
+    reports = batch.valid.withColumn("stage", stage_of("order_status")).select("order_id", *ranking)
     if has_large_group(raw, "order_id", large_group):
-        rows, block = valid.groupBy(*ranking).agg(*named(copies="count(*)")), hour_block("ingestion_ts")
-    rows = with_earlier(rows, ["order_id"], order, block, {"reached": ("max", "stage")})
+        reports, block = reports.groupBy(*reports.columns).count(), hour_block("ingestion_ts")
+    else:
+        reports, block = reports.withColumn("count", F.lit(1)), None
+    reports = with_earlier(reports, ["order_id"], order, block, {"reached": running_max("stage")})
 
-    stored_stages = range(max(STAGES.values()) + 1)
-    refused = ", ".join(f"sum(if(stage < greatest(reached, {stored}), copies, 0))" for stored in stored_stages)
-    per_order = rows.groupBy("order_id").agg(
-        *named(best=f"max({struct_of(ranking)})", refused_after=f"array({refused})", seen_until="max(ingestion_ts)")
-    )
-    return per_order.selectExpr(
-        "order_id", *(f"best.{name}" for name in _STATE), "refused_after[0] AS refused_rows", "seen_until", "refused_after"
+    refused_after = [
+        total("count", where=F.col("stage") < F.greatest("reached", F.lit(stored_stage)))
+        for stored_stage in range(max(STAGES) + 1)
+    ]
+    per_order = reports.groupBy("order_id").agg(
+        F.max(F.struct(*ranking)).alias("furthest"),
+        refused_after[0].alias("refused_rows"),
+        F.array(*refused_after).alias("refused_after"),
+        F.max("ingestion_ts").alias("seen_until"),
     )
+    return per_order.select("*", *(f"furthest.{name}" for name in _STATE)).drop("furthest")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from assaylake.contracts import load_contract
 from assaylake.lakehouse import Lakehouse
@@ -101,15 +102,15 @@ def dedupe_latest_items(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_order_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order row that breaks a hard rule, as stored in quarantine, with the first rule it broke."""
     loader = SilverLoader(Lakehouse.scratch(spark), ORDERS)
-    loader.quarantine(Archive(spark, data_dir).raw(ORDERS), batch_id=0)
+    loader.quarantine(loader.conform(Archive(spark, data_dir).raw(ORDERS)), batch_id=0)
     return loader.rejects.read().select(*business_columns(ORDERS.columns, loader.contract), REASON, *ARRIVAL_COLUMNS)
 
 
 def quarantine_misquoted_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the legacy review files, and list each row with its file and the table it ended up in."""
     lake = Lakehouse.scratch(spark)
-    load_legacy_reviews(lake, Archive(spark, data_dir).landing_files().where(f"feed = '{LEGACY_REVIEWS}'"), batch_id=0)
-    return destinations(lake, REVIEWS, "source_file AS file_path")
+    load_legacy_reviews(lake, Archive(spark, data_dir).landing_files(LEGACY_REVIEWS), batch_id=0)
+    return destinations(lake, REVIEWS, "source_file").withColumnRenamed("source_file", "file_path")
 
 
 def merge_orders_forward_only(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,13 +129,13 @@ def silver_rebuild_with_new_rules(spark: SparkSession, data_dir: str) -> DataFra
     lake.bronze_table(ORDERS).append(archive.raw(ORDERS))
     SilverLoader(lake, ORDERS)(lake.raw(ORDERS), batch_id=0)
     changes = rebuild_silver(lake, ORDERS, load_contract("amendments", "orders_in_time_order"))
-    return changes.selectExpr(
+    return changes.select(
         "order_id",
         "reason",
         "outcome",
-        "old.order_status AS old_status",
-        "new.order_status AS new_status",
-        "new.ingestion_ts AS new_ingestion_ts",
+        F.col("old.order_status").alias("old_status"),
+        F.col("new.order_status").alias("new_status"),
+        F.col("new.ingestion_ts").alias("new_ingestion_ts"),
     )
 
 

@@ -3,20 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from assaylake.contracts import Contract
-from assaylake.functions.expressions import struct_of
 from assaylake.lakehouse import Lakehouse
 from assaylake.loading.silver import SilverLoader
 from assaylake.operators.conform import business_columns
-from assaylake.operators.merge import replace_all
 from assaylake.operators.quarantine import REASON, rejected_rows
 from assaylake.session import materialize
 from assaylake.sources.feeds import EVENT_FEEDS, Source
-from assaylake.sources.table import BATCH_ID
-
-# A number that no stream gives to a batch, so that later batches add to the rebuilt quarantine table.
-_REBUILT_BATCH = -1
 
 
 def rebuild_silver(lake: Lakehouse, feed: Source, contract: Contract | None = None) -> DataFrame:
@@ -30,13 +25,11 @@ def rebuild_silver(lake: Lakehouse, feed: Source, contract: Contract | None = No
         raise ValueError(f"bronze holds only the latest snapshot of {feed.name}, which is too little to rebuild it")
     loader = SilverLoader(lake, feed, contract)
     key = list(loader.contract.key)
-    row = struct_of([*business_columns(feed.columns, loader.contract), "ingestion_ts"])
+    row = F.struct(*business_columns(feed.columns, loader.contract), "ingestion_ts")
     dropped = rejected_rows(lake.silver(feed), loader.contract.hard_rules)
-    dropped = materialize(dropped.selectExpr(*key, f"{REASON} AS reason", f"{row} AS old"))
+    dropped = materialize(dropped.select(*key, F.col(REASON).alias("reason"), row.alias("old")))
 
-    bronze = lake.raw(feed)
-    loader.rejects.overwrite(loader.rejected(bronze).selectExpr("*", f"{_REBUILT_BATCH} AS {BATCH_ID}"), BATCH_ID)
-    replace_all(loader.silver, loader.accepted(bronze), loader.period)
+    loader.replace(loader.conform(lake.raw(feed)))
 
-    changes = dropped.join(lake.silver(feed).selectExpr(*key, f"{row} AS new"), key, "left")
-    return changes.selectExpr("*", "if(new IS NULL, 'removed', 'reverted') AS outcome")
+    changes = dropped.join(lake.silver(feed).select(*key, row.alias("new")), key, "left")
+    return changes.withColumn("outcome", F.when(F.isnull("new"), "removed").otherwise("reverted"))

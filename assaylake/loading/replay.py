@@ -10,7 +10,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from assaylake.functions.expressions import literal, named
 from assaylake.functions.parsing import parse_as
 from assaylake.lakehouse import Lakehouse
 from assaylake.operators.frames import lookup, union_all
@@ -18,7 +17,7 @@ from assaylake.session import concurrently, materialize
 from assaylake.sources import files
 from assaylake.sources.csv_files import csv_writer, read_csv
 from assaylake.sources.feeds import EVENT_FEEDS, ORDERS, REVIEWS, Source, choose
-from assaylake.sources.literals import literal_rows
+from assaylake.sources.literals import empty_frame
 
 # The feeds that carry their own event time. The others are dated by their order.
 _EVENT_TIMES = {ORDERS: "order_purchase_timestamp", REVIEWS: "review_creation_date"}
@@ -51,15 +50,17 @@ def replay(lake: Lakehouse, feeds: Iterable[str] | None = None, window_days: int
         logger.info("landing is already filled, so the replay is skipped")
         return Replay(None, window_days, nothing)
 
-    order_dates = materialize(_self_dated(lake, ORDERS).groupBy("order_id").agg(*named(event_date="min(event_date)")))
-    day_zero = union_all([order_dates, _self_dated(lake, REVIEWS)]).selectExpr("min(event_date)").first()[0]
+    first_date = F.min("event_date").alias("event_date")
+    order_dates = materialize(_self_dated(lake, ORDERS).groupBy("order_id").agg(first_date))
+    day_zero = union_all([order_dates, _self_dated(lake, REVIEWS)]).select(first_date).first()[0]
     if day_zero is None:
         return Replay(None, window_days, nothing)
 
+    batch = F.format_string("%04d", F.floor(F.datediff("event_date", F.lit(day_zero)) / window_days))
+
     def land(feed: Source) -> tuple[str, int]:
         dated = with_event_date(read_csv(lake.spark, lake.export_folder(feed), feed), feed, order_dates)
-        number = f"datediff(event_date, {literal(day_zero)}) div {window_days}"
-        batched = dated.selectExpr("* EXCEPT (event_date)", f"format_string('%04d', {number}) AS batch")
+        batched = dated.withColumn("batch", batch).drop("event_date")
         return feed.name, _write_batches(batched, lake.landing_folder(feed))
 
     return Replay(day_zero, window_days, nothing | dict(concurrently(lake.spark, land, pending)))
@@ -73,8 +74,8 @@ def with_event_date(rows: DataFrame, feed: Source, order_dates: DataFrame | None
     """The rows that can be dated, with their `event_date`. `order_dates` has one row per order, so none is doubled."""
     if feed not in _EVENT_TIMES:
         return lookup(rows, order_dates, "order_id", how="inner").select(*rows.columns, "event_date")
-    dated = rows.selectExpr("*", f"to_date({parse_as(_EVENT_TIMES[feed], 'timestamp')}) AS event_date")
-    return dated.where("event_date IS NOT NULL")
+    event_date = F.to_date(parse_as(F.col(_EVENT_TIMES[feed]), "timestamp"))
+    return rows.withColumn("event_date", event_date).where(F.isnotnull("event_date"))
 
 
 def landed_batches(lake: Lakehouse, run: Replay) -> DataFrame:
@@ -82,18 +83,19 @@ def landed_batches(lake: Lakehouse, run: Replay) -> DataFrame:
 
     def batch_of_each_row(feed: Source) -> DataFrame:
         landing = read_csv(lake.spark, lake.landing_folder(feed), feed)
-        return landing.selectExpr(f"'{feed.name}' AS feed", "CAST(batch AS int) AS batch_id")
+        return landing.select(F.lit(feed.name).alias("feed"), F.col("batch").cast("int").alias("batch_id"))
 
-    landed = concurrently(lake.spark, batch_of_each_row, (feed for feed in EVENT_FEEDS if run.rows_written.get(feed.name)))
-    rows = union_all([literal_rows(lake.spark, [], "feed string, batch_id int"), *landed])
-    window_start = f"date_add(CAST({literal(run.day_zero)} AS date), batch_id * {run.window_days})"
-    return rows.groupBy("feed", "batch_id").agg(*named(window_start=window_start, row_count="count(*)"))
+    written = [feed for feed in EVENT_FEEDS if run.rows_written.get(feed.name)]
+    landed = concurrently(lake.spark, batch_of_each_row, written)
+    rows = union_all(landed) if landed else empty_frame(lake.spark, "feed string, batch_id int")
+    window_start = F.date_add(F.lit(run.day_zero).cast("date"), F.col("batch_id") * run.window_days)
+    return rows.groupBy("feed", "batch_id").agg(window_start.alias("window_start"), F.count("*").alias("row_count"))
 
 
 def _self_dated(lake: Lakehouse, feed: Source) -> DataFrame:
     folder = lake.export_folder(feed)
     exported = files.exists(lake.spark, folder)
-    rows = read_csv(lake.spark, folder, feed) if exported else literal_rows(lake.spark, [], feed.raw_schema)
+    rows = read_csv(lake.spark, folder, feed) if exported else empty_frame(lake.spark, feed.raw_schema)
     return with_event_date(rows, feed)
 
 

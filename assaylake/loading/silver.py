@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from assaylake.contracts import Contract
-from assaylake.functions.expressions import quoted, struct_of
-from assaylake.functions.times import UTC_NOW, as_instant
+from assaylake.functions.times import as_instant, utc_now
 from assaylake.lakehouse import PROCESSED_AT, Lakehouse
-from assaylake.operators.conform import arrival_order, collapse, conform, current_rows
-from assaylake.operators.merge import PERIOD, upsert
-from assaylake.operators.quarantine import rejected_rows
+from assaylake.operators.conform import Conformed, collapse
+from assaylake.operators.merge import is_later, replace_all, upsert
 from assaylake.sources.feeds import Source
+from assaylake.sources.table import BATCH_ID
+
+# A number that no stream gives to a batch, so that later batches add to a replaced quarantine table.
+_REPLACING_BATCH = -1
 
 
 class SilverLoader:
@@ -22,33 +25,41 @@ class SilverLoader:
     """
 
     def __init__(self, lake: Lakehouse, source: Source, contract: Contract | None = None) -> None:
-        self.source = source
         self.contract = contract or lake.contract(source)
         self.silver = lake.silver_table(source)
         self.rejects = lake.quarantine_table(source)
-        self.period = lake.period_of("ingestion_ts")
+        self._period = lake.period_of("ingestion_ts")
 
-    def __call__(self, raw: DataFrame, batch_id: int | str) -> None:
+    def __call__(self, raw: DataFrame, batch_id: int | Column) -> None:
         """Load one batch. Quarantine comes first, so that the evidence is there even if the merge fails."""
-        self.quarantine(raw, batch_id)
-        self.merge(raw)
+        batch = self.conform(raw)
+        self.quarantine(batch, batch_id)
+        self.merge(batch)
 
     def load_snapshots(self, raw: DataFrame) -> None:
         """Load whole dimension snapshots, each under a batch number made from its time. Absent keys stay in silver."""
-        self(raw, f"unix_micros({as_instant('ingestion_ts')})")
+        self(raw, F.unix_micros(as_instant("ingestion_ts")))
+
+    def conform(self, raw: DataFrame) -> Conformed:
+        return Conformed(collapse(raw, self.contract), self.contract)
+
+    def quarantine(self, batch: Conformed, batch_id: int | Column) -> None:
+        self.rejects.append_batch(batch.rejected, batch_id)
 
-    def quarantine(self, raw: DataFrame, batch_id: int | str) -> None:
-        self.rejects.append_batch(self.rejected(raw), batch_id)
+    def merge(self, batch: Conformed) -> None:
+        """Upsert each key's last valid row. A batch without valid rows leaves silver untouched."""
+        if batch.valid.isEmpty():
+            return
+        stored_columns = self.silver.columns
+        arrived_later = is_later([name for name in batch.arrival_order() if name in stored_columns])
+        rows = _stamped_winners(batch)
+        upsert(self.silver, rows, self.contract.key, self._period, update_if=arrived_later, keys_are_unique=True)
 
-    def merge(self, raw: DataFrame) -> None:
-        latest = self.accepted(raw)
-        order = arrival_order(latest, self.source.columns)
-        arrived_later = f"{struct_of(order, 'incoming.')} > {struct_of(order, 'stored.')}"
-        upsert(self.silver, latest, self.contract.key, self.period, update_if=arrived_later, keys_are_unique=True)
+    def replace(self, batch: Conformed) -> None:
+        """Make both tables hold what this batch alone gives."""
+        self.rejects.overwrite(batch.rejected.withColumn(BATCH_ID, F.lit(_REPLACING_BATCH)), BATCH_ID)
+        replace_all(self.silver, _stamped_winners(batch), self._period)
 
-    def rejected(self, raw: DataFrame) -> DataFrame:
-        return rejected_rows(conform(collapse(raw, self.contract), self.contract), self.contract.hard_rules)
 
-    def accepted(self, raw: DataFrame) -> DataFrame:
-        latest = current_rows(raw, self.contract).selectExpr("*", f"{UTC_NOW} AS {PROCESSED_AT}")
-        return latest.selectExpr(*(quoted(name) for name in self.silver.columns if name != PERIOD))
+def _stamped_winners(batch: Conformed) -> DataFrame:
+    return batch.current().withColumn(PROCESSED_AT, utc_now())

@@ -26,12 +26,19 @@ MARTS: dict[str, Callable[[Tables], DataFrame]] = {
     "customer_cohorts": parties.customer_cohorts,
 }
 
-# The marts that the nightly job builds and gates.
+# The marts that the gold job builds unless it is asked for others.
 CORE_MARTS = ("daily_orders", "delivery_performance")
 
 
-def refresh_mart(lake: Lakehouse, name: str, tables: Tables | None = None) -> DataFrame:
-    """Overwrite a gold table, rows and schema, from the lakehouse's own silver or from `tables`; return it as stored."""
+def build_mart(name: str, tables: Tables) -> DataFrame:
     if name not in MARTS:
         raise ValueError(f"unknown mart {name!r}; choose from {list(MARTS)}")
-    return lake.table("gold", name).overwrite(MARTS[name](tables or lake))
+    return MARTS[name](tables)
+
+
+def refresh_mart(lake: Lakehouse, name: str, tables: Tables | None = None) -> DataFrame:
+    """Overwrite a gold table, rows and schema, from the lakehouse's silver or from `tables`; return it as stored.
+
+    If the build fails, the mart keeps its old rows.
+    """
+    return lake.table("gold", name).swap(build_mart(name, tables or lake))

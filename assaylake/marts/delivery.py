@@ -2,53 +2,48 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from assaylake.functions.expressions import named, ratio
+from assaylake.functions.columns import ratio
 from assaylake.functions.geo import great_circle_km, in_country
-from assaylake.functions.times import period_start
+from assaylake.marts.orders import purchase_period
 from assaylake.operators.frames import lookup
 from assaylake.sources.feeds import CUSTOMERS, GEOLOCATION, ITEMS, ORDERS, SELLERS, Source
 from assaylake.tables import Tables
 
-PURCHASE_WEEK = period_start("order_purchase_timestamp", "week")
-DAYS_LATE = "datediff(order_delivered_customer_date, order_estimated_delivery_date)"
-SHIPPING_KM = great_circle_km("seller_lat", "seller_lng", "customer_lat", "customer_lng")
-
 
 def delivery_performance(tables: Tables) -> DataFrame:
     """Mean and exact 95th percentile days to delivery per purchase week.
 
     `percentile` keeps one counter per distinct value. These are whole days, so its state does not grow with the orders.
     """
-    weeks = (
+    return (
         tables.silver(ORDERS, "order_purchase_timestamp", "days_to_delivery")
-        .groupBy(*named(week_start=f"CAST({PURCHASE_WEEK} AS timestamp_ntz)"))
+        .groupBy(purchase_period("week").cast("timestamp_ntz").alias("week_start"))
         .agg(
-            *named(
-                avg_days_to_delivery="avg(days_to_delivery)",
-                p95_days_to_delivery="percentile(days_to_delivery, 0.95)",
-                delivered_orders="count(days_to_delivery)",
-            )
+            F.avg("days_to_delivery").alias("avg_days_to_delivery"),
+            F.percentile("days_to_delivery", 0.95).alias("p95_days_to_delivery"),
+            F.count("days_to_delivery").alias("delivered_orders"),
         )
+        .where(F.col("delivered_orders") > 0)
     )
-    return weeks.where("delivered_orders > 0")
 
 
 def on_time_rate(tables: Tables) -> DataFrame:
     """The share of orders delivered by their estimated date, per purchase week and customer state."""
-    orders = tables.silver(ORDERS).select("customer_id", *named(week_start=PURCHASE_WEEK, days_late=DAYS_LATE))
+    orders = tables.silver(ORDERS).withColumns({"week_start": purchase_period("week"), "days_late": days_late()})
     states = tables.silver(CUSTOMERS, "customer_id", "customer_state")
+    on_time = F.col("days_late") <= 0
     return (
-        lookup(orders.where("days_late IS NOT NULL"), states, "customer_id")
-        .groupBy("week_start", *named(customer_state="coalesce(customer_state, 'unknown')"))
+        lookup(orders.where(F.isnotnull("days_late")), states, "customer_id")
+        .fillna("unknown", ["customer_state"])
+        .groupBy("week_start", "customer_state")
         .agg(
-            *named(
-                delivered_orders="count(*)",
-                on_time_orders="count_if(days_late <= 0)",
-                on_time_rate="count_if(days_late <= 0) / count(*)",
-                avg_days_late="avg(days_late) FILTER (WHERE days_late > 0)",
-            )
+            F.count("*").alias("delivered_orders"),
+            F.count_if(on_time).alias("on_time_orders"),
+            (F.count_if(on_time) / F.count("*")).alias("on_time_rate"),
+            F.avg(F.when(~on_time, F.col("days_late"))).alias("avg_days_late"),
         )
     )
 
@@ -61,22 +56,36 @@ def shipping_lanes(tables: Tables) -> DataFrame:
     orders = lookup(orders, located(tables, CUSTOMERS, places), "customer_id", how="inner")
     items = tables.silver(ITEMS, "order_id", "seller_id", "freight_value")
     items = lookup(items, located(tables, SELLERS, places), "seller_id", how="inner")
-    shipments = lookup(items, orders, "order_id", how="inner").selectExpr("*", f"{SHIPPING_KM} AS km")
-    lane = named(seller_state="coalesce(seller_state, 'unknown')", customer_state="coalesce(customer_state, 'unknown')")
-    return shipments.groupBy(*lane).agg(
-        *named(
-            item_count="count(*)",
-            located_items="count(km)",
-            avg_km="avg(km)",
-            avg_freight=ratio("sum(freight_value)", "count(freight_value)"),
-            avg_days_to_delivery="avg(days_to_delivery)",
+    return (
+        lookup(items, orders, "order_id", how="inner")
+        .withColumn("km", shipping_km())
+        .fillna("unknown", ["seller_state", "customer_state"])
+        .groupBy("seller_state", "customer_state")
+        .agg(
+            F.count("*").alias("item_count"),
+            F.count("km").alias("located_items"),
+            F.avg("km").alias("avg_km"),
+            ratio(F.sum("freight_value"), F.count("freight_value")).alias("avg_freight"),
+            F.avg("days_to_delivery").alias("avg_days_to_delivery"),
         )
     )
 
 
 def located(tables: Tables, parties: Source, places: DataFrame) -> DataFrame:
-    """Customers or sellers with their state and, if the geolocation rows `places` have their zip prefix, coordinates."""
-    party = parties.name
-    places = places.selectExpr(*(f"geolocation_{name} AS {party}_{name}" for name in ("zip_code_prefix", "lat", "lng")))
-    placed = lookup(tables.silver(parties), places, f"{party}_zip_code_prefix")
-    return placed.selectExpr(*(f"{party}_{name}" for name in ("id", "state", "lat", "lng")))
+    """Customers or sellers with their state, and the coordinates that `places` has for their zip prefix."""
+    key, zip_prefix, state, lat, lng = (
+        f"{parties.name}_{name}" for name in ("id", "zip_code_prefix", "state", "lat", "lng")
+    )
+    places = places.select("geolocation_zip_code_prefix", "geolocation_lat", "geolocation_lng")
+    placed = lookup(tables.silver(parties), places.toDF(zip_prefix, lat, lng), zip_prefix)
+    return placed.select(key, state, lat, lng)
+
+
+def days_late() -> Column:
+    """The calendar days from an order's estimated date to its delivery."""
+    return F.datediff("order_delivered_customer_date", "order_estimated_delivery_date")
+
+
+def shipping_km() -> Column:
+    """The distance between a `located` seller and a `located` customer."""
+    return great_circle_km("seller_lat", "seller_lng", "customer_lat", "customer_lng")

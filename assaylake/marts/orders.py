@@ -2,20 +2,31 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from assaylake.functions.expressions import money, named, rows_of
+from assaylake.functions.columns import money, rows_of
+from assaylake.functions.times import period_start
 from assaylake.operators.frames import lookup
 from assaylake.sources.feeds import CUSTOMERS, ITEMS, ORDERS, PAYMENTS, REVIEWS
 from assaylake.tables import Tables
 
-ORDER_DATE = "to_date(order_purchase_timestamp)"
+# Orders with these statuses will never be delivered.
+ABANDONED_STATUSES = ("canceled", "unavailable")
+
+
+def purchase_period(grain: str) -> Column:
+    """The first date of the day, week or month in which an order was bought."""
+    return period_start("order_purchase_timestamp", grain)
 
 
 def daily_orders(tables: Tables) -> DataFrame:
     """Orders per purchase day and current status."""
-    orders = tables.silver(ORDERS, "order_status", "order_purchase_timestamp")
-    return orders.groupBy(*named(order_date=ORDER_DATE), "order_status").agg(*named(order_count="count(*)"))
+    return (
+        tables.silver(ORDERS, "order_status", "order_purchase_timestamp")
+        .groupBy(purchase_period("day").alias("order_date"), "order_status")
+        .agg(F.count("*").alias("order_count"))
+    )
 
 
 def order_backlog(tables: Tables) -> DataFrame:
@@ -24,77 +35,106 @@ def order_backlog(tables: Tables) -> DataFrame:
     An order is not repeated for each day it stays open. It counts up on the day it opens or falls overdue and down on
     the day it arrives, and a running sum over the calendar, with one row per day, does the rest.
     """
-    live = tables.silver(ORDERS).where("order_status NOT IN ('canceled', 'unavailable')")
-    spans = live.select(
-        *named(
-            opens=ORDER_DATE,
-            delivered="to_date(order_delivered_customer_date)",
-            estimated="to_date(order_estimated_delivery_date)",
-        )
-    ).selectExpr("*", "if(estimated IS NULL, NULL, greatest(opens, estimated + 1)) AS falls_overdue")
-
-    def closing(start: str) -> str:
-        return f"if({start} IS NULL OR delivered IS NULL, NULL, greatest({start}, delivered))"
-
-    steps = rows_of(
-        [
-            {"day": "opens", "placed": "1", "opened": "1", "overdue": "0"},
-            {"day": closing("opens"), "placed": "0", "opened": "-1", "overdue": "0"},
-            {"day": "falls_overdue", "placed": "0", "opened": "0", "overdue": "1"},
-            {"day": closing("falls_overdue"), "placed": "0", "opened": "0", "overdue": "-1"},
-        ]
-    )
-    daily = (
-        spans.selectExpr(steps)
-        .where("day IS NOT NULL")
-        .groupBy("day")
-        .agg(*named(placed="sum(placed)", opened="sum(opened)", overdue="sum(overdue)"))
-    )
-    levels = daily.select(
+    calendar = Window.orderBy("day")
+    all_days = calendar.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    last_purchase = F.max(F.when(F.col("placed") > 0, F.col("day"))).over(all_days)
+    holds_until = F.least(F.date_sub(F.lead("day").over(calendar), 1), last_purchase)
+    levels = _backlog_steps(tables).select(
         "day",
         "placed",
-        *named(
-            open_orders="sum(opened) OVER (ORDER BY day)",
-            overdue_orders="sum(overdue) OVER (ORDER BY day)",
-            holds_until="least(lead(day) OVER (ORDER BY day) - 1, max(if(placed > 0, day, NULL)) OVER ())",
-        ),
+        F.sum("opened").over(calendar).alias("open_orders"),
+        F.sum("overdue").over(calendar).alias("overdue_orders"),
+        holds_until.alias("holds_until"),
     )
-    days = levels.where("day <= holds_until").selectExpr("*", "explode(sequence(0, datediff(holds_until, day))) AS later")
-    return days.selectExpr(
-        "day + later AS backlog_date", "if(later = 0, placed, 0) AS placed_orders", "open_orders", "overdue_orders"
+    return (
+        levels.where(F.col("day") <= F.col("holds_until"))
+        .withColumn("days_later", F.explode(F.sequence(F.lit(0), F.datediff("holds_until", "day"))))
+        .select(
+            F.date_add("day", "days_later").alias("backlog_date"),
+            F.when(F.col("days_later") == 0, F.col("placed")).otherwise(0).alias("placed_orders"),
+            "open_orders",
+            "overdue_orders",
+        )
     )
 
 
 def order_wide(tables: Tables) -> DataFrame:
     """One row per order with its customer, items, payments and review. Children are summed up before any join."""
-    basket = named(items="count(*)", sellers="count(DISTINCT seller_id)", price="sum(price)", freight="sum(freight_value)")
-    items = tables.silver(ITEMS).groupBy("order_id").agg(*basket)
-    largest_payment = "max(struct(payment_value, -bigint(payment_sequential), payment_type))"
-    payments = (
-        tables.silver(PAYMENTS)
-        .groupBy("order_id")
-        .agg(*named(payments="count(*)", paid="sum(payment_value)", largest=largest_payment))
+    orders = (
+        tables.silver(ORDERS)
+        .join(_items_per_order(tables), "order_id", "left")
+        .join(_payments_per_order(tables), "order_id", "left")
+        .join(_review_per_order(tables), "order_id", "left")
     )
-    latest_review = "max(struct(review_creation_date, review_id, review_score))"
-    reviews = tables.silver(REVIEWS).groupBy("order_id").agg(*named(latest=latest_review))
     customers = tables.silver(CUSTOMERS, "customer_id", "customer_unique_id", "customer_state")
-
-    orders = tables.silver(ORDERS)
-    for children in (items, payments, reviews):
-        orders = orders.join(children, "order_id", "left")
-    return lookup(orders, customers, "customer_id").selectExpr(
+    return lookup(orders, customers, "customer_id").select(
         "order_id",
-        f"{ORDER_DATE} AS order_date",
+        purchase_period("day").alias("order_date"),
         "order_status",
         "days_to_delivery",
         "customer_unique_id",
         "customer_state",
-        "coalesce(items, 0) AS item_count",
-        "coalesce(sellers, 0) AS seller_count",
-        f"{money('price')} AS item_total",
-        f"{money('freight')} AS freight_total",
-        "coalesce(payments, 0) AS payment_count",
-        f"{money('paid')} AS paid_total",
-        "largest.payment_type AS main_payment_type",
-        "latest.review_score",
+        F.zeroifnull("item_count").alias("item_count"),
+        F.zeroifnull("seller_count").alias("seller_count"),
+        money("item_total").alias("item_total"),
+        money("freight_total").alias("freight_total"),
+        F.zeroifnull("payment_count").alias("payment_count"),
+        money("paid_total").alias("paid_total"),
+        "main_payment_type",
+        "review_score",
+    )
+
+
+def _backlog_steps(tables: Tables) -> DataFrame:
+    """For each `day` on which something happens, the orders `placed` and the changes in `opened` and `overdue`."""
+    opens = purchase_period("day")
+    delivered = F.to_date("order_delivered_customer_date")
+    day_after_estimate = F.date_add(F.to_date("order_estimated_delivery_date"), 1)
+    falls_overdue = F.when(day_after_estimate.isNotNull(), F.greatest(opens, day_after_estimate))
+
+    def end_of(start: Column) -> Column:
+        return F.when(start.isNotNull() & delivered.isNotNull(), F.greatest(start, delivered))
+
+    def step(day: Column, placed: int = 0, opened: int = 0, overdue: int = 0) -> dict[str, Column]:
+        return {"day": day, "placed": F.lit(placed), "opened": F.lit(opened), "overdue": F.lit(overdue)}
+
+    steps = [
+        step(opens, placed=1, opened=1),
+        step(end_of(opens), opened=-1),
+        step(falls_overdue, overdue=1),
+        step(end_of(falls_overdue), overdue=-1),
+    ]
+    return (
+        tables.silver(ORDERS)
+        .where(~F.col("order_status").isin(*ABANDONED_STATUSES))
+        .select(rows_of(steps))
+        .where(F.isnotnull("day"))
+        .groupBy("day")
+        .agg(*(F.sum(name).alias(name) for name in ("placed", "opened", "overdue")))
+    )
+
+
+def _items_per_order(tables: Tables) -> DataFrame:
+    items = tables.silver(ITEMS)
+    return items.groupBy("order_id").agg(
+        F.count("*").alias("item_count"),
+        F.count_distinct("seller_id").alias("seller_count"),
+        F.sum("price").alias("item_total"),
+        F.sum("freight_value").alias("freight_total"),
+    )
+
+
+def _payments_per_order(tables: Tables) -> DataFrame:
+    payments = tables.silver(PAYMENTS)
+    largest_then_first = F.struct("payment_value", -F.col("payment_sequential").cast("bigint"))
+    return payments.groupBy("order_id").agg(
+        F.count("*").alias("payment_count"),
+        F.sum("payment_value").alias("paid_total"),
+        F.max_by("payment_type", largest_then_first).alias("main_payment_type"),
     )
+
+
+def _review_per_order(tables: Tables) -> DataFrame:
+    reviews = tables.silver(REVIEWS, "review_id", "order_id", "review_score", "review_creation_date")
+    latest = F.struct("review_creation_date", "review_id")
+    return reviews.groupBy("order_id").agg(F.max_by("review_score", latest).alias("review_score"))

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from assaylake.functions.expressions import money, named, ratio
-from assaylake.marts.revenue import ORDER_MONTH
+from assaylake.functions.columns import money, ratio, total
+from assaylake.marts.orders import purchase_period
+from assaylake.marts.products import is_on_scale
 from assaylake.operators.frames import lookup
 from assaylake.operators.quantiles import value_counts, with_ranks
 from assaylake.session import materialize
@@ -18,44 +20,16 @@ def seller_scorecard(tables: Tables) -> DataFrame:
 
     One state has a large share of all sellers, so ranks come from counts of revenue values and not from one window.
     """
-    ratings = (
-        tables.silver(REVIEWS, "order_id", "review_score")
-        .where("review_score BETWEEN 1 AND 5")
-        .groupBy("order_id")
-        .agg(*named(reviews="count(*)", scores="sum(review_score)"))
-    )
-    orders = tables.silver(ORDERS, "order_id", "order_delivered_carrier_date").join(ratings, "order_id", "full")
-    items = tables.silver(ITEMS, "order_id", "seller_id", "shipping_limit_date", "price").where("seller_id IS NOT NULL")
-    late = "count_if(order_delivered_carrier_date > shipping_limit_date)"
-    per_order = (
-        lookup(items, orders, "order_id")
-        .groupBy("seller_id", "order_id", "reviews", "scores")
-        .agg(*named(items="count(*)", price="sum(price)", late=late))
-    )
-    per_seller = per_order.groupBy("seller_id").agg(
-        *named(
-            item_count="sum(items)",
-            order_count="count(*)",
-            value=money("sum(price)"),
-            late_handover_items="sum(late)",
-            review_count="coalesce(sum(reviews), 0)",
-            avg_score=ratio("sum(scores)", "sum(reviews)"),
-        )
-    )
+    figures = _seller_figures(tables)
     states = tables.silver(SELLERS, "seller_id", "seller_state")
-    sellers = materialize(per_seller.join(states, "seller_id", "left").fillna("unknown", ["seller_state"]))
-    ranks = with_ranks(value_counts(sellers, ["seller_state"]), ["seller_state"])
-    return lookup(sellers, ranks, "seller_state", "value").selectExpr(
-        "seller_id",
-        "seller_state",
-        "item_count",
-        "order_count",
-        "value AS revenue",
-        "late_handover_items",
-        "review_count",
-        "avg_score",
-        "CAST(n - below - copies + 1 AS int) AS state_rank",
+    sellers = materialize(states.join(figures, "seller_id", "right").fillna("unknown", ["seller_state"]))
+
+    revenues = value_counts(sellers.withColumnRenamed("revenue", "value"), ["seller_state"])
+    sellers_above = F.col("n") - F.col("below") - F.col("copies")
+    ranks = with_ranks(revenues, ["seller_state"]).select(
+        "seller_state", F.col("value").alias("revenue"), (sellers_above + 1).cast("int").alias("state_rank")
     )
+    return lookup(sellers, ranks, "seller_state", "revenue").select(*sellers.columns, "state_rank")
 
 
 def customer_cohorts(tables: Tables) -> DataFrame:
@@ -67,13 +41,39 @@ def customer_cohorts(tables: Tables) -> DataFrame:
     orders = tables.silver(ORDERS, "customer_id", "order_purchase_timestamp")
     activity = (
         lookup(orders, persons, "customer_id", how="inner")
-        .groupBy("customer_unique_id", *named(month=ORDER_MONTH))
-        .agg(*named(orders="count(*)"))
-        .selectExpr("*", "min(month) OVER (PARTITION BY customer_unique_id) AS cohort_month")
+        .groupBy("customer_unique_id", purchase_period("month").alias("month"))
+        .agg(F.count("*").alias("orders"))
+        .withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_unique_id")))
+    )
+    return (
+        activity.groupBy("cohort_month", F.months_between("month", "cohort_month").cast("int").alias("months_since"))
+        .agg(F.count("*").alias("active_persons"), F.sum("orders").alias("order_count"))
+        .withColumn("cohort_size", F.max("active_persons").over(Window.partitionBy("cohort_month")))
+        .withColumn("retention", F.col("active_persons") / F.col("cohort_size"))
+    )
+
+
+def _seller_figures(tables: Tables) -> DataFrame:
+    """Items are summed per seller and order first, so that a review counts once for each seller of its order."""
+    ratings = (
+        tables.silver(REVIEWS, "order_id", "review_score")
+        .where(is_on_scale("review_score"))
+        .groupBy("order_id")
+        .agg(F.count("*").alias("reviews"), F.sum("review_score").alias("scores"))
+    )
+    orders = tables.silver(ORDERS, "order_id", "order_delivered_carrier_date").join(ratings, "order_id", "full")
+    items = tables.silver(ITEMS, "order_id", "seller_id", "shipping_limit_date", "price")
+    is_late = F.col("order_delivered_carrier_date") > F.col("shipping_limit_date")
+    per_order = (
+        lookup(items.where(F.isnotnull("seller_id")), orders, "order_id")
+        .groupBy("seller_id", "order_id", "reviews", "scores")
+        .agg(F.count("*").alias("items"), F.sum("price").alias("price"), F.count_if(is_late).alias("late_items"))
     )
-    months_since = "12 * (year(month) - year(cohort_month)) + month(month) - month(cohort_month)"
-    cohorts = activity.groupBy("cohort_month", *named(months_since=months_since)).agg(
-        *named(active_persons="count(*)", order_count="sum(orders)")
+    return per_order.groupBy("seller_id").agg(
+        F.sum("items").alias("item_count"),
+        F.count("*").alias("order_count"),
+        money(F.sum("price")).alias("revenue"),
+        F.sum("late_items").alias("late_handover_items"),
+        total("reviews").alias("review_count"),
+        ratio(F.sum("scores"), F.sum("reviews")).alias("avg_score"),
     )
-    sized = cohorts.selectExpr("*", "max(active_persons) OVER (PARTITION BY cohort_month) AS cohort_size")
-    return sized.selectExpr("*", "active_persons / cohort_size AS retention")

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from assaylake.functions.expressions import money, named, ratio
+from assaylake.functions.columns import money, ratio
 from assaylake.functions.times import period_start
 from assaylake.operators.frames import lookup
 from assaylake.session import materialize
@@ -12,11 +13,19 @@ from assaylake.sources.feeds import CATEGORIES, ITEMS, PRODUCTS, REVIEWS
 from assaylake.tables import Tables
 
 
+def is_on_scale(score: str) -> Column:
+    return F.col(score).between(1, 5)
+
+
+def is_low(score: str) -> Column:
+    return F.col(score) <= 2
+
+
 def product_categories(tables: Tables) -> DataFrame:
     """Every product with the English name of its `category`, null if there is none."""
-    names = tables.silver(CATEGORIES).selectExpr("product_category_name", "product_category_name_english AS category")
     products = tables.silver(PRODUCTS, "product_id", "product_category_name")
-    return lookup(products, names, "product_category_name").select("product_id", "category")
+    translated = lookup(products, tables.silver(CATEGORIES), "product_category_name")
+    return translated.select("product_id", F.col("product_category_name_english").alias("category"))
 
 
 def with_category(rows: DataFrame, tables: Tables) -> DataFrame:
@@ -30,47 +39,44 @@ def top_products(tables: Tables, per_category: int = 10) -> DataFrame:
     Spark applies the rank limit before the shuffle too, so only each task's leaders meet in a category's window.
     """
     items = tables.silver(ITEMS, "product_id", "price")
-    sales = items.groupBy("product_id").agg(*named(item_count="count(*)", revenue=money("sum(price)")))
+    sales = items.groupBy("product_id").agg(F.count("*").alias("item_count"), money(F.sum("price")).alias("revenue"))
     sales = materialize(with_category(sales, tables))
-    totals = sales.groupBy("category").agg(*named(category_revenue="sum(revenue)"))
-    rank = "row_number() OVER (PARTITION BY category ORDER BY revenue DESC, product_id) AS product_rank"
-    leaders = sales.selectExpr("*", rank).where(f"product_rank <= {per_category}")
-    return leaders.join(totals, "category").selectExpr(
-        "category",
-        "product_rank",
-        "product_id",
-        "item_count",
-        "revenue",
-        f"{ratio('revenue', 'category_revenue')} AS revenue_share",
+    totals = sales.groupBy("category").agg(F.sum("revenue").alias("category_revenue"))
+    best_first = Window.partitionBy("category").orderBy(F.desc("revenue"), "product_id")
+    return (
+        sales.withColumn("product_rank", F.row_number().over(best_first))
+        .where(F.col("product_rank") <= per_category)
+        .join(totals, "category")
+        .withColumn("revenue_share", ratio("revenue", "category_revenue"))
+        .select("category", "product_rank", "product_id", "item_count", "revenue", "revenue_share")
     )
 
 
 def review_ratings(tables: Tables) -> DataFrame:
-    """Review volume and rating per month and category. A review counts once for each category in its order."""
-    month = named(review_month=period_start("review_creation_date", "month"))
+    """Review volume and rating per month and category. A review counts once for each category in its order.
+
+    Both sides are reduced before the join, so even the largest order brings only its months and its categories.
+    """
     per_order = (
         tables.silver(REVIEWS, "order_id", "review_score", "review_comment_message", "review_creation_date")
-        .where("review_score BETWEEN 1 AND 5 AND review_creation_date IS NOT NULL")
-        .groupBy("order_id", *month)
+        .where(is_on_scale("review_score") & F.isnotnull("review_creation_date"))
+        .groupBy("order_id", period_start("review_creation_date", "month").alias("review_month"))
         .agg(
-            *named(
-                reviews="count(*)",
-                scores="sum(review_score)",
-                low="count_if(review_score <= 2)",
-                commented="count(review_comment_message)",
-            )
+            F.count("*").alias("reviews"),
+            F.sum("review_score").alias("scores"),
+            F.count_if(is_low("review_score")).alias("low_reviews"),
+            F.count("review_comment_message").alias("commented"),
         )
     )
     categories = with_category(tables.silver(ITEMS, "order_id", "product_id"), tables).drop("product_id").distinct()
     return (
         per_order.join(categories, "order_id", "left")
-        .groupBy("review_month", *named(category="coalesce(category, 'unknown')"))
+        .fillna("unknown", ["category"])
+        .groupBy("review_month", "category")
         .agg(
-            *named(
-                review_count="sum(reviews)",
-                avg_score="sum(scores) / sum(reviews)",
-                low_share="sum(low) / sum(reviews)",
-                commented="sum(commented)",
-            )
+            F.sum("reviews").alias("review_count"),
+            (F.sum("scores") / F.sum("reviews")).alias("avg_score"),
+            (F.sum("low_reviews") / F.sum("reviews")).alias("low_share"),
+            F.sum("commented").alias("commented"),
         )
     )

@@ -1,39 +1,36 @@
-"""Marts of revenue and payments. Amounts are exact, and none is left out for being implausible: that is for the gates."""
+"""Marts of revenue and payments. Amounts are exact, and implausible ones count too: finding them is the gates' job."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from assaylake.functions.expressions import money, named, ratio
-from assaylake.functions.times import period_start
-from assaylake.marts.orders import ORDER_DATE
+from assaylake.functions.columns import money, ratio, total
+from assaylake.functions.times import month_label
+from assaylake.marts.orders import purchase_period
 from assaylake.marts.products import with_category
 from assaylake.sources.feeds import ITEMS, ORDERS, PAYMENTS
 from assaylake.tables import Tables
 
-ORDER_MONTH = period_start("order_purchase_timestamp", "month")
-
 
 def daily_revenue(tables: Tables) -> DataFrame:
     """Revenue and freight per purchase day and order status. Orders without items count as orders."""
     per_order = (
         tables.silver(ITEMS, "order_id", "price", "freight_value")
         .groupBy("order_id")
-        .agg(*named(items="count(*)", price="sum(price)", freight_value="sum(freight_value)"))
+        .agg(F.count("*").alias("items"), F.sum("price").alias("price"), F.sum("freight_value").alias("freight_value"))
     )
     return (
         tables.silver(ORDERS, "order_id", "order_status", "order_purchase_timestamp")
         .join(per_order, "order_id", "left")
-        .groupBy(*named(order_date=ORDER_DATE), "order_status")
+        .groupBy(purchase_period("day").alias("order_date"), "order_status")
         .agg(
-            *named(
-                order_count="count(*)",
-                item_count="coalesce(sum(items), 0)",
-                revenue=money("sum(price)"),
-                freight=money("sum(freight_value)"),
-                avg_order_revenue=ratio(money("sum(price)"), "count(*)"),
-            )
+            F.count("*").alias("order_count"),
+            total("items").alias("item_count"),
+            money(F.sum("price")).alias("revenue"),
+            money(F.sum("freight_value")).alias("freight"),
         )
+        .withColumn("avg_order_revenue", ratio("revenue", "order_count"))
     )
 
 
@@ -45,26 +42,34 @@ def category_revenue(tables: Tables) -> DataFrame:
     """
     baskets = (
         with_category(tables.silver(ITEMS, "order_id", "product_id", "price"), tables)
-        .groupBy("order_id", *named(name="category"))
-        .agg(*named(items="count(*)", price="sum(price)"))
+        .groupBy("order_id", "category")
+        .agg(F.count("*").alias("items"), F.sum("price").alias("price"))
+        .join(_order_months(tables), "order_id")
+        .withColumn("first_of_order", F.row_number().over(Window.partitionBy("order_id").orderBy("category")) == 1)
+    )
+    cells = baskets.groupBy(month_label("order_month").alias("period"), "category").agg(
+        F.sum("items").alias("items"),
+        F.sum("price").alias("price"),
+        F.count("*").alias("baskets"),
+        F.count_if("first_of_order").alias("first_baskets"),
     )
-    months = _order_months(tables).selectExpr("order_id", "left(string(order_month), 7) AS month")
-    first = "row_number() OVER (PARTITION BY order_id ORDER BY name) = 1 AS first_of_order"
-    cube = (
-        baskets.join(months, "order_id")
-        .selectExpr("*", first)
-        .cube("month", "name")
-        .agg(*named(items="sum(items)", price="sum(price)", baskets="count(*)", orders="count_if(first_of_order)"))
+    all_months, all_categories = F.grouping("period") == 1, F.grouping("category") == 1
+    grain = (
+        F.when(all_months & all_categories, "total")
+        .when(all_months, "category")
+        .when(all_categories, "month")
+        .otherwise("month_category")
     )
-    return cube.select(
-        *named(
-            grain="if(month IS NULL, if(name IS NULL, 'total', 'category'), if(name IS NULL, 'month', 'month_category'))",
-            period="coalesce(month, 'all')",
-            category="coalesce(name, 'all')",
-            item_count="items",
-            order_count="if(name IS NULL, orders, baskets)",
-            revenue=money("price"),
+    return (
+        cells.cube("period", "category")
+        .agg(
+            grain.alias("grain"),
+            F.sum("items").alias("item_count"),
+            F.when(all_categories, F.sum("first_baskets")).otherwise(F.sum("baskets")).alias("order_count"),
+            money(F.sum("price")).alias("revenue"),
         )
+        .fillna("all", ["period", "category"])
+        .select("grain", "period", "category", "item_count", "order_count", "revenue")
     )
 
 
@@ -72,32 +77,28 @@ def payment_methods(tables: Tables) -> DataFrame:
     """Payment volume, instalments and share of the month's value, per purchase month and payment type."""
     per_order = (
         tables.silver(PAYMENTS, "order_id", "payment_type", "payment_installments", "payment_value")
-        .groupBy("order_id", *named(payment_type="coalesce(payment_type, 'unknown')"))
+        .fillna("unknown", ["payment_type"])
+        .groupBy("order_id", "payment_type")
         .agg(
-            *named(
-                payments="count(*)",
-                paid="sum(payment_value)",
-                installments="sum(payment_installments)",
-                with_installments="count(payment_installments)",
-            )
+            F.count("*").alias("payments"),
+            F.sum("payment_value").alias("paid"),
+            F.sum("payment_installments").alias("installments"),
+            F.count("payment_installments").alias("with_installments"),
         )
     )
-    methods = (
+    return (
         per_order.join(_order_months(tables), "order_id")
         .groupBy("order_month", "payment_type")
         .agg(
-            *named(
-                payment_count="sum(payments)",
-                order_count="count(*)",
-                total_value=money("sum(paid)"),
-                avg_installments=ratio("sum(installments)", "sum(with_installments)"),
-            )
+            F.sum("payments").alias("payment_count"),
+            F.count("*").alias("order_count"),
+            money(F.sum("paid")).alias("total_value"),
+            ratio(F.sum("installments"), F.sum("with_installments")).alias("avg_installments"),
         )
+        .withColumn("value_share", ratio("total_value", F.sum("total_value").over(Window.partitionBy("order_month"))))
     )
-    share = ratio("total_value", "sum(total_value) OVER (PARTITION BY order_month)")
-    return methods.selectExpr("*", f"{share} AS value_share")
 
 
 def _order_months(tables: Tables) -> DataFrame:
     orders = tables.silver(ORDERS, "order_id", "order_purchase_timestamp")
-    return orders.select("order_id", *named(order_month=ORDER_MONTH))
+    return orders.select("order_id", purchase_period("month").alias("order_month"))

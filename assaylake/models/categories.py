@@ -7,10 +7,10 @@ import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from assaylake.functions.expressions import literal, named
+from assaylake.functions.columns import null, ratio
 from assaylake.session import materialize
 from assaylake.sources.feeds import PRODUCTS
 from assaylake.sources.table import Table
@@ -39,15 +39,14 @@ class CategoryModel:
     @classmethod
     def fit(cls, products: DataFrame, folder: str) -> CategoryModel:
         """Fit, in a single aggregation, on products that have a category, and keep the model in `folder`."""
-
-        def per_measure(aggregate: str) -> str:
-            return f"array({', '.join(f'{aggregate}(ln({name}))' for name in MEASURES)})"
-
-        figures = named(
-            products="count(*)", means=per_measure("avg"), known=per_measure("count"), variances=per_measure("var_pop")
+        logs = [F.ln(name) for name in MEASURES]
+        profiles = products.groupBy(F.col("product_category_name").alias("category")).agg(
+            F.count("*").alias("products"),
+            F.array(*map(F.count, logs)).alias("known"),
+            F.array(*map(F.avg, logs)).alias("means"),
+            F.array(*map(F.var_pop, logs)).alias("variances"),
         )
-        profiles = products.groupBy(*named(category="product_category_name")).agg(*figures)
-        return cls(Table(products.sparkSession, folder).overwrite(profiles))
+        return cls(Table(products.sparkSession, folder).swap(profiles))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> CategoryModel:
@@ -55,32 +54,43 @@ class CategoryModel:
 
     def score(self, products: DataFrame, per_pass: int = CATEGORIES_PER_PASS) -> DataFrame:
         """Add `predicted_category`. The profiles become part of the expression, so products are not shuffled."""
-        fit = self._fit_expression()
-        logs = f"array({', '.join(f'ln({name})' for name in MEASURES)})"
-        scored = products.select("*", *named(logs=logs, best="CAST(NULL AS struct<fit double, category string>)"))
+        pooled = self._pooled_statistics()
+
+        def candidate(profile: Column) -> Column:
+            return F.struct(_log_likelihood(profile, pooled).alias("fit"), profile["category"].alias("category"))
+
+        scored = products.withColumns(
+            {"logs": F.array(*map(F.ln, MEASURES)), "best": null("struct<fit double, category string>")}
+        )
         for earlier_passes, profiles in enumerate(itertools.batched(self.profiles.toLocalIterator(), per_pass)):
-            fits = f"transform({_as_array(profiles)}, profile -> struct({fit} AS fit, profile.category AS category))"
             scored = materialize(scored) if earlier_passes else scored
-            scored = scored.withColumn("best", F.expr(f"greatest(best, array_max({fits}))"))
-        return scored.selectExpr(*products.columns, "best.category AS predicted_category")
-
-    def _fit_expression(self) -> str:
-        """The logarithm of how likely a `profile` is for a product's `logs`, up to a constant."""
-        pooled = (
-            f"""named_struct(
-                    'mean', try_divide(sum(known[{index}] * means[{index}]), sum(known[{index}])),
-                    'variance', (sum(known[{index}] * variances[{index}]) + {_PRIOR_VARIANCE})
-                                / (sum(greatest(known[{index}] - 1, 0)) + 1))"""
-            for index in range(len(MEASURES))
-        )
-        misfits = (
-            f"""least(pow(logs[{index}] - coalesce(profile.means[{index}], {literal(overall.mean)}), 2)
-                      / {literal(overall.variance)}, {_WORST_MISFIT})"""
-            for index, overall in enumerate(self.profiles.selectExpr(*pooled).first())
-        )
-        return f"ln(profile.products) - ({' + '.join(misfits)}) / 2"
+            scored = scored.withColumn("best", F.greatest("best", F.array_max(F.transform(_array(profiles), candidate))))
+        return scored.select(*products.columns, F.col("best.category").alias("predicted_category"))
+
+    def _pooled_statistics(self) -> Row:
+        """For each measure, its `mean` over all categories and its `variance` within them."""
+
+        def statistics(index: int) -> Column:
+            known, mean, variance = (F.get(name, index) for name in ("known", "means", "variances"))
+            degrees_of_freedom = F.sum(F.greatest(known - 1, F.lit(0))) + 1
+            return F.struct(
+                ratio(F.sum(known * mean), F.sum(known)).alias("mean"),
+                ((F.sum(known * variance) + _PRIOR_VARIANCE) / degrees_of_freedom).alias("variance"),
+            )
+
+        return self.profiles.agg(*(statistics(index).alias(name) for index, name in enumerate(MEASURES))).first()
+
+
+def _log_likelihood(profile: Column, pooled: Row) -> Column:
+    """How well a category's profile explains a product's `logs`, up to a constant."""
+
+    def misfit(index: int, overall: Row) -> Column:
+        expected = F.coalesce(F.get(profile["means"], index), F.lit(overall.mean))
+        return F.least(F.pow(F.get("logs", index) - expected, 2) / F.lit(overall.variance), F.lit(_WORST_MISFIT))
+
+    return F.ln(profile["products"]) - sum(misfit(index, overall) for index, overall in enumerate(pooled)) / 2
 
 
-def _as_array(profiles: Sequence[Row]) -> str:
+def _array(profiles: Sequence[Row]) -> Column:
     table = json.dumps([{name: row[name] for name in ("category", "products", "means")} for row in profiles])
-    return f"from_json({literal(table)}, 'array<struct<category string, products bigint, means array<double>>>')"
+    return F.from_json(F.lit(table), "array<struct<category string, products bigint, means array<double>>>")

@@ -10,6 +10,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from assaylake.marts.products import is_low, is_on_scale
 from assaylake.sources.feeds import REVIEWS
 from assaylake.tables import Tables
 
@@ -20,17 +21,12 @@ _HASHED_WORDS = 2**16
 
 def commented_reviews(tables: Tables) -> DataFrame:
     """The dated reviews that have a message and a score on the scale, with `is_low` for a score of 1 or 2."""
-    usable = "review_score BETWEEN 1 AND 5 AND review_creation_date IS NOT NULL AND review_comment_message IS NOT NULL"
+    columns = ("review_id", "review_creation_date", "review_comment_title", "review_comment_message")
     return (
         tables.silver(REVIEWS)
-        .where(usable)
-        .selectExpr(
-            "review_id",
-            "review_creation_date",
-            "review_comment_title",
-            "review_comment_message",
-            "review_score <= 2 AS is_low",
-        )
+        .where(is_on_scale("review_score"))
+        .dropna(subset=["review_creation_date", "review_comment_message"])
+        .select(*columns, is_low("review_score").alias("is_low"))
     )
 
 
@@ -43,7 +39,7 @@ class ComplaintModel:
     @classmethod
     def fit(cls, reviews: DataFrame, folder: str) -> ComplaintModel:
         """Fit on rows of `commented_reviews`, and keep the model in `folder`."""
-        training = _with_words(reviews).selectExpr("features", "double(is_low) AS label")
+        training = _with_words(reviews).select("features", F.col("is_low").cast("double").alias("label"))
         learner = LogisticRegression(family="binomial", regParam=0.003, standardization=False, maxIter=20, tol=1e-4)
         learner.fit(training).write().session(reviews.sparkSession).overwrite().save(folder)
         # Unlike the stored model, a fresh one holds on to the session, which cannot always be sent to executors.
@@ -60,6 +56,6 @@ class ComplaintModel:
 
 
 def _with_words(reviews: DataFrame) -> DataFrame:
-    text = "lower(concat_ws(' ', review_comment_title, review_comment_message))"
-    worded = reviews.selectExpr("*", f"array_distinct(regexp_extract_all({text}, r'{_TOKEN}', 0)) AS words")
+    text = F.lower(F.concat_ws(" ", "review_comment_title", "review_comment_message"))
+    worded = reviews.withColumn("words", F.regexp_extract_all(text, F.lit(_TOKEN), 0))
     return HashingTF(inputCol="words", outputCol="features", numFeatures=_HASHED_WORDS, binary=True).transform(worded)

@@ -6,12 +6,13 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from assaylake.functions.expressions import named
+from assaylake.functions.columns import ColumnOrName
 from assaylake.functions.geo import STATE_CODES, in_country
 from assaylake.functions.times import hours_between
-from assaylake.marts.delivery import DAYS_LATE, SHIPPING_KM, located
+from assaylake.marts.delivery import days_late, located, shipping_km
 from assaylake.models.linear import LinearFormula
 from assaylake.operators.frames import lookup
 from assaylake.sources.feeds import CUSTOMERS, GEOLOCATION, ITEMS, ORDERS, SELLERS
@@ -22,6 +23,7 @@ _INPUT_LIMITS = {"promised_days": 60, "farthest_km": 5000, "handover_hours": 720
 
 # Lost parcels take far longer than anything known at purchase could explain, and should not steer the fit.
 _LONGEST_USUAL_DAYS = 45
+_LONGEST_PREDICTED_DAYS = 365
 
 
 def purchase_features(tables: Tables) -> DataFrame:
@@ -29,19 +31,16 @@ def purchase_features(tables: Tables) -> DataFrame:
 
     Locations are the means of the plausible samples only; those in silver are pulled about by stray ones.
     """
-    samples = tables.raw(GEOLOCATION).where(in_country("geolocation_lat", "geolocation_lng"))
-    places = samples.groupBy("geolocation_zip_code_prefix").agg(
-        *named(geolocation_lat="avg(geolocation_lat)", geolocation_lng="avg(geolocation_lng)")
-    )
+    coordinates = ("geolocation_lat", "geolocation_lng")
+    samples = tables.raw(GEOLOCATION).where(in_country(*coordinates))
+    places = samples.groupBy("geolocation_zip_code_prefix").agg(*(F.avg(name).alias(name) for name in coordinates))
     orders = tables.silver(ORDERS).select(
         "order_id",
         "customer_id",
-        *named(
-            bought="order_purchase_timestamp",
-            promised_days="datediff(order_estimated_delivery_date, order_purchase_timestamp)",
-            actual_days="days_to_delivery",
-            is_late=f"{DAYS_LATE} > 0",
-        ),
+        F.col("order_purchase_timestamp").alias("bought"),
+        F.datediff("order_estimated_delivery_date", "order_purchase_timestamp").alias("promised_days"),
+        F.col("days_to_delivery").alias("actual_days"),
+        (days_late() > 0).alias("is_late"),
     )
     orders = lookup(orders, located(tables, CUSTOMERS, places), "customer_id")
     items = tables.silver(ITEMS, "order_id", "seller_id", "shipping_limit_date")
@@ -49,19 +48,13 @@ def purchase_features(tables: Tables) -> DataFrame:
     baskets = (
         lookup(items, orders, "order_id", how="inner")
         .groupBy("order_id")
-        .agg(*named(item_count="count(*)", farthest_km=f"max({SHIPPING_KM})", handover_by="max(shipping_limit_date)"))
-    )
-    return orders.join(baskets, "order_id", "left").selectExpr(
-        "order_id",
-        "bought",
-        "customer_state",
-        "promised_days",
-        "item_count",
-        "farthest_km",
-        f"{hours_between('bought', 'handover_by')} AS handover_hours",
-        "actual_days",
-        "is_late",
+        .agg(
+            F.count("*").alias("item_count"),
+            F.max(shipping_km()).alias("farthest_km"),
+            hours_between(F.max("bought"), F.max("shipping_limit_date")).alias("handover_hours"),
+        )
     )
+    return orders.join(baskets, "order_id", "left").drop("customer_id", "customer_lat", "customer_lng")
 
 
 @dataclass(frozen=True)
@@ -72,17 +65,9 @@ class DeliveryTimeModel:
 
     @classmethod
     def fit(cls, orders: DataFrame, folder: str) -> DeliveryTimeModel:
-        """Fit on rows of `purchase_features` that have `actual_days`, and keep the model in `folder`.
-
-        A missing input counts as 0 and sets a flag, from which the regression learns what to assume instead.
-        """
-        inputs = [
-            *(_clipped(name, limit) for name, limit in _INPUT_LIMITS.items()),
-            *(f"{name} IS NULL" for name in _INPUT_LIMITS),
-            *(f"customer_state <=> '{state}'" for state in STATE_CODES),
-        ]
-        label = f"log1p({_clipped('actual_days', _LONGEST_USUAL_DAYS)})"
-        log_days = LinearFormula.fit(LinearRegression(solver="normal", regParam=0.005), orders, inputs, label)
+        """Fit on rows of `purchase_features` that have `actual_days`, and keep the model in `folder`."""
+        label = F.log1p(_clipped("actual_days", _LONGEST_USUAL_DAYS))
+        log_days = LinearFormula.fit(LinearRegression(solver="normal", regParam=0.005), orders, _time_inputs(), label)
         log_days.save(orders.sparkSession, folder)
         return cls(log_days)
 
@@ -92,7 +77,8 @@ class DeliveryTimeModel:
 
     def score(self, orders: DataFrame) -> DataFrame:
         """Add `predicted_days`."""
-        return orders.select("*", *named(predicted_days=_clipped(f"expm1({self.log_days.sql})", 365)))
+        days = F.expm1(self.log_days.apply(_time_inputs()))
+        return orders.withColumn("predicted_days", _clipped(days, _LONGEST_PREDICTED_DAYS))
 
 
 @dataclass(frozen=True)
@@ -108,15 +94,10 @@ class LateDeliveryModel:
 
     @classmethod
     def fit(cls, orders: DataFrame, folder: str) -> LateDeliveryModel:
-        """Fit on rows of `purchase_features` that have `is_late`, and keep the model in `folder`.
-
-        An order without an estimate is taken to have been promised half as long again as predicted.
-        """
+        """Fit on rows of `purchase_features` that have `is_late`, and keep the model in `folder`."""
         time = DeliveryTimeModel.fit(orders, f"{folder}/time")
-        promised = _clipped("coalesce(promised_days, 1.5 * predicted_days)", _INPUT_LIMITS["promised_days"])
-        tightness = f"log1p(predicted_days) - log1p({promised})"
         learner = LogisticRegression(family="binomial", regParam=1e-4, maxIter=25, tol=1e-4)
-        log_odds = LinearFormula.fit(learner, time.score(orders), [tightness], "is_late")
+        log_odds = LinearFormula.fit(learner, time.score(orders), _odds_inputs(), F.col("is_late"))
         log_odds.save(orders.sparkSession, f"{folder}/odds")
         return cls(time, log_odds)
 
@@ -126,9 +107,26 @@ class LateDeliveryModel:
 
     def score(self, orders: DataFrame) -> DataFrame:
         """Add `late_risk`, between 0 and 1."""
-        return self.time.score(orders).selectExpr(*orders.columns, f"1 / (1 + exp(-{self.log_odds.sql})) AS late_risk")
+        risk = 1 / (1 + F.exp(-self.log_odds.apply(_odds_inputs())))
+        return self.time.score(orders).select(*orders.columns, risk.alias("late_risk"))
+
+
+def _time_inputs() -> dict[str, Column]:
+    """A missing input counts as 0 and sets a flag, from which the regression learns what to assume instead."""
+    state = F.col("customer_state")
+    return {
+        **{name: _clipped(name, limit) for name, limit in _INPUT_LIMITS.items()},
+        **{f"lacks_{name}": F.isnull(name).cast("int") for name in _INPUT_LIMITS},
+        **{f"to_{code}": state.eqNullSafe(code).cast("int") for code in STATE_CODES},
+    }
+
+
+def _odds_inputs() -> dict[str, Column]:
+    """An order without an estimate is taken to have been promised half as long again as predicted."""
+    promised = _clipped(F.coalesce("promised_days", 1.5 * F.col("predicted_days")), _INPUT_LIMITS["promised_days"])
+    return {"tightness": F.log1p("predicted_days") - F.log1p(promised)}
 
 
-def _clipped(value: str, limit: int) -> str:
+def _clipped(value: ColumnOrName, limit: int) -> Column:
     """The value kept within 0 and `limit`; 0 for null."""
-    return f"least(greatest({value}, 0), {limit})"
+    return F.least(F.greatest(value, F.lit(0)), F.lit(limit))

@@ -1,34 +1,38 @@
-"""Linear models over SQL expressions: fitted by MLlib, stored as readable weights, and scored in plain SQL."""
+"""Linear models over named inputs: fitted by MLlib, stored as readable weights, and scored as a plain expression."""
 
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Mapping
 from dataclasses import asdict, dataclass
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assaylake.functions.expressions import literal, named
 from assaylake.sources import files
 
 
 @dataclass(frozen=True)
 class LinearFormula:
-    """An intercept, and a weight for each input expression."""
+    """An intercept, and a weight for each input."""
 
     intercept: float
     weights: dict[str, float]
 
     @classmethod
     def fit(
-        cls, learner: LinearRegression | LogisticRegression, rows: DataFrame, inputs: Sequence[str], label: str
+        cls,
+        learner: LinearRegression | LogisticRegression,
+        rows: DataFrame,
+        inputs: Mapping[str, Column],
+        label: Column,
     ) -> LinearFormula:
-        features = array_to_vector(F.expr(f"array({', '.join(f'double({value})' for value in inputs)})"))
-        fitted = learner.fit(rows.select(features.alias("features"), *named(label=f"double({label})")))
+        """Fit on numeric `inputs` that are never null."""
+        features = array_to_vector(F.array(*inputs.values()).cast("array<double>"))
+        fitted = learner.fit(rows.select(features.alias("features"), label.cast("double").alias("label")))
         return cls(fitted.intercept, dict(zip(inputs, fitted.coefficients.toArray().tolist(), strict=True)))
 
     @classmethod
@@ -41,7 +45,5 @@ class LinearFormula:
     def save(self, spark: SparkSession, folder: str) -> None:
         files.save_version(spark, folder, json.dumps(asdict(self), indent=2))
 
-    @property
-    def sql(self) -> str:
-        terms = (f"{literal(weight)} * double({value})" for value, weight in self.weights.items() if weight)
-        return f"({' + '.join([literal(self.intercept), *terms])})"
+    def apply(self, inputs: Mapping[str, Column]) -> Column:
+        return sum((inputs[name] * weight for name, weight in self.weights.items() if weight), F.lit(self.intercept))

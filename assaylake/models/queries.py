@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from assaylake.functions.columns import null
 from assaylake.lakehouse import Lakehouse
 from assaylake.models.categories import MEASURES, CategoryModel
 from assaylake.models.complaints import ComplaintModel, commented_reviews
@@ -12,12 +16,15 @@ from assaylake.session import materialize
 from assaylake.sources.feeds import PRODUCTS
 from assaylake.tables import Archive
 
-TRAIN_BEFORE = "2024-07-01"
+TRAIN_BEFORE = dt.date(2024, 7, 1)
+
+# Products whose id ends in one of these are held out of training, to measure how often proposals are right.
+HELD_OUT_ENDINGS = ("0", "1", "2")
 
 Model = DeliveryTimeModel | LateDeliveryModel | ComplaintModel | CategoryModel
 
 
-def predict_delivery_days(spark: SparkSession, data_dir: str, train_before: str = TRAIN_BEFORE) -> DataFrame:
+def predict_delivery_days(spark: SparkSession, data_dir: str, train_before: dt.date = TRAIN_BEFORE) -> DataFrame:
     """The days to delivery that were to be expected at purchase, for each order bought after the training period."""
     orders = materialize(purchase_features(Archive(spark, data_dir)))
     older, newer = _split_by_date(orders, "bought", train_before)
@@ -26,7 +33,7 @@ def predict_delivery_days(spark: SparkSession, data_dir: str, train_before: str
     return scored.select("order_id", "actual_days", "predicted_days")
 
 
-def predict_late_delivery(spark: SparkSession, data_dir: str, train_before: str = TRAIN_BEFORE) -> DataFrame:
+def predict_late_delivery(spark: SparkSession, data_dir: str, train_before: dt.date = TRAIN_BEFORE) -> DataFrame:
     """The risk, at purchase, of missing the estimated date, for each order bought after the training period."""
     orders = materialize(purchase_features(Archive(spark, data_dir)))
     older, newer = _split_by_date(orders, "bought", train_before)
@@ -35,7 +42,7 @@ def predict_late_delivery(spark: SparkSession, data_dir: str, train_before: str
     return scored.select("order_id", "is_late", "late_risk")
 
 
-def predict_low_review(spark: SparkSession, data_dir: str, train_before: str = TRAIN_BEFORE) -> DataFrame:
+def predict_low_review(spark: SparkSession, data_dir: str, train_before: dt.date = TRAIN_BEFORE) -> DataFrame:
     """How much each review written after the training period reads like a complaint."""
     reviews = materialize(commented_reviews(Archive(spark, data_dir)))
     older, newer = _split_by_date(reviews, "review_creation_date", train_before)
@@ -44,27 +51,24 @@ def predict_low_review(spark: SparkSession, data_dir: str, train_before: str = T
 
 
 def predict_product_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A proposed category for each product without one, stored apart from the dimension.
-
-    Products whose id ends in 0, 1 or 2 are held out of training and get a proposal too, which shows how often it is right.
-    """
+    """A proposed category for each product that has none or is held out, stored apart from the dimension."""
     lake = Lakehouse.scratch(spark)
     products = materialize(Archive(spark, data_dir).silver(PRODUCTS, "product_id", "product_category_name", *MEASURES))
-    trains = "product_category_name IS NOT NULL AND right(product_id, 1) NOT IN ('0', '1', '2')"
-    training, others = products.where(trains), products.where(f"NOT ({trains})")
+    trains = F.isnotnull("product_category_name") & ~F.substring("product_id", -1, 1).isin(*HELD_OUT_ENDINGS)
+    training, others = products.where(trains), products.where(~trains)
     scored = _fit_and_score(lake, CategoryModel, training, others, "predicted_category", "string")
-    proposals = scored.selectExpr("product_id", "product_category_name AS actual_category", "predicted_category")
-    return lake.table("dq", "category_proposals").overwrite(proposals)
+    actual = F.col("product_category_name").alias("actual_category")
+    return lake.table("dq", "category_proposals").swap(scored.select("product_id", actual, "predicted_category"))
 
 
-def _split_by_date(rows: DataFrame, time: str, date: str) -> tuple[DataFrame, DataFrame]:
-    return rows.where(f"to_date({time}) < DATE'{date}'"), rows.where(f"to_date({time}) >= DATE'{date}'")
+def _split_by_date(rows: DataFrame, time: str, date: dt.date) -> tuple[DataFrame, DataFrame]:
+    return rows.where(F.to_date(time) < date), rows.where(F.to_date(time) >= date)
 
 
 def _fit_and_score(
     lake: Lakehouse, kind: type[Model], training: DataFrame, rows: DataFrame, output: str, output_type: str = "double"
 ) -> DataFrame:
-    """Fit a model, keep it under the name of its `output` column, and score `rows`. Without training rows, that is null."""
+    """Fit a model, keep it under the name of its `output` column, and score `rows`; with null if none can train."""
     if training.isEmpty():
-        return rows.selectExpr("*", f"CAST(NULL AS {output_type}) AS {output}")
+        return rows.withColumn(output, null(output_type))
     return kind.fit(training, lake.model_folder(output)).score(rows)

@@ -7,8 +7,8 @@ and never gathered, so a hub with a large share of all edges does not end up in
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from assaylake.functions.expressions import named, rows_of
 from assaylake.operators.frames import lookup
 from assaylake.session import materialize
 
@@ -18,7 +18,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Roots themselves, and so also nodes without edges, have no row.
     """
-    links = materialize(edges.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root").distinct())
+    links = edges.where(F.col("a") != F.col("b"))
+    links = links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))
+    links = materialize(links.distinct())
     while not _only_stars(links):
         links = materialize(_small_star(_large_star(links)))
     return links
@@ -26,18 +28,23 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Move each link from its smaller end on to the smallest neighbour of that end."""
-    onward = links.groupBy("node").agg(*named(smallest="min(root)")).withColumnRenamed("node", "root")
-    return lookup(links, onward, "root").selectExpr("node", "coalesce(smallest, root) AS root").distinct()
+    onward = _smallest_neighbours(links).withColumnRenamed("node", "root")
+    return lookup(links, onward, "root").select("node", F.coalesce("smallest", "root").alias("root")).distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node, and all of its smaller neighbours, to the smallest of them."""
-    smallest = links.groupBy("node").agg(*named(smallest="min(root)"))
-    relinked = lookup(links, smallest, "node").selectExpr("if(root = smallest, node, root) AS node", "smallest AS root")
-    return relinked.distinct()
+    moving = F.when(F.col("root") == F.col("smallest"), F.col("node")).otherwise(F.col("root"))
+    relinked = lookup(links, _smallest_neighbours(links), "node")
+    return relinked.select(moving.alias("node"), F.col("smallest").alias("root")).distinct()
+
+
+def _smallest_neighbours(links: DataFrame) -> DataFrame:
+    return links.groupBy("node").agg(F.min("root").alias("smallest"))
 
 
 def _only_stars(links: DataFrame) -> bool:
     """Whether every node either links to a single root or is a root, and not both."""
-    ends = links.selectExpr(rows_of([{"id": "node", "outgoing": "1"}, {"id": "root", "outgoing": "0"}]))
-    return ends.groupBy("id").agg(*named(unsettled="sum(outgoing) > 0 AND count(*) > 1")).where("unsettled").isEmpty()
+    ends = links.unpivot([], ["node", "root"], "end", "id")
+    unsettled = F.bool_or(F.col("end") == "node") & (F.count("*") > 1)
+    return ends.groupBy("id").agg(unsettled.alias("unsettled")).where("unsettled").isEmpty()

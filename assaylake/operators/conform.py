@@ -6,143 +6,136 @@ In quarantine that text is the evidence. In silver it settles ties between versi
 
 from __future__ import annotations
 
-import re
 from collections.abc import Mapping, Sequence
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from assaylake.contracts import ColumnSpec, Contract
-from assaylake.functions.expressions import named, quoted, struct_of
+from assaylake.functions.columns import as_column, quoted
 from assaylake.functions.parsing import parse_as, spark_type
 from assaylake.functions.text import CASE_FUNCTIONS
-from assaylake.operators.quarantine import valid_rows
+from assaylake.operators.dedupe import latest_per_key
+from assaylake.operators.quarantine import rejected_rows, valid_rows, with_reason
 from assaylake.sources.feeds import ARRIVAL_COLUMNS
 
-RAW_PREFIX = "_raw_"
 
-
-def conform(raw: DataFrame, contract: Contract) -> DataFrame:
-    """Type, recase and derive the declared columns. Other columns pass through, and no row is dropped."""
-    raw_types = dict(raw.dtypes)
-    return _conformed(raw, {name: quoted(name) for name in raw_types}, raw_types, contract)
+def as_sent(name: str) -> str:
+    """The column that keeps the original text of a rewritten one."""
+    return f"_raw_{name}"
+
+
+class Conformed:
+    """A batch or stream of raw rows, as a contract sees it. Undeclared columns pass through."""
+
+    def __init__(self, raw: DataFrame, contract: Contract) -> None:
+        raw_types = dict(raw.dtypes)
+        self.contract = contract
+        self._rewrites = {spec.name: _rewrite(spec, raw_types[spec.name]) for spec in _rewritten(raw_types, contract)}
+        self._derivations = {
+            spec.name: F.expr(spec.derive).cast(spark_type(spec.type)) for spec in contract.derived_columns
+        }
+        self._originals = raw.withColumnsRenamed({name: as_sent(name) for name in self._rewrites})
+
+    @cached_property
+    def typed(self) -> DataFrame:
+        """Every row, with its declared columns typed, recased and derived."""
+        return self._originals.withColumns(self._rewrites).withColumns(self._derivations)
+
+    @cached_property
+    def valid(self) -> DataFrame:
+        """The rows that break no hard rule: all versions, repeats included."""
+        return valid_rows(self.typed, self.contract.hard_rules)
+
+    @property
+    def rejected(self) -> DataFrame:
+        """The other rows, as quarantine stores them."""
+        return rejected_rows(self.typed, self.contract.hard_rules)
+
+    @property
+    def judged(self) -> DataFrame:
+        """Every row with its quarantine reason, which is null for valid rows."""
+        return with_reason(self.typed, self.contract.hard_rules)
+
+    def arrival_order(self, *columns: str) -> list[str]:
+        """The columns that order a key's rows by arrival: load time, file, then the raw values left to right.
+
+        Given the `columns` of interest, the list ends where the rest could no longer change their values.
+        """
+        order = [*ARRIVAL_COLUMNS, *self._originals.columns]
+        order = [name for name in dict.fromkeys(order) if name not in self.contract.key]
+        if not columns:
+            return order
+        inputs = self._inputs(columns).difference(self.contract.key)
+        needed = {as_sent(name) if name in self._rewrites else name for name in inputs}
+        return order[: max((place + 1 for place, name in enumerate(order) if name in needed), default=1)]
+
+    def current(self, *columns: str, per: Sequence[str] = (), count_as: str | None = None) -> DataFrame:
+        """What silver holds once all rows are merged: each key's last valid row in arrival order.
+
+        With `per`, there is a last row for each value of those columns. `count_as` counts the valid rows behind each.
+        A key's rows are reduced inside each task before the shuffle, and only the winners are typed in full.
+
+        Naming the wanted `columns` saves reading and shuffling the others. Spark cannot prune them by itself, since
+        all of them take part in arrival order.
+        """
+        groups = [*self.contract.key, *per]
+        order = [name for name in self.arrival_order(*columns) if name not in groups]
+        latest = latest_per_key(self.valid.select(*map(quoted, groups + order)), groups, order, count_as)
+        rewrites = {
+            name: value for name, value in self._rewrites.items() if as_sent(name) in order and name not in groups
+        }
+        derivations = {name: value for name, value in self._derivations.items() if name in columns or not columns}
+        rows = latest.withColumns(rewrites).withColumns(derivations)
+        return rows.select(*map(quoted, columns)) if columns else rows
+
+    def _inputs(self, columns: Sequence[str]) -> set[str]:
+        """The given columns, and those that their derivations mention."""
+        formulas = " ".join(spec.derive.lower() for spec in self.contract.derived_columns if spec.name in columns)
+        return {*columns, *(name for name in self.typed.columns if name.lower() in formulas)}
 
 
 def conformed_types(raw_types: Mapping[str, str], contract: Contract) -> dict[str, str]:
-    """The columns and types that `conform` makes of the given raw ones."""
+    """The columns and types that conforming makes of the given raw ones."""
     rewritten = _rewritten(raw_types, contract)
     return {
         **raw_types,
-        **{name: spark_type(column.type) for name, column in rewritten.items()},
-        **{RAW_PREFIX + name: raw_types[name] for name in rewritten},
-        **{column.name: spark_type(column.type) for column in contract.derived_columns},
+        **{spec.name: spark_type(spec.type) for spec in [*rewritten, *contract.derived_columns]},
+        **{as_sent(spec.name): raw_types[spec.name] for spec in rewritten},
     }
 
 
+def business_columns(source_columns: Sequence[str], contract: Contract) -> list[str]:
+    """The columns that consumers of a silver table use: the source's, then the derived ones."""
+    return [*source_columns, *(spec.name for spec in contract.derived_columns)]
+
+
 def collapse(raw: DataFrame, contract: Contract) -> DataFrame:
     """Reduce each snapshot to one raw row per key, if the contract names aggregates for that."""
-    aggregates = {column.name: column.collapse for column in contract.columns if column.collapse}
+    aggregates = {spec.name: spec.collapse for spec in contract.columns if spec.collapse}
     if not aggregates:
         return raw
     groups = [*contract.key, "ingestion_ts"]
-    measures = {name: f"{aggregates.get(name, 'max')}({quoted(name)})" for name in raw.columns if name not in groups}
-    return raw.groupBy(*groups).agg(*named(**measures)).selectExpr(*map(quoted, raw.columns))
-
-
-def current_rows(
-    raw: DataFrame,
-    contract: Contract,
-    columns: Sequence[str] = (),
-    *,
-    per: Sequence[str] = (),
-    count_as: str | None = None,
-) -> DataFrame:
-    """What silver holds once all of `raw` is merged: each key's last valid row in arrival order, conformed.
-
-    With `per`, there is a last row for each value of those columns. `count_as` counts the valid rows behind each.
-    A key's rows are reduced inside each task before the shuffle, and only the winners are typed in full.
-
-    Naming the `columns` that are wanted saves reading and shuffling the others. Spark cannot prune them by itself, as
-    all take part in arrival order; but those to the right of the last wanted one cannot change the wanted values.
-    """
-    raw = collapse(raw, contract)
-    raw_types = dict(raw.dtypes)
-    groups = [*contract.key, *per]
-    rewritten = _rewritten(raw_types, contract)
-    ranking = [name for name in dict.fromkeys([*ARRIVAL_COLUMNS, *raw_types]) if name not in groups or name in rewritten]
-    if columns:
-        needed = _source_columns(columns, contract) - set(groups)
-        ranking = ranking[: max((ranking.index(name) + 1 for name in needed if name in ranking), default=1)]
-
-    last = struct_of(RAW_PREFIX + name if name in rewritten else name for name in ranking)
-    counts = {count_as: "count(*)"} if count_as else {}
-    valid = valid_rows(conform(raw, contract), contract.hard_rules)
-    latest = valid.groupBy(*map(quoted, groups)).agg(*named(_last=f"max({last})", **counts))
-
-    as_sent = {name: f"_last.{quoted(RAW_PREFIX + name if name in rewritten else name)}" for name in ranking}
-    rows = _conformed(latest, as_sent, raw_types, contract, ready=[*groups, *counts])
-    return rows.selectExpr(*map(quoted, columns)) if columns else rows
-
-
-def arrival_order(typed: DataFrame, source_columns: Sequence[str]) -> list[str]:
-    """The columns that order conformed rows by arrival: load time, file, then the raw values left to right."""
-    present = set(typed.columns)
-    as_sent = (RAW_PREFIX + name if RAW_PREFIX + name in present else name for name in source_columns)
-    return list(dict.fromkeys([*ARRIVAL_COLUMNS, *as_sent]))
-
-
-def business_columns(source_columns: Sequence[str], contract: Contract) -> list[str]:
-    """The columns that consumers of a silver table use: the source's, then the derived ones."""
-    return [*source_columns, *(column.name for column in contract.derived_columns)]
-
-
-def _conformed(
-    rows: DataFrame,
-    as_sent: Mapping[str, str],
-    raw_types: Mapping[str, str],
-    contract: Contract,
-    ready: Sequence[str] = (),
-) -> DataFrame:
-    """Conform the raw values that the expressions `as_sent` reach. The `ready` columns are conformed already."""
-    rewritten = _rewritten(raw_types, contract)
-    typed = {
-        name: _rewrite(rewritten[name], value, raw_types[name]) if name in rewritten else value
-        for name, value in as_sent.items()
-    }
-    typed |= {name: quoted(name) for name in ready}
-    in_source_order = {name: typed[name] for name in raw_types if name in typed}
-    originals = {RAW_PREFIX + name: as_sent[name] for name in rewritten if name in as_sent}
-    rows = rows.selectExpr(*(f"{sql} AS {quoted(name)}" for name, sql in (in_source_order | originals | typed).items()))
-    derived = [
-        f"CAST({column.derive} AS {spark_type(column.type)}) AS {quoted(column.name)}"
-        for column in contract.derived_columns
-        if _source_columns([column.name], contract) & raw_types.keys() <= typed.keys()
+    measures = [
+        F.call_function(aggregates.get(name, "max"), quoted(name)).alias(name)
+        for name in raw.columns
+        if name not in groups
     ]
-    return rows.selectExpr("*", *derived) if derived else rows
+    return raw.groupBy(*groups).agg(*measures).select(*map(quoted, raw.columns))
 
 
-def _rewritten(raw_types: Mapping[str, str], contract: Contract) -> dict[str, ColumnSpec]:
-    from_source = [column for column in contract.columns if not column.derive]
-    if missing := [column.name for column in from_source if column.name not in raw_types]:
+def _rewritten(raw_types: Mapping[str, str], contract: Contract) -> list[ColumnSpec]:
+    from_source = [spec for spec in contract.columns if not spec.derive]
+    if missing := [spec.name for spec in from_source if spec.name not in raw_types]:
         raise ValueError(f"{contract.asset} needs the source columns {missing}")
-    return {
-        column.name: column
-        for column in from_source
-        if column.case or raw_types[column.name] != spark_type(column.type)
-    }
+    return [spec for spec in from_source if spec.case or raw_types[spec.name] != spark_type(spec.type)]
 
 
-def _rewrite(column: ColumnSpec, value: str, raw_type: str) -> str:
-    if column.case:
-        return f"{CASE_FUNCTIONS[column.case]}({value})"
+def _rewrite(spec: ColumnSpec, raw_type: str) -> Column:
+    original = as_column(as_sent(spec.name))
+    if spec.case:
+        return CASE_FUNCTIONS[spec.case](original)
     if raw_type == "string":
-        return parse_as(value, column.type)
-    return f"try_cast({value} AS {spark_type(column.type)})"
-
-
-def _source_columns(columns: Sequence[str], contract: Contract) -> set[str]:
-    """The given columns, and the declared ones that their derivations mention."""
-    needed = {name.removeprefix(RAW_PREFIX) for name in columns}
-    for column in reversed(contract.derived_columns):
-        if column.name in needed:
-            needed |= {name for name in contract.column_names if re.search(re.escape(name), column.derive, re.IGNORECASE)}
-    return needed
+        return parse_as(original, spec.type)
+    return original.try_cast(spark_type(spec.type))

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Collection, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from assaylake.functions import csv_text
-from assaylake.functions.expressions import literal, named, quoted
 from assaylake.functions.parsing import MONEY, parse_as
 
 # The types that a column can be inferred to have, narrowest first, with how their cells are read.
@@ -16,8 +16,8 @@ _INFERRED_TYPES = {"int": "int", "decimal": MONEY, "timestamp": "timestamp"}
 
 def header_names(csv_files: DataFrame) -> DataFrame:
     """One row per file and named column of its header, with the column's `position` from zero."""
-    names = f"posexplode({csv_text.header('csv_text')}) AS (position, column_name)"
-    return csv_files.selectExpr("file_path", "landed_at", names).where("column_name IS NOT NULL")
+    names = F.posexplode(csv_text.header("csv_text")).alias("position", "column_name")
+    return csv_files.select("file_path", "landed_at", names).where(F.isnotnull("column_name"))
 
 
 def data_records(csv_files: DataFrame, columns: Mapping[str, str]) -> DataFrame:
@@ -26,61 +26,75 @@ def data_records(csv_files: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     A cell that is empty, or that the record or the header lacks, is null; surplus cells are dropped.
     `_record` is the record as written, and `_ragged` tells that it has more or fewer cells than the header.
     """
-    positions = ", ".join(f"array_position(_header, {literal(name)}) - 1" for name in columns)
-    located = csv_files.selectExpr("*", f"{csv_text.header('csv_text')} AS _header").selectExpr(
-        "*", f"CAST(array({positions}) AS array<int>) AS _positions", "size(_header) AS _width"
+    positions = F.array(*(F.array_position("_header", name) - 1 for name in columns)).cast("array<int>")
+    records = (
+        csv_files.withColumn("_header", csv_text.header("csv_text"))
+        .withColumns({"_positions": positions, "_width": F.size("_header")})
+        .select("*", F.posexplode(csv_text.records("csv_text")).alias("_number", "_record"))
+        .where(F.col("_number") > 0)
+        .withColumn("_cells", csv_text.cells(F.col("_record")))
+        .withColumn("_values", F.transform("_positions", lambda at: csv_text.cell_value(F.get("_cells", at))))
     )
-    records = located.selectExpr("*", f"posexplode({csv_text.records('csv_text')}) AS (_number, _record)")
-    split = records.where("_number > 0").selectExpr("*", f"{csv_text.cells('_record')} AS _cells")
-    values = (
-        f"{csv_text.cell_value(f'get(_cells, _positions[{index}])')} AS {quoted(column)}"
-        for index, column in enumerate(columns.values())
+    return records.select(
+        "file_path",
+        "landed_at",
+        *(F.get("_values", index).alias(column) for index, column in enumerate(columns.values())),
+        "_record",
+        (F.size("_cells") != F.col("_width")).alias("_ragged"),
     )
-    return split.selectExpr("file_path", "landed_at", *values, "_record", "size(_cells) != _width AS _ragged")
 
 
 def first_types(csv_files: DataFrame, names: Collection[str]) -> DataFrame:
     """The `found_type` of each of the named columns in the first file, by landing time and path, that fills it."""
-    typed = _column_values(csv_files, names).selectExpr("*", f"{_found_type()} AS found_type")
-    first = "min(if(found_type IS NULL, NULL, struct(landed_at, file_path, found_type))).found_type"
-    return typed.groupBy("column_name").agg(*named(found_type=first))
+    typed = _column_values(csv_files, names).withColumn("found_type", _found_type())
+    arrival = F.when(F.isnotnull("found_type"), F.struct("landed_at", "file_path"))
+    return typed.groupBy("column_name").agg(F.min_by("found_type", arrival).alias("found_type"))
 
 
-def type_breaks(csv_files: DataFrame, known_types: Mapping[str, str]) -> DataFrame:
+def type_breaks(csv_files: DataFrame, known_types: Mapping[str, str | None]) -> DataFrame:
     """One row per file and column with cells that cannot be read as the column's known type."""
-    breakable = {name: kind for name, kind in known_types.items() if kind in _INFERRED_TYPES}
-    entries = ", ".join(f"{literal(name)}, {literal(kind)}" for name, kind in breakable.items())
-    unreadable = " ".join(
-        f"WHEN '{kind}' THEN filter(values, cell -> {parse_as('cell', read_as)} IS NULL)"
-        for kind, read_as in _INFERRED_TYPES.items()
-    )
-    checked = (
-        _column_values(csv_files, breakable)
-        .selectExpr("*", f"CAST(map({entries}) AS map<string, string>)[column_name] AS known_type")
-        .selectExpr("*", f"explode(filter(array(CASE known_type {unreadable} END), bad -> size(bad) > 0)) AS bad")
-    )
-    return checked.select(
-        "file_path",
-        "column_name",
-        "known_type",
-        *named(found_type=_found_type(), bad_cells="CAST(size(bad) AS bigint)", example="array_min(bad)"),
+    names_of = {kind: [name for name in known_types if known_types[name] == kind] for kind in _INFERRED_TYPES}
+    known_type = F.coalesce(*(F.when(F.col("column_name").isin(names), kind) for kind, names in names_of.items()))
+    unreadable = F.coalesce(*(F.when(F.col("known_type") == kind, _unreadable(kind)) for kind in _INFERRED_TYPES))
+    # A filter on the number of bad cells would be pushed below the projection, and would read every cell again.
+    bad_cells_if_any = F.explode(F.filter(F.array(unreadable), lambda bad: F.size(bad) > 0))
+    return (
+        _column_values(csv_files, [name for names in names_of.values() for name in names])
+        .withColumn("known_type", known_type)
+        .withColumn("bad", bad_cells_if_any)
+        .select(
+            "file_path",
+            "column_name",
+            "known_type",
+            _found_type().alias("found_type"),
+            F.size("bad").cast("bigint").alias("bad_cells"),
+            F.array_min("bad").alias("example"),
+        )
     )
 
 
 def _column_values(csv_files: DataFrame, names: Collection[str]) -> DataFrame:
-    """The non-null cells of each file and named column. They stay in the file's own row, so nothing is shuffled."""
-    data = f"filter({csv_text.records('csv_text')}, (record, number) -> number > 0)"
-    tabled = csv_files.selectExpr("*", f"transform({data}, record -> {csv_text.cells('record')}) AS _table")
-    wanted = f"""filter(transform({csv_text.header("csv_text")}, (name, at) -> named_struct('name', name, 'at', at)),
-                        field -> field.name IN ({", ".join(map(literal, names)) or "NULL"}))"""
-    values = f"array_compact(transform(_table, cells -> {csv_text.cell_value('get(cells, field.at)')}))"
-    columns = f"inline(transform({wanted}, field -> named_struct('column_name', field.name, 'values', {values})))"
-    return tabled.selectExpr("file_path", "landed_at", columns)
-
-
-def _found_type() -> str:
-    readable = " ".join(
-        f"WHEN forall(values, cell -> {parse_as('cell', read_as)} IS NOT NULL) THEN '{kind}'"
-        for kind, read_as in _INFERRED_TYPES.items()
-    )
-    return f"CASE WHEN size(values) = 0 THEN NULL {readable} ELSE 'string' END"
+    """The non-null `values` of each file and named column. They stay in the file's own row, so nothing is shuffled."""
+    data = F.filter(csv_text.records("csv_text"), lambda _, number: number > 0)
+    fields = F.transform(csv_text.header("csv_text"), lambda name, at: F.struct(name.alias("name"), at.alias("at")))
+
+    def with_values(field: Column) -> Column:
+        cells = F.transform("_table", lambda record: csv_text.cell_value(F.get(record, field["at"])))
+        return F.struct(field["name"].alias("column_name"), F.array_compact(cells).alias("values"))
+
+    columns = F.transform(F.filter(fields, lambda field: field["name"].isin(list(names))), with_values)
+    tabled = csv_files.withColumn("_table", F.transform(data, csv_text.cells))
+    return tabled.select("file_path", "landed_at", F.inline(columns))
+
+
+def _unreadable(kind: str) -> Column:
+    return F.filter("values", lambda cell: F.isnull(parse_as(cell, _INFERRED_TYPES[kind])))
+
+
+def _all_readable(kind: str) -> Column:
+    return F.forall("values", lambda cell: F.isnotnull(parse_as(cell, _INFERRED_TYPES[kind])))
+
+
+def _found_type() -> Column:
+    narrowest = F.coalesce(*(F.when(_all_readable(kind), kind) for kind in _INFERRED_TYPES), F.lit("string"))
+    return F.when(F.size("values") > 0, narrowest)

@@ -5,8 +5,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from assaylake.functions.expressions import named, quoted, struct_of
+from assaylake.functions.columns import quoted
 
 
 def latest_per_key(
@@ -18,8 +19,8 @@ def latest_per_key(
     As an aggregate, this reduces a key's rows inside each task before the shuffle.
     `count_as` names an extra column for the number of rows that the key had.
     """
-    ranking = [name for name in dict.fromkeys([*order, *rows.columns]) if name not in keys]
-    counts = {count_as: "count(*)"} if count_as else {}
-    latest = rows.groupBy(*map(quoted, keys)).agg(*named(_last=f"max({struct_of(ranking)})", **counts))
+    ranking = [quoted(name) for name in dict.fromkeys([*order, *rows.columns]) if name not in keys]
+    groups = rows.groupBy(*map(quoted, keys)).agg(F.max(F.struct(*ranking)).alias("_last"), F.count("*").alias("_rows"))
     columns = [quoted(name) if name in keys else f"_last.{quoted(name)}" for name in rows.columns]
-    return latest.selectExpr(*columns, *map(quoted, counts))
+    counted = [F.col("_rows").alias(count_as)] if count_as else []
+    return groups.select(*columns, *counted)

@@ -8,8 +8,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from assaylake.functions.expressions import quoted
-
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, matched by column name; a column that a frame lacks is null there."""
@@ -21,8 +19,9 @@ def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "left") ->
 
     Nothing is forced: Spark broadcasts `table` if it is under the size threshold, and otherwise adaptive execution
     splits the oversized partitions of `rows`. It can only split them when both sides come straight from a shuffle,
-    which a freshly grouped `table` does not. Joining on the keys' hash as well gives each side its own shuffle.
+    which a freshly grouped `table` does not, and when no later step builds on the join's partitioning. Joining on the
+    keys' hash as well sees to both.
     """
-    key_hash = F.expr(f"xxhash64({', '.join(map(quoted, keys))})")
-    left, right = (frame.withColumn("_key_hash", key_hash) for frame in (rows, table))
+    key_hash = F.xxhash64(*keys)
+    left, right = rows.withColumn("_key_hash", key_hash), table.withColumn("_key_hash", key_hash)
     return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")

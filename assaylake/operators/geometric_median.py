@@ -17,8 +17,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from assaylake.functions.expressions import named
 from assaylake.operators.frames import lookup, union_all
 from assaylake.session import materialize
 
@@ -39,13 +39,13 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 def geometric_medians(points: DataFrame) -> DataFrame:
     """From finite points (`key`, `x`, `y`), each non-null key with its number of `points` and its centre `x`, `y`."""
     points = materialize(points.select("key", "x", "y"))
-    guesses = points.groupBy("key").agg(*named(x="percentile_approx(x, 0.5, 100)", y="percentile_approx(y, 0.5, 100)"))
+    guesses = points.groupBy("key").agg(*(F.percentile_approx(axis, 0.5, 100).alias(axis) for axis in ("x", "y")))
     schema = f"key {dict(points.dtypes)['key']}, points bigint, x double, y double, proven boolean"
     finished = []
     for _ in range(_MAX_PASSES):
         centres = materialize(_grid_cells(points, guesses).mapInArrow(_solve, schema))
         finished.append(centres.where("proven").drop("proven"))
-        guesses = centres.where("NOT proven")
+        guesses = centres.where(~F.col("proven"))
         if guesses.isEmpty():
             return union_all(finished)
     raise ArithmeticError(f"no centre was proven for key {guesses.first().key!r} in {_MAX_PASSES} passes")
@@ -53,21 +53,26 @@ def geometric_medians(points: DataFrame) -> DataFrame:
 
 def _grid_cells(points: DataFrame, guesses: DataFrame) -> DataFrame:
     """One row per key with its guess, and its occupied cells with coordinates relative to the guess."""
-    around = lookup(points, guesses.selectExpr("key", "x AS guess_x", "y AS guess_y"), "key", how="inner")
-    offsets = around.selectExpr("key", "guess_x", "guess_y", "x - guess_x AS dx", "y - guess_y AS dy")
-    cell = named(
-        ring=f"ceil(ln(greatest(hypot(dx, dy) / {_INNER_RADIUS}, 1)) / {math.log1p(_CELL_SIZE)})",
-        sector=f"floor(atan2(dy, dx) / {_CELL_SIZE})",
-    )
-    cells = offsets.groupBy("key", "guess_x", "guess_y", *cell).agg(
-        *named(n="count(*)", x="avg(dx)", y="avg(dy)", variance="var_pop(dx) + var_pop(dy)", reach="avg(hypot(dx, dy))")
+    guesses = guesses.select("key", F.col("x").alias("guess_x"), F.col("y").alias("guess_y"))
+    dx, dy = F.col("x") - F.col("guess_x"), F.col("y") - F.col("guess_y")
+    distance = F.hypot(dx, dy)
+    ring = F.ceil(F.ln(F.greatest(distance / _INNER_RADIUS, F.lit(1.0))) / math.log1p(_CELL_SIZE))
+    sector = F.floor(F.atan2(dy, dx) / _CELL_SIZE)
+    cells = (
+        lookup(points, guesses, "key", how="inner")
+        .groupBy("key", "guess_x", "guess_y", ring.alias("ring"), sector.alias("sector"))
+        .agg(
+            F.count("*").alias("n"),
+            F.avg(dx).alias("x"),
+            F.avg(dy).alias("y"),
+            (F.var_pop(dx) + F.var_pop(dy)).alias("variance"),
+            F.sum(distance).alias("distances"),
+        )
     )
     return cells.groupBy("key", "guess_x", "guess_y").agg(
-        *named(
-            points="sum(n)",
-            guess_cost="sum(n * reach) / sum(n)",
-            cells="sort_array(collect_list(struct(n, x, y, variance)))",
-        )
+        F.sum("n").alias("points"),
+        (F.sum("distances") / F.sum("n")).alias("guess_cost"),
+        F.sort_array(F.collect_list(F.struct("n", "x", "y", "variance"))).alias("cells"),
     )
 
 

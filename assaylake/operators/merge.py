@@ -10,89 +10,113 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from assaylake.functions.expressions import all_of, literal, quoted
+from assaylake.functions.columns import quoted
 from assaylake.session import cached
 from assaylake.sources.table import Table
 
 PERIOD = "insert_period"
 
 # A smaller table is rewritten whole, which takes less time than finding out which of its partitions change.
-SMALL_TABLE_BYTES = 16 * 2**20
+SMALL_TABLE_BYTES = 2**30
+
+_UNDATED = dt.date(1970, 1, 1)
 
 
 class RepeatedKeyError(ValueError):
     """A merge was given several rows for one key, so its result would depend on chance."""
 
 
+def stored(name: str) -> Column:
+    """In the conditions and updates of an upsert: a column of the table's row."""
+    return F.col(f"stored.{quoted(name)}")
+
+
+def incoming(name: str) -> Column:
+    """In the conditions and updates of an upsert: a column of the batch's row."""
+    return F.col(f"incoming.{quoted(name)}")
+
+
+def is_later(order: Sequence[str]) -> Column:
+    """The condition that the batch's row comes after the table's by the columns in `order`, null first."""
+    return F.struct(*map(incoming, order)) > F.struct(*map(stored, order))
+
+
 def upsert(
     table: Table,
-    incoming: DataFrame,
+    batch: DataFrame,
     keys: Sequence[str],
-    period: str,
+    period: Column,
     *,
-    update_if: str = "true",
-    updates: Mapping[str, str] | None = None,
+    update_if: Column | bool = True,
+    updates: Mapping[str, Column] | None = None,
     keys_are_unique: bool = False,
+    small_table_bytes: int = SMALL_TABLE_BYTES,
 ) -> None:
     """Insert the rows of new keys and update the others. The first rows create the table; no rows change nothing.
 
-    `period` is a date expression that places an inserted row. `update_if` and `updates` are SQL over `stored.*` and
-    `incoming.*`: where the condition holds, a stored row takes the given expressions, and the incoming values in all
-    other columns. Incoming columns that the table's schema lacks can be used there, but are not stored.
-    A null key never matches. Repeated incoming keys are refused; `keys_are_unique` saves that check.
+    `period` is the date that places an inserted row. Where `update_if` holds, a stored row takes the `updates`, and
+    the batch's values in all other columns. Both are built from `stored` and `incoming`; they may use columns of the
+    batch that the table's schema lacks, which are not stored.
+    A null key never matches. Repeated keys in the batch are refused; `keys_are_unique` saves that check.
     """
+    keys = list(keys)
     if not keys_are_unique:
-        _refuse_repeated_keys(incoming, keys)
-    incoming = incoming.selectExpr("*", f"coalesce({period}, DATE'1970-01-01') AS {PERIOD}")
-    size = table.size_up_to(SMALL_TABLE_BYTES)
-    if size == 0:
-        _write(table, incoming.selectExpr(*map(quoted, table.columns)) if table.schema else incoming)
-    elif size < SMALL_TABLE_BYTES:
-        _write(table, _merged(table.read(), incoming, keys, update_if, updates or {}))
-    else:
-        with cached(incoming):
-            stored = table.read()
-            if periods := _touched_periods(stored, incoming, keys):
-                touched = stored.where(f"{PERIOD} IN ({', '.join(map(literal, periods))})")
-                _write(table, _merged(touched, incoming, keys, update_if, updates or {}))
-
-
-def replace_all(table: Table, rows: DataFrame, period: str) -> None:
+        _refuse_repeated_keys(batch, keys)
+    batch = batch.withColumn(PERIOD, F.coalesce(period, F.lit(_UNDATED)))
+    if not table.exists():
+        _write(table, batch.select(*map(quoted, table.columns)) if table.schema else batch)
+        return
+
+    rows = table.read()
+    extra_columns = [name for name in batch.columns if name not in rows.columns]
+    batch = batch.select(*map(quoted, rows.columns + extra_columns))
+    outcome = _merged_row(F.lit(update_if), updates or {}, extra_columns)
+    if table.size_up_to(small_table_bytes) < small_table_bytes:
+        _write(table, _merge(rows, batch, keys, "full", outcome))
+        return
+
+    # Of the whole table, only the keys are read. Unlike a full join, these joins can broadcast a small batch.
+    with cached(batch), cached(rows.select(*keys, PERIOD).join(batch, keys, "left_semi")) as matches:
+        inserts = batch.join(matches, keys, "left_anti").drop(*extra_columns)
+        periods = [row[PERIOD] for row in matches.select(PERIOD).union(inserts.select(PERIOD)).distinct().collect()]
+        touched = rows.where(F.col(PERIOD).isin(periods))
+        _write(table, _merge(touched, batch, keys, "left", outcome).unionByName(inserts))
+
+
+def replace_all(table: Table, rows: DataFrame, period: Column) -> None:
     """Replace the whole content of a table that later upserts go on to change."""
-    table.overwrite(rows.selectExpr("*", f"{period} AS {PERIOD}").hint("rebalance", PERIOD), PERIOD)
+    placed = rows.withColumn(PERIOD, period).select(*map(quoted, table.columns))
+    table.overwrite(placed.hint("rebalance", PERIOD), PERIOD)
 
 
-def _refuse_repeated_keys(incoming: DataFrame, keys: Sequence[str]) -> None:
-    repeated = incoming.dropna(subset=list(keys)).groupBy(*keys).count().where("count > 1").first()
+def _refuse_repeated_keys(batch: DataFrame, keys: list[str]) -> None:
+    repeated = batch.dropna(subset=keys).groupBy(*keys).count().where(F.col("count") > 1).first()
     if repeated:
         raise RepeatedKeyError(f"a merge needs one row per key, but got {repeated.asDict()}")
 
 
-def _touched_periods(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> list[dt.date]:
-    """The partitions that hold or will hold the incoming keys. Of the stored table, only the keys are read."""
-    holding = stored.join(incoming, list(keys), "left_semi").select(PERIOD)
-    return [row[PERIOD] for row in holding.union(incoming.select(PERIOD)).distinct().collect()]
-
-
-def _merged(
-    stored: DataFrame, incoming: DataFrame, keys: Sequence[str], update_if: str, updates: Mapping[str, str]
-) -> DataFrame:
-    same_key = all_of(f"stored.{quoted(key)} = incoming.{quoted(key)}" for key in keys)
-    pairs = stored.alias("stored").join(incoming.alias("incoming"), F.expr(same_key), "full")
-    decided = pairs.withColumn("_update", F.expr(f"incoming.{PERIOD} IS NOT NULL AND ({update_if})"))
-    updates = {**updates, PERIOD: f"stored.{PERIOD}"}
-    return decided.selectExpr(
-        *(
-            f"""CASE WHEN stored.{PERIOD} IS NULL THEN incoming.{quoted(name)}
-                     WHEN _update THEN {updates.get(name, f"incoming.{quoted(name)}")}
-                     ELSE stored.{quoted(name)} END AS {quoted(name)}"""
-            for name in stored.columns
-        )
+def _merged_row(update_if: Column, updates: Mapping[str, Column], extra_columns: Sequence[str]) -> Column:
+    """The row to keep, given the structs `stored` and `incoming`, either of which may be null."""
+    inserted = F.col("incoming").dropFields(*map(quoted, extra_columns)) if extra_columns else F.col("incoming")
+    updated = inserted
+    for name, value in {**updates, PERIOD: stored(PERIOD)}.items():
+        updated = updated.withField(quoted(name), value)
+    return (
+        F.when(F.isnull("stored"), inserted)
+        .when(F.isnotnull("incoming") & update_if, updated)
+        .otherwise(F.col("stored"))
     )
 
 
+def _merge(rows: DataFrame, batch: DataFrame, keys: list[str], how: str, outcome: Column) -> DataFrame:
+    left = rows.select(*keys, F.struct("*").alias("stored"))
+    right = batch.select(*keys, F.struct("*").alias("incoming"))
+    return left.join(right, keys, how).select(outcome.alias("merged")).select("merged.*")
+
+
 def _write(table: Table, rows: DataFrame) -> None:
+    """Rebalancing gives each partition files of an even size, and splits a large partition over many tasks."""
     table.replace_partitions(rows.hint("rebalance", PERIOD), PERIOD)

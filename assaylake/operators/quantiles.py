@@ -3,34 +3,35 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from assaylake.functions.expressions import named
-from assaylake.operators.running import magnitude_block, with_earlier
+from assaylake.operators.running import magnitude_block, running_sum, with_earlier
 
 
 def value_counts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per group and distinct `value`, with its number of `copies`."""
-    return rows.groupBy(*keys, "value").agg(*named(copies="count(*)"))
+    return rows.groupBy(*keys, "value").agg(F.count("*").alias("copies"))
 
 
-def with_ranks(counts: DataFrame, keys: Sequence[str], **totals: str) -> DataFrame:
+def with_ranks(counts: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:
     """Add to counts of non-null values `below`, the number of smaller values in the group, and the group's size `n`.
 
     Group the result by `keys` and use the aggregates below. `totals` are further sums over the group.
     """
-    below = {"below": ("sum", "copies")}
+    below = {"below": running_sum("copies")}
     return with_earlier(counts, keys, ["value"], magnitude_block("value"), below, totals={"n": "copies", **totals})
 
 
-def value_at(position: str) -> str:
-    """Aggregate: the value at a position of the sorted group, counted from zero."""
-    return f"max(if(below <= {position}, value, NULL))"
+def value_at(position: Column) -> Column:
+    """Aggregate: the value at a position of the sorted group, counted from zero and rounded down."""
+    return F.max(F.when(F.col("below") <= position, F.col("value")))
 
 
-def percentile(share: float) -> str:
+def percentile(share: float) -> Column:
     """Aggregate: the value at position `share` * (n - 1), interpolated linearly between its neighbours."""
-    position = f"({share} * (n - 1))"
-    lower, upper = (f"CAST({value_at(f'{side}{position}')} AS double)" for side in ("floor", "ceil"))
-    return f"{lower} + CAST(max({position} - floor{position}) AS double) * ({upper} - {lower})"
+    position = (F.col("n") - 1) * Decimal(str(share))
+    lower, upper = value_at(position).cast("double"), value_at(F.ceil(position)).cast("double")
+    return lower + F.max(position % 1).cast("double") * (upper - lower)

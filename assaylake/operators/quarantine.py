@@ -4,32 +4,32 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from assaylake.contracts import HardRule
-from assaylake.functions.expressions import all_of, any_of, literal
-from assaylake.functions.times import UTC_NOW
+from assaylake.functions.columns import all_of, any_of, is_true, null
+from assaylake.functions.times import utc_now
 
 REASON = "quarantine_reason"
 REJECTED_AT = "quarantine_ts"
 
 
-def first_broken_rule(rules: Sequence[HardRule]) -> str:
+def first_broken_rule(rules: Sequence[HardRule]) -> Column:
     """The reason of the first rule whose condition is true, else null. A condition that is null breaks nothing."""
-    branches = " ".join(f"WHEN ({rule.condition}) THEN {literal(rule.reason)}" for rule in rules)
-    return f"CASE {branches} END" if rules else "CAST(NULL AS string)"
+    return F.coalesce(*(F.when(F.expr(rule.condition), rule.reason) for rule in rules), null("string"))
 
 
 def with_reason(typed: DataFrame, rules: Sequence[HardRule]) -> DataFrame:
-    return typed.selectExpr("*", f"{first_broken_rule(rules)} AS {REASON}")
+    return typed.withColumn(REASON, first_broken_rule(rules))
 
 
 def valid_rows(typed: DataFrame, rules: Sequence[HardRule]) -> DataFrame:
     """The rows that break no rule. Each rule is a filter of its own, so simple ones reach the scan."""
-    return typed.where(all_of(f"({rule.condition}) IS NOT TRUE" for rule in rules))
+    return typed.where(all_of(~is_true(F.expr(rule.condition)) for rule in rules))
 
 
 def rejected_rows(typed: DataFrame, rules: Sequence[HardRule]) -> DataFrame:
     """All other rows, repeats included, with the first rule they broke and the time of rejection."""
-    broken = typed.where(any_of(rule.condition for rule in rules))
-    return with_reason(broken, rules).selectExpr("*", f"{UTC_NOW} AS {REJECTED_AT}")
+    broken = typed.where(any_of(F.expr(rule.condition) for rule in rules))
+    return broken.withColumns({REASON: first_broken_rule(rules), REJECTED_AT: utc_now()})

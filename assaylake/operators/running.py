@@ -2,82 +2,102 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
 
-from assaylake.functions.expressions import named
+from assaylake.functions.columns import ColumnOrName
 
 LARGE_GROUP_ROWS = 10_000
 
-_EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
-# How the figure for earlier blocks combines with the figure for earlier rows of the same block.
-_COMBINE = {"sum": "coalesce({}, 0) + coalesce({}, 0)", "max": "greatest({}, {})", "min": "least({}, {})"}
+@dataclass(frozen=True)
+class Running:
+    """An aggregate of `value` whose results for two stretches of rows can be combined."""
+
+    value: ColumnOrName
+    aggregate: Callable[[ColumnOrName], Column]
+    combine: Callable[[Column, Column], Column]
+
+
+def running_sum(value: ColumnOrName) -> Running:
+    """0 without earlier rows."""
+    return Running(value, F.sum, lambda one, other: F.zeroifnull(one) + F.zeroifnull(other))
+
+
+def running_max(value: ColumnOrName) -> Running:
+    """Null without earlier values."""
+    return Running(value, F.max, F.greatest)
+
+
+def running_min(value: ColumnOrName) -> Running:
+    """Null without earlier values."""
+    return Running(value, F.min, F.least)
 
 
 def with_earlier(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    block: str | None,
-    figures: dict[str, tuple[str, str]],
+    block: Column | None,
+    figures: Mapping[str, Running],
     *,
-    totals: dict[str, str] | None = None,
+    totals: Mapping[str, ColumnOrName] | None = None,
     descending: bool = False,
 ) -> DataFrame:
-    """Add to each row aggregates over the rows of its group that come before it in `order`.
+    """Add to each row the `figures` over the rows of its group that come before it in `order`.
 
     A window would sort a whole group in one task. Here the expression `block`, which must rise and fall with
     `order`, cuts each group into stretches. The stretches are scanned in parallel, and only their one-row summaries
     meet in one place. Keys and blocks must not be null. Pass no block for groups that are known to be small.
 
-    `figures` maps each new column to ("sum" | "max" | "min", expression). Without earlier rows a sum is 0, and the
-    others are null. `totals` maps further new columns to expressions that are summed over the whole group.
+    `totals` maps further new columns to values that are summed over the whole group.
     """
     totals = totals or {}
-    group = f"PARTITION BY {', '.join(keys)}"
-
-    def earlier(partition: str, *by: str) -> str:
-        return f"{partition} ORDER BY {', '.join(f'{name} DESC' if descending else name for name in by)} {_EARLIER}"
-
-    def running(partition: str, carried: dict[str, str]) -> list[str]:
-        window = earlier(partition, *order)
-        return [
-            _COMBINE[function].format(carried.get(name, "NULL"), f"{function}({value}) OVER ({window})") + f" AS {name}"
-            for name, (function, value) in figures.items()
-        ]
-
+    group = Window.partitionBy(*keys)
     if block is None:
-        sums = (f"sum({value}) OVER ({group}) AS {name}" for name, value in totals.items())
-        return rows.selectExpr("*", *running(group, {}), *sums)
-
-    blocked = rows.selectExpr("*", f"{block} AS _block")
-    summaries = blocked.groupBy(*keys, "_block").agg(
-        *named(**{name: f"{function}({value})" for name, (function, value) in figures.items()}),
-        *named(**{name: f"sum({value})" for name, value in totals.items()}),
+        earlier = _earlier_rows(keys, order, descending)
+        running = {name: _over(figure, earlier, F.lit(None)) for name, figure in figures.items()}
+        return rows.withColumns(running | {name: F.sum(value).over(group) for name, value in totals.items()})
+
+    stretch = [*keys, "_block"]
+    blocked = rows.withColumn("_block", block)
+    summaries = blocked.groupBy(*stretch).agg(
+        *(figure.aggregate(figure.value).alias(name) for name, figure in figures.items()),
+        *(F.sum(value).alias(name) for name, value in totals.items()),
     )
-    carried = {name: f"_carried_{name}" for name in figures}
-    before_block = summaries.selectExpr(
-        *keys,
-        "_block",
-        *(f"{figures[name][0]}({name}) OVER ({earlier(group, '_block')}) AS {carried[name]}" for name in figures),
-        *(f"sum({name}) OVER ({group}) AS {name}" for name in totals),
+    earlier_blocks = _earlier_rows(keys, ["_block"], descending)
+    carried = summaries.select(
+        *stretch,
+        *(figure.aggregate(name).over(earlier_blocks).alias(name) for name, figure in figures.items()),
+        *(F.sum(name).over(group).alias(name) for name in totals),
     )
-    joined = blocked.join(before_block, [*keys, "_block"], "left")
-    return joined.selectExpr(*rows.columns, *running(f"{group}, _block", carried), *totals)
+    earlier = _earlier_rows(stretch, order, descending)
+    running = {name: _over(figure, earlier, F.col(name)) for name, figure in figures.items()}
+    return blocked.join(carried, stretch, "left").withColumns(running).drop("_block")
 
 
 def has_large_group(rows: DataFrame, key: str, limit: int = LARGE_GROUP_ROWS) -> bool:
     """Whether any non-null key has more than `limit` rows, so that cutting groups into blocks pays."""
-    return not rows.where(f"{key} IS NOT NULL").groupBy(key).count().where(f"count > {limit}").isEmpty()
+    return not rows.where(F.isnotnull(key)).groupBy(key).count().where(F.col("count") > limit).isEmpty()
 
 
-def magnitude_block(number: str) -> str:
+def magnitude_block(number: str) -> Column:
     """A `block` for numbers of unknown range: each spans about 3% of its values' size, and 3,000 cover 64 bits."""
-    return f"CAST(signum({number}) * 32 * log1p(abs(CAST({number} AS double))) AS int)"
+    return (F.signum(number) * 32 * F.log1p(F.abs(F.col(number).cast("double")))).cast("int")
 
 
-def hour_block(time: str) -> str:
+def hour_block(time: str) -> Column:
     """A `block` for times: the hours since 1970."""
-    return f"unix_date(to_date({time})) * 24 + hour({time})"
+    return F.unix_date(F.to_date(time)) * 24 + F.hour(time)
+
+
+def _earlier_rows(keys: Sequence[str], order: Sequence[str], descending: bool) -> WindowSpec:
+    ordered = Window.partitionBy(*keys).orderBy(*(map(F.desc, order) if descending else order))
+    return ordered.rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _over(figure: Running, window: WindowSpec, carried: Column) -> Column:
+    return figure.combine(carried, figure.aggregate(figure.value).over(window))

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from assaylake.functions.expressions import named, quoted
 from assaylake.session import materialize
 
 
@@ -14,15 +14,30 @@ def sample_per_stratum(rows: DataFrame, strata: Sequence[str], size: int, seed:
     """Draw `size` rows without replacement from each stratum, numbered by `sample_no`, and count its `stratum_rows`.
 
     Each row gets a random waiting time and the earliest are drawn. Times come from a hash of the content, so order and
-    partitioning do not matter. Identical rows must not share one time: for n of them, the first few of n independent
-    times are generated directly, as the gap before the k-th is exponential with rate n - k + 1 (Rényi, 1953).
+    partitioning do not matter. Spark applies the limit before the shuffle too, so only each task's earliest rows meet
+    in a stratum's window.
     """
-    content = f"to_json(struct({', '.join(map(quoted, rows.columns))}))"
-    uniform = f"(shiftrightunsigned(xxhash64({seed}, {content}, k), 11) + 1) / {2**53}D"
-    waits = f"""transform(sequence(1L, least(_copies, {size})),
-                          last -> aggregate(sequence(1L, last), 0D, (wait, k) -> wait - ln({uniform}) / (_copies - k + 1)))"""
-    distinct = materialize(rows.groupBy(*map(quoted, rows.columns)).agg(*named(_copies="count(*)")))
-    sizes = distinct.groupBy(*strata).agg(*named(stratum_rows="sum(_copies)"))
-    number = f"row_number() OVER (PARTITION BY {', '.join(strata)} ORDER BY _wait, {', '.join(map(quoted, rows.columns))})"
-    drawn = distinct.selectExpr("*", f"explode({waits}) AS _wait").selectExpr("*", f"{number} AS sample_no")
-    return drawn.where(f"sample_no <= {size}").drop("_copies", "_wait").join(sizes, list(strata))
+    distinct = materialize(rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies")))
+    sizes = distinct.groupBy(*strata).agg(F.sum("_copies").alias("stratum_rows"))
+    waits = _shortest_waits(F.col("_hash"), F.col("_copies"), size)
+    drawn = (
+        distinct.withColumn("_hash", F.xxhash64(F.lit(seed), F.to_json(F.struct(*rows.columns))))
+        .withColumn("_wait", F.explode(waits))
+        .withColumn("sample_no", F.row_number().over(Window.partitionBy(*strata).orderBy("_wait", *rows.columns)))
+        .where(F.col("sample_no") <= size)
+    )
+    return drawn.select(*rows.columns, "sample_no").join(sizes, list(strata))
+
+
+def _shortest_waits(row_hash: Column, copies: Column, count: int) -> Column:
+    """The `count` shortest of independent waiting times, one for each of a row's identical copies.
+
+    They are generated directly, as the gap before the k-th of n is exponential with rate n - k + 1 (Rényi, 1953).
+    """
+
+    def add_gap(wait: Column, k: Column) -> Column:
+        uniform = (F.shiftrightunsigned(F.xxhash64(row_hash, k), 11) + 1) / float(2**53)
+        return wait - F.ln(uniform) / (copies - k + 1)
+
+    places = F.sequence(F.lit(1), F.least(copies, F.lit(count)))
+    return F.transform(places, lambda place: F.aggregate(F.sequence(F.lit(1), place), F.lit(0.0), add_gap))

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from assaylake.functions.expressions import named, struct_of
+from assaylake.functions.columns import is_true, null
 from assaylake.functions.times import period_start
 from assaylake.operators.frames import union_all
 from assaylake.operators.merge import upsert
@@ -20,24 +21,25 @@ def versions(states: DataFrame, key: str, attributes: Sequence[str], current: Da
     `current` versions of a stored history, numbering goes on from them, states that are not newer are ignored, and
     only the versions that open or close are returned. A key has a row per snapshot, which bounds its window.
     """
-    timeline = f"PARTITION BY {key} ORDER BY valid_from"
-    values = struct_of(attributes)
-    rows = states.selectExpr(key, *attributes, "ingestion_ts AS valid_from", "CAST(NULL AS int) AS stored_no")
+    timeline = Window.partitionBy(key).orderBy("valid_from")
+    is_stored = F.isnotnull("stored_no")
+    rows = states.select(key, *attributes, F.col("ingestion_ts").alias("valid_from"), null("int").alias("stored_no"))
     if current is not None:
-        stored = current.selectExpr(key, *attributes, "valid_from", "version_no AS stored_no")
-        since = f"max(if(stored_no IS NULL, NULL, valid_from)) OVER (PARTITION BY {key})"
-        rows = union_all([stored, rows]).selectExpr("*", f"{since} AS stored_since")
-        rows = rows.where("stored_no IS NOT NULL OR stored_since IS NULL OR valid_from > stored_since")
-    changes = rows.selectExpr("*", f"lag({values}) OVER ({timeline}) AS before").where(f"NOT before <=> {values}")
-    numbered = changes.select(
-        "*",
-        *named(
-            version_no=f"CAST(sum(coalesce(stored_no, 1)) OVER ({timeline}) AS int)",
-            valid_to=f"lead(valid_from) OVER ({timeline})",
-        ),
+        stored = current.select(key, *attributes, "valid_from", F.col("version_no").alias("stored_no"))
+        stored_since = F.max(F.when(is_stored, F.col("valid_from"))).over(Window.partitionBy(key))
+        rows = union_all([stored, rows]).withColumn("is_old", is_true(F.col("valid_from") <= stored_since))
+        rows = rows.where(is_stored | ~F.col("is_old"))
+
+    values = F.struct(*attributes)
+    changes = rows.withColumn("before", F.lag(values).over(timeline)).where(~values.eqNullSafe(F.col("before")))
+    numbered = changes.withColumns(
+        {
+            "version_no": F.sum(F.coalesce("stored_no", F.lit(1))).over(timeline).cast("int"),
+            "valid_to": F.lead("valid_from").over(timeline),
+        }
     )
-    return numbered.where("stored_no IS NULL OR valid_to IS NOT NULL").selectExpr(
-        key, "version_no", *attributes, "valid_from", "valid_to", "valid_to IS NULL AS is_current"
+    return numbered.where(~is_stored | F.isnotnull("valid_to")).select(
+        key, "version_no", *attributes, "valid_from", "valid_to", F.isnull("valid_to").alias("is_current")
     )
 
 

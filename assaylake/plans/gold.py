@@ -1,4 +1,4 @@
-"""The gold job: rebuild the contracted marts from stored silver, and gate each."""
+"""The gold job: rebuild marts from stored silver, and gate each on its contract."""
 
 from __future__ import annotations
 
@@ -7,16 +7,19 @@ from functools import partial
 
 from assaylake.contracts import load_contract
 from assaylake.lakehouse import Lakehouse
-from assaylake.marts.catalog import CORE_MARTS, refresh_mart
+from assaylake.marts.catalog import CORE_MARTS, build_mart, refresh_mart
 from assaylake.plans.report import RunReport, run_chains
-from assaylake.quality.gate import run_gate
+from assaylake.quality.gate import publish_if_passes, run_gate
 from assaylake.quality.results import GateResult
 
 
-def run_gold(lake: Lakehouse, marts: Iterable[str] = CORE_MARTS) -> RunReport:
-    return run_chains(lake.spark, {f"gold.{name}": partial(_rebuild, lake, name) for name in marts})
+def run_gold(lake: Lakehouse, marts: Iterable[str] = CORE_MARTS, guarded: bool = False) -> RunReport:
+    """Overwrite and then gate the marts. If `guarded`, the gate comes first, and a blocked mart keeps its old rows."""
+    return run_chains(lake.spark, {f"gold.{name}": partial(_rebuild, lake, name, guarded) for name in marts})
 
 
-def _rebuild(lake: Lakehouse, name: str) -> GateResult:
+def _rebuild(lake: Lakehouse, name: str, guarded: bool) -> GateResult:
     contract = load_contract("gold", name, lake.contracts)
+    if guarded:
+        return publish_if_passes(build_mart(name, lake), contract, lake.table("gold", name), lake.results_table())
     return run_gate(refresh_mart(lake, name), contract, lake.results_table())

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from assaylake.functions.expressions import named
+from assaylake.functions.columns import total
 from assaylake.lakehouse import Lakehouse
 from assaylake.loading.exports import restore_delivery, restore_export
 from assaylake.loading.silver import SilverLoader
+from assaylake.marts.catalog import MARTS
 from assaylake.operators.frames import union_all
 from assaylake.plans.dimensions import run_dimensions
 from assaylake.plans.end_to_end import run_end_to_end
@@ -39,7 +41,7 @@ def run_streaming_events(spark: SparkSession, data_dir: str) -> DataFrame:
     archive = Archive(spark, data_dir)
     lake = Lakehouse.sized_for(archive, *EVENT_FEEDS)
 
-    def deliver_and_run(number: int, span: str) -> RunReport:
+    def deliver_and_run(number: int, span: Column) -> RunReport:
         concurrently(spark, lambda feed: restore_delivery(archive, lake, feed, number, span), EVENT_FEEDS)
         report = run_events(lake)
         report.raise_errors()
@@ -62,40 +64,59 @@ def run_batch_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_gold_aggregations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gold job on stored silver orders: what each written mart covers, and its verdict."""
-    archive = Archive(spark, data_dir)
-    lake = Lakehouse.sized_for(archive, ORDERS)
-    SilverLoader(lake, ORDERS).merge(archive.raw(ORDERS))
+    lake = _with_silver(Archive(spark, data_dir), [ORDERS])
     report = run_gold(lake)
     report.raise_errors()
 
     def coverage(mart: str, date: str, orders: str) -> DataFrame:
-        figures = named(
-            asset=f"'gold.{mart}'",
-            orders_counted=f"coalesce(sum({orders}), 0)",
-            first_date=f"to_date(min({date}))",
-            last_date=f"to_date(max({date}))",
+        rows = lake.table("gold", mart).read()
+        return rows.agg(
+            F.lit(f"gold.{mart}").alias("asset"),
+            total(orders).alias("orders_counted"),
+            F.to_date(F.min(date)).alias("first_date"),
+            F.to_date(F.max(date)).alias("last_date"),
         )
-        return lake.table("gold", mart).read().agg(*figures)
 
-    covered = coverage("daily_orders", "order_date", "order_count").union(
-        coverage("delivery_performance", "week_start", "delivered_orders")
-    )
-    columns = ["asset", "row_count", "orders_counted", "first_date", "last_date", *_VERDICT]
-    return covered.join(report.to_frame(spark), "asset").selectExpr(*columns)
+    daily = coverage("daily_orders", "order_date", "order_count")
+    weekly = coverage("delivery_performance", "week_start", "delivered_orders")
+    covered = daily.union(weekly).join(report.to_frame(spark), "asset")
+    return covered.select("asset", "row_count", "orders_counted", "first_date", "last_date", *_VERDICT)
+
+
+def run_guarded_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gold job for every mart, each published only if it passes its gate: its size, verdict and visibility."""
+    lake = _with_silver(Archive(spark, data_dir), SOURCES)
+    report = run_gold(lake, MARTS, guarded=True)
+    report.raise_errors()
+    published = [f"gold.{name}" for name in MARTS if lake.table("gold", name).exists()]
+    return report.to_frame(spark).withColumn("published", F.col("asset").isin(published))
+
+
+def _with_silver(archive: Archive, sources: Sequence[Source]) -> Lakehouse:
+    """A new lakehouse whose silver tables hold the archived rows of the sources."""
+    lake = Lakehouse.sized_for(archive, *sources)
+
+    def load(source: Source) -> None:
+        loader = SilverLoader(lake, source)
+        loader.merge(loader.conform(archive.raw(source)))
+
+    concurrently(archive.spark, load, sources)
+    return lake
 
 
 def _rows_per_layer(lake: Lakehouse, sources: Sequence[Source], report: RunReport) -> DataFrame:
     stored = union_all(
-        table.read().selectExpr(f"'{source.asset}' AS asset", f"'{layer}' AS layer")
+        table.read().select(F.lit(source.asset).alias("asset"), F.lit(layer).alias("layer"))
         for source in sources
         for layer, table in (("bronze", lake.bronze_table(source)), ("quarantine", lake.quarantine_table(source)))
     )
     counts = stored.groupBy("asset").agg(
-        *named(bronze_rows="count_if(layer = 'bronze')", quarantined_rows="count_if(layer = 'quarantine')")
+        F.count_if(F.col("layer") == "bronze").alias("bronze_rows"),
+        F.count_if(F.col("layer") == "quarantine").alias("quarantined_rows"),
     )
     return (
         report.to_frame(lake.spark)
         .join(counts, "asset", "left")
         .fillna(0, ["bronze_rows", "quarantined_rows"])
-        .selectExpr("asset", "bronze_rows", "quarantined_rows", "row_count AS silver_rows", *_VERDICT)
+        .select("asset", "bronze_rows", "quarantined_rows", F.col("row_count").alias("silver_rows"), *_VERDICT)
     )

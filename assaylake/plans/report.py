@@ -21,7 +21,7 @@ class JobFailed(Exception):
 
 @dataclass(frozen=True)
 class Outcome:
-    """The end of one table's chain: the verdict of its gate, an error on the way there, or neither if it was skipped."""
+    """The end of one table's chain: its gate's verdict, an error on the way there, or neither if it was skipped."""
 
     asset: str
     gate: GateResult | None = None

@@ -1,50 +1,58 @@
 """The kinds of check that a contract can use.
 
-A kind is a function from a check's arguments to one of three tests, stated in Spark SQL. To add one:
+A kind is a function from a check's arguments to one of three tests. To add one:
 
     @check_kind("non_blank")
     def non_blank(column):
-        return RowTest(passes=f"trim({column}) != ''", applies=f"{column} IS NOT NULL")
+        return RowTest(passes=F.trim(column) != "", applies=F.isnotnull(column))
 """
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import Any
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 from assaylake.contracts import Check, ContractError
-from assaylake.functions.expressions import all_of, any_of, literal, quoted
+from assaylake.functions.columns import all_of, any_of, as_column, constant, is_true
+
 
+def _every_row() -> Column:
+    return F.lit(True)
 
-@dataclass(frozen=True)
+
+@dataclass(frozen=True, eq=False)
 class RowTest:
     """Every row to which the test `applies` must pass it."""
 
-    passes: str
-    applies: str = "true"
+    passes: Column
+    applies: Column = field(default_factory=_every_row)
 
     @property
-    def fails(self) -> str:
-        return f"({self.applies}) AND ({self.passes}) IS NOT TRUE"
+    def fails(self) -> Column:
+        return self.applies & ~is_true(self.passes)
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class KeyTest:
     """No two rows to which the test `applies` may agree in all `columns`."""
 
     columns: tuple[str, ...]
-    applies: str = "true"
+    applies: Column = field(default_factory=_every_row)
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class FigureTest:
-    """The aggregate `figure` must exist and lie within inclusive bounds."""
+    """The aggregate `figure` must exist and lie within inclusive bounds. `applies` marks the rows that go into it."""
 
-    figure: str
+    figure: Column
     at_least: float | None = None
     at_most: float | None = None
-    applies: str = "true"
+    applies: Column = field(default_factory=_every_row)
 
     def accepts(self, figure: float | None) -> bool:
         if figure is None:
@@ -76,28 +84,20 @@ def build_test(check: Check) -> Test:
         raise ContractError(f"check {check.id!r} has wrong arguments: {error}") from None
 
 
-def _not_skipped(columns: Sequence[str], skip_nulls: str = "any") -> str:
-    """The rows left after skipping those in which `any` or `all` of the columns are null, or `never` skipping."""
-    present = [f"{quoted(column)} IS NOT NULL" for column in columns]
-    policies = {"any": all_of(present), "all": any_of(present), "never": "true"}
-    if skip_nulls not in policies:
-        raise ValueError(f"skip_nulls must be one of {list(policies)}")
-    return policies[skip_nulls]
-
-
 @check_kind("row_count")
-def row_count(at_least: int | None = None, at_most: int | None = None) -> Test:
-    return FigureTest("count(*)", at_least, at_most)
+def row_count(at_least: int | None = None, at_most: int | None = None) -> FigureTest:
+    return FigureTest(F.count("*"), at_least, at_most)
 
 
 @check_kind("mean")
-def mean(column: str, at_least: float | None = None, at_most: float | None = None) -> Test:
-    return FigureTest(f"avg({quoted(column)})", at_least, at_most, _not_skipped([column]))
+def mean(column: str, at_least: float | None = None, at_most: float | None = None) -> FigureTest:
+    return FigureTest(F.avg(as_column(column)), at_least, at_most, _not_skipped([column]))
 
 
-@check_kind("not_null")
-def not_null(column: str) -> Test:
-    return RowTest(f"{quoted(column)} IS NOT NULL")
+@check_kind("aggregate")
+def aggregate(figure: str, at_least: float | None = None, at_most: float | None = None) -> FigureTest:
+    """Any numeric aggregate, written in Spark SQL."""
+    return FigureTest(F.expr(figure), at_least, at_most)
 
 
 @check_kind("unique")
@@ -110,32 +110,48 @@ def compound_unique(column_list: Sequence[str], skip_nulls: str = "all") -> KeyT
     return KeyTest(tuple(column_list), _not_skipped(column_list, skip_nulls))
 
 
+@check_kind("not_null")
+def not_null(column: str) -> RowTest:
+    return RowTest(as_column(column).isNotNull())
+
+
 @check_kind("between")
-def between(column: str, at_least: Any = None, at_most: Any = None) -> Test:
-    bounds = {">=": at_least, "<=": at_most}
-    limits = [f"{quoted(column)} {sign} {literal(bound)}" for sign, bound in bounds.items() if bound is not None]
+def between(column: str, at_least: Any = None, at_most: Any = None) -> RowTest:
+    bounds = ((operator.ge, at_least), (operator.le, at_most))
+    limits = [compare(as_column(column), constant(bound)) for compare, bound in bounds if bound is not None]
     if not limits:
         raise ValueError("at_least or at_most is needed")
     return RowTest(all_of(limits), _not_skipped([column]))
 
 
 @check_kind("in_set")
-def in_set(column: str, values: Sequence[Any]) -> Test:
-    member = f"{quoted(column)} IN ({', '.join(map(literal, values))})" if values else "false"
-    return RowTest(member, _not_skipped([column]))
+def in_set(column: str, values: Sequence[Any]) -> RowTest:
+    return RowTest(as_column(column).isin([constant(value) for value in values]), _not_skipped([column]))
 
 
 @check_kind("matches")
-def matches(column: str, pattern: str) -> Test:
-    return RowTest(f"{quoted(column)} RLIKE {literal(pattern)}", _not_skipped([column]))
+def matches(column: str, pattern: str) -> RowTest:
+    """The Java regular expression must be found in the text; anchor it to match the whole."""
+    return RowTest(as_column(column).rlike(pattern), _not_skipped([column]))
 
 
 @check_kind("pair_order")
-def pair_order(column: str, above: str, or_equal: bool = False, skip_nulls: str = "any") -> Test:
-    sign = ">=" if or_equal else ">"
-    return RowTest(f"{quoted(column)} {sign} {quoted(above)}", _not_skipped([column, above], skip_nulls))
+def pair_order(column: str, above: str, or_equal: bool = False, skip_nulls: str = "any") -> RowTest:
+    compare = operator.ge if or_equal else operator.gt
+    return RowTest(compare(as_column(column), as_column(above)), _not_skipped([column, above], skip_nulls))
 
 
 @check_kind("condition")
-def condition(holds: str, where: str = "true") -> Test:
-    return RowTest(holds, where)
+def condition(holds: str, where: str = "true") -> RowTest:
+    """Any condition on a row, written in Spark SQL."""
+    return RowTest(F.expr(holds), F.expr(where))
+
+
+def _not_skipped(columns: Sequence[str], skip_nulls: str = "any") -> Column:
+    """The rows left after skipping those in which `any` or `all` of the columns are null, or `never` skipping."""
+    if skip_nulls == "never":
+        return _every_row()
+    if skip_nulls not in ("any", "all"):
+        raise ValueError("skip_nulls must be any, all or never")
+    present = [as_column(column).isNotNull() for column in columns]
+    return all_of(present) if skip_nulls == "any" else any_of(present)

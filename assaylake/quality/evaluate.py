@@ -9,15 +9,16 @@ from __future__ import annotations
 from fractions import Fraction
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import functions as F
 
 from assaylake.contracts import Check, Contract
-from assaylake.functions.expressions import any_of, literal, named, quoted, rows_of
+from assaylake.functions.columns import any_of, as_column, null, quoted, rows_of, total
 from assaylake.operators.frames import union_all
 from assaylake.quality.checks import FigureTest, KeyTest, RowTest, Test, build_test
 from assaylake.quality.results import CheckResult, GateResult
 
-_WHOLE_TABLE = None
+_ROW_COUNT = "_row_count"
 
 
 def evaluate(rows: DataFrame, contract: Contract) -> GateResult:
@@ -29,67 +30,88 @@ def evaluate(rows: DataFrame, contract: Contract) -> GateResult:
     except AnalysisException:
         errors = _misfits(rows, tests)
         measurements = _measurements(rows, {name: test for name, test in tests.items() if name not in errors})
-    measured = {row.check_id: row for row in measurements.collect()}
+    measured = {
+        name: figures for row in measurements.collect() for name, figures in row.asDict().items() if figures is not None
+    }
     results = (
         CheckResult(check, success=False, error=errors[check.id])
         if check.id in errors
         else _verdict(check, tests[check.id], measured[check.id])
         for check in contract.checks
     )
-    return GateResult(contract, measured[_WHOLE_TABLE].evaluated, tuple(results))
+    return GateResult(contract, measured[_ROW_COUNT], tuple(results))
 
 
 def key_figures(rows: DataFrame, test: KeyTest) -> DataFrame:
     """One row on how unique a key is. Every member of a repeated key counts as unexpected."""
-    sizes = rows.where(test.applies).groupBy(*map(quoted, test.columns)).agg(*named(_size="count(*)"))
+    sizes = rows.where(test.applies).groupBy(*map(quoted, test.columns)).agg(F.count("*").alias("_size"))
+    repeated = F.col("_size") > 1
     return sizes.agg(
-        *named(
-            evaluated="coalesce(sum(_size), 0)",
-            unexpected="coalesce(sum(_size) FILTER (WHERE _size > 1), 0)",
-            repeated_keys="count_if(_size > 1)",
-            largest_group="coalesce(max(_size), 0)",
-        )
+        total("_size").alias("evaluated"),
+        total("_size", where=repeated).alias("unexpected"),
+        F.count_if(repeated).alias("repeated_keys"),
+        F.zeroifnull(F.max("_size")).alias("largest_group"),
     )
 
 
 def failing_rows(rows: DataFrame, contract: Contract) -> DataFrame:
     """Each row once for every row test that it fails, with `check_id`, `severity` and the `bad_value` as text."""
-    findings = [
-        {
-            "check_id": literal(check.id),
-            "severity": literal(check.severity),
-            "bad_value": f"CAST({quoted(column) if (column := check.arguments.get('column')) else 'NULL'} AS string)",
+
+    def finding(check: Check, test: RowTest) -> dict[str, Column]:
+        column = check.arguments.get("column")
+        return {
+            "check_id": F.lit(check.id),
+            "severity": F.lit(check.severity),
+            "bad_value": as_column(column).cast("string") if column else null("string"),
             "_fails": test.fails,
         }
-        for check in contract.checks
-        if isinstance(test := build_test(check), RowTest)
-    ]
-    if not findings:
+
+    findings = [finding(check, test) for check, test in _row_tests(contract)]
+    suspects = rows.where(any_of(each["_fails"] for each in findings))
+    return suspects.select("*", rows_of(findings)).where("_fails").drop("_fails")
+
+
+def evaluate_segments(rows: DataFrame, contract: Contract, segment: str) -> DataFrame:
+    """The row tests of a contract for each value of the column `segment`, to find where failures come from."""
+
+    def figures(check: Check, test: RowTest) -> dict[str, Column]:
+        evaluated, unexpected = F.count_if(test.applies), F.count_if(test.fails)
+        return {
+            "check_id": F.lit(check.id),
+            "severity": F.lit(check.severity),
+            "evaluated": evaluated,
+            "unexpected": unexpected,
+            "success": _within_tolerance(check, evaluated, unexpected),
+        }
+
+    per_check = rows_of(figures(check, test) for check, test in _row_tests(contract))
+    return rows.groupBy(segment).agg(per_check)
+
+
+def _row_tests(contract: Contract) -> list[tuple[Check, RowTest]]:
+    tests = [(check, test) for check in contract.checks if isinstance(test := build_test(check), RowTest)]
+    if not tests:
         raise ValueError(f"{contract.asset} has no checks on single rows")
-    suspects = rows.where(any_of(finding["_fails"] for finding in findings))
-    return suspects.selectExpr("*", rows_of(findings)).where("_fails").drop("_fails")
+    return tests
 
 
 def _measurements(rows: DataFrame, tests: dict[str, Test]) -> DataFrame:
-    scanned = [_measurement(_WHOLE_TABLE, "count(*)")]
-    grouped = []
+    """A column of figures per test, in one row for the shared scan and one more for each key test."""
+    counters = [F.count("*").alias(_ROW_COUNT)]
+    key_rows = []
     for name, test in tests.items():
         if isinstance(test, KeyTest):
-            grouped.append(key_figures(rows, test).selectExpr(rows_of([_measurement(name, "evaluated", "unexpected")])))
-        elif isinstance(test, RowTest):
-            scanned.append(_measurement(name, f"count_if({test.applies})", unexpected=f"count_if({test.fails})"))
+            key_rows.append(key_figures(rows, test).select(F.struct("evaluated", "unexpected").alias(name)))
         else:
-            scanned.append(_measurement(name, f"count_if({test.applies})", observed=test.figure))
-    return union_all([rows.selectExpr(rows_of(scanned)), *grouped])
+            counters.append(_counters(test).alias(name))
+    return union_all([rows.agg(*counters), *key_rows])
 
 
-def _measurement(name: str | None, evaluated: str, unexpected: str = "NULL", observed: str = "NULL") -> dict[str, str]:
-    return {
-        "check_id": f"CAST({literal(name)} AS string)",
-        "evaluated": evaluated,
-        "unexpected": f"CAST({unexpected} AS bigint)",
-        "observed": f"CAST({observed} AS double)",
-    }
+def _counters(test: RowTest | FigureTest) -> Column:
+    evaluated = F.count_if(test.applies).alias("evaluated")
+    if isinstance(test, RowTest):
+        return F.struct(evaluated, F.count_if(test.fails).alias("unexpected"))
+    return F.struct(evaluated, test.figure.cast("double").alias("observed"))
 
 
 def _misfits(rows: DataFrame, tests: dict[str, Test]) -> dict[str, str]:
@@ -98,7 +120,7 @@ def _misfits(rows: DataFrame, tests: dict[str, Test]) -> dict[str, str]:
         try:
             _measurements(rows, {name: test})
         except AnalysisException as error:
-            errors[name] = str(error).partition("\n")[0]
+            errors[name] = str(error).strip().partition("\n")[0]
     return errors
 
 
@@ -107,6 +129,11 @@ def _verdict(check: Check, test: Test, measured: Row) -> CheckResult:
         figure = measured.observed
         observed = int(figure) if figure is not None and figure.is_integer() else figure
         return CheckResult(check, test.accepts(figure), measured.evaluated, observed=observed)
-    # Fractions keep the boundary exact: 99 of 100 rows meet a tolerance of 0.99.
-    enough = measured.evaluated - measured.unexpected >= Fraction(str(check.mostly)) * measured.evaluated
-    return CheckResult(check, enough, measured.evaluated, measured.unexpected)
+    success = _within_tolerance(check, measured.evaluated, measured.unexpected)
+    return CheckResult(check, success, measured.evaluated, measured.unexpected)
+
+
+def _within_tolerance(check: Check, evaluated: int | Column, unexpected: int | Column) -> bool | Column:
+    """Whole numbers keep the boundary exact: 99 of 100 rows meet a tolerance of 0.99."""
+    share = Fraction(str(check.mostly))
+    return (evaluated - unexpected) * share.denominator >= evaluated * share.numerator

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from assaylake.contracts import ColumnSpec, Contract
-from assaylake.functions.expressions import literal, named, quoted, rows_of
+from assaylake.contracts import Check, ColumnSpec, Contract
+from assaylake.functions.columns import as_column, constant, null, rows_of
 from assaylake.functions.parsing import spark_type
+from assaylake.functions.times import period_start
 from assaylake.operators.frames import lookup, union_all
 from assaylake.quality.checks import build_test, compound_unique
-from assaylake.quality.evaluate import key_figures
+from assaylake.quality.evaluate import evaluate_segments, key_figures
 from assaylake.session import concurrently, materialize
-from assaylake.sources.feeds import DIMENSIONS, SOURCES, Source
+from assaylake.sources.feeds import DIMENSIONS, EVENT_FEEDS, SOURCES, Source
 from assaylake.tables import Tables
 
 
@@ -21,35 +23,52 @@ def raw_key_uniqueness(tables: Tables) -> DataFrame:
     def figures(source: Source) -> DataFrame:
         rows = tables.raw(source)
         if source in DIMENSIONS:
-            rows = rows.where(f"ingestion_ts = {literal(rows.selectExpr('max(ingestion_ts)').first()[0])}")
+            latest = rows.select(F.max("ingestion_ts")).first()[0]
+            rows = rows.where(F.col("ingestion_ts") == constant(latest))
         measured = key_figures(rows, compound_unique(tables.contract(source).key))
-        return measured.selectExpr(f"'{source.raw_table}' AS table_name", "*", "unexpected = 0 AS success")
+        success = F.col("unexpected") == 0
+        return measured.select(F.lit(source.raw_table).alias("table_name"), "*", success.alias("success"))
 
     return union_all(concurrently(tables.spark, figures, SOURCES))
 
 
+def checks_by_load_month(tables: Tables) -> DataFrame:
+    """The row checks of each silver fact, for the rows of each load month on their own.
+
+    In a large table a tolerance hides a bad month, and a strict check does not say when the bad rows came.
+    """
+
+    def figures(feed: Source) -> DataFrame:
+        rows = tables.silver(feed).withColumn("load_month", period_start("ingestion_ts", "month"))
+        months = evaluate_segments(rows, tables.contract(feed), "load_month")
+        return months.select(F.lit(feed.asset).alias("asset"), "*")
+
+    return union_all(map(figures, EVENT_FEEDS))
+
+
 def undeclared_values(tables: Tables) -> DataFrame:
     """Each silver value that lies outside the set its contract declares: how often it occurs, and since when."""
-    values = union_all(
-        tables.silver(source, "ingestion_ts", check.arguments["column"]).select(
-            "ingestion_ts",
-            *named(
-                column_name=literal(check.arguments["column"]),
-                value=f"string({quoted(check.arguments['column'])})",
-                undeclared=build_test(check).fails,
-            ),
+
+    def counts_of(source: Source, check: Check) -> DataFrame:
+        """All declared values are counted together, under null."""
+        name = check.arguments["column"]
+        bad_value = F.when(build_test(check).fails, as_column(name).cast("string"))
+        return (
+            tables.silver(source, "ingestion_ts", name)
+            .groupBy(F.lit(name).alias("column_name"), bad_value.alias("bad_value"))
+            .agg(
+                F.count(as_column(name)).alias("row_count"),
+                F.min("ingestion_ts").alias("first_seen"),
+                F.max("ingestion_ts").alias("last_seen"),
+            )
         )
-        for source in SOURCES
-        for check in tables.contract(source).checks
-        if check.kind == "in_set"
-    )
-    counts = values.groupBy("column_name", *named(bad_value="if(undeclared, value, NULL)")).agg(
-        *named(row_count="count(value)", first_seen="min(ingestion_ts)", last_seen="max(ingestion_ts)")
-    )
-    counts = materialize(counts)
-    totals = counts.groupBy("column_name").agg(*named(value_rows="sum(row_count)"))
-    return lookup(counts.where("bad_value IS NOT NULL"), totals, "column_name").selectExpr(
-        "column_name", "bad_value", "row_count", "row_count / value_rows AS share", "first_seen", "last_seen"
+
+    checks = ((source, check) for source in SOURCES for check in tables.contract(source).checks)
+    counts = materialize(union_all(counts_of(source, check) for source, check in checks if check.kind == "in_set"))
+    totals = counts.groupBy("column_name").agg(F.sum("row_count").alias("value_rows"))
+    share = F.col("row_count") / F.col("value_rows")
+    return lookup(counts.where(F.isnotnull("bad_value")), totals, "column_name").select(
+        "column_name", "bad_value", "row_count", share.alias("share"), "first_seen", "last_seen"
     )
 
 
@@ -61,25 +80,31 @@ def schema_drift(rows: DataFrame, contract: Contract) -> DataFrame:
     declared = {column.name: column for column in contract.columns}
     found = dict(rows.dtypes)
 
-    def finding(spec: ColumnSpec | None, found_type: str | None, nulls: str) -> str:
-        if spec is None:
-            return "'undeclared'"
-        if found_type is None:
-            return "'missing'"
-        if spark_type(found_type) != spark_type(spec.type):
-            return "'type_mismatch'"
-        return "'ok'" if spec.nullable else f"if({nulls} > 0, 'null_violation', 'ok')"
-
-    def compared(name: str) -> dict[str, str]:
+    def compared(name: str) -> dict[str, Column]:
         spec = declared.get(name)
-        nulls = f"count_if({quoted(name)} IS NULL)" if name in found else "bigint(NULL)"
+        nulls = F.count_if(as_column(name).isNull()) if name in found else null("bigint")
         return {
-            "asset": literal(contract.asset),
-            "column_name": literal(name),
-            "declared": literal(spec is not None),
-            "nullable": f"boolean({literal(spec.nullable if spec else None)})",
+            "column_name": F.lit(name),
+            "nullable": F.lit(spec.nullable) if spec else null("boolean"),
             "null_rows": nulls,
-            "finding": finding(spec, found.get(name), nulls),
+            "finding": _finding(spec, found.get(name), nulls),
         }
 
-    return rows.selectExpr(rows_of(compared(name) for name in found | declared))
+    return rows.select(rows_of(compared(name) for name in found | declared)).select(
+        F.lit(contract.asset).alias("asset"),
+        "column_name",
+        F.isnotnull("nullable").alias("declared"),
+        "nullable",
+        "null_rows",
+        "finding",
+    )
+
+
+def _finding(spec: ColumnSpec | None, found_type: str | None, nulls: Column) -> Column:
+    if spec is None:
+        return F.lit("undeclared")
+    if found_type is None:
+        return F.lit("missing")
+    if spark_type(found_type) != spark_type(spec.type):
+        return F.lit("type_mismatch")
+    return F.lit("ok") if spec.nullable else F.when(nulls > 0, "null_violation").otherwise("ok")

@@ -14,7 +14,7 @@ from assaylake.quality.evaluate import evaluate
 from assaylake.quality.results import GateResult
 from assaylake.session import materialize
 from assaylake.sources.feeds import Source
-from assaylake.sources.literals import literal_rows
+from assaylake.sources.literals import empty_frame, literal_rows
 from assaylake.sources.table import Table
 from assaylake.tables import GATE_RUN_SCHEMA
 
@@ -44,7 +44,7 @@ def gate_stored_table(lake: Lakehouse, layer: str, name: str) -> GateResult:
     """Gate any table of the lakehouse on its contract file. A table that was never written counts as empty."""
     contract = load_contract(layer, name, lake.contracts)
     table = lake.table(layer, name)
-    rows = table.read() if table.exists() else literal_rows(lake.spark, [], contract.schema)
+    rows = table.read() if table.exists() else empty_frame(lake.spark, contract.schema)
     return run_gate(rows, contract, lake.results_table())
 
 
@@ -53,7 +53,7 @@ def publish_if_passes(rows: DataFrame, contract: Contract, target: Table, result
     candidate = materialize(rows)
     result = run_gate(candidate, contract, results)
     if not result.blocks:
-        target.overwrite(candidate)
+        target.swap(candidate)
     return result
 
 

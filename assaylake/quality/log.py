@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from assaylake.functions.expressions import named
+from assaylake.contracts import CRITICAL, WARNING
 
 _PAYLOAD_SCHEMA = """
     suite_name string,
@@ -23,24 +24,26 @@ def with_parsed_payload(runs: DataFrame) -> DataFrame:
     Spark would hand back the readable start of a payload that is cut off, and overlook text after its end. Each is
     therefore parsed inside an envelope whose last field is reached only through one whole JSON value.
     """
-    envelope = """'{"payloads": [' || payload || '], "whole": true}'"""
+    envelope = F.concat(F.lit('{"payloads": ['), "payload", F.lit('], "whole": true}'))
     schema = f"payloads array<struct<{_PAYLOAD_SCHEMA}>>, whole boolean"
-    opened = runs.selectExpr("*", f"from_json({envelope}, '{schema}', map('allowSingleQuotes', 'false')) AS _read")
-    return opened.selectExpr(*runs.columns, "if(_read.whole AND size(_read.payloads) = 1, _read.payloads[0], NULL) AS parsed")
+    is_valid = F.col("_opened.whole") & (F.size("_opened.payloads") == 1)
+    return (
+        runs.withColumn("_opened", F.from_json(envelope, schema, {"allowSingleQuotes": "false"}))
+        .withColumn("parsed", F.when(is_valid, F.get("_opened.payloads", 0)))
+        .drop("_opened")
+    )
 
 
 def logged_checks(runs: DataFrame) -> DataFrame:
     """One row per run and check, with the run's `run_ts` and `asset`. A payload that is not valid JSON gives none."""
-    checks = with_parsed_payload(runs).selectExpr("run_ts", "asset", "inline(parsed.results)")
+    checks = with_parsed_payload(runs).select("run_ts", "asset", F.inline("parsed.results"))
     return checks.select(
         "run_ts",
         "asset",
+        F.col("expectation_config.meta.id").alias("check_id"),
+        F.col("expectation_config.type").alias("check_type"),
+        F.when(F.col("expectation_config.meta.severity") == CRITICAL, CRITICAL).otherwise(WARNING).alias("severity"),
+        "expectation_config.kwargs",
         "success",
         "result.*",
-        *named(
-            check_id="expectation_config.meta.id",
-            check_type="expectation_config.type",
-            severity="if(expectation_config.meta.severity = 'critical', 'critical', 'warning')",
-            kwargs="expectation_config.kwargs",
-        ),
     )

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import datetime as dt
+from collections.abc import Collection
 from typing import Any
 
 import yaml
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import functions as F
 
 from assaylake.contracts import WARNING, Contract, parse_contract
 from assaylake.contracts.loader import FORMAT_VERSION
-from assaylake.functions.expressions import literal, named, ratio, rows_of
+from assaylake.functions.columns import aliased, ratio, total
 from assaylake.lakehouse import Lakehouse
 from assaylake.operators.frames import lookup, union_all
 from assaylake.operators.quantiles import percentile, value_at, value_counts, with_ranks
@@ -37,54 +39,56 @@ def column_profile(tables: Tables) -> DataFrame:
     """Counts, range, mean, spread and exact percentiles of each measure, all from one count per distinct value."""
     counts = _counts(tables, MEASURES)
     sizes = counts.groupBy("column_name").agg(
-        *named(row_count="sum(copies)", null_count="sum(if(value IS NULL, copies, 0))", distinct_count="count(value)")
+        total("copies").alias("row_count"),
+        total("copies", where=F.isnull("value")).alias("null_count"),
+        F.count("value").alias("distinct_count"),
     )
-    mean = ratio("total", "n")
+    value, copies, mean = F.col("value"), F.col("copies"), ratio("value_sum", "n")
+    variance = ratio(F.sum(copies * F.pow(value - mean, 2)), F.max("n") - 1)
     statistics = (
-        with_ranks(counts.where("value IS NOT NULL"), ["column_name"], total="value * copies")
+        with_ranks(counts.where(value.isNotNull()), ["column_name"], value_sum=value * copies)
         .groupBy("column_name")
         .agg(
-            *named(
-                min_value="double(min(value))",
-                max_value="double(max(value))",
-                mean_value=f"max({mean})",
-                stddev_value=f"sqrt({ratio(f'sum(copies * pow(value - {mean}, 2))', 'max(n) - 1')})",
-                median_value=percentile(0.5),
-                p99_value=percentile(0.99),
-            )
+            F.min(value).cast("double").alias("min_value"),
+            F.max(value).cast("double").alias("max_value"),
+            F.max(mean).alias("mean_value"),
+            F.sqrt(variance).alias("stddev_value"),
+            percentile(0.5).alias("median_value"),
+            percentile(0.99).alias("p99_value"),
         )
     )
     return sizes.join(statistics, "column_name", "left")
 
 
-def learn_bounds(tables: Tables, train_before: str) -> DataFrame:
+def learn_bounds(tables: Tables, train_before: dt.date) -> DataFrame:
     """Bounds for each fact measure from the rows loaded before a date, and how the rows loaded since then fare."""
-    counts = _counts(tables, EVENT_FEEDS, trains=f"to_date(ingestion_ts) < date({literal(train_before)})")
-    tail = f"n div {TAIL_ONE_IN}"
+    counts = _counts(tables, EVENT_FEEDS, is_older=F.to_date("ingestion_ts") < train_before)
+    trains = F.col("is_older") & F.isnotnull("value")
+    tests = ~F.col("is_older") & F.isnotnull("value")
+    tail = F.floor(F.col("n") / TAIL_ONE_IN)
     bounds = (
-        with_ranks(counts.where("trains AND value IS NOT NULL"), ["column_name"])
+        with_ranks(counts.where(trains), ["column_name"])
         .groupBy("column_name")
-        .agg(*named(lower_bound=value_at(tail), upper_bound=value_at(f"n - 1 - {tail}")))
+        .agg(value_at(tail).alias("lower_bound"), value_at(F.col("n") - 1 - tail).alias("upper_bound"))
     )
+    outside = ~F.col("value").between(F.col("lower_bound"), F.col("upper_bound"))
     tested = (
         lookup(counts, bounds, "column_name")
         .groupBy("column_name")
         .agg(
-            *named(
-                train_values="sum(if(trains AND value IS NOT NULL, copies, 0))",
-                lower_bound="max(lower_bound)",
-                upper_bound="max(upper_bound)",
-                test_values="sum(if(NOT trains AND value IS NOT NULL, copies, 0))",
-                unexpected="sum(if(NOT trains AND value NOT BETWEEN lower_bound AND upper_bound, copies, 0))",
-            )
+            total("copies", where=trains).alias("train_values"),
+            F.max("lower_bound").alias("lower_bound"),
+            F.max("upper_bound").alias("upper_bound"),
+            total("copies", where=tests).alias("test_values"),
+            total("copies", where=tests & outside).alias("unexpected"),
         )
     )
-    return tested.selectExpr("*", f"unexpected * 100 <= test_values * {TOLERATED_PERCENT} AS holds")
+    return tested.withColumn("holds", F.col("unexpected") * 100 <= F.col("test_values") * TOLERATED_PERCENT)
 
 
 def propose_contracts(lake: Lakehouse, bounds: DataFrame) -> None:
     """Store learned bounds, a row per measure, as one contract per table, apart from the contracts in force."""
-    learned = {row.column_name: row for row in bounds.where("lower_bound IS NOT NULL").collect()}
+    learned = {row.column_name: row for row in bounds.where(F.isnotnull("lower_bound")).collect()}
     for feed in EVENT_FEEDS:
         contract = lake.contract(feed)
         document = {
@@ -121,16 +125,15 @@ def _range_check(learned: Row) -> dict[str, Any]:
     }
 
 
-def _counts(tables: Tables, sources: Iterable[Source], **split: str) -> DataFrame:
+def _counts(tables: Tables, sources: Collection[Source], **split: Column) -> DataFrame:
     """The copies of each value of each measure. A row with no copies keeps the measures of empty tables in sight."""
-    names = [name for source in sources for name in MEASURES[source]]
-    values = union_all(
-        tables.silver(source, "ingestion_ts", *MEASURES[source]).selectExpr(
-            rows_of({"column_name": f"'{name}'", "value": f"CAST({name} AS decimal(12,2))"} for name in MEASURES[source]),
-            *(f"{sql} AS {name}" for name, sql in split.items()),
-        )
-        for source in sources
-    )
-    placeholders = ({"column_name": name, "copies": 0} for name in names)
-    every_measure = literal_rows(tables.spark, placeholders, "column_name string, copies bigint")
-    return materialize(union_all([value_counts(values, ["column_name", *split]), every_measure]))
+
+    def values(source: Source) -> DataFrame:
+        numbers = [F.col(name).cast("decimal(12,2)") for name in MEASURES[source]]
+        rows = tables.silver(source, "ingestion_ts", *MEASURES[source]).select(*numbers, *aliased(split))
+        return rows.unpivot(list(split), MEASURES[source], "column_name", "value")
+
+    names = ({"column_name": name} for source in sources for name in MEASURES[source])
+    every_measure = literal_rows(tables.spark, names, "column_name string")
+    counts = value_counts(union_all(map(values, sources)), ["column_name", *split])
+    return materialize(union_all([counts, every_measure]))

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from assaylake.functions.expressions import money, named
+from assaylake.functions.columns import aliased, all_of, money, total
 from assaylake.functions.times import period_start
 from assaylake.lakehouse import Lakehouse
-from assaylake.operators.conform import current_rows
 from assaylake.operators.frames import union_all
 from assaylake.operators.merge import PERIOD, upsert
 from assaylake.quality.checks import build_test
+from assaylake.session import materialize
 from assaylake.sources.feeds import PAYMENTS
 from assaylake.sources.table import Table
 from assaylake.tables import Tables
@@ -35,38 +36,48 @@ def monthly_outcomes(tables: Tables) -> DataFrame:
     Silver is not rebuilt for each month. A payment's last version in a month contributes the difference from its
     version before, and a running sum over the months gives each month's state.
     """
-    contract = tables.contract(PAYMENTS)
-    checks = {check.id: check for check in contract.checks}
-    raw = tables.raw(PAYMENTS).selectExpr("*", f"{period_start('ingestion_ts', 'month')} AS run_month")
-    figures = {
-        "silver_rows": "1",
-        **{name: f"int({build_test(checks[check]).fails})" for name, check in _GUARDS.items()},
-        "total": "payment_value",
-    }
-    versions = current_rows(raw, contract, per=["run_month"]).select(*contract.key, "run_month", *named(**figures))
-    history = f"PARTITION BY {', '.join(contract.key)} ORDER BY run_month"
-    changes = versions.selectExpr(
-        "run_month", *(f"{name} - coalesce(lag({name}) OVER ({history}), 0) AS {name}" for name in figures)
-    )
-    states = (
-        union_all([changes, raw.select("run_month")])
-        .groupBy("run_month")
-        .agg(*named(**{name: f"coalesce(sum({name}), 0)" for name in figures}))
-        .selectExpr("run_month", *(f"sum({name}) OVER (ORDER BY run_month) AS {name}" for name in figures))
-        .selectExpr("*", f"{' + '.join(_GUARDS)} = 0 AS published")
-    )
+    # One row per month, so the calendar bounds this window.
+    so_far = Window.orderBy("run_month")
+    changes = _monthly_changes(tables)
+    states = changes.withColumns({name: F.sum(name).over(so_far) for name in changes.columns if name != "run_month"})
+    published = all_of(F.col(name) == 0 for name in _GUARDS)
 
-    def last_published(value: str) -> str:
-        return f"last(if(published, {value}, NULL)) IGNORE NULLS OVER (ORDER BY run_month)"
+    def last_published(value: Column) -> Column:
+        return F.last(F.when(published, value), ignorenulls=True).over(so_far)
 
-    visible = named(visible_month=last_published("run_month"), visible_total=last_published(money("total")))
-    return states.select("*", *visible).drop("total")
+    return states.select(
+        "run_month",
+        "silver_rows",
+        *_GUARDS,
+        published.alias("published"),
+        last_published(F.col("run_month")).alias("visible_month"),
+        last_published(money("total")).alias("visible_total"),
+    )
 
 
 def publish_total(lake: Lakehouse, outcomes: DataFrame) -> None:
-    """Record the outcomes of one or more months, then publish the last that passed. If none did, nothing changes."""
+    """Record the outcomes of one or more months. Unless all are blocked, publish the last passing month."""
+    outcomes = materialize(outcomes)
     log = publication_log(lake)
     upsert(log, outcomes, ["run_month"], period_start("run_month", "year"), keys_are_unique=True)
-    target = published_total(lake)
-    last_passed = log.read().where("published").orderBy("run_month", ascending=False).limit(1)
-    target.swap(last_passed.selectExpr("run_month", "visible_total AS total").subtract(target.read()))
+    if outcomes.where("published").isEmpty():
+        return
+    last_passed = log.read().where("published").orderBy(F.desc("run_month")).limit(1)
+    published_total(lake).swap(last_passed.select("run_month", F.col("visible_total").alias("total")))
+
+
+def _monthly_changes(tables: Tables) -> DataFrame:
+    """For each month with loads, what it adds to the rows, the bad rows and the total of silver payments."""
+    contract = tables.contract(PAYMENTS)
+    checks = {check.id: check for check in contract.checks}
+    figures = {
+        "silver_rows": F.lit(1),
+        **{name: build_test(checks[check]).fails.cast("int") for name, check in _GUARDS.items()},
+        "total": F.col("payment_value"),
+    }
+    raw = tables.raw(PAYMENTS).withColumn("run_month", period_start("ingestion_ts", "month"))
+    versions = tables.conformed(PAYMENTS, raw).current(per=["run_month"]).withColumns(figures)
+    history = Window.partitionBy(*contract.key).orderBy("run_month")
+    differences = {name: F.col(name) - F.zeroifnull(F.lag(name).over(history)) for name in figures}
+    changes = union_all([versions.select("run_month", *aliased(differences)), raw.select("run_month")])
+    return changes.groupBy("run_month").agg(*(total(name).alias(name) for name in figures))

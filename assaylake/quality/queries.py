@@ -5,15 +5,17 @@ A gate's result has one row per check, whatever the verdict, and is read back fr
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from assaylake.contracts import BUNDLED_CONTRACTS, Contract, list_contracts, read_contract
+from assaylake.contracts import BUNDLED_CONTRACTS, load_contract, read_contract
 from assaylake.lakehouse import Lakehouse
-from assaylake.marts.catalog import refresh_mart
-from assaylake.operators.conform import business_columns, current_rows
+from assaylake.marts.catalog import CORE_MARTS, refresh_mart
+from assaylake.operators.conform import business_columns
 from assaylake.operators.frames import union_all
 from assaylake.operators.merge import PERIOD
 from assaylake.quality import findings, measures, publishing, trends
@@ -24,7 +26,7 @@ from assaylake.session import concurrently, materialize
 from assaylake.sources.feeds import DIMENSIONS, EVENT_FEEDS, ITEMS, ORDERS, PAYMENTS, REVIEWS, Source
 from assaylake.tables import Archive
 
-MID_2024 = "2024-07-01"
+MID_2024 = dt.date(2024, 7, 1)
 
 
 def gate_fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,13 +55,13 @@ def gate_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gate_gold_marts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build and gate every mart that has a contract in the gold layer."""
+    """Build the daily orders and delivery performance marts, and gate each on its aggregate invariants."""
     archive, lake = Archive(spark, data_dir), Lakehouse.scratch(spark)
 
-    def gate(contract: Contract) -> None:
-        run_gate(refresh_mart(lake, contract.table, archive), contract, lake.results_table())
+    def gate(mart: str) -> None:
+        run_gate(refresh_mart(lake, mart, archive), load_contract("gold", mart), lake.results_table())
 
-    concurrently(spark, gate, list_contracts("gold"))
+    concurrently(spark, gate, CORE_MARTS)
     return _verdicts(lake)
 
 
@@ -72,14 +74,14 @@ def gate_new_table_contract(
     return _verdicts(lake).drop("asset")
 
 
-def gate_results_log(spark: SparkSession, data_dir: str, first_run_on: str = MID_2024) -> DataFrame:
+def gate_results_log(spark: SparkSession, data_dir: str, first_run_on: dt.date = MID_2024) -> DataFrame:
     """The results log after gating the four facts twice: as they stood before a date, and as they stand now."""
     archive, lake = Archive(spark, data_dir), Lakehouse.scratch(spark)
 
     def gate_twice(feed: Source) -> None:
-        contract, raw = archive.contract(feed), archive.raw(feed)
-        for rows in (raw.where(f"to_date(ingestion_ts) < DATE'{first_run_on}'"), raw):
-            run_gate(current_rows(rows, contract), contract, lake.results_table())
+        raw = archive.raw(feed)
+        for rows in (raw.where(F.to_date("ingestion_ts") < first_run_on), raw):
+            run_gate(archive.conformed(feed, rows).current(), archive.contract(feed), lake.results_table())
 
     concurrently(spark, gate_twice, EVENT_FEEDS)
     return trends.run_summaries(lake.gate_runs())
@@ -93,9 +95,14 @@ def gate_bronze_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def gate_failing_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every silver item behind the item gate's unexpected counts, once per check that it fails."""
     archive = Archive(spark, data_dir)
-    return failing_rows(archive.silver(ITEMS), archive.contract(ITEMS)).selectExpr(
-        "check_id", "order_id", "order_item_id", "severity", "CAST(bad_value AS decimal(12,2)) AS bad_value"
-    )
+    failures = failing_rows(archive.silver(ITEMS), archive.contract(ITEMS))
+    bad_value = F.col("bad_value").cast("decimal(12,2)")
+    return failures.select("check_id", "order_id", "order_item_id", "severity", bad_value)
+
+
+def gate_by_load_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The row checks of the four silver facts for each load month, to see when bad rows came."""
+    return findings.checks_by_load_month(Archive(spark, data_dir))
 
 
 def gate_unexpected_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,7 +133,7 @@ def silver_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return measures.column_profile(Archive(spark, data_dir))
 
 
-def learn_check_bounds(spark: SparkSession, data_dir: str, train_before: str = MID_2024) -> DataFrame:
+def learn_check_bounds(spark: SparkSession, data_dir: str, train_before: dt.date = MID_2024) -> DataFrame:
     """Range checks learned from older rows and tested on newer ones. They are also stored as proposed contracts."""
     bounds = materialize(measures.learn_bounds(Archive(spark, data_dir), train_before))
     measures.propose_contracts(Lakehouse.scratch(spark), bounds)
@@ -164,6 +171,8 @@ def _gate_silver(archive: Archive, sources: Sequence[Source]) -> DataFrame:
 
 
 def _verdicts(lake: Lakehouse) -> DataFrame:
-    return logged_checks(lake.gate_runs()).selectExpr(
-        "asset", "check_id", "severity", "element_count AS evaluated", "unexpected_count AS unexpected", "success"
+    return (
+        logged_checks(lake.gate_runs())
+        .withColumnsRenamed({"element_count": "evaluated", "unexpected_count": "unexpected"})
+        .select("asset", "check_id", "severity", "evaluated", "unexpected", "success")
     )

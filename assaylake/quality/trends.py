@@ -2,106 +2,111 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from assaylake.functions.expressions import literal, named
 from assaylake.functions.times import period_start, seconds_between
-from assaylake.operators.running import with_earlier
+from assaylake.operators.running import running_min, running_sum, with_earlier
 from assaylake.quality.log import logged_checks, with_parsed_payload
 from assaylake.quality.results import TABLE_LEVEL
 
 
 def run_summaries(runs: DataFrame) -> DataFrame:
     """Each run, numbered per asset, with its verdict and the ids of the checks that its payload lists as failed."""
-    numbered = with_earlier(runs, ["asset"], ["run_ts"], "to_date(run_ts)", {"earlier_runs": ("sum", "1")})
-    failed = "transform(filter(parsed.results, result -> NOT result.success), result -> result.expectation_config.meta.id)"
-    return with_parsed_payload(numbered).selectExpr(
-        "CAST(earlier_runs + 1 AS int) AS run_no",
+    numbered = with_earlier(runs, ["asset"], ["run_ts"], F.to_date("run_ts"), {"earlier_runs": running_sum(F.lit(1))})
+    failures = F.filter("parsed.results", lambda result: ~result["success"])
+    failed_ids = F.transform(failures, lambda result: result["expectation_config"]["meta"]["id"])
+    return with_parsed_payload(numbered).select(
+        (F.col("earlier_runs") + 1).cast("int").alias("run_no"),
         "asset",
         "overall_success",
         "n_critical_failed",
         "n_warning_failed",
-        "n_critical_failed > 0 AS blocks",
+        (F.col("n_critical_failed") > 0).alias("blocks"),
         "parsed.suite_name",
-        f"array_join(array_sort({failed}), ',') AS failed_checks",
+        F.array_join(F.array_sort(failed_ids), ",").alias("failed_checks"),
     )
 
 
 def failure_records(runs: DataFrame) -> DataFrame:
     """One row per failed check, with the column it concerns and its most telling figure."""
-    columns = ["nullif(kwargs.column, '')", "nullif(array_join(kwargs.column_list, ','), '')", literal(TABLE_LEVEL)]
-    figures = [
-        "nullif(observed_value, '0')",
-        "string(nullif(unexpected_count, 0))",
-        "string(nullif(element_count, 0))",
-        "nullif(exception_info, '')",
-    ]
+    empty, zero = F.lit(""), F.lit(0)
+    column_name = F.coalesce(
+        F.nullif("kwargs.column", empty),
+        F.nullif(F.array_join("kwargs.column_list", ","), empty),
+        F.lit(TABLE_LEVEL),
+    )
+    diagnostic = F.coalesce(
+        F.nullif("observed_value", F.lit("0")),
+        F.nullif("unexpected_count", zero).cast("string"),
+        F.nullif("element_count", zero).cast("string"),
+        F.nullif("exception_info", empty),
+    )
+    # Most runs have no failed check, and this spares shuffling and parsing their payloads.
+    suspects = runs.where(F.col("payload").contains("false")).distinct()
     return (
-        logged_checks(runs.where("contains(payload, 'false')").distinct())
-        .where("NOT success")
-        .select(
-            "run_ts",
-            "asset",
-            "check_id",
-            "check_type",
-            "severity",
-            *named(column_name=f"coalesce({', '.join(columns)})", diagnostic=f"coalesce({', '.join(figures)})"),
-        )
+        logged_checks(suspects)
+        .where(~F.col("success"))
+        .withColumns({"column_name": column_name, "diagnostic": diagnostic})
+        .select("run_ts", "asset", "check_id", "check_type", "severity", "column_name", "diagnostic")
     )
 
 
 def daily_trend(runs: DataFrame) -> DataFrame:
     """Passed, warned and blocked runs per asset and day, with the share not blocked over seven calendar days."""
-    distinct = runs.selectExpr("* EXCEPT (payload)", "sha2(payload, 256) AS payload_digest").distinct()
-    days = distinct.groupBy("asset", *named(run_date="to_date(run_ts)")).agg(
-        *named(
-            runs="count(*)",
-            blocked_runs="count_if(n_critical_failed > 0)",
-            warned_runs="count_if(n_critical_failed <= 0 AND n_warning_failed > 0)",
+    blocked, has_warnings = F.col("n_critical_failed") > 0, F.col("n_warning_failed") > 0
+    days = (
+        runs.withColumn("payload", F.sha2("payload", 256))
+        .distinct()
+        .groupBy("asset", F.to_date("run_ts").alias("run_date"))
+        .agg(
+            F.count("*").alias("runs"),
+            F.count_if(blocked).alias("blocked_runs"),
+            F.count_if(~blocked & has_warnings).alias("warned_runs"),
+            F.count_if(~blocked & ~has_warnings).alias("passed_runs"),
         )
     )
-    week = "(PARTITION BY asset ORDER BY unix_date(run_date) RANGE BETWEEN 6 PRECEDING AND CURRENT ROW)"
-    return days.select(
-        "*",
-        *named(
-            passed_runs="runs - blocked_runs - warned_runs",
-            unblocked_share_7d=f"sum(runs - blocked_runs) OVER {week} / sum(runs) OVER {week}",
-        ),
-    )
+    week = Window.partitionBy("asset").orderBy(F.unix_date("run_date")).rangeBetween(-6, Window.currentRow)
+    unblocked = F.col("runs") - F.col("blocked_runs")
+    return days.withColumn("unblocked_share_7d", F.sum(unblocked).over(week) / F.sum("runs").over(week))
 
 
 def check_drift(runs: DataFrame) -> DataFrame:
     """Each check's weekly share of unexpected rows, next to its share over the four weeks before."""
     weeks = (
         logged_checks(runs.distinct())
-        .where("check_id IS NOT NULL AND unexpected_count IS NOT NULL AND element_count > 0")
-        .groupBy("asset", "check_id", *named(week_start=period_start("run_ts", "week")))
+        .where(F.isnotnull("check_id") & F.isnotnull("unexpected_count") & (F.col("element_count") > 0))
+        .groupBy("asset", "check_id", period_start("run_ts", "week").alias("week_start"))
         .agg(
-            *named(
-                measurements="count(*)",
-                failed="count_if(NOT success)",
-                unexpected="sum(unexpected_count)",
-                elements="sum(element_count)",
-            )
+            F.count("*").alias("measurements"),
+            F.count_if(~F.col("success")).alias("failed"),
+            F.sum("unexpected_count").alias("unexpected"),
+            F.sum("element_count").alias("elements"),
         )
     )
-    before = "(PARTITION BY asset, check_id ORDER BY unix_date(week_start) RANGE BETWEEN 28 PRECEDING AND 1 PRECEDING)"
-    return weeks.selectExpr(
-        "* EXCEPT (unexpected, elements)",
-        "unexpected / elements AS unexpected_share",
-        f"sum(unexpected) OVER {before} / sum(elements) OVER {before} AS baseline_share",
-    )
+    before = Window.partitionBy("asset", "check_id").orderBy(F.unix_date("week_start")).rangeBetween(-28, -1)
+    shares = {
+        "unexpected_share": F.col("unexpected") / F.col("elements"),
+        "baseline_share": F.sum("unexpected").over(before) / F.sum("elements").over(before),
+    }
+    return weeks.withColumns(shares).drop("unexpected", "elements")
 
 
 def incidents(runs: DataFrame) -> DataFrame:
     """Each unbroken spell of blocked runs of an asset. Its runs are those that share the same next unblocked run."""
-    merged = runs.groupBy("asset", "run_ts").agg(*named(blocked="bool_or(n_critical_failed > 0)"))
-    recovery = {"recovered_at": ("min", "if(blocked, NULL, run_ts)")}
+    merged = runs.groupBy("asset", "run_ts").agg(F.bool_or(F.col("n_critical_failed") > 0).alias("blocked"))
+    recovery = {"recovered_at": running_min(F.when(~F.col("blocked"), F.col("run_ts")))}
     spells = (
-        with_earlier(merged, ["asset"], ["run_ts"], "to_date(run_ts)", recovery, descending=True)
+        with_earlier(merged, ["asset"], ["run_ts"], F.to_date("run_ts"), recovery, descending=True)
         .where("blocked")
         .groupBy("asset", "recovered_at")
-        .agg(*named(started_at="min(run_ts)", last_blocked_at="max(run_ts)", blocked_runs="count(*)"))
+        .agg(
+            F.min("run_ts").alias("started_at"),
+            F.max("run_ts").alias("last_blocked_at"),
+            F.count("*").alias("blocked_runs"),
+        )
+    )
+    minutes = seconds_between("started_at", "recovered_at").cast("double") / 60
+    return spells.select(
+        "asset", "started_at", "last_blocked_at", "blocked_runs", "recovered_at", minutes.alias("minutes_to_recover")
     )
-    minutes = f"CAST({seconds_between('started_at', 'recovered_at')} AS double) / 60 AS minutes_to_recover"
-    return spells.selectExpr("asset", "started_at", "last_blocked_at", "blocked_runs", "recovered_at", minutes)

@@ -1,77 +1,94 @@
-"""When and how event rows arrive: lateness, volume, mix, and what each day's rows do to silver."""
+"""When event rows arrive: how late, how far behind their order, in what volume and with what gaps."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from assaylake.functions.expressions import named, ratio, rows_of, struct_of
-from assaylake.functions.times import hours_between, period_start
-from assaylake.operators.conform import current_rows
+from assaylake.functions.columns import ratio, rows_of, total
+from assaylake.functions.times import hours, hours_between
 from assaylake.operators.frames import lookup, union_all
 from assaylake.operators.quantiles import percentile, value_counts, with_ranks
-from assaylake.operators.running import with_earlier
+from assaylake.operators.running import running_max, with_earlier
 from assaylake.session import materialize
 from assaylake.sources.feeds import EVENT_FEEDS, ITEMS, ORDERS, PAYMENTS, REVIEWS, Source
 from assaylake.sources.literals import literal_rows
 from assaylake.tables import Tables
 
-# When the latest thing that a row reports happened.
-_EVENT_TIMES = {
-    ORDERS: """greatest(order_purchase_timestamp, order_approved_at,
-                        order_delivered_carrier_date, order_delivered_customer_date)""",
-    REVIEWS: "review_creation_date",
+# The times of the things that a row reports. The latest of them is its event time.
+_REPORTED_TIMES = {
+    ORDERS: (
+        "order_purchase_timestamp",
+        "order_approved_at",
+        "order_delivered_carrier_date",
+        "order_delivered_customer_date",
+    ),
+    REVIEWS: ("review_creation_date",),
 }
 
 # What tells an order's children apart.
 _CHILD_IDS = {ITEMS: "order_item_id", PAYMENTS: "payment_sequential", REVIEWS: "review_id"}
 
-_CATEGORICAL_COLUMNS = {ORDERS: "order_status", PAYMENTS: "payment_type", REVIEWS: "review_score"}
-
 
 def lateness(tables: Tables, delays: Sequence[int] = (1, 24, 72, 168, 720)) -> DataFrame:
     """How many rows a watermark would lose for each delay in hours, were it moved on after every load."""
     events = union_all(
-        tables.valid(feed).select("ingestion_ts", *named(feed=f"'{feed.name}'", event_time=time))
-        for feed, time in _EVENT_TIMES.items()
+        tables.conformed(feed).valid.select(
+            F.lit(feed.name).alias("feed"), "ingestion_ts", F.array_max(F.array(*times)).alias("event_time")
+        )
+        for feed, times in _REPORTED_TIMES.items()
+    )
+    events = materialize(events).where(F.col("event_time") <= F.col("ingestion_ts"))
+    loads = events.groupBy("feed", "ingestion_ts").agg(F.max("event_time").alias("newest"))
+    frontier = {"frontier": running_max("newest")}
+    frontiers = with_earlier(loads, ["feed"], ["ingestion_ts"], F.to_date("ingestion_ts"), frontier)
+    per_delay = rows_of(
+        {
+            "delay_hours": F.lit(delay),
+            "row_count": F.count("event_time"),
+            "late_rows": F.count_if(F.col("event_time") + hours(delay) < F.col("frontier")),
+        }
+        for delay in delays
     )
-    events = materialize(events).where("event_time <= ingestion_ts")
-    loads = events.groupBy("feed", "ingestion_ts").agg(*named(newest="max(event_time)"))
-    frontiers = with_earlier(loads, ["feed"], ["ingestion_ts"], "to_date(ingestion_ts)", {"frontier": ("max", "newest")})
-    late = {f"late_{hours}": f"count_if(event_time + INTERVAL {hours} HOURS < frontier)" for hours in delays}
-    counted = (
-        union_all([lookup(events, frontiers, "feed", "ingestion_ts"), _feed_names(tables, _EVENT_TIMES)])
+    return (
+        union_all([lookup(events, frontiers, "feed", "ingestion_ts"), _feed_names(tables, _REPORTED_TIMES)])
         .groupBy("feed")
-        .agg(*named(used="count(event_time)", **late))
+        .agg(per_delay)
+        .withColumn("late_share", ratio("late_rows", "row_count"))
     )
-    per_delay = rows_of({"delay_hours": str(hours), "row_count": "used", "late_rows": f"late_{hours}"} for hours in delays)
-    return counted.selectExpr("feed", per_delay).select("*", *named(late_share=ratio("late_rows", "row_count")))
 
 
 def lag_behind_order(tables: Tables) -> DataFrame:
     """How many hours after their order the items, payments and reviews first arrive, with exact percentiles."""
     children = union_all(
-        tables.valid(feed)
-        .groupBy("order_id", child_id)
-        .agg(*named(arrived="min(ingestion_ts)"))
-        .selectExpr(f"'{feed.name}' AS feed", "order_id", "arrived")
+        tables.conformed(feed)
+        .valid.groupBy("order_id", child_id)
+        .agg(F.min("ingestion_ts").alias("arrived"))
+        .select(F.lit(feed.name).alias("feed"), "order_id", "arrived")
         for feed, child_id in _CHILD_IDS.items()
     )
-    orders = tables.valid(ORDERS).groupBy("order_id").agg(*named(order_arrived="min(ingestion_ts)"))
-    lags = lookup(children, orders, "order_id").select("feed", *named(value=hours_between("order_arrived", "arrived")))
+    orders = tables.conformed(ORDERS).valid.groupBy("order_id").agg(F.min("ingestion_ts").alias("order_arrived"))
+    lags = lookup(children, orders, "order_id").select("feed", hours_between("order_arrived", "arrived").alias("value"))
     counts = materialize(value_counts(lags, ["feed"]))
     sizes = (
-        union_all([counts, _feed_names(tables, _CHILD_IDS).selectExpr("feed", "0L AS copies")])
+        union_all([counts, _feed_names(tables, _CHILD_IDS)])
         .groupBy("feed")
         .agg(
-            *named(children="sum(copies)", orphans="sum(if(value IS NULL, copies, 0))", early="sum(if(value < 0, copies, 0))")
+            total("copies").alias("children"),
+            total("copies", where=F.isnull("value")).alias("orphans"),
+            total("copies", where=F.col("value") < 0).alias("early"),
         )
     )
     statistics = (
-        with_ranks(counts.where("value IS NOT NULL"), ["feed"])
+        with_ranks(counts.where(F.isnotnull("value")), ["feed"])
         .groupBy("feed")
-        .agg(*named(median_lag_hours=percentile(0.5), p95_lag_hours=percentile(0.95), max_lag_hours="max(value)"))
+        .agg(
+            percentile(0.5).alias("median_lag_hours"),
+            percentile(0.95).alias("p95_lag_hours"),
+            F.max("value").alias("max_lag_hours"),
+        )
     )
     return sizes.join(statistics, "feed", "left")
 
@@ -81,86 +98,59 @@ def volume_anomalies(tables: Tables, baseline_days: int = 28) -> DataFrame:
 
     The windows see one row per feed and day, whatever the volume.
     """
-    loads = union_all(
-        tables.raw(feed).selectExpr(f"'{feed.name}' AS feed", "to_date(ingestion_ts) AS day") for feed in EVENT_FEEDS
-    )
-    gap = "coalesce(datediff(lead(day) OVER (PARTITION BY feed ORDER BY day), day), 1) AS days_to_next"
+    calendar = Window.partitionBy("feed").orderBy("load_date")
+    silent_days = F.zeroifnull(F.datediff(F.lead("load_date").over(calendar), "load_date") - 1)
     days = (
-        loads.groupBy("feed", "day")
+        _load_times(tables)
+        .groupBy("feed", F.to_date("ingestion_ts").alias("load_date"))
         .count()
-        .selectExpr("*", gap)
-        .selectExpr("*", "explode(sequence(0, days_to_next - 1)) AS later")
-        .selectExpr("feed", "day + later AS load_date", "if(later = 0, count, 0) AS row_count")
+        .withColumn("silent_days", silent_days)
+        .withColumn("days_later", F.explode(F.sequence(F.lit(0), "silent_days")))
+        .select(
+            "feed",
+            F.date_add("load_date", "days_later").alias("load_date"),
+            F.when(F.col("days_later") == 0, F.col("count")).otherwise(0).alias("row_count"),
+        )
     )
-    before = f"(PARTITION BY feed ORDER BY load_date ROWS BETWEEN {baseline_days} PRECEDING AND 1 PRECEDING)"
-    baseline = f"if(count(*) OVER {before} = {baseline_days}, percentile(row_count, 0.5) OVER {before}, NULL)"
-    verdict = """CASE WHEN baseline IS NULL OR baseline = 0 THEN 'unknown' WHEN row_count = 0 THEN 'silent'
-                      WHEN row_count < baseline / 2 THEN 'low' WHEN row_count > baseline * 2 THEN 'high'
-                      ELSE 'normal' END"""
-    return days.selectExpr("*", f"{baseline} AS baseline").selectExpr("*", f"{verdict} AS verdict")
+    before = calendar.rowsBetween(-baseline_days, -1)
+    median_before = F.when(F.count("*").over(before) == baseline_days, F.percentile("row_count", 0.5).over(before))
+    rows, baseline = F.col("row_count"), F.col("baseline")
+    verdict = (
+        F.when(F.zeroifnull(baseline) == 0, "unknown")
+        .when(rows == 0, "silent")
+        .when(rows < baseline / 2, "low")
+        .when(rows > baseline * 2, "high")
+        .otherwise("normal")
+    )
+    return days.withColumn("baseline", median_before).withColumn("verdict", verdict)
 
 
-def distribution_drift(tables: Tables) -> DataFrame:
-    """How far each month's mix of statuses, payment types and scores is from that of the last month with rows.
+def outages(tables: Tables, max_silent_hours: int = 24) -> DataFrame:
+    """Each gap of more than `max_silent_hours` between two loads of a feed, with the rows that ended it.
 
-    The total variation distance equals the sum of the shares that values have gained, so values that have vanished
-    need no row. Each window holds one row per month, even if a column turns out to have very many values.
+    Gates judge the rows that are there. This tells for how long a table was stale without failing any of them.
     """
-    month = period_start("ingestion_ts", "month")
-    values = union_all(
-        tables.valid(feed).select(*named(column_name=f"'{column}'", load_month=month, value=f"string({column})"))
-        for feed, column in _CATEGORICAL_COLUMNS.items()
-    )
-    counts = materialize(value_counts(values, ["column_name", "load_month"]))
-    by_month, by_value = (f"(PARTITION BY {keys} ORDER BY load_month)" for keys in ("column_name", "column_name, value"))
-    months = (
-        counts.groupBy("column_name", "load_month")
-        .agg(*named(row_count="sum(copies)"))
-        .select("*", *named(last_month=f"lag(load_month) OVER {by_month}", last_rows=f"lag(row_count) OVER {by_month}"))
-    )
-    traced = counts.select(
-        "*", *named(last_seen=f"lag(load_month) OVER {by_value}", last_copies=f"lag(copies) OVER {by_value}")
-    )
-    gain = "copies / row_count - if(last_seen = last_month, last_copies, 0) / last_rows"
+    loads = _load_times(tables).groupBy("feed", "ingestion_ts").count()
+    previous = {"silent_from": running_max("ingestion_ts")}
+    silent_hours = hours_between("silent_from", "ingestion_ts")
     return (
-        lookup(traced, months, "column_name", "load_month")
-        .selectExpr("*", f"{gain} AS gain")
-        .groupBy("column_name", "load_month", "row_count")
-        .agg(*named(distance="sum(if(gain < 0, 0, gain))", new_values="count_if(last_seen IS NULL)"))
-        .withColumn("distance", *named(distance="if(distance > 1, 1, distance)"))
+        with_earlier(loads, ["feed"], ["ingestion_ts"], F.to_date("ingestion_ts"), previous)
+        .where(silent_hours > max_silent_hours)
+        .select(
+            "feed",
+            "silent_from",
+            F.col("ingestion_ts").alias("resumed_at"),
+            silent_hours.alias("silent_hours"),
+            F.col("count").alias("catch_up_rows"),
+        )
     )
 
 
-def change_counts(tables: Tables, feed: Source = ITEMS) -> DataFrame:
-    """What merging each day's rows of a feed does to silver: inserts, real updates, no-ops, duplicates and rejects.
-
-    The merges are not replayed. Each key's last row of a day is compared with its last row of an earlier day.
-    """
-    contract = tables.contract(feed)
-    raw = tables.raw(feed).selectExpr("*", "to_date(ingestion_ts) AS batch_date")
-    row = struct_of(feed.columns)
-    stored = f"lag({row}) OVER (PARTITION BY {', '.join(contract.key)} ORDER BY batch_date)"
-    merged = current_rows(raw, contract, per=["batch_date"], count_as="valid_rows").selectExpr(
-        "batch_date",
-        "valid_rows",
-        f"CASE WHEN {stored} IS NULL THEN 'inserted' WHEN {stored} = {row} THEN 'unchanged' ELSE 'updated' END AS effect",
-    )
-    effects = {effect: f"count_if(effect = '{effect}')" for effect in ("inserted", "updated", "unchanged")}
-    days = (
-        union_all([merged, raw.select("batch_date")])
-        .groupBy("batch_date")
-        .agg(
-            *named(
-                input_rows="count_if(effect IS NULL)",
-                quarantined="count_if(effect IS NULL) - coalesce(sum(valid_rows), 0)",
-                superseded="coalesce(sum(valid_rows - 1), 0)",
-                **effects,
-            )
-        )
-    )
-    return days.selectExpr("*", "sum(inserted) OVER (ORDER BY batch_date) AS silver_rows")
+def _load_times(tables: Tables) -> DataFrame:
+    """The `feed` and `ingestion_ts` of every raw event row."""
+    return union_all(tables.raw(feed).select(F.lit(feed.name).alias("feed"), "ingestion_ts") for feed in EVENT_FEEDS)
 
 
-def _feed_names(tables: Tables, feeds: Sequence[Source]) -> DataFrame:
+def _feed_names(tables: Tables, feeds: Iterable[Source]) -> DataFrame:
     """A bare row for each feed, so that a feed without rows still has a group."""
     return literal_rows(tables.spark, ({"feed": feed.name} for feed in feeds), "feed string")

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from assaylake.functions.expressions import named, struct_of
+from assaylake.functions.columns import is_true
 from assaylake.functions.text import spelling_key
 from assaylake.loading.history import full_history, snapshot_states
 from assaylake.operators.components import connected_components
@@ -17,75 +18,50 @@ from assaylake.tables import Tables
 
 def snapshot_changes(tables: Tables) -> DataFrame:
     """The keys that each snapshot adds, removes, changes and leaves alone, compared with the snapshot before it."""
-
-    def steps(dimension: Source) -> DataFrame:
-        """Keys per snapshot, by the snapshot that last had them and by whether they differ from it."""
-        key, *attributes = dimension.columns
-        timeline, values = f"(PARTITION BY {key} ORDER BY ingestion_ts)", struct_of(attributes)
-        compared = snapshot_states(tables, dimension).selectExpr(
-            "ingestion_ts",
-            "1 AS keys",
-            f"lag(ingestion_ts) OVER {timeline} AS last_seen",
-            f"lag({values}) OVER {timeline} != {values} AS differs",
-        )
-        every_snapshot = tables.raw(dimension).selectExpr("ingestion_ts", "0 AS keys")
-        return union_all([compared, every_snapshot]).selectExpr("*", f"'{dimension.name}' AS dimension")
-
-    counted = (
-        union_all(map(steps, (CUSTOMERS, PRODUCTS, SELLERS, CATEGORIES)))
-        .groupBy("dimension", "last_seen", *named(snapshot_ts="ingestion_ts"))
-        .agg(*named(keys="sum(keys)", differing="count_if(differs)"))
-    )
-    snapshots = counted.groupBy("dimension", "snapshot_ts").agg(
-        *named(present="sum(keys)", recent="max(struct(last_seen, keys, differing))")
+    snapshots = (
+        union_all(_key_steps(tables, dimension) for dimension in (CUSTOMERS, PRODUCTS, SELLERS, CATEGORIES))
+        .groupBy("dimension", "last_seen", F.col("ingestion_ts").alias("snapshot_ts"))
+        .agg(F.count("key").alias("keys"), F.count_if("differs").alias("differing"))
+        .groupBy("dimension", "snapshot_ts")
+        .agg(F.sum("keys").alias("present"), F.max(F.struct("last_seen", "keys", "differing")).alias("recent"))
     )
-    order = "(PARTITION BY dimension ORDER BY snapshot_ts)"
-    from_previous = f"recent.last_seen = lag(snapshot_ts) OVER {order}"
-    compared = snapshots.select(
-        "*",
-        *named(
-            present_before=f"lag(present, 1, 0) OVER {order}",
-            kept=f"if({from_previous}, recent.keys, 0)",
-            changed=f"if({from_previous}, recent.differing, 0)",
-        ),
-    )
-    return compared.selectExpr(
+    in_order = Window.partitionBy("dimension").orderBy("snapshot_ts")
+    from_previous = F.col("recent.last_seen") == F.lag("snapshot_ts").over(in_order)
+    kept = F.when(from_previous, F.col("recent.keys")).otherwise(0)
+    changed = F.when(from_previous, F.col("recent.differing")).otherwise(0)
+    return snapshots.select(
         "dimension",
         "snapshot_ts",
-        "present - kept AS added",
-        "present_before - kept AS removed",
-        "changed",
-        "kept - changed AS unchanged",
+        (F.col("present") - kept).alias("added"),
+        (F.lag("present", default=0).over(in_order) - kept).alias("removed"),
+        changed.alias("changed"),
+        (kept - changed).alias("unchanged"),
     )
 
 
 def customer_at_purchase(tables: Tables) -> DataFrame:
-    """Each order with its customer's location as known at purchase; an order older than all versions takes the first."""
-    customer = "(PARTITION BY customer_id)"
-    history = full_history(tables, CUSTOMERS).select(
-        "customer_id",
-        "version_no",
-        "valid_to",
-        *named(
-            valid_from="if(version_no = 1, NULL, valid_from)",
-            zip_at_purchase="customer_zip_code_prefix",
-            state_at_purchase="customer_state",
-            current_state=f"max(if(is_current, customer_state, NULL)) OVER {customer}",
-            current_zip=f"max(if(is_current, customer_zip_code_prefix, NULL)) OVER {customer}",
-        ),
+    """Each order with its customer's location as known at purchase; one older than all versions takes the first."""
+    address = F.struct("customer_zip_code_prefix", "customer_state")
+    history = full_history(tables, CUSTOMERS).withColumns(
+        {
+            "valid_from": F.when(F.col("version_no") > 1, F.col("valid_from")),
+            "today": F.max_by(address, "version_no").over(Window.partitionBy("customer_id")),
+        }
     )
     orders = tables.silver(ORDERS, "order_id", "customer_id", "order_purchase_timestamp")
+    bought = F.col("order_purchase_timestamp")
+    has_moved = ~F.equal_null("customer_zip_code_prefix", "today.customer_zip_code_prefix")
     return (
         lookup(orders, history, "customer_id")
-        .where("(order_purchase_timestamp < valid_from OR order_purchase_timestamp >= valid_to) IS NOT TRUE")
-        .selectExpr(
+        .where(~is_true((bought < F.col("valid_from")) | (bought >= F.col("valid_to"))))
+        .select(
             "order_id",
             "customer_id",
             "version_no",
-            "zip_at_purchase",
-            "state_at_purchase",
-            "current_state",
-            "if(version_no IS NULL, NULL, NOT zip_at_purchase <=> current_zip) AS moved_since",
+            F.col("customer_zip_code_prefix").alias("zip_at_purchase"),
+            F.col("customer_state").alias("state_at_purchase"),
+            F.col("today.customer_state").alias("current_state"),
+            F.when(F.isnotnull("version_no"), has_moved).alias("moved_since"),
         )
     )
 
@@ -93,17 +69,18 @@ def customer_at_purchase(tables: Tables) -> DataFrame:
 def city_spellings(tables: Tables) -> DataFrame:
     """Each spelling of a city among customers and sellers, with the commonest spelling of that city in its state."""
     places = union_all(
-        tables.silver(parties).selectExpr(f"{parties.name}_state AS state_code", f"{parties.name}_city AS city")
+        tables.silver(parties, f"{parties.name}_state", f"{parties.name}_city").toDF("state_code", "city")
         for parties in (CUSTOMERS, SELLERS)
     )
     spellings = (
-        places.groupBy("state_code", "city")
-        .agg(*named(row_count="count(state_code, city)"))
-        .where("row_count > 0")
-        .selectExpr("*", f"{spelling_key('city')} AS plain")
+        places.dropna()
+        .groupBy("state_code", "city")
+        .agg(F.count("*").alias("row_count"))
+        .withColumn("plain", spelling_key("city"))
     )
+    commonest_first = F.struct(-F.col("row_count"), "city")
     cities = spellings.groupBy("state_code", "plain").agg(
-        *named(preferred_city="min(struct(-row_count, city)).city", spellings="count(*)")
+        F.min_by("city", commonest_first).alias("preferred_city"), F.count("*").alias("spellings")
     )
     spelt = lookup(spellings, cities, "state_code", "plain")
     return spelt.select("state_code", "city", "row_count", "preferred_city", "spellings")
@@ -115,30 +92,57 @@ def identity_groups(tables: Tables) -> DataFrame:
     The graph that is searched is far smaller than the table: its nodes are persons, and only an account that has
     belonged to several persons makes an edge.
     """
-    links = tables.raw(CUSTOMERS).where("customer_id IS NOT NULL").selectExpr("customer_id", "customer_unique_id AS a")
-    accounts = materialize(links.groupBy("customer_id").agg(*named(node="min(a)", relinked="min(a) < max(a)")))
-    edges = lookup(links, accounts.where("relinked"), "customer_id", how="inner").selectExpr("a", "node AS b")
+    person = F.col("customer_unique_id")
+    links = tables.raw(CUSTOMERS).where(F.isnotnull("customer_id")).select("customer_id", person)
+    accounts = materialize(
+        links.groupBy("customer_id").agg(F.min(person).alias("node"), (F.min(person) < F.max(person)).alias("relinked"))
+    )
+    edges = lookup(links, accounts.where("relinked"), "customer_id", how="inner").select(person, "node").toDF("a", "b")
     merged_persons = connected_components(edges)
 
-    members = lookup(accounts.where("node IS NOT NULL"), merged_persons, "node")
-    members = members.selectExpr("customer_id", "coalesce(root, node) AS root")
+    members = lookup(accounts.where(F.isnotnull("node")), merged_persons, "node")
+    members = members.select("customer_id", F.coalesce("root", "node").alias("root"))
     groups = (
         union_all([members, merged_persons])
         .groupBy("root")
-        .agg(*named(group_id="min(customer_id)", group_accounts="count(customer_id)", group_persons="count(node) + 1"))
+        .agg(
+            F.min("customer_id").alias("group_id"),
+            F.count("customer_id").alias("group_accounts"),
+            (F.count("node") + 1).alias("group_persons"),
+        )
     )
-    loners = accounts.where("node IS NULL").selectExpr(
-        "customer_id", "customer_id AS group_id", "1L AS group_accounts", "0L AS group_persons"
+    loners = accounts.where(F.isnull("node")).select(
+        "customer_id",
+        F.col("customer_id").alias("group_id"),
+        F.lit(1).alias("group_accounts"),
+        F.lit(0).alias("group_persons"),
     )
     return union_all([lookup(members, groups, "root").drop("root"), loners])
 
 
 def robust_centres(tables: Tables) -> DataFrame:
     """Each zip prefix at the geometric median of its samples in the latest snapshot that has it."""
-    samples = tables.raw(GEOLOCATION).selectExpr(
-        "geolocation_zip_code_prefix AS key", "geolocation_lat AS x", "geolocation_lng AS y", "ingestion_ts"
+    samples = tables.raw(GEOLOCATION).withColumnsRenamed(
+        {"geolocation_zip_code_prefix": "key", "geolocation_lat": "x", "geolocation_lng": "y"}
     )
-    latest = samples.groupBy("key").agg(*named(ingestion_ts="max(ingestion_ts)"))
-    on_globe = samples.where("x BETWEEN -90 AND 90 AND y BETWEEN -180 AND 180")
+    latest = samples.groupBy("key").agg(F.max("ingestion_ts").alias("ingestion_ts"))
+    on_globe = samples.where(F.col("x").between(-90, 90) & F.col("y").between(-180, 180))
     centres = geometric_medians(lookup(on_globe, latest, "key", "ingestion_ts", how="left_semi"))
-    return centres.selectExpr("key AS zip_prefix", "points", "x AS centre_lat", "y AS centre_lng")
+    return centres.withColumnsRenamed({"key": "zip_prefix", "x": "centre_lat", "y": "centre_lng"})
+
+
+def _key_steps(tables: Tables, dimension: Source) -> DataFrame:
+    """Each `key` of each snapshot, with the snapshot in which it was `last_seen` and whether it `differs` from then.
+
+    Rows without a key keep snapshots in sight that have no valid row.
+    """
+    key, *attributes = dimension.columns
+    timeline, values = Window.partitionBy(key).orderBy("ingestion_ts"), F.struct(*attributes)
+    compared = snapshot_states(tables, dimension).select(
+        "ingestion_ts",
+        F.col(key).alias("key"),
+        F.lag("ingestion_ts").over(timeline).alias("last_seen"),
+        (F.lag(values).over(timeline) != values).alias("differs"),
+    )
+    every_snapshot = tables.raw(dimension).select("ingestion_ts")
+    return union_all([compared, every_snapshot]).withColumn("dimension", F.lit(dimension.name))

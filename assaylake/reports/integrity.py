@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from assaylake.functions.expressions import literal, money, named, rows_of
+from assaylake.functions.columns import money, rows_of, total
 from assaylake.operators.frames import lookup, union_all
 from assaylake.operators.quantiles import value_at, value_counts, with_ranks
 from assaylake.sources.feeds import (
@@ -20,6 +21,7 @@ from assaylake.sources.feeds import (
     SOURCES,
     Source,
 )
+from assaylake.sources.literals import literal_rows
 from assaylake.tables import Tables
 
 # Each child table, the column in it that holds a parent's key, and that parent.
@@ -35,93 +37,93 @@ FOREIGN_KEYS = (
     (SELLERS, "seller_zip_code_prefix", GEOLOCATION),
 )
 
+# Stands in place of a child's name where a parent mentions its own key.
+_ITSELF = "itself"
+
 
 def orphan_counts(tables: Tables) -> DataFrame:
     """For each foreign key of the silver star, the rows that an inner join would drop.
 
-    Nothing is joined. Each table is read once, for its own key and its foreign keys, and all are counted per value.
+    No two tables are joined. Each is read once, for its own key and its foreign keys, and all are counted per value.
     """
-    children = {child.name: f"{child.name}_rows" for child, _, _ in FOREIGN_KEYS}
-    per_child = {column: f"count_if(child = '{name}')" for name, column in children.items()}
+    children = dict.fromkeys(child.name for child, _, _ in FOREIGN_KEYS)
+    rows_per_child = rows_of({"child": F.lit(name), "rows": F.count_if(F.col("by") == name)} for name in children)
     keys = (
         union_all(_mentioned_keys(tables, source) for source in SOURCES)
         .groupBy("parent", "key")
-        .agg(*named(known="bool_or(child IS NULL)", **per_child))
+        .agg(F.bool_or(F.col("by") == _ITSELF).alias("known"), rows_per_child)
+        .where(F.col("rows") > 0)
     )
-
-    def figures(child: Source, parent: Source) -> dict[str, str]:
-        rows = f"if(parent = '{parent.name}', {children[child.name]}, 0)"
-        orphan = "key IS NOT NULL AND NOT known"
-        return {
-            "child": literal(child.name),
-            "parent": literal(parent.name),
-            "child_rows": f"coalesce(sum({rows}), 0)",
-            "null_rows": f"coalesce(sum({rows}) FILTER (WHERE key IS NULL), 0)",
-            "orphan_rows": f"coalesce(sum({rows}) FILTER (WHERE {orphan}), 0)",
-            "orphan_keys": f"count_if({orphan} AND {rows} > 0)",
-        }
-
-    return keys.selectExpr(rows_of(figures(child, parent) for child, _, parent in FOREIGN_KEYS))
-
-
-def _mentioned_keys(tables: Tables, source: Source) -> DataFrame:
-    """Each `key` of a `parent` that a table's rows refer to as its `child`, or hold as that parent themselves."""
-    mentions = {column: (parent, source.name) for child, column, parent in FOREIGN_KEYS if child == source}
-    if any(parent == source for _, _, parent in FOREIGN_KEYS):
-        (own_key,) = tables.contract(source).key
-        mentions[own_key] = (source, None)
-    return tables.silver(source, *mentions).selectExpr(
-        rows_of(
-            {"parent": literal(parent.name), "key": column, "child": f"string({literal(child)})"}
-            for column, (parent, child) in mentions.items()
+    pairs = ({"child": child.name, "parent": parent.name} for child, _, parent in FOREIGN_KEYS)
+    is_orphan = F.isnotnull("key") & ~F.col("known")
+    return (
+        union_all([keys, literal_rows(tables.spark, pairs, "child string, parent string")])
+        .groupBy("child", "parent")
+        .agg(
+            total("rows").alias("child_rows"),
+            total("rows", where=F.isnull("key")).alias("null_rows"),
+            total("rows", where=is_orphan).alias("orphan_rows"),
+            F.count_if(is_orphan).alias("orphan_keys"),
         )
     )
 
 
 def unbalanced_orders(tables: Tables) -> DataFrame:
     """The orders whose payments do not add up to their items and freight, or that lack one of the two."""
-    amount = "price + coalesce(freight_value, 0)"
-    billed = tables.silver(ITEMS).groupBy("order_id").agg(*named(billed=money(f"sum({amount})", 22)))
-    paid = tables.silver(PAYMENTS).groupBy("order_id").agg(*named(paid=money("sum(payment_value)", 22)))
-    finding = """CASE WHEN billed IS NULL THEN 'no_items' WHEN paid IS NULL THEN 'no_payments'
-                      WHEN paid > billed THEN 'overpaid' ELSE 'underpaid' END"""
+    charge = F.col("price") + F.zeroifnull("freight_value")
+    bills = tables.silver(ITEMS).groupBy("order_id").agg(money(F.sum(charge), 22).alias("billed"))
+    payments = tables.silver(PAYMENTS).groupBy("order_id").agg(money(F.sum("payment_value"), 22).alias("paid"))
+    difference = money(F.zeroifnull("paid") - F.zeroifnull("billed"), 22)
+    finding = (
+        F.when(F.isnull("billed"), "no_items")
+        .when(F.isnull("paid"), "no_payments")
+        .when(difference > 0, "overpaid")
+        .otherwise("underpaid")
+    )
     return (
-        billed.join(paid, "order_id", "full")
-        .where("NOT billed <=> paid")
+        bills.join(payments, "order_id", "full")
+        .where(~F.equal_null("billed", "paid"))
         .join(tables.silver(ORDERS, "order_id", "order_status"), "order_id", "left")
-        .select(
-            "order_id",
-            "order_status",
-            "billed",
-            "paid",
-            *named(difference=money("coalesce(paid, 0) - coalesce(billed, 0)", 22), finding=finding),
-        )
+        .select("order_id", "order_status", "billed", "paid", difference.alias("difference"), finding.alias("finding"))
     )
 
 
 def outlying_prices(tables: Tables, factor: int = 5, min_items: int = 5) -> DataFrame:
     """The items priced over `factor` times, or under a `factor`-th of, the exact median price of their product."""
     items = tables.silver(ITEMS, "order_id", "order_item_id", "product_id", "price")
-    middle_two = f"{value_at('(n - 1) div 2')} + {value_at('n div 2')}"
-    medians = (
+    middle_two = value_at((F.col("n") - 1) / 2) + value_at(F.col("n") / 2)
+    products = (
         with_ranks(value_counts(items.withColumnRenamed("price", "value"), ["product_id"]), ["product_id"])
         .groupBy("product_id")
         .agg(
-            *named(
-                median_price=f"CAST(({middle_two}) * 0.5 AS decimal(11,3))",
-                product_items="max(n)",
-                cheapest="min(value)",
-                dearest="max(value)",
-            )
+            (middle_two / 2).cast("decimal(11,3)").alias("median_price"),
+            F.max("n").alias("product_items"),
+            F.min("value").alias("cheapest"),
+            F.max("value").alias("dearest"),
         )
     )
+    median = F.col("median_price")
 
-    def far_off(low: str, high: str) -> str:
-        return f"({high} > median_price * {factor} OR {low} * {factor} < median_price)"
+    def is_far_off(low: str, high: str) -> Column:
+        return (F.col(high) > median * factor) | (F.col(low) * factor < median)
 
-    suspects = medians.where(f"product_items >= {min_items} AND median_price > 0 AND {far_off('cheapest', 'dearest')}")
+    suspects = products.where((F.col("product_items") >= min_items) & (median > 0) & is_far_off("cheapest", "dearest"))
+    direction = F.when(F.col("price") > median, "high").otherwise("low")
     return (
         lookup(items, suspects, "product_id", how="inner")
-        .where(far_off("price", "price"))
-        .selectExpr(*items.columns, "median_price", "product_items", "if(price > median_price, 'high', 'low') AS direction")
+        .where(is_far_off("price", "price"))
+        .select(*items.columns, "median_price", "product_items", direction.alias("direction"))
+    )
+
+
+def _mentioned_keys(tables: Tables, source: Source) -> DataFrame:
+    """Each `key` of a `parent` that a table's rows mention, and `by` whom: the table as a child, or the parent itself."""
+    mentions = {column: (parent, source.name) for child, column, parent in FOREIGN_KEYS if child == source}
+    if any(parent == source for _, _, parent in FOREIGN_KEYS):
+        (own_key,) = tables.contract(source).key
+        mentions[own_key] = (source, _ITSELF)
+    per_column = rows_of(
+        {"parent": F.lit(parent.name), "key": F.col(column), "by": F.lit(by)}
+        for column, (parent, by) in mentions.items()
     )
+    return tables.silver(source, *mentions).select(per_column)

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from assaylake.functions import csv_text
-from assaylake.functions.expressions import literal, named
 from assaylake.loading.legacy import LEGACY_REVIEWS
 from assaylake.session import materialize
 from assaylake.sources.feeds import PAYMENTS, REVIEWS
@@ -21,40 +21,37 @@ def inventory(csv_files: DataFrame) -> DataFrame:
     Texts are compared by their SHA-256 digest and never shuffled. Of the files with one text only the first is an
     original, so a folder's resent files are its non-empty ones less the originals that lie in it.
     """
-    listing = csv_files.select(
-        "feed",
-        "file_path",
-        "landed_at",
-        *named(
-            folder=r"regexp_extract(file_path, r'(?s)\A(.*)/', 1)",
-            size="octet_length(csv_text)",
-            digest="sha2(csv_text, 256)",
-        ),
+    listing = materialize(
+        csv_files.select(
+            "feed",
+            "file_path",
+            "landed_at",
+            F.regexp_extract("file_path", r"(?s)\A(.*)/", 1).alias("folder"),
+            F.octet_length("csv_text").alias("size"),
+            F.sha2("csv_text", 256).alias("digest"),
+        )
     )
-    listing = materialize(listing)
     originals = (
-        listing.where("size > 0")
+        listing.where(F.col("size") > 0)
         .groupBy("feed", "digest")
-        .agg(*named(folder="min(struct(landed_at, file_path, folder)).folder"))
+        .agg(F.min_by("folder", F.struct("landed_at", "file_path")).alias("folder"))
         .groupBy("feed", "folder")
-        .agg(*named(originals="count(*)"))
+        .agg(F.count("*").alias("originals"))
     )
     folders = listing.groupBy("feed", "folder").agg(
-        *named(
-            file_count="count(*)",
-            total_bytes="sum(size)",
-            empty_files="count_if(size = 0)",
-            first_landed="min(landed_at)",
-            last_landed="max(landed_at)",
-        )
+        F.count("*").alias("file_count"),
+        F.sum("size").alias("total_bytes"),
+        F.count_if(F.col("size") == 0).alias("empty_files"),
+        F.min("landed_at").alias("first_landed"),
+        F.max("landed_at").alias("last_landed"),
     )
-    return folders.join(originals, ["feed", "folder"], "left").selectExpr(
+    return folders.join(originals, ["feed", "folder"], "left").select(
         "feed",
         "folder",
         "file_count",
         "total_bytes",
         "empty_files",
-        "file_count - empty_files - coalesce(originals, 0) AS resent_files",
+        (F.col("file_count") - F.col("empty_files") - F.zeroifnull("originals")).alias("resent_files"),
         "first_landed",
         "last_landed",
     )
@@ -62,22 +59,20 @@ def inventory(csv_files: DataFrame) -> DataFrame:
 
 def header_drift(csv_files: DataFrame, expected: Mapping[str, Sequence[str]] = EXPECTED_HEADERS) -> DataFrame:
     """The columns that a file's header adds, lacks or has elsewhere than its feed expects. Only headers are parsed."""
-    layouts = " ".join(
-        f"WHEN {literal(feed)} THEN array({', '.join(map(literal, names))})" for feed, names in expected.items()
-    )
-    headers = csv_files.where(f"feed IN ({', '.join(map(literal, expected))})").select(
-        "file_path", *named(expected=f"CASE feed {layouts} END", found=csv_text.header("csv_text"))
-    )
-    names = headers.selectExpr("*", "explode(if(found = expected, NULL, array_union(expected, found))) AS column_name")
-    positions = names.select(
-        "file_path",
-        "column_name",
-        *named(
-            expected_position="nullif(int(array_position(expected, column_name)), 0)",
-            found_position="nullif(int(array_position(found, column_name)), 0)",
-        ),
+
+    def position_in(names: str) -> Column:
+        return F.nullifzero(F.array_position(names, F.col("column_name")).cast("int"))
+
+    layout = F.coalesce(*(F.when(F.col("feed") == feed, F.lit(list(names))) for feed, names in expected.items()))
+    names_if_drifted = F.when(F.col("found") != F.col("expected"), F.array_union("expected", "found"))
+    drift = (
+        F.when(F.isnull("expected_position"), "added").when(F.isnull("found_position"), "missing").otherwise("moved")
     )
-    drift = "CASE WHEN expected_position IS NULL THEN 'added' WHEN found_position IS NULL THEN 'missing' ELSE 'moved' END"
-    return positions.where("NOT expected_position <=> found_position").selectExpr(
-        "file_path", "column_name", f"{drift} AS drift", "expected_position", "found_position"
+    return (
+        csv_files.where(F.col("feed").isin(list(expected)))
+        .select("file_path", layout.alias("expected"), csv_text.header("csv_text").alias("found"))
+        .withColumn("column_name", F.explode(names_if_drifted))
+        .withColumns({"expected_position": position_in("expected"), "found_position": position_in("found")})
+        .where(~F.equal_null("expected_position", "found_position"))
+        .select("file_path", "column_name", drift.alias("drift"), "expected_position", "found_position")
     )

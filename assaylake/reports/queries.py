@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from assaylake.lakehouse import Lakehouse
-from assaylake.reports import arrivals, dimensions, integrity, landing, rejects, sketches
+from assaylake.reports import arrivals, changes, dimensions, integrity, landing, rejects, sketches
 from assaylake.sources.feeds import ITEMS
 from assaylake.tables import Archive
 
@@ -70,14 +70,19 @@ def feed_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return arrivals.volume_anomalies(Archive(spark, data_dir))
 
 
+def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each time that a feed was silent for more than a day, and how many rows then came at once."""
+    return arrivals.outages(Archive(spark, data_dir))
+
+
 def feed_distribution_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month-to-month shifts in the mix of statuses, payment types and review scores."""
-    return arrivals.distribution_drift(Archive(spark, data_dir))
+    return changes.distribution_drift(Archive(spark, data_dir))
 
 
 def merge_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each day's upsert does to silver items."""
-    return arrivals.change_counts(Archive(spark, data_dir))
+    return changes.change_counts(Archive(spark, data_dir))
 
 
 def dim_snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:

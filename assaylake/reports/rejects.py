@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from assaylake.functions.expressions import any_of, literal, named, ratio, rows_of
+from assaylake.functions.columns import all_of, ratio, rows_of, total
 from assaylake.functions.times import hours_between
-from assaylake.operators.conform import RAW_PREFIX
+from assaylake.operators.conform import as_sent
 from assaylake.operators.frames import lookup, union_all
 from assaylake.operators.quarantine import REASON
-from assaylake.operators.running import with_earlier
+from assaylake.operators.running import running_min, with_earlier
 from assaylake.operators.sampling import sample_per_stratum
 from assaylake.session import materialize
 from assaylake.sources.feeds import ARRIVAL_COLUMNS, EVENT_FEEDS, SOURCES, Source
@@ -21,20 +22,19 @@ def rule_counts(tables: Tables) -> DataFrame:
     """For every hard rule, the raw rows that break it, and those for which it is the first one broken."""
 
     def counts(source: Source) -> DataFrame:
-        rules = rows_of(
+        per_rule = rows_of(
             {
-                "table_name": literal(source.raw_table),
-                "reason": literal(rule.reason),
-                "rejected_rows": f"count_if({REASON} = {literal(rule.reason)})",
-                "breaking_rows": f"count_if({rule.condition})",
-                "total_rows": "count(*)",
+                "reason": F.lit(rule.reason),
+                "rejected_rows": F.count_if(F.col(REASON) == rule.reason),
+                "breaking_rows": F.count_if(F.expr(rule.condition)),
             }
             for rule in tables.contract(source).hard_rules
         )
-        return tables.typed(source).selectExpr(rules)
+        judged = tables.conformed(source).judged
+        return judged.agg(F.lit(source.raw_table).alias("table_name"), per_rule, F.count("*").alias("total_rows"))
 
     counted = union_all(counts(source) for source in SOURCES if tables.contract(source).hard_rules)
-    return counted.select("*", *named(rejected_share=ratio("rejected_rows", "total_rows")))
+    return counted.withColumn("rejected_share", ratio("rejected_rows", "total_rows"))
 
 
 def recovery(tables: Tables) -> DataFrame:
@@ -43,85 +43,92 @@ def recovery(tables: Tables) -> DataFrame:
     A row is healed if a valid row with its key came with it or later, stale if one came only earlier, lost if none
     came, and keyless if that cannot be told. Only the valid rows of keys with a reject are looked at any further.
     """
-
-    def keyed(feed: Source) -> DataFrame:
-        key = tables.contract(feed).key
-        whole_key = f"if({any_of(f'{name} IS NULL' for name in key)}, NULL, to_json(struct({', '.join(key)})))"
-        return tables.typed(feed).select("ingestion_ts", *named(feed=f"'{feed.name}'", key=whole_key, reason=REASON))
-
-    rows = union_all(map(keyed, EVENT_FEEDS))
-    rejects = materialize(rows.where("reason IS NOT NULL").groupBy(*rows.columns).agg(*named(copies="count(*)")))
-    troubled = rejects.where("key IS NOT NULL")
-    valid = lookup(rows, troubled.select("feed", "key").distinct(), "feed", "key", how="left_semi")
-    timeline = union_all([troubled, valid.where("reason IS NULL").distinct()]).selectExpr("*", "reason IS NULL AS valid")
+    is_valid, has_key = F.isnull("reason"), F.isnotnull("key")
+    rows = union_all(_keyed_verdicts(tables, feed) for feed in EVENT_FEEDS)
+    rejects = materialize(rows.where(~is_valid).groupBy(*rows.columns).agg(F.count("*").alias("copies")))
+    troubled_keys = rejects.where(has_key).select("feed", "key").distinct()
+    their_valid_rows = lookup(rows, troubled_keys, "feed", "key", how="left_semi").where(is_valid).distinct()
     traced = with_earlier(
-        timeline,
+        union_all([rejects.where(has_key), materialize(their_valid_rows)]).withColumn("is_valid", is_valid),
         ["feed", "key"],
-        ["ingestion_ts", "valid"],
-        "to_date(ingestion_ts)",
-        {"healed_at": ("min", "if(valid, ingestion_ts, NULL)")},
-        totals={"valid_loads": "int(valid)"},
+        ["ingestion_ts", "is_valid"],
+        F.to_date("ingestion_ts"),
+        {"healed_at": running_min(F.when(is_valid, F.col("ingestion_ts")))},
+        totals={"valid_loads": is_valid.cast("int")},
         descending=True,
     )
-    outcome = """CASE WHEN key IS NULL THEN 'keyless' WHEN healed_at IS NOT NULL THEN 'healed'
-                      WHEN valid_loads > 0 THEN 'stale' ELSE 'lost' END"""
-    hours = ratio(f"sum(copies * {hours_between('ingestion_ts', 'healed_at')})", "sum(copies)")
+    outcome = (
+        F.when(~has_key, "keyless")
+        .when(F.isnotnull("healed_at"), "healed")
+        .when(F.col("valid_loads") > 0, "stale")
+        .otherwise("lost")
+    )
+    hours_to_heal = F.sum(F.col("copies") * hours_between("ingestion_ts", "healed_at"))
     return (
-        union_all([traced.where("NOT valid"), rejects.where("key IS NULL")])
-        .groupBy("feed", "reason", *named(outcome=outcome))
-        .agg(*named(row_count="sum(copies)", avg_hours_to_heal=hours))
+        union_all([traced.where(~is_valid), rejects.where(~has_key)])
+        .groupBy("feed", "reason", outcome.alias("outcome"))
+        .agg(F.sum("copies").alias("row_count"), (hours_to_heal / F.sum("copies")).alias("avg_hours_to_heal"))
     )
 
 
 def audit_sample(tables: Tables, size: int = 20, seed: int = 0) -> DataFrame:
     """A repeatable random sample of rejected rows for each feed and reason, for people to inspect."""
     rejects = union_all(
-        tables.typed(feed).selectExpr(f"'{feed.name}' AS feed", f"{REASON} AS reason", "order_id", *ARRIVAL_COLUMNS)
+        tables.conformed(feed).rejected.select(
+            F.lit(feed.name).alias("feed"), F.col(REASON).alias("reason"), "order_id", *ARRIVAL_COLUMNS
+        )
         for feed in EVENT_FEEDS
     )
-    drawn = sample_per_stratum(rejects.where("reason IS NOT NULL"), ["feed", "reason"], size, seed)
-    return drawn.selectExpr("feed", "reason", "sample_no", "stratum_rows", "order_id", *ARRIVAL_COLUMNS)
+    drawn = sample_per_stratum(rejects, ["feed", "reason"], size, seed)
+    return drawn.select("feed", "reason", "sample_no", "stratum_rows", "order_id", *ARRIVAL_COLUMNS)
 
 
 def cast_losses(tables: Tables) -> DataFrame:
     """For every typed column, how often text silently becomes null, and the commonest text that does."""
-    typed_columns = {
-        source: [
-            column.name
-            for column in tables.contract(source).columns
-            if column.type != "string" and source.raw_types.get(column.name) == "string"
-        ]
-        for source in SOURCES
-    }
-
-    def cells(source: Source, names: list[str]) -> DataFrame:
-        fates = rows_of(
-            {
-                "column_name": literal(name),
-                "readable": f"{name} IS NOT NULL",
-                "lost_text": f"if({name} IS NULL, {RAW_PREFIX}{name}, NULL)",
-            }
-            for name in names
-        )
-        counted = tables.typed(source).selectExpr(fates).groupBy("column_name", "readable", "lost_text").count()
-        return counted.selectExpr("*", f"'{source.raw_table}' AS table_name")
-
+    parsed = {source: names for source in SOURCES if (names := _parsed_columns(tables, source))}
     every_column = literal_rows(
         tables.spark,
-        (
-            {"table_name": source.raw_table, "column_name": name, "count": 0}
-            for source, names in typed_columns.items()
-            for name in names
-        ),
-        "table_name string, column_name string, count bigint",
+        ({"table_name": source.raw_table, "column_name": name} for source, names in parsed.items() for name in names),
+        "table_name string, column_name string",
     )
-    counts = union_all([every_column, *(cells(source, names) for source, names in typed_columns.items() if names)])
-    return counts.groupBy("table_name", "column_name").agg(
-        *named(
-            null_rows="sum(if(NOT readable AND lost_text IS NULL, count, 0))",
-            unreadable_rows="sum(if(lost_text IS NOT NULL, count, 0))",
-            readable_rows="sum(if(readable, count, 0))",
-            top_unreadable="min(if(lost_text IS NULL, NULL, struct(-count, lost_text))).lost_text",
-            top_unreadable_rows="max(if(lost_text IS NOT NULL, count, 0))",
+    is_lost = F.isnotnull("lost_text")
+    commonest_first = F.when(is_lost, F.struct(-F.col("count"), "lost_text"))
+    return (
+        union_all([every_column, *(_parse_outcomes(tables, source, names) for source, names in parsed.items())])
+        .groupBy("table_name", "column_name")
+        .agg(
+            total("count", where=~F.col("readable") & ~is_lost).alias("null_rows"),
+            total("count", where=is_lost).alias("unreadable_rows"),
+            total("count", where=F.col("readable")).alias("readable_rows"),
+            F.min_by("lost_text", commonest_first).alias("top_unreadable"),
+            F.max(F.when(is_lost, F.col("count")).otherwise(0)).alias("top_unreadable_rows"),
         )
     )
+
+
+def _keyed_verdicts(tables: Tables, feed: Source) -> DataFrame:
+    """Each row's load time and quarantine `reason`, with its typed `key` as one text; null if a part is missing."""
+    key = tables.contract(feed).key
+    whole_key = F.when(all_of(map(F.isnotnull, key)), F.to_json(F.struct(*key)))
+    return tables.conformed(feed).judged.select(
+        F.lit(feed.name).alias("feed"), whole_key.alias("key"), "ingestion_ts", F.col(REASON).alias("reason")
+    )
+
+
+def _parsed_columns(tables: Tables, source: Source) -> list[str]:
+    columns = tables.contract(source).columns
+    return [spec.name for spec in columns if spec.type != "string" and source.raw_types.get(spec.name) == "string"]
+
+
+def _parse_outcomes(tables: Tables, source: Source, names: list[str]) -> DataFrame:
+    """Per column, the `count` of readable cells, of null cells, and of each unreadable text."""
+    cells = rows_of(
+        {
+            "column_name": F.lit(name),
+            "readable": F.isnotnull(name),
+            "lost_text": F.when(F.isnull(name), F.col(as_sent(name))),
+        }
+        for name in names
+    )
+    counts = tables.conformed(source).typed.select(cells).groupBy("column_name", "readable", "lost_text").count()
+    return counts.withColumn("table_name", F.lit(source.raw_table))

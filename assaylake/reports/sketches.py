@@ -5,12 +5,13 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from assaylake.functions.expressions import literal, named, rows_of
-from assaylake.functions.times import hours_between, period_start
+from assaylake.functions.columns import rows_of
+from assaylake.functions.times import hours_between, month_label, period_start
 from assaylake.lakehouse import Lakehouse
-from assaylake.marts.delivery import PURCHASE_WEEK
+from assaylake.marts.orders import purchase_period
 from assaylake.operators.frames import union_all
 from assaylake.operators.merge import PERIOD, upsert
 from assaylake.sources.feeds import GEOLOCATION, ITEMS, ORDERS, Source
@@ -32,17 +33,21 @@ JOIN_COLUMNS = {
 
 def delivery_percentiles(tables: Tables) -> DataFrame:
     """Percentiles of the hours from purchase to delivery, per purchase week and over all weeks."""
-    durations = tables.silver(ORDERS, "order_purchase_timestamp", "order_delivered_customer_date").select(
-        *named(week=PURCHASE_WEEK, hours=hours_between("order_purchase_timestamp", "order_delivered_customer_date"))
-    )
-    estimates = f"percentile_approx(hours, array(0.5, 0.95, 0.99), {PERCENTILE_ACCURACY})"
-    periods = durations.rollup("week").agg(*named(delivered_orders="count(hours)", estimates=estimates))
-    return periods.where("delivered_orders > 0").selectExpr(
-        "coalesce(string(week), 'all') AS period",
-        "delivered_orders",
-        "estimates[0] AS p50_hours",
-        "estimates[1] AS p95_hours",
-        "estimates[2] AS p99_hours",
+    times = ("order_purchase_timestamp", "order_delivered_customer_date")
+    estimates = F.percentile_approx("hours", [0.5, 0.95, 0.99], PERCENTILE_ACCURACY)
+    return (
+        tables.silver(ORDERS, *times)
+        .select(purchase_period("week").alias("week"), hours_between(*times).alias("hours"))
+        .rollup("week")
+        .agg(F.count("hours").alias("delivered_orders"), estimates.alias("estimates"))
+        .where(F.col("delivered_orders") > 0)
+        .select(
+            F.coalesce(F.col("week").cast("string"), F.lit("all")).alias("period"),
+            "delivered_orders",
+            F.get("estimates", 0).alias("p50_hours"),
+            F.get("estimates", 1).alias("p95_hours"),
+            F.get("estimates", 2).alias("p99_hours"),
+        )
     )
 
 
@@ -53,24 +58,23 @@ def key_sketches(lake: Lakehouse, feed: Source) -> Table:
 
 def store_key_sketches(sketches: Table, raw: DataFrame, columns: Sequence[str]) -> None:
     """Summarise whole days of raw rows per column and load date, replacing earlier summaries of those days."""
-    figures = {}
-    for name in columns:
-        figures[f"{name}_rows"] = f"count({name})"
+
+    def summary(name: str) -> dict[str, Column]:
         # Values are hashed first because the sketch would skip empty text, which is a value like any other.
-        figures[f"{name}_sketch"] = f"hll_sketch_agg(if({name} IS NULL, NULL, xxhash64({name})), {SKETCH_BITS})"
-    days = raw.groupBy(*named(load_date="to_date(ingestion_ts)")).agg(*named(**figures))
-    per_column = rows_of(
-        {"column_name": literal(name), "value_rows": f"{name}_rows", "sketch": f"{name}_sketch"} for name in columns
-    )
-    summaries = days.selectExpr("load_date", per_column)
+        hashed = F.when(F.isnotnull(name), F.xxhash64(name))
+        sketch = F.hll_sketch_agg(hashed, SKETCH_BITS)
+        return {"column_name": F.lit(name), "value_rows": F.count(name), "sketch": sketch}
+
+    summaries = raw.groupBy(F.to_date("ingestion_ts").alias("load_date")).agg(rows_of(map(summary, columns)))
     upsert(sketches, summaries, ["column_name", "load_date"], period_start("load_date", "year"), keys_are_unique=True)
 
 
 def distinct_estimates(sketches: DataFrame) -> DataFrame:
     """Distinct values per column and month, and over all months, from the daily summaries alone."""
-    periods = sketches.selectExpr("*", "explode(array(left(string(load_date), 7), 'all')) AS period")
+    periods = sketches.withColumn("period", F.explode(F.array(month_label("load_date"), F.lit("all"))))
     return periods.groupBy("column_name", "period").agg(
-        *named(value_rows="sum(value_rows)", approx_distinct="hll_sketch_estimate(hll_union_agg(sketch))")
+        F.sum("value_rows").alias("value_rows"),
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_distinct"),
     )
 
 
@@ -84,18 +88,12 @@ def hot_keys(tables: Tables, share: float = 0.01) -> DataFrame:
     # One place more than can lie above the line, since null may take one.
     places, counters = math.ceil(1 / line) + 1, math.ceil(50 / share)
 
-    def leaders(source: Source, columns: Sequence[str]) -> DataFrame:
-        summaries = rows_of(
-            {
-                "column_name": literal(name),
-                "value_rows": f"count({name})",
-                "top": f"approx_top_k({name}, {places}, {counters})",
-            }
-            for name in columns
-        )
-        return tables.raw(source).selectExpr(summaries)
+    def summary(name: str) -> dict[str, Column]:
+        leaders = F.call_function("approx_top_k", name, F.lit(places), F.lit(counters))
+        return {"column_name": F.lit(name), "value_rows": F.count(name), "leaders": leaders}
 
-    candidates = union_all(leaders(*entry) for entry in JOIN_COLUMNS.items()).selectExpr("*", "inline(top)")
-    return candidates.where(f"item IS NOT NULL AND count >= {line} * value_rows").selectExpr(
-        "column_name", "item AS key_value", "count AS approx_rows", "value_rows"
+    return (
+        union_all(tables.raw(source).select(rows_of(map(summary, names))) for source, names in JOIN_COLUMNS.items())
+        .select("column_name", F.inline("leaders").alias("key_value", "approx_rows"), "value_rows")
+        .where(F.isnotnull("key_value") & (F.col("approx_rows") >= line * F.col("value_rows")))
     )

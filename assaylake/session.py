@@ -20,16 +20,24 @@ Result = TypeVar("Result")
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Joins rely on adaptive execution to split the partitions of hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Nine tables are loaded side by side, batch after batch, with more generated classes than Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Noting the Python call site of every column operation takes longer than the operation itself.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 _folder_lock = threading.Lock()
 
 
 def get_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session with the recommended settings, overridden by `settings`."""
+    """The running session as it is, or a new one with the recommended settings, overridden by `settings`."""
+    if running := SparkSession.getActiveSession():
+        return running
     builder = SparkSession.builder.appName("assaylake").config(map=RECOMMENDED_SETTINGS | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 

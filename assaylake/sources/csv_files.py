@@ -6,8 +6,9 @@ import csv
 from contextlib import closing
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
-from assaylake.functions.expressions import ddl, named
+from assaylake.functions.columns import ddl
 from assaylake.functions.times import as_utc_time
 from assaylake.sources import files
 from assaylake.sources.feeds import Source
@@ -57,9 +58,7 @@ def stream_whole_files(spark: SparkSession, folder: str, **options: str | int) -
     files.make_folder(spark, folder)
     texts = spark.readStream.options(recursiveFileLookup=True, **options).text(folder, wholetext=True)
     return texts.select(
-        *named(
-            file_path="_metadata.file_path",
-            landed_at=as_utc_time("_metadata.file_modification_time"),
-            csv_text="value",
-        )
+        "_metadata.file_path",
+        as_utc_time("_metadata.file_modification_time").alias("landed_at"),
+        F.col("value").alias("csv_text"),
     )

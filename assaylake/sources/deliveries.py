@@ -4,24 +4,25 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from assaylake.functions.expressions import all_of, literal
+from assaylake.functions.columns import constant
 from assaylake.operators.frames import union_all
 
 
-def delivery_filters(frames: Iterable[DataFrame], count: int, time: str = "ingestion_ts") -> list[str]:
+def delivery_filters(frames: Iterable[DataFrame], count: int, time: str = "ingestion_ts") -> list[Column]:
     """Conditions that cut the frames, on one clock, into `count` consecutive spans with about as many loads each.
 
     Rows of one load time stay together, so there are fewer spans only if there are fewer load times.
     """
     loads = union_all(frame.select(time) for frame in frames).distinct()
-    shares = ", ".join(f"{step / count}D" for step in range(1, count + 1))
-    ends = loads.selectExpr(f"percentile_approx({time}, array({shares}))").first()[0]
-    cuts = [literal(end) for end in sorted(set(ends or []))[:-1]]
-    after = ["true"] + [f"{time} > {cut}" for cut in cuts]
-    until = [f"{time} <= {cut}" for cut in cuts] + ["true"]
-    return [all_of(bounds) for bounds in zip(after, until, strict=True)]
+    shares = [step / count for step in range(1, count + 1)]
+    ends = loads.select(F.percentile_approx(time, shares)).first()[0]
+    cuts = [constant(end) for end in sorted(set(ends or []))[:-1]]
+    starts_after = [F.lit(True), *(F.col(time) > cut for cut in cuts)]
+    ends_with = [*(F.col(time) <= cut for cut in cuts), F.lit(True)]
+    return [start & end for start, end in zip(starts_after, ends_with, strict=True)]
 
 
 def deliveries(rows: DataFrame, count: int, time: str = "ingestion_ts") -> list[DataFrame]:
@@ -30,6 +31,7 @@ def deliveries(rows: DataFrame, count: int, time: str = "ingestion_ts") -> list[
 
 
 def first_and_later(snapshots: DataFrame) -> list[DataFrame]:
-    """A dimension's first snapshot, and all later ones together, so that a backfill has two steps however long it is."""
-    first = literal(snapshots.selectExpr("min(ingestion_ts)").first()[0])
-    return [snapshots.where(f"ingestion_ts {comparison} {first}") for comparison in ("=", ">")]
+    """A dimension's first snapshot, and all later ones together, so that a backfill of any length has two steps."""
+    taken_at = F.col("ingestion_ts")
+    first = constant(snapshots.select(F.min(taken_at)).first()[0])
+    return [snapshots.where(taken_at == first), snapshots.where(taken_at > first)]

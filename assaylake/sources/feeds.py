@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from assaylake.functions.expressions import ddl
+from assaylake.functions.columns import ddl
 
 # Every raw row says when, and in which file, it first reached the platform.
 ARRIVAL_TYPES = {"ingestion_ts": "timestamp_ntz", "source_file": "string"}

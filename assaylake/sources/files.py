@@ -41,7 +41,8 @@ def size_up_to(spark: SparkSession, path: str, limit: int) -> int:
 def text_lines(spark: SparkSession, path: str) -> Iterator[str]:
     """The lines of a UTF-8 file, which may be compressed, for reading its first few."""
     file_system, location = _locate(spark, path)
-    codec = _java(spark, "org.apache.hadoop.io.compress.CompressionCodecFactory")(file_system.getConf()).getCodec(location)
+    codecs = _java(spark, "org.apache.hadoop.io.compress.CompressionCodecFactory")(file_system.getConf())
+    codec = codecs.getCodec(location)
     stream = file_system.open(location)
     try:
         text = _java(spark, "java.io.InputStreamReader")(codec.createInputStream(stream) if codec else stream, "UTF-8")

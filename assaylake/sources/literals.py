@@ -7,12 +7,16 @@ from collections.abc import Iterable
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
-from assaylake.functions.expressions import literal
 
+def literal_rows(spark: SparkSession, rows: Iterable[dict[str, Any]], schema: StructType | str) -> DataFrame:
+    """Summary rows, in which absent fields are null. Unlike `createDataFrame`, this starts no Python workers."""
+    row_type = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    parsed = F.from_json(F.lit(json.dumps(list(rows), default=str)), ArrayType(row_type))
+    return spark.range(1, numPartitions=1).select(F.inline(parsed))
 
-def literal_rows(spark: SparkSession, rows: Iterable[dict[str, Any]], schema: str) -> DataFrame:
-    """Summary rows with a DDL `schema`. Unlike `createDataFrame`, this starts no Python workers."""
-    rows = list(rows)
-    parsed = f"from_json({literal(json.dumps(rows, default=str))}, {literal(f'array<struct<{schema}>>')})"
-    return spark.sql(f"SELECT inline({parsed}) WHERE {bool(rows)}")
+
+def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    return literal_rows(spark, [], schema).limit(0)

@@ -4,16 +4,17 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from assaylake.sources import files
-from assaylake.sources.literals import literal_rows
+from assaylake.sources.literals import empty_frame
 
 BATCH_ID = "batch_id"
 
-_EDITION = "edition"
+# The single partition in which `swap` keeps a table's rows.
+_EDITION, _CURRENT = "edition", "current"
 
 
 @dataclass(frozen=True)
@@ -28,6 +29,12 @@ class Table:
     def columns(self) -> list[str]:
         return self.read().columns if self.schema is None else StructType.fromDDL(self.schema).names
 
+    @property
+    def location(self) -> str:
+        """The folder to give to any Parquet reader."""
+        edition = self.partition(_EDITION, _CURRENT).path
+        return edition if files.exists(self.spark, edition) else self.path
+
     def exists(self) -> bool:
         return files.any_file(self.spark, self.path) is not None
 
@@ -35,12 +42,13 @@ class Table:
         """The table's bytes, or `limit` if there are more."""
         return files.size_up_to(self.spark, self.path, limit)
 
+    def partition(self, column: str, value: object) -> Table:
+        return Table(self.spark, f"{self.path}/{column}={value}")
+
     def read(self) -> DataFrame:
-        if self.schema is None:
-            return self.spark.read.parquet(self.path).drop(_EDITION)
-        if not files.exists(self.spark, self.path):
-            return literal_rows(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self.path).drop(_EDITION)
+        if self.schema is not None and not files.exists(self.spark, self.path):
+            return empty_frame(self.spark, self.schema)
+        return self.spark.read.load(self.location, format="parquet", schema=self.schema)
 
     def read_stream(self, **options: str | int) -> DataFrame:
         """The rows of an append-only table as they are added. Options go to Spark's file source."""
@@ -48,16 +56,16 @@ class Table:
         reader = self.spark.readStream.schema(self.schema).options(recursiveFileLookup=True, **options)
         return reader.parquet(self.path)
 
-    def partition(self, column: str, value: object) -> Table:
-        return Table(self.spark, f"{self.path}/{column}={value}")
-
     def append(self, rows: DataFrame) -> None:
         rows.write.mode("append").parquet(self.path)
 
-    def overwrite(self, rows: DataFrame, *partition_by: str) -> DataFrame:
-        """Replace rows and schema, and return what is now stored."""
+    def append_batch(self, rows: DataFrame, batch_id: int | Column) -> None:
+        """Append under a batch number, or an expression for one. A retry replaces its first attempt."""
+        self.replace_partitions(rows.withColumn(BATCH_ID, F.lit(batch_id)), BATCH_ID)
+
+    def overwrite(self, rows: DataFrame, *partition_by: str) -> None:
+        """Replace rows and schema. The old rows go first, so this is for tables that can be loaded again."""
         rows.write.mode("overwrite").parquet(self.path, partitionBy=list(partition_by) or None)
-        return self.spark.read.schema(rows.schema).parquet(self.path)
 
     def replace_partitions(self, rows: DataFrame, column: str) -> None:
         """Replace the partitions that `rows` fall in and leave the others; without rows, nothing is written.
@@ -67,10 +75,15 @@ class Table:
         """
         rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(self.path)
 
-    def swap(self, rows: DataFrame) -> None:
-        """Replace all rows with the guarantees of `replace_partitions`, by keeping them in a single partition."""
-        self.replace_partitions(rows.selectExpr("*", f"'current' AS {_EDITION}"), _EDITION)
-
-    def append_batch(self, rows: DataFrame, batch_id: int | str) -> None:
-        """Append under a batch number, or a SQL expression for one. A retry replaces its first attempt."""
-        self.replace_partitions(rows.withColumn(BATCH_ID, F.expr(str(batch_id))), BATCH_ID)
+    def swap(self, rows: DataFrame) -> DataFrame:
+        """Replace rows and schema with the guarantees of `replace_partitions`, and return what is now stored."""
+        edition = self.partition(_EDITION, _CURRENT)
+        old_file = files.any_file(self.spark, edition.path)
+        if old_file is None:
+            edition.overwrite(rows)
+        else:
+            self.replace_partitions(rows.withColumn(_EDITION, F.lit(_CURRENT)), _EDITION)
+            # An old file is left only if there were no rows to take its place.
+            if files.exists(self.spark, old_file):
+                edition.overwrite(empty_frame(self.spark, rows.schema))
+        return self.spark.read.schema(rows.schema).parquet(edition.path)

@@ -5,24 +5,18 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from assaylake.functions.expressions import ddl, literal, named, struct_of
+from assaylake.functions.columns import ddl
 from assaylake.lakehouse import Lakehouse
-from assaylake.operators.conform import RAW_PREFIX, current_rows
-from assaylake.operators.frames import union_all
-from assaylake.operators.merge import PERIOD, upsert
-from assaylake.sources.feeds import ARRIVAL_TYPES, ORDERS
+from assaylake.operators.merge import PERIOD, is_later, stored, upsert
+from assaylake.sources.feeds import ORDERS
 from assaylake.sources.table import Table
 from assaylake.streaming.runner import run_stream
 
 _NAME = "daily_orders_live"
 
-# As much of an order's arrival order as can decide its status and purchase date.
-_ARRIVAL = ARRIVAL_TYPES | dict.fromkeys(
-    ["customer_id", f"{RAW_PREFIX}order_status", f"{RAW_PREFIX}order_purchase_timestamp"], "string"
-)
-
 
 def live_daily_orders(lake: Lakehouse) -> Table:
     schema = "order_date date, order_status string, order_count bigint, last_ingestion_ts timestamp_ntz"
@@ -38,17 +32,19 @@ def maintain_daily_orders(lake: Lakehouse, interval: str | None = None) -> Strea
 def update_daily_orders(lake: Lakehouse, raw: DataFrame, batch_id: int) -> None:
     """Recount the dates that a batch's orders leave or join; a group that has lost its last order is not rewritten."""
     places = _move_orders(lake, raw, batch_id)
-    moves = places.where(f"moved_in = {batch_id}").selectExpr("explode(array(order_date, moved_from)) AS day")
+    moves = places.where(F.col("moved_in") == batch_id).select(F.explode(F.array("order_date", "moved_from")))
     # One row per date, so the calendar bounds this list.
-    if dates := [literal(row.day) for row in moves.distinct().collect()]:
-        affected = f"order_date IN ({', '.join(dates)})"
-        recounted = (
-            places.where(affected)
-            .groupBy("order_date", "order_status")
-            .agg(*named(order_count="count(*)", last_ingestion_ts="max(ingestion_ts)"))
-        )
-        mart = live_daily_orders(lake)
-        mart.swap(union_all([mart.read().where(f"NOT {affected}"), recounted]))
+    dates = [date for (date,) in moves.distinct().collect()]
+    if not dates:
+        return
+    affected = F.col("order_date").isin(dates)
+    recounted = (
+        places.where(affected)
+        .groupBy("order_date", "order_status")
+        .agg(F.count("*").alias("order_count"), F.max("ingestion_ts").alias("last_ingestion_ts"))
+    )
+    mart = live_daily_orders(lake)
+    mart.swap(mart.read().where(~affected).unionByName(recounted))
 
 
 def _move_orders(lake: Lakehouse, raw: DataFrame, batch_id: int) -> DataFrame:
@@ -56,18 +52,25 @@ def _move_orders(lake: Lakehouse, raw: DataFrame, batch_id: int) -> DataFrame:
 
     A retry moves nothing again, and so finds the same dates to recount.
     """
-    group = {"order_id": "string", "order_date": "date", "order_status": "string"}
-    move = {"moved_in": "bigint", "moved_from": "date", PERIOD: "date"}
-    places = Table(lake.spark, lake.state_path(_NAME), ddl(group | _ARRIVAL | move))
-    latest = current_rows(raw, lake.contract(ORDERS), ["order_id", "order_status", "order_purchase_timestamp", *_ARRIVAL])
-    bought = "to_date(order_purchase_timestamp)"
+    batch = lake.conformed(ORDERS, raw)
+    arrival = batch.arrival_order("order_status", "order_purchase_timestamp")
+    bought = F.to_date("order_purchase_timestamp")
+    moved = batch.current("order_id", "order_status", "order_purchase_timestamp", *arrival).select(
+        "order_id",
+        bought.alias("order_date"),
+        "order_status",
+        *arrival,
+        F.lit(batch_id).cast("bigint").alias("moved_in"),
+        bought.alias("moved_from"),
+    )
+    places = Table(lake.spark, lake.state_path(_NAME), ddl(dict(moved.dtypes) | {PERIOD: "date"}))
     upsert(
         places,
-        latest.select("*", *named(order_date=bought, moved_in=f"{batch_id}L", moved_from=bought)),
+        moved,
         ["order_id"],
         lake.period_of("ingestion_ts"),
-        update_if=f"{struct_of(_ARRIVAL, 'incoming.')} > {struct_of(_ARRIVAL, 'stored.')}",
-        updates={"moved_from": "stored.order_date"},
+        update_if=is_later(arrival),
+        updates={"moved_from": stored("order_date")},
         keys_are_unique=True,
     )
     return places.read()

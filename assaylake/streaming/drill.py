@@ -40,9 +40,10 @@ class RecoveryDrill:
                     raise
 
     def _load(self, loader: SilverLoader, raw: DataFrame, batch_id: int) -> None:
-        loader.quarantine(raw, batch_id)
+        batch = loader.conform(raw)
+        loader.quarantine(batch, batch_id)
         self._stop_if_planned(batch_id, BEFORE_MERGE)
-        loader.merge(raw)
+        loader.merge(batch)
         self._stop_if_planned(batch_id, BEFORE_COMMIT)
 
     def _stop_if_planned(self, batch_id: int, moment: str) -> None:

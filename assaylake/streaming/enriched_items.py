@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from assaylake.lakehouse import Lakehouse
@@ -28,9 +29,9 @@ def enrich_items(
 
     An item whose product or seller is not there is flagged rather than dropped.
     """
-    items = lake.valid(ITEMS, lake.bronze_table(ITEMS).read_stream())
-    items = lookup(items, products.selectExpr("product_id", "category", "true AS product_known"), "product_id")
-    items = lookup(items, sellers.selectExpr("seller_id", "seller_state", "true AS seller_known"), "seller_id")
+    items = lake.conformed_stream(ITEMS).valid
+    items = lookup(items, products.select("product_id", "category", F.lit(True).alias("product_known")), "product_id")
+    items = lookup(items, sellers.select("seller_id", "seller_state", F.lit(True).alias("seller_known")), "seller_id")
     output = enriched_items(lake)
-    rows = items.fillna(False, ["product_known", "seller_known"]).selectExpr(*output.columns)
+    rows = items.fillna(False, ["product_known", "seller_known"]).select(*output.columns)
     return run_stream(rows, output, lake.checkpoint("silver", _NAME), interval)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from assaylake.functions.expressions import ddl
+from assaylake.functions.columns import ddl
 from assaylake.lakehouse import Lakehouse
 from assaylake.loading.bronze import stamped
 from assaylake.loading.evolving import EvolvingBronze
@@ -16,7 +16,9 @@ from assaylake.sources.feeds import Source
 from assaylake.streaming.runner import BatchHandler, run_stream
 
 
-def stream_to_bronze(lake: Lakehouse, feed: Source, interval: str | None = None, **options: str | int) -> StreamingQuery:
+def stream_to_bronze(
+    lake: Lakehouse, feed: Source, interval: str | None = None, **options: str | int
+) -> StreamingQuery:
     """Append each new landing file of a feed to its bronze table, exactly once and unchanged.
 
     The feed's layout is taken from its first file and kept. A file with another header stops the stream; feeds whose

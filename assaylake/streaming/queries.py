@@ -9,7 +9,9 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from assaylake.functions.columns import null
 from assaylake.lakehouse import Lakehouse
 from assaylake.loading.bronze import LOAD_FILE
 from assaylake.loading.evolving import EvolvingBronze
@@ -139,7 +141,9 @@ def stream_quarantine_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return reject_rates(_backfill(Archive(spark, data_dir), EVENT_FEEDS, watch_reject_rates)).read().drop(PERIOD)
 
 
-def _backfill(archive: Archive, feeds: Sequence[Source], job: Callable[[Lakehouse], object], parts: int = 2) -> Lakehouse:
+def _backfill(
+    archive: Archive, feeds: Sequence[Source], job: Callable[[Lakehouse], object], parts: int = 2
+) -> Lakehouse:
     """Append the archived feeds to bronze part by part, on one clock, and let `job` catch up after each."""
     lake = Lakehouse.sized_for(archive, *feeds)
     for span in delivery_filters(map(archive.raw, feeds), parts):
@@ -156,12 +160,12 @@ def _streamed_fact(archive: Archive, feed: Source) -> DataFrame:
 def _backfill_files(archive: Archive, bronze: EvolvingBronze) -> None:
     """Stream a feed's archived files in landing order. They stay packed in Parquet, as there are many small ones."""
     inbox = Table(archive.spark, f"{bronze.lake.root}/inbox/{bronze.feed}", CSV_FILE_SCHEMA)
-    for part in deliveries(archive.landing_files().where(f"feed = '{bronze.feed}'"), 2, time="landed_at"):
+    for part in deliveries(archive.landing_files(bronze.feed), 2, time="landed_at"):
         inbox.append(part)
         stream_evolving_bronze(bronze, inbox.read_stream())
 
 
 def _loaded_records(bronze: EvolvingBronze, headers: Sequence[str]) -> DataFrame:
-    stored = {column.header: column.column for column in bronze.columns()}
-    columns = (f"CAST({stored.get(header, 'NULL')} AS string) AS {header}" for header in headers)
-    return bronze.table().read().selectExpr(f"{LOAD_FILE} AS file_path", *columns)
+    stored = {column.header: F.col(column.column) for column in bronze.columns()}
+    columns = (stored.get(header, null("string")).alias(header) for header in headers)
+    return bronze.table().read().select(F.col(LOAD_FILE).alias("file_path"), *columns)

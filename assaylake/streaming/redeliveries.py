@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from assaylake.functions.expressions import ddl, named
+from assaylake.functions.columns import ddl
 from assaylake.lakehouse import Lakehouse
 from assaylake.sources.feeds import Source
 from assaylake.sources.table import BATCH_ID, Table
@@ -23,9 +24,9 @@ def drop_redeliveries(lake: Lakehouse, feed: Source, interval: str | None = None
     record to one task. A record is new if the earliest batch that held it is the current one. There is no watermark,
     since a copy may come at any time; the state holds one entry per distinct record.
     """
-    rows = lake.bronze_table(feed).read_stream().selectExpr("*", "current_timestamp() AS batch_time")
+    rows = lake.bronze_table(feed).read_stream().withColumn("batch_time", F.current_timestamp())
     records = rows.groupBy(*feed.columns).agg(
-        *named(first_ingestion_ts="min(ingestion_ts)", is_new="min(batch_time) = max(batch_time)")
+        F.min("ingestion_ts").alias("first_ingestion_ts"), (F.min("batch_time") == F.max("batch_time")).alias("is_new")
     )
     sink = distinct_records(lake, feed).append_batch
     checkpoint = lake.checkpoint("bronze", _name(feed))

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from assaylake.functions.expressions import named, ratio
 from assaylake.functions.times import as_instant, as_utc_time, period_start
 from assaylake.lakehouse import Lakehouse
 from assaylake.operators.frames import union_all
@@ -16,9 +15,11 @@ from assaylake.sources.feeds import EVENT_FEEDS, Source
 from assaylake.sources.table import Table
 from assaylake.streaming.runner import run_stream
 
-WINDOW, SLIDE = "24 hours", "6 hours"
+WINDOW = "24 hours"
+SLIDE = "6 hours"
 ALLOWED_LATENESS = "24 hours"
-ALERT_MIN_ROWS, ALERT_ABOVE_PERCENT = 3, 5
+ALERT_MIN_ROWS = 3
+ALERT_ABOVE_PERCENT = 5
 
 _NAME = "reject_rates"
 
@@ -34,19 +35,20 @@ def watch_reject_rates(lake: Lakehouse, interval: str | None = None) -> Streamin
 
     Each feed has its own watermark, so a window is forgotten only when the slowest feed has passed it.
     """
-    windows = (
+    rows, rejected = F.col("row_count"), F.col("rejected_rows")
+    figures = (
         union_all(_verdicts(lake, feed) for feed in EVENT_FEEDS)
         .groupBy("feed", F.window("loaded_at", WINDOW, SLIDE))
-        .agg(*named(row_count="count(*)", rejected_rows=f"count({REASON})"))
+        .agg(F.count("*").alias("row_count"), F.count(REASON).alias("rejected_rows"))
+        .select(
+            "feed",
+            as_utc_time("window.start").alias("window_start"),
+            rows,
+            rejected,
+            (rejected / rows).alias("rejected_share"),
+            ((rejected >= ALERT_MIN_ROWS) & (rejected * 100 > rows * ALERT_ABOVE_PERCENT)).alias("alert"),
+        )
     )
-    figures = windows.select(
-        "*",
-        *named(
-            window_start=as_utc_time("window.start"),
-            rejected_share=ratio("rejected_rows", "row_count"),
-            alert=f"rejected_rows >= {ALERT_MIN_ROWS} AND rejected_rows * 100 > row_count * {ALERT_ABOVE_PERCENT}",
-        ),
-    ).drop("window")
 
     def store(updated: DataFrame, _batch_id: int) -> None:
         year = period_start("window_start", "year")
@@ -56,6 +58,6 @@ def watch_reject_rates(lake: Lakehouse, interval: str | None = None) -> Streamin
 
 
 def _verdicts(lake: Lakehouse, feed: Source) -> DataFrame:
-    typed = lake.typed(feed, lake.bronze_table(feed).read_stream())
-    rows = typed.selectExpr(f"'{feed.name}' AS feed", REASON, f"{as_instant('ingestion_ts')} AS loaded_at")
+    judged = lake.conformed_stream(feed).judged
+    rows = judged.select(F.lit(feed.name).alias("feed"), REASON, as_instant("ingestion_ts").alias("loaded_at"))
     return rows.withWatermark("loaded_at", ALLOWED_LATENESS)

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from assaylake.functions.times import as_instant
+from assaylake.functions.times import as_instant, hours
 from assaylake.lakehouse import Lakehouse
 from assaylake.sources.feeds import ORDERS, REVIEWS
 from assaylake.sources.table import Table
 from assaylake.streaming.runner import run_stream
 
-DAYS_BEFORE, DAYS_AFTER = 7, 30
+# A review pairs with a delivery if it is loaded at most this many days before or after it.
+DAYS_BEFORE = 7
+DAYS_AFTER = 30
 ALLOWED_LATENESS = "24 hours"
 
 _NAME = "reviewed_deliveries"
@@ -25,39 +27,42 @@ def reviewed_deliveries(lake: Lakehouse) -> Table:
 
 
 def pair_reviews_with_deliveries(lake: Lakehouse, interval: str | None = None) -> StreamingQuery:
-    """Append each pair of a review and a delivery of its order that was loaded 30 days before to 7 days after it.
+    """Append each distinct pair of a review and a delivery of its order that were loaded close enough together.
 
     Watermarks drop rows from the state once nothing can pair with them. The join key includes a stretch of the
     calendar, which spreads an order with very many rows over tasks; a delivery waits in the two stretches it can reach.
     """
-    reviews = lake.valid(REVIEWS, lake.bronze_table(REVIEWS).read_stream())
-    reviews = _distinct_events(reviews, "review", "review_id", "order_id", "review_score")
-    reviews = reviews.selectExpr("*", f"{_stretch('review_ingestion_ts')} AS review_stretch")
-
-    orders = lake.valid(ORDERS, lake.bronze_table(ORDERS).read_stream()).where("order_status = 'delivered'")
-    orders = _distinct_events(orders, "order", "order_id AS delivered_id", "days_to_delivery")
-    reach = f"sequence({_stretch('order_ingestion_ts', -DAYS_BEFORE)}, {_stretch('order_ingestion_ts', DAYS_AFTER)})"
-    orders = orders.selectExpr("*", f"explode({reach}) AS order_stretch")
-
-    # Days between instants vary with the session's clock changes. They only bound the state, so they get a spare day.
-    matching = f"""order_id = delivered_id AND review_stretch = order_stretch
-                   AND {_in_reach("ingestion_ts")} AND {_in_reach("loaded_at", spare_days=1)}"""
+    valid_reviews = lake.conformed_stream(REVIEWS).valid
+    reviews = _distinct_events(valid_reviews, "review", "review_id", "order_id", "review_score")
+    reviews = reviews.withColumn("review_stretch", _stretch("review_ingestion_ts"))
+
+    delivered = lake.conformed_stream(ORDERS).valid.where(F.col("order_status") == "delivered")
+    orders = _distinct_events(delivered, "order", F.col("order_id").alias("delivered_id"), "days_to_delivery")
+    reach = F.sequence(_stretch("order_ingestion_ts", -DAYS_BEFORE), _stretch("order_ingestion_ts", DAYS_AFTER))
+    orders = orders.withColumn("order_stretch", F.explode(reach))
+
+    matching = [
+        F.col("order_id") == F.col("delivered_id"),
+        F.col("review_stretch") == F.col("order_stretch"),
+        _in_reach("review_ingestion_ts", "order_ingestion_ts"),
+        # This only bounds the state. Days between instants vary with the session's clock changes, hence the spare one.
+        _in_reach("review_loaded_at", "order_loaded_at", spare_days=1),
+    ]
     output = reviewed_deliveries(lake)
-    pairs = reviews.join(orders, F.expr(matching)).selectExpr(*output.columns)
+    pairs = reviews.join(orders, matching).select(*output.columns)
     return run_stream(pairs, output, lake.checkpoint("silver", _NAME), interval)
 
 
-def _distinct_events(valid: DataFrame, side: str, *columns: str) -> DataFrame:
-    events = valid.selectExpr(
-        *columns, f"ingestion_ts AS {side}_ingestion_ts", f"{as_instant('ingestion_ts')} AS {side}_loaded_at"
-    )
+def _distinct_events(valid: DataFrame, side: str, *columns: Column | str) -> DataFrame:
+    loaded_at = as_instant("ingestion_ts").alias(f"{side}_loaded_at")
+    events = valid.select(*columns, F.col("ingestion_ts").alias(f"{side}_ingestion_ts"), loaded_at)
     return events.withWatermark(f"{side}_loaded_at", ALLOWED_LATENESS).dropDuplicates()
 
 
-def _stretch(time: str, shift_days: int = 0) -> str:
-    return f"(unix_date(to_date({time})) + {shift_days}) div {DAYS_BEFORE + DAYS_AFTER}"
+def _stretch(time: str, shift_days: int = 0) -> Column:
+    return F.floor((F.unix_date(F.to_date(time)) + shift_days) / (DAYS_BEFORE + DAYS_AFTER))
 
 
-def _in_reach(time: str, spare_days: int = 0) -> str:
-    return f"""review_{time} >= order_{time} - INTERVAL {DAYS_BEFORE + spare_days} DAYS
-               AND review_{time} <= order_{time} + INTERVAL {DAYS_AFTER + spare_days} DAYS"""
+def _in_reach(review_time: str, order_time: str, spare_days: int = 0) -> Column:
+    before, after = hours(24 * (DAYS_BEFORE + spare_days)), hours(24 * (DAYS_AFTER + spare_days))
+    return F.col(review_time).between(F.col(order_time) - before, F.col(order_time) + after)

@@ -13,8 +13,15 @@ from assaylake.sources.table import Table
 
 BatchHandler = Callable[[DataFrame, int], None]
 
-# No job waits for a watermark to emit rows, so batches without data would do nothing that the next batch does not.
-_STREAM_DEFAULTS = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+_STREAM_DEFAULTS = {
+    # No job waits for a watermark to emit rows, so a batch without data would do nothing that the next one does not.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    # With a class loader of its own, every start of a stream would compile all its generated code anew.
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
+# Spark would otherwise start a task for every single file of a batch, only to look up its size.
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 # Used unless the session names a state store. State lives on disk, so it is not limited by the executors' heaps.
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -48,7 +55,9 @@ def run_stream(
 @contextmanager
 def _stream_defaults(spark: SparkSession) -> Iterator[None]:
     """A stream copies the session's settings when it starts, so the caller's session can be left as it was."""
-    defaults = _STREAM_DEFAULTS | (_STATE_DEFAULTS if spark.conf.get(_STATE_STORE, None) is None else {})
+    defaults = _STREAM_DEFAULTS | {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}
+    if spark.conf.get(_STATE_STORE, None) is None:
+        defaults |= _STATE_DEFAULTS
     unset = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in unset:
         spark.conf.set(name, defaults[name])

@@ -5,15 +5,21 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from assaylake.functions.expressions import named, struct_of
 from assaylake.functions.times import hours_between
 from assaylake.lakehouse import Lakehouse
-from assaylake.operators.conform import RAW_PREFIX, arrival_order
 from assaylake.operators.dedupe import latest_per_key
-from assaylake.operators.frames import union_all
-from assaylake.operators.running import LARGE_GROUP_ROWS, has_large_group, hour_block, with_earlier
+from assaylake.operators.frames import lookup, union_all
+from assaylake.operators.running import (
+    LARGE_GROUP_ROWS,
+    has_large_group,
+    hour_block,
+    running_max,
+    running_sum,
+    with_earlier,
+)
 from assaylake.sources.feeds import ORDERS
 from assaylake.sources.table import BATCH_ID, Table
 from assaylake.streaming.runner import run_stream
@@ -36,32 +42,37 @@ def log_transitions(lake: Lakehouse, interval: str | None = None) -> StreamingQu
 def append_transitions(lake: Lakehouse, raw: DataFrame, batch_id: int, large_group: int = LARGE_GROUP_ROWS) -> None:
     """Log one batch. The log is its own memory: each order goes on from its last transition in an earlier batch."""
     log = order_transitions(lake)
-    valid = lake.valid(ORDERS, raw)
-    # Rows that agree up to the status cannot make a transition among themselves, so later columns are not needed.
-    order = arrival_order(valid, ORDERS.columns)
-    order = order[: order.index(f"{RAW_PREFIX}order_status") + 1]
-    reports = valid.selectExpr(*order, "order_status", "1 AS steps", "true AS is_new")
+    batch = lake.conformed(ORDERS, raw)
+    order = batch.arrival_order("order_status")
+    reports = batch.valid.select("order_id", *order, "order_status", F.lit(1).alias("steps"), F.lit(True).alias("new"))
     block = None
     if has_large_group(raw, "order_id", large_group):
         reports, block = reports.distinct(), hour_block("ingestion_ts")
 
-    logged = log.read().where(f"{BATCH_ID} < {batch_id}").join(raw.select("order_id"), "order_id", "left_semi")
-    logged = logged.selectExpr("order_id", "step_no AS steps", "to_status AS order_status", "changed_at AS ingestion_ts")
-    timeline = union_all([latest_per_key(logged, ["order_id"], ["steps"]), reports])
-
-    previous = {"previous": ("max", struct_of([*order, "order_status"]))}
+    timeline = union_all([_last_logged(log, raw, batch_id), reports])
+    previous = {"previous": running_max(F.struct(*order, "order_status"))}
     changes = with_earlier(timeline, ["order_id"], order, block, previous)
-    changes = changes.where("NOT previous.order_status <=> order_status")
-    so_far = {"steps_before": ("sum", "steps"), "since": ("max", "ingestion_ts")}
-    numbered = with_earlier(changes, ["order_id"], order, block, so_far).where("is_new")
-    transitions = numbered.select(
+    changes = changes.where(~F.equal_null("previous.order_status", "order_status"))
+    so_far = {"steps_before": running_sum("steps"), "since": running_max("ingestion_ts")}
+    numbered = with_earlier(changes, ["order_id"], order, block, so_far)
+    transitions = numbered.where("new").select(
         "order_id",
-        *named(
-            step_no="CAST(steps_before + 1 AS int)",
-            from_status="previous.order_status",
-            to_status="order_status",
-            changed_at="ingestion_ts",
-            hours_in_previous=hours_between("since", "ingestion_ts"),
-        ),
+        (F.col("steps_before") + 1).cast("int").alias("step_no"),
+        F.col("previous.order_status").alias("from_status"),
+        F.col("order_status").alias("to_status"),
+        F.col("ingestion_ts").alias("changed_at"),
+        hours_between("since", "ingestion_ts").alias("hours_in_previous"),
     )
     log.append_batch(transitions, batch_id)
+
+
+def _last_logged(log: Table, raw: DataFrame, batch_id: int) -> DataFrame:
+    """For each order in the batch, its last transition so far as a row that stands for all its `steps`."""
+    earlier = log.read().where(F.col(BATCH_ID) < batch_id)
+    standing = lookup(earlier, raw.select("order_id").distinct(), "order_id", how="left_semi").select(
+        "order_id",
+        F.col("step_no").alias("steps"),
+        F.col("to_status").alias("order_status"),
+        F.col("changed_at").alias("ingestion_ts"),
+    )
+    return latest_per_key(standing, ["order_id"], ["steps"])

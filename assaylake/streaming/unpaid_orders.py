@@ -5,10 +5,12 @@ from __future__ import annotations
 import datetime as dt
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from assaylake.functions.expressions import all_of, literal, named
+from assaylake.functions.columns import constant, is_true
+from assaylake.functions.times import hours
 from assaylake.lakehouse import Lakehouse
 from assaylake.operators.frames import union_all
 from assaylake.session import cached
@@ -19,11 +21,12 @@ from assaylake.streaming.runner import run_stream
 HOURS_TO_PAY = 72
 
 _NAME = "unpaid_orders"
+_ALERT_SCHEMA = f"order_id string, first_seen timestamp_ntz, deadline timestamp_ntz, {BATCH_ID} bigint"
+_PROGRESS_SCHEMA = f"orders_until timestamp_ntz, payments_until timestamp_ntz, {BATCH_ID} bigint"
 
 
 def unpaid_orders(lake: Lakehouse) -> Table:
-    schema = f"order_id string, first_seen timestamp_ntz, deadline timestamp_ntz, {BATCH_ID} bigint"
-    return lake.table("dq", _NAME, schema)
+    return lake.table("dq", _NAME, _ALERT_SCHEMA)
 
 
 def watch_unpaid_orders(lake: Lakehouse, interval: str | None = None) -> StreamingQuery:
@@ -32,53 +35,55 @@ def watch_unpaid_orders(lake: Lakehouse, interval: str | None = None) -> Streami
     The stream's state holds the first and last load time of each order and of its payments. It is never dropped: a
     payment may come long before its order, and an order's later rows must not start a second wait.
     """
-    orders = lake.valid(ORDERS, lake.bronze_table(ORDERS).read_stream())
-    payments = lake.valid(PAYMENTS, lake.bronze_table(PAYMENTS).read_stream())
-    events = union_all(
-        [orders.selectExpr("order_id", "ingestion_ts AS seen"), payments.selectExpr("order_id", "ingestion_ts AS paid")]
-    )
-    standing = events.groupBy("order_id").agg(
-        *named(first_seen="min(seen)", last_seen="max(seen)", first_paid="min(paid)", last_paid="max(paid)")
+    orders = lake.conformed_stream(ORDERS).valid.select("order_id", F.col("ingestion_ts").alias("seen"))
+    payments = lake.conformed_stream(PAYMENTS).valid.select("order_id", F.col("ingestion_ts").alias("paid"))
+    standing = (
+        union_all([orders, payments])
+        .groupBy("order_id")
+        .agg(
+            F.min("seen").alias("first_seen"),
+            F.max("seen").alias("last_seen"),
+            F.min("paid").alias("first_paid"),
+            F.max("paid").alias("last_paid"),
+        )
     )
     return run_stream(standing, partial(_raise_alerts, lake), lake.checkpoint("dq", _NAME), interval, mode="update")
 
 
 def _raise_alerts(lake: Lakehouse, updated: DataFrame, batch_id: int) -> None:
     """Settle the deadlines that the clock has passed since the last batch, so that each is settled exactly once."""
-    watched = Table(
-        lake.spark,
-        lake.state_path(f"{_NAME}/watched"),
-        f"order_id string, first_seen timestamp_ntz, deadline timestamp_ntz, paid boolean, {BATCH_ID} bigint",
-    )
-    progress = Table(
-        lake.spark,
-        lake.state_path(f"{_NAME}/progress"),
-        f"orders_until timestamp_ntz, payments_until timestamp_ntz, {BATCH_ID} bigint",
-    )
-    deadline = f"first_seen + INTERVAL {HOURS_TO_PAY} HOURS"
+    watched = Table(lake.spark, lake.state_path(f"{_NAME}/watched"), f"paid boolean, {_ALERT_SCHEMA}")
+    progress = Table(lake.spark, lake.state_path(f"{_NAME}/progress"), _PROGRESS_SCHEMA)
     with cached(updated):
-        reached = named(orders_until="max(last_seen)", payments_until="max(last_paid)")
-        progress.append_batch(updated.agg(*reached), batch_id)
-        waits = updated.where("first_seen IS NOT NULL").selectExpr(
-            "order_id", "first_seen", f"{deadline} AS deadline", f"(first_paid <= {deadline}) IS TRUE AS paid"
-        )
-        watched.append_batch(waits, batch_id)
+        reached = updated.agg(F.max("last_seen").alias("orders_until"), F.max("last_paid").alias("payments_until"))
+        progress.append_batch(reached, batch_id)
+        watched.append_batch(_waits(updated), batch_id)
 
     before, now = _clock(progress, batch_id)
     if now is None or now == before:
         return
-    due = all_of([f"deadline < {literal(now)}", *([f"deadline >= {literal(before)}"] if before else [])])
-    settled = watched.read().where(due).groupBy("order_id", "first_seen", "deadline").agg(*named(paid="bool_or(paid)"))
-    unpaid_orders(lake).append_batch(settled.where("NOT paid").drop("paid"), batch_id)
+    due = watched.read().where(F.col("deadline") < constant(now))
+    if before is not None:
+        due = due.where(F.col("deadline") >= constant(before))
+    settled = due.groupBy("order_id", "first_seen", "deadline").agg(F.bool_or("paid").alias("paid"))
+    unpaid_orders(lake).append_batch(settled.where(~F.col("paid")).drop("paid"), batch_id)
+
+
+def _waits(standing: DataFrame) -> DataFrame:
+    """Each order that has been seen, with its `deadline` and whether it is `paid` in time so far."""
+    deadline = F.col("first_seen") + hours(HOURS_TO_PAY)
+    paid = is_true(F.col("first_paid") <= deadline)
+    seen = standing.where(F.isnotnull("first_seen"))
+    return seen.select("order_id", "first_seen", deadline.alias("deadline"), paid.alias("paid"))
 
 
 def _clock(progress: Table, batch_id: int) -> tuple[dt.datetime | None, dt.datetime | None]:
     """The time that both streams had reached before this batch, and have reached with it."""
 
-    def slower_stream(last_batch: int) -> str:
-        orders, payments = (
-            f"max({column}) FILTER (WHERE {BATCH_ID} <= {last_batch})" for column in ("orders_until", "payments_until")
-        )
-        return f"CASE WHEN {orders} <= {payments} THEN {orders} WHEN {payments} < {orders} THEN {payments} END"
+    def slower_stream(last_batch: int) -> Column:
+        so_far = F.col(BATCH_ID) <= last_batch
+        orders, payments = (F.max(F.when(so_far, F.col(name))) for name in ("orders_until", "payments_until"))
+        return F.when(orders.isNotNull() & payments.isNotNull(), F.least(orders, payments))
 
-    return tuple(progress.read().agg(*named(before=slower_stream(batch_id - 1), now=slower_stream(batch_id))).first())
+    before, now = progress.read().agg(slower_stream(batch_id - 1), slower_stream(batch_id)).first()
+    return before, now

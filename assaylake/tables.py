@@ -8,8 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from assaylake.contracts import BUNDLED_CONTRACTS, Contract, load_contract
-from assaylake.operators.conform import conform, current_rows
-from assaylake.operators.quarantine import valid_rows, with_reason
+from assaylake.operators.conform import Conformed, collapse
 from assaylake.sources.csv_files import CSV_FILE_SCHEMA
 from assaylake.sources.feeds import Source
 
@@ -30,6 +29,10 @@ class Tables(ABC):
     def raw(self, source: Source) -> DataFrame:
         """Rows as they were sent, with `ingestion_ts` and `source_file`."""
 
+    @abstractmethod
+    def silver(self, source: Source, *columns: str) -> DataFrame:
+        """The last valid row of each key: the given columns, or all of them."""
+
     @abstractmethod
     def gate_runs(self) -> DataFrame:
         """The log of gate runs."""
@@ -37,19 +40,9 @@ class Tables(ABC):
     def contract(self, source: Source) -> Contract:
         return load_contract("silver", source.silver_table, self.contracts)
 
-    def typed(self, source: Source, raw: DataFrame | None = None) -> DataFrame:
-        """Every raw row, or the given batch or stream of them, conformed and with its quarantine reason if any."""
-        contract = self.contract(source)
-        return with_reason(conform(self.raw(source) if raw is None else raw, contract), contract.hard_rules)
-
-    def valid(self, source: Source, raw: DataFrame | None = None) -> DataFrame:
-        """Like `typed`, but only the rows that break no hard rule: all versions, repeats included."""
-        contract = self.contract(source)
-        return valid_rows(conform(self.raw(source) if raw is None else raw, contract), contract.hard_rules)
-
-    def silver(self, source: Source, *columns: str) -> DataFrame:
-        """The last valid row of each key: the given columns, or all of them."""
-        return current_rows(self.raw(source), self.contract(source), columns)
+    def conformed(self, source: Source, raw: DataFrame | None = None) -> Conformed:
+        """All raw rows of a source, or the given batch or stream of them, under the source's contract."""
+        return Conformed(self.raw(source) if raw is None else raw, self.contract(source))
 
 
 class Archive(Tables):
@@ -68,9 +61,14 @@ class Archive(Tables):
     def raw(self, source: Source) -> DataFrame:
         return self.read(source.raw_table, source.raw_schema)
 
+    def silver(self, source: Source, *columns: str) -> DataFrame:
+        contract = self.contract(source)
+        return Conformed(collapse(self.raw(source), contract), contract).current(*columns)
+
     def gate_runs(self) -> DataFrame:
         return self.read("gate_runs", GATE_RUN_SCHEMA)
 
-    def landing_files(self) -> DataFrame:
-        """Unparsed CSV files, one per row, with the feed that each came from."""
-        return self.read("landing_files", f"feed string, {CSV_FILE_SCHEMA}")
+    def landing_files(self, feed: str | None = None) -> DataFrame:
+        """Unparsed CSV files, one per row, with the feed that each came from: all of them, or those of one feed."""
+        csv_files = self.read("landing_files", f"feed string, {CSV_FILE_SCHEMA}")
+        return csv_files if feed is None else csv_files.where(csv_files["feed"] == feed)
