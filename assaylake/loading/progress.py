@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from assaylake.functions.columns import total
 from assaylake.lakehouse import Lakehouse
 from assaylake.operators.merge import PERIOD, incoming, stored, upsert
-from assaylake.operators.running import LARGE_GROUP_ROWS, has_large_group, hour_block, running_max, with_earlier
+from assaylake.operators.running import LARGE_GROUP_ROWS, block_for_large_groups, hour_block, running_max, with_earlier
 from assaylake.sources.feeds import ORDERS
 from assaylake.sources.table import Table
 
@@ -57,10 +57,9 @@ def _furthest_rows(lake: Lakehouse, raw: DataFrame, large_group: int) -> DataFra
     order = batch.arrival_order("order_status", "days_to_delivery")
     ranking = list(dict.fromkeys(["stage", *order, *_STATE]))
     reports = batch.valid.withColumn("stage", stage_of("order_status")).select("order_id", *ranking)
-    if has_large_group(raw, "order_id", large_group):
-        reports, block = reports.groupBy(*reports.columns).count(), hour_block("ingestion_ts")
-    else:
-        reports, block = reports.withColumn("count", F.lit(1)), None
+    block = block_for_large_groups(raw, "order_id", hour_block("ingestion_ts"), large_group)
+    # Copies of a row share its block, so where an order is large they are counted before they meet.
+    reports = reports.withColumn("count", F.lit(1)) if block is None else reports.groupBy(*reports.columns).count()
     reports = with_earlier(reports, ["order_id"], order, block, {"reached": running_max("stage")})
 
     refused_after = [

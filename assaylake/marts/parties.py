@@ -26,7 +26,7 @@ def seller_scorecard(tables: Tables) -> DataFrame:
 
     revenues = value_counts(sellers.withColumnRenamed("revenue", "value"), ["seller_state"])
     sellers_above = F.col("n") - F.col("below") - F.col("copies")
-    ranks = with_ranks(revenues, ["seller_state"]).select(
+    ranks = with_ranks(revenues, "seller_state").select(
         "seller_state", F.col("value").alias("revenue"), (sellers_above + 1).cast("int").alias("state_rank")
     )
     return lookup(sellers, ranks, "seller_state", "revenue").select(*sellers.columns, "state_rank")

@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,7 +66,8 @@ class DeliveryTimeModel:
     def fit(cls, orders: DataFrame, folder: str) -> DeliveryTimeModel:
         """Fit on rows of `purchase_features` that have `actual_days`, and keep the model in `folder`."""
         label = F.log1p(_clipped("actual_days", _LONGEST_USUAL_DAYS))
-        log_days = LinearFormula.fit(LinearRegression(solver="normal", regParam=0.005), orders, _time_inputs(), label)
+        learner = GeneralizedLinearRegression(family="gaussian", regParam=0.005)
+        log_days = LinearFormula.fit(learner, orders, _time_inputs(), label)
         log_days.save(orders.sparkSession, folder)
         return cls(log_days)
 
@@ -96,8 +96,10 @@ class LateDeliveryModel:
     def fit(cls, orders: DataFrame, folder: str) -> LateDeliveryModel:
         """Fit on rows of `purchase_features` that have `is_late`, and keep the model in `folder`."""
         time = DeliveryTimeModel.fit(orders, f"{folder}/time")
-        learner = LogisticRegression(family="binomial", regParam=1e-4, maxIter=25, tol=1e-4)
-        log_odds = LinearFormula.fit(learner, time.score(orders), _odds_inputs(), F.col("is_late"))
+        # Orders are counted per level of tightness, so that the passes of the fit read a few hundred rows.
+        levels = materialize(time.score(orders).groupBy(F.round(_tightness(), 2).alias("level"), "is_late").count())
+        learner = GeneralizedLinearRegression(family="binomial", weightCol="count", regParam=1e-4, tol=1e-2)
+        log_odds = LinearFormula.fit(learner, levels, {"tightness": F.col("level")}, F.col("is_late"))
         log_odds.save(orders.sparkSession, f"{folder}/odds")
         return cls(time, log_odds)
 
@@ -107,7 +109,7 @@ class LateDeliveryModel:
 
     def score(self, orders: DataFrame) -> DataFrame:
         """Add `late_risk`, between 0 and 1."""
-        risk = 1 / (1 + F.exp(-self.log_odds.apply(_odds_inputs())))
+        risk = 1 / (1 + F.exp(-self.log_odds.apply({"tightness": _tightness()})))
         return self.time.score(orders).select(*orders.columns, risk.alias("late_risk"))
 
 
@@ -121,10 +123,10 @@ def _time_inputs() -> dict[str, Column]:
     }
 
 
-def _odds_inputs() -> dict[str, Column]:
-    """An order without an estimate is taken to have been promised half as long again as predicted."""
+def _tightness() -> Column:
+    """Predicted against promised days. Without an estimate, half as long again as predicted counts as promised."""
     promised = _clipped(F.coalesce("promised_days", 1.5 * F.col("predicted_days")), _INPUT_LIMITS["promised_days"])
-    return {"tightness": F.log1p("predicted_days") - F.log1p(promised)}
+    return F.log1p("predicted_days") - F.log1p(promised)
 
 
 def _clipped(value: ColumnOrName, limit: int) -> Column:

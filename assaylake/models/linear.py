@@ -6,9 +6,8 @@ import json
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,11 +23,7 @@ class LinearFormula:
 
     @classmethod
     def fit(
-        cls,
-        learner: LinearRegression | LogisticRegression,
-        rows: DataFrame,
-        inputs: Mapping[str, Column],
-        label: Column,
+        cls, learner: GeneralizedLinearRegression, rows: DataFrame, inputs: Mapping[str, Column], label: Column
     ) -> LinearFormula:
         """Fit on numeric `inputs` that are never null."""
         features = array_to_vector(F.array(*inputs.values()).cast("array<double>"))

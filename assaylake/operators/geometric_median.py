@@ -109,25 +109,28 @@ def _ellipsoid_search(
     An ellipse that is known to hold the median is cut in half along the slope at its centre, again and again. Unlike
     reweighted averaging, this does not slow down when the median lies on or near a point.
     """
-    centre = np.zeros((len(guess_cost), 2))
-    shape = (2 * guess_cost)[:, None, None] ** 2 * np.eye(2)
-    best, best_cost, floor = centre.copy(), np.full(len(guess_cost), np.inf), np.zeros(len(guess_cost))
+    groups = len(guess_cost)
+    centre, shape = np.zeros((groups, 2)), (2 * guess_cost)[:, None, None] ** 2 * np.eye(2)
+    best, best_cost, floor = centre.copy(), np.full(groups, np.inf), np.zeros(groups)
+    searching = np.ones(groups, dtype=bool)
     for _ in range(_MAX_CUTS):
-        dx, dy = centre[owner, 0] - x, centre[owner, 1] - y
+        dx, dy = centre[:, 0][owner] - x, centre[:, 1][owner] - y
         distance = np.sqrt(dx * dx + dy * dy)
         pull = np.divide(share, distance, out=np.zeros_like(distance), where=distance > 0)
-        cost = np.bincount(owner, share * distance)
-        slope = np.column_stack([np.bincount(owner, pull * dx), np.bincount(owner, pull * dy)])
+        cost = np.bincount(owner, share * distance, groups)
+        slope = np.column_stack([np.bincount(owner, pull * dx, groups), np.bincount(owner, pull * dy, groups)])
         stretch = np.einsum("gij,gj->gi", shape, slope)
         possible_gain = np.sqrt(np.maximum(np.einsum("gi,gi->g", slope, stretch), 0))
 
-        better = cost < best_cost
+        better = searching & (cost < best_cost)
         best[better], best_cost[better] = centre[better], cost[better]
         floor = np.maximum(floor, cost - possible_gain)
-        searching = best_cost - floor > (floor * RELATIVE_MARGIN + ABSOLUTE_MARGIN) / 20
+        searching &= best_cost - floor > (floor * RELATIVE_MARGIN + ABSOLUTE_MARGIN) / 20
         if not searching.any():
             break
         step = stretch[searching] / possible_gain[searching, None]
         centre[searching] -= step / 3
         shape[searching] = 4 / 3 * (shape[searching] - 2 / 3 * step[:, :, None] * step[:, None, :])
+        if not (needed := searching[owner]).all():
+            owner, share, x, y = owner[needed], share[needed], x[needed], y[needed]
     return best, floor

@@ -10,7 +10,11 @@ from pyspark.sql import functions as F
 
 from assaylake.functions.columns import ColumnOrName
 
-LARGE_GROUP_ROWS = 10_000
+# A task sorts a group of this size in no time.
+LARGE_GROUP_ROWS = 50_000
+
+# So many of the commonest keys are looked at. Each of the others holds at most about a 5,000th of the rows.
+_COMMONEST_KEYS = 5_000
 
 
 @dataclass(frozen=True)
@@ -50,38 +54,36 @@ def with_earlier(
     """Add to each row the `figures` over the rows of its group that come before it in `order`.
 
     A window would sort a whole group in one task. Here the expression `block`, which must rise and fall with
-    `order`, cuts each group into stretches. The stretches are scanned in parallel, and only their one-row summaries
-    meet in one place. Keys and blocks must not be null. Pass no block for groups that are known to be small.
+    `order`, cuts a group into stretches. The stretches are scanned in parallel, and only their one-row summaries meet
+    in one place. A group whose block is null throughout stays whole, as do all groups if there is no block at all.
+    Keys must not be null.
 
     `totals` maps further new columns to values that are summed over the whole group.
     """
     totals = totals or {}
-    group = Window.partitionBy(*keys)
     if block is None:
-        earlier = _earlier_rows(keys, order, descending)
+        earlier, group = _earlier_rows(keys, order, descending), Window.partitionBy(*keys)
         running = {name: _over(figure, earlier, F.lit(None)) for name, figure in figures.items()}
         return rows.withColumns(running | {name: F.sum(value).over(group) for name, value in totals.items()})
 
     stretch = [*keys, "_block"]
     blocked = rows.withColumn("_block", block)
-    summaries = blocked.groupBy(*stretch).agg(
-        *(figure.aggregate(figure.value).alias(name) for name, figure in figures.items()),
-        *(F.sum(value).alias(name) for name, value in totals.items()),
-    )
-    earlier_blocks = _earlier_rows(keys, ["_block"], descending)
-    carried = summaries.select(
-        *stretch,
-        *(figure.aggregate(name).over(earlier_blocks).alias(name) for name, figure in figures.items()),
-        *(F.sum(name).over(group).alias(name) for name in totals),
-    )
-    earlier = _earlier_rows(stretch, order, descending)
+    carried = _carried_into_blocks(blocked.where(F.isnotnull("_block")), keys, figures, totals, descending)
+    earlier, whole_stretch = _earlier_rows(stretch, order, descending), Window.partitionBy(*stretch)
     running = {name: _over(figure, earlier, F.col(name)) for name, figure in figures.items()}
-    return blocked.join(carried, stretch, "left").withColumns(running).drop("_block")
+    sums = {name: F.coalesce(name, F.sum(value).over(whole_stretch)) for name, value in totals.items()}
+    return blocked.join(carried, stretch, "left").withColumns(running | sums).drop("_block")
 
 
-def has_large_group(rows: DataFrame, key: str, limit: int = LARGE_GROUP_ROWS) -> bool:
-    """Whether any non-null key has more than `limit` rows, so that cutting groups into blocks pays."""
-    return not rows.where(F.isnotnull(key)).groupBy(key).count().where(F.col("count") > limit).isEmpty()
+def block_for_large_groups(rows: DataFrame, key: str, block: Column, limit: int = LARGE_GROUP_ROWS) -> Column | None:
+    """`block` for the keys that have more than about `limit` rows, and null for the others; None if no key has.
+
+    The keys are found by a sketch of fixed size, without a shuffle. Its errors cannot change a result: they only
+    decide whether a group is scanned whole or in stretches.
+    """
+    commonest = F.call_function("approx_top_k", key, F.lit(_COMMONEST_KEYS), F.lit(4 * _COMMONEST_KEYS))
+    large = rows.where(F.isnotnull(key)).select(F.inline(commonest)).where(F.col("count") > limit).collect()
+    return F.when(F.col(key).isin([row["item"] for row in large]), block) if large else None
 
 
 def magnitude_block(number: str) -> Column:
@@ -94,6 +96,27 @@ def hour_block(time: str) -> Column:
     return F.unix_date(F.to_date(time)) * 24 + F.hour(time)
 
 
+def _carried_into_blocks(
+    blocked: DataFrame,
+    keys: Sequence[str],
+    figures: Mapping[str, Running],
+    totals: Mapping[str, ColumnOrName],
+    descending: bool,
+) -> DataFrame:
+    """One row per group and block, with the figures over its earlier blocks and the totals over all of them."""
+    summaries = blocked.groupBy(*keys, "_block").agg(
+        *(figure.aggregate(figure.value).alias(name) for name, figure in figures.items()),
+        *(F.sum(value).alias(name) for name, value in totals.items()),
+    )
+    earlier_blocks = _earlier_rows(keys, ["_block"], descending)
+    return summaries.select(
+        *keys,
+        "_block",
+        *(figure.aggregate(name).over(earlier_blocks).alias(name) for name, figure in figures.items()),
+        *(F.sum(name).over(Window.partitionBy(*keys)).alias(name) for name in totals),
+    )
+
+
 def _earlier_rows(keys: Sequence[str], order: Sequence[str], descending: bool) -> WindowSpec:
     ordered = Window.partitionBy(*keys).orderBy(*(map(F.desc, order) if descending else order))
     return ordered.rowsBetween(Window.unboundedPreceding, -1)

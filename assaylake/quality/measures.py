@@ -46,7 +46,7 @@ def column_profile(tables: Tables) -> DataFrame:
     value, copies, mean = F.col("value"), F.col("copies"), ratio("value_sum", "n")
     variance = ratio(F.sum(copies * F.pow(value - mean, 2)), F.max("n") - 1)
     statistics = (
-        with_ranks(counts.where(value.isNotNull()), ["column_name"], value_sum=value * copies)
+        with_ranks(counts.where(value.isNotNull()), "column_name", value_sum=value * copies)
         .groupBy("column_name")
         .agg(
             F.min(value).cast("double").alias("min_value"),
@@ -67,7 +67,7 @@ def learn_bounds(tables: Tables, train_before: dt.date) -> DataFrame:
     tests = ~F.col("is_older") & F.isnotnull("value")
     tail = F.floor(F.col("n") / TAIL_ONE_IN)
     bounds = (
-        with_ranks(counts.where(trains), ["column_name"])
+        with_ranks(counts.where(trains), "column_name")
         .groupBy("column_name")
         .agg(value_at(tail).alias("lower_bound"), value_at(F.col("n") - 1 - tail).alias("upper_bound"))
     )

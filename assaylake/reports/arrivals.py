@@ -82,7 +82,7 @@ def lag_behind_order(tables: Tables) -> DataFrame:
         )
     )
     statistics = (
-        with_ranks(counts.where(F.isnotnull("value")), ["feed"])
+        with_ranks(counts.where(F.isnotnull("value")), "feed")
         .groupBy("feed")
         .agg(
             percentile(0.5).alias("median_lag_hours"),

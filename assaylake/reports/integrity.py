@@ -92,8 +92,9 @@ def outlying_prices(tables: Tables, factor: int = 5, min_items: int = 5) -> Data
     """The items priced over `factor` times, or under a `factor`-th of, the exact median price of their product."""
     items = tables.silver(ITEMS, "order_id", "order_item_id", "product_id", "price")
     middle_two = value_at((F.col("n") - 1) / 2) + value_at(F.col("n") / 2)
+    prices = value_counts(items.withColumnRenamed("price", "value"), ["product_id"])
     products = (
-        with_ranks(value_counts(items.withColumnRenamed("price", "value"), ["product_id"]), ["product_id"])
+        with_ranks(prices, "product_id", sizes_from=tables.raw(ITEMS))
         .groupBy("product_id")
         .agg(
             (middle_two / 2).cast("decimal(11,3)").alias("median_price"),

@@ -12,7 +12,7 @@ from assaylake.operators.frames import lookup, union_all
 from assaylake.operators.quarantine import REASON
 from assaylake.operators.running import running_min, with_earlier
 from assaylake.operators.sampling import sample_per_stratum
-from assaylake.session import materialize
+from assaylake.session import materialize, stage
 from assaylake.sources.feeds import ARRIVAL_COLUMNS, EVENT_FEEDS, SOURCES, Source
 from assaylake.sources.literals import literal_rows
 from assaylake.tables import Tables
@@ -45,7 +45,7 @@ def recovery(tables: Tables) -> DataFrame:
     """
     is_valid, has_key = F.isnull("reason"), F.isnotnull("key")
     rows = union_all(_keyed_verdicts(tables, feed) for feed in EVENT_FEEDS)
-    rejects = materialize(rows.where(~is_valid).groupBy(*rows.columns).agg(F.count("*").alias("copies")))
+    rejects = stage(rows.where(~is_valid).groupBy(*rows.columns).agg(F.count("*").alias("copies")))
     troubled_keys = rejects.where(has_key).select("feed", "key").distinct()
     their_valid_rows = lookup(rows, troubled_keys, "feed", "key", how="left_semi").where(is_valid).distinct()
     traced = with_earlier(
@@ -107,9 +107,9 @@ def cast_losses(tables: Tables) -> DataFrame:
 
 
 def _keyed_verdicts(tables: Tables, feed: Source) -> DataFrame:
-    """Each row's load time and quarantine `reason`, with its typed `key` as one text; null if a part is missing."""
+    """Each row's load time and quarantine `reason`, with the parts of its typed `key`; null if one is missing."""
     key = tables.contract(feed).key
-    whole_key = F.when(all_of(map(F.isnotnull, key)), F.to_json(F.struct(*key)))
+    whole_key = F.when(all_of(map(F.isnotnull, key)), F.array(*(F.col(name).cast("string") for name in key)))
     return tables.conformed(feed).judged.select(
         F.lit(feed.name).alias("feed"), whole_key.alias("key"), "ingestion_ts", F.col(REASON).alias("reason")
     )

@@ -7,9 +7,11 @@ from contextlib import closing
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from assaylake.functions.columns import ddl
 from assaylake.functions.times import as_utc_time
+from assaylake.session import list_files_in_one_wave
 from assaylake.sources import files
 from assaylake.sources.feeds import Source
 
@@ -24,6 +26,10 @@ _READ_OPTIONS = _DIALECT | {"multiLine": True, "enforceSchema": False}
 # A file with multi-line cells is read by a single task, so files are kept small enough to spread the work.
 _WRITE_OPTIONS = _DIALECT | {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "maxRecordsPerFile": 500_000}
 
+# Copied files often keep their old modification time. By default Spark would skip, without a word, any that are a week
+# older than the newest.
+_STREAM_OPTIONS = {"recursiveFileLookup": True, "maxFileAge": "3650d"}
+
 
 def csv_writer(rows: DataFrame) -> DataFrameWriter:
     return rows.write.format("csv").options(**_WRITE_OPTIONS)
@@ -43,22 +49,27 @@ def header_schema(spark: SparkSession, path: str, source: Source) -> str | None:
 
 def read_csv(spark: SparkSession, path: str, source: Source) -> DataFrame:
     """A file or folder of a source's CSV files, with the columns that their header names."""
+    list_files_in_one_wave(spark)
     schema = header_schema(spark, path, source) or source.raw_schema
     return spark.read.schema(schema).options(**_READ_OPTIONS).csv(path)
 
 
 def stream_csv(spark: SparkSession, folder: str, schema: str, **options: str | int) -> DataFrame:
     """The records of each new file in `folder` or any folder below it."""
-    files.make_folder(spark, folder)
-    return spark.readStream.schema(schema).options(**_READ_OPTIONS, recursiveFileLookup=True, **options).csv(folder)
+    return _file_stream(spark, folder, options).schema(schema).options(**_READ_OPTIONS).csv(folder)
 
 
 def stream_whole_files(spark: SparkSession, folder: str, **options: str | int) -> DataFrame:
     """Each new file in or below `folder` as one row of `CSV_FILE_SCHEMA`."""
-    files.make_folder(spark, folder)
-    texts = spark.readStream.options(recursiveFileLookup=True, **options).text(folder, wholetext=True)
+    texts = _file_stream(spark, folder, options).text(folder, wholetext=True)
     return texts.select(
         "_metadata.file_path",
         as_utc_time("_metadata.file_modification_time").alias("landed_at"),
         F.col("value").alias("csv_text"),
     )
+
+
+def _file_stream(spark: SparkSession, folder: str, options: dict[str, str | int]) -> DataStreamReader:
+    list_files_in_one_wave(spark)
+    files.make_folder(spark, folder)
+    return spark.readStream.options(**_STREAM_OPTIONS | options)

@@ -14,7 +14,7 @@ from assaylake.operators.dedupe import latest_per_key
 from assaylake.operators.frames import lookup, union_all
 from assaylake.operators.running import (
     LARGE_GROUP_ROWS,
-    has_large_group,
+    block_for_large_groups,
     hour_block,
     running_max,
     running_sum,
@@ -45,9 +45,10 @@ def append_transitions(lake: Lakehouse, raw: DataFrame, batch_id: int, large_gro
     batch = lake.conformed(ORDERS, raw)
     order = batch.arrival_order("order_status")
     reports = batch.valid.select("order_id", *order, "order_status", F.lit(1).alias("steps"), F.lit(True).alias("new"))
-    block = None
-    if has_large_group(raw, "order_id", large_group):
-        reports, block = reports.distinct(), hour_block("ingestion_ts")
+    block = block_for_large_groups(raw, "order_id", hour_block("ingestion_ts"), large_group)
+    if block is not None:
+        # Copies of a row share its block, and make no transition.
+        reports = reports.distinct()
 
     timeline = union_all([_last_logged(log, raw, batch_id), reports])
     previous = {"previous": running_max(F.struct(*order, "order_status"))}
