@@ -1,7 +1,9 @@
 customer_figures AS (
-    SELECT 'customer_id_unique', 'critical', 1, @rows_meet{copies = 1} FROM (@copies_of{customer_id} FROM silver_customers)
+    SELECT 'customer_id_unique', 'critical', 1, @rows_meet{copies = 1}
+    FROM (@copies_of{customer_id} FROM silver_customers)
     UNION ALL SELECT 'row_count_not_empty', 'critical', 1, @row_count{>= 1} FROM silver_customers
-    UNION ALL SELECT 'customer_state_valid', 'warning', 1, @rows_meet{customer_state IN @state_codes} FROM silver_customers
+    UNION ALL SELECT 'customer_state_valid', 'warning', 1, @rows_meet{customer_state IN @state_codes}
+              FROM silver_customers
 ),
 seller_figures AS (
     SELECT 'seller_id_unique', 'critical', 1, @rows_meet{copies = 1} FROM (@copies_of{seller_id} FROM silver_sellers)
@@ -20,8 +22,10 @@ geolocation_figures AS (
     SELECT 'zip_prefix_unique', 'critical', 1,
            @rows_meet{copies = 1} FROM (@copies_of{geolocation_zip_code_prefix} FROM silver_geolocation)
     UNION ALL SELECT 'row_count_not_empty', 'critical', 1, @row_count{>= 1} FROM silver_geolocation
-    UNION ALL SELECT 'lat_in_bbox', 'warning', 0.99, @rows_meet{geolocation_lat BETWEEN -34 AND 5} FROM silver_geolocation
-    UNION ALL SELECT 'lng_in_bbox', 'warning', 0.99, @rows_meet{geolocation_lng BETWEEN -75 AND -33} FROM silver_geolocation
+    UNION ALL SELECT 'lat_in_bbox', 'warning', 0.99, @rows_meet{geolocation_lat BETWEEN -34 AND 5}
+              FROM silver_geolocation
+    UNION ALL SELECT 'lng_in_bbox', 'warning', 0.99, @rows_meet{geolocation_lng BETWEEN -75 AND -33}
+              FROM silver_geolocation
 ),
 category_figures AS (
     SELECT 'category_name_unique', 'critical', 1,

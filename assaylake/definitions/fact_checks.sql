@@ -14,15 +14,18 @@ item_figures AS (
            @rows_meet{copies = 1} FROM (@copies_of{order_id, order_item_id} FROM silver_items)
     UNION ALL SELECT 'price_plausible', 'critical', 1, @rows_meet{price BETWEEN 0 AND 100000} FROM silver_items
     UNION ALL SELECT 'seller_id_not_null', 'critical', 1, @rows_meet{seller_id IS NOT NULL} FROM silver_items
-    UNION ALL SELECT 'order_item_id_plausible', 'warning', 1, @rows_meet{order_item_id BETWEEN 1 AND 100} FROM silver_items
-    UNION ALL SELECT 'freight_plausible', 'warning', 0.999, @rows_meet{freight_value BETWEEN 0 AND 10000} FROM silver_items
+    UNION ALL SELECT 'order_item_id_plausible', 'warning', 1, @rows_meet{order_item_id BETWEEN 1 AND 100}
+              FROM silver_items
+    UNION ALL SELECT 'freight_plausible', 'warning', 0.999, @rows_meet{freight_value BETWEEN 0 AND 10000}
+              FROM silver_items
     UNION ALL SELECT 'shipping_limit_present', 'warning', 0.99,
                      @rows_meet{shipping_limit_date IS NOT NULL} FROM silver_items
 ),
 payment_figures AS (
     SELECT 'compound_pk_unique', 'critical', 1,
            @rows_meet{copies = 1} FROM (@copies_of{order_id, payment_sequential} FROM silver_payments)
-    UNION ALL SELECT 'payment_type_in_set', 'critical', 1, @rows_meet{payment_type IN @payment_types} FROM silver_payments
+    UNION ALL SELECT 'payment_type_in_set', 'critical', 1, @rows_meet{payment_type IN @payment_types}
+              FROM silver_payments
     UNION ALL SELECT 'payment_value_plausible', 'critical', 1,
                      @rows_meet{payment_value BETWEEN 0 AND 100000} FROM silver_payments
     UNION ALL SELECT 'installments_plausible', 'warning', 0.999,
@@ -30,7 +33,8 @@ payment_figures AS (
 ),
 review_figures AS (
     SELECT 'review_id_unique', 'critical', 1, @rows_meet{copies = 1} FROM (@copies_of{review_id} FROM silver_reviews)
-    UNION ALL SELECT 'review_score_in_range', 'critical', 1, @rows_meet{review_score BETWEEN 1 AND 5} FROM silver_reviews
+    UNION ALL SELECT 'review_score_in_range', 'critical', 1, @rows_meet{review_score BETWEEN 1 AND 5}
+              FROM silver_reviews
     UNION ALL SELECT 'answer_after_creation', 'warning', 1,
                      @rows_meet{review_answer_timestamp >= review_creation_date} FROM silver_reviews
 ),

@@ -5,7 +5,8 @@ typed_customers AS (
            CASE WHEN customer_id IS NULL THEN 'customer_id_null' END AS reason,
            row_number() OVER (
                ORDER BY ingestion_ts, source_file, r.customer_unique_id NULLS FIRST,
-                        r.customer_zip_code_prefix NULLS FIRST, r.customer_city NULLS FIRST, r.customer_state NULLS FIRST
+                        r.customer_zip_code_prefix NULLS FIRST, r.customer_city NULLS FIRST,
+                        r.customer_state NULLS FIRST
            ) AS arrival
     FROM sent_customers r
 ),
@@ -19,13 +20,15 @@ typed_products AS (
            row_number() OVER (
                ORDER BY ingestion_ts, source_file, r.product_category_name NULLS FIRST,
                         r.product_name_lenght NULLS FIRST, r.product_description_lenght NULLS FIRST,
-                        r.product_photos_qty NULLS FIRST, r.product_weight_g NULLS FIRST, r.product_length_cm NULLS FIRST,
+                        r.product_photos_qty NULLS FIRST, r.product_weight_g NULLS FIRST,
+                        r.product_length_cm NULLS FIRST,
                         r.product_height_cm NULLS FIRST, r.product_width_cm NULLS FIRST
            ) AS arrival
     FROM sent_products r
 ),
 typed_sellers AS (
-    SELECT seller_id, seller_zip_code_prefix, @title{r.seller_city} AS seller_city, upper(r.seller_state) AS seller_state,
+    SELECT seller_id, seller_zip_code_prefix, @title{r.seller_city} AS seller_city,
+           upper(r.seller_state) AS seller_state,
            ingestion_ts, CASE WHEN seller_id IS NULL THEN 'seller_id_null' END AS reason,
            row_number() OVER (
                ORDER BY ingestion_ts, source_file, r.seller_zip_code_prefix NULLS FIRST, r.seller_city NULLS FIRST,
@@ -34,7 +37,8 @@ typed_sellers AS (
     FROM sent_sellers r
 ),
 typed_geolocation AS (
-    SELECT geolocation_zip_code_prefix, avg(geolocation_lat) AS geolocation_lat, avg(geolocation_lng) AS geolocation_lng,
+    SELECT geolocation_zip_code_prefix, avg(geolocation_lat) AS geolocation_lat,
+           avg(geolocation_lng) AS geolocation_lng,
            @title{min(geolocation_city)} AS geolocation_city, upper(min(geolocation_state)) AS geolocation_state,
            ingestion_ts AS arrival, CASE WHEN geolocation_zip_code_prefix IS NULL THEN 'zip_prefix_null' END AS reason
     FROM sent_geolocation

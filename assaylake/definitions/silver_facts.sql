@@ -1,7 +1,8 @@
 -- typed_*: every row with its quarantine reason and its place in arrival order. silver_*: each key's last valid row.
 typed_orders AS (
     SELECT *,
-           date_diff('day', order_purchase_timestamp::DATE, order_delivered_customer_date::DATE)::INT AS days_to_delivery,
+           date_diff('day', order_purchase_timestamp::DATE,
+                     order_delivered_customer_date::DATE)::INT AS days_to_delivery,
            CASE WHEN order_id IS NULL THEN 'order_id_null'
                 WHEN customer_id IS NULL THEN 'customer_id_null'
                 WHEN order_status IS NULL THEN 'order_status_null'

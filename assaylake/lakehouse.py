@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from assaylake.contracts import BUNDLED_CONTRACTS
 from assaylake.functions.columns import ddl, quoted
 from assaylake.functions.times import period_start
-from assaylake.operators.conform import conformed_types
+from assaylake.operators.conform import Conformed, conformed_types
 from assaylake.operators.merge import PERIOD
 from assaylake.operators.quarantine import REASON, REJECTED_AT
 from assaylake.session import concurrently, fresh_folder

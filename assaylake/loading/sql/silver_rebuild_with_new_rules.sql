@@ -3,7 +3,8 @@ stricter AS (
     SELECT * REPLACE (
         CASE WHEN reason IS NOT NULL THEN reason
              WHEN order_approved_at < order_purchase_timestamp THEN 'approved_before_purchase'
-             WHEN order_delivered_customer_date < order_purchase_timestamp THEN 'delivered_before_purchase' END AS reason
+             WHEN order_delivered_customer_date < order_purchase_timestamp
+             THEN 'delivered_before_purchase' END AS reason
     )
     FROM typed_orders
 ),

@@ -7,7 +7,8 @@ places AS (
 shipments AS (
     SELECT coalesce(seller_state, 'unknown') AS seller_state, coalesce(customer_state, 'unknown') AS customer_state,
            freight_value, days_to_delivery,
-           2 * 6371 * asin(sqrt(sin((b.lat - a.lat) / 2) ** 2 + cos(a.lat) * cos(b.lat) * sin((b.lng - a.lng) / 2) ** 2)) AS km
+           2 * 6371 * asin(sqrt(sin((b.lat - a.lat) / 2) ** 2
+               + cos(a.lat) * cos(b.lat) * sin((b.lng - a.lng) / 2) ** 2)) AS km
     FROM silver_items
     JOIN silver_orders USING (order_id)
     JOIN silver_customers USING (customer_id)

@@ -64,7 +64,8 @@ class CategoryModel:
         )
         for earlier_passes, profiles in enumerate(itertools.batched(self.profiles.toLocalIterator(), per_pass)):
             scored = materialize(scored) if earlier_passes else scored
-            scored = scored.withColumn("best", F.greatest("best", F.array_max(F.transform(_array(profiles), candidate))))
+            best_of_pass = F.array_max(F.transform(_array(profiles), candidate))
+            scored = scored.withColumn("best", F.greatest("best", best_of_pass))
         return scored.select(*products.columns, F.col("best.category").alias("predicted_category"))
 
     def _pooled_statistics(self) -> Row:

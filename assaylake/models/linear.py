@@ -27,7 +27,7 @@ class LinearFormula:
     ) -> LinearFormula:
         """Fit on numeric `inputs` that are never null."""
         features = array_to_vector(F.array(*inputs.values()).cast("array<double>"))
-        fitted = learner.fit(rows.select(features.alias("features"), label.cast("double").alias("label")))
+        fitted = learner.fit(rows.withColumns({"features": features, "label": label.cast("double")}))
         return cls(fitted.intercept, dict(zip(inputs, fitted.coefficients.toArray().tolist(), strict=True)))
 
     @classmethod

@@ -15,7 +15,8 @@ sizes AS (
 ),
 gated AS (
     SELECT *, asset LIKE 'gold.%'
-              AND bool_or(status = 'failed' AND (asset = 'silver.fact_orders' OR asset LIKE 'silver.dim%')) OVER () AS blocked
+              AND bool_or(status = 'failed' AND (asset = 'silver.fact_orders' OR asset LIKE 'silver.dim%'))
+                  OVER () AS blocked
     FROM sizes JOIN @gate_status{all_checks} USING (asset)
 )
 SELECT * EXCLUDE (blocked) FROM gated WHERE NOT blocked

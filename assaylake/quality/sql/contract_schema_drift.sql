@@ -11,6 +11,7 @@ SELECT asset, column_name, column_name NOT IN ('review_comment_title', 'review_c
            'seller_id', 'price', 'payment_sequential', 'payment_type', 'payment_value', 'review_id', 'review_score'
        ) END AS nullable,
        null_rows,
-       CASE WHEN NOT declared THEN 'undeclared' WHEN NOT nullable AND null_rows > 0 THEN 'null_violation' ELSE 'ok' END AS finding
+       CASE WHEN NOT declared THEN 'undeclared' WHEN NOT nullable AND null_rows > 0 THEN 'null_violation'
+            ELSE 'ok' END AS finding
 FROM null_counts
 WHERE column_name NOT IN ('ingestion_ts', 'source_file', 'reason', 'arrival')

@@ -1,5 +1,6 @@
 WITH @archive
-SELECT 'price_plausible' AS check_id, order_id, order_item_id, 'critical' AS severity, price::DECIMAL(12, 2) AS bad_value
+SELECT 'price_plausible' AS check_id, order_id, order_item_id, 'critical' AS severity,
+       price::DECIMAL(12, 2) AS bad_value
 FROM silver_items WHERE price NOT BETWEEN 0 AND 100000
 UNION ALL SELECT 'seller_id_not_null', order_id, order_item_id, 'critical', NULL
 FROM silver_items WHERE seller_id IS NULL

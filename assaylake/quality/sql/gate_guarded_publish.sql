@@ -12,6 +12,7 @@ outcomes AS (
     FROM months LEFT JOIN candidates USING (run_month)
     GROUP BY run_month
 ),
-visible AS (SELECT * EXCLUDE (total), max(run_month) FILTER (published) OVER (ORDER BY run_month) AS visible_month FROM outcomes)
+visible AS (SELECT * EXCLUDE (total), max(run_month) FILTER (published) OVER (ORDER BY run_month) AS visible_month
+            FROM outcomes)
 SELECT visible.*, outcomes.total AS visible_total
 FROM visible LEFT JOIN outcomes ON outcomes.run_month = visible_month

@@ -8,7 +8,8 @@ bounds AS (
 )
 SELECT column_name, count(value) FILTER (ingestion_ts < '2024-07-01') AS train_values, lower_bound, upper_bound,
        count(value) FILTER (ingestion_ts >= '2024-07-01') AS test_values,
-       count(value) FILTER (ingestion_ts >= '2024-07-01' AND value NOT BETWEEN lower_bound AND upper_bound) AS unexpected,
+       count(value) FILTER (ingestion_ts >= '2024-07-01'
+                            AND value NOT BETWEEN lower_bound AND upper_bound) AS unexpected,
        unexpected <= 0.02 * test_values AS holds
 FROM fact_measures LEFT JOIN (SELECT * EXCLUDE (sorted) FROM bounds) USING (column_name)
 GROUP BY column_name, lower_bound, upper_bound

@@ -118,7 +118,7 @@ def outlying_prices(tables: Tables, factor: int = 5, min_items: int = 5) -> Data
 
 
 def _mentioned_keys(tables: Tables, source: Source) -> DataFrame:
-    """Each `key` of a `parent` that a table's rows mention, and `by` whom: the table as a child, or the parent itself."""
+    """Each `key` of a `parent` that a table mentions, and `by` whom: the table as a child, or the parent itself."""
     mentions = {column: (parent, source.name) for child, column, parent in FOREIGN_KEYS if child == source}
     if any(parent == source for _, _, parent in FOREIGN_KEYS):
         (own_key,) = tables.contract(source).key

@@ -1,6 +1,7 @@
 WITH @archive,
 spelt AS (
-    SELECT state_code, city, count(*) AS row_count, trim(regexp_replace(strip_accents(lower(city)), ' +', ' ', 'g'), ' ') AS plain
+    SELECT state_code, city, count(*) AS row_count,
+           trim(regexp_replace(strip_accents(lower(city)), ' +', ' ', 'g'), ' ') AS plain
     FROM (
         SELECT customer_state AS state_code, customer_city AS city FROM silver_customers
         UNION ALL SELECT seller_state, seller_city FROM silver_sellers

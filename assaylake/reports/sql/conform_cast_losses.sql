@@ -8,8 +8,8 @@ WITH typed_columns(table_name, column_name, kind) AS (
     UNION ALL SELECT 'raw_order_reviews', unnest(['review_score', 'review_creation_date', 'review_answer_timestamp']),
                      unnest(['int', 'timestamp', 'timestamp'])
     UNION ALL SELECT 'raw_products',
-                     unnest(['product_name_lenght', 'product_description_lenght', 'product_photos_qty', 'product_weight_g',
-                             'product_length_cm', 'product_height_cm', 'product_width_cm']), 'int'
+                     unnest(['product_name_lenght', 'product_description_lenght', 'product_photos_qty',
+                             'product_weight_g', 'product_length_cm', 'product_height_cm', 'product_width_cm']), 'int'
 ),
 raw_rows(table_name, cells) AS (
     SELECT 'raw_orders', to_json(r) FROM raw_orders r

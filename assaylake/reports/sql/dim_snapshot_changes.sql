@@ -6,7 +6,8 @@ sent(dimension, key, content, ingestion_ts, reason, arrival) AS (
     UNION ALL
     SELECT 'product', product_id,
            [product_category_name] || [product_name_lenght, product_description_lenght, product_photos_qty,
-                                       product_weight_g, product_length_cm, product_height_cm, product_width_cm]::VARCHAR[],
+                                       product_weight_g, product_length_cm, product_height_cm,
+                                       product_width_cm]::VARCHAR[],
            ingestion_ts, reason, arrival
     FROM typed_products
     UNION ALL

@@ -13,7 +13,8 @@ placed AS (
     FROM timed
     WHERE event_time <= ingestion_ts
 ),
-delays AS (SELECT feed, unnest([1, 24, 72, 168, 720]) AS delay_hours FROM unnest(['orders', 'order_reviews']) AS f(feed))
+delays AS (SELECT feed, unnest([1, 24, 72, 168, 720]) AS delay_hours
+           FROM unnest(['orders', 'order_reviews']) AS f(feed))
 SELECT feed, delay_hours, count(event_time) AS row_count,
        count(*) FILTER (event_time < frontier - to_hours(delay_hours)) AS late_rows,
        late_rows / nullif(row_count, 0) AS late_share

@@ -1,7 +1,8 @@
 WITH @archive,
 batches AS (SELECT *, ingestion_ts::DATE AS batch_date FROM typed_items),
 merged AS (
-    SELECT arrival, to_json(struct_pack(product_id, seller_id, shipping_limit_date, price, freight_value))::VARCHAR AS content,
+    SELECT arrival,
+           to_json(struct_pack(product_id, seller_id, shipping_limit_date, price, freight_value))::VARCHAR AS content,
            lag(content) OVER (PARTITION BY order_id, order_item_id ORDER BY batch_date) AS stored
     FROM (FROM batches @last_valid_per{order_id, order_item_id, batch_date})
 ),

@@ -16,7 +16,8 @@ rules(table_name, reason, rejected_rows, breaking_rows, total_rows) AS (
                      @nulls_in{payment_value} FROM typed_payments
     UNION ALL SELECT 'raw_order_reviews', @rejected_as{review_id_null}, @nulls_in{review_id} FROM typed_reviews
     UNION ALL SELECT 'raw_order_reviews', @rejected_as{order_id_null}, @nulls_in{order_id} FROM typed_reviews
-    UNION ALL SELECT 'raw_order_reviews', @rejected_as{review_score_unparseable}, @nulls_in{review_score} FROM typed_reviews
+    UNION ALL SELECT 'raw_order_reviews', @rejected_as{review_score_unparseable}, @nulls_in{review_score}
+              FROM typed_reviews
     UNION ALL SELECT 'raw_customers', @rejected_as{customer_id_null}, @nulls_in{customer_id} FROM typed_customers
     UNION ALL SELECT 'raw_products', @rejected_as{product_id_null}, @nulls_in{product_id} FROM typed_products
     UNION ALL SELECT 'raw_sellers', @rejected_as{seller_id_null}, @nulls_in{seller_id} FROM typed_sellers

@@ -52,3 +52,8 @@ def awkward_archive(spark: SparkSession, tmp_path_factory: pytest.TempPathFactor
 @pytest.fixture(scope="session")
 def empty_archive(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_archive(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["typical_archive", "awkward_archive"])
+def filled_archive(request: pytest.FixtureRequest) -> str:
+    return request.getfixturevalue(request.param)

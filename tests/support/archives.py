@@ -28,7 +28,7 @@ SCHEMAS = {
 
 ODD_TEXT = [
     *(None, "", " ", "\t", "null", "\\N", "#note", "a,b", 'say "hi"', '"', '""', "back\\", '\\"', "it's"),
-    *("two\nlines", "two\r\nlines", "cr\ronly", "\n", " padded ", "﻿mark", "ação 😀", "～", "${x}"),
+    *("two\nlines", "two\r\nlines", "cr\ronly", "\n", " padded ", "\ufeffmark", "ação 😀", "～", "${x}"),
 ]
 ODD_TIMES = [
     *(None, "", "n/a", "2024-02-30 10:00:00", "2024-13-01", "2024-06-05 24:00:00", "05/06/2024", "0000-00-00"),
@@ -136,7 +136,8 @@ class AwkwardRows:
             return self._mostly(uniform(-30, -10) if column.endswith("_lat") else uniform(-60, -40), [None, 0.0, 95.0])
         if column.endswith(("_id", "_prefix", "category_name")):
             keys = 40 if column in ("order_id", "review_id", "customer_id", "customer_unique_id") else 8
-            return self._mostly(f"{0 if self.random.random() < 1 / 3 else pick(range(keys)):05d}", [None, *ODD_TEXT[:12]])
+            key = 0 if self.random.random() < 1 / 3 else pick(range(keys))
+            return self._mostly(f"{key:05d}", [None, *ODD_TEXT[:12]])
         choices = {
             "city": CITIES,
             "state": STATES,

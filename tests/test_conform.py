@@ -30,7 +30,8 @@ def test_orders_get_a_lower_case_status_and_calendar_days_to_delivery():
         order("o2", order_status="Shipped", order_delivered_customer_date="soon"),
         order("o3", order_status=" Lost", order_delivered_customer_date="2023-12-31"),
     )
-    assert tuples(batch.valid, "order_status", "days_to_delivery") == [(" lost", -1), ("delivered", 4), ("shipped", None)]
+    states = tuples(batch.valid, "order_status", "days_to_delivery")
+    assert states == [(" lost", -1), ("delivered", 4), ("shipped", None)]
 
 
 def test_the_other_facts_are_typed():
@@ -50,8 +51,8 @@ def test_addresses_are_recased_and_keep_their_leading_zeros():
 
 
 def test_an_unreadable_measure_does_not_reject_a_product():
-    batch = conformed(PRODUCTS, sent(product_id="p1", product_weight_g="225"), sent(product_id="p2", product_weight_g="?"))
-    assert tuples(batch.valid, "product_id", "product_weight_g") == [("p1", 225), ("p2", None)]
+    rows = [sent(product_id="p1", product_weight_g="225"), sent(product_id="p2", product_weight_g="?")]
+    assert tuples(conformed(PRODUCTS, *rows).valid, "product_id", "product_weight_g") == [("p1", 225), ("p2", None)]
 
 
 def test_a_location_is_the_mean_of_its_latest_snapshot():
@@ -127,5 +128,6 @@ def test_columns_that_cannot_matter_are_not_read_and_rules_reach_the_scan(spark,
 
 
 def test_latest_per_key_treats_null_as_a_key_and_as_the_earliest_value():
-    rows = frame([(None, 1, "a"), (None, 2, None), ("k", None, "z"), ("k", 1, None), ("k", 1, "b")], "k string, t int, v string")
-    assert tuples(latest_per_key(rows.repartition(3), ["k"], ["t"], count_as="n")) == [(None, 2, None, 2), ("k", 1, "b", 3)]
+    rows = [(None, 1, "a"), (None, 2, None), ("k", None, "z"), ("k", 1, None), ("k", 1, "b")]
+    latest = latest_per_key(frame(rows, "k string, t int, v string").repartition(3), ["k"], ["t"], count_as="n")
+    assert tuples(latest) == [(None, 2, None, 2), ("k", 1, "b", 3)]

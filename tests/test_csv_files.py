@@ -21,11 +21,6 @@ from tests.support.frames import assert_same_rows, at, frame, tuples
 from tests.support.rows import header, raw, sent, write_file
 
 
-@pytest.fixture(params=["typical_archive", "awkward_archive"])
-def archive(request) -> str:
-    return request.getfixturevalue(request.param)
-
-
 def parsed_files(archive: str, feed: str) -> list[tuple[str, list[str], list[dict]]]:
     """Each file of a feed in landing order, with its path, its header and the filled cells of its records."""
     query = "SELECT file_path, csv_text FROM landing_files WHERE feed = ? ORDER BY landed_at, file_path"
@@ -41,7 +36,8 @@ def is_readable(cell: str, kind: str) -> bool:
     if kind == "int":
         return bool(re.fullmatch(r"[+-]?[0-9]+", text)) and -(2**31) <= int(text) < 2**31
     if kind == "decimal":
-        return bool(re.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)", text)) and abs(Decimal(text)) < Decimal("99999999.995")
+        is_number = re.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)", text)
+        return bool(is_number) and abs(Decimal(text)) < Decimal("99999999.995")
     if kind == "timestamp":
         try:
             return bool(re.fullmatch(r"\d{4}-\d\d-\d\d([ T]\d\d:\d\d:\d\d(\.\d+)?)?", text) and at(text))
@@ -72,22 +68,22 @@ def test_a_very_long_cell_stays_whole():
 
 
 @pytest.mark.parametrize(("query", "feed"), [(bronze_ingest_review_files, REVIEWS), (bronze_evolve_schema, PAYMENTS)])
-def test_bronze_holds_every_record_with_its_cells_placed_by_name(spark, archive, query, feed):
-    bronze = query(spark, archive)
+def test_bronze_holds_every_record_with_its_cells_placed_by_name(spark, filled_archive, query, feed):
+    bronze = query(spark, filled_archive)
     expected = [
         (path, *map(record.get, bronze.columns[1:]))
-        for path, _, records in parsed_files(archive, feed.name)
+        for path, _, records in parsed_files(filled_archive, feed.name)
         for record in records
     ]
     assert expected
     assert_same_rows(bronze, expected)
 
 
-def test_type_breaks_are_cells_that_do_not_fit_the_first_file_that_filled_their_column(spark, archive):
+def test_type_breaks_are_cells_that_do_not_fit_the_first_file_that_filled_their_column(spark, filled_archive):
     expected = []
     for feed in (PAYMENTS, REVIEWS):
         known = {}
-        for path, names, records in parsed_files(archive, feed.name):
+        for path, names, records in parsed_files(filled_archive, feed.name):
             columns = {name: cells for name in names if (cells := [each[name] for each in records if name in each])}
             for name, cells in columns.items():
                 kinds = ("int", "decimal", "timestamp", "string")
@@ -96,20 +92,20 @@ def test_type_breaks_are_cells_that_do_not_fit_the_first_file_that_filled_their_
                 if bad := [cell for cell in cells if not is_readable(cell, known[name])]:
                     expected.append((path, name, known[name], found, len(bad), min(bad)))
     assert expected
-    assert_same_rows(bronze_type_breaks(spark, archive), expected)
+    assert_same_rows(bronze_type_breaks(spark, filled_archive), expected)
 
 
-def test_header_drift_lists_added_missing_and_moved_columns(spark, archive):
+def test_header_drift_lists_added_missing_and_moved_columns(spark, filled_archive):
     expected = []
     for feed, layout in EXPECTED_HEADERS.items():
         wanted = {name: place for place, name in enumerate(layout, 1)}
-        for path, names, _ in parsed_files(archive, feed):
+        for path, names, _ in parsed_files(filled_archive, feed):
             found = {name: place for place, name in enumerate(names, 1)}
             for name in (name for name in wanted | found if found and wanted.get(name) != found.get(name)):
                 drift = "added" if name not in wanted else "missing" if name not in found else "moved"
                 expected.append((path, name, drift, wanted.get(name), found.get(name)))
     assert expected
-    assert_same_rows(landing_header_drift(spark, archive), expected)
+    assert_same_rows(landing_header_drift(spark, filled_archive), expected)
 
 
 def test_a_stray_quote_sends_its_own_record_to_quarantine_and_no_other(spark, tmp_path):

@@ -73,7 +73,7 @@ def test_time_arithmetic_ignores_the_clock_changes_of_the_session():
 def test_a_week_starts_on_monday_and_a_month_on_its_first_day():
     sunday = at("2024-03-10 23:59:59")
     periods = F.struct(period_start("value", "week"), period_start("value", "month"), month_label("value"))
-    assert applied(periods, [sunday], "timestamp_ntz") == {sunday: (dt.date(2024, 3, 4), dt.date(2024, 3, 1), "2024-03")}
+    assert applied(periods, [sunday], "timestamp_ntz")[sunday] == (dt.date(2024, 3, 4), dt.date(2024, 3, 1), "2024-03")
     with pytest.raises(ValueError, match="fortnight"):
         period_start("value", "fortnight")
 

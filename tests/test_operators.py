@@ -26,7 +26,8 @@ from tests.support.plans import plan_of, settings
 def test_running_figures_equal_those_of_a_plain_window(cut, descending):
     draw = random.Random(1)
     keys = ["large"] * 60 + [f"small {number % 20}" for number in range(60)]
-    rows = frame([(key, step, draw.choice([None, -3, 1, 8])) for step, key in enumerate(keys)], "key string, step int, n int")
+    steps = [(key, step, draw.choice([None, -3, 1, 8])) for step, key in enumerate(keys)]
+    rows = frame(steps, "key string, step int, n int")
     tens = F.floor(F.col("step") / 10)
     block = {"no group": None, "the large group": F.when(F.col("key") == "large", tens), "every group": tens}[cut]
     figures = {"sum": running_sum("n"), "max": running_max("n"), "min": running_min("n")}
@@ -35,9 +36,8 @@ def test_running_figures_equal_those_of_a_plain_window(cut, descending):
 
     group = Window.partitionBy("key")
     earlier = group.orderBy(F.desc("step") if descending else "step").rowsBetween(Window.unboundedPreceding, -1)
-    expected = rows.select(
-        "step", F.zeroifnull(F.sum("n").over(earlier)), F.max("n").over(earlier), F.min("n").over(earlier), F.sum("n").over(group)
-    )
+    running = [F.zeroifnull(F.sum("n").over(earlier)), F.max("n").over(earlier), F.min("n").over(earlier)]
+    expected = rows.select("step", *running, F.sum("n").over(group))
     assert_same_rows(found.select("step", *figures, "all"), expected)
 
 
@@ -104,9 +104,9 @@ def test_geometric_medians_are_within_their_margins():
         "triangle": np.array([[-80.0, -170.0], [80.0, -170.0], [0.0, 170.0]]),
         "with strays": np.vstack([draw.normal(-23, 0.01, (3000, 2)), draw.uniform(-90, 90, (300, 2))]),
     }
-    points = frame([(key, *point) for key in groups for point in groups[key].tolist()], "key string, x double, y double")
+    points = [(key, *point) for key, group in groups.items() for point in group.tolist()]
 
-    centres = geometric_medians(points).collect()
+    centres = geometric_medians(frame(points, "key string, x double, y double")).collect()
 
     assert {row.key: row.points for row in centres} == {key: len(group) for key, group in groups.items()}
     for row in centres:
