@@ -18,12 +18,13 @@ from assaylake.plans.dimensions import run_dimensions
 from assaylake.plans.end_to_end import run_end_to_end
 from assaylake.plans.events import follow_events, run_events
 from assaylake.plans.gates import run_gates
-from assaylake.plans.gold import run_gold
+from assaylake.plans.gold import run_gold_unless_blocked
 from assaylake.plans.report import RunReport
 from assaylake.queries import QUERIES
 from assaylake.reports.catalog import REPORTS, refresh_report
 from assaylake.session import concurrently, get_session
 from assaylake.sources.feeds import DIMENSIONS, EVENT_FEEDS, SOURCES, choose
+from assaylake.streaming.catalog import STREAMS
 from assaylake.tables import Archive
 
 # Takes the parsed options, and tells whether all went well.
@@ -67,14 +68,20 @@ def _events(options: argparse.Namespace) -> bool:
     return True
 
 
+def _stream(options: argparse.Namespace) -> bool:
+    """Bring a live mart, change log or alert table up to date with bronze."""
+    STREAMS[options.name](_lake(options), options.every).awaitTermination()
+    return True
+
+
 def _dimensions(options: argparse.Namespace) -> bool:
     """Load dimension snapshots into bronze and silver, and gate them."""
-    return _announce(run_dimensions(_lake(options), options.names))
+    return _announce(run_dimensions(_lake(options), options.names, options.history))
 
 
 def _gold(options: argparse.Namespace) -> bool:
-    """Rebuild marts from silver, and gate them."""
-    return _announce(run_gold(_lake(options), options.marts, options.guarded))
+    """Rebuild marts from silver and gate them, unless a table upstream is blocked."""
+    return _announce(run_gold_unless_blocked(_lake(options), options.marts, options.guarded))
 
 
 def _gate(options: argparse.Namespace) -> bool:
@@ -162,7 +169,13 @@ def _parser() -> argparse.ArgumentParser:
     events.add_argument("--every", help="keep running at this pace, such as '5 minutes'")
     events.add_argument("--evolving", action="store_true", help="follow headers that gain, lose and reorder columns")
 
-    add("dimensions", _dimensions).add_argument("--names", nargs="+", choices=[each.name for each in DIMENSIONS])
+    stream = add("stream", _stream)
+    stream.add_argument("name", choices=STREAMS)
+    stream.add_argument("--every", help="keep running at this pace, such as '5 minutes'")
+
+    dimensions = add("dimensions", _dimensions)
+    dimensions.add_argument("--names", nargs="+", choices=[dimension.name for dimension in DIMENSIONS])
+    dimensions.add_argument("--history", action="store_true", help="also keep every version of each row")
 
     gold = add("gold", _gold)
     gold.add_argument("--marts", nargs="+", choices=MARTS, default=CORE_MARTS)

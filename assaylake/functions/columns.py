@@ -4,15 +4,29 @@ from __future__ import annotations
 
 import datetime as dt
 import operator
-from collections.abc import Iterable, Mapping
-from functools import reduce
+from collections.abc import Callable, Hashable, Iterable, Mapping
+from functools import lru_cache, reduce, wraps
 
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
 
 
+def built_once(build: Callable[..., Column]) -> Callable[..., Column]:
+    """Remember the column that a function builds from its arguments, for as long as the Spark context lives.
+
+    Every operation on a column is a call into the JVM, and a stream would repeat hundreds of them for each batch.
+    """
+
+    @lru_cache(maxsize=256)
+    def build_for(_context: SparkContext, *arguments: Hashable) -> Column:
+        return build(*arguments)
+
+    return wraps(build)(lambda *arguments: build_for(SparkContext.getOrCreate(), *arguments))
+
+
 def quoted(name: str) -> str:
     """A name that may hold any character, in the form that Spark takes for a single identifier."""
     return "`" + name.replace("`", "``") + "`"

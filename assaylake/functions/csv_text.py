@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from assaylake.functions.columns import ColumnOrName
+from assaylake.functions.columns import built_once
 
 # The quantifiers are possessive, so that matching a long cell needs neither backtracking nor a deep stack.
 _QUOTED = r'"(?:[^"]++|"")*+"'
@@ -21,7 +21,7 @@ _RECORD = rf"\G(?:\r?\n)*+(?!\z)({_CELL}(?:,{_CELL})*+)"
 _CLEAN_CELL = rf'(?>{_QUOTED}|[^,"]*+)'
 
 
-def records(text: ColumnOrName) -> Column:
+def records(text: str) -> Column:
     """All records of a file, header included, without line endings or blank lines."""
     return F.regexp_extract_all(text, F.lit(_RECORD), 1)
 
@@ -42,7 +42,8 @@ def cell_value(cell: Column) -> Column:
     )
 
 
-def header(text: ColumnOrName) -> Column:
+@built_once
+def header(text: str) -> Column:
     """The column names in a file's first record; null for a file without records."""
     first_record = F.nullif(F.regexp_extract(text, rf"\A{_RECORD}", 1), F.lit(""))
     return F.transform(cells(first_record), cell_value)

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from assaylake.functions.columns import ColumnOrName, as_column, constant
+from assaylake.functions.columns import ColumnOrName, as_column, built_once, constant
 
 GRAINS = ("day", "week", "month", "quarter", "year")
 
@@ -50,6 +50,7 @@ def as_utc_time(instant: ColumnOrName) -> Column:
     return F.timestamp_add("MICROSECOND", F.unix_micros(instant), constant(_EPOCH))
 
 
+@built_once
 def utc_now() -> Column:
     """The start of the current query or micro-batch."""
     return as_utc_time(F.current_timestamp())

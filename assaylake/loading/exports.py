@@ -1,8 +1,7 @@
-"""Restoring CSV exports and landing files from an archive, to seed a new lakehouse with history."""
+"""Restoring CSV exports from an archive, to seed a new lakehouse with history."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from assaylake.lakehouse import Lakehouse
@@ -19,8 +18,3 @@ def restore_export(archive: Archive, lake: Lakehouse, source: Source) -> None:
         csv_writer(labelled).partitionBy("snapshot").save(lake.export_folder(source))
     else:
         csv_writer(rows).save(lake.export_folder(source))
-
-
-def restore_delivery(archive: Archive, lake: Lakehouse, feed: Source, number: int, span: Column) -> None:
-    """Land the archived rows of a feed that meet the condition `span` as CSV files in a new batch folder."""
-    csv_writer(archive.raw(feed).where(span)).save(f"{lake.landing_folder(feed)}/batch={number:04d}")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from assaylake.functions.columns import ddl
 from assaylake.lakehouse import Lakehouse
-from assaylake.operators.conform import conformed_types
+from assaylake.operators.conform import collapse, conformed_types
 from assaylake.operators.merge import PERIOD
 from assaylake.operators.versions import merge_versions, versions
 from assaylake.sources.feeds import Source
@@ -18,7 +18,8 @@ _VALIDITY_TYPES = {"valid_from": "timestamp_ntz", "valid_to": "timestamp_ntz", "
 
 def snapshot_states(tables: Tables, dimension: Source, raw: DataFrame | None = None) -> DataFrame:
     """Each key's conformed row in each snapshot that has it: all of the dimension's snapshots, or those in `raw`."""
-    return tables.conformed(dimension, raw).current(per=["ingestion_ts"])
+    rows = collapse(tables.raw(dimension) if raw is None else raw, tables.contract(dimension))
+    return tables.conformed(dimension, rows).current(per=["ingestion_ts"])
 
 
 def full_history(tables: Tables, dimension: Source) -> DataFrame:

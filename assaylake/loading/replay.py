@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from assaylake.functions.parsing import parse_as
 from assaylake.lakehouse import Lakehouse
 from assaylake.operators.frames import lookup, union_all
-from assaylake.session import concurrently, materialize
+from assaylake.session import concurrently, stage
 from assaylake.sources import files
 from assaylake.sources.csv_files import csv_writer, read_csv
 from assaylake.sources.feeds import EVENT_FEEDS, ORDERS, REVIEWS, Source, choose
@@ -51,7 +51,7 @@ def replay(lake: Lakehouse, feeds: Iterable[str] | None = None, window_days: int
         return Replay(None, window_days, nothing)
 
     first_date = F.min("event_date").alias("event_date")
-    order_dates = materialize(_self_dated(lake, ORDERS).groupBy("order_id").agg(first_date))
+    order_dates = stage(_self_dated(lake, ORDERS).groupBy("order_id").agg(first_date))
     day_zero = union_all([order_dates, _self_dated(lake, REVIEWS)]).select(first_date).first()[0]
     if day_zero is None:
         return Replay(None, window_days, nothing)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assaylake.contracts import ColumnSpec, Contract
-from assaylake.functions.columns import as_column, quoted
+from assaylake.functions.columns import as_column, built_once, quoted
 from assaylake.functions.parsing import parse_as, spark_type
 from assaylake.functions.text import CASE_FUNCTIONS
 from assaylake.operators.dedupe import latest_per_key
@@ -132,6 +132,7 @@ def _rewritten(raw_types: Mapping[str, str], contract: Contract) -> list[ColumnS
     return [spec for spec in from_source if spec.case or raw_types[spec.name] != spark_type(spec.type)]
 
 
+@built_once
 def _rewrite(spec: ColumnSpec, raw_type: str) -> Column:
     original = as_column(as_sent(spec.name))
     if spec.case:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assaylake.functions import csv_text
+from assaylake.functions.columns import built_once
 from assaylake.functions.parsing import MONEY, parse_as
 
 # The types that a column can be inferred to have, narrowest first, with how their cells are read.
@@ -87,6 +88,7 @@ def _column_values(csv_files: DataFrame, names: Collection[str]) -> DataFrame:
     return tabled.select("file_path", "landed_at", F.inline(columns))
 
 
+@built_once
 def _unreadable(kind: str) -> Column:
     return F.filter("values", lambda cell: F.isnull(parse_as(cell, _INFERRED_TYPES[kind])))
 
@@ -95,6 +97,7 @@ def _all_readable(kind: str) -> Column:
     return F.forall("values", lambda cell: F.isnotnull(parse_as(cell, _INFERRED_TYPES[kind])))
 
 
+@built_once
 def _found_type() -> Column:
     narrowest = F.coalesce(*(F.when(_all_readable(kind), kind) for kind in _INFERRED_TYPES), F.lit("string"))
     return F.when(F.size("values") > 0, narrowest)

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assaylake.operators.frames import lookup, union_all
-from assaylake.session import materialize
+from assaylake.session import materialize, stage
 
 # The mean distance from a returned centre exceeds the least possible by at most these two margins together.
 RELATIVE_MARGIN, ABSOLUTE_MARGIN = 1e-3, 1e-4
@@ -38,8 +38,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 def geometric_medians(points: DataFrame) -> DataFrame:
     """From finite points (`key`, `x`, `y`), each non-null key with its number of `points` and its centre `x`, `y`."""
-    points = materialize(points.select("key", "x", "y"))
-    guesses = points.groupBy("key").agg(*(F.percentile_approx(axis, 0.5, 100).alias(axis) for axis in ("x", "y")))
+    points = stage(points.select("key", "x", "y"))
+    # Computed again after the loss of an executor, these could differ, and a key's points would lie on two grids.
+    rough_medians = (F.percentile_approx(axis, 0.5, 100).alias(axis) for axis in ("x", "y"))
+    guesses = stage(points.groupBy("key").agg(*rough_medians))
     schema = f"key {dict(points.dtypes)['key']}, points bigint, x double, y double, proven boolean"
     finished = []
     for _ in range(_MAX_PASSES):

@@ -7,6 +7,7 @@ from functools import partial
 
 from assaylake.lakehouse import Lakehouse
 from assaylake.loading.bronze import refresh_dimension, snapshot_folders
+from assaylake.loading.history import load_history
 from assaylake.loading.silver import SilverLoader
 from assaylake.plans.report import RunReport, run_chains
 from assaylake.quality.gate import gate_silver
@@ -15,34 +16,37 @@ from assaylake.sources import files
 from assaylake.sources.feeds import DIMENSIONS, Source, choose
 
 
-def run_dimensions(lake: Lakehouse, names: Iterable[str] | None = None) -> RunReport:
-    """Load and gate the dimensions.
+def run_dimensions(lake: Lakehouse, names: Iterable[str] | None = None, history: bool = False) -> RunReport:
+    """Load and gate the dimensions. With `history`, every version of their rows is kept as well.
 
     An export folder holds either the current snapshot, which is loaded on every run, or a subfolder per snapshot.
     Subfolders are loaded in the order of their names, going on after the last one that was finished. The gate
     then judges the state that consumers will see.
     """
-    chosen = choose(names, DIMENSIONS)
-    return run_chains(lake.spark, {dimension.asset: partial(_catch_up, lake, dimension) for dimension in chosen})
+    chains = {dimension.asset: partial(_catch_up, lake, dimension, history) for dimension in choose(names, DIMENSIONS)}
+    return run_chains(lake.spark, chains)
 
 
-def load_snapshot(lake: Lakehouse, dimension: Source, snapshot: str) -> None:
+def load_snapshot(lake: Lakehouse, dimension: Source, snapshot: str, history: bool = False) -> None:
     """Replace bronze by one snapshot, and merge it into silver."""
     refresh_dimension(lake, dimension.name, snapshot)
-    SilverLoader(lake, dimension).load_snapshots(lake.raw(dimension))
+    bronze = lake.raw(dimension)
+    SilverLoader(lake, dimension).load_snapshots(bronze)
+    if history:
+        load_history(lake, dimension, bronze)
 
 
-def _catch_up(lake: Lakehouse, dimension: Source) -> GateResult:
+def _catch_up(lake: Lakehouse, dimension: Source, history: bool) -> GateResult:
     export, snapshots = lake.export_folder(dimension), snapshot_folders(lake, dimension)
     if not files.exists(lake.spark, export):
         raise FileNotFoundError(f"there is no export at {export}")
     if not snapshots:
-        load_snapshot(lake, dimension, export)
+        load_snapshot(lake, dimension, export, history)
 
     bookmark = lake.state_path(f"last_snapshot/{dimension.name}")
     finished = files.latest_version(lake.spark, bookmark) or ""
     for name, snapshot in snapshots.items():
         if name > finished:
-            load_snapshot(lake, dimension, snapshot)
+            load_snapshot(lake, dimension, snapshot, history)
             files.save_version(lake.spark, bookmark, name)
     return gate_silver(lake, dimension)

@@ -9,13 +9,10 @@ from assaylake.loading.replay import replay
 from assaylake.marts.catalog import CORE_MARTS
 from assaylake.plans.dimensions import run_dimensions
 from assaylake.plans.events import run_events
-from assaylake.plans.gold import run_gold
+from assaylake.plans.gold import GOLD_DEPENDS_ON, run_gold
 from assaylake.plans.report import RunReport, not_run
 from assaylake.session import concurrently
-from assaylake.sources.feeds import DIMENSIONS, EVENT_FEEDS, ORDERS
-
-# The tables whose gates must pass before gold is built. The other facts' gates block nothing.
-GOLD_DEPENDS_ON = (ORDERS, *DIMENSIONS)
+from assaylake.sources.feeds import EVENT_FEEDS
 
 logger = logging.getLogger(__name__)
 
@@ -28,7 +25,7 @@ def run_end_to_end(lake: Lakehouse) -> RunReport:
     lake.create_namespaces()
     events, dimensions = concurrently(lake.spark, lambda job: job(lake), [_replay_and_load_events, run_dimensions])
     report = events + dimensions
-    if all(report[source.asset].usable for source in GOLD_DEPENDS_ON):
+    if all(report[asset].usable for asset in GOLD_DEPENDS_ON):
         report += run_gold(lake)
     else:
         report += not_run(f"gold.{name}" for name in CORE_MARTS)

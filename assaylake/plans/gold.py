@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable
 from functools import partial
 
 from assaylake.contracts import load_contract
 from assaylake.lakehouse import Lakehouse
 from assaylake.marts.catalog import CORE_MARTS, build_mart, refresh_mart
-from assaylake.plans.report import RunReport, run_chains
-from assaylake.quality.gate import publish_if_passes, run_gate
+from assaylake.plans.report import RunReport, not_run, run_chains
+from assaylake.quality.gate import blocked_assets, publish_if_passes, run_gate
 from assaylake.quality.results import GateResult
+from assaylake.sources.feeds import DIMENSIONS, ORDERS
+
+# The tables whose gates must pass before gold is built. The other facts' gates block nothing.
+GOLD_DEPENDS_ON = frozenset(source.asset for source in (ORDERS, *DIMENSIONS))
+
+logger = logging.getLogger(__name__)
 
 
 def run_gold(lake: Lakehouse, marts: Iterable[str] = CORE_MARTS, guarded: bool = False) -> RunReport:
@@ -18,6 +25,14 @@ def run_gold(lake: Lakehouse, marts: Iterable[str] = CORE_MARTS, guarded: bool =
     return run_chains(lake.spark, {f"gold.{name}": partial(_rebuild, lake, name, guarded) for name in marts})
 
 
+def run_gold_unless_blocked(lake: Lakehouse, marts: Iterable[str] = CORE_MARTS, guarded: bool = False) -> RunReport:
+    """The same on a schedule of its own: the marts are skipped while the log shows a table upstream as blocked."""
+    if blocked := GOLD_DEPENDS_ON & blocked_assets(lake):
+        logger.error("gold is not built, as the last gate of %s failed", ", ".join(sorted(blocked)))
+        return not_run(f"gold.{name}" for name in marts)
+    return run_gold(lake, marts, guarded)
+
+
 def _rebuild(lake: Lakehouse, name: str, guarded: bool) -> GateResult:
     contract = load_contract("gold", name, lake.contracts)
     if guarded:

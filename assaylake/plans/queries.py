@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assaylake.functions.columns import total
 from assaylake.lakehouse import Lakehouse
-from assaylake.loading.exports import restore_delivery, restore_export
+from assaylake.loading.exports import restore_export
 from assaylake.loading.silver import SilverLoader
 from assaylake.marts.catalog import MARTS
 from assaylake.operators.frames import union_all
@@ -19,7 +19,8 @@ from assaylake.plans.events import run_events
 from assaylake.plans.gold import run_gold
 from assaylake.plans.report import RunReport
 from assaylake.session import concurrently
-from assaylake.sources.deliveries import delivery_filters
+from assaylake.sources.csv_files import csv_writer
+from assaylake.sources.deliveries import deliver_in_steps
 from assaylake.sources.feeds import DIMENSIONS, EVENT_FEEDS, ORDERS, SOURCES, Source
 from assaylake.tables import Archive
 
@@ -40,15 +41,10 @@ def run_streaming_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event job, run after each of two deliveries: rows per layer and the last verdict of each feed."""
     archive = Archive(spark, data_dir)
     lake = Lakehouse.sized_for(archive, *EVENT_FEEDS)
-
-    def deliver_and_run(number: int, span: Column) -> RunReport:
-        concurrently(spark, lambda feed: restore_delivery(archive, lake, feed, number, span), EVENT_FEEDS)
-        report = run_events(lake)
+    landing = {lake.landing_folder(feed): archive.raw(feed) for feed in EVENT_FEEDS}
+    reports = [run_events(lake) for _ in deliver_in_steps(landing, 2, writer=csv_writer)]
+    for report in reports:
         report.raise_errors()
-        return report
-
-    spans = delivery_filters(map(archive.raw, EVENT_FEEDS), 2)
-    reports = [deliver_and_run(number, span) for number, span in enumerate(spans)]
     return _rows_per_layer(lake, EVENT_FEEDS, reports[-1])
 
 

@@ -7,12 +7,13 @@ import json
 import logging
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from assaylake.contracts import CRITICAL, WARNING, Contract, load_contract
 from assaylake.lakehouse import Lakehouse
 from assaylake.quality.evaluate import evaluate
 from assaylake.quality.results import GateResult
-from assaylake.session import materialize
+from assaylake.session import stage
 from assaylake.sources.feeds import Source
 from assaylake.sources.literals import empty_frame, literal_rows
 from assaylake.sources.table import Table
@@ -48,9 +49,15 @@ def gate_stored_table(lake: Lakehouse, layer: str, name: str) -> GateResult:
     return run_gate(rows, contract, lake.results_table())
 
 
+def blocked_assets(lake: Lakehouse) -> set[str]:
+    """The tables whose latest gate run failed a critical check."""
+    latest = lake.gate_runs().groupBy("asset").agg(F.max_by("n_critical_failed", "run_ts").alias("failures"))
+    return {row.asset for row in latest.where(F.col("failures") > 0).collect()}
+
+
 def publish_if_passes(rows: DataFrame, contract: Contract, target: Table, results: Table) -> GateResult:
     """Replace `target` with `rows` only if they pass their gate, so that readers see stale rather than bad data."""
-    candidate = materialize(rows)
+    candidate = stage(rows)
     result = run_gate(candidate, contract, results)
     if not result.blocks:
         target.swap(candidate)
@@ -59,7 +66,7 @@ def publish_if_passes(rows: DataFrame, contract: Contract, target: Table, result
 
 def _record(result: GateResult, results: Table) -> None:
     run = {
-        "run_ts": dt.datetime.now(dt.timezone.utc).replace(tzinfo=None),
+        "run_ts": dt.datetime.now(dt.UTC).replace(tzinfo=None),
         "tool": TOOL,
         "overall_success": result.success,
         **result.failure_counts(),

@@ -36,8 +36,9 @@ def with_parsed_payload(runs: DataFrame) -> DataFrame:
 
 def logged_checks(runs: DataFrame) -> DataFrame:
     """One row per run and check, with the run's `run_ts` and `asset`. A payload that is not valid JSON gives none."""
-    checks = with_parsed_payload(runs).select("run_ts", "asset", F.inline("parsed.results"))
-    return checks.select(
+    # For a plain `inline`, Spark would push a filter for non-empty arrays to the scan, and parse every payload again.
+    checks = with_parsed_payload(runs).select("run_ts", "asset", F.inline_outer("parsed.results"))
+    return checks.dropna("all", subset=["success", "expectation_config"]).select(
         "run_ts",
         "asset",
         F.col("expectation_config.meta.id").alias("check_id"),

@@ -10,7 +10,8 @@ keyed(table_name, first_part, second_part) AS (
     UNION ALL SELECT 'raw_geolocation', geolocation_zip_code_prefix, NULL FROM latest_geolocation
     UNION ALL SELECT 'raw_categories', product_category_name, NULL FROM latest_categories
     UNION ALL SELECT unnest(['raw_orders', 'raw_order_items', 'raw_order_payments', 'raw_order_reviews',
-                             'raw_customers', 'raw_products', 'raw_sellers', 'raw_geolocation', 'raw_categories']), NULL, NULL
+                             'raw_customers', 'raw_products', 'raw_sellers', 'raw_geolocation', 'raw_categories']),
+                     NULL, NULL
 ),
 key_sizes AS (
     SELECT table_name, count(coalesce(first_part, second_part)) AS size

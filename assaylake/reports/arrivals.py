@@ -12,7 +12,7 @@ from assaylake.functions.times import hours, hours_between
 from assaylake.operators.frames import lookup, union_all
 from assaylake.operators.quantiles import percentile, value_counts, with_ranks
 from assaylake.operators.running import running_max, with_earlier
-from assaylake.session import materialize
+from assaylake.session import materialize, stage
 from assaylake.sources.feeds import EVENT_FEEDS, ITEMS, ORDERS, PAYMENTS, REVIEWS, Source
 from assaylake.sources.literals import literal_rows
 from assaylake.tables import Tables
@@ -40,7 +40,7 @@ def lateness(tables: Tables, delays: Sequence[int] = (1, 24, 72, 168, 720)) -> D
         )
         for feed, times in _REPORTED_TIMES.items()
     )
-    events = materialize(events).where(F.col("event_time") <= F.col("ingestion_ts"))
+    events = stage(events).where(F.col("event_time") <= F.col("ingestion_ts"))
     loads = events.groupBy("feed", "ingestion_ts").agg(F.max("event_time").alias("newest"))
     frontier = {"frontier": running_max("newest")}
     frontiers = with_earlier(loads, ["feed"], ["ingestion_ts"], F.to_date("ingestion_ts"), frontier)

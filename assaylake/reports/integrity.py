@@ -37,28 +37,18 @@ FOREIGN_KEYS = (
     (SELLERS, "seller_zip_code_prefix", GEOLOCATION),
 )
 
-# Stands in place of a child's name where a parent mentions its own key.
-_ITSELF = "itself"
-
 
 def orphan_counts(tables: Tables) -> DataFrame:
     """For each foreign key of the silver star, the rows that an inner join would drop.
 
     No two tables are joined. Each is read once, for its own key and its foreign keys, and all are counted per value.
     """
-    children = dict.fromkeys(child.name for child, _, _ in FOREIGN_KEYS)
-    rows_per_child = rows_of({"child": F.lit(name), "rows": F.count_if(F.col("by") == name)} for name in children)
-    keys = (
-        union_all(_mentioned_keys(tables, source) for source in SOURCES)
-        .groupBy("parent", "key")
-        .agg(F.bool_or(F.col("by") == _ITSELF).alias("known"), rows_per_child)
-        .where(F.col("rows") > 0)
-    )
-    pairs = ({"child": child.name, "parent": parent.name} for child, _, parent in FOREIGN_KEYS)
     is_orphan = F.isnotnull("key") & ~F.col("known")
-    return (
-        union_all([keys, literal_rows(tables.spark, pairs, "child string, parent string")])
-        .groupBy("child", "parent")
+    figures = (
+        union_all(_mentioned_keys(tables, source) for source in SOURCES)
+        .groupBy("key", "relation")
+        .agg(F.count_if(~F.col("by_parent")).alias("rows"), F.bool_or("by_parent").alias("known"))
+        .groupBy("relation")
         .agg(
             total("rows").alias("child_rows"),
             total("rows", where=F.isnull("key")).alias("null_rows"),
@@ -66,6 +56,12 @@ def orphan_counts(tables: Tables) -> DataFrame:
             F.count_if(is_orphan).alias("orphan_keys"),
         )
     )
+    names = (
+        {"relation": number, "child": child.name, "parent": parent.name}
+        for number, (child, _, parent) in enumerate(FOREIGN_KEYS)
+    )
+    relations = literal_rows(tables.spark, names, "relation int, child string, parent string")
+    return relations.join(figures, "relation", "left").fillna(0).drop("relation")
 
 
 def unbalanced_orders(tables: Tables) -> DataFrame:
@@ -118,13 +114,15 @@ def outlying_prices(tables: Tables, factor: int = 5, min_items: int = 5) -> Data
 
 
 def _mentioned_keys(tables: Tables, source: Source) -> DataFrame:
-    """Each `key` of a `parent` that a table mentions, and `by` whom: the table as a child, or the parent itself."""
-    mentions = {column: (parent, source.name) for child, column, parent in FOREIGN_KEYS if child == source}
-    if any(parent == source for _, _, parent in FOREIGN_KEYS):
-        (own_key,) = tables.contract(source).key
-        mentions[own_key] = (source, _ITSELF)
-    per_column = rows_of(
-        {"parent": F.lit(parent.name), "key": F.col(column), "by": F.lit(by)}
-        for column, (parent, by) in mentions.items()
+    """Each `key` that a table holds as the child or the parent of a `relation`, which is a place in `FOREIGN_KEYS`."""
+    own_key = tables.contract(source).key[0]
+    ends = [
+        (number, own_key if source == parent else column, source == parent)
+        for number, (child, column, parent) in enumerate(FOREIGN_KEYS)
+        if source in (child, parent)
+    ]
+    mentions = rows_of(
+        {"relation": F.lit(number), "key": F.col(column), "by_parent": F.lit(is_parent)}
+        for number, column, is_parent in ends
     )
-    return tables.silver(source, *mentions).select(per_column)
+    return tables.silver(source, *dict.fromkeys(column for _, column, _ in ends)).select(mentions)

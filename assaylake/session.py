@@ -8,10 +8,11 @@ import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
+from pyspark.errors import PySparkRuntimeError
 from pyspark.sql import DataFrame, SparkSession
 
 Item = TypeVar("Item")
@@ -39,8 +40,8 @@ _folder_lock = threading.Lock()
 
 def get_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """The running session as it is, or a new one with the recommended settings, overridden by `settings`."""
-    if running := SparkSession.getActiveSession():
-        return running
+    with suppress(PySparkRuntimeError):
+        return SparkSession.active()
     builder = SparkSession.builder.appName("assaylake").config(map=RECOMMENDED_SETTINGS | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 
@@ -84,7 +85,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def stage(rows: DataFrame) -> DataFrame:
-    """Like `materialize`, but as Parquet. Spark then knows the size, and can plan to broadcast rows that prove few."""
+    """Like `materialize`, but as Parquet: compact if the rows are many, and of a size that Spark can plan joins by."""
     folder = fresh_folder(rows.sparkSession)
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -2,13 +2,41 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import itertools
+from collections.abc import Callable, Iterable, Iterator, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from assaylake.functions.columns import constant
 from assaylake.operators.frames import union_all
+from assaylake.session import concurrently, fresh_folder
+from assaylake.sources import files
+
+
+def deliver_in_steps(
+    feeds: Mapping[str, DataFrame],
+    count: int,
+    time: str = "ingestion_ts",
+    writer: Callable[[DataFrame], DataFrameWriter] = lambda rows: rows.write.format("parquet"),
+) -> Iterator[int]:
+    """Fill each folder in `feeds` with its rows, a subfolder per delivery, and yield after each delivery.
+
+    All deliveries are written side by side beforehand. Each then appears whole, by a rename.
+    """
+    spark = next(iter(feeds.values())).sparkSession
+    spans = delivery_filters(feeds.values(), count, time)
+    waiting = {part: fresh_folder(spark) for part in itertools.product(feeds, range(len(spans)))}
+
+    def prepare(part: tuple[str, int]) -> None:
+        folder, number = part
+        writer(feeds[folder].where(spans[number])).save(waiting[part])
+
+    concurrently(spark, prepare, waiting)
+    for number in range(len(spans)):
+        for folder in feeds:
+            files.move(spark, waiting[folder, number], f"{folder}/batch={number:04d}")
+        yield number
 
 
 def delivery_filters(frames: Iterable[DataFrame], count: int, time: str = "ingestion_ts") -> list[Column]:

@@ -18,6 +18,14 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def move(spark: SparkSession, path: str, new_path: str) -> None:
+    file_system, location = _locate(spark, path)
+    _, destination = _locate(spark, new_path)
+    file_system.mkdirs(destination.getParent())
+    if file_system.exists(destination) or not file_system.rename(location, destination):
+        raise OSError(f"cannot move {path} to {new_path}")
+
+
 def subfolders(spark: SparkSession, path: str) -> list[str]:
     """The names of the visible folders directly under `path`, sorted."""
     return sorted(name for name, status in _entries(*_locate(spark, path)) if status.isDirectory())

@@ -2,19 +2,35 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from assaylake.lakehouse import Lakehouse
+from assaylake.marts.products import product_categories
 from assaylake.operators.frames import lookup
-from assaylake.sources.feeds import ITEMS
+from assaylake.session import concurrently, stage
+from assaylake.sources.feeds import ITEMS, SELLERS
 from assaylake.sources.table import Table
 from assaylake.streaming.runner import run_stream
+from assaylake.tables import Tables
 
 _NAME = "order_items_enriched"
 
 
+class Dimensions(NamedTuple):
+    products: DataFrame
+    sellers: DataFrame
+
+
+def frozen_dimensions(tables: Tables) -> Dimensions:
+    """Copies of what the stream looks up. A running stream could not follow a table whose files a merge replaces."""
+    current = [product_categories(tables), tables.silver(SELLERS, "seller_id", "seller_state")]
+    return Dimensions(*concurrently(tables.spark, stage, current))
+
+
 def enriched_items(lake: Lakehouse) -> Table:
     schema = """order_id string, order_item_id int, product_id string, seller_id string, price decimal(10,2),
                 ingestion_ts timestamp_ntz, category string, seller_state string,
@@ -22,13 +38,13 @@ def enriched_items(lake: Lakehouse) -> Table:
     return lake.table("silver", _NAME, schema)
 
 
-def enrich_items(
-    lake: Lakehouse, products: DataFrame, sellers: DataFrame, interval: str | None = None
-) -> StreamingQuery:
-    """Append every valid bronze item with the `category` from `products` and the `seller_state` from `sellers`.
+def enrich_items(lake: Lakehouse, interval: str | None = None, dimensions: Dimensions | None = None) -> StreamingQuery:
+    """Append every valid bronze item with its `category` and `seller_state`.
 
-    An item whose product or seller is not there is flagged rather than dropped.
+    They come from `dimensions`, by default the lakehouse's own as they are now. An item whose product or seller is
+    not there is flagged rather than dropped.
     """
+    products, sellers = dimensions or frozen_dimensions(lake)
     items = lake.conformed_stream(ITEMS).valid
     items = lookup(items, products.select("product_id", "category", F.lit(True).alias("product_known")), "product_id")
     items = lookup(items, sellers.select("seller_id", "seller_state", F.lit(True).alias("seller_known")), "seller_id")

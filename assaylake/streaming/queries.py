@@ -7,6 +7,7 @@ stops, just as it does on a schedule. The result is read back from the tables it
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,18 +16,16 @@ from assaylake.functions.columns import null
 from assaylake.lakehouse import Lakehouse
 from assaylake.loading.bronze import LOAD_FILE
 from assaylake.loading.evolving import EvolvingBronze
-from assaylake.loading.exports import restore_delivery
 from assaylake.loading.inspection import bronze_summary, destinations, silver_contents
-from assaylake.marts.products import product_categories
 from assaylake.operators.merge import PERIOD
-from assaylake.session import concurrently, materialize
-from assaylake.sources.csv_files import CSV_FILE_SCHEMA
-from assaylake.sources.deliveries import deliveries, delivery_filters
-from assaylake.sources.feeds import EVENT_FEEDS, ITEMS, ORDERS, PAYMENTS, REVIEWS, SELLERS, Source
+from assaylake.session import concurrently
+from assaylake.sources.csv_files import CSV_FILE_SCHEMA, csv_writer
+from assaylake.sources.deliveries import deliver_in_steps
+from assaylake.sources.feeds import EVENT_FEEDS, ITEMS, ORDERS, PAYMENTS, REVIEWS, Source
 from assaylake.sources.table import BATCH_ID, Table
 from assaylake.streaming.daily_orders import live_daily_orders, maintain_daily_orders
 from assaylake.streaming.drill import BEFORE_COMMIT, BEFORE_MERGE, RecoveryDrill
-from assaylake.streaming.enriched_items import enrich_items, enriched_items
+from assaylake.streaming.enriched_items import enrich_items, enriched_items, frozen_dimensions
 from assaylake.streaming.ingest import stream_evolving_bronze, stream_to_bronze, stream_to_silver
 from assaylake.streaming.redeliveries import distinct_records, drop_redeliveries
 from assaylake.streaming.reject_rates import reject_rates, watch_reject_rates
@@ -39,14 +38,9 @@ from assaylake.tables import Archive
 def bronze_ingest_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the four feeds from landing CSV files into bronze, and summarise each column that was loaded."""
     archive, lake = Archive(spark, data_dir), Lakehouse.scratch(spark)
-    spans = delivery_filters(map(archive.raw, EVENT_FEEDS), 2)
-
-    def ingest(feed: Source) -> None:
-        for number, span in enumerate(spans):
-            restore_delivery(archive, lake, feed, number, span)
-            stream_to_bronze(lake, feed)
-
-    concurrently(spark, ingest, EVENT_FEEDS)
+    landing = {lake.landing_folder(feed): archive.raw(feed) for feed in EVENT_FEEDS}
+    for _ in deliver_in_steps(landing, 2, writer=csv_writer):
+        concurrently(spark, lambda feed: stream_to_bronze(lake, feed), EVENT_FEEDS)
     return bronze_summary(lake, EVENT_FEEDS, "feed")
 
 
@@ -106,16 +100,15 @@ def stream_daily_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_drop_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct item record once, with the time at which it first came."""
-    lake = _backfill(Archive(spark, data_dir), [ITEMS], lambda lake: drop_redeliveries(lake, ITEMS), parts=3)
+    lake = _backfill(Archive(spark, data_dir), [ITEMS], drop_redeliveries, parts=3)
     return distinct_records(lake, ITEMS).read().drop(BATCH_ID)
 
 
 def stream_items_with_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid item row with its category and seller state, and whether the dimensions know them."""
     archive = Archive(spark, data_dir)
-    dimensions = [product_categories(archive), archive.silver(SELLERS, "seller_id", "seller_state")]
-    products, sellers = concurrently(spark, materialize, dimensions)
-    return enriched_items(_backfill(archive, [ITEMS], lambda lake: enrich_items(lake, products, sellers))).read()
+    job = partial(enrich_items, dimensions=frozen_dimensions(archive))
+    return enriched_items(_backfill(archive, [ITEMS], job)).read()
 
 
 def stream_reviews_with_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,9 +139,7 @@ def _backfill(
 ) -> Lakehouse:
     """Append the archived feeds to bronze part by part, on one clock, and let `job` catch up after each."""
     lake = Lakehouse.sized_for(archive, *feeds)
-    for span in delivery_filters(map(archive.raw, feeds), parts):
-        part = [(lake.bronze_table(feed), archive.raw(feed).where(span)) for feed in feeds]
-        concurrently(archive.spark, lambda delivery: Table.append(*delivery), part)
+    for _ in deliver_in_steps({lake.bronze_table(feed).path: archive.raw(feed) for feed in feeds}, parts):
         job(lake)
     return lake
 
@@ -160,8 +151,7 @@ def _streamed_fact(archive: Archive, feed: Source) -> DataFrame:
 def _backfill_files(archive: Archive, bronze: EvolvingBronze) -> None:
     """Stream a feed's archived files in landing order. They stay packed in Parquet, as there are many small ones."""
     inbox = Table(archive.spark, f"{bronze.lake.root}/inbox/{bronze.feed}", CSV_FILE_SCHEMA)
-    for part in deliveries(archive.landing_files(bronze.feed), 2, time="landed_at"):
-        inbox.append(part)
+    for _ in deliver_in_steps({inbox.path: archive.landing_files(bronze.feed)}, 2, time="landed_at"):
         stream_evolving_bronze(bronze, inbox.read_stream())
 
 

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from assaylake.functions.columns import ddl
 from assaylake.lakehouse import Lakehouse
-from assaylake.sources.feeds import Source
+from assaylake.sources.feeds import ITEMS, Source
 from assaylake.sources.table import BATCH_ID, Table
 from assaylake.streaming.runner import run_stream
 
@@ -17,7 +17,7 @@ def distinct_records(lake: Lakehouse, feed: Source) -> Table:
     return lake.table("bronze", _name(feed), ddl(feed.types | own))
 
 
-def drop_redeliveries(lake: Lakehouse, feed: Source, interval: str | None = None) -> StreamingQuery:
+def drop_redeliveries(lake: Lakehouse, interval: str | None = None, feed: Source = ITEMS) -> StreamingQuery:
     """Append each distinct record when it is first seen, with the earliest load time of its copies.
 
     This is an aggregate rather than `dropDuplicates`, which would keep an arbitrary copy and send all copies of a

@@ -18,6 +18,7 @@ DAYS_AFTER = 30
 ALLOWED_LATENESS = "24 hours"
 
 _NAME = "reviewed_deliveries"
+_STRETCH_DAYS = 2 * (DAYS_BEFORE + DAYS_AFTER)
 
 
 def reviewed_deliveries(lake: Lakehouse) -> Table:
@@ -30,7 +31,7 @@ def pair_reviews_with_deliveries(lake: Lakehouse, interval: str | None = None) -
     """Append each distinct pair of a review and a delivery of its order that were loaded close enough together.
 
     Watermarks drop rows from the state once nothing can pair with them. The join key includes a stretch of the
-    calendar, which spreads an order with very many rows over tasks; a delivery waits in the two stretches it can reach.
+    calendar, which spreads a backlog of one order's rows over tasks; a delivery waits in each stretch it can reach.
     """
     valid_reviews = lake.conformed_stream(REVIEWS).valid
     reviews = _distinct_events(valid_reviews, "review", "review_id", "order_id", "review_score")
@@ -60,7 +61,7 @@ def _distinct_events(valid: DataFrame, side: str, *columns: Column | str) -> Dat
 
 
 def _stretch(time: str, shift_days: int = 0) -> Column:
-    return F.floor((F.unix_date(F.to_date(time)) + shift_days) / (DAYS_BEFORE + DAYS_AFTER))
+    return F.floor((F.unix_date(F.to_date(time)) + shift_days) / _STRETCH_DAYS)
 
 
 def _in_reach(review_time: str, order_time: str, spare_days: int = 0) -> Column:

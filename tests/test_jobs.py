@@ -9,11 +9,12 @@ import pytest
 
 from assaylake.cli import main
 from assaylake.lakehouse import Lakehouse
+from assaylake.loading.history import history_table
 from assaylake.marts.catalog import CORE_MARTS, MARTS
 from assaylake.plans.dimensions import run_dimensions
 from assaylake.plans.end_to_end import run_end_to_end
 from assaylake.plans.events import follow_events, run_events
-from assaylake.plans.gold import run_gold
+from assaylake.plans.gold import run_gold, run_gold_unless_blocked
 from assaylake.plans.report import JobFailed
 from assaylake.reports.catalog import REPORTS, refresh_report
 from assaylake.session import concurrently
@@ -30,6 +31,8 @@ from assaylake.sources.feeds import (
     SOURCES,
     Source,
 )
+from assaylake.streaming.catalog import STREAMS
+from assaylake.streaming.enriched_items import enriched_items
 from tests.support.frames import tuples, values
 from tests.support.rows import header, write_file
 
@@ -91,6 +94,12 @@ def test_every_mart_and_report_runs_on_the_stored_tables(shop):
     assert (sizes["rule_counts"], sizes["orphans"], sizes["undeclared_values"], sizes["incidents"]) == (19, 9, 1, 1)
 
 
+def test_every_stream_can_follow_the_bronze_tables_of_the_event_job(shop):
+    exit_codes = concurrently(shop.spark, lambda name: main(["stream", name, "--root", shop.root]), STREAMS)
+    assert set(exit_codes) == {0}
+    assert tuples(enriched_items(shop).read(), "category", "seller_state") == [("toys", "SP")]
+
+
 def test_the_exit_code_tells_a_scheduler_whether_to_go_on(shop, capsys):
     place = ["--root", shop.root, "--prefix", shop.prefix]
     assert main(["gate", "silver", "fact_orders", "dim_category", *place]) == 0
@@ -116,15 +125,26 @@ def test_a_failed_chain_blocks_gold_but_not_the_other_chains(lake):
         report.raise_errors()
 
 
+def test_gold_on_its_own_schedule_waits_until_a_blocked_table_has_recovered(lake):
+    def gold_after(name: str, line: str) -> str:
+        write_file(f"{lake.landing_folder(ORDERS)}/{name}", header(ORDERS), line)
+        run_events(lake, [ORDERS.name])
+        return run_gold_unless_blocked(lake, ["daily_orders"])["gold.daily_orders"].status
+
+    assert gold_after("a.csv", "o1,c1,teleported,2024-01-02,,,,") == "skipped"
+    assert gold_after("b.csv", "o1,c1,shipped,2024-01-02,,,,") == "passed"
+
+
 def test_the_dimension_job_goes_on_after_the_last_snapshot_that_it_finished(lake):
     def run_with(snapshot: str, *lines: str) -> list[tuple]:
         write_file(f"{lake.export_folder(CATEGORIES)}/{snapshot}/all.csv", header(CATEGORIES), *lines)
-        run_dimensions(lake, ["category"]).raise_if_failed()
+        run_dimensions(lake, ["category"], history=True).raise_if_failed()
         return tuples(lake.silver(CATEGORIES), *CATEGORIES.columns)
 
     assert run_with("2024-01-01", "livros,book", "artes,art") == [("artes", "art"), ("livros", "book")]
     write_file(f"{lake.export_folder(CATEGORIES)}/2024-01-01/all.csv", "no longer readable")
     assert run_with("2024-01-02", "livros,books") == [("artes", "art"), ("livros", "books")]
+    assert values(history_table(lake, CATEGORIES).read(), "product_category_name_english") == ["art", "book", "books"]
 
 
 def test_a_feed_with_changing_headers_reaches_silver(lake):

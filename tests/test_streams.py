@@ -77,9 +77,9 @@ def test_an_order_moves_between_the_groups_of_the_live_mart_and_an_emptied_group
 
 def test_a_record_is_passed_on_in_the_batch_that_first_has_it(lake):
     arrive(lake, ITEMS, item(loaded="2024-01-02"), item(loaded="2024-01-01"))
-    drop_redeliveries(lake, ITEMS)
+    drop_redeliveries(lake)
     arrive(lake, ITEMS, item(loaded="2034-01-03"), item(loaded="2034-01-03", price="10.0"))
-    drop_redeliveries(lake, ITEMS)
+    drop_redeliveries(lake)
     passed_on = tuples(distinct_records(lake, ITEMS).read(), BATCH_ID, "price", "day(first_ingestion_ts)")
     assert passed_on == [(0, "10.00", 1), (1, "10.0", 3)]
 
