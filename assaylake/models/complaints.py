@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assaylake.marts.products import is_low, is_on_scale
+from assaylake.sources import files
 from assaylake.sources.feeds import REVIEWS
 from assaylake.tables import Tables
 
@@ -38,16 +40,21 @@ class ComplaintModel:
 
     @classmethod
     def fit(cls, reviews: DataFrame, folder: str) -> ComplaintModel:
-        """Fit on rows of `commented_reviews`, and keep the model in `folder`."""
+        """Fit on rows of `commented_reviews`, and keep the model in `folder`, next to earlier ones."""
         training = _with_words(reviews).select("features", F.col("is_low").cast("double").alias("label"))
         learner = LogisticRegression(family="binomial", regParam=0.003, standardization=False, maxIter=20, tol=1e-4)
-        learner.fit(training).write().session(reviews.sparkSession).overwrite().save(folder)
+        fit_id = uuid.uuid4().hex
+        learner.fit(training).write().session(reviews.sparkSession).save(f"{folder}/{fit_id}")
+        files.save_version(reviews.sparkSession, f"{folder}/latest", fit_id)
         # Unlike the stored model, a fresh one holds on to the session, which cannot always be sent to executors.
         return cls.load(reviews.sparkSession, folder)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> ComplaintModel:
-        return cls(LogisticRegressionModel.read().session(spark).load(folder))
+        fit_id = files.latest_version(spark, f"{folder}/latest")
+        if fit_id is None:
+            raise FileNotFoundError(f"there is no model at {folder}")
+        return cls(LogisticRegressionModel.read().session(spark).load(f"{folder}/{fit_id}"))
 
     def score(self, reviews: DataFrame) -> DataFrame:
         """Add `low_risk`, between 0 and 1."""

@@ -19,7 +19,7 @@ from assaylake.sources.table import Table
 
 PERIOD = "insert_period"
 
-# A smaller table is rewritten whole, which takes less time than finding out which of its partitions change.
+# A smaller table is rewritten whole, in one pass: there is little to save by finding out which partitions change.
 SMALL_TABLE_BYTES = 2**30
 
 _UNDATED = dt.date(1970, 1, 1)

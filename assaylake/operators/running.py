@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from assaylake.functions.columns import ColumnOrName
+from assaylake.operators.frequent import commonest_values
 
 # A task sorts a group of this size in no time.
 LARGE_GROUP_ROWS = 50_000
@@ -78,12 +79,12 @@ def with_earlier(
 def block_for_large_groups(rows: DataFrame, key: str, block: Column, limit: int = LARGE_GROUP_ROWS) -> Column | None:
     """`block` for the keys that have more than about `limit` rows, and null for the others; None if no key has.
 
-    The keys are found by a sketch of fixed size, without a shuffle. Its errors cannot change a result: they only
-    decide whether a group is scanned whole or in stretches.
+    The keys are found by a sketch, so no row is shuffled. Its errors cannot change a result: they only decide
+    whether a group is scanned whole or in stretches.
     """
-    commonest = F.call_function("approx_top_k", key, F.lit(_COMMONEST_KEYS), F.lit(4 * _COMMONEST_KEYS))
-    large = rows.where(F.isnotnull(key)).select(F.inline(commonest)).where(F.col("count") > limit).collect()
-    return F.when(F.col(key).isin([row["item"] for row in large]), block) if large else None
+    commonest = commonest_values(rows, key, places=_COMMONEST_KEYS, counters=4 * _COMMONEST_KEYS)
+    large = [row.value for row in commonest.where(F.col("rows") > limit).collect()]
+    return F.when(F.col(key).isin(large), block) if large else None
 
 
 def magnitude_block(number: str) -> Column:

@@ -13,6 +13,7 @@ from assaylake.functions.times import hours_between, month_label, period_start
 from assaylake.lakehouse import Lakehouse
 from assaylake.marts.orders import purchase_period
 from assaylake.operators.frames import union_all
+from assaylake.operators.frequent import commonest_values
 from assaylake.operators.merge import PERIOD, upsert
 from assaylake.sources.feeds import GEOLOCATION, ITEMS, ORDERS, Source
 from assaylake.sources.table import Table
@@ -85,15 +86,14 @@ def hot_keys(tables: Tables, share: float = 0.01) -> DataFrame:
     Counts are off by far less than a quarter of `share`, so the line is drawn at three quarters.
     """
     line = 0.75 * share
-    # One place more than can lie above the line, since null may take one.
-    places, counters = math.ceil(1 / line) + 1, math.ceil(50 / share)
 
-    def summary(name: str) -> dict[str, Column]:
-        leaders = F.call_function("approx_top_k", name, F.lit(places), F.lit(counters))
-        return {"column_name": F.lit(name), "value_rows": F.count(name), "leaders": leaders}
+    def leaders(source: Source, column: str) -> DataFrame:
+        commonest = commonest_values(tables.raw(source), column, math.ceil(1 / line), counters=math.ceil(50 / share))
+        return commonest.where(F.col("rows") >= line * F.col("all_rows")).select(
+            "column_name",
+            F.col("value").alias("key_value"),
+            F.col("rows").alias("approx_rows"),
+            F.col("all_rows").alias("value_rows"),
+        )
 
-    return (
-        union_all(tables.raw(source).select(rows_of(map(summary, names))) for source, names in JOIN_COLUMNS.items())
-        .select("column_name", F.inline("leaders").alias("key_value", "approx_rows"), "value_rows")
-        .where(F.isnotnull("key_value") & (F.col("approx_rows") >= line * F.col("value_rows")))
-    )
+    return union_all(leaders(source, column) for source, columns in JOIN_COLUMNS.items() for column in columns)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +26,17 @@ _ALERT_SCHEMA = f"order_id string, first_seen timestamp_ntz, deadline timestamp_
 _PROGRESS_SCHEMA = f"orders_until timestamp_ntz, payments_until timestamp_ntz, {BATCH_ID} bigint"
 
 
+class _Clock(NamedTuple):
+    """The time that both streams had reached `before` a batch, and have reached `now`.
+
+    The deadlines of all batches before the `first_open_batch` are settled, so those need not be read again.
+    """
+
+    before: dt.datetime | None
+    now: dt.datetime | None
+    first_open_batch: int
+
+
 def unpaid_orders(lake: Lakehouse) -> Table:
     return lake.table("dq", _NAME, _ALERT_SCHEMA)
 
@@ -59,12 +71,12 @@ def _raise_alerts(lake: Lakehouse, updated: DataFrame, batch_id: int) -> None:
         progress.append_batch(reached, batch_id)
         watched.append_batch(_waits(updated), batch_id)
 
-    before, now = _clock(progress, batch_id)
-    if now is None or now == before:
+    clock = _clock(progress, batch_id)
+    if clock.now is None or clock.now == clock.before:
         return
-    due = watched.read().where(F.col("deadline") < constant(now))
-    if before is not None:
-        due = due.where(F.col("deadline") >= constant(before))
+    due = watched.read().where((F.col(BATCH_ID) >= clock.first_open_batch) & (F.col("deadline") < constant(clock.now)))
+    if clock.before is not None:
+        due = due.where(F.col("deadline") >= constant(clock.before))
     settled = due.groupBy("order_id", "first_seen", "deadline").agg(F.bool_or("paid").alias("paid"))
     unpaid_orders(lake).append_batch(settled.where(~F.col("paid")).drop("paid"), batch_id)
 
@@ -77,13 +89,15 @@ def _waits(standing: DataFrame) -> DataFrame:
     return seen.select("order_id", "first_seen", deadline.alias("deadline"), paid.alias("paid"))
 
 
-def _clock(progress: Table, batch_id: int) -> tuple[dt.datetime | None, dt.datetime | None]:
-    """The time that both streams had reached before this batch, and have reached with it."""
-
+def _clock(progress: Table, batch_id: int) -> _Clock:
     def slower_stream(last_batch: int) -> Column:
         so_far = F.col(BATCH_ID) <= last_batch
         orders, payments = (F.max(F.when(so_far, F.col(name))) for name in ("orders_until", "payments_until"))
         return F.when(orders.isNotNull() & payments.isNotNull(), F.least(orders, payments))
 
-    before, now = progress.read().agg(slower_stream(batch_id - 1), slower_stream(batch_id)).first()
-    return before, now
+    batches = progress.read()
+    before, now = batches.agg(slower_stream(batch_id - 1), slower_stream(batch_id)).first()
+    if before is None:
+        return _Clock(None, now, first_open_batch=0)
+    still_open = batches.where(F.col("orders_until") + hours(HOURS_TO_PAY) >= constant(before))
+    return _Clock(before, now, first_open_batch=still_open.agg(F.min(BATCH_ID)).first()[0])

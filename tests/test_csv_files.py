@@ -8,6 +8,7 @@ import re
 from decimal import Decimal
 
 import pytest
+from hypothesis import given, settings, strategies
 
 from assaylake.loading.queries import quarantine_misquoted_reviews
 from assaylake.operators.csv_records import data_records
@@ -20,6 +21,8 @@ from tests.support.archives import ODD_TEXT, sql_views, write_archive
 from tests.support.frames import assert_same_rows, at, frame, tuples
 from tests.support.rows import header, raw, sent, write_file
 
+TRICKY_CELLS = strategies.text('",\r\n\\ x😀', max_size=6)
+
 
 def parsed_files(archive: str, feed: str) -> list[tuple[str, list[str], list[dict]]]:
     """Each file of a feed in landing order, with its path, its header and the filled cells of its records."""
@@ -59,6 +62,19 @@ def test_an_export_without_a_source_column_is_refused(spark, tmp_path):
         read_csv(spark, str(tmp_path / "categories.csv"), CATEGORIES)
 
 
+@settings(max_examples=15, deadline=None, derandomize=True, database=None)
+@given(
+    records=strategies.lists(strategies.tuples(TRICKY_CELLS, TRICKY_CELLS), min_size=20, max_size=60),
+    quoting=strategies.sampled_from([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]),
+    ending=strategies.sampled_from(["\n", "\r\n"]),
+)
+def test_whatever_a_csv_writer_writes_is_split_back_into_its_cells(records, quoting, ending):
+    text = io.StringIO()
+    csv.writer(text, quoting=quoting, lineterminator=ending).writerows([("a", "b"), *records])
+    split = data_records(frame([("f.csv", at("2024-01-01"), text.getvalue())], CSV_FILE_SCHEMA), {"a": "a", "b": "b"})
+    assert_same_rows(split.select("a", "b"), [(a or None, b or None) for a, b in records])
+
+
 def test_a_very_long_cell_stays_whole():
     message = 'a "quoted", long\nline ' * 20_000
     text = io.StringIO()

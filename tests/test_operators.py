@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from assaylake.operators.components import connected_components
 from assaylake.operators.frames import lookup
+from assaylake.operators.frequent import commonest_values
 from assaylake.operators.geometric_median import geometric_medians
 from assaylake.operators.quantiles import percentile, value_counts, with_ranks
 from assaylake.operators.running import block_for_large_groups, running_max, running_min, running_sum, with_earlier
@@ -48,6 +49,16 @@ def test_only_large_groups_get_a_block():
     assert block_for_large_groups(rows, "key", F.lit(7), limit=20) is None
 
 
+def test_the_commonest_values_are_found_with_far_fewer_counters_than_values(spark):
+    value = F.when(F.col("id") % 3 == 0, -1).when(F.col("id") % 30 == 1, -2).when(F.col("id") % 30 != 2, F.col("id"))
+    rows = spark.range(90_000, numPartitions=5).select(value.alias("value"))
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        found = tuples(commonest_values(rows, "value", places=2, counters=1000), "value", "rows", "all_rows")
+    margin = 3.5 / 1000 * 87_000
+    assert found == [(-2, pytest.approx(3_000, abs=margin), 87_000), (-1, pytest.approx(30_000, abs=margin), 87_000)]
+    assert commonest_values(rows.where("value = -3"), "value", places=2, counters=1000).isEmpty()
+
+
 def test_percentiles_are_exact():
     draw = random.Random(2)
     groups = {

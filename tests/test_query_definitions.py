@@ -8,12 +8,14 @@ from concurrent.futures import Future, ThreadPoolExecutor
 import pytest
 
 from assaylake.definitions import sql_definition
+from assaylake.marts.catalog import MARTS
 from assaylake.queries import QUERIES
 from tests.support.archives import sql_views
 from tests.support.frames import assert_same_rows, tuples
 
 DEFINED = [name for name, query in QUERIES.items() if sql_definition(query)]
-UNDEFINED = [name for name in QUERIES if name not in DEFINED]
+GUARDED_MARTS = "run_guarded_marts"
+UNDEFINED = [name for name in QUERIES if name not in (*DEFINED, GUARDED_MARTS)]
 ARCHIVES = ["typical_archive", "awkward_archive", "empty_archive"]
 
 
@@ -48,3 +50,13 @@ def test_query_equals_its_definition(results, request, name, archive):
 def test_other_queries_return_nothing_for_empty_tables(results, name, archive):
     _, rows = results[name, archive].result()
     assert rows == []
+
+
+@pytest.mark.parametrize("name", [GUARDED_MARTS])
+@pytest.mark.parametrize("archive", ["typical_archive", "empty_archive"])
+def test_guarded_marts_have_the_size_of_their_definitions_and_empty_ones_are_withheld(results, request, name, archive):
+    views = sql_views(request.getfixturevalue(archive))
+    sizes = {mart: len(views.execute(sql_definition(QUERIES[f"gold_{mart}"])).fetchall()) for mart in MARTS}
+    _, rows = results[name, archive].result()
+    found = [(asset, row_count, published) for asset, row_count, *_, published in rows]
+    assert_same_rows(found, [(f"gold.{mart}", size, size > 0) for mart, size in sizes.items()])
