@@ -1,2 +1,2 @@
--- A table of text columns after a trip through CSV, which cannot tell empty text from null.
+-- A table of text columns after it is loaded from CSV, which makes empty text null.
 (SELECT nullif(COLUMNS(* EXCLUDE (ingestion_ts)), ''), ingestion_ts FROM $1)

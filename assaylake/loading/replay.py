@@ -59,7 +59,7 @@ def replay(lake: Lakehouse, feeds: Iterable[str] | None = None, window_days: int
     batch = F.format_string("%04d", F.floor(F.datediff("event_date", F.lit(day_zero)) / window_days))
 
     def land(feed: Source) -> tuple[str, int]:
-        dated = with_event_date(read_csv(lake.spark, lake.export_folder(feed), feed), feed, order_dates)
+        dated = with_event_date(_read_export(lake, feed), feed, order_dates)
         batched = dated.withColumn("batch", batch).drop("event_date")
         return feed.name, _write_batches(batched, lake.landing_folder(feed))
 
@@ -92,11 +92,14 @@ def landed_batches(lake: Lakehouse, run: Replay) -> DataFrame:
     return rows.groupBy("feed", "batch_id").agg(window_start.alias("window_start"), F.count("*").alias("row_count"))
 
 
+def _read_export(lake: Lakehouse, feed: Source) -> DataFrame:
+    return read_csv(lake.spark, lake.export_folder(feed), feed, keep_empty_text=True)
+
+
 def _self_dated(lake: Lakehouse, feed: Source) -> DataFrame:
-    folder = lake.export_folder(feed)
-    exported = files.exists(lake.spark, folder)
-    rows = read_csv(lake.spark, folder, feed) if exported else empty_frame(lake.spark, feed.raw_schema)
-    return with_event_date(rows, feed)
+    """The calendar takes in both self-dated feeds, whichever are replayed; one that has no export adds nothing."""
+    exported = files.exists(lake.spark, lake.export_folder(feed))
+    return with_event_date(_read_export(lake, feed) if exported else empty_frame(lake.spark, feed.raw_schema), feed)
 
 
 def _write_batches(batched: DataFrame, folder: str) -> int:

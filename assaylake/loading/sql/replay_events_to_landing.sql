@@ -1,9 +1,9 @@
 WITH @replayed_events,
 dated AS (
-    SELECT 'orders' AS feed, event_date FROM sent_orders
-    UNION ALL SELECT 'order_items', event_date FROM sent_items
-    UNION ALL SELECT 'order_payments', event_date FROM sent_payments
-    UNION ALL SELECT 'order_reviews', event_date FROM sent_reviews
+    SELECT 'orders' AS feed, event_date FROM dated_orders
+    UNION ALL SELECT 'order_items', event_date FROM dated_items
+    UNION ALL SELECT 'order_payments', event_date FROM dated_payments
+    UNION ALL SELECT 'order_reviews', event_date FROM dated_reviews
 ),
 batched AS (
     SELECT feed, min(event_date) OVER () AS day_zero, ((event_date - day_zero) // 7)::INT AS batch_id FROM dated

@@ -17,6 +17,8 @@ _PAYLOAD_SCHEMA = """
             meta struct<id string, severity string>>,
         result struct<observed_value string, element_count bigint, unexpected_count bigint, exception_info string>>>"""
 
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 
 def with_parsed_payload(runs: DataFrame) -> DataFrame:
     """Add `parsed`: the run's payload as a struct, or null if it is not valid JSON.
@@ -28,7 +30,7 @@ def with_parsed_payload(runs: DataFrame) -> DataFrame:
     schema = f"payloads array<struct<{_PAYLOAD_SCHEMA}>>, whole boolean"
     is_valid = F.col("_opened.whole") & (F.size("_opened.payloads") == 1)
     return (
-        runs.withColumn("_opened", F.from_json(envelope, schema, {"allowSingleQuotes": "false"}))
+        runs.withColumn("_opened", F.from_json(envelope, schema, _STRICT_JSON))
         .withColumn("parsed", F.when(is_valid, F.get("_opened.payloads", 0)))
         .drop("_opened")
     )

@@ -19,7 +19,7 @@ _CATEGORICAL_COLUMNS = {ORDERS: "order_status", PAYMENTS: "payment_type", REVIEW
 def distribution_drift(tables: Tables) -> DataFrame:
     """How far each month's mix of statuses, payment types and scores is from that of the last month with rows.
 
-    The total variation distance is one less the share that two mixes have in common, so values that have vanished
+    The total variation distance equals the sum of the shares that values have gained, so values that have vanished
     need no row. Each window holds one row per month, even if a column turns out to have very many values.
     """
     values = union_all(
@@ -43,8 +43,8 @@ def distribution_drift(tables: Tables) -> DataFrame:
     )
 
     copies_before = F.when(F.col("last_seen") == F.col("last_month"), F.col("last_copies")).otherwise(0)
-    common_share = F.sum(F.least(F.col("copies") / F.col("row_count"), copies_before / F.col("last_rows")))
-    distance = F.when(F.count("last_month") > 0, F.greatest(1 - common_share, F.lit(0.0)))
+    gain = F.col("copies") / F.col("row_count") - copies_before / F.col("last_rows")
+    distance = F.when(F.count("last_month") > 0, F.least(total(gain, where=gain > 0), F.lit(1.0)))
     return (
         lookup(traced, months, "column_name", "load_month")
         .groupBy("column_name", "load_month", "row_count")

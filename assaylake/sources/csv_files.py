@@ -30,6 +30,8 @@ _WRITE_OPTIONS = _DIALECT | {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 # older than the newest.
 _STREAM_OPTIONS = {"recursiveFileLookup": True, "maxFileAge": "3650d"}
 
+_NOT_A_CHARACTER = "\uffff"
+
 
 def csv_writer(rows: DataFrame) -> DataFrameWriter:
     return rows.write.format("csv").options(**_WRITE_OPTIONS)
@@ -47,11 +49,15 @@ def header_schema(spark: SparkSession, path: str, source: Source) -> str | None:
     return ddl({name: source.raw_types.get(name, "string") for name in names})
 
 
-def read_csv(spark: SparkSession, path: str, source: Source) -> DataFrame:
-    """A file or folder of a source's CSV files, with the columns that their header names."""
+def read_csv(spark: SparkSession, path: str, source: Source, keep_empty_text: bool = False) -> DataFrame:
+    """A file or folder of a source's CSV files, with the columns that their header names.
+
+    Empty cells are null. With `keep_empty_text`, a pair of quotes stays empty text, so it can be written out as it was.
+    """
     list_files_in_one_wave(spark)
     schema = header_schema(spark, path, source) or source.raw_schema
-    return spark.read.schema(schema).options(**_READ_OPTIONS).csv(path)
+    reader = spark.read.schema(schema).options(**_READ_OPTIONS)
+    return reader.csv(path, nullValue=_NOT_A_CHARACTER if keep_empty_text else None)
 
 
 def stream_csv(spark: SparkSession, folder: str, schema: str, **options: str | int) -> DataFrame:

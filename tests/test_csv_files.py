@@ -49,11 +49,16 @@ def is_readable(cell: str, kind: str) -> bool:
     return True
 
 
-def test_text_survives_a_trip_through_csv_files(spark, tmp_path):
-    rows = [sent(product_category_name=text, product_category_name_english="next") for text in ODD_TEXT]
+@pytest.mark.parametrize("empty_text", [None, ""])
+def test_text_survives_a_trip_through_csv_files(spark, tmp_path, empty_text):
+    texts = [*ODD_TEXT, "\0", "nul\0inside", "\u2028"]
+    rows = [sent(product_category_name=text, product_category_name_english="next") for text in texts]
     csv_writer(raw(CATEGORIES, rows)).save(str(tmp_path / "export"))
-    read_back = read_csv(spark, str(tmp_path / "export"), CATEGORIES)
-    assert_same_rows(read_back, [(text or None, "next", at("2024-01-01"), "a.csv") for text in ODD_TEXT])
+
+    read_back = read_csv(spark, str(tmp_path / "export"), CATEGORIES, keep_empty_text=empty_text == "")
+
+    expected = [(empty_text if text == "" else text, "next", at("2024-01-01"), "a.csv") for text in texts]
+    assert_same_rows(read_back, expected)
 
 
 def test_an_export_without_a_source_column_is_refused(spark, tmp_path):
