@@ -14,9 +14,10 @@ from assaylake.loading.inspection import audit_silver
 from assaylake.loading.rebuild import rebuild_silver
 from assaylake.loading.replay import replay
 from assaylake.marts.catalog import CORE_MARTS, MARTS
+from assaylake.models.catalog import PREDICTIONS, refresh_scores
 from assaylake.plans.dimensions import run_dimensions
 from assaylake.plans.end_to_end import run_end_to_end
-from assaylake.plans.events import follow_events, run_events
+from assaylake.plans.events import SchemaPolicy, follow_events, run_events
 from assaylake.plans.gates import run_gates
 from assaylake.plans.gold import run_gold_unless_blocked
 from assaylake.plans.report import RunReport
@@ -62,8 +63,8 @@ def _events(options: argparse.Namespace) -> bool:
     """Load new landing files into bronze and silver, and gate the facts."""
     lake = _lake(options)
     if options.every is None:
-        return _announce(run_events(lake, options.feeds, options.evolving))
-    follow_events(lake, options.every, options.feeds, options.evolving)
+        return _announce(run_events(lake, options.feeds, options.schema))
+    follow_events(lake, options.every, options.feeds, options.schema)
     lake.spark.streams.awaitAnyTermination()
     return True
 
@@ -110,6 +111,12 @@ def _report(options: argparse.Namespace) -> bool:
     return True
 
 
+def _predict(options: argparse.Namespace) -> bool:
+    """Score silver rows with a kept model, and store the scores in the dq layer."""
+    refresh_scores(_lake(options), PREDICTIONS[options.name], options.refit).show(truncate=False)
+    return True
+
+
 def _register(options: argparse.Namespace) -> bool:
     """Make the written tables available to SQL."""
     _lake(options).register_tables()
@@ -167,7 +174,7 @@ def _parser() -> argparse.ArgumentParser:
     events = add("events", _events)
     events.add_argument("--feeds", nargs="+", choices=feeds)
     events.add_argument("--every", help="keep running at this pace, such as '5 minutes'")
-    events.add_argument("--evolving", action="store_true", help="follow headers that gain, lose and reorder columns")
+    events.add_argument("--schema", type=SchemaPolicy, choices=list(SchemaPolicy), default=SchemaPolicy.FIXED)
 
     stream = add("stream", _stream)
     stream.add_argument("name", choices=STREAMS)
@@ -185,6 +192,10 @@ def _parser() -> argparse.ArgumentParser:
     gate.add_argument("layer", choices=LAYERS)
     gate.add_argument("tables", nargs="*", help="by default, every table of the layer that has a contract")
 
+    predict = add("predict", _predict)
+    predict.add_argument("name", choices=PREDICTIONS)
+    predict.add_argument("--refit", action="store_true", help="first fit a new model on all rows with a known outcome")
+
     add("rebuild", _rebuild).add_argument("feed", choices=feeds)
     add("audit", _audit).add_argument("feed", choices=feeds)
     add("report", _report).add_argument("name", choices=REPORTS)

@@ -14,6 +14,7 @@ from assaylake.functions.columns import null, ratio
 from assaylake.session import materialize
 from assaylake.sources.feeds import PRODUCTS
 from assaylake.sources.table import Table
+from assaylake.tables import Tables
 
 MEASURES = PRODUCTS.columns[2:]
 
@@ -27,6 +28,10 @@ _PRIOR_VARIANCE = 0.1
 _WORST_MISFIT = 25
 
 
+def measured_products(tables: Tables) -> DataFrame:
+    return tables.silver(PRODUCTS, "product_id", "product_category_name", *MEASURES)
+
+
 @dataclass(frozen=True)
 class CategoryModel:
     """Naive Bayes on the logarithms of the measures, with a mean per category and one spread for all of them.

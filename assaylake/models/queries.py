@@ -4,16 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assaylake.functions.columns import null
 from assaylake.lakehouse import Lakehouse
-from assaylake.models.categories import MEASURES, CategoryModel
-from assaylake.models.complaints import ComplaintModel, commented_reviews
-from assaylake.models.delivery import DeliveryTimeModel, LateDeliveryModel, purchase_features
+from assaylake.models.catalog import DELIVERY_DAYS, LATE_DELIVERY, LOW_REVIEW, PRODUCT_CATEGORY, Prediction
 from assaylake.session import materialize
-from assaylake.sources.feeds import PRODUCTS
 from assaylake.tables import Archive
 
 TRAIN_BEFORE = dt.date(2024, 7, 1)
@@ -21,54 +18,37 @@ TRAIN_BEFORE = dt.date(2024, 7, 1)
 # Products whose id ends in one of these are held out of training, to measure how often proposals are right.
 HELD_OUT_ENDINGS = ("0", "1", "2")
 
-Model = DeliveryTimeModel | LateDeliveryModel | ComplaintModel | CategoryModel
-
 
 def predict_delivery_days(spark: SparkSession, data_dir: str, train_before: dt.date = TRAIN_BEFORE) -> DataFrame:
     """The days to delivery that were to be expected at purchase, for each order bought after the training period."""
-    orders = materialize(purchase_features(Archive(spark, data_dir)))
-    older, newer = _split_by_date(orders, "bought", train_before)
-    training = older.where("actual_days IS NOT NULL")
-    scored = _fit_and_score(Lakehouse.scratch(spark), DeliveryTimeModel, training, newer, "predicted_days")
-    return scored.select("order_id", "actual_days", "predicted_days")
+    is_older = F.to_date("bought") < train_before
+    return _held_out_scores(Archive(spark, data_dir), Lakehouse.scratch(spark), DELIVERY_DAYS, is_older)
 
 
 def predict_late_delivery(spark: SparkSession, data_dir: str, train_before: dt.date = TRAIN_BEFORE) -> DataFrame:
     """The risk, at purchase, of missing the estimated date, for each order bought after the training period."""
-    orders = materialize(purchase_features(Archive(spark, data_dir)))
-    older, newer = _split_by_date(orders, "bought", train_before)
-    training = older.where("is_late IS NOT NULL")
-    scored = _fit_and_score(Lakehouse.scratch(spark), LateDeliveryModel, training, newer, "late_risk")
-    return scored.select("order_id", "is_late", "late_risk")
+    is_older = F.to_date("bought") < train_before
+    return _held_out_scores(Archive(spark, data_dir), Lakehouse.scratch(spark), LATE_DELIVERY, is_older)
 
 
 def predict_low_review(spark: SparkSession, data_dir: str, train_before: dt.date = TRAIN_BEFORE) -> DataFrame:
     """How much each review written after the training period reads like a complaint."""
-    reviews = materialize(commented_reviews(Archive(spark, data_dir)))
-    older, newer = _split_by_date(reviews, "review_creation_date", train_before)
-    scored = _fit_and_score(Lakehouse.scratch(spark), ComplaintModel, older, newer, "low_risk")
-    return scored.select("review_id", "is_low", "low_risk")
+    is_older = F.to_date("review_creation_date") < train_before
+    return _held_out_scores(Archive(spark, data_dir), Lakehouse.scratch(spark), LOW_REVIEW, is_older)
 
 
 def predict_product_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """A proposed category for each product that has none or is held out, stored apart from the dimension."""
     lake = Lakehouse.scratch(spark)
-    products = materialize(Archive(spark, data_dir).silver(PRODUCTS, "product_id", "product_category_name", *MEASURES))
     trains = F.isnotnull("product_category_name") & ~F.substring("product_id", -1, 1).isin(*HELD_OUT_ENDINGS)
-    training, others = products.where(trains), products.where(~trains)
-    scored = _fit_and_score(lake, CategoryModel, training, others, "predicted_category", "string")
-    actual = F.col("product_category_name").alias("actual_category")
-    return lake.table("dq", "category_proposals").swap(scored.select("product_id", actual, "predicted_category"))
-
-
-def _split_by_date(rows: DataFrame, time: str, date: dt.date) -> tuple[DataFrame, DataFrame]:
-    return rows.where(F.to_date(time) < date), rows.where(F.to_date(time) >= date)
+    scored = _held_out_scores(Archive(spark, data_dir), lake, PRODUCT_CATEGORY, trains)
+    proposals = scored.withColumnRenamed("product_category_name", "actual_category")
+    return lake.table("dq", "category_proposals").swap(proposals)
 
 
-def _fit_and_score(
-    lake: Lakehouse, kind: type[Model], training: DataFrame, rows: DataFrame, output: str, output_type: str = "double"
-) -> DataFrame:
-    """Fit a model, keep it under the name of its `output` column, and score `rows`; with null if none can train."""
-    if training.isEmpty():
-        return rows.withColumn(output, null(output_type))
-    return kind.fit(training, lake.model_folder(output)).score(rows)
+def _held_out_scores(archive: Archive, lake: Lakehouse, prediction: Prediction, trains: Column) -> DataFrame:
+    """Fit on the rows that meet the condition `trains` and score the others; with null if no row can train."""
+    rows = materialize(prediction.rows(archive))
+    model, others = prediction.fit(lake, rows.where(trains)), rows.where(~trains)
+    scored = model.score(others) if model else others.withColumn(prediction.score, null(prediction.score_type))
+    return scored.select(prediction.key, prediction.outcome, prediction.score)

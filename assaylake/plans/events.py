@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from enum import StrEnum
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -19,40 +20,47 @@ from assaylake.sources.feeds import EVENT_FEEDS, Source, choose
 from assaylake.streaming.ingest import stream_evolving_bronze, stream_to_bronze, stream_to_silver
 
 
-def run_events(lake: Lakehouse, feeds: Iterable[str] | None = None, evolving: bool = False) -> RunReport:
-    """Load what is new since the last run, gate each silver table, and return when all feeds have caught up.
+class SchemaPolicy(StrEnum):
+    """How bronze treats a feed's headers. A feed cannot change between `FIXED` and the others after its first run."""
 
-    `evolving` is for feeds whose headers change; it must stay the same from a feed's first run on.
-    """
-    chains = {feed.asset: partial(_catch_up, lake, feed, evolving) for feed in choose(feeds, EVENT_FEEDS)}
+    FIXED = "fixed"  # A file with another header stops the feed. This is the fastest.
+    EVOLVING = "evolving"  # Cells are placed by name, and new columns widen bronze.
+    GUARDED = "guarded"  # The same, but a file that breaks a column's inferred type is reported and not loaded.
+
+
+def run_events(
+    lake: Lakehouse, feeds: Iterable[str] | None = None, schema: SchemaPolicy = SchemaPolicy.FIXED
+) -> RunReport:
+    """Load what is new since the last run, gate each silver table, and return when all feeds have caught up."""
+    chains = {feed.asset: partial(_catch_up, lake, feed, schema) for feed in choose(feeds, EVENT_FEEDS)}
     return run_chains(lake.spark, chains)
 
 
 def follow_events(
-    lake: Lakehouse, interval: str, feeds: Iterable[str] | None = None, evolving: bool = False
+    lake: Lakehouse, interval: str, feeds: Iterable[str] | None = None, schema: SchemaPolicy = SchemaPolicy.FIXED
 ) -> list[StreamingQuery]:
     """The same job without an end, on the same checkpoints: its streams load every `interval` and gate each batch."""
-    return [query for feed in choose(feeds, EVENT_FEEDS) for query in _keep_loading(lake, feed, interval, evolving)]
+    return [query for feed in choose(feeds, EVENT_FEEDS) for query in _keep_loading(lake, feed, interval, schema)]
 
 
-def _catch_up(lake: Lakehouse, feed: Source, evolving: bool) -> GateResult:
-    _load_bronze(lake, feed, None, evolving)
+def _catch_up(lake: Lakehouse, feed: Source, schema: SchemaPolicy) -> GateResult:
+    _load_bronze(lake, feed, None, schema)
     stream_to_silver(lake, feed)
     return gate_silver(lake, feed)
 
 
-def _keep_loading(lake: Lakehouse, feed: Source, interval: str, evolving: bool) -> list[StreamingQuery]:
+def _keep_loading(lake: Lakehouse, feed: Source, interval: str, schema: SchemaPolicy) -> list[StreamingQuery]:
     loader = SilverLoader(lake, feed)
 
     def load_and_gate(raw: DataFrame, batch_id: int) -> None:
         loader(raw, batch_id)
         gate_silver(lake, feed)
 
-    return [_load_bronze(lake, feed, interval, evolving), stream_to_silver(lake, feed, interval, load_and_gate)]
+    return [_load_bronze(lake, feed, interval, schema), stream_to_silver(lake, feed, interval, load_and_gate)]
 
 
-def _load_bronze(lake: Lakehouse, feed: Source, interval: str | None, evolving: bool) -> StreamingQuery:
-    if not evolving:
+def _load_bronze(lake: Lakehouse, feed: Source, interval: str | None, schema: SchemaPolicy) -> StreamingQuery:
+    if schema == SchemaPolicy.FIXED:
         return stream_to_bronze(lake, feed, interval)
-    csv_files = stream_whole_files(lake.spark, lake.landing_folder(feed))
-    return stream_evolving_bronze(EvolvingBronze(lake, feed.name, feed.columns), csv_files, interval)
+    bronze = EvolvingBronze(lake, feed.name, feed.columns, guard_types=schema == SchemaPolicy.GUARDED)
+    return stream_evolving_bronze(bronze, stream_whole_files(lake.spark, lake.landing_folder(feed)), interval)

@@ -34,6 +34,8 @@ def run_gate(rows: DataFrame, contract: Contract, results: Table) -> GateResult:
     for severity, level in ((WARNING, logging.WARNING), (CRITICAL, logging.ERROR)):
         for failure in result.failures(severity):
             logger.log(level, "%s failed the %s check %s", contract.asset, severity, failure)
+    if result.blocks:
+        logger.error("%s is blocked", contract.asset)
     return result
 
 

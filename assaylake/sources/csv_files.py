@@ -30,6 +30,7 @@ _WRITE_OPTIONS = _DIALECT | {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 # older than the newest.
 _STREAM_OPTIONS = {"recursiveFileLookup": True, "maxFileAge": "3650d"}
 
+_BYTE_ORDER_MARK = "\ufeff"
 _NOT_A_CHARACTER = "\uffff"
 
 
@@ -43,7 +44,7 @@ def header_schema(spark: SparkSession, path: str, source: Source) -> str | None:
     if sample is None:
         return None
     with closing(files.text_lines(spark, sample)) as lines:
-        names = next(filter(None, csv.reader(line.removeprefix("\ufeff") for line in lines)), [])
+        names = next(filter(None, csv.reader(line.removeprefix(_BYTE_ORDER_MARK) for line in lines)), [])
     if missing := [name for name in source.columns if name not in names]:
         raise ValueError(f"{sample} lacks the columns {missing} of {source.name}")
     return ddl({name: source.raw_types.get(name, "string") for name in names})
@@ -71,7 +72,7 @@ def stream_whole_files(spark: SparkSession, folder: str, **options: str | int) -
     return texts.select(
         "_metadata.file_path",
         as_utc_time("_metadata.file_modification_time").alias("landed_at"),
-        F.col("value").alias("csv_text"),
+        F.ltrim("value", F.lit(_BYTE_ORDER_MARK)).alias("csv_text"),
     )
 
 

@@ -11,9 +11,10 @@ from assaylake.cli import main
 from assaylake.lakehouse import Lakehouse
 from assaylake.loading.history import history_table
 from assaylake.marts.catalog import CORE_MARTS, MARTS
+from assaylake.models.catalog import DELIVERY_DAYS, refresh_scores
 from assaylake.plans.dimensions import run_dimensions
 from assaylake.plans.end_to_end import run_end_to_end
-from assaylake.plans.events import follow_events, run_events
+from assaylake.plans.events import SchemaPolicy, follow_events, run_events
 from assaylake.plans.gold import run_gold, run_gold_unless_blocked
 from assaylake.plans.report import JobFailed
 from assaylake.reports.catalog import REPORTS, refresh_report
@@ -100,6 +101,13 @@ def test_every_stream_can_follow_the_bronze_tables_of_the_event_job(shop):
     assert tuples(enriched_items(shop).read(), "category", "seller_state") == [("toys", "SP")]
 
 
+def test_a_model_must_be_fitted_once_before_it_scores_stored_rows(shop):
+    with pytest.raises(FileNotFoundError, match="no model"):
+        main(["predict", "delivery_days", "--root", shop.root])
+    assert main(["predict", "delivery_days", "--refit", "--root", shop.root]) == 0
+    assert tuples(refresh_scores(shop, DELIVERY_DAYS)) == [("o1", 3, pytest.approx(3))]
+
+
 def test_the_exit_code_tells_a_scheduler_whether_to_go_on(shop, capsys):
     place = ["--root", shop.root, "--prefix", shop.prefix]
     assert main(["gate", "silver", "fact_orders", "dim_category", *place]) == 0
@@ -147,13 +155,17 @@ def test_the_dimension_job_goes_on_after_the_last_snapshot_that_it_finished(lake
     assert values(history_table(lake, CATEGORIES).read(), "product_category_name_english") == ["art", "book", "books"]
 
 
-def test_a_feed_with_changing_headers_reaches_silver(lake):
+@pytest.mark.parametrize(("policy", "rejects"), [(SchemaPolicy.EVOLVING, 1), (SchemaPolicy.GUARDED, 0)])
+def test_a_feed_with_changing_headers_reaches_silver(lake, policy, rejects):
     folder = lake.landing_folder(PAYMENTS)
     write_file(f"{folder}/a.csv", header(PAYMENTS), "o1,1,boleto,1,9")
-    run_events(lake, [PAYMENTS.name], evolving=True).raise_if_failed()
-    write_file(f"{folder}/b.csv", "currency,payment_value,payment_sequential,order_id", "BRL,8,1,o1", "BRL,7,1,o2")
-    run_events(lake, [PAYMENTS.name], evolving=True).raise_if_failed()
+    run_events(lake, [PAYMENTS.name], policy).raise_if_failed()
+    write_file(f"{folder}/b.csv", "\ufefforder_id,currency,payment_value,payment_sequential", "o1,BRL,8,1", "o2,,7,1")
+    write_file(f"{folder}/c.csv", header(PAYMENTS), "o3,1,boleto,1,six")
+    run_events(lake, [PAYMENTS.name], policy).raise_if_failed()
+
     assert tuples(lake.silver(PAYMENTS), "order_id", "payment_value") == [("o1", 8), ("o2", 7)]
+    assert lake.quarantine_table(PAYMENTS).read().count() == rejects
 
 
 def test_the_event_job_can_keep_running_and_later_resume_as_a_scheduled_one(lake):

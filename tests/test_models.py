@@ -11,11 +11,15 @@ from pyspark.sql import functions as F
 
 from assaylake.definitions import expand
 from assaylake.models import queries
+from assaylake.models.catalog import PREDICTIONS
 from assaylake.models.categories import MEASURES, CategoryModel
 from assaylake.models.complaints import ComplaintModel
 from assaylake.models.delivery import LateDeliveryModel
-from tests.support.archives import sql_views
+from assaylake.session import materialize
+from assaylake.tables import Archive
+from tests.support.archives import sql_views, write_archive
 from tests.support.frames import frame, tuples, values
+from tests.support.rows import order, review, sent
 
 REVIEWS = "review_comment_title string, review_comment_message string, is_low boolean"
 PRODUCTS = ", ".join(["product_category_name string", *(f"{name} int" for name in MEASURES)])
@@ -101,3 +105,16 @@ def test_a_kept_category_model_is_not_swayed_by_one_absurd_measure(spark, tmp_pa
     damaged = training.withColumns({MEASURES[0]: F.lit(2**31 - 1), MEASURES[1]: F.lit(-1)})
     for per_pass in (2, 3):
         assert values(model.score(damaged, per_pass), "predicted_category = product_category_name") == [True] * 6
+
+
+@pytest.mark.parametrize("prediction", PREDICTIONS.values(), ids=PREDICTIONS)
+def test_a_single_bare_row_is_enough_to_train_on(spark, lake, tmp_path, prediction):
+    archive = write_archive(
+        tmp_path,
+        raw_orders=[order(order_delivered_customer_date="2024-01-01", order_estimated_delivery_date="2023-12-01")],
+        raw_order_reviews=[review(review_comment_message="")],
+        raw_products=[sent(product_id="p9", product_category_name="brinquedos")],
+    )
+    rows = materialize(prediction.rows(Archive(spark, archive)))
+    (score,) = values(prediction.fit(lake, rows).score(rows), prediction.score)
+    assert score == "brinquedos" or 0 <= score <= 1
