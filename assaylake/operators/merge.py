@@ -66,6 +66,7 @@ def upsert(
     if not keys_are_unique:
         _refuse_repeated_keys(batch, keys)
     batch = batch.withColumn(PERIOD, F.coalesce(period, F.lit(_UNDATED)))
+    table.finish_interrupted_write()
     if not table.exists():
         _write(table, batch.select(*map(quoted, table.columns)) if table.schema else batch)
         return

@@ -31,6 +31,13 @@ def subfolders(spark: SparkSession, path: str) -> list[str]:
     return sorted(name for name, status in _entries(*_locate(spark, path)) if status.isDirectory())
 
 
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern, hidden ones too, newest first."""
+    file_system, location = _locate(spark, pattern)
+    found = sorted(file_system.globStatus(location) or (), key=lambda status: -status.getModificationTime())
+    return [status.getPath().toString() for status in found]
+
+
 def any_file(spark: SparkSession, path: str) -> str | None:
     """Some non-empty data file under `path`, at any depth. The search ends at the first, so it stays cheap."""
     return next((status.getPath().toString() for status in _data_files(*_locate(spark, path))), None)

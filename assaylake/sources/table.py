@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import posixpath
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -75,6 +76,13 @@ class Table:
         """
         rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(self.path)
 
+    def finish_interrupted_write(self) -> None:
+        """Move in the new partitions of a `replace_partitions` that died after Spark had removed the old ones."""
+        for staged in files.matching(self.spark, f"{self.path}/.spark-staging-*/*=*"):
+            partition = f"{self.path}/{posixpath.basename(staged)}"
+            if not files.exists(self.spark, partition):
+                files.move(self.spark, staged, partition)
+
     def swap(self, rows: DataFrame) -> DataFrame:
         """Replace rows and schema with the guarantees of `replace_partitions`, and return what is now stored."""
         edition = self.partition(_EDITION, _CURRENT)

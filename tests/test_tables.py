@@ -67,6 +67,17 @@ def test_an_empty_batch_neither_creates_nor_changes_a_table(table, merge):
     assert values(table.read(), "units") == [10]
 
 
+def test_a_retry_loses_nothing_if_its_first_attempt_died_while_swapping_a_partition_in(table, merge):
+    """The folders are left as Spark leaves them: February is gone from the table, and its successor is still staged."""
+    merge(("a", 1, 10, JANUARY))
+    successor = frame([("a", 2, 20, FEBRUARY), ("a", 3, 31, FEBRUARY)], STOCK)
+    successor.write.parquet(f"{table.path}/.spark-staging-1/{PERIOD}={FEBRUARY}")
+
+    merge(("a", 3, 31, FEBRUARY))
+
+    assert values(table.read(), "units") == [10, 20, 31]
+
+
 def test_repeated_keys_are_refused(table):
     with pytest.raises(RepeatedKeyError, match="'sku': 1"):
         upsert(table, frame([("a", 1, 1, JANUARY), ("a", 1, 2, JANUARY)], STOCK), ["shop", "sku"], F.col("day"))
