@@ -80,7 +80,7 @@ def distinct_estimates(sketches: DataFrame) -> DataFrame:
 
 
 def hot_keys(tables: Tables, share: float = 0.01) -> DataFrame:
-    """The values that dominate the join columns, from one pass with a fixed number of counters.
+    """The values that dominate the join columns, from one pass over each with a fixed number of counters.
 
     Every value with at least `share` of a column's non-null rows is listed, and none with less than half of that.
     Counts are off by far less than a quarter of `share`, so the line is drawn at three quarters.

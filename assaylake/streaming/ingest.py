@@ -15,16 +15,20 @@ from assaylake.sources.csv_files import header_schema, stream_csv
 from assaylake.sources.feeds import Source
 from assaylake.streaming.runner import BatchHandler, run_stream
 
+# A backlog is worked off in batches of at most this size, so that a failure does not send it back to its start.
+BATCH_BYTES = 2**40
+
 
 def stream_to_bronze(
-    lake: Lakehouse, feed: Source, interval: str | None = None, **options: str | int
+    lake: Lakehouse, feed: Source, interval: str | None = None, batch_bytes: int = BATCH_BYTES
 ) -> StreamingQuery:
     """Append each new landing file of a feed to its bronze table, exactly once and unchanged.
 
     The feed's layout is taken from its first file and kept. A file with another header stops the stream; feeds whose
-    headers change belong with `stream_evolving_bronze`. Options, such as `maxBytesPerTrigger`, go to the file source.
+    headers change belong with `stream_evolving_bronze`.
     """
-    rows = stream_csv(lake.spark, lake.landing_folder(feed), _landing_schema(lake, feed), **options)
+    schema = _landing_schema(lake, feed)
+    rows = stream_csv(lake.spark, lake.landing_folder(feed), schema, maxBytesPerTrigger=batch_bytes)
     return run_stream(stamped(rows), lake.bronze_table(feed), lake.checkpoint("bronze", feed.name), interval)
 
 
@@ -34,10 +38,14 @@ def stream_evolving_bronze(bronze: EvolvingBronze, csv_files: DataFrame, interva
 
 
 def stream_to_silver(
-    lake: Lakehouse, feed: Source, interval: str | None = None, load: BatchHandler | None = None, **options: str | int
+    lake: Lakehouse,
+    feed: Source,
+    interval: str | None = None,
+    load: BatchHandler | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> StreamingQuery:
     """Carry new bronze rows into quarantine and silver. `load` can wrap the step that handles each batch."""
-    rows = lake.bronze_table(feed).read_stream(**options)
+    rows = lake.bronze_table(feed).read_stream(maxBytesPerTrigger=batch_bytes)
     return run_stream(rows, load or SilverLoader(lake, feed), lake.checkpoint("silver", feed.silver_table), interval)
 
 

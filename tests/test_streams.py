@@ -14,7 +14,7 @@ from assaylake.sources.feeds import ITEMS, ORDERS, PAYMENTS, REVIEWS, Source
 from assaylake.sources.table import BATCH_ID
 from assaylake.streaming.daily_orders import live_daily_orders, update_daily_orders
 from assaylake.streaming.drill import BEFORE_COMMIT, BEFORE_MERGE, RecoveryDrill
-from assaylake.streaming.ingest import stream_to_silver
+from assaylake.streaming.ingest import stream_to_bronze, stream_to_silver
 from assaylake.streaming.queries import stream_order_transitions
 from assaylake.streaming.redeliveries import distinct_records, drop_redeliveries
 from assaylake.streaming.reviewed_deliveries import pair_reviews_with_deliveries, reviewed_deliveries
@@ -23,7 +23,7 @@ from assaylake.streaming.unpaid_orders import unpaid_orders, watch_unpaid_orders
 from assaylake.tables import Archive
 from tests.support.archives import sql_views
 from tests.support.frames import assert_same_rows, tuples, values
-from tests.support.rows import item, order, payment, raw, review
+from tests.support.rows import header, item, order, payment, raw, review, write_file
 
 
 def arrive(lake: Lakehouse, feed: Source, *rows: dict) -> None:
@@ -36,6 +36,16 @@ def test_deliveries_cover_all_rows_and_never_split_a_load():
     assert [values(part, "day(ingestion_ts)") for part in parts] == [[1], [2] * 16, [3] * 81]
 
 
+def test_a_backlog_is_worked_off_in_batches_of_bounded_size(lake):
+    for number in range(2):
+        write_file(f"{lake.landing_folder(PAYMENTS)}/{number}.csv", header(PAYMENTS), f"o{number},1,boleto,1,9")
+
+    hops = [hop(lake, PAYMENTS, batch_bytes=1) for hop in (stream_to_bronze, stream_to_silver)]
+
+    assert [stream.lastProgress.batchId for stream in hops] == [1, 1]
+    assert values(lake.silver(PAYMENTS), "order_id") == ["o0", "o1"]
+
+
 def test_the_evidence_is_stored_even_if_the_merge_fails(lake, monkeypatch):
     def fail(*_: object) -> None:
         raise OSError("the disk is full")
