@@ -168,13 +168,19 @@ def _parser() -> argparse.ArgumentParser:
 
     replaying = add("replay", _replay)
     replaying.add_argument("--feeds", nargs="+", choices=feeds)
-    replaying.add_argument("--window-days", type=int, default=7)
+    replaying.add_argument("--window-days", type=int, default=7, help="the days of event time that a batch covers")
     replaying.add_argument("--force", action="store_true", help="overwrite batches that have already landed")
 
     events = add("events", _events)
     events.add_argument("--feeds", nargs="+", choices=feeds)
     events.add_argument("--every", help="keep running at this pace, such as '5 minutes'")
-    events.add_argument("--schema", type=SchemaPolicy, choices=list(SchemaPolicy), default=SchemaPolicy.FIXED)
+    events.add_argument(
+        "--schema",
+        type=SchemaPolicy,
+        choices=list(SchemaPolicy),
+        default=SchemaPolicy.FIXED,
+        help="stop at a changed header, follow it, or follow it but keep out files that break a column's type",
+    )
 
     stream = add("stream", _stream)
     stream.add_argument("name", choices=STREAMS)

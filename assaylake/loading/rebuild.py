@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from assaylake.contracts import Contract
 from assaylake.lakehouse import Lakehouse
 from assaylake.loading.silver import SilverLoader
-from assaylake.operators.conform import business_columns
-from assaylake.operators.quarantine import REASON, rejected_rows
+from assaylake.operators.conform import as_sent, business_columns
+from assaylake.operators.quarantine import REASON
 from assaylake.session import materialize
 from assaylake.sources.feeds import EVENT_FEEDS, Source
+from assaylake.sources.literals import empty_frame
 
 
 def rebuild_silver(lake: Lakehouse, feed: Source, contract: Contract | None = None) -> DataFrame:
@@ -26,10 +27,18 @@ def rebuild_silver(lake: Lakehouse, feed: Source, contract: Contract | None = No
     loader = SilverLoader(lake, feed, contract)
     key = list(loader.contract.key)
     row = F.struct(*business_columns(feed.columns, loader.contract), "ingestion_ts")
-    dropped = rejected_rows(lake.silver(feed), loader.contract.hard_rules)
+    dropped = loader.conform(_stored_as_sent(lake, feed)).rejected
     dropped = materialize(dropped.select(*key, F.col(REASON).alias("reason"), row.alias("old")))
 
     loader.replace(loader.conform(lake.raw(feed)))
 
     changes = dropped.join(lake.silver(feed).select(*key, row.alias("new")), key, "left")
     return changes.withColumn("outcome", F.when(F.isnull("new"), "removed").otherwise("reverted"))
+
+
+def _stored_as_sent(lake: Lakehouse, feed: Source) -> DataFrame:
+    """The raw rows behind stored silver, which has the columns and types of whichever contract it was built under."""
+    table = lake.table("silver", feed.silver_table)
+    stored = table.read() if table.exists() else empty_frame(lake.spark, feed.raw_schema)
+    originals = (as_sent(name) if as_sent(name) in stored.columns else name for name in feed.raw_types)
+    return stored.select(*originals).toDF(*feed.raw_types)

@@ -44,6 +44,7 @@ def update_daily_orders(lake: Lakehouse, raw: DataFrame, batch_id: int) -> None:
         .agg(F.count("*").alias("order_count"), F.max("ingestion_ts").alias("last_ingestion_ts"))
     )
     mart = live_daily_orders(lake)
+    mart.finish_interrupted_write()
     mart.swap(mart.read().where(~affected).unionByName(recounted))
 
 

@@ -7,7 +7,6 @@ from urllib.parse import urlparse
 
 import pytest
 from pyspark import SparkContext
-from pyspark.sql import functions as F
 from pyspark.sql.conf import RuntimeConfig
 
 from assaylake.marts.catalog import MARTS
@@ -42,12 +41,22 @@ def test_a_gate_payload_is_parsed_once(spark, awkward_archive):
     assert plan_of(check_drift(Archive(spark, awkward_archive).gate_runs()), "formatted").count("from_json(") == 1
 
 
-@pytest.mark.parametrize("keep", [materialize, stage])
-def test_intermediate_rows_are_computed_once_into_the_shared_folder(spark, keep):
-    kept = keep(spark.range(5).select(F.current_timestamp().cast("string")))
-    assert tuples(kept) == tuples(kept)
-    assert Path(urlparse(shared_folder(spark)).path).is_dir()
-    assert all(urlparse(shared_folder(spark)).path in path for path in kept.inputFiles())
+def test_materialized_rows_are_checkpointed_in_the_shared_folder(spark):
+    shared = Path(urlparse(shared_folder(spark)).path)
+    checkpoints = Path(urlparse(spark.sparkContext.getCheckpointDir()).path)
+    before = set(checkpoints.iterdir())
+
+    kept = materialize(spark.range(5))
+
+    assert checkpoints.is_relative_to(shared) and set(checkpoints.iterdir()) - before
+    assert "Range" not in plan_of(kept)
+
+
+def test_staged_rows_are_read_back_from_the_shared_folder(spark):
+    kept = stage(spark.range(2, numPartitions=1))
+    (path,) = kept.inputFiles()
+    assert urlparse(path).path.startswith(urlparse(shared_folder(spark)).path)
+    assert tuples(kept) == [(0,), (1,)]
 
 
 def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import pytest
+import yaml
 
-from assaylake.contracts import load_contract
+from assaylake.contracts import BUNDLED_CONTRACTS, load_contract
 from assaylake.definitions import sql_definition
+from assaylake.lakehouse import Lakehouse
 from assaylake.loading.history import history_table, load_history
 from assaylake.loading.inspection import audit_silver, silver_contents
 from assaylake.loading.progress import merge_progress, progress_table
@@ -19,7 +21,7 @@ from assaylake.sources.feeds import CUSTOMERS, ITEMS, ORDERS
 from assaylake.tables import Archive
 from tests.support.archives import AwkwardRows, sql_views
 from tests.support.frames import assert_same_rows, tuples, values
-from tests.support.rows import data_files, order, raw, sent
+from tests.support.rows import data_files, item, order, raw, sent, write_file
 
 
 def customers(loaded: str, **cities: str) -> list[dict]:
@@ -106,6 +108,20 @@ def test_a_rebuild_replaces_both_tables_and_later_batches_add_to_them(lake):
         rebuild_silver(lake, CUSTOMERS)
 
 
+def test_a_rebuild_follows_a_contract_that_retypes_and_derives_columns(spark, lake, tmp_path):
+    lake.bronze_table(ITEMS).append(raw(ITEMS, [item("cheap", price="1.005"), item("dear", price="900")]))
+    SilverLoader(lake, ITEMS)(lake.raw(ITEMS), 0)
+    document = yaml.safe_load((BUNDLED_CONTRACTS / "silver" / "fact_order_items.yml").read_text())
+    next(column for column in document["columns"] if column["name"] == "price")["type"] = "double"
+    document["columns"].append({"name": "taxed", "type": "double", "derive": "price * 2"})
+    document["hard_rules"].append({"reason": "too_dear", "condition": "taxed > 1000"})
+    write_file(tmp_path / "own" / "silver" / "fact_order_items.yml", yaml.safe_dump(document))
+    amended = Lakehouse(spark, lake.root, contracts=tmp_path / "own")
+
+    assert tuples(rebuild_silver(amended, ITEMS), "order_id", "reason") == [("dear", "too_dear")]
+    assert tuples(amended.silver(ITEMS), "order_id", "price", "taxed") == [("cheap", 1.005, 2.01)]
+
+
 def test_an_audit_finds_where_silver_differs_from_bronze(lake):
     SilverLoader(lake, ORDERS)(raw(ORDERS, [order("same"), order("stale"), order("surplus")]), 0)
     bronze = [order("same"), order("stale", "2024-01-02", order_status="shipped"), order("missing"), order(None)]
