@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
-from assaylake.llm.tasks import byte_lengths, joined_bytes, offsets_of, run_starts
+from assaylake.llm.tasks import byte_lengths, cut_bytes, joined_bytes, offsets_of, run_starts
 
 # The character by which SentencePiece shows a space.
 SPACE_MARK = "▁"
@@ -101,8 +101,7 @@ class Lattice:
         opens_word[1:-1] &= data[:-1] != ord(" ")
         opens_word[self.text_edges] = True
         word_edges = np.flatnonzero(opens_word)
-        buffers = [None, pa.py_buffer(word_edges), pa.py_buffer(data)]
-        words = pa.Array.from_buffers(pa.large_binary(), len(word_edges) - 1, buffers).dictionary_encode()
+        words = cut_bytes(data, word_edges).dictionary_encode()
 
         sizes = byte_lengths(words.dictionary)
         node_edges = offsets_of(sizes)

@@ -27,7 +27,7 @@ from xxhash import xxh3_64_intdigest
 
 from assaylake.llm.documents import doc_key, let, positions
 from assaylake.llm.suffix_array import permuted_lcp, suffix_array
-from assaylake.llm.tasks import offsets_of, rebatch, run_starts, ship_library
+from assaylake.llm.tasks import MIXER, offsets_of, rebatch, run_starts, ship_library
 from assaylake.operators.frames import lookup
 from assaylake.session import stage
 
@@ -35,8 +35,6 @@ _SEGMENT = ("anchor", "digest")
 _SEGMENT_FIELDS = np.dtype([("anchor", "u8"), ("digest", "u8"), ("start", "i4"), ("size", "i4"), ("weight", "i4")])
 _FINDINGS = "anchor long, digest long, spans array<struct<start: int, stop: int>>"
 _BYTES_AT_ONCE = 2**20
-# An odd multiplier that spreads bits well: 2**64 over the golden ratio.
-_MIXER = np.uint64(0x9E3779B97F4A7C15)
 # In a shard's text, 0 is the end, 1 separates segments, and bytes follow from 2.
 _SEPARATOR, _FIRST_BYTE = 1, 2
 
@@ -93,7 +91,7 @@ def _sliding(values: np.ndarray, width: int, combine: Callable[[np.ndarray, np.n
 
 
 def _mix(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    mixed = left * _MIXER
+    mixed = left * MIXER
     mixed ^= mixed >> np.uint64(32)
     mixed += right
     return mixed

@@ -14,6 +14,9 @@ import pyarrow.compute as pc
 from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 
+# An odd multiplier that spreads bits well: 2**64 over the golden ratio.
+MIXER = np.uint64(0x9E3779B97F4A7C15)
+
 _PACKAGE = Path(__file__).parents[1]
 _shipping = threading.Lock()
 
@@ -64,6 +67,12 @@ def joined_bytes(values: pa.Array) -> np.ndarray:
     return np.frombuffer(data, np.uint8)[first:last]
 
 
+def cut_bytes(data: np.ndarray, edges: np.ndarray) -> pa.Array:
+    """The bytes of `data` from each of `edges` to the next, without a copy."""
+    buffers = [None, pa.py_buffer(edges.astype(np.int64)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, buffers)
+
+
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """Split at ASCII white space: the distinct words, and for each occurrence its word's and its text's index."""
     lists = pc.ascii_split_whitespace(texts.fill_null(""))
