@@ -72,7 +72,7 @@ def _record(result: GateResult, results: Table) -> None:
         "tool": TOOL,
         "overall_success": result.success,
         **result.failure_counts(),
-        "payload": json.dumps(result.payload(), default=str),
+        "payload": json.dumps(result.payload(), default=str, allow_nan=False),
     }
     # Writers to one folder would share its staging area. A folder per asset lets all gates run at the same time.
     row = literal_rows(results.spark, [run], GATE_RUN_SCHEMA).drop("asset")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from typing import Any
 
@@ -96,5 +97,14 @@ class GateResult:
             raise GateBlocked(self)
 
     def payload(self) -> dict[str, Any]:
-        results = [result.payload() for result in self.checks]
+        results = _finite([result.payload() for result in self.checks])
         return {"success": self.success, "suite_name": self.contract.suite_name, "results": results}
+
+
+def _finite(value: Any) -> Any:
+    """The same with NaN and infinities as text, since JSON has no such numbers."""
+    if isinstance(value, dict):
+        return {name: _finite(item) for name, item in value.items()}
+    if isinstance(value, list | tuple):
+        return list(map(_finite, value))
+    return str(value) if isinstance(value, float) and not math.isfinite(value) else value

@@ -15,6 +15,7 @@ from assaylake.quality.checks import RowTest, check_kind
 from assaylake.quality.evaluate import evaluate, evaluate_segments, failing_rows
 from assaylake.quality.findings import schema_drift
 from assaylake.quality.gate import publish_if_passes, run_gate
+from assaylake.quality.log import logged_checks
 from assaylake.quality.results import GateBlocked
 from assaylake.quality.trends import failure_records
 from assaylake.sources.feeds import PAYMENTS
@@ -63,6 +64,13 @@ def test_every_kind_of_check_counts_and_judges_as_documented():
     assert result.row_count == len(ROWS)
 
 
+@pytest.mark.parametrize("figure", ["nan", "inf", "-inf"])
+def test_a_figure_that_is_not_finite_is_logged_as_valid_json(lake, figure):
+    checks = [check("mean", "mean", column="n", at_least=0, at_most=float("inf")), check("row_count", "size")]
+    run_gate(frame([(float(figure),)], "n double"), contract(*checks), lake.results_table())
+    assert tuples(logged_checks(lake.gate_runs()), "check_id", "observed_value") == [("mean", figure), ("size", "1")]
+
+
 def test_a_tolerance_is_met_exactly_at_its_boundary():
     rows = frame([(n,) for n in [*range(100), None]], "n int")
     checks = (check("between", f"from {low}", mostly=0.93, column="n", at_least=low) for low in (7, 8))
