@@ -20,13 +20,13 @@ def delivery_performance(tables: Tables) -> DataFrame:
     """
     return (
         tables.silver(ORDERS, "order_purchase_timestamp", "days_to_delivery")
+        .where(F.isnotnull("days_to_delivery"))
         .groupBy(purchase_period("week").cast("timestamp_ntz").alias("week_start"))
         .agg(
             F.avg("days_to_delivery").alias("avg_days_to_delivery"),
             F.percentile("days_to_delivery", 0.95).alias("p95_days_to_delivery"),
             F.count("days_to_delivery").alias("delivered_orders"),
         )
-        .where(F.col("delivered_orders") > 0)
     )
 
 

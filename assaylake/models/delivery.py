@@ -18,12 +18,21 @@ from assaylake.session import materialize
 from assaylake.sources.feeds import CUSTOMERS, GEOLOCATION, ITEMS, ORDERS, SELLERS
 from assaylake.tables import Tables
 
-# The numeric inputs, each with the value above which it is taken for a data error and clipped.
-_INPUT_LIMITS = {"promised_days": 60, "farthest_km": 5000, "handover_hours": 720, "item_count": 20}
 
-# Lost parcels take far longer than anything known at purchase could explain, and should not steer the fit.
-_LONGEST_USUAL_DAYS = 45
-_LONGEST_PREDICTED_DAYS = 365
+@dataclass(frozen=True)
+class Limits:
+    """The values at which a model clips. No row is dropped. Score with the limits that the model was fitted with.
+
+    An input above its limit is taken for a data error. Lost parcels take far longer than anything known at purchase
+    could explain, so days above `fitted_days` count as that many in the fit. No prediction exceeds `predicted_days`.
+    """
+
+    promised_days: int = 60
+    farthest_km: int = 5000
+    handover_hours: int = 720
+    item_count: int = 20
+    fitted_days: int = 45
+    predicted_days: int = 365
 
 
 def purchase_features(tables: Tables) -> DataFrame:
@@ -62,24 +71,25 @@ class DeliveryTimeModel:
     """A ridge regression of the logarithm of the days to delivery, which predicts a typical rather than a mean time."""
 
     log_days: LinearFormula
+    limits: Limits
 
     @classmethod
-    def fit(cls, orders: DataFrame, folder: str) -> DeliveryTimeModel:
+    def fit(cls, orders: DataFrame, folder: str, limits: Limits = Limits()) -> DeliveryTimeModel:
         """Fit on rows of `purchase_features` that have `actual_days`, and keep the model in `folder`."""
-        label = F.log1p(_clipped("actual_days", _LONGEST_USUAL_DAYS))
+        label = F.log1p(_clipped("actual_days", limits.fitted_days))
         learner = GeneralizedLinearRegression(family="gaussian", regParam=0.005)
-        log_days = LinearFormula.fit(learner, orders, _time_inputs(), label)
+        log_days = LinearFormula.fit(learner, orders, _time_inputs(limits), label)
         log_days.save(orders.sparkSession, folder)
-        return cls(log_days)
+        return cls(log_days, limits)
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> DeliveryTimeModel:
-        return cls(LinearFormula.load(spark, folder))
+    def load(cls, spark: SparkSession, folder: str, limits: Limits = Limits()) -> DeliveryTimeModel:
+        return cls(LinearFormula.load(spark, folder), limits)
 
     def score(self, orders: DataFrame) -> DataFrame:
         """Add `predicted_days`."""
-        days = F.expm1(self.log_days.apply(_time_inputs()))
-        return orders.withColumn("predicted_days", _clipped(days, _LONGEST_PREDICTED_DAYS))
+        days = F.expm1(self.log_days.apply(_time_inputs(self.limits)))
+        return orders.withColumn("predicted_days", _clipped(days, self.limits.predicted_days))
 
 
 @dataclass(frozen=True)
@@ -94,39 +104,40 @@ class LateDeliveryModel:
     log_odds: LinearFormula
 
     @classmethod
-    def fit(cls, orders: DataFrame, folder: str) -> LateDeliveryModel:
+    def fit(cls, orders: DataFrame, folder: str, limits: Limits = Limits()) -> LateDeliveryModel:
         """Fit on rows of `purchase_features` that have `is_late`, and keep the model in `folder`."""
-        time = DeliveryTimeModel.fit(orders, f"{folder}/time")
+        time = DeliveryTimeModel.fit(orders, f"{folder}/time", limits)
         # Orders are counted per level of tightness, so that the passes of the fit read a few hundred rows.
-        levels = materialize(time.score(orders).groupBy(F.round(_tightness(), 2).alias("level"), "is_late").count())
+        level = F.round(_tightness(limits), 2).alias("level")
+        levels = materialize(time.score(orders).groupBy(level, "is_late").count())
         learner = GeneralizedLinearRegression(family="binomial", weightCol="count", regParam=1e-4, tol=1e-2)
         log_odds = LinearFormula.fit(learner, levels, {"tightness": F.col("level")}, F.col("is_late"))
         log_odds.save(orders.sparkSession, f"{folder}/odds")
         return cls(time, log_odds)
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> LateDeliveryModel:
-        return cls(DeliveryTimeModel.load(spark, f"{folder}/time"), LinearFormula.load(spark, f"{folder}/odds"))
+    def load(cls, spark: SparkSession, folder: str, limits: Limits = Limits()) -> LateDeliveryModel:
+        return cls(DeliveryTimeModel.load(spark, f"{folder}/time", limits), LinearFormula.load(spark, f"{folder}/odds"))
 
     def score(self, orders: DataFrame) -> DataFrame:
         """Add `late_risk`, between 0 and 1."""
-        risk = 1 / (1 + F.exp(-self.log_odds.apply({"tightness": _tightness()})))
+        risk = 1 / (1 + F.exp(-self.log_odds.apply({"tightness": _tightness(self.time.limits)})))
         return self.time.score(orders).select(*orders.columns, risk.alias("late_risk"))
 
 
-def _time_inputs() -> dict[str, Column]:
+def _time_inputs(limits: Limits) -> dict[str, Column]:
     """A missing input counts as 0 and sets a flag, from which the regression learns what to assume instead."""
-    state = F.col("customer_state")
+    state, numbers = F.col("customer_state"), ("promised_days", "farthest_km", "handover_hours", "item_count")
     return {
-        **{name: _clipped(name, limit) for name, limit in _INPUT_LIMITS.items()},
-        **{f"lacks_{name}": F.isnull(name).cast("int") for name in _INPUT_LIMITS},
+        **{name: _clipped(name, getattr(limits, name)) for name in numbers},
+        **{f"lacks_{name}": F.isnull(name).cast("int") for name in numbers},
         **{f"to_{code}": state.eqNullSafe(code).cast("int") for code in STATE_CODES},
     }
 
 
-def _tightness() -> Column:
+def _tightness(limits: Limits) -> Column:
     """Predicted against promised days. Without an estimate, half as long again as predicted counts as promised."""
-    promised = _clipped(F.coalesce("promised_days", 1.5 * F.col("predicted_days")), _INPUT_LIMITS["promised_days"])
+    promised = _clipped(F.coalesce("promised_days", 1.5 * F.col("predicted_days")), limits.promised_days)
     return F.log1p("predicted_days") - F.log1p(promised)
 
 
