@@ -12,12 +12,13 @@ from assaylake.lakehouse import LAYERS, Lakehouse
 from assaylake.loading.exports import restore_export
 from assaylake.loading.inspection import audit_silver
 from assaylake.loading.rebuild import rebuild_silver
+from assaylake.loading.release import release_quarantine
 from assaylake.loading.replay import replay
 from assaylake.marts.catalog import CORE_MARTS, MARTS
 from assaylake.models.catalog import PREDICTIONS, refresh_scores
 from assaylake.plans.dimensions import run_dimensions
 from assaylake.plans.end_to_end import run_end_to_end
-from assaylake.plans.events import SchemaPolicy, follow_events, run_events
+from assaylake.plans.events import follow_events, run_events
 from assaylake.plans.gates import run_gates
 from assaylake.plans.gold import run_gold_unless_blocked
 from assaylake.plans.report import RunReport
@@ -63,8 +64,8 @@ def _events(options: argparse.Namespace) -> bool:
     """Load new landing files into bronze and silver, and gate the facts."""
     lake = _lake(options)
     if options.every is None:
-        return _announce(run_events(lake, options.feeds, options.schema))
-    follow_events(lake, options.every, options.feeds, options.schema)
+        return _announce(run_events(lake, options.feeds, options.guard_types))
+    follow_events(lake, options.every, options.feeds, options.guard_types)
     lake.spark.streams.awaitAnyTermination()
     return True
 
@@ -97,6 +98,14 @@ def _rebuild(options: argparse.Namespace) -> bool:
     return _announce(run_gates(lake, "silver", [feed.silver_table]))
 
 
+def _release(options: argparse.Namespace) -> bool:
+    """Merge the quarantined rows of a fact that its current contract accepts, and gate it."""
+    lake, (feed,) = _lake(options), choose([options.feed], EVENT_FEEDS)
+    outcomes = release_quarantine(lake, feed).groupBy("outcome").count().collect()
+    print(", ".join(f"{count} rows {outcome}" for outcome, count in sorted(outcomes)) or "quarantine is empty")
+    return _announce(run_gates(lake, "silver", [feed.silver_table]))
+
+
 def _audit(options: argparse.Namespace) -> bool:
     """Compare a silver fact with what its bronze rows give."""
     (feed,) = choose([options.feed], EVENT_FEEDS)
@@ -134,7 +143,8 @@ def _query(options: argparse.Namespace) -> bool:
 
 
 def _lake(options: argparse.Namespace) -> Lakehouse:
-    return Lakehouse(get_session(), options.root, options.prefix, options.contracts, options.grain)
+    places = {"exports": options.exports, "landing": options.landing, "export_names": dict(options.export_name)}
+    return Lakehouse(get_session(), options.root, options.prefix, options.contracts, options.grain, **places)
 
 
 def _announce(report: RunReport) -> bool:
@@ -149,6 +159,16 @@ def _lake_options() -> argparse.ArgumentParser:
     options.add_argument("--prefix", default="shop", help="the prefix of its catalog namespaces")
     options.add_argument("--contracts", default=BUNDLED_CONTRACTS, help="a folder of <layer>/<table>.yml files")
     options.add_argument("--grain", default="month", choices=GRAINS, help="the period that partitions merged tables")
+    options.add_argument("--exports", help="the folder of the CSV exports, if it is not <root>/exports")
+    options.add_argument("--landing", help="the folder of the landing files, if it is not <root>/landing")
+    options.add_argument(
+        "--export-name",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("SOURCE", "NAME"),
+        help="the file or folder among the exports that holds a source; may be repeated",
+    )
     return options
 
 
@@ -174,13 +194,7 @@ def _parser() -> argparse.ArgumentParser:
     events = add("events", _events)
     events.add_argument("--feeds", nargs="+", choices=feeds)
     events.add_argument("--every", help="keep running at this pace, such as '5 minutes'")
-    events.add_argument(
-        "--schema",
-        type=SchemaPolicy,
-        choices=list(SchemaPolicy),
-        default=SchemaPolicy.FIXED,
-        help="stop at a changed header, follow it, or follow it but keep out files that break a column's type",
-    )
+    events.add_argument("--guard-types", action="store_true", help="keep out files that break a column's inferred type")
 
     stream = add("stream", _stream)
     stream.add_argument("name", choices=STREAMS)
@@ -203,6 +217,7 @@ def _parser() -> argparse.ArgumentParser:
     predict.add_argument("--refit", action="store_true", help="first fit a new model on all rows with a known outcome")
 
     add("rebuild", _rebuild).add_argument("feed", choices=feeds)
+    add("release", _release).add_argument("feed", choices=feeds)
     add("audit", _audit).add_argument("feed", choices=feeds)
     add("report", _report).add_argument("name", choices=REPORTS)
     add("register", _register)

@@ -24,7 +24,7 @@ class ColumnSpec:
     """A declared column and how it is made from the source.
 
     `case` recases text, `derive` computes the column from typed ones with a SQL expression, and `collapse` names the
-    aggregate that reduces a snapshot's many rows per key to one.
+    aggregate that reduces a snapshot's many rows per key to one. With `decimal_comma`, "1.299,00" is readable too.
     """
 
     name: str
@@ -33,6 +33,7 @@ class ColumnSpec:
     case: str | None = None
     derive: str | None = None
     collapse: str | None = None
+    decimal_comma: bool = False
 
     def __post_init__(self) -> None:
         if self.case is not None and self.case not in CASE_FUNCTIONS:

@@ -1,7 +1,6 @@
 """Records and cells of CSV text held in a column.
 
-Spark's CSV source matches cells to one fixed schema by position. Files whose headers differ from each other are
-split with these expressions instead, so that a single scan can place every cell by its own file's header.
+Archives keep small files as rows of a table, which Spark's CSV source cannot read. Real files never go through here.
 
 A cell counts as quoted only if its closing quote ends the cell. A stray quote is therefore plain text: it damages
 its own record, and does not swallow the records after it.

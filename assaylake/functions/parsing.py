@@ -36,6 +36,11 @@ def parse_as(text: Column, declared: str) -> Column:
     return value
 
 
+def with_decimal_point(text: Column) -> Column:
+    """A number that has one comma, and no point after it, without its points and with the comma as the point."""
+    return F.when(text.rlike(r"\A[^,]*,[^,.]*\z"), F.translate(text, ",.", ".")).otherwise(text)
+
+
 def _has_usual_time_shape(text: Column) -> Column:
     """Nearly all times look like 2024-01-31 10:00:00, which is several times cheaper to recognise than the pattern."""
     return (F.octet_length(text) == 19) & (text >= "1") & (F.instr(text, "-") == 5) & (F.instr(text, ":") == 14)

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import threading
 import uuid
+from collections.abc import Iterable, Mapping
 from pathlib import Path
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -15,15 +18,16 @@ from assaylake.operators.merge import PERIOD
 from assaylake.operators.quarantine import REASON, REJECTED_AT
 from assaylake.session import concurrently, fresh_folder
 from assaylake.sources import files
-from assaylake.sources.feeds import Source
+from assaylake.sources.feeds import SOURCES, Source, choose
 from assaylake.sources.table import BATCH_ID, Table
-from assaylake.tables import GATE_RUN_SCHEMA, Archive, Tables
+from assaylake.tables import GATE_RUN_SCHEMA, Tables
 
 LAYERS = ("bronze", "silver", "quarantine", "gold", "dq")
 PROCESSED_AT = "_silver_processed_ts"
+GATE_LOG = ("dq", "run_results")
 
-# The size of a few years' rows from which each grain gives partitions that are worth their files.
-_GRAIN_FROM_BYTES = {"day": 64 * 2**30, "month": 64 * 2**20, "year": 0}
+# Jobs that run side by side would otherwise race to create the same namespaces and views.
+_catalog_lock = threading.Lock()
 
 
 class Lakehouse(Tables):
@@ -36,6 +40,9 @@ class Lakehouse(Tables):
         meta/checkpoints/<layer>/<table>/      progress of each stream
         meta/schemas/, meta/state/             what jobs remember between runs
 
+    `exports` and `landing` put those two folders anywhere else. `export_names` maps a source's name to its file or
+    folder in `exports`, where that is called otherwise.
+
     The catalog shows each layer as the namespace `<prefix>_<layer>`. `grain` is the calendar period by which merged
     tables are partitioned; choose it so that a period holds gigabytes. It can be changed at any time.
     """
@@ -47,29 +54,36 @@ class Lakehouse(Tables):
         prefix: str = "shop",
         contracts: Path | str = BUNDLED_CONTRACTS,
         grain: str = "month",
+        *,
+        exports: str | None = None,
+        landing: str | None = None,
+        export_names: Mapping[str, str] | None = None,
     ) -> None:
         super().__init__(spark, contracts)
         self.root = str(root).rstrip("/")
         self.prefix = prefix
         self.grain = grain
+        self.exports = exports or f"{self.root}/exports"
+        self.landing = landing or f"{self.root}/landing"
+        self.export_names = {source.name: export_names[source.name] for source in choose(export_names or (), SOURCES)}
 
     @classmethod
-    def scratch(cls, spark: SparkSession, grain: str = "month") -> Lakehouse:
+    def scratch(cls, spark: SparkSession, **settings: Any) -> Lakehouse:
         """A new, empty lakehouse in the cluster's shared folder."""
-        return cls(spark, fresh_folder(spark), prefix=f"scratch_{uuid.uuid4().hex[:12]}", grain=grain)
+        return cls(spark, fresh_folder(spark), prefix=f"scratch_{uuid.uuid4().hex[:12]}", **settings)
 
-    @classmethod
-    def sized_for(cls, archive: Archive, *sources: Source) -> Lakehouse:
-        """A scratch lakehouse with a grain that suits the largest of the archived sources."""
-        limit = max(_GRAIN_FROM_BYTES.values())
-        size = max(files.size_up_to(archive.spark, archive.path(source.raw_table), limit) for source in sources)
-        return cls.scratch(archive.spark, next(grain for grain, least in _GRAIN_FROM_BYTES.items() if size >= least))
+    @property
+    def settings(self) -> dict[str, Any]:
+        """Plain values from which `Lakehouse(spark, **settings)` opens this lakehouse in any session or process."""
+        names = ("root", "prefix", "contracts", "grain", "exports", "landing", "export_names")
+        return {name: getattr(self, name) for name in names}
 
     def export_folder(self, source: Source) -> str:
-        return f"{self.root}/exports/{source.name}"
+        """The folder, or the single file, that holds a source's export."""
+        return f"{self.exports}/{self.export_names.get(source.name, source.name)}"
 
     def landing_folder(self, feed: Source) -> str:
-        return f"{self.root}/landing/{feed.name}"
+        return f"{self.landing}/{feed.name}"
 
     def checkpoint(self, layer: str, name: str) -> str:
         return f"{self.root}/meta/checkpoints/{layer}/{name}"
@@ -103,7 +117,7 @@ class Lakehouse(Tables):
         return self.table("quarantine", source.silver_table, ddl(self._conformed_types(source) | own))
 
     def results_table(self) -> Table:
-        return self.table("dq", "run_results", GATE_RUN_SCHEMA)
+        return self.table(*GATE_LOG, GATE_RUN_SCHEMA)
 
     def raw(self, source: Source) -> DataFrame:
         return self.bronze_table(source).read().select(*source.raw_types)
@@ -120,25 +134,41 @@ class Lakehouse(Tables):
         return self.results_table().read()
 
     def create_namespaces(self) -> None:
-        for layer in LAYERS:
-            statement = f"CREATE SCHEMA IF NOT EXISTS {self._namespace(layer)} LOCATION :folder"
-            self.spark.sql(statement, {"folder": f"{self.root}/{layer}"})
+        with _catalog_lock:
+            for layer in LAYERS:
+                statement = f"CREATE SCHEMA IF NOT EXISTS {self.namespace(layer)} LOCATION :folder"
+                self.spark.sql(statement, {"folder": f"{self.root}/{layer}"})
+
+    def register_tables(self, tables: Iterable[tuple[str, str]] | None = None) -> None:
+        """Make the given (layer, name) tables, or all, available to SQL if they have been written.
 
-    def register_tables(self) -> None:
-        """Make every written table available to SQL. They are views, which always see a table's current files."""
+        They are views, which always see a table's current files. An event feed's later files may have more columns.
+        """
+        if tables is None:
+            names = {layer: files.subfolders(self.spark, f"{self.root}/{layer}") for layer in LAYERS}
+            tables = [(layer, name) for layer in LAYERS for name in names[layer]]
 
         def register(address: tuple[str, str]) -> None:
-            layer, name = address
-            table = self.table(layer, name)
-            if table.exists():
-                view = f"{self._namespace(layer)}.{quoted(name)}"
-                self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.{quoted(table.location)}")
+            if (table := self.table(*address)).exists():
+                source = f"parquet.{quoted(table.location)} WITH (mergeSchema = {address[0] == 'bronze'})"
+                self.spark.sql(f"CREATE OR REPLACE VIEW {self.sql_name(*address)} AS SELECT * FROM {source}")
 
         self.create_namespaces()
-        folders = [(layer, name) for layer in LAYERS for name in files.subfolders(self.spark, f"{self.root}/{layer}")]
-        concurrently(self.spark, register, folders)
+        with _catalog_lock:
+            concurrently(self.spark, register, tables)
+
+    def register_sources(self, sources: Iterable[Source]) -> None:
+        """Register what loading the sources writes: their bronze, silver and quarantine tables, and the gate log."""
+        tables = [GATE_LOG]
+        for source in sources:
+            name = source.silver_table
+            tables += ("bronze", source.name), ("quarantine", name), ("silver", name), ("silver", f"{name}_history")
+        self.register_tables(tables)
+
+    def sql_name(self, layer: str, name: str) -> str:
+        return f"{self.namespace(layer)}.{quoted(name)}"
 
-    def _namespace(self, layer: str) -> str:
+    def namespace(self, layer: str) -> str:
         return quoted(f"{self.prefix}_{layer}")
 
     def _conformed_types(self, source: Source) -> dict[str, str]:

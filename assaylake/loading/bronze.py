@@ -9,35 +9,36 @@ from assaylake.functions.columns import constant
 from assaylake.functions.times import as_utc_time, utc_now
 from assaylake.lakehouse import Lakehouse
 from assaylake.sources import files
-from assaylake.sources.csv_files import read_csv
+from assaylake.sources.csv_files import FILE_COLUMNS, read_csv
 from assaylake.sources.feeds import DIMENSIONS, Source, choose
 
 LOAD_TS = "_load_ts"
 LOAD_FILE = "_load_file"
 
 
-def stamped(file_rows: DataFrame, arrived_at: Column | None = None) -> DataFrame:
-    """Add the load time and file path to rows read from files.
+def stamped(records: DataFrame, arrived_at: Column, arrived_in: Column) -> DataFrame:
+    """Records read from files as bronze rows, with the time and the file of this load.
 
-    Replayed rows bring their own `ingestion_ts` and `source_file`. All others arrive with this load, or at the
-    given time.
+    Replayed rows bring their own `ingestion_ts` and `source_file`. All others get the given ones.
     """
-    now, path = utc_now(), F.col("_metadata.file_path")
-    arrival = {"ingestion_ts": now if arrived_at is None else arrived_at, "source_file": path}
-    missing = {name: value for name, value in arrival.items() if name not in file_rows.columns}
-    return file_rows.withColumns(missing | {LOAD_TS: now, LOAD_FILE: path})
+    arrival = {"ingestion_ts": arrived_at, "source_file": arrived_in}
+    arrival |= {name: F.coalesce(name, value) for name, value in arrival.items() if name in records.columns}
+    return records.withColumns(arrival | {LOAD_TS: utc_now(), LOAD_FILE: F.col("file_path")}).drop(*FILE_COLUMNS)
 
 
 def refresh_dimension(lake: Lakehouse, name: str, snapshot: str | None = None) -> None:
-    """Replace a bronze dimension, rows and schema, by the CSV file or folder `snapshot` (default: its export folder).
+    """Replace a bronze dimension, rows and schema, by the CSV file or folder `snapshot` (default: its export).
 
     A snapshot without arrival times of its own is dated by its newest file, so loading it twice equals loading it once.
+    One that cannot be read leaves the table as it was.
     """
     (dimension,) = choose([name], DIMENSIONS)
     snapshot = snapshot or lake.export_folder(dimension)
-    rows = read_csv(lake.spark, snapshot, dimension)
-    taken_at = None if "ingestion_ts" in rows.columns else _newest_file_time(lake, snapshot)
-    lake.bronze_table(dimension).overwrite(stamped(rows, taken_at))
+    if not files.exists(lake.spark, snapshot):
+        raise FileNotFoundError(f"there is no export at {snapshot}")
+    records = read_csv(lake.spark, snapshot, dimension)
+    taken_at = F.col("landed_at") if "ingestion_ts" in records.columns else _newest_file_time(lake, snapshot)
+    lake.bronze_table(dimension).swap(stamped(records, taken_at, F.col("file_path")))
 
 
 def snapshot_folders(lake: Lakehouse, dimension: Source) -> dict[str, str]:

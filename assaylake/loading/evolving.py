@@ -1,30 +1,33 @@
-"""Bronze for feeds whose files gain, lose and reorder columns."""
+"""Bronze for event feeds, whose files may gain, lose and reorder columns."""
 
 from __future__ import annotations
 
 import json
 import logging
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from assaylake.functions.columns import ddl, quoted
+from assaylake.functions.columns import built_once, ddl
 from assaylake.functions.parsing import parse_as
-from assaylake.functions.times import utc_now
 from assaylake.lakehouse import Lakehouse
-from assaylake.loading.bronze import LOAD_FILE, LOAD_TS
-from assaylake.operators.csv_records import data_records, first_types, header_names, type_breaks
+from assaylake.loading.bronze import LOAD_FILE, LOAD_TS, stamped
+from assaylake.operators.csv_records import data_records, header_names
+from assaylake.operators.frames import union_all
+from assaylake.operators.type_inference import column_readings, first_types, type_breaks
+from assaylake.session import cached
 from assaylake.sources import files
+from assaylake.sources.csv_files import FILE_COLUMNS, layouts
 from assaylake.sources.feeds import ARRIVAL_COLUMNS, ARRIVAL_TYPES
 from assaylake.sources.table import BATCH_ID, Table
 
 # More distinct names than this means that files come without headers, and their first records are taken for one.
 MAX_COLUMNS = 2_000
 
-_RESERVED_NAMES = ("file_path", "landed_at", BATCH_ID, *ARRIVAL_COLUMNS)
+_RESERVED_NAMES = (*FILE_COLUMNS, BATCH_ID, *ARRIVAL_COLUMNS)
 _BREAK_SCHEMA = (
     "file_path string, column_name string, known_type string, found_type string, bad_cells bigint, example string"
 )
@@ -42,11 +45,15 @@ class FeedColumn:
 
 
 class EvolvingBronze:
-    """Loads batches of whole CSV files, placing each cell by its header name.
+    """Loads batches of CSV files, placing each cell by its header name.
 
     A name that is new to the feed becomes a new text column. The feed's schema is stored, and rows loaded earlier
     read as null in the new column, so nothing is loaded or rewritten again. With `guard_types`, a column's type is
     inferred once, and a later file with cells that do not fit it is reported in `breaks` instead of being loaded.
+
+    A row's arrival is what its own `ingestion_ts` and `source_file` say; failing that, what folders named like
+    `ingestion_ts=...` above its file say; failing that, its file's modification time and path. It never depends on when
+    the load runs.
     """
 
     def __init__(self, lake: Lakehouse, feed: str, expected: Sequence[str] = (), guard_types: bool = False) -> None:
@@ -65,38 +72,58 @@ class EvolvingBronze:
         audit_types = ARRIVAL_TYPES | {LOAD_TS: "timestamp_ntz", LOAD_FILE: "string"}
         return self.lake.table("bronze", self.feed, ddl(text_types | audit_types))
 
-    def __call__(self, csv_files: DataFrame, batch_id: int) -> None:
+    def load_files(self, listing: DataFrame, batch_id: int) -> None:
+        """Load the files that `listing` names by `path`, with one scan by Spark's CSV source for each header."""
+        listed = sorted(listing.select(F.unix_micros("modificationTime"), "path").collect())
+        groups = layouts(self.lake.spark, [path for _, path in listed])
+
+        def read(names: Mapping[str, str]) -> DataFrame:
+            columns = {header: (column, "string") for header, column in names.items()}
+            return union_all(layout.read(self.lake.spark, paths, columns) for layout, paths in groups.items())
+
+        if groups:
+            self._load([name for layout in groups for name in layout.names if name], read, batch_id)
+
+    def load_texts(self, csv_files: DataFrame, batch_id: int) -> None:
+        """Load files that are archived as rows of `CSV_FILE_SCHEMA`."""
+        first_seen = F.min(F.struct("landed_at", "file_path", "position")).alias("first_seen")
+        names = header_names(csv_files).groupBy("column_name").agg(first_seen).orderBy("first_seen")
+        headers = [row.column_name for row in names.take(MAX_COLUMNS + len(ARRIVAL_COLUMNS) + 1)]
+        self._load(headers, lambda names: data_records(csv_files, names).drop("_record", "_ragged"), batch_id)
+
+    def _load(self, headers: list[str], read: Callable[[Mapping[str, str]], DataFrame], batch_id: int) -> None:
         bronze = self.lake.table("bronze", self.feed)
         # Streams that read bronze know its files by name, so a retry must not write a finished batch anew.
         if bronze.partition(BATCH_ID, batch_id).exists():
             return
-        columns = self._evolve(csv_files)
-        if self.guard_types:
-            csv_files = self._without_breaking_files(csv_files, columns, batch_id)
-        bronze.append_batch(_bronze_rows(csv_files, columns), batch_id)
-
-    def _evolve(self, csv_files: DataFrame) -> list[FeedColumn]:
-        known = self.columns()
-        first_seen = F.min(F.struct("landed_at", "file_path", "position")).alias("first_seen")
-        names = header_names(csv_files).groupBy("column_name").agg(first_seen).orderBy("first_seen")
-        columns = _widened(known, (row.column_name for row in names.take(MAX_COLUMNS + len(ARRIVAL_COLUMNS) + 1)))
+        columns = _widened(self.columns(), headers)
         if len(columns) > MAX_COLUMNS:
             raise ValueError(f"the headers of feed {self.feed} name more than {MAX_COLUMNS} columns")
-        if self.guard_types and (untyped := [column.header for column in columns if column.type is None]):
-            found = dict(first_types(csv_files, untyped).collect())
-            columns = [replace(column, type=column.type or found.get(column.header)) for column in columns]
+        records = read({column.header: column.column for column in columns} | {name: name for name in ARRIVAL_COLUMNS})
+        if self.guard_types:
+            columns, records = self._guard(columns, records, batch_id)
+
         folder = self.lake.schema_folder(self.feed)
         if (schema := json.dumps(list(map(asdict, columns)))) != files.latest_version(self.lake.spark, folder):
             files.save_version(self.lake.spark, folder, schema)
-        return columns
-
-    def _without_breaking_files(self, csv_files: DataFrame, columns: list[FeedColumn], batch_id: int) -> DataFrame:
-        self.breaks.append_batch(type_breaks(csv_files, {column.header: column.type for column in columns}), batch_id)
+        dated = records.withColumn("ingestion_ts", _stated_time())
+        arrived_in = F.coalesce(_folder_value("source_file"), "file_path")
+        bronze.append_batch(stamped(dated, F.col("landed_at"), arrived_in), batch_id)
+
+    def _guard(
+        self, columns: list[FeedColumn], records: DataFrame, batch_id: int
+    ) -> tuple[list[FeedColumn], DataFrame]:
+        """The columns with the types that this batch adds, and the records of the files that break no type."""
+        with cached(column_readings(records, {column.header: column.column for column in columns})) as readings:
+            if any(column.type is None for column in columns):
+                found = dict(first_types(readings).collect())
+                columns = [replace(column, type=column.type or found.get(column.header)) for column in columns]
+            self.breaks.append_batch(type_breaks(readings, {each.header: each.type for each in columns}), batch_id)
         reported = self.breaks.partition(BATCH_ID, batch_id)
         if not reported.exists():
-            return csv_files
+            return columns, records
         logger.error("files of feed %s break its column types and were not loaded; see %s", self.feed, reported.path)
-        return csv_files.join(reported.read(), "file_path", "left_anti")
+        return columns, records.join(reported.read(), "file_path", "left_anti")
 
 
 def _widened(known: list[FeedColumn], headers: Iterable[str]) -> list[FeedColumn]:
@@ -114,13 +141,15 @@ def _widened(known: list[FeedColumn], headers: Iterable[str]) -> list[FeedColumn
     return list(columns.values())
 
 
-def _bronze_rows(csv_files: DataFrame, columns: list[FeedColumn]) -> DataFrame:
-    names = {column.header: column.column for column in columns}
-    records = data_records(csv_files, names | {name: name for name in ARRIVAL_COLUMNS})
-    return records.select(
-        *map(quoted, names.values()),
-        F.coalesce(parse_as(F.col("ingestion_ts"), "timestamp"), "landed_at").alias("ingestion_ts"),
-        F.coalesce("source_file", "file_path").alias("source_file"),
-        utc_now().alias(LOAD_TS),
-        F.col("file_path").alias(LOAD_FILE),
-    )
+@built_once
+def _stated_time() -> Column:
+    return parse_as(F.coalesce("ingestion_ts", _folder_value("ingestion_ts")), "timestamp")
+
+
+@built_once
+def _folder_value(name: str) -> Column:
+    """The value in a folder `name=value` of a record's path, which is escaped once as a name and once as a URL."""
+    value = F.regexp_extract("file_path", f"/{name}=([^/]*)/", 1)
+    for _ in range(2):
+        value = F.try_url_decode(F.replace(value, F.lit("+"), F.lit("%2B")))
+    return F.when(F.col("file_path").contains(f"/{name}="), value)

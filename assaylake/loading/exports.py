@@ -1,20 +1,39 @@
-"""Restoring CSV exports from an archive, to seed a new lakehouse with history."""
+"""Restoring CSV files from an archive, to seed a new lakehouse with history."""
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
+from assaylake.functions.columns import constant
 from assaylake.lakehouse import Lakehouse
 from assaylake.sources.csv_files import csv_writer
-from assaylake.sources.feeds import DIMENSIONS, Source
+from assaylake.sources.feeds import ARRIVAL_COLUMNS, DIMENSIONS, Source
 from assaylake.tables import Archive
 
 
-def restore_export(archive: Archive, lake: Lakehouse, source: Source) -> None:
-    """Write a source's archived rows to its export folder; a dimension gets a subfolder for each snapshot."""
+def restore_export(archive: Archive, lake: Lakehouse, source: Source, all_snapshots: bool = True) -> None:
+    """Write a source's archived rows to its export. A dimension gets a subfolder per snapshot, or just its latest."""
     rows = archive.raw(source)
-    if source in DIMENSIONS:
+    if source in DIMENSIONS and all_snapshots:
         labelled = rows.withColumn("snapshot", F.translate(F.col("ingestion_ts").cast("string"), " :", "T"))
         csv_writer(labelled).partitionBy("snapshot").save(lake.export_folder(source))
-    else:
-        csv_writer(rows).save(lake.export_folder(source))
+        return
+    if source in DIMENSIONS:
+        rows = rows.where(F.col("ingestion_ts") == constant(rows.select(F.max("ingestion_ts")).first()[0]))
+    csv_writer(rows).save(lake.export_folder(source))
+
+
+def landing_file_writer(csv_files: DataFrame) -> DataFrameWriter:
+    """A writer that turns archived files back into real ones, in folders that state each one's landing time and path.
+
+    Spark ends what it writes with a line feed, so a file's own last record ending is completed by that.
+    """
+    text = F.col("csv_text")
+    ending = F.when(text.rlike(r"\A[^\n]*\r\n"), "\r").otherwise("")
+    contents = csv_files.select(
+        F.concat(F.regexp_replace(text, r"\r?\n\z", ""), ending),
+        F.col("landed_at").cast("string").alias("ingestion_ts"),
+        F.col("file_path").alias("source_file"),
+    )
+    return contents.write.format("text").partitionBy(*ARRIVAL_COLUMNS)

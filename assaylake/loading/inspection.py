@@ -4,17 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from assaylake.functions.columns import total
-from assaylake.lakehouse import Lakehouse
+from assaylake.functions.columns import any_of, as_column, money, total
+from assaylake.lakehouse import LAYERS, Lakehouse
+from assaylake.loading.evolving import EvolvingBronze
 from assaylake.operators.conform import business_columns
 from assaylake.operators.frames import union_all
 from assaylake.operators.quantiles import value_counts
 from assaylake.operators.quarantine import REASON
+from assaylake.session import concurrently
 from assaylake.sources.feeds import Source
-from assaylake.sources.literals import literal_rows
+from assaylake.sources.literals import empty_frame, literal_rows
+from assaylake.tables import Tables
 
 
 def bronze_summary(lake: Lakehouse, sources: Sequence[Source], label: str) -> DataFrame:
@@ -57,14 +60,66 @@ def destinations(lake: Lakehouse, source: Source, *extra: str) -> DataFrame:
     return union_all([accepted, rejected])
 
 
-def audit_silver(lake: Lakehouse, feed: Source) -> DataFrame:
-    """The keys at which stored silver differs from what all bronze rows give; none if the feed has caught up.
+def file_outcomes(lake: Lakehouse, feed: Source, summed: str) -> DataFrame:
+    """Per source file: its rows in each layer, its cells in undeclared columns, and its silver total of `summed`."""
+    bronze = EvolvingBronze(lake, feed.name, feed.columns)
+    added = sorted((each for each in bronze.columns() if each.header not in feed.columns), key=lambda each: each.header)
+    cells = {each.header: F.count(as_column(each.column)) for each in added}
+    loaded = bronze.table().read().groupBy("source_file")
+    loaded = loaded.agg(
+        F.lit(feed.name).alias("feed"),
+        F.count("*").alias("bronze_rows"),
+        sum(cells.values(), F.lit(0).cast("bigint")).alias("new_cells"),
+        F.concat_ws(",", *(F.when(count > 0, header) for header, count in cells.items())).alias("new_columns"),
+    )
+    rejected = lake.quarantine_table(feed).read().groupBy("source_file").agg(F.count("*").alias("quarantined_rows"))
+    merged = lake.silver(feed).groupBy("source_file").agg(F.count("*").alias("silver_rows"), F.sum(summed).alias("sum"))
+    outcomes = loaded.join(rejected, "source_file", "left").join(merged, "source_file", "left")
+    outcomes = outcomes.fillna(0, ["quarantined_rows", "silver_rows"]).withColumn("silver_total", money("sum"))
+    return outcomes.drop("sum").withColumnRenamed("source_file", "file_path")
+
+
+def catalog_sizes(lake: Lakehouse) -> DataFrame:
+    """The `row_count` of each non-empty table that SQL finds in the lakehouse's namespaces, as "layer.table"."""
+    listed = [
+        (layer, view.tableName)
+        for layer in LAYERS
+        for view in lake.spark.sql(f"SHOW TABLES IN {lake.namespace(layer)}").collect()
+    ]
+
+    def labelled(address: tuple[str, str]) -> DataFrame:
+        return lake.spark.table(lake.sql_name(*address)).select(F.lit(".".join(address)).alias("table_name"))
+
+    rows = union_all([empty_frame(lake.spark, "table_name string"), *concurrently(lake.spark, labelled, listed)])
+    return rows.groupBy("table_name").agg(F.count("*").alias("row_count"))
 
-    A key's `finding` is "missing" from silver, "surplus" in it, or "stale" if silver holds other values.
+
+def audit_silver(tables: Tables, feed: Source, stored: DataFrame | None = None) -> DataFrame:
+    """The keys at which a feed's silver table, or the `stored` rows, differ from what all its raw rows give.
+
+    A key's `finding` is the first that applies of "missing", "surplus", "duplicated" and "stale". `differing_columns`
+    names those in which any of its stored rows is off. A key's stored rows are reduced to their extremes before they
+    are shuffled: all equal the expected value exactly if both extremes do.
     """
-    contract = lake.contract(feed)
-    key, row = list(contract.key), F.struct(*business_columns(feed.columns, contract))
-    expected = lake.conformed(feed).current().select(*key, row.alias("expected"))
-    stored = lake.silver(feed).select(*key, row.alias("stored"))
-    finding = F.when(F.isnull("stored"), "missing").when(F.isnull("expected"), "surplus").otherwise("stale")
-    return expected.join(stored, key, "full").where(~F.equal_null("expected", "stored")).withColumn("finding", finding)
+    contract = tables.contract(feed)
+    key = list(contract.key)
+    values = [name for name in business_columns(feed.columns, contract) if name not in key]
+    expected = tables.conformed(feed).current().select(*key, F.struct(*values, "ingestion_ts").alias("expected"))
+    extremes = (F.array(F.min(F.struct(name)), F.max(F.struct(name)))[name].alias(name) for name in values)
+    stored = tables.silver(feed) if stored is None else stored
+    found = stored.groupBy(*key).agg(F.count("*").alias("stored_rows"), *extremes)
+
+    def differs(name: str) -> Column:
+        return any_of(~F.col(name)[end].eqNullSafe(F.col("expected")[name]) for end in (0, 1))
+
+    differing = F.concat_ws(",", *(F.when(differs(name), name) for name in values))
+    unmatched = F.when(F.isnull("stored_rows"), "missing").when(F.isnull("expected"), "surplus")
+    finding = unmatched.when(F.col("stored_rows") > 1, "duplicated").when(differing != "", "stale")
+    findings = expected.join(found, key, "full").select(
+        *key,
+        finding.alias("finding"),
+        F.zeroifnull("stored_rows").alias("stored_rows"),
+        F.when(F.isnull(unmatched), differing).alias("differing_columns"),
+        F.col("expected.ingestion_ts").alias("expected_ingestion_ts"),
+    )
+    return findings.where(F.isnotnull("finding"))

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from assaylake.functions.columns import total
 from assaylake.lakehouse import Lakehouse
-from assaylake.operators.merge import PERIOD, incoming, stored, upsert
-from assaylake.operators.running import LARGE_GROUP_ROWS, block_for_large_groups, hour_block, running_max, with_earlier
+from assaylake.operators.merge import PERIOD, incoming, is_later, stored, upsert
+from assaylake.operators.running import hour_block, running_max, with_earlier
 from assaylake.sources.feeds import ORDERS
 from assaylake.sources.table import Table
 
@@ -21,27 +21,30 @@ STAGES = {
     5: ["delivered", "canceled", "unavailable"],
 }
 
-_STATE = ("order_status", "stage", "days_to_delivery", "ingestion_ts")
+# Columns that only the merge needs: the rest of the row's arrival order, and the last batch that had the order.
+BOOKKEEPING = ("tie_break", "last_batch", PERIOD)
+
+_STATE = ("order_status", "stage", "days_to_delivery", "ingestion_ts", "tie_break")
 
 
 def progress_table(lake: Lakehouse) -> Table:
-    """`refused_rows` counts the rows that came after a higher stage; `seen_until` is the order's latest load."""
+    """`refused_rows` counts the rows that came after a higher stage."""
     schema = f"""order_id string, order_status string, stage int, days_to_delivery int, ingestion_ts timestamp_ntz,
-                 refused_rows bigint, seen_until timestamp_ntz, {PERIOD} date"""
+                 refused_rows bigint, tie_break array<string>, last_batch bigint, {PERIOD} date"""
     return lake.table("silver", "order_progress", schema)
 
 
-def merge_progress(lake: Lakehouse, raw: DataFrame, large_group: int = LARGE_GROUP_ROWS) -> None:
-    """Merge the next batch of raw order rows. Batches come in load order; one that was merged before is ignored."""
-    moves_on = incoming("stage") >= stored("stage")
+def merge_progress(lake: Lakehouse, raw: DataFrame, batch_id: int) -> None:
+    """Merge the next batch of raw order rows, cut anywhere in arrival order. A retry is known by its number."""
+    moves_on = is_later(["stage", "ingestion_ts", "tie_break"])
     updates = {name: F.when(moves_on, incoming(name)).otherwise(stored(name)) for name in _STATE}
     updates["refused_rows"] = stored("refused_rows") + F.get(incoming("refused_after"), stored("stage"))
     upsert(
         progress_table(lake),
-        _furthest_rows(lake, raw, large_group),
+        _furthest_rows(lake, raw).withColumn("last_batch", F.lit(batch_id).cast("bigint")),
         ["order_id"],
         lake.period_of("ingestion_ts"),
-        update_if=incoming("seen_until") > stored("seen_until"),
+        update_if=is_later(["last_batch"]),
         updates=updates,
         keys_are_unique=True,
     )
@@ -51,16 +54,16 @@ def stage_of(status: str) -> Column:
     return F.coalesce(*(F.when(F.col(status).isin(statuses), stage) for stage, statuses in STAGES.items()), F.lit(0))
 
 
-def _furthest_rows(lake: Lakehouse, raw: DataFrame, large_group: int) -> DataFrame:
+def _furthest_rows(lake: Lakehouse, raw: DataFrame) -> DataFrame:
     """Per order, the batch's last row of its highest stage, and how many rows each possible stored stage refuses."""
     batch = lake.conformed(ORDERS, raw)
-    order = batch.arrival_order("order_status", "days_to_delivery")
+    _, *within_load = batch.arrival_order("order_status", "days_to_delivery")
+    order = ["ingestion_ts", "tie_break"]
     ranking = list(dict.fromkeys(["stage", *order, *_STATE]))
-    reports = batch.valid.withColumn("stage", stage_of("order_status")).select("order_id", *ranking)
-    block = block_for_large_groups(raw, "order_id", hour_block("ingestion_ts"), large_group)
-    # Copies of a row share its block, so where an order is large they are counted before they meet.
-    reports = reports.withColumn("count", F.lit(1)) if block is None else reports.groupBy(*reports.columns).count()
-    reports = with_earlier(reports, ["order_id"], order, block, {"reached": running_max("stage")})
+    reports = batch.valid.withColumns({"stage": stage_of("order_status"), "tie_break": F.array(*within_load)})
+    # Copies of a row share its block, so they are counted before they meet.
+    reports = reports.groupBy("order_id", *ranking).count()
+    reports = with_earlier(reports, ["order_id"], order, hour_block("ingestion_ts"), {"reached": running_max("stage")})
 
     refused_after = [
         total("count", where=F.col("stage") < F.greatest("reached", F.lit(stored_stage)))
@@ -70,6 +73,5 @@ def _furthest_rows(lake: Lakehouse, raw: DataFrame, large_group: int) -> DataFra
         F.max(F.struct(*ranking)).alias("furthest"),
         refused_after[0].alias("refused_rows"),
         F.array(*refused_after).alias("refused_after"),
-        F.max("ingestion_ts").alias("seen_until"),
     )
     return per_order.select("*", *(f"furthest.{name}" for name in _STATE)).drop("furthest")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,10 +12,11 @@ from assaylake.lakehouse import Lakehouse
 from assaylake.loading.bronze import refresh_dimension, snapshot_folders
 from assaylake.loading.exports import restore_export
 from assaylake.loading.history import history_table, load_history
-from assaylake.loading.inspection import bronze_summary, destinations, silver_contents
+from assaylake.loading.inspection import audit_silver, bronze_summary, destinations, silver_contents
 from assaylake.loading.legacy import LEGACY_REVIEWS, load_legacy_reviews
-from assaylake.loading.progress import merge_progress, progress_table
+from assaylake.loading.progress import BOOKKEEPING, merge_progress, progress_table
 from assaylake.loading.rebuild import rebuild_silver
+from assaylake.loading.release import release_quarantine
 from assaylake.loading.replay import landed_batches, replay
 from assaylake.loading.silver import SilverLoader
 from assaylake.operators.conform import business_columns
@@ -31,6 +34,7 @@ from assaylake.sources.feeds import (
     GEOLOCATION,
     ITEMS,
     ORDERS,
+    PAYMENTS,
     PRODUCTS,
     REVIEWS,
     SELLERS,
@@ -86,8 +90,7 @@ def silver_dim_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of every customer with its period of validity, as the stored history holds it."""
-    archive = Archive(spark, data_dir)
-    lake = Lakehouse.sized_for(archive, CUSTOMERS)
+    archive, lake = Archive(spark, data_dir), Lakehouse.scratch(spark)
     for snapshots in first_and_later(archive.raw(CUSTOMERS)):
         load_history(lake, CUSTOMERS, snapshots)
     return history_table(lake, CUSTOMERS).read().drop(PERIOD)
@@ -115,17 +118,15 @@ def quarantine_misquoted_reviews(spark: SparkSession, data_dir: str) -> DataFram
 
 def merge_orders_forward_only(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order at the furthest stage it has reached, with the number of stale rows that were refused."""
-    archive = Archive(spark, data_dir)
-    lake = Lakehouse.sized_for(archive, ORDERS)
-    for batch in deliveries(archive.raw(ORDERS), 2):
-        merge_progress(lake, batch)
-    return progress_table(lake).read().drop("seen_until", PERIOD)
+    archive, lake = Archive(spark, data_dir), Lakehouse.scratch(spark)
+    for batch_id, batch in enumerate(deliveries(archive.raw(ORDERS), 2)):
+        merge_progress(lake, batch, batch_id)
+    return progress_table(lake).read().drop(*BOOKKEEPING)
 
 
 def silver_rebuild_with_new_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders that change when silver is rebuilt under rules against times that precede the purchase."""
-    archive = Archive(spark, data_dir)
-    lake = Lakehouse.sized_for(archive, ORDERS)
+    archive, lake = Archive(spark, data_dir), Lakehouse.scratch(spark)
     lake.bronze_table(ORDERS).append(archive.raw(ORDERS))
     SilverLoader(lake, ORDERS)(lake.raw(ORDERS), batch_id=0)
     changes = rebuild_silver(lake, ORDERS, load_contract("amendments", "orders_in_time_order"))
@@ -139,8 +140,25 @@ def silver_rebuild_with_new_rules(spark: SparkSession, data_dir: str) -> DataFra
     )
 
 
+def silver_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders that the archived table `stored_silver_orders` lacks, repeats, has wrong or should not have."""
+    archive = Archive(spark, data_dir)
+    return audit_silver(archive, ORDERS, archive.read("stored_silver_orders"))
+
+
+def quarantine_release_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What becomes of each quarantined payment when amounts with a decimal comma are accepted and released."""
+    lake = Lakehouse.scratch(spark)
+    SilverLoader(lake, PAYMENTS)(Archive(spark, data_dir).raw(PAYMENTS), batch_id=0)
+    strict = lake.contract(PAYMENTS)
+    columns = tuple(replace(column, decimal_comma=column.name == "payment_value") for column in strict.columns)
+    outcomes = release_quarantine(lake, PAYMENTS, replace(strict, columns=columns))
+    silver_value = F.col("silver.payment_value").alias("silver_value")
+    return outcomes.select(*strict.key, "payment_value", "ingestion_ts", "outcome", silver_value)
+
+
 def _merged_dimension(archive: Archive, dimension: Source) -> DataFrame:
-    lake = Lakehouse.sized_for(archive, dimension)
+    lake = Lakehouse.scratch(archive.spark)
     loader = SilverLoader(lake, dimension)
     for snapshots in first_and_later(archive.raw(dimension)):
         loader.load_snapshots(snapshots)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from assaylake.contracts import Contract
 from assaylake.lakehouse import Lakehouse
 from assaylake.loading.silver import SilverLoader
-from assaylake.operators.conform import as_sent, business_columns
+from assaylake.operators.conform import business_columns, sent_columns
 from assaylake.operators.quarantine import REASON
 from assaylake.session import materialize
 from assaylake.sources.feeds import EVENT_FEEDS, Source
@@ -40,5 +40,4 @@ def _stored_as_sent(lake: Lakehouse, feed: Source) -> DataFrame:
     """The raw rows behind stored silver, which has the columns and types of whichever contract it was built under."""
     table = lake.table("silver", feed.silver_table)
     stored = table.read() if table.exists() else empty_frame(lake.spark, feed.raw_schema)
-    originals = (as_sent(name) if as_sent(name) in stored.columns else name for name in feed.raw_types)
-    return stored.select(*originals).toDF(*feed.raw_types)
+    return stored.select(*sent_columns(stored, feed.raw_types))

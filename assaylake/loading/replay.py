@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -15,7 +17,7 @@ from assaylake.lakehouse import Lakehouse
 from assaylake.operators.frames import lookup, union_all
 from assaylake.session import concurrently, stage
 from assaylake.sources import files
-from assaylake.sources.csv_files import csv_writer, read_csv
+from assaylake.sources.csv_files import FILE_COLUMNS, Layout, csv_writer, read_csv
 from assaylake.sources.feeds import EVENT_FEEDS, ORDERS, REVIEWS, Source, choose
 from assaylake.sources.literals import empty_frame
 
@@ -38,7 +40,8 @@ def replay(lake: Lakehouse, feeds: Iterable[str] | None = None, window_days: int
     """Cut the event exports into one landing folder per feed and window, on a calendar that all feeds share.
 
     Rows land with their text unchanged; rows that cannot be dated are left out. A feed that already has landing
-    files is skipped, so that bronze never sees its rows twice, unless `force` asks to overwrite its batches.
+    files is skipped, so that bronze never sees its rows twice, unless `force` asks to replace its batches. Batches of
+    the earlier replay that get no rows now are kept out of sight, in `_superseded`.
     Each feed is written in a single pass, however many windows there are.
     """
     if window_days < 1:
@@ -49,17 +52,23 @@ def replay(lake: Lakehouse, feeds: Iterable[str] | None = None, window_days: int
     if not pending:
         logger.info("landing is already filled, so the replay is skipped")
         return Replay(None, window_days, nothing)
+    if missing := [path for path in map(lake.export_folder, pending) if not files.exists(lake.spark, path)]:
+        raise FileNotFoundError(f"there is no export at {', '.join(missing)}")
 
     first_date = F.min("event_date").alias("event_date")
-    order_dates = stage(_self_dated(lake, ORDERS).groupBy("order_id").agg(first_date))
-    day_zero = union_all([order_dates, _self_dated(lake, REVIEWS)]).select(first_date).first()[0]
+    self_dated = dict(zip(_EVENT_TIMES, concurrently(lake.spark, partial(_self_dated, lake), _EVENT_TIMES)))
+    order_dates = self_dated[ORDERS].groupBy("order_id").agg(first_date)
+    day_zero = union_all(rows.select("event_date") for rows in self_dated.values()).select(first_date).first()[0]
     if day_zero is None:
         return Replay(None, window_days, nothing)
 
     batch = F.format_string("%04d", F.floor(F.datediff("event_date", F.lit(day_zero)) / window_days))
 
     def land(feed: Source) -> tuple[str, int]:
-        dated = with_event_date(_read_export(lake, feed), feed, order_dates)
+        if feed in self_dated:
+            dated = self_dated[feed]
+        else:
+            dated = with_event_date(_read_export(lake, feed), feed, order_dates)
         batched = dated.withColumn("batch", batch).drop("event_date")
         return feed.name, _write_batches(batched, lake.landing_folder(feed))
 
@@ -81,29 +90,37 @@ def with_event_date(rows: DataFrame, feed: Source, order_dates: DataFrame | None
 def landed_batches(lake: Lakehouse, run: Replay) -> DataFrame:
     """Count the rows that the folders of a replay hold, per feed and batch."""
 
-    def batch_of_each_row(feed: Source) -> DataFrame:
-        landing = read_csv(lake.spark, lake.landing_folder(feed), feed)
-        return landing.select(F.lit(feed.name).alias("feed"), F.col("batch").cast("int").alias("batch_id"))
+    def rows_of_each_file(feed: Source) -> DataFrame:
+        landing = Layout(feed.columns).read(lake.spark, [lake.landing_folder(feed)], columns={})
+        batch = F.regexp_extract("file_path", r"/batch=(\d+)/[^/]*$", 1).cast("int").alias("batch_id")
+        return landing.groupBy("file_path").count().select(F.lit(feed.name).alias("feed"), batch, "count")
 
     written = [feed for feed in EVENT_FEEDS if run.rows_written.get(feed.name)]
-    landed = concurrently(lake.spark, batch_of_each_row, written)
-    rows = union_all(landed) if landed else empty_frame(lake.spark, "feed string, batch_id int")
+    landed = concurrently(lake.spark, rows_of_each_file, written)
+    rows = union_all(landed) if landed else empty_frame(lake.spark, "feed string, batch_id int, count long")
     window_start = F.date_add(F.lit(run.day_zero).cast("date"), F.col("batch_id") * run.window_days)
-    return rows.groupBy("feed", "batch_id").agg(window_start.alias("window_start"), F.count("*").alias("row_count"))
+    return rows.groupBy("feed", "batch_id").agg(window_start.alias("window_start"), F.sum("count").alias("row_count"))
 
 
 def _read_export(lake: Lakehouse, feed: Source) -> DataFrame:
-    return read_csv(lake.spark, lake.export_folder(feed), feed, keep_empty_text=True)
+    return read_csv(lake.spark, lake.export_folder(feed), feed, keep_empty_text=True).drop(*FILE_COLUMNS)
 
 
 def _self_dated(lake: Lakehouse, feed: Source) -> DataFrame:
-    """The calendar takes in both self-dated feeds, whichever are replayed; one that has no export adds nothing."""
-    exported = files.exists(lake.spark, lake.export_folder(feed))
-    return with_event_date(_read_export(lake, feed) if exported else empty_frame(lake.spark, feed.raw_schema), feed)
+    """The calendar takes in both self-dated feeds, whichever are replayed. Staged, their CSV is parsed only once."""
+    return stage(with_event_date(_read_export(lake, feed), feed))
 
 
 def _write_batches(batched: DataFrame, folder: str) -> int:
+    spark = batched.sparkSession
+    earlier = [name for name in files.subfolders(spark, folder) if name.startswith("batch=")]
+    old_files = {name: files.any_file(spark, f"{folder}/{name}") for name in earlier}
     written = Observation()
     counted = batched.hint("rebalance", "batch").observe(written, F.count("*").alias("rows"))
     csv_writer(counted).mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").save(folder)
+
+    superseded = f"{folder}/_superseded/{uuid.uuid4().hex}"
+    for name, old_file in old_files.items():
+        if old_file and files.exists(spark, old_file):
+            files.move(spark, f"{folder}/{name}", f"{superseded}/{name}")
     return written.get["rows"]

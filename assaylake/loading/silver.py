@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from typing import Any
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +13,7 @@ from assaylake.functions.times import as_instant, utc_now
 from assaylake.lakehouse import PROCESSED_AT, Lakehouse
 from assaylake.operators.conform import Conformed, collapse
 from assaylake.operators.merge import is_later, replace_all, upsert
+from assaylake.session import cached
 from assaylake.sources.feeds import Source
 from assaylake.sources.table import BATCH_ID
 
@@ -33,8 +37,9 @@ class SilverLoader:
     def __call__(self, raw: DataFrame, batch_id: int | Column) -> None:
         """Load one batch. Quarantine comes first, so that the evidence is there even if the merge fails."""
         batch = self.conform(raw)
-        self.quarantine(batch, batch_id)
-        self.merge(batch)
+        with cached(batch.typed):
+            self.quarantine(batch, batch_id)
+            self.merge(batch)
 
     def load_snapshots(self, raw: DataFrame) -> None:
         """Load whole dimension snapshots, each under a batch number made from its time. Absent keys stay in silver."""
@@ -56,10 +61,25 @@ class SilverLoader:
         upsert(self.silver, rows, self.contract.key, self._period, update_if=arrived_later, keys_are_unique=True)
 
     def replace(self, batch: Conformed) -> None:
-        """Make both tables hold what this batch alone gives."""
-        self.rejects.overwrite(batch.rejected.withColumn(BATCH_ID, F.lit(_REPLACING_BATCH)), BATCH_ID)
+        """Make both tables hold what this batch alone gives. A table whose new rows fail to compute keeps its old."""
+        rejected = batch.rejected.withColumn(BATCH_ID, F.lit(_REPLACING_BATCH))
+        self.rejects.replace_partitions(rejected, BATCH_ID, clear=self.rejects.partition_values(BATCH_ID))
         replace_all(self.silver, _stamped_winners(batch), self._period)
 
 
+@dataclass(frozen=True)
+class SilverHandler:
+    """A `SilverLoader` for a stream. It holds no session, so it can be pickled and run in another process."""
+
+    lake_settings: dict[str, Any]
+    source: Source
+
+    def __call__(self, raw: DataFrame, batch_id: int) -> None:
+        SilverLoader(self.lake(raw), self.source)(raw, batch_id)
+
+    def lake(self, raw: DataFrame) -> Lakehouse:
+        return Lakehouse(raw.sparkSession, **self.lake_settings)
+
+
 def _stamped_winners(batch: Conformed) -> DataFrame:
     return batch.current().withColumn(PROCESSED_AT, utc_now())

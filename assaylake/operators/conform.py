@@ -6,7 +6,7 @@ In quarantine that text is the evidence. In silver it settles ties between versi
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from assaylake.contracts import ColumnSpec, Contract
 from assaylake.functions.columns import as_column, built_once, quoted
-from assaylake.functions.parsing import parse_as, spark_type
+from assaylake.functions.parsing import parse_as, spark_type, with_decimal_point
 from assaylake.functions.text import CASE_FUNCTIONS
 from assaylake.operators.dedupe import latest_per_key
 from assaylake.operators.quarantine import rejected_rows, valid_rows, with_reason
@@ -26,6 +26,11 @@ def as_sent(name: str) -> str:
     return f"_raw_{name}"
 
 
+def sent_columns(conformed: DataFrame, names: Iterable[str]) -> list[Column]:
+    """The raw columns behind conformed rows, under their own `names`."""
+    return [as_column(as_sent(name) if as_sent(name) in conformed.columns else name).alias(name) for name in names]
+
+
 class Conformed:
     """A batch or stream of raw rows, as a contract sees it. Undeclared columns pass through."""
 
@@ -138,5 +143,5 @@ def _rewrite(spec: ColumnSpec, raw_type: str) -> Column:
     if spec.case:
         return CASE_FUNCTIONS[spec.case](original)
     if raw_type == "string":
-        return parse_as(original, spec.type)
+        return parse_as(with_decimal_point(original) if spec.decimal_comma else original, spec.type)
     return original.try_cast(spark_type(spec.type))

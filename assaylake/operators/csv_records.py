@@ -1,18 +1,13 @@
-"""Rows and columns out of whole CSV files, matched by each file's own header."""
+"""Rows and columns out of CSV text that a table holds, a file to a row, matched by each file's own header."""
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assaylake.functions import csv_text
-from assaylake.functions.columns import built_once
-from assaylake.functions.parsing import MONEY, parse_as
-
-# The types that a column can be inferred to have, narrowest first, with how their cells are read.
-_INFERRED_TYPES = {"int": "int", "decimal": MONEY, "timestamp": "timestamp"}
 
 
 def header_names(csv_files: DataFrame) -> DataFrame:
@@ -43,61 +38,3 @@ def data_records(csv_files: DataFrame, columns: Mapping[str, str]) -> DataFrame:
         "_record",
         (F.size("_cells") != F.col("_width")).alias("_ragged"),
     )
-
-
-def first_types(csv_files: DataFrame, names: Collection[str]) -> DataFrame:
-    """The `found_type` of each of the named columns in the first file, by landing time and path, that fills it."""
-    typed = _column_values(csv_files, names).withColumn("found_type", _found_type())
-    arrival = F.when(F.isnotnull("found_type"), F.struct("landed_at", "file_path"))
-    return typed.groupBy("column_name").agg(F.min_by("found_type", arrival).alias("found_type"))
-
-
-def type_breaks(csv_files: DataFrame, known_types: Mapping[str, str | None]) -> DataFrame:
-    """One row per file and column with cells that cannot be read as the column's known type."""
-    names_of = {kind: [name for name in known_types if known_types[name] == kind] for kind in _INFERRED_TYPES}
-    known_type = F.coalesce(*(F.when(F.col("column_name").isin(names), kind) for kind, names in names_of.items()))
-    unreadable = F.coalesce(*(F.when(F.col("known_type") == kind, _unreadable(kind)) for kind in _INFERRED_TYPES))
-    # A filter on the number of bad cells would be pushed below the projection, and would read every cell again.
-    bad_cells_if_any = F.explode(F.filter(F.array(unreadable), lambda bad: F.size(bad) > 0))
-    return (
-        _column_values(csv_files, [name for names in names_of.values() for name in names])
-        .withColumn("known_type", known_type)
-        .withColumn("bad", bad_cells_if_any)
-        .select(
-            "file_path",
-            "column_name",
-            "known_type",
-            _found_type().alias("found_type"),
-            F.size("bad").cast("bigint").alias("bad_cells"),
-            F.array_min("bad").alias("example"),
-        )
-    )
-
-
-def _column_values(csv_files: DataFrame, names: Collection[str]) -> DataFrame:
-    """The non-null `values` of each file and named column. They stay in the file's own row, so nothing is shuffled."""
-    data = F.filter(csv_text.records("csv_text"), lambda _, number: number > 0)
-    fields = F.transform(csv_text.header("csv_text"), lambda name, at: F.struct(name.alias("name"), at.alias("at")))
-
-    def with_values(field: Column) -> Column:
-        cells = F.transform("_table", lambda record: csv_text.cell_value(F.get(record, field["at"])))
-        return F.struct(field["name"].alias("column_name"), F.array_compact(cells).alias("values"))
-
-    columns = F.transform(F.filter(fields, lambda field: field["name"].isin(list(names))), with_values)
-    tabled = csv_files.withColumn("_table", F.transform(data, csv_text.cells))
-    return tabled.select("file_path", "landed_at", F.inline(columns))
-
-
-@built_once
-def _unreadable(kind: str) -> Column:
-    return F.filter("values", lambda cell: F.isnull(parse_as(cell, _INFERRED_TYPES[kind])))
-
-
-def _all_readable(kind: str) -> Column:
-    return F.forall("values", lambda cell: F.isnotnull(parse_as(cell, _INFERRED_TYPES[kind])))
-
-
-@built_once
-def _found_type() -> Column:
-    narrowest = F.coalesce(*(F.when(_all_readable(kind), kind) for kind in _INFERRED_TYPES), F.lit("string"))
-    return F.when(F.size("values") > 0, narrowest)

@@ -3,25 +3,26 @@
 A key stays for good in the partition of the period in which it was inserted. Changes mostly concern recent keys, so
 a batch rewrites a few recent partitions however long the table's history is. Partitions by key hash would all be
 touched by any batch of more than a few rows.
+
+Of the whole table, a merge reads only the key columns, and sifts them where they lie. It reads whole rows only in the
+partitions that hold keys of the batch, and rewrites only those in which a row is inserted or updated.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assaylake.functions.columns import quoted
+from assaylake.operators.sieve import sift
 from assaylake.session import cached
 from assaylake.sources.table import Table
 
 PERIOD = "insert_period"
 
-# A smaller table is rewritten whole, in one pass: there is little to save by finding out which partitions change.
-SMALL_TABLE_BYTES = 2**30
-
 _UNDATED = dt.date(1970, 1, 1)
 
 
@@ -53,7 +54,7 @@ def upsert(
     update_if: Column | bool = True,
     updates: Mapping[str, Column] | None = None,
     keys_are_unique: bool = False,
-    small_table_bytes: int = SMALL_TABLE_BYTES,
+    before_write: Callable[[DataFrame], None] | None = None,
 ) -> None:
     """Insert the rows of new keys and update the others. The first rows create the table; no rows change nothing.
 
@@ -61,36 +62,45 @@ def upsert(
     the batch's values in all other columns. Both are built from `stored` and `incoming`; they may use columns of the
     batch that the table's schema lacks, which are not stored.
     A null key never matches. Repeated keys in the batch are refused; `keys_are_unique` saves that check.
+    `before_write` is shown the changes as the structs `stored` (null for an insert) and `merged`.
     """
     keys = list(keys)
     if not keys_are_unique:
         _refuse_repeated_keys(batch, keys)
     batch = batch.withColumn(PERIOD, F.coalesce(period, F.lit(_UNDATED)))
     table.finish_interrupted_write()
-    if not table.exists():
-        _write(table, batch.select(*map(quoted, table.columns)) if table.schema else batch)
+    is_new = not table.exists()
+    columns = batch.columns if is_new and not table.schema else table.columns
+    extra_columns = [name for name in batch.columns if name not in columns]
+    batch = batch.select(*map(quoted, columns + extra_columns))
+    if is_new:
+        inserts = batch.select(*map(quoted, columns))
+        if before_write:
+            nothing = F.lit(None).cast(inserts.schema)
+            before_write(inserts.select(nothing.alias("stored"), F.struct("*").alias("merged")))
+        _write(table, inserts)
         return
 
     rows = table.read()
-    extra_columns = [name for name in batch.columns if name not in rows.columns]
-    batch = batch.select(*map(quoted, rows.columns + extra_columns))
-    outcome = _merged_row(F.lit(update_if), updates or {}, extra_columns)
-    if table.size_up_to(small_table_bytes) < small_table_bytes:
-        _write(table, _merge(rows, batch, keys, "full", outcome))
-        return
-
-    # Of the whole table, only the keys are read. Unlike a full join, these joins can broadcast a small batch.
-    with cached(batch), cached(rows.select(*keys, PERIOD).join(batch, keys, "left_semi")) as matches:
-        inserts = batch.join(matches, keys, "left_anti").drop(*extra_columns)
-        periods = [row[PERIOD] for row in matches.select(PERIOD).union(inserts.select(PERIOD)).distinct().collect()]
-        touched = rows.where(F.col(PERIOD).isin(periods))
-        _write(table, _merge(touched, batch, keys, "left", outcome).unionByName(inserts))
+    with cached(batch):
+        candidates = sift(rows, batch, keys)
+        candidates = candidates.where(F.col(PERIOD).isin(_periods(candidates)))
+        pairs = _boxed(batch, keys, "incoming").join(_boxed(candidates, keys, "stored"), keys, "left")
+        merged = _merged_row(updates or {}, extra_columns).alias("merged")
+        with cached(pairs.where(F.isnull("stored") | F.lit(update_if)).select("stored", merged)) as changes:
+            changed = changes.select("merged.*")
+            if not (periods := _periods(changed)):
+                return
+            if before_write:
+                before_write(changes)
+            unchanged = rows.where(F.col(PERIOD).isin(periods)).join(changed.select(*keys), keys, "left_anti")
+            _write(table, changed.unionByName(unchanged))
 
 
 def replace_all(table: Table, rows: DataFrame, period: Column) -> None:
     """Replace the whole content of a table that later upserts go on to change."""
-    placed = rows.withColumn(PERIOD, period).select(*map(quoted, table.columns))
-    table.overwrite(placed.hint("rebalance", PERIOD), PERIOD)
+    placed = rows.withColumn(PERIOD, F.coalesce(period, F.lit(_UNDATED))).select(*map(quoted, table.columns))
+    table.replace_partitions(placed.hint("rebalance", PERIOD), PERIOD, clear=table.partition_values(PERIOD))
 
 
 def _refuse_repeated_keys(batch: DataFrame, keys: list[str]) -> None:
@@ -99,23 +109,22 @@ def _refuse_repeated_keys(batch: DataFrame, keys: list[str]) -> None:
         raise RepeatedKeyError(f"a merge needs one row per key, but got {repeated.asDict()}")
 
 
-def _merged_row(update_if: Column, updates: Mapping[str, Column], extra_columns: Sequence[str]) -> Column:
-    """The row to keep, given the structs `stored` and `incoming`, either of which may be null."""
+def _periods(rows: DataFrame) -> list[dt.date]:
+    """The calendar bounds this list."""
+    return [period for (period,) in rows.select(PERIOD).distinct().collect()]
+
+
+def _boxed(rows: DataFrame, keys: list[str], name: str) -> DataFrame:
+    return rows.select(*keys, F.struct("*").alias(name))
+
+
+def _merged_row(updates: Mapping[str, Column], extra_columns: Sequence[str]) -> Column:
+    """The row to write, given the structs `incoming` and `stored`, which may be null."""
     inserted = F.col("incoming").dropFields(*map(quoted, extra_columns)) if extra_columns else F.col("incoming")
     updated = inserted
     for name, value in {**updates, PERIOD: stored(PERIOD)}.items():
         updated = updated.withField(quoted(name), value)
-    return (
-        F.when(F.isnull("stored"), inserted)
-        .when(F.isnotnull("incoming") & update_if, updated)
-        .otherwise(F.col("stored"))
-    )
-
-
-def _merge(rows: DataFrame, batch: DataFrame, keys: list[str], how: str, outcome: Column) -> DataFrame:
-    left = rows.select(*keys, F.struct("*").alias("stored"))
-    right = batch.select(*keys, F.struct("*").alias("incoming"))
-    return left.join(right, keys, how).select(outcome.alias("merged")).select("merged.*")
+    return F.when(F.isnull("stored"), inserted).otherwise(updated)
 
 
 def _write(table: Table, rows: DataFrame) -> None:

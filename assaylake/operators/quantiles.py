@@ -8,7 +8,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from assaylake.operators.running import block_for_large_groups, magnitude_block, running_sum, with_earlier
+from assaylake.operators.running import magnitude_block, running_sum, with_earlier
 
 
 def value_counts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -16,17 +16,13 @@ def value_counts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.groupBy(*keys, "value").agg(F.count("*").alias("copies"))
 
 
-def with_ranks(counts: DataFrame, key: str, sizes_from: DataFrame | None = None, **totals: Column) -> DataFrame:
+def with_ranks(counts: DataFrame, key: str, **totals: Column) -> DataFrame:
     """Add to counts of non-null values `below`, the number of smaller values in the group, and the group's size `n`.
 
     Group the result by `key` and use the aggregates below. `totals` are further sums over the group.
-    All groups are taken to be large, unless `sizes_from` gives rows that are cheap to read and show which ones are.
     """
-    block = magnitude_block("value")
-    if sizes_from is not None:
-        block = block_for_large_groups(sizes_from, key, block)
     below = {"below": running_sum("copies")}
-    return with_earlier(counts, [key], ["value"], block, below, totals={"n": "copies", **totals})
+    return with_earlier(counts, [key], ["value"], magnitude_block("value"), below, totals={"n": "copies", **totals})
 
 
 def value_at(position: Column) -> Column:

@@ -9,13 +9,6 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from assaylake.functions.columns import ColumnOrName
-from assaylake.operators.frequent import commonest_values
-
-# A task sorts a group of this size in no time.
-LARGE_GROUP_ROWS = 50_000
-
-# So many of the commonest keys are looked at. Each of the others holds at most about a 5,000th of the rows.
-_COMMONEST_KEYS = 5_000
 
 
 @dataclass(frozen=True)
@@ -46,7 +39,7 @@ def with_earlier(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    block: Column | None,
+    block: Column,
     figures: Mapping[str, Running],
     *,
     totals: Mapping[str, ColumnOrName] | None = None,
@@ -56,35 +49,20 @@ def with_earlier(
 
     A window would sort a whole group in one task. Here the expression `block`, which must rise and fall with
     `order`, cuts a group into stretches. The stretches are scanned in parallel, and only their one-row summaries meet
-    in one place. A group whose block is null throughout stays whole, as do all groups if there is no block at all.
-    Keys must not be null.
+    in one place. Keys and blocks must not be null.
 
     `totals` maps further new columns to values that are summed over the whole group.
     """
     totals = totals or {}
-    if block is None:
-        earlier, group = _earlier_rows(keys, order, descending), Window.partitionBy(*keys)
-        running = {name: _over(figure, earlier, F.lit(None)) for name, figure in figures.items()}
-        return rows.withColumns(running | {name: F.sum(value).over(group) for name, value in totals.items()})
-
     stretch = [*keys, "_block"]
     blocked = rows.withColumn("_block", block)
-    carried = _carried_into_blocks(blocked.where(F.isnotnull("_block")), keys, figures, totals, descending)
-    earlier, whole_stretch = _earlier_rows(stretch, order, descending), Window.partitionBy(*stretch)
-    running = {name: _over(figure, earlier, F.col(name)) for name, figure in figures.items()}
-    sums = {name: F.coalesce(name, F.sum(value).over(whole_stretch)) for name, value in totals.items()}
-    return blocked.join(carried, stretch, "left").withColumns(running | sums).drop("_block")
-
-
-def block_for_large_groups(rows: DataFrame, key: str, block: Column, limit: int = LARGE_GROUP_ROWS) -> Column | None:
-    """`block` for the keys that have more than about `limit` rows, and null for the others; None if no key has.
-
-    The keys are found by a sketch, so no row is shuffled. Its errors cannot change a result: they only decide
-    whether a group is scanned whole or in stretches.
-    """
-    commonest = commonest_values(rows, key, places=_COMMONEST_KEYS, counters=4 * _COMMONEST_KEYS)
-    large = [row.value for row in commonest.where(F.col("rows") > limit).collect()]
-    return F.when(F.col(key).isin(large), block) if large else None
+    carried = _carried_into_blocks(blocked, keys, figures, totals, descending)
+    earlier = _earlier_rows(stretch, order, descending)
+    running = {
+        name: figure.combine(F.col(name), figure.aggregate(figure.value).over(earlier))
+        for name, figure in figures.items()
+    }
+    return blocked.join(carried, stretch, "left").withColumns(running).drop("_block")
 
 
 def magnitude_block(number: str) -> Column:
@@ -121,7 +99,3 @@ def _carried_into_blocks(
 def _earlier_rows(keys: Sequence[str], order: Sequence[str], descending: bool) -> WindowSpec:
     ordered = Window.partitionBy(*keys).orderBy(*(map(F.desc, order) if descending else order))
     return ordered.rowsBetween(Window.unboundedPreceding, -1)
-
-
-def _over(figure: Running, window: WindowSpec, carried: Column) -> Column:
-    return figure.combine(carried, figure.aggregate(figure.value).over(window))

@@ -45,6 +45,7 @@ def versions(states: DataFrame, key: str, attributes: Sequence[str], current: Da
 
 def merge_versions(history: Table, states: DataFrame, key: str, attributes: Sequence[str], grain: str) -> None:
     """Merge later snapshots into a stored history, closing and opening versions. A repeat changes nothing."""
+    history.finish_interrupted_write()
     current = history.read().where("is_current") if history.exists() else None
     changed = versions(states, key, attributes, current)
     upsert(history, changed, [key, "version_no"], period_start("valid_from", grain), keys_are_unique=True)

@@ -17,36 +17,37 @@ from assaylake.sources.feeds import DIMENSIONS, Source, choose
 
 
 def run_dimensions(lake: Lakehouse, names: Iterable[str] | None = None, history: bool = False) -> RunReport:
-    """Load and gate the dimensions. With `history`, every version of their rows is kept as well.
+    """Load and gate the dimensions, and show their tables to SQL. With `history`, every version of a row is kept too.
 
-    An export folder holds either the current snapshot, which is loaded on every run, or a subfolder per snapshot.
-    Subfolders are loaded in the order of their names, going on after the last one that was finished. The gate
-    then judges the state that consumers will see.
+    An export holds either the current snapshot, which is loaded on every run, or a subfolder per snapshot. Subfolders
+    are loaded and gated in the order of their names, going on after the last one that was finished. The report has the
+    last verdict.
     """
-    chains = {dimension.asset: partial(_catch_up, lake, dimension, history) for dimension in choose(names, DIMENSIONS)}
-    return run_chains(lake.spark, chains)
+    chosen = choose(names, DIMENSIONS)
+    report = run_chains(lake.spark, {each.asset: partial(_catch_up, lake, each, history) for each in chosen})
+    lake.register_sources(chosen)
+    return report
 
 
-def load_snapshot(lake: Lakehouse, dimension: Source, snapshot: str, history: bool = False) -> None:
-    """Replace bronze by one snapshot, and merge it into silver."""
+def load_snapshot(lake: Lakehouse, dimension: Source, snapshot: str, history: bool = False) -> GateResult:
+    """Replace bronze by one snapshot, merge it into silver, and gate the result."""
     refresh_dimension(lake, dimension.name, snapshot)
     bronze = lake.raw(dimension)
     SilverLoader(lake, dimension).load_snapshots(bronze)
     if history:
         load_history(lake, dimension, bronze)
+    return gate_silver(lake, dimension)
 
 
 def _catch_up(lake: Lakehouse, dimension: Source, history: bool) -> GateResult:
-    export, snapshots = lake.export_folder(dimension), snapshot_folders(lake, dimension)
-    if not files.exists(lake.spark, export):
-        raise FileNotFoundError(f"there is no export at {export}")
-    if not snapshots:
-        load_snapshot(lake, dimension, export, history)
+    if not (snapshots := snapshot_folders(lake, dimension)):
+        return load_snapshot(lake, dimension, lake.export_folder(dimension), history)
 
     bookmark = lake.state_path(f"last_snapshot/{dimension.name}")
     finished = files.latest_version(lake.spark, bookmark) or ""
+    verdict = None
     for name, snapshot in snapshots.items():
         if name > finished:
-            load_snapshot(lake, dimension, snapshot, history)
+            verdict = load_snapshot(lake, dimension, snapshot, history)
             files.save_version(lake.spark, bookmark, name)
-    return gate_silver(lake, dimension)
+    return verdict or gate_silver(lake, dimension)

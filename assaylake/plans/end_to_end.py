@@ -29,7 +29,6 @@ def run_end_to_end(lake: Lakehouse) -> RunReport:
         report += run_gold(lake)
     else:
         report += not_run(f"gold.{name}" for name in CORE_MARTS)
-    lake.register_tables()
     return report
 
 

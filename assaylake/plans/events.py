@@ -3,64 +3,52 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from enum import StrEnum
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from assaylake.lakehouse import Lakehouse
-from assaylake.loading.evolving import EvolvingBronze
-from assaylake.loading.silver import SilverLoader
+from assaylake.loading.silver import SilverHandler
 from assaylake.plans.report import RunReport, run_chains
 from assaylake.quality.gate import gate_silver
 from assaylake.quality.results import GateResult
-from assaylake.sources.csv_files import stream_whole_files
 from assaylake.sources.feeds import EVENT_FEEDS, Source, choose
-from assaylake.streaming.ingest import stream_evolving_bronze, stream_to_bronze, stream_to_silver
+from assaylake.streaming.ingest import stream_to_bronze, stream_to_silver
 
 
-class SchemaPolicy(StrEnum):
-    """How bronze treats a feed's headers. A feed cannot change between `FIXED` and the others after its first run."""
+def run_events(lake: Lakehouse, feeds: Iterable[str] | None = None, guard_types: bool = False) -> RunReport:
+    """Load what is new since the last run, gate each silver table, and show the tables to SQL.
 
-    FIXED = "fixed"  # A file with another header stops the feed. This is the fastest.
-    EVOLVING = "evolving"  # Cells are placed by name, and new columns widen bronze.
-    GUARDED = "guarded"  # The same, but a file that breaks a column's inferred type is reported and not loaded.
-
-
-def run_events(
-    lake: Lakehouse, feeds: Iterable[str] | None = None, schema: SchemaPolicy = SchemaPolicy.FIXED
-) -> RunReport:
-    """Load what is new since the last run, gate each silver table, and return when all feeds have caught up."""
-    chains = {feed.asset: partial(_catch_up, lake, feed, schema) for feed in choose(feeds, EVENT_FEEDS)}
-    return run_chains(lake.spark, chains)
+    Cells are placed by header name, and a new column widens bronze. With `guard_types`, a file that breaks a column's
+    inferred type is reported and not loaded.
+    """
+    chosen = choose(feeds, EVENT_FEEDS)
+    report = run_chains(lake.spark, {feed.asset: partial(_catch_up, lake, feed, guard_types) for feed in chosen})
+    lake.register_sources(chosen)
+    return report
 
 
 def follow_events(
-    lake: Lakehouse, interval: str, feeds: Iterable[str] | None = None, schema: SchemaPolicy = SchemaPolicy.FIXED
+    lake: Lakehouse, interval: str, feeds: Iterable[str] | None = None, guard_types: bool = False
 ) -> list[StreamingQuery]:
     """The same job without an end, on the same checkpoints: its streams load every `interval` and gate each batch."""
-    return [query for feed in choose(feeds, EVENT_FEEDS) for query in _keep_loading(lake, feed, interval, schema)]
+    queries = []
+    for feed in choose(feeds, EVENT_FEEDS):
+        queries.append(stream_to_bronze(lake, feed, interval, guard_types=guard_types))
+        load = partial(_load_and_gate, SilverHandler(lake.settings, feed))
+        queries.append(stream_to_silver(lake, feed, interval, load))
+    return queries
 
 
-def _catch_up(lake: Lakehouse, feed: Source, schema: SchemaPolicy) -> GateResult:
-    _load_bronze(lake, feed, None, schema)
+def _catch_up(lake: Lakehouse, feed: Source, guard_types: bool) -> GateResult:
+    stream_to_bronze(lake, feed, guard_types=guard_types)
     stream_to_silver(lake, feed)
     return gate_silver(lake, feed)
 
 
-def _keep_loading(lake: Lakehouse, feed: Source, interval: str, schema: SchemaPolicy) -> list[StreamingQuery]:
-    loader = SilverLoader(lake, feed)
-
-    def load_and_gate(raw: DataFrame, batch_id: int) -> None:
-        loader(raw, batch_id)
-        gate_silver(lake, feed)
-
-    return [_load_bronze(lake, feed, interval, schema), stream_to_silver(lake, feed, interval, load_and_gate)]
-
-
-def _load_bronze(lake: Lakehouse, feed: Source, interval: str | None, schema: SchemaPolicy) -> StreamingQuery:
-    if schema == SchemaPolicy.FIXED:
-        return stream_to_bronze(lake, feed, interval)
-    bronze = EvolvingBronze(lake, feed.name, feed.columns, guard_types=schema == SchemaPolicy.GUARDED)
-    return stream_evolving_bronze(bronze, stream_whole_files(lake.spark, lake.landing_folder(feed)), interval)
+def _load_and_gate(load: SilverHandler, raw: DataFrame, batch_id: int) -> None:
+    load(raw, batch_id)
+    lake = load.lake(raw)
+    gate_silver(lake, load.source)
+    lake.register_sources([load.source])

@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from functools import partial
 
 from assaylake.contracts import load_contract
-from assaylake.lakehouse import Lakehouse
+from assaylake.lakehouse import GATE_LOG, Lakehouse
 from assaylake.marts.catalog import CORE_MARTS, build_mart, refresh_mart
 from assaylake.plans.report import RunReport, not_run, run_chains
 from assaylake.quality.gate import blocked_assets, publish_if_passes, run_gate
@@ -21,8 +21,11 @@ logger = logging.getLogger(__name__)
 
 
 def run_gold(lake: Lakehouse, marts: Iterable[str] = CORE_MARTS, guarded: bool = False) -> RunReport:
-    """Overwrite and then gate the marts. If `guarded`, the gate comes first, and a blocked mart keeps its old rows."""
-    return run_chains(lake.spark, {f"gold.{name}": partial(_rebuild, lake, name, guarded) for name in marts})
+    """Overwrite and gate the marts, and show them to SQL. If `guarded`, a mart that fails keeps its old rows."""
+    marts = list(marts)
+    report = run_chains(lake.spark, {f"gold.{name}": partial(_rebuild, lake, name, guarded) for name in marts})
+    lake.register_tables([GATE_LOG, *(("gold", name) for name in marts)])
+    return report
 
 
 def run_gold_unless_blocked(lake: Lakehouse, marts: Iterable[str] = CORE_MARTS, guarded: bool = False) -> RunReport:

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from assaylake.functions.columns import total
 from assaylake.lakehouse import Lakehouse
-from assaylake.loading.exports import restore_export
+from assaylake.loading.exports import landing_file_writer, restore_export
+from assaylake.loading.inspection import catalog_sizes, file_outcomes
+from assaylake.loading.replay import replay
 from assaylake.loading.silver import SilverLoader
 from assaylake.marts.catalog import MARTS
 from assaylake.operators.frames import union_all
@@ -18,10 +20,10 @@ from assaylake.plans.end_to_end import run_end_to_end
 from assaylake.plans.events import run_events
 from assaylake.plans.gold import run_gold
 from assaylake.plans.report import RunReport
-from assaylake.session import concurrently
+from assaylake.session import concurrently, fresh_folder, stage
 from assaylake.sources.csv_files import csv_writer
 from assaylake.sources.deliveries import deliver_in_steps
-from assaylake.sources.feeds import DIMENSIONS, EVENT_FEEDS, ORDERS, SOURCES, Source
+from assaylake.sources.feeds import DIMENSIONS, EVENT_FEEDS, ORDERS, PAYMENTS, REVIEWS, SOURCES, Source
 from assaylake.tables import Archive
 
 _VERDICT = ("n_critical_failed", "n_warning_failed", "status")
@@ -29,8 +31,7 @@ _VERDICT = ("n_critical_failed", "n_warning_failed", "status")
 
 def run_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """From CSV exports to gated gold: the size and the verdict of all eleven tables."""
-    archive = Archive(spark, data_dir)
-    lake = Lakehouse.sized_for(archive, *SOURCES)
+    archive, lake = Archive(spark, data_dir), Lakehouse.scratch(spark)
     concurrently(spark, lambda source: restore_export(archive, lake, source), SOURCES)
     report = run_end_to_end(lake)
     report.raise_errors()
@@ -39,8 +40,7 @@ def run_all(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_streaming_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event job, run after each of two deliveries: rows per layer and the last verdict of each feed."""
-    archive = Archive(spark, data_dir)
-    lake = Lakehouse.sized_for(archive, *EVENT_FEEDS)
+    archive, lake = Archive(spark, data_dir), Lakehouse.scratch(spark)
     landing = {lake.landing_folder(feed): archive.raw(feed) for feed in EVENT_FEEDS}
     reports = [run_events(lake) for _ in deliver_in_steps(landing, 2, writer=csv_writer)]
     for report in reports:
@@ -48,10 +48,32 @@ def run_streaming_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return _rows_per_layer(lake, EVENT_FEEDS, reports[-1])
 
 
+def run_events_new_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The event job on three deliveries of files whose headers change: what became of each file's records."""
+    archive, lake = Archive(spark, data_dir), Lakehouse.scratch(spark)
+    totals = {PAYMENTS: "payment_value", REVIEWS: "review_score"}
+    landing = {lake.landing_folder(feed): archive.landing_files(feed.name) for feed in totals}
+    for _ in deliver_in_steps(landing, 3, time="landed_at", writer=landing_file_writer):
+        run_events(lake, [feed.name for feed in totals]).raise_errors()
+    return union_all(file_outcomes(lake, feed, column) for feed, column in totals.items())
+
+
+def run_jobs_into_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each job alone, on exports and landing folders outside the root: the tables that SQL finds after each."""
+    archive, names = Archive(spark, data_dir), {source.name: f"{source.raw_table}.csv" for source in SOURCES}
+    lake = Lakehouse.scratch(spark, exports=fresh_folder(spark), landing=fresh_folder(spark), export_names=names)
+    concurrently(spark, lambda source: restore_export(archive, lake, source, all_snapshots=False), SOURCES)
+    replay(lake)
+    found = []
+    for name, job in {"events": run_events, "dimensions": run_dimensions, "gold": run_gold}.items():
+        job(lake).raise_errors()
+        found.append(stage(catalog_sizes(lake).select(F.lit(name).alias("after_job"), "*")))
+    return union_all(found)
+
+
 def run_batch_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dimension job over all snapshots: rows per layer and the last verdict of each dimension."""
-    archive = Archive(spark, data_dir)
-    lake = Lakehouse.sized_for(archive, *DIMENSIONS)
+    archive, lake = Archive(spark, data_dir), Lakehouse.scratch(spark)
     concurrently(spark, lambda dimension: restore_export(archive, lake, dimension), DIMENSIONS)
     report = run_dimensions(lake)
     report.raise_errors()
@@ -90,7 +112,7 @@ def run_guarded_marts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _with_silver(archive: Archive, sources: Sequence[Source]) -> Lakehouse:
     """A new lakehouse whose silver tables hold the archived rows of the sources."""
-    lake = Lakehouse.sized_for(archive, *sources)
+    lake = Lakehouse.scratch(archive.spark)
 
     def load(source: Source) -> None:
         loader = SilverLoader(lake, source)

@@ -90,7 +90,7 @@ def outlying_prices(tables: Tables, factor: int = 5, min_items: int = 5) -> Data
     middle_two = value_at((F.col("n") - 1) / 2) + value_at(F.col("n") / 2)
     prices = value_counts(items.withColumnRenamed("price", "value"), ["product_id"])
     products = (
-        with_ranks(prices, "product_id", sizes_from=tables.raw(ITEMS))
+        with_ranks(prices, "product_id")
         .groupBy("product_id")
         .agg(
             (middle_two / 2).cast("decimal(11,3)").alias("median_price"),

@@ -3,80 +3,98 @@
 from __future__ import annotations
 
 import csv
-from contextlib import closing
+import re
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
-from assaylake.functions.columns import ddl
+from assaylake.functions.columns import ddl, null
 from assaylake.functions.times import as_utc_time
+from assaylake.operators.frames import union_all
 from assaylake.session import list_files_in_one_wave
 from assaylake.sources import files
 from assaylake.sources.feeds import Source
+from assaylake.sources.literals import empty_frame
 
 # One row per whole CSV file.
 CSV_FILE_SCHEMA = "file_path string, landed_at timestamp_ntz, csv_text string"
+# What every record knows about its file: the path, and the time of the file's last change.
+FILE_COLUMNS = ("file_path", "landed_at")
 
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
-# Without enforceSchema, a file whose header differs from the schema fails the read instead of shifting its cells.
-_READ_OPTIONS = _DIALECT | {"multiLine": True, "enforceSchema": False}
-
 # A file with multi-line cells is read by a single task, so files are kept small enough to spread the work.
 _WRITE_OPTIONS = _DIALECT | {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "maxRecordsPerFile": 500_000}
 
-# Copied files often keep their old modification time. By default Spark would skip, without a word, any that are a week
-# older than the newest.
-_STREAM_OPTIONS = {"recursiveFileLookup": True, "maxFileAge": "3650d"}
-
-_BYTE_ORDER_MARK = "\ufeff"
+# Nearly every header ends within the first size. One that does not end within the second is not a header.
+_HEADER_BYTES = (2**10, 2**20)
+_QUOTED_NAME = r'(?<![^,\r\n﻿])"(?:[^"]|"")*+"?'
+# The first record, after any byte order mark and blank lines, and its ending.
+_HEADER = re.compile(rf"﻿?[\r\n]*((?:{_QUOTED_NAME}|[^\r\n])*+)(\r\n|\n|\r(?=.))?", re.DOTALL)
 _NOT_A_CHARACTER = "\uffff"
 
 
+@dataclass(frozen=True)
+class Layout:
+    """What files must share to be read in one scan: the names in their header, and how their records end."""
+
+    names: tuple[str, ...]
+    ending: str = "\n"
+
+    def read(
+        self, spark: SparkSession, paths: Sequence[str], columns: Mapping[str, tuple[str, str]], **options: str
+    ) -> DataFrame:
+        """The records with `FILE_COLUMNS`. `columns` maps header names to a column and its type; a lacking one is null.
+
+        Told the record ending, Spark leaves the line breaks inside quoted cells as they are.
+        """
+        list_files_in_one_wave(spark)
+        schema = ddl({f"_{at}": columns.get(name, ("", "string"))[1] for at, name in enumerate(self.names)})
+        reader = spark.read.schema(schema).options(**_DIALECT, multiLine=True, lineSep=self.ending, **options)
+        cells = (
+            (F.col(f"_{self.names.index(name)}") if name in self.names else null(kind)).alias(column)
+            for name, (column, kind) in columns.items()
+        )
+        landed_at = as_utc_time(F.col("_metadata.file_modification_time")).alias("landed_at")
+        literal_paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
+        return reader.csv(literal_paths).select(*cells, "_metadata.file_path", landed_at)
+
+
 def csv_writer(rows: DataFrame) -> DataFrameWriter:
     return rows.write.format("csv").options(**_WRITE_OPTIONS)
 
 
-def header_schema(spark: SparkSession, path: str, source: Source) -> str | None:
-    """The columns in the header of a file under `path`, unknown ones as text; None if there is no file."""
-    sample = files.any_file(spark, path)
-    if sample is None:
-        return None
-    with closing(files.text_lines(spark, sample)) as lines:
-        names = next(filter(None, csv.reader(line.removeprefix(_BYTE_ORDER_MARK) for line in lines)), [])
-    if missing := [name for name in source.columns if name not in names]:
-        raise ValueError(f"{sample} lacks the columns {missing} of {source.name}")
-    return ddl({name: source.raw_types.get(name, "string") for name in names})
+def layouts(spark: SparkSession, paths: Sequence[str]) -> dict[Layout, list[str]]:
+    """The files by layout, in the order given. Only their headers are read, and files without one are left out."""
+    usual, longest = _HEADER_BYTES
+    groups = defaultdict(list)
+    for path, start in zip(paths, files.beginnings(spark, paths, usual), strict=True):
+        header, ending = _HEADER.match(start.decode(errors="replace")).groups()
+        if not ending and len(start) == usual:
+            (start,) = files.beginnings(spark, [path], longest)
+            header, ending = _HEADER.match(start.decode(errors="replace")).groups()
+            if not ending and len(start) == longest:
+                raise ValueError(f"{path} does not start with a CSV header")
+        if header:
+            groups[Layout(tuple(next(csv.reader([header]))), ending or "\n")].append(path)
+    return dict(groups)
 
 
 def read_csv(spark: SparkSession, path: str, source: Source, keep_empty_text: bool = False) -> DataFrame:
-    """A file or folder of a source's CSV files, with the columns that their header names.
+    """A file or folder of a source's CSV files, with the columns that their headers name, and `FILE_COLUMNS`.
 
     Empty cells are null. With `keep_empty_text`, a pair of quotes stays empty text, so it can be written out as it was.
     """
-    list_files_in_one_wave(spark)
-    schema = header_schema(spark, path, source) or source.raw_schema
-    reader = spark.read.schema(schema).options(**_READ_OPTIONS)
-    return reader.csv(path, nullValue=_NOT_A_CHARACTER if keep_empty_text else None)
-
-
-def stream_csv(spark: SparkSession, folder: str, schema: str, **options: str | int) -> DataFrame:
-    """The records of each new file in `folder` or any folder below it."""
-    return _file_stream(spark, folder, options).schema(schema).options(**_READ_OPTIONS).csv(folder)
-
-
-def stream_whole_files(spark: SparkSession, folder: str, **options: str | int) -> DataFrame:
-    """Each new file in or below `folder` as one row of `CSV_FILE_SCHEMA`."""
-    texts = _file_stream(spark, folder, options).text(folder, wholetext=True)
-    return texts.select(
-        "_metadata.file_path",
-        as_utc_time("_metadata.file_modification_time").alias("landed_at"),
-        F.ltrim("value", F.lit(_BYTE_ORDER_MARK)).alias("csv_text"),
-    )
+    options = {"nullValue": _NOT_A_CHARACTER} if keep_empty_text else {}
 
+    def scan(layout: Layout, paths: list[str]) -> DataFrame:
+        if missing := [name for name in source.columns if name not in layout.names]:
+            raise ValueError(f"{paths[0]} lacks the columns {missing} of {source.name}")
+        columns = {name: (name, source.raw_types.get(name, "string")) for name in layout.names}
+        return layout.read(spark, paths, columns, **options)
 
-def _file_stream(spark: SparkSession, folder: str, options: dict[str, str | int]) -> DataStreamReader:
-    list_files_in_one_wave(spark)
-    files.make_folder(spark, folder)
-    return spark.readStream.options(**_STREAM_OPTIONS | options)
+    scans = [scan(layout, paths) for layout, paths in layouts(spark, files.data_files(spark, path)).items()]
+    return union_all(scans or [empty_frame(spark, f"{source.raw_schema}, {CSV_FILE_SCHEMA}").drop("csv_text")])

@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import Any
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamReader
+
+from assaylake.session import list_files_in_one_wave
+
+# Spark skips, without a word, files that are this much older than the newest. Unpacked files are often dated 1970.
+_ANY_AGE = "3650000d"
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -43,27 +49,30 @@ def any_file(spark: SparkSession, path: str) -> str | None:
     return next((status.getPath().toString() for status in _data_files(*_locate(spark, path))), None)
 
 
-def size_up_to(spark: SparkSession, path: str, limit: int) -> int:
-    """The bytes in the data files under `path`, or `limit` if there are more. The listing ends at the limit."""
-    total = 0
-    for status in _data_files(*_locate(spark, path)):
-        total += status.getLen()
-        if total >= limit:
-            return limit
-    return total
+def data_files(spark: SparkSession, path: str) -> list[str]:
+    """All non-empty data files under `path`, at any depth, sorted."""
+    return sorted(status.getPath().toString() for status in _data_files(*_locate(spark, path)))
 
 
-def text_lines(spark: SparkSession, path: str) -> Iterator[str]:
-    """The lines of a UTF-8 file, which may be compressed, for reading its first few."""
-    file_system, location = _locate(spark, path)
+def new_files(spark: SparkSession, folder: str, **options: str | int) -> DataStreamReader:
+    """A reader that streams each file in or below `folder` once, whatever its date. Options go to the file source."""
+    list_files_in_one_wave(spark)
+    make_folder(spark, folder)
+    return spark.readStream.options(recursiveFileLookup=True, maxFileAge=_ANY_AGE, **options)
+
+
+def beginnings(spark: SparkSession, paths: Sequence[str], size: int) -> Iterator[bytes]:
+    """The first `size` bytes of each file, after decompression. The files must be on one file system."""
+    if not paths:
+        return
+    file_system, _ = _locate(spark, paths[0])
     codecs = _java(spark, "org.apache.hadoop.io.compress.CompressionCodecFactory")(file_system.getConf())
-    codec = codecs.getCodec(location)
-    stream = file_system.open(location)
-    try:
-        text = _java(spark, "java.io.InputStreamReader")(codec.createInputStream(stream) if codec else stream, "UTF-8")
-        yield from iter(_java(spark, "java.io.BufferedReader")(text).readLine, None)
-    finally:
-        stream.close()
+    for location in map(_java(spark, "org.apache.hadoop.fs.Path"), paths):
+        codec, stream = codecs.getCodec(location), file_system.open(location)
+        try:
+            yield bytes((codec.createInputStream(stream) if codec else stream).readNBytes(size))
+        finally:
+            stream.close()
 
 
 def latest_version(spark: SparkSession, folder: str) -> str | None:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import posixpath
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -39,13 +40,13 @@ class Table:
     def exists(self) -> bool:
         return files.any_file(self.spark, self.path) is not None
 
-    def size_up_to(self, limit: int) -> int:
-        """The table's bytes, or `limit` if there are more."""
-        return files.size_up_to(self.spark, self.path, limit)
-
     def partition(self, column: str, value: object) -> Table:
         return Table(self.spark, f"{self.path}/{column}={value}")
 
+    def partition_values(self, column: str) -> list[str]:
+        folders = (name.partition("=") for name in files.subfolders(self.spark, self.path))
+        return [value for name, _, value in folders if name == column]
+
     def read(self) -> DataFrame:
         if self.schema is not None and not files.exists(self.spark, self.path):
             return empty_frame(self.spark, self.schema)
@@ -53,9 +54,7 @@ class Table:
 
     def read_stream(self, **options: str | int) -> DataFrame:
         """The rows of an append-only table as they are added. Options go to Spark's file source."""
-        files.make_folder(self.spark, self.path)
-        reader = self.spark.readStream.schema(self.schema).options(recursiveFileLookup=True, **options)
-        return reader.parquet(self.path)
+        return files.new_files(self.spark, self.path, **options).schema(self.schema).parquet(self.path)
 
     def append(self, rows: DataFrame) -> None:
         rows.write.mode("append").parquet(self.path)
@@ -64,17 +63,19 @@ class Table:
         """Append under a batch number, or an expression for one. A retry replaces its first attempt."""
         self.replace_partitions(rows.withColumn(BATCH_ID, F.lit(batch_id)), BATCH_ID)
 
-    def overwrite(self, rows: DataFrame, *partition_by: str) -> None:
-        """Replace rows and schema. The old rows go first, so this is for tables that can be loaded again."""
-        rows.write.mode("overwrite").parquet(self.path, partitionBy=list(partition_by) or None)
-
-    def replace_partitions(self, rows: DataFrame, column: str) -> None:
-        """Replace the partitions that `rows` fall in and leave the others; without rows, nothing is written.
+    def replace_partitions(self, rows: DataFrame, column: str, clear: Iterable[object] = ()) -> None:
+        """Replace the partitions that `rows` fall in, and empty those of `clear` that they do not. The others stay.
 
         Spark swaps the partitions in only after every task has finished. `rows` may therefore be computed from this
         very table, and a job that fails on the way leaves it as it was.
         """
+        folders = (self.partition(column, value).path for value in clear)
+        old_files = {folder: files.any_file(self.spark, folder) for folder in folders}
         rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(self.path)
+        for folder, old_file in old_files.items():
+            # An old file is left only if there were no rows to take its place.
+            if old_file and files.exists(self.spark, old_file):
+                empty_frame(self.spark, rows.drop(column).schema).write.mode("overwrite").parquet(folder)
 
     def finish_interrupted_write(self) -> None:
         """Move in the new partitions of a `replace_partitions` that died after Spark had removed the old ones."""
@@ -86,12 +87,8 @@ class Table:
     def swap(self, rows: DataFrame) -> DataFrame:
         """Replace rows and schema with the guarantees of `replace_partitions`, and return what is now stored."""
         edition = self.partition(_EDITION, _CURRENT)
-        old_file = files.any_file(self.spark, edition.path)
-        if old_file is None:
-            edition.overwrite(rows)
+        if edition.exists():
+            self.replace_partitions(rows.withColumn(_EDITION, F.lit(_CURRENT)), _EDITION, clear=[_CURRENT])
         else:
-            self.replace_partitions(rows.withColumn(_EDITION, F.lit(_CURRENT)), _EDITION)
-            # An old file is left only if there were no rows to take its place.
-            if files.exists(self.spark, old_file):
-                edition.overwrite(empty_frame(self.spark, rows.schema))
+            rows.write.mode("overwrite").parquet(edition.path)
         return self.spark.read.schema(rows.schema).parquet(edition.path)

@@ -1,4 +1,8 @@
-"""The daily orders mart, kept current from the stream instead of being rebuilt each night."""
+"""The daily orders mart, kept current from the stream instead of being rebuilt each night.
+
+A keyed table has each order's current group. What a batch changes there goes to a ledger, as counts that join and leave
+groups. Ledger and mart are partitioned by month of purchase, and a batch reads and rewrites only the months it affects.
+"""
 
 from __future__ import annotations
 
@@ -8,18 +12,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from assaylake.functions.columns import ddl
+from assaylake.functions.columns import ddl, rows_of
+from assaylake.functions.times import period_start
 from assaylake.lakehouse import Lakehouse
-from assaylake.operators.merge import PERIOD, is_later, stored, upsert
+from assaylake.operators.merge import PERIOD, is_later, upsert
+from assaylake.sources import files
 from assaylake.sources.feeds import ORDERS
-from assaylake.sources.table import Table
+from assaylake.sources.table import BATCH_ID, Table
 from assaylake.streaming.runner import run_stream
 
+MONTH = "order_month"
+
 _NAME = "daily_orders_live"
+_PLACE = ("order_date", "order_status", "ingestion_ts")
 
 
 def live_daily_orders(lake: Lakehouse) -> Table:
-    schema = "order_date date, order_status string, order_count bigint, last_ingestion_ts timestamp_ntz"
+    schema = f"order_date date, order_status string, order_count bigint, last_ingestion_ts timestamp_ntz, {MONTH} date"
     return lake.table("gold", _NAME, schema)
 
 
@@ -31,47 +40,47 @@ def maintain_daily_orders(lake: Lakehouse, interval: str | None = None) -> Strea
 
 def update_daily_orders(lake: Lakehouse, raw: DataFrame, batch_id: int) -> None:
     """Recount the dates that a batch's orders leave or join; a group that has lost its last order is not rewritten."""
-    places = _move_orders(lake, raw, batch_id)
-    moves = places.where(F.col("moved_in") == batch_id).select(F.explode(F.array("order_date", "moved_from")))
+    schema = f"order_date date, order_status string, ingestion_ts timestamp_ntz, orders bigint, {MONTH} date"
+    ledger = Table(lake.spark, lake.state_path(f"{_NAME}_ledger"), f"{schema}, {BATCH_ID} bigint")
+    entries = Table(lake.spark, ledger.partition(BATCH_ID, batch_id).path, schema)
+    _move_orders(lake, raw, entries)
     # One row per date, so the calendar bounds this list.
-    dates = [date for (date,) in moves.distinct().collect()]
+    dates = [date for (date,) in entries.read().select("order_date").distinct().collect()]
     if not dates:
         return
-    affected = F.col("order_date").isin(dates)
+    months = {date.replace(day=1) for date in dates}
+    in_months, affected = F.col(MONTH).isin(months), F.col("order_date").isin(dates)
+    balances = ledger.read().where(in_months & affected).groupBy(MONTH, *_PLACE).agg(F.sum("orders").alias("orders"))
     recounted = (
-        places.where(affected)
-        .groupBy("order_date", "order_status")
-        .agg(F.count("*").alias("order_count"), F.max("ingestion_ts").alias("last_ingestion_ts"))
+        balances.where("orders > 0")
+        .groupBy(MONTH, "order_date", "order_status")
+        .agg(F.sum("orders").alias("order_count"), F.max("ingestion_ts").alias("last_ingestion_ts"))
     )
     mart = live_daily_orders(lake)
     mart.finish_interrupted_write()
-    mart.swap(mart.read().where(~affected).unionByName(recounted))
+    rows = mart.read().where(in_months & ~affected).unionByName(recounted)
+    mart.replace_partitions(rows.hint("rebalance", MONTH), MONTH, clear=months)
 
 
-def _move_orders(lake: Lakehouse, raw: DataFrame, batch_id: int) -> DataFrame:
-    """Store and return each order's group, with the batch that last moved it and the date that it had before.
+def _move_orders(lake: Lakehouse, raw: DataFrame, entries: Table) -> None:
+    """Store each order's group, after writing the moves to `entries`.
 
-    A retry moves nothing again, and so finds the same dates to recount.
+    A retry may find some orders moved already, so it leaves entries alone that its first attempt completed.
     """
+
+    def enter(changes: DataFrame) -> None:
+        if files.exists(lake.spark, f"{entries.path}/_SUCCESS"):
+            return
+        sides = {"stored": -1, "merged": 1}
+        moves = rows_of({"row": F.col(side), "orders": F.lit(sign)} for side, sign in sides.items())
+        sums = changes.select(moves).where(F.isnotnull("row")).select("row.*", "orders").groupBy(*_PLACE)
+        sums = sums.agg(F.sum("orders").alias("orders")).withColumn(MONTH, period_start("order_date", "month"))
+        sums.hint("rebalance", MONTH).write.mode("overwrite").parquet(entries.path, partitionBy=MONTH)
+
     batch = lake.conformed(ORDERS, raw)
     arrival = batch.arrival_order("order_status", "order_purchase_timestamp")
-    bought = F.to_date("order_purchase_timestamp")
-    moved = batch.current("order_id", "order_status", "order_purchase_timestamp", *arrival).select(
-        "order_id",
-        bought.alias("order_date"),
-        "order_status",
-        *arrival,
-        F.lit(batch_id).cast("bigint").alias("moved_in"),
-        bought.alias("moved_from"),
-    )
+    moved = batch.current("order_id", "order_status", "order_purchase_timestamp", *arrival)
+    moved = moved.withColumn("order_date", F.to_date("order_purchase_timestamp")).drop("order_purchase_timestamp")
     places = Table(lake.spark, lake.state_path(_NAME), ddl(dict(moved.dtypes) | {PERIOD: "date"}))
-    upsert(
-        places,
-        moved,
-        ["order_id"],
-        lake.period_of("ingestion_ts"),
-        update_if=is_later(arrival),
-        updates={"moved_from": stored("order_date")},
-        keys_are_unique=True,
-    )
-    return places.read()
+    period = lake.period_of("ingestion_ts")
+    upsert(places, moved, ["order_id"], period, update_if=is_later(arrival), keys_are_unique=True, before_write=enter)

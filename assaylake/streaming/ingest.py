@@ -2,39 +2,37 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from assaylake.functions.columns import ddl
 from assaylake.lakehouse import Lakehouse
-from assaylake.loading.bronze import stamped
 from assaylake.loading.evolving import EvolvingBronze
-from assaylake.loading.silver import SilverLoader
+from assaylake.loading.silver import SilverHandler
 from assaylake.sources import files
-from assaylake.sources.csv_files import header_schema, stream_csv
 from assaylake.sources.feeds import Source
 from assaylake.streaming.runner import BatchHandler, run_stream
 
 # A backlog is worked off in batches of at most this size, so that a failure does not send it back to its start.
 BATCH_BYTES = 2**40
 
+_LISTING_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+
 
 def stream_to_bronze(
-    lake: Lakehouse, feed: Source, interval: str | None = None, batch_bytes: int = BATCH_BYTES
+    lake: Lakehouse,
+    feed: Source,
+    interval: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
+    guard_types: bool = False,
 ) -> StreamingQuery:
     """Append each new landing file of a feed to its bronze table, exactly once and unchanged.
 
-    The feed's layout is taken from its first file and kept. A file with another header stops the stream; feeds whose
-    headers change belong with `stream_evolving_bronze`.
+    The stream carries only the files' names, so a changed header needs neither a restart nor a new checkpoint.
     """
-    schema = _landing_schema(lake, feed)
-    rows = stream_csv(lake.spark, lake.landing_folder(feed), schema, maxBytesPerTrigger=batch_bytes)
-    return run_stream(stamped(rows), lake.bronze_table(feed), lake.checkpoint("bronze", feed.name), interval)
-
-
-def stream_evolving_bronze(bronze: EvolvingBronze, csv_files: DataFrame, interval: str | None = None) -> StreamingQuery:
-    """Load a stream of whole CSV files by header name. New columns need neither a restart nor a new checkpoint."""
-    return run_stream(csv_files, bronze, bronze.lake.checkpoint("bronze", bronze.feed), interval)
+    folder = lake.landing_folder(feed)
+    reader = files.new_files(lake.spark, folder, maxBytesPerTrigger=batch_bytes)
+    listing = reader.load(folder, "binaryFile", _LISTING_SCHEMA).select("path", "modificationTime")
+    bronze = EvolvingBronze(lake, feed.name, feed.columns, guard_types)
+    return run_stream(listing, bronze.load_files, lake.checkpoint("bronze", feed.name), interval)
 
 
 def stream_to_silver(
@@ -46,15 +44,5 @@ def stream_to_silver(
 ) -> StreamingQuery:
     """Carry new bronze rows into quarantine and silver. `load` can wrap the step that handles each batch."""
     rows = lake.bronze_table(feed).read_stream(maxBytesPerTrigger=batch_bytes)
-    return run_stream(rows, load or SilverLoader(lake, feed), lake.checkpoint("silver", feed.silver_table), interval)
-
-
-def _landing_schema(lake: Lakehouse, feed: Source) -> str:
-    """The stored layout; failing that, the first file's, which is then stored; before any file, the declared one."""
-    folder = lake.schema_folder(feed.name)
-    if stored := files.latest_version(lake.spark, folder):
-        return stored
-    if found := header_schema(lake.spark, lake.landing_folder(feed), feed):
-        files.save_version(lake.spark, folder, found)
-        return found
-    return ddl(feed.types)
+    handler = load or SilverHandler(lake.settings, feed)
+    return run_stream(rows, handler, lake.checkpoint("silver", feed.silver_table), interval)

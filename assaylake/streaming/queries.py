@@ -23,13 +23,14 @@ from assaylake.sources.csv_files import CSV_FILE_SCHEMA, csv_writer
 from assaylake.sources.deliveries import deliver_in_steps
 from assaylake.sources.feeds import EVENT_FEEDS, ITEMS, ORDERS, PAYMENTS, REVIEWS, Source
 from assaylake.sources.table import BATCH_ID, Table
-from assaylake.streaming.daily_orders import live_daily_orders, maintain_daily_orders
+from assaylake.streaming.daily_orders import MONTH, live_daily_orders, maintain_daily_orders
 from assaylake.streaming.drill import BEFORE_COMMIT, BEFORE_MERGE, RecoveryDrill
 from assaylake.streaming.enriched_items import enrich_items, enriched_items, frozen_dimensions
-from assaylake.streaming.ingest import stream_evolving_bronze, stream_to_bronze, stream_to_silver
+from assaylake.streaming.ingest import stream_to_bronze, stream_to_silver
 from assaylake.streaming.redeliveries import distinct_records, drop_redeliveries
 from assaylake.streaming.reject_rates import reject_rates, watch_reject_rates
 from assaylake.streaming.reviewed_deliveries import pair_reviews_with_deliveries, reviewed_deliveries
+from assaylake.streaming.runner import run_stream
 from assaylake.streaming.transitions import log_transitions, order_transitions
 from assaylake.streaming.unpaid_orders import unpaid_orders, watch_unpaid_orders
 from assaylake.tables import Archive
@@ -95,7 +96,8 @@ def silver_restart_after_crash(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_daily_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily orders mart as the stream leaves it."""
-    return live_daily_orders(_backfill(Archive(spark, data_dir), [ORDERS], maintain_daily_orders, parts=3)).read()
+    lake = _backfill(Archive(spark, data_dir), [ORDERS], maintain_daily_orders, parts=3)
+    return live_daily_orders(lake).read().drop(MONTH)
 
 
 def stream_drop_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,7 +140,7 @@ def _backfill(
     archive: Archive, feeds: Sequence[Source], job: Callable[[Lakehouse], object], parts: int = 2
 ) -> Lakehouse:
     """Append the archived feeds to bronze part by part, on one clock, and let `job` catch up after each."""
-    lake = Lakehouse.sized_for(archive, *feeds)
+    lake = Lakehouse.scratch(archive.spark)
     for _ in deliver_in_steps({lake.bronze_table(feed).path: archive.raw(feed) for feed in feeds}, parts):
         job(lake)
     return lake
@@ -152,7 +154,7 @@ def _backfill_files(archive: Archive, bronze: EvolvingBronze) -> None:
     """Stream a feed's archived files in landing order. They stay packed in Parquet, as there are many small ones."""
     inbox = Table(archive.spark, f"{bronze.lake.root}/inbox/{bronze.feed}", CSV_FILE_SCHEMA)
     for _ in deliver_in_steps({inbox.path: archive.landing_files(bronze.feed)}, 2, time="landed_at"):
-        stream_evolving_bronze(bronze, inbox.read_stream())
+        run_stream(inbox.read_stream(), bronze.load_texts, bronze.lake.checkpoint("bronze", bronze.feed))
 
 
 def _loaded_records(bronze: EvolvingBronze, headers: Sequence[str]) -> DataFrame:

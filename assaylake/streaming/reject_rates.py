@@ -17,7 +17,6 @@ from assaylake.streaming.runner import run_stream
 
 WINDOW = "24 hours"
 SLIDE = "6 hours"
-ALLOWED_LATENESS = "24 hours"
 ALERT_MIN_ROWS = 3
 ALERT_ABOVE_PERCENT = 5
 
@@ -33,7 +32,7 @@ def reject_rates(lake: Lakehouse) -> Table:
 def watch_reject_rates(lake: Lakehouse, interval: str | None = None) -> StreamingQuery:
     """Follow the four bronze feeds and update the figures of every window that a batch falls in, open ones too.
 
-    Each feed has its own watermark, so a window is forgotten only when the slowest feed has passed it.
+    No window is ever forgotten, so a row counts however late it is. The state grows by sixteen rows a day.
     """
     rows, rejected = F.col("row_count"), F.col("rejected_rows")
     figures = (
@@ -59,5 +58,4 @@ def watch_reject_rates(lake: Lakehouse, interval: str | None = None) -> Streamin
 
 def _verdicts(lake: Lakehouse, feed: Source) -> DataFrame:
     judged = lake.conformed_stream(feed).judged
-    rows = judged.select(F.lit(feed.name).alias("feed"), REASON, as_instant("ingestion_ts").alias("loaded_at"))
-    return rows.withWatermark("loaded_at", ALLOWED_LATENESS)
+    return judged.select(F.lit(feed.name).alias("feed"), REASON, as_instant("ingestion_ts").alias("loaded_at"))

@@ -10,12 +10,12 @@ from assaylake.functions.times import as_instant, hours
 from assaylake.lakehouse import Lakehouse
 from assaylake.sources.feeds import ORDERS, REVIEWS
 from assaylake.sources.table import Table
+from assaylake.streaming.lateness import REFUSALS_SCHEMA, report_refusals
 from assaylake.streaming.runner import run_stream
 
 # A review pairs with a delivery if it is loaded at most this many days before or after it.
 DAYS_BEFORE = 7
 DAYS_AFTER = 30
-ALLOWED_LATENESS = "24 hours"
 
 _NAME = "reviewed_deliveries"
 _STRETCH_DAYS = 2 * (DAYS_BEFORE + DAYS_AFTER)
@@ -27,37 +27,48 @@ def reviewed_deliveries(lake: Lakehouse) -> Table:
     return lake.table("silver", _NAME, schema)
 
 
-def pair_reviews_with_deliveries(lake: Lakehouse, interval: str | None = None) -> StreamingQuery:
+def refused_rows(lake: Lakehouse) -> Table:
+    """For each batch that had any, the number of rows that came too late to be paired."""
+    return lake.table("dq", f"{_NAME}_late", REFUSALS_SCHEMA)
+
+
+def pair_reviews_with_deliveries(
+    lake: Lakehouse, interval: str | None = None, lateness: str = f"{DAYS_BEFORE + DAYS_AFTER} days", salts: int = 4
+) -> StreamingQuery:
     """Append each distinct pair of a review and a delivery of its order that were loaded close enough together.
 
-    Watermarks drop rows from the state once nothing can pair with them. The join key includes a stretch of the
-    calendar, which spreads a backlog of one order's rows over tasks; a delivery waits in each stretch it can reach.
+    Rows may reach bronze up to `lateness` out of load order; later ones are counted in `refused_rows`. Rows leave the
+    state once nothing can pair with them. One order's reviews are spread over tasks by stretches of the calendar and by
+    `salts`, which cannot change on a checkpoint; a delivery waits under each stretch and salt that it can reach.
     """
     valid_reviews = lake.conformed_stream(REVIEWS).valid
-    reviews = _distinct_events(valid_reviews, "review", "review_id", "order_id", "review_score")
-    reviews = reviews.withColumn("review_stretch", _stretch("review_ingestion_ts"))
+    reviews = _distinct_events(valid_reviews, "review", lateness, "review_id", "order_id", "review_score")
+    salt = F.pmod(F.xxhash64("review_id"), F.lit(salts)).cast("int")
+    reviews = reviews.withColumns({"review_stretch": _stretch("review_ingestion_ts"), "review_salt": salt})
 
     delivered = lake.conformed_stream(ORDERS).valid.where(F.col("order_status") == "delivered")
-    orders = _distinct_events(delivered, "order", F.col("order_id").alias("delivered_id"), "days_to_delivery")
+    orders = _distinct_events(delivered, "order", lateness, F.col("order_id").alias("delivered_id"), "days_to_delivery")
     reach = F.sequence(_stretch("order_ingestion_ts", -DAYS_BEFORE), _stretch("order_ingestion_ts", DAYS_AFTER))
     orders = orders.withColumn("order_stretch", F.explode(reach))
+    orders = orders.withColumn("order_salt", F.explode(F.lit(list(range(salts)))))
 
     matching = [
         F.col("order_id") == F.col("delivered_id"),
         F.col("review_stretch") == F.col("order_stretch"),
+        F.col("review_salt") == F.col("order_salt"),
         _in_reach("review_ingestion_ts", "order_ingestion_ts"),
         # This only bounds the state. Days between instants vary with the session's clock changes, hence the spare one.
         _in_reach("review_loaded_at", "order_loaded_at", spare_days=1),
     ]
     output = reviewed_deliveries(lake)
     pairs = reviews.join(orders, matching).select(*output.columns)
-    return run_stream(pairs, output, lake.checkpoint("silver", _NAME), interval)
+    return report_refusals(run_stream(pairs, output, lake.checkpoint("silver", _NAME), interval), refused_rows(lake))
 
 
-def _distinct_events(valid: DataFrame, side: str, *columns: Column | str) -> DataFrame:
+def _distinct_events(valid: DataFrame, side: str, lateness: str, *columns: Column | str) -> DataFrame:
     loaded_at = as_instant("ingestion_ts").alias(f"{side}_loaded_at")
     events = valid.select(*columns, F.col("ingestion_ts").alias(f"{side}_ingestion_ts"), loaded_at)
-    return events.withWatermark(f"{side}_loaded_at", ALLOWED_LATENESS).dropDuplicates()
+    return events.withWatermark(f"{side}_loaded_at", lateness).dropDuplicates()
 
 
 def _stretch(time: str, shift_days: int = 0) -> Column:

@@ -8,18 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from assaylake.functions.columns import is_true
 from assaylake.functions.times import hours_between
 from assaylake.lakehouse import Lakehouse
 from assaylake.operators.dedupe import latest_per_key
-from assaylake.operators.frames import lookup, union_all
-from assaylake.operators.running import (
-    LARGE_GROUP_ROWS,
-    block_for_large_groups,
-    hour_block,
-    running_max,
-    running_sum,
-    with_earlier,
-)
+from assaylake.operators.frames import lookup
+from assaylake.operators.merge import PERIOD, is_later, upsert
+from assaylake.operators.running import hour_block, running_max, running_sum, with_earlier
+from assaylake.operators.sieve import sift
+from assaylake.session import cached
 from assaylake.sources.feeds import ORDERS
 from assaylake.sources.table import BATCH_ID, Table
 from assaylake.streaming.runner import run_stream
@@ -33,47 +30,54 @@ def order_transitions(lake: Lakehouse) -> Table:
     return lake.table("silver", _NAME, schema)
 
 
+def late_reports(lake: Lakehouse) -> Table:
+    """The distinct reports that were older than their order's last logged transition, and so are not in the log."""
+    schema = f"order_id string, order_status string, ingestion_ts timestamp_ntz, source_file string, {BATCH_ID} bigint"
+    return lake.table("dq", f"{_NAME}_late", schema)
+
+
 def log_transitions(lake: Lakehouse, interval: str | None = None) -> StreamingQuery:
     """Follow bronze orders, in load order, and append a row whenever an order's status differs from its last."""
     rows = lake.bronze_table(ORDERS).read_stream()
     return run_stream(rows, partial(append_transitions, lake), lake.checkpoint("silver", _NAME), interval)
 
 
-def append_transitions(lake: Lakehouse, raw: DataFrame, batch_id: int, large_group: int = LARGE_GROUP_ROWS) -> None:
-    """Log one batch. The log is its own memory: each order goes on from its last transition in an earlier batch."""
-    log = order_transitions(lake)
+def append_transitions(lake: Lakehouse, raw: DataFrame, batch_id: int) -> None:
+    """Log one batch, then note each order's last transition in a keyed table, so that no batch reads the log.
+
+    A retry that finds its batch logged only repeats the second step.
+    """
+    schema = f"order_id string, step_no int, to_status string, changed_at timestamp_ntz, {PERIOD} date"
+    standings = Table(lake.spark, lake.state_path(_NAME), schema)
+    logged = order_transitions(lake).partition(BATCH_ID, batch_id)
+    if not logged.exists():
+        _log(lake, raw, sift(standings.read(), raw, ["order_id"]), batch_id)
+    if logged.exists():
+        last = latest_per_key(logged.read(), ["order_id"], ["step_no"])
+        period = lake.period_of("changed_at")
+        upsert(standings, last, ["order_id"], period, update_if=is_later(["step_no"]), keys_are_unique=True)
+
+
+def _log(lake: Lakehouse, raw: DataFrame, standings: DataFrame, batch_id: int) -> None:
     batch = lake.conformed(ORDERS, raw)
-    order = batch.arrival_order("order_status")
-    reports = batch.valid.select("order_id", *order, "order_status", F.lit(1).alias("steps"), F.lit(True).alias("new"))
-    block = block_for_large_groups(raw, "order_id", hour_block("ingestion_ts"), large_group)
-    if block is not None:
-        # Copies of a row share its block, and make no transition.
-        reports = reports.distinct()
-
-    timeline = union_all([_last_logged(log, raw, batch_id), reports])
-    previous = {"previous": running_max(F.struct(*order, "order_status"))}
-    changes = with_earlier(timeline, ["order_id"], order, block, previous)
-    changes = changes.where(~F.equal_null("previous.order_status", "order_status"))
-    so_far = {"steps_before": running_sum("steps"), "since": running_max("ingestion_ts")}
-    numbered = with_earlier(changes, ["order_id"], order, block, so_far)
-    transitions = numbered.where("new").select(
-        "order_id",
-        (F.col("steps_before") + 1).cast("int").alias("step_no"),
-        F.col("previous.order_status").alias("from_status"),
-        F.col("order_status").alias("to_status"),
-        F.col("ingestion_ts").alias("changed_at"),
-        hours_between("since", "ingestion_ts").alias("hours_in_previous"),
-    )
-    log.append_batch(transitions, batch_id)
-
-
-def _last_logged(log: Table, raw: DataFrame, batch_id: int) -> DataFrame:
-    """For each order in the batch, its last transition so far as a row that stands for all its `steps`."""
-    earlier = log.read().where(F.col(BATCH_ID) < batch_id)
-    standing = lookup(earlier, raw.select("order_id").distinct(), "order_id", how="left_semi").select(
-        "order_id",
-        F.col("step_no").alias("steps"),
-        F.col("to_status").alias("order_status"),
-        F.col("changed_at").alias("ingestion_ts"),
-    )
-    return latest_per_key(standing, ["order_id"], ["steps"])
+    order, block = batch.arrival_order("order_status"), hour_block("ingestion_ts")
+    # Copies of a row share its block, and make no transition.
+    distinct = batch.valid.select("order_id", *order, "order_status").distinct()
+    with cached(lookup(distinct, standings, "order_id")) as reports:
+        is_late, late = is_true(F.col("ingestion_ts") < F.col("changed_at")), late_reports(lake)
+        late.append_batch(reports.where(is_late).select(*late.columns[:-1]), batch_id)
+
+        previous = {"previous": running_max(F.struct(*order, "order_status"))}
+        changes = with_earlier(reports.where(~is_late), ["order_id"], order, block, previous)
+        changes = changes.withColumn("from_status", F.coalesce("previous.order_status", "to_status"))
+        changes = changes.where(~F.equal_null("from_status", "order_status"))
+        so_far = {"steps_before": running_sum(F.lit(1)), "since": running_max("ingestion_ts")}
+        transitions = with_earlier(changes, ["order_id"], order, block, so_far).select(
+            "order_id",
+            (F.zeroifnull("step_no") + F.col("steps_before") + 1).cast("int").alias("step_no"),
+            "from_status",
+            F.col("order_status").alias("to_status"),
+            F.col("ingestion_ts").alias("changed_at"),
+            hours_between(F.coalesce("since", "changed_at"), "ingestion_ts").alias("hours_in_previous"),
+        )
+        order_transitions(lake).append_batch(transitions, batch_id)

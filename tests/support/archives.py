@@ -13,8 +13,11 @@ from pathlib import Path
 import duckdb
 import pyarrow.parquet as pq
 
+from assaylake.contracts import load_contract
+from assaylake.functions.columns import ddl
+from assaylake.operators.conform import conformed_types
 from assaylake.sources.csv_files import CSV_FILE_SCHEMA
-from assaylake.sources.feeds import DIMENSIONS, PAYMENTS, REVIEWS, SOURCES, Source
+from assaylake.sources.feeds import DIMENSIONS, ORDERS, PAYMENTS, REVIEWS, SOURCES, Source
 from assaylake.tables import GATE_RUN_SCHEMA
 from tests.support.frames import arrow_table, at
 
@@ -22,6 +25,7 @@ SCHEMAS = {
     **{source.raw_table: source.raw_schema for source in SOURCES},
     "landing_files": f"feed string, {CSV_FILE_SCHEMA}",
     "gate_runs": GATE_RUN_SCHEMA,
+    "stored_silver_orders": ddl(conformed_types(ORDERS.types, load_contract("silver", ORDERS.silver_table))),
     "lineitem": """l_orderkey bigint, l_partkey bigint, l_linenumber int, l_quantity double, l_extendedprice double,
                    l_discount double, l_returnflag string, l_linestatus string""",
 }
@@ -69,7 +73,7 @@ class AwkwardRows:
 
     def tables(self, size: int = 240) -> dict[str, list[dict]]:
         makers = {source.raw_table: lambda source=source: self.raw_row(source) for source in SOURCES}
-        makers |= {"gate_runs": self.gate_run, "lineitem": self.line_item}
+        makers |= {"gate_runs": self.gate_run, "lineitem": self.line_item, "stored_silver_orders": self.stored_order}
         tables = {name: self._with_repeats(make, size) for name, make in makers.items()}
         return tables | {"landing_files": [self.landing_file(number) for number in range(40)]}
 
@@ -91,6 +95,10 @@ class AwkwardRows:
             "payload": self._mostly(payload, [payload[:-2], payload[:40], payload + "}", "", "{}", "[]", "null"]),
         }
 
+    def stored_order(self) -> dict:
+        cells = {name: self._cell(name) for name in ("customer_id", "order_status")}
+        return cells | {"order_id": self._cell("order_id") or "never sent"}
+
     def line_item(self) -> dict:
         pick = self.random.choice
         return {

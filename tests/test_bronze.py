@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
+import gzip
 import os
+from pathlib import Path
 
 import pytest
-from pyspark.errors import StreamingQueryException
 
 from assaylake.lakehouse import Lakehouse
 from assaylake.loading.bronze import LOAD_FILE, LOAD_TS, refresh_dimension
 from assaylake.loading.evolving import EvolvingBronze
-from assaylake.sources.csv_files import CSV_FILE_SCHEMA, stream_whole_files
+from assaylake.sources.csv_files import CSV_FILE_SCHEMA
 from assaylake.sources.feeds import EVENT_FEEDS, PAYMENTS, SELLERS
-from assaylake.streaming.ingest import stream_evolving_bronze, stream_to_bronze
+from assaylake.streaming.ingest import stream_to_bronze, stream_to_silver
 from tests.support.frames import at, frame, tuples, values
 from tests.support.rows import data_files, header, write_file
 
@@ -24,9 +25,8 @@ def land(lake: Lakehouse, name: str, *lines: str) -> str:
 
 
 def load_evolving(lake: Lakehouse, guard_types: bool = False) -> EvolvingBronze:
-    bronze = EvolvingBronze(lake, PAYMENTS.name, guard_types=guard_types)
-    stream_evolving_bronze(bronze, stream_whole_files(lake.spark, lake.landing_folder(PAYMENTS)))
-    return bronze
+    stream_to_bronze(lake, PAYMENTS, guard_types=guard_types)
+    return EvolvingBronze(lake, PAYMENTS.name)
 
 
 def test_every_layer_and_feed_has_a_checkpoint_of_its_own(lake):
@@ -39,26 +39,50 @@ def test_each_landing_file_is_loaded_once_however_deep_or_old_it_is(lake):
     land(lake, "batch_0000/a.csv", header(PAYMENTS), "o1,01, BOLETO ,,9", "o1,01, BOLETO ,,9")
     stream_to_bronze(lake, PAYMENTS)
     copied = land(lake, "restored/batch_0001/b.csv", header(PAYMENTS), "o2,1,voucher,1,n/a")
-    a_year_ago = os.path.getmtime(copied) - 365 * 24 * 3600
-    os.utime(copied, (a_year_ago, a_year_ago))
+    os.utime(copied, (0, 0))
     stream_to_bronze(lake, PAYMENTS)
     stream_to_bronze(lake, PAYMENTS)
 
     bronze = lake.table("bronze", PAYMENTS.name).read()
-    assert tuples(bronze, *PAYMENTS.columns, f"right({LOAD_FILE}, 5)", f"{LOAD_TS} = ingestion_ts") == [
+    assert tuples(bronze, *PAYMENTS.columns, f"right({LOAD_FILE}, 5)", f"{LOAD_TS} >= ingestion_ts") == [
         ("o1", "01", " BOLETO ", None, "9", "a.csv", True),
         ("o1", "01", " BOLETO ", None, "9", "a.csv", True),
         ("o2", "1", "voucher", "1", "n/a", "b.csv", True),
     ]
 
 
-def test_a_file_with_another_header_stops_the_stream_instead_of_shifting_cells(lake):
+def test_cells_follow_their_own_header_whatever_its_order_length_or_file_name(lake):
     land(lake, "a.csv", header(PAYMENTS), "o1,1,boleto,1,9")
     stream_to_bronze(lake, PAYMENTS)
-    land(lake, "b.csv", ",".join(reversed(PAYMENTS.columns)), "9,1,boleto,1,o2")
-    with pytest.raises(StreamingQueryException, match="b.csv"):
+    land(lake, "b [copy] {1}+%20*.csv", ",".join(reversed(PAYMENTS.columns)), "8,1,boleto,1,o2")
+    land(lake, "c.csv", "", f'"{"long " * 400}\nname",payment_value,order_id', "x,7,o3")
+    land(lake, "empty.csv")
+    Path(land(lake, "d.csv.gz")).write_bytes(gzip.compress('\ufeff"order_id",payment_value\no4,6'.encode()))
+    stream_to_bronze(lake, PAYMENTS)
+    loaded = tuples(lake.raw(PAYMENTS), "order_id", "payment_value")
+    assert loaded == [("o1", "9"), ("o2", "8"), ("o3", "7"), ("o4", "6")]
+
+
+def test_line_breaks_inside_quotes_survive_either_record_ending(lake):
+    cell = "a\r\nb\nc\rd"
+    for name, end in {"unix.csv": "", "windows.csv": "\r"}.items():
+        land(lake, name, header(PAYMENTS) + end, f'o1,1,"{cell}",1,9{end}', end, f'o2,1,x,1,"{cell}"{end}')
+        write_file(f"{lake.export_folder(SELLERS)}/{name}", header(SELLERS) + end, f's1,1,"{cell}",sp{end}')
+    stream_to_bronze(lake, PAYMENTS)
+    refresh_dimension(lake, "seller")
+    assert tuples(lake.raw(PAYMENTS), "payment_type", "payment_value") == [(cell, "9")] * 2 + [("x", cell)] * 2
+    assert tuples(lake.raw(SELLERS), "seller_city", "seller_state") == [(cell, "sp")] * 2
+
+
+@pytest.mark.parametrize("run_in_between", [False, True])
+def test_the_file_that_landed_last_wins_whenever_the_job_runs(lake, run_in_between):
+    os.utime(land(lake, "part-9.csv", header(PAYMENTS), "o1,1,boleto,1,9"), (1000, 1000))
+    if run_in_between:
         stream_to_bronze(lake, PAYMENTS)
-    assert values(lake.raw(PAYMENTS), "order_id") == ["o1"]
+    os.utime(land(lake, "part-10.csv", header(PAYMENTS), "o1,1,boleto,1,10"), (2000, 2000))
+    stream_to_bronze(lake, PAYMENTS)
+    stream_to_silver(lake, PAYMENTS)
+    assert values(lake.silver(PAYMENTS), "payment_value") == [10]
 
 
 def test_new_columns_widen_bronze_without_rewriting_it(lake):
@@ -79,7 +103,7 @@ def test_a_file_that_breaks_an_inferred_type_is_reported_and_kept_out(lake):
     land(lake, "c.csv", "order_id,payment_value,note", "o4,9,new")
     bronze = load_evolving(lake, guard_types=True)
 
-    assert [column.type for column in bronze.columns()] == ["string", "decimal", "string"]
+    assert [column.type for column in bronze.columns()] == ["string", None, None, None, "decimal", "string"]
     assert values(bronze.table().read(), "order_id") == ["o1", "o4"]
     reported = tuples(bronze.breaks.read(), "right(file_path, 5)", "column_name", "example")
     assert reported == [("b.csv", "payment_value", "nine")]
@@ -88,9 +112,9 @@ def test_a_file_that_breaks_an_inferred_type_is_reported_and_kept_out(lake):
 def test_a_retried_batch_of_whole_files_keeps_the_files_that_later_streams_know(lake):
     bronze = EvolvingBronze(lake, PAYMENTS.name)
     batch = frame([("a.csv", at("2024-01-01"), "order_id\no1\n")], CSV_FILE_SCHEMA)
-    bronze(batch, 0)
+    bronze.load_texts(batch, 0)
     first_files = data_files(bronze.table().path)
-    bronze(batch, 0)
+    bronze.load_texts(batch, 0)
     assert data_files(bronze.table().path) == first_files
 
 
@@ -108,3 +132,13 @@ def test_a_snapshot_replaces_the_rows_and_schema_of_its_dimension(lake):
     assert "rating" not in lake.table("bronze", "seller").read().columns
     with pytest.raises(ValueError, match="warehouse"):
         refresh_dimension(lake, "warehouse")
+
+
+def test_a_snapshot_that_cannot_be_read_leaves_the_old_rows(lake):
+    write_file(f"{lake.export_folder(SELLERS)}/a.csv", header(SELLERS), "s1,01000,x,sp")
+    refresh_dimension(lake, "seller")
+    whole = gzip.compress("\n".join([header(SELLERS), *(f"s{n},1,x,sp" for n in range(50_000))]).encode())
+    Path(lake.export_folder(SELLERS), "cut off.csv.gz").write_bytes(whole[:-2000])
+    with pytest.raises(Exception, match="cut%20off"):
+        refresh_dimension(lake, "seller")
+    assert values(lake.raw(SELLERS), "seller_id") == ["s1"]

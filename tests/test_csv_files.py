@@ -5,13 +5,16 @@ from __future__ import annotations
 import csv
 import io
 import re
+from collections import Counter
 from decimal import Decimal
 
 import pytest
 from hypothesis import given, settings, strategies
 
+from assaylake.definitions import expand
 from assaylake.loading.queries import quarantine_misquoted_reviews
 from assaylake.operators.csv_records import data_records
+from assaylake.plans.queries import run_events_new_columns
 from assaylake.reports.landing import EXPECTED_HEADERS
 from assaylake.reports.queries import landing_header_drift
 from assaylake.sources.csv_files import CSV_FILE_SCHEMA, csv_writer, read_csv
@@ -58,7 +61,7 @@ def test_text_survives_a_trip_through_csv_files(spark, tmp_path, empty_text):
     read_back = read_csv(spark, str(tmp_path / "export"), CATEGORIES, keep_empty_text=empty_text == "")
 
     expected = [(empty_text if text == "" else text, "next", at("2024-01-01"), "a.csv") for text in texts]
-    assert_same_rows(read_back, expected)
+    assert_same_rows(read_back.select(*CATEGORIES.raw_types), expected)
 
 
 def test_an_export_without_a_source_column_is_refused(spark, tmp_path):
@@ -100,6 +103,28 @@ def test_bronze_holds_every_record_with_its_cells_placed_by_name(spark, filled_a
     assert_same_rows(bronze, expected)
 
 
+def test_the_event_job_follows_changing_headers_from_real_files_to_silver(spark, filled_archive, tmp_path):
+    landed_at = dict(sql_views(filled_archive).execute("SELECT file_path, landed_at FROM landing_files").fetchall())
+    tables, loaded = {}, {}
+    for feed in (PAYMENTS, REVIEWS):
+        for path, _, records in parsed_files(filled_archive, feed.name):
+            arrival = {"ingestion_ts": landed_at[path], "source_file": path}
+            tables.setdefault(feed.raw_table, []).extend(record | arrival for record in records)
+            added = [name for record in records for name in record if name not in feed.columns]
+            loaded[path] = (feed.name, len(records), len(added), ",".join(sorted(set(added))))
+    judged = """WITH @archive
+        SELECT source_file, count(reason), count(amount), coalesce(sum(amount), 0)
+        FROM (SELECT source_file, reason, NULL AS amount FROM typed_payments
+              UNION ALL SELECT source_file, reason, NULL FROM typed_reviews
+              UNION ALL SELECT source_file, NULL, payment_value FROM silver_payments
+              UNION ALL SELECT source_file, NULL, review_score FROM silver_reviews)
+        GROUP BY ALL"""
+    figures = sql_views(write_archive(tmp_path, **tables)).execute(expand(judged)).fetchall()
+    expected = [(path, *loaded[path], *rest) for path, *rest in figures]
+    assert any(row[3] for row in expected)
+    assert_same_rows(run_events_new_columns(spark, filled_archive), expected)
+
+
 def test_type_breaks_are_cells_that_do_not_fit_the_first_file_that_filled_their_column(spark, filled_archive):
     expected = []
     for feed in (PAYMENTS, REVIEWS):
@@ -150,3 +175,17 @@ def test_a_stray_quote_sends_its_own_record_to_quarantine_and_no_other(spark, tm
         ("silver", "before", None),
         ("silver", "inches", None),
     ]
+
+
+def test_no_torn_legacy_record_reaches_silver_and_no_sound_one_is_kept_out(spark, typical_archive):
+    cell = r'''(?:"(?:[^"]|"")*"|[^",\r\n]*)'''
+    whole = re.compile(rf"^(\w{{32}}),\w{{32}},\d,{cell},{cell},[^,\r\n]*,[^,\r\n]*\r?$", re.MULTILINE)
+    texts = sql_views(typical_archive).sql("SELECT csv_text FROM landing_files WHERE feed LIKE '%legacy'").fetchall()
+    sound = Counter(review_id for (text,) in texts for review_id in whole.findall(text))
+    begun = Counter(review_id for (text,) in texts for review_id in re.findall(r"(?m)^(\w{32}),", text))
+
+    rows = quarantine_misquoted_reviews(spark, typical_archive).collect()
+    accepted = [row for row in rows if row.destination == "silver"]
+    rejected = Counter(row.review_id for row in rows if row.quarantine_reason == "record_misaligned")
+    assert not [row for row in accepted if row.review_creation_date is None and row.review_answer_timestamp is None]
+    assert set(sound) <= {row.review_id for row in accepted} and rejected and rejected <= begun - sound

@@ -15,7 +15,7 @@ from assaylake.operators.frames import lookup
 from assaylake.operators.frequent import commonest_values
 from assaylake.operators.geometric_median import geometric_medians
 from assaylake.operators.quantiles import percentile, value_counts, with_ranks
-from assaylake.operators.running import block_for_large_groups, running_max, running_min, running_sum, with_earlier
+from assaylake.operators.running import running_max, running_min, running_sum, with_earlier
 from assaylake.operators.sampling import sample_per_stratum
 from tests.support.frames import assert_same_rows, frame, tuples
 from tests.support.geometry import assert_near_geometric_median
@@ -23,14 +23,13 @@ from tests.support.plans import plan_of, settings
 
 
 @pytest.mark.parametrize("descending", [False, True])
-@pytest.mark.parametrize("cut", ["no group", "the large group", "every group"])
-def test_running_figures_equal_those_of_a_plain_window(cut, descending):
+@pytest.mark.parametrize("block_steps", [1, 10, 1000])
+def test_running_figures_equal_those_of_a_plain_window(block_steps, descending):
     draw = random.Random(1)
     keys = ["large"] * 60 + [f"small {number % 20}" for number in range(60)]
     steps = [(key, step, draw.choice([None, -3, 1, 8])) for step, key in enumerate(keys)]
     rows = frame(steps, "key string, step int, n int")
-    tens = F.floor(F.col("step") / 10)
-    block = {"no group": None, "the large group": F.when(F.col("key") == "large", tens), "every group": tens}[cut]
+    block = F.floor(F.col("step") / block_steps)
     figures = {"sum": running_sum("n"), "max": running_max("n"), "min": running_min("n")}
 
     found = with_earlier(rows, ["key"], ["step"], block, figures, totals={"all": "n"}, descending=descending)
@@ -42,13 +41,6 @@ def test_running_figures_equal_those_of_a_plain_window(cut, descending):
     assert_same_rows(found.select("step", *figures, "all"), expected)
 
 
-def test_only_large_groups_get_a_block():
-    rows = frame([("large",)] * 20 + [("small",)] * 3 + [(None,)] * 20, "key string")
-    block = block_for_large_groups(rows, "key", F.lit(7), limit=10)
-    assert tuples(rows.select("key", block).distinct()) == [(None, None), ("large", 7), ("small", None)]
-    assert block_for_large_groups(rows, "key", F.lit(7), limit=20) is None
-
-
 def test_the_commonest_values_are_found_with_far_fewer_counters_than_values(spark):
     value = F.when(F.col("id") % 3 == 0, -1).when(F.col("id") % 30 == 1, -2).when(F.col("id") % 30 != 2, F.col("id"))
     rows = spark.range(90_000, numPartitions=5).select(value.alias("value"))

@@ -10,19 +10,20 @@ from assaylake.lakehouse import Lakehouse
 from assaylake.loading.replay import landed_batches, replay
 from assaylake.sources.csv_files import read_csv
 from assaylake.sources.feeds import ITEMS, ORDERS, PAYMENTS, REVIEWS
+from assaylake.streaming.ingest import stream_to_bronze
 from tests.support.frames import tuples
 from tests.support.rows import data_files, header, write_file
 
 EXPORTS = {
     ORDERS: [
-        "o1,c1,created,2024-01-02 10:00:00,,,,",
-        "o1,c1,delivered,2024-01-03 10:00:00,,,,",
-        "o2,c2,delivered,2024-01-20 09:00:00,,,,",
-        "undated,c3,created,n/a,,,,",
+        "kite,ana,created,2023-05-02 07:41:00,,,,",
+        "kite,ana,shipped,2023-05-03 07:41:00,,,,",
+        "lamp,rui,invoiced,2023-05-20 22:15:00,,,,",
+        "undated,bia,created,n/a,,,,",
     ],
-    ITEMS: ["o1,01,p1,s1,,50.00,10.00", "o2,1,p2,s2,,oops,", "undated,1,p1,,,5,", "orphan,1,p1,,,5,", ",1,p1,,,5,"],
-    PAYMENTS: ["o1,1,credit_card,2,60.00", "o1,1,credit_card,2,60.00"],
-    REVIEWS: ['r1,o1,5,,"bom, ""muito""\nbom",2024-01-15,', "r2,unknown,4,,,2024-01-26 00:00:00,"],
+    ITEMS: ["kite,01,k,s,,37.45,4.20", "lamp,1,l,s,,oops,", "undated,1,k,,,5,", "orphan,1,k,,,5,", ",1,k,,,5,"],
+    PAYMENTS: ["kite,1,voucher,3,41.65", "kite,1,voucher,3,41.65"],
+    REVIEWS: ['praise,kite,5,,"bom, ""muito""\nbom",2023-05-15,', "stray,unknown,4,,,2023-05-26 00:00:00,"],
 }
 
 
@@ -36,7 +37,7 @@ def exported(lake: Lakehouse) -> Lakehouse:
 def test_all_feeds_land_on_one_calendar_with_their_text_unchanged(exported):
     run = replay(exported)
 
-    assert run.day_zero == dt.date(2024, 1, 2)
+    assert run.day_zero == dt.date(2023, 5, 2)
     assert run.rows_written == {"orders": 3, "order_items": 2, "order_payments": 2, "order_reviews": 2}
     assert tuples(landed_batches(exported, run), "feed", "batch_id", "day(window_start)", "row_count") == [
         ("order_items", 0, 2, 1),
@@ -50,7 +51,8 @@ def test_all_feeds_land_on_one_calendar_with_their_text_unchanged(exported):
     folders = {path.partition("/")[0] for path in data_files(exported.landing_folder(ORDERS))}
     assert folders == {"batch=0000", "batch=0002"}
     first_review = read_csv(exported.spark, f"{exported.landing_folder(REVIEWS)}/batch=0001", REVIEWS)
-    assert tuples(first_review) == [("r1", "o1", "5", None, 'bom, "muito"\nbom', "2024-01-15", None)]
+    cells = tuples(first_review, *REVIEWS.columns)
+    assert cells == [("praise", "kite", "5", None, 'bom, "muito"\nbom', "2023-05-15", None)]
 
 
 def test_a_feed_that_has_landed_is_skipped_unless_forced(exported):
@@ -66,6 +68,24 @@ def test_a_feed_that_has_landed_is_skipped_unless_forced(exported):
     assert not data_files(exported.landing_folder(ORDERS))
 
 
+def test_a_forced_replay_with_another_window_lands_each_row_once(exported):
+    replay(exported, ["orders"])
+    run = replay(exported, ["orders"], window_days=30, force=True)
+    assert tuples(landed_batches(exported, run), "batch_id", "row_count") == [(0, 3)]
+    stream_to_bronze(exported, ORDERS)
+    assert exported.raw(ORDERS).count() == 3
+
+
+def test_exports_and_landing_may_lie_outside_the_root_under_any_names(spark, tmp_path):
+    write_file(tmp_path / "downloads" / "all orders.csv", header(ORDERS), *EXPORTS[ORDERS])
+    places = {"exports": str(tmp_path / "downloads"), "landing": str(tmp_path / "inbox")}
+    lake = Lakehouse(spark, str(tmp_path / "lake"), export_names={"orders": "all orders.csv"}, **places)
+    assert replay(lake, ["orders"]).rows_written == {"orders": 3}
+    assert data_files(str(tmp_path / "inbox" / "orders")) and not (tmp_path / "lake").exists()
+    with pytest.raises(FileNotFoundError, match="order_items"):
+        replay(lake)
+
+
 def test_unknown_feeds_and_empty_windows_are_refused(lake):
     with pytest.raises(ValueError, match="returns"):
         replay(lake, ["returns"])

@@ -2,26 +2,30 @@
 
 from __future__ import annotations
 
+import pickle
+import random
+from dataclasses import replace
+
 import pytest
 import yaml
 
-from assaylake.contracts import BUNDLED_CONTRACTS, load_contract
+from assaylake.contracts import BUNDLED_CONTRACTS, HardRule, load_contract
 from assaylake.definitions import sql_definition
 from assaylake.lakehouse import Lakehouse
 from assaylake.loading.history import history_table, load_history
 from assaylake.loading.inspection import audit_silver, silver_contents
-from assaylake.loading.progress import merge_progress, progress_table
+from assaylake.loading.progress import BOOKKEEPING, merge_progress, progress_table
 from assaylake.loading.queries import merge_orders_forward_only
 from assaylake.loading.rebuild import rebuild_silver
-from assaylake.loading.silver import SilverLoader
+from assaylake.loading.release import release_quarantine
+from assaylake.loading.silver import SilverHandler, SilverLoader
 from assaylake.operators.merge import PERIOD
 from assaylake.operators.quarantine import REASON
-from assaylake.sources.deliveries import deliveries
-from assaylake.sources.feeds import CUSTOMERS, ITEMS, ORDERS
-from assaylake.tables import Archive
-from tests.support.archives import AwkwardRows, sql_views
-from tests.support.frames import assert_same_rows, tuples, values
-from tests.support.rows import data_files, item, order, raw, sent, write_file
+from assaylake.sources import files
+from assaylake.sources.feeds import ARRIVAL_COLUMNS, CUSTOMERS, ITEMS, ORDERS, PAYMENTS
+from tests.support.archives import AwkwardRows, sql_views, write_archive
+from tests.support.frames import assert_same_rows, at, tuples, values
+from tests.support.rows import data_files, item, order, payment, raw, sent, write_file
 
 
 def customers(loaded: str, **cities: str) -> list[dict]:
@@ -82,12 +86,63 @@ def test_history_opens_a_version_for_each_real_change_only(lake):
     ]
 
 
-def test_order_progress_survives_retries_and_the_splitting_of_large_orders(spark, lake, awkward_archive):
-    first, second = deliveries(Archive(spark, awkward_archive).raw(ORDERS), 2)
-    for batch in (first, second, second):
-        merge_progress(lake, batch, large_group=10)
-    expected = sql_views(awkward_archive).execute(sql_definition(merge_orders_forward_only)).fetchall()
-    assert_same_rows(progress_table(lake).read().drop("seen_until", PERIOD), expected)
+def test_a_history_merge_that_died_in_its_swap_is_finished_before_the_retry_reads_it(lake):
+    """The folders are left as Spark leaves them: January is gone from the table, and still staged."""
+    history = history_table(lake, CUSTOMERS)
+    load_history(lake, CUSTOMERS, raw(CUSTOMERS, customers("2024-01-01", moves="natal")))
+    january = f"{PERIOD}=2024-01-01"
+    files.move(lake.spark, f"{history.path}/{january}", f"{history.path}/.spark-staging-1/{january}")
+
+    load_history(lake, CUSTOMERS, raw(CUSTOMERS, customers("2024-02-01", moves="recife")))
+
+    stored = tuples(history.read(), "version_no", "customer_city", "is_current")
+    assert stored == [(1, "Natal", False), (2, "Recife", True)]
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_order_progress_is_the_same_for_any_cuts_in_arrival_order_and_any_retries(lake, tmp_path, seed):
+    rows = AwkwardRows(seed).tables()[ORDERS.raw_table]
+    rows = [row | {"ingestion_ts": at(f"2024-01-0{number % 2 + 1}")} for number, row in enumerate(rows)]
+    rows.sort(key=lambda row: [(row[name] is not None, row[name]) for name in (*ARRIVAL_COLUMNS, *ORDERS.columns)])
+    cuts = [0, *sorted(random.Random(seed).sample(range(len(rows)), 3)), len(rows)]
+    for batch_id in (0, 1, 1, 2, 3, 3):
+        merge_progress(lake, raw(ORDERS, rows[cuts[batch_id] : cuts[batch_id + 1]]), batch_id)
+
+    views = sql_views(write_archive(tmp_path, raw_orders=rows))
+    expected = views.execute(sql_definition(merge_orders_forward_only)).fetchall()
+    assert_same_rows(progress_table(lake).read().drop(*BOOKKEEPING), expected)
+
+
+def test_the_batch_handler_works_after_being_pickled(lake):
+    handler = pickle.loads(pickle.dumps(SilverHandler(lake.settings, ORDERS)))
+    handler(raw(ORDERS, [order("o1"), order(None)]), 0)
+    assert (values(lake.silver(ORDERS), "order_id"), lake.quarantine_table(ORDERS).read().count()) == (["o1"], 1)
+
+
+def test_a_rebuild_that_fails_leaves_both_tables_as_they_were(lake):
+    lake.bronze_table(ORDERS).append(raw(ORDERS, [order("o1"), order(None)]))
+    loader = SilverLoader(lake, ORDERS)
+    loader(lake.raw(ORDERS), 0)
+    faulty = HardRule("faulty", "if(order_id IS NULL, raise_error('no such luck'), false)")
+    with pytest.raises(Exception, match="no such luck"):
+        rebuild_silver(lake, ORDERS, replace(loader.contract, hard_rules=(faulty,)))
+    assert (loader.silver.read().count(), loader.rejects.read().count()) == (1, 1)
+
+
+def test_a_release_overwrites_nothing_newer_keeps_the_evidence_and_can_be_repeated(lake):
+    comma = payment("fixed", "2024-01-02", payment_value="1.299,00")
+    rows = [payment("fixed"), comma, comma, payment("newer", payment_value="5,5"), payment("newer", "2024-01-02")]
+    loader = SilverLoader(lake, PAYMENTS)
+    loader(raw(PAYMENTS, [*rows, payment("unreadable", payment_value="1,2,3")]), 0)
+    lenient = replace(loader.contract, columns=tuple(replace(c, decimal_comma=True) for c in loader.contract.columns))
+
+    outcomes = tuples(release_quarantine(lake, PAYMENTS, lenient), "order_id", "outcome")
+    silver_files = data_files(loader.silver.path)
+
+    assert outcomes == [("fixed", "applied"), ("fixed", "superseded"), ("newer", "superseded"), ("unreadable", "held")]
+    assert tuples(release_quarantine(lake, PAYMENTS, lenient), "order_id", "outcome") == outcomes
+    assert tuples(loader.silver.read(), "order_id", "payment_value") == [("fixed", 1299), ("newer", 10)]
+    assert data_files(loader.silver.path) == silver_files and loader.rejects.read().count() == 4
 
 
 def test_a_rebuild_replaces_both_tables_and_later_batches_add_to_them(lake):

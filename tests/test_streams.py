@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -17,13 +19,14 @@ from assaylake.streaming.drill import BEFORE_COMMIT, BEFORE_MERGE, RecoveryDrill
 from assaylake.streaming.ingest import stream_to_bronze, stream_to_silver
 from assaylake.streaming.queries import stream_order_transitions
 from assaylake.streaming.redeliveries import distinct_records, drop_redeliveries
-from assaylake.streaming.reviewed_deliveries import pair_reviews_with_deliveries, reviewed_deliveries
-from assaylake.streaming.transitions import append_transitions, order_transitions
+from assaylake.streaming.reject_rates import reject_rates, watch_reject_rates
+from assaylake.streaming.reviewed_deliveries import pair_reviews_with_deliveries, refused_rows, reviewed_deliveries
+from assaylake.streaming.transitions import append_transitions, late_reports, order_transitions
 from assaylake.streaming.unpaid_orders import unpaid_orders, watch_unpaid_orders
 from assaylake.tables import Archive
 from tests.support.archives import sql_views
 from tests.support.frames import assert_same_rows, tuples, values
-from tests.support.rows import header, item, order, payment, raw, review, write_file
+from tests.support.rows import data_files, header, item, order, payment, raw, review, write_file
 
 
 def arrive(lake: Lakehouse, feed: Source, *rows: dict) -> None:
@@ -85,6 +88,17 @@ def test_an_order_moves_between_the_groups_of_the_live_mart_and_an_emptied_group
     assert mart_after(1, corrected) == mart_after(1, corrected) == [(2, "created", 1), (3, "shipped", 1)]
 
 
+def test_the_live_mart_rewrites_only_the_months_that_a_batch_affects(lake):
+    bought = {"stays": "2024-01-05", "moves": "2024-02-05"}
+    update_daily_orders(lake, raw(ORDERS, [order(key, order_purchase_timestamp=day) for key, day in bought.items()]), 0)
+    mart = live_daily_orders(lake)
+    before = data_files(mart.path)
+    update_daily_orders(lake, raw(ORDERS, [order("moves", "2024-04-01", order_purchase_timestamp="2024-03-05")]), 1)
+
+    assert tuples(mart.read(), "month(order_date)", "order_count") == [(1, 1), (3, 1)]
+    assert [path.partition("/")[0] for path in before & data_files(mart.path)] == ["order_month=2024-01-01"]
+
+
 def test_a_record_is_passed_on_in_the_batch_that_first_has_it(lake):
     arrive(lake, ITEMS, item(loaded="2024-01-02"), item(loaded="2024-01-01"))
     drop_redeliveries(lake)
@@ -128,9 +142,48 @@ def test_reviews_pair_across_batches_and_rows_out_of_reach_are_forgotten(lake):
     assert values(reviewed_deliveries(lake).read(), "review_id") == ["before", "last day"]
 
 
-def test_transitions_survive_retries_and_the_splitting_of_large_orders(spark, lake, awkward_archive):
+def test_transitions_survive_retries(spark, lake, awkward_archive):
     batches = deliveries(Archive(spark, awkward_archive).raw(ORDERS), 2)
     for batch_id in (0, 1, 1):
-        append_transitions(lake, batches[batch_id], batch_id, large_group=10)
+        append_transitions(lake, batches[batch_id], batch_id)
     expected = sql_views(awkward_archive).execute(sql_definition(stream_order_transitions)).fetchall()
     assert_same_rows(order_transitions(lake).read().drop(BATCH_ID), expected)
+
+
+def test_transitions_go_on_without_reading_the_log_and_report_rows_that_are_too_old_for_it(lake):
+    log = order_transitions(lake)
+    append_transitions(lake, raw(ORDERS, [order("o1", "2024-01-05", order_status="approved")]), 0)
+    for name in data_files(log.path):
+        Path(log.path, name).write_text("deliberately unreadable")
+    append_transitions(lake, raw(ORDERS, [order("o1"), order("o1", "2024-01-06", order_status="shipped")]), 1)
+
+    columns = ("step_no", "from_status", "to_status", "hours_in_previous")
+    assert tuples(log.partition(BATCH_ID, 1).read(), *columns) == [(2, "approved", "shipped", 24)]
+    assert values(late_reports(lake).read(), "order_status") == ["created"]
+
+
+def test_a_review_out_of_order_is_paired_within_the_lateness_and_counted_beyond_it(lake):
+    for loaded in ("2024-06-10", "2024-06-11"):
+        arrive(lake, ORDERS, order(loaded, loaded, order_status="delivered"))
+        arrive(lake, REVIEWS, review("other", loaded))
+        pair_reviews_with_deliveries(lake)
+    arrive(lake, REVIEWS, review("late", "2024-06-05", order_id="2024-06-10"), review("far too late", "2024-01-01"))
+    pair_reviews_with_deliveries(lake)
+
+    assert values(reviewed_deliveries(lake).read(), "review_id") == ["late"]
+    assert values(refused_rows(lake).read(), "refused_rows") == [1]
+
+
+def test_the_reviews_of_a_hot_order_are_paired_in_several_tasks(lake):
+    arrive(lake, ORDERS, order(order_status="delivered"))
+    arrive(lake, REVIEWS, *(review(f"r{number}") for number in range(40)))
+    pair_reviews_with_deliveries(lake)
+    written_to = values(reviewed_deliveries(lake).read(), "_metadata.file_path")
+    assert len(written_to) == 40 and len(set(written_to)) > 1
+
+
+def test_a_reject_rate_counts_rows_however_late_they_are(lake):
+    for loaded in ("2024-06-10", "2024-06-20", "2023-01-01"):
+        arrive(lake, PAYMENTS, payment(None, loaded))
+        watch_reject_rates(lake)
+    assert values(reject_rates(lake).read(), "rejected_rows") == [1] * 12

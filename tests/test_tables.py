@@ -8,9 +8,11 @@ from functools import partial
 import pytest
 from pyspark.sql import functions as F
 
-from assaylake.operators.merge import PERIOD, SMALL_TABLE_BYTES, RepeatedKeyError, incoming, stored, upsert
+from assaylake.operators.merge import PERIOD, RepeatedKeyError, incoming, replace_all, stored, upsert
+from assaylake.operators.sieve import sift
 from assaylake.sources.table import Table
 from tests.support.frames import frame, tuples, values
+from tests.support.plans import plan_of, settings
 from tests.support.rows import data_files
 
 JANUARY, FEBRUARY, MARCH = (dt.date(2024, month, 1) for month in (1, 2, 3))
@@ -22,10 +24,10 @@ def table(spark, tmp_path) -> Table:
     return Table(spark, str(tmp_path / "table"))
 
 
-@pytest.fixture(params=[SMALL_TABLE_BYTES, 1], ids=["rewritten whole", "rewritten by partition"])
-def merge(request, table):
+@pytest.fixture
+def merge(table):
     def merge_rows(*rows: tuple, schema: str = STOCK, **options: object) -> None:
-        upsert(table, frame(rows, schema), ["shop", "sku"], F.col("day"), small_table_bytes=request.param, **options)
+        upsert(table, frame(rows, schema), ["shop", "sku"], F.col("day"), **options)
 
     return merge_rows
 
@@ -83,14 +85,43 @@ def test_repeated_keys_are_refused(table):
         upsert(table, frame([("a", 1, 1, JANUARY), ("a", 1, 2, JANUARY)], STOCK), ["shop", "sku"], F.col("day"))
 
 
-def test_a_large_table_keeps_the_files_of_the_partitions_that_a_batch_does_not_touch(table):
-    merge = partial(upsert, table, keys=["shop", "sku"], period=F.col("day"), small_table_bytes=1)
+def test_a_table_keeps_the_files_of_the_partitions_that_a_batch_does_not_touch(table):
+    merge = partial(upsert, table, keys=["shop", "sku"], period=F.col("day"))
     merge(frame([("a", 1, 1, JANUARY), ("a", 2, 2, FEBRUARY)], STOCK))
     before = data_files(table.path)
     merge(frame([("a", 2, 3, JANUARY), ("a", 3, 4, MARCH)], STOCK))
     assert {path.partition("/")[0] for path in before & data_files(table.path)} == {f"{PERIOD}={JANUARY}"}
 
 
+def test_a_partition_in_which_every_update_is_refused_keeps_its_files(table, merge):
+    merge(("a", 1, 10, JANUARY), ("a", 2, 20, FEBRUARY))
+    before, more_units = data_files(table.path), incoming("units") > stored("units")
+    merge(("a", 1, 9, MARCH), ("a", 2, 19, MARCH), update_if=more_units)
+    assert data_files(table.path) == before
+    merge(("a", 1, 9, MARCH), ("a", 2, 21, MARCH), update_if=more_units)
+    assert {path.partition("/")[0] for path in before & data_files(table.path)} == {f"{PERIOD}={JANUARY}"}
+
+
+@pytest.mark.parametrize(("words", "most_passing"), [(2**20, 1_001), (200, 3_000)])
+def test_stored_keys_are_sifted_without_being_shuffled_even_if_broadcasts_are_off(spark, words, most_passing):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        passing = sift(spark.range(100_000), spark.range(0, 100_000, 100), ["id"], words)
+        found = set(values(passing, "id"))
+        _, stored_side = plan_of(passing).partition("Range (0, 100000, step=1,")[0].split("BroadcastHashJoin")
+    assert found >= set(range(0, 100_000, 100)) and len(found) <= most_passing
+    assert "Exchange" not in stored_side
+
+
+def test_replacing_a_table_empties_unused_partitions_and_a_failure_leaves_them_all(table, merge):
+    merge(("a", 1, 10, JANUARY), ("a", 2, 20, FEBRUARY))
+    rows = frame([("a", 3, 30, FEBRUARY)], STOCK)
+    with pytest.raises(Exception, match="out of order"):
+        replace_all(table, rows.repartition(2).withColumn("units", F.raise_error("out of order").cast("int")), rows.day)
+    assert values(table.read(), "units") == [10, 20]
+    replace_all(table, rows, rows.day)
+    assert values(table.read(), "units") == [30]
+
+
 def test_a_retried_batch_replaces_its_first_attempt(table):
     table.append_batch(frame([(1,), (1,)], "n int"), 0)
     table.append_batch(frame([(2,)], "n int"), 1)
