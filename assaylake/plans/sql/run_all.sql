@@ -1,4 +1,4 @@
-WITH @replayed_events, @silver_facts, @csv_dimensions, @core_marts, @fact_checks, @dimension_checks, @mart_checks,
+WITH @replayed_events, @silver_facts, @csv_dimensions{raw}, @core_marts, @fact_checks, @dimension_checks, @mart_checks,
 all_checks AS (FROM fact_checks UNION ALL FROM dimension_checks UNION ALL FROM mart_checks),
 sizes AS (
     SELECT 'silver.fact_orders' AS asset, count(*) AS row_count FROM silver_orders

@@ -1,4 +1,4 @@
-WITH @csv_dimensions, @latest_snapshots, @dimension_checks,
+WITH @csv_dimensions{raw}, @latest_snapshots, @dimension_checks,
 sizes(asset, bronze_rows, quarantined_rows, silver_rows) AS (
     SELECT 'silver.dim_customer', (SELECT count(*) FROM latest_customers), count(reason), count(DISTINCT customer_id)
     FROM typed_customers

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from assaylake.contracts import BUNDLED_CONTRACTS, load_contract, read_contract
 from assaylake.lakehouse import Lakehouse
-from assaylake.marts.catalog import CORE_MARTS, refresh_mart
+from assaylake.marts.catalog import CORE_MARTS, MARTS, refresh_mart
 from assaylake.operators.conform import business_columns
 from assaylake.operators.frames import union_all
 from assaylake.operators.merge import PERIOD
@@ -22,7 +22,7 @@ from assaylake.quality import findings, measures, publishing, trends
 from assaylake.quality.evaluate import failing_rows
 from assaylake.quality.gate import run_gate
 from assaylake.quality.log import logged_checks
-from assaylake.session import concurrently, materialize
+from assaylake.session import cached, concurrently, materialize
 from assaylake.sources.feeds import DIMENSIONS, EVENT_FEEDS, ITEMS, ORDERS, PAYMENTS, REVIEWS, Source
 from assaylake.tables import Archive
 
@@ -56,13 +56,12 @@ def gate_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gate_gold_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the daily orders and delivery performance marts, and gate each on its aggregate invariants."""
-    archive, lake = Archive(spark, data_dir), Lakehouse.scratch(spark)
+    return _gate_marts(Archive(spark, data_dir), CORE_MARTS)
 
-    def gate(mart: str) -> None:
-        run_gate(refresh_mart(lake, mart, archive), load_contract("gold", mart), lake.results_table())
 
-    concurrently(spark, gate, CORE_MARTS)
-    return _verdicts(lake)
+def gate_business_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and gate the other eleven marts: the verdicts on which a guarded gold job publishes or withholds them."""
+    return _gate_marts(Archive(spark, data_dir), [mart for mart in MARTS if mart not in CORE_MARTS])
 
 
 def gate_new_table_contract(
@@ -164,12 +163,26 @@ def _gate_silver(archive: Archive, sources: Sequence[Source]) -> DataFrame:
     lake = Lakehouse.scratch(archive.spark)
 
     def gate(source: Source) -> None:
-        run_gate(archive.silver(source), archive.contract(source), lake.results_table())
+        contract = archive.contract(source)
+        arguments = str([check.arguments for check in contract.checks]).lower()
+        checked = [name for name in business_columns(source.columns, contract) if name.lower() in arguments]
+        with cached(archive.silver(source, *checked)) as silver:
+            run_gate(silver, contract, lake.results_table())
 
     concurrently(archive.spark, gate, sources)
     return _verdicts(lake)
 
 
+def _gate_marts(archive: Archive, marts: Sequence[str]) -> DataFrame:
+    lake = Lakehouse.scratch(archive.spark)
+
+    def gate(mart: str) -> None:
+        run_gate(refresh_mart(lake, mart, archive), load_contract("gold", mart), lake.results_table())
+
+    concurrently(archive.spark, gate, marts)
+    return _verdicts(lake)
+
+
 def _verdicts(lake: Lakehouse) -> DataFrame:
     return (
         logged_checks(lake.gate_runs())

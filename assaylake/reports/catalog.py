@@ -26,6 +26,7 @@ REPORTS: dict[str, Callable[[Tables], DataFrame]] = {
     "outages": arrivals.outages,
     "distribution_drift": changes.distribution_drift,
     "change_counts": changes.change_counts,
+    "restatements": changes.restatements,
     "city_spellings": dimensions.city_spellings,
     "robust_centres": dimensions.robust_centres,
     "delivery_percentiles": sketches.delivery_percentiles,

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from assaylake.functions.columns import total
-from assaylake.functions.times import period_start
+from assaylake.functions.columns import rows_of, total
+from assaylake.functions.times import hours, period_start
 from assaylake.operators.frames import lookup, union_all
 from assaylake.operators.quantiles import value_counts
 from assaylake.session import materialize
@@ -16,6 +16,24 @@ from assaylake.tables import Tables
 _CATEGORICAL_COLUMNS = {ORDERS: "order_status", PAYMENTS: "payment_type", REVIEWS: "review_score"}
 
 
+def restatements(tables: Tables, run_hour: int = 8) -> DataFrame:
+    """How each nightly edition of the daily orders mart, built at `run_hour` UTC, differs from the one before.
+
+    No edition is built. An order's last version before a run leaves its earlier group and joins its new one, and a
+    running sum of those moves gives the counts. Both windows hold at most one row per run.
+    """
+    group = ("order_date", "order_status")
+    raw = tables.raw(ORDERS).withColumn("run_date", F.to_date(F.col("ingestion_ts") + hours(24 - run_hour)))
+    joins = F.struct(F.to_date("order_purchase_timestamp").alias("order_date"), "order_status")
+    versions = tables.conformed(ORDERS, raw).current(per=["run_date"]).withColumn("new", joins)
+    moves = versions.withColumn("old", F.lag("new").over(Window.partitionBy("order_id").orderBy("run_date")))
+    steps = rows_of({"group": F.col(side), "step": F.lit(step)} for side, step in (("old", -1), ("new", 1)))
+    steps = moves.select("run_date", steps).where(F.isnotnull("group")).select("run_date", "group.*", "step")
+    changes = steps.groupBy("run_date", *group).agg(F.sum("step").alias("change")).where("change != 0")
+    count = F.sum("change").over(Window.partitionBy(*group).orderBy("run_date"))
+    return changes.select("run_date", *group, (count - F.col("change")).alias("old_count"), count.alias("new_count"))
+
+
 def distribution_drift(tables: Tables) -> DataFrame:
     """How far each month's mix of statuses, payment types and scores is from that of the last month with rows.
 

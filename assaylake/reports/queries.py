@@ -125,3 +125,8 @@ def approx_distinct_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = sketches.key_sketches(Lakehouse.scratch(spark), ITEMS)
     sketches.store_key_sketches(stored, Archive(spark, data_dir).raw(ITEMS), ["order_id", "product_id", "seller_id"])
     return sketches.distinct_estimates(stored.read())
+
+
+def gold_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late and corrected orders changed the published daily counts from one nightly run to the next."""
+    return changes.restatements(Archive(spark, data_dir))

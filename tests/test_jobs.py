@@ -10,13 +10,15 @@ import pytest
 from assaylake.cli import main
 from assaylake.lakehouse import Lakehouse
 from assaylake.loading.history import history_table
+from assaylake.loading.silver import SilverLoader
 from assaylake.marts.catalog import CORE_MARTS, MARTS
 from assaylake.models.catalog import DELIVERY_DAYS, refresh_scores
 from assaylake.plans.dimensions import run_dimensions
 from assaylake.plans.end_to_end import run_end_to_end
-from assaylake.plans.events import SchemaPolicy, follow_events, run_events
+from assaylake.plans.events import follow_events, run_events
 from assaylake.plans.gold import run_gold, run_gold_unless_blocked
 from assaylake.plans.report import JobFailed
+from assaylake.quality.results import GateResult
 from assaylake.reports.catalog import REPORTS, refresh_report
 from assaylake.session import concurrently
 from assaylake.sources.feeds import (
@@ -35,7 +37,7 @@ from assaylake.sources.feeds import (
 from assaylake.streaming.catalog import STREAMS
 from assaylake.streaming.enriched_items import enriched_items
 from tests.support.frames import tuples, values
-from tests.support.rows import header, write_file
+from tests.support.rows import header, item, order, raw, write_file
 
 # The payment type is undeclared, so the payments gate fails. All other critical checks pass.
 EXPORTS = {
@@ -155,17 +157,37 @@ def test_the_dimension_job_goes_on_after_the_last_snapshot_that_it_finished(lake
     assert values(history_table(lake, CATEGORIES).read(), "product_category_name_english") == ["art", "book", "books"]
 
 
-@pytest.mark.parametrize(("policy", "rejects"), [(SchemaPolicy.EVOLVING, 1), (SchemaPolicy.GUARDED, 0)])
-def test_a_feed_with_changing_headers_reaches_silver(lake, policy, rejects):
+def test_every_snapshot_is_gated_even_if_a_later_one_mends_it(lake):
+    for snapshot, line in {"2024-01-01": "livros,", "2024-01-02": "livros,books"}.items():
+        write_file(f"{lake.export_folder(CATEGORIES)}/{snapshot}/all.csv", header(CATEGORIES), line)
+    run_dimensions(lake, ["category"]).raise_if_failed()
+    assert [failed for _, failed in tuples(lake.gate_runs(), "run_ts", "n_critical_failed")] == [1, 0]
+
+
+def test_a_guarded_mart_with_bad_rows_is_withheld_and_keeps_its_old_ones(lake):
+    def publish(batch_id: int, price: str) -> GateResult:
+        SilverLoader(lake, ITEMS)(raw(ITEMS, [item(loaded=f"2024-01-0{batch_id}", price=price)]), batch_id)
+        return run_gold(lake, ["daily_revenue"], guarded=True)["gold.daily_revenue"].gate
+
+    SilverLoader(lake, ORDERS)(raw(ORDERS, [order()]), 0)
+    good, bad = publish(1, "10"), publish(2, "-10")
+    assert (good.status, bad.status, bad.row_count) == ("passed", "failed", 1)
+    assert values(lake.spark.table(f"{lake.prefix}_gold.daily_revenue"), "revenue") == [10]
+
+
+@pytest.mark.parametrize(("guard_types", "rejects"), [(False, 1), (True, 0)])
+def test_a_feed_with_changing_headers_reaches_silver(lake, guard_types, rejects):
     folder = lake.landing_folder(PAYMENTS)
     write_file(f"{folder}/a.csv", header(PAYMENTS), "o1,1,boleto,1,9")
-    run_events(lake, [PAYMENTS.name], policy).raise_if_failed()
+    run_events(lake, [PAYMENTS.name], guard_types).raise_if_failed()
     write_file(f"{folder}/b.csv", "\ufefforder_id,currency,payment_value,payment_sequential", "o1,BRL,8,1", "o2,,7,1")
     write_file(f"{folder}/c.csv", header(PAYMENTS), "o3,1,boleto,1,six")
-    run_events(lake, [PAYMENTS.name], policy).raise_if_failed()
+    run_events(lake, [PAYMENTS.name], guard_types).raise_if_failed()
 
     assert tuples(lake.silver(PAYMENTS), "order_id", "payment_value") == [("o1", 8), ("o2", 7)]
     assert lake.quarantine_table(PAYMENTS).read().count() == rejects
+    assert "BRL" in values(lake.spark.table(f"{lake.prefix}_bronze.order_payments"), "currency")
+    assert values(lake.spark.table(f"{lake.prefix}_silver.fact_order_payments"), "order_id") == ["o1", "o2"]
 
 
 def test_the_event_job_can_keep_running_and_later_resume_as_a_scheduled_one(lake):

@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
+from assaylake.contracts import CRITICAL, load_contract
 from assaylake.definitions import sql_definition
-from assaylake.marts.catalog import MARTS
+from assaylake.marts.catalog import CORE_MARTS, MARTS
 from assaylake.queries import QUERIES
 from tests.support.archives import sql_views
 from tests.support.frames import assert_same_rows, tuples
 
 DEFINED = [name for name, query in QUERIES.items() if sql_definition(query)]
-GUARDED_MARTS = "run_guarded_marts"
-UNDEFINED = [name for name in QUERIES if name not in (*DEFINED, GUARDED_MARTS)]
+GUARDED_MARTS, MART_GATES = "run_guarded_marts", "gate_business_marts"
+UNDEFINED = [name for name in QUERIES if name not in (*DEFINED, GUARDED_MARTS, MART_GATES)]
 ARCHIVES = ["typical_archive", "awkward_archive", "empty_archive"]
 
 
@@ -52,11 +54,44 @@ def test_other_queries_return_nothing_for_empty_tables(results, name, archive):
     assert rows == []
 
 
+def mart_verdicts(folder: str, mart: str) -> list[tuple]:
+    """A mart's checks, worked out row by row on its SQL definition."""
+    rows = sql_views(folder).sql(sql_definition(QUERIES[f"gold_{mart}"])).to_arrow_table().to_pylist()
+    verdicts = []
+    for check in load_contract("gold", mart).checks:
+        given = check.arguments
+        cells = [tuple(map(row.get, given.get("column_list", [given.get("column")]))) for row in rows]
+        if check.kind == "between":
+            low, high = given["at_least"], given.get("at_most", float("inf"))
+            faults = [not low <= value <= high for (value,) in cells if value is not None]
+        elif "unique" in check.kind:
+            copies = Counter(cells)
+            faults = [copies[key] > 1 for key in cells]
+        else:
+            faults = [value is None for (value,) in cells]
+        passes = len(faults) - sum(faults) >= check.mostly * len(faults)
+        figures = (None, bool(rows)) if check.kind == "row_count" else (sum(faults), passes)
+        verdicts.append((f"gold.{mart}", check.id, check.severity, len(faults), *figures))
+    return verdicts
+
+
+@pytest.mark.parametrize("name", [MART_GATES])
+@pytest.mark.parametrize("archive", ARCHIVES)
+def test_the_gates_of_the_marts_equal_brute_force(results, request, name, archive):
+    folder = request.getfixturevalue(archive)
+    expected = [verdict for mart in MARTS if mart not in CORE_MARTS for verdict in mart_verdicts(folder, mart)]
+    assert len(expected) == 55
+    assert_same_rows(results[name, archive].result()[1], expected)
+
+
 @pytest.mark.parametrize("name", [GUARDED_MARTS])
-@pytest.mark.parametrize("archive", ["typical_archive", "empty_archive"])
-def test_guarded_marts_have_the_size_of_their_definitions_and_empty_ones_are_withheld(results, request, name, archive):
-    views = sql_views(request.getfixturevalue(archive))
-    sizes = {mart: len(views.execute(sql_definition(QUERIES[f"gold_{mart}"])).fetchall()) for mart in MARTS}
+@pytest.mark.parametrize("archive", ARCHIVES)
+def test_guarded_marts_are_published_exactly_if_they_pass_their_critical_checks(results, request, name, archive):
+    expected = []
+    for mart in MARTS:
+        verdicts = mart_verdicts(request.getfixturevalue(archive), mart)
+        size = max(evaluated for _, _, _, evaluated, *_ in verdicts)
+        expected.append((f"gold.{mart}", size, all(each[-1] for each in verdicts if each[2] == CRITICAL)))
     _, rows = results[name, archive].result()
-    found = [(asset, row_count, published) for asset, row_count, *_, published in rows]
-    assert_same_rows(found, [(f"gold.{mart}", size, size > 0) for mart, size in sizes.items()])
+    assert_same_rows([(asset, row_count, published) for asset, row_count, *_, published in rows], expected)
+    assert archive != "awkward_archive" or any(size and not published for _, size, published in expected)
