@@ -118,7 +118,7 @@ class _Model:
                 break
             features, owner = _features(words.take(unseen), order)
             rows = pc.index_in(features, self.orders[order]["feature"]).fill_null(-1).to_numpy()
-            known, owner = self.orders[order].select(["number_list", "gain_list"]).take(rows[rows >= 0]), owner[rows >= 0]
+            known, owner = self.orders[order].drop_columns("feature").take(rows[rows >= 0]), owner[rows >= 0]
             cells = owner[pc.list_parent_indices(known["number_list"]).to_numpy()] * len(self.languages)
             cells += known["number_list"].flatten().to_numpy()
             sums = np.bincount(cells, known["gain_list"].flatten().to_numpy(), len(unseen) * len(self.languages))

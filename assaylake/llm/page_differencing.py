@@ -110,7 +110,8 @@ def _neighbours(outlines: DataFrame) -> DataFrame:
     """
     pages = outlines.repartitionByRange("host", "path").select("host", F.struct("path", "hashes").alias("page"))
     pages = stage(pages.withColumn("block", F.spark_partition_id()))
-    across, within = Window.partitionBy("host").orderBy("block"), Window.partitionBy("host", "block").orderBy("page.path")
+    across = Window.partitionBy("host").orderBy("block")
+    within = Window.partitionBy("host", "block").orderBy("page.path")
     ends = pages.groupBy("host", "block").agg(F.min("page").alias("first"), F.max("page").alias("last"))
     seams = ends.select(
         "host", "block", F.lag("last").over(across).alias("before"), F.lead("first").over(across).alias("after")

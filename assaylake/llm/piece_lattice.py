@@ -29,7 +29,7 @@ class Vocabulary:
         self.byte_ids = np.array(model.piece_to_id([f"<0x{byte:02X}>" for byte in range(256)]))
         if not all(model.is_byte(self.byte_ids.tolist())):
             raise ValueError("the SentencePiece model must have byte fallback")
-        special = np.any([model.is_byte(ids), model.is_control(ids), model.is_unknown(ids), model.is_unused(ids)], axis=0)
+        special = np.any([model.is_byte(ids), model.is_control(ids), model.is_unknown(ids), model.is_unused(ids)], 0)
         pieces = {id_: model.id_to_piece(id_).replace(SPACE_MARK, " ") for id_ in np.flatnonzero(~special).tolist()}
         if any(re.search("[^ ] ", piece) for piece in pieces.values()):
             raise ValueError("the SentencePiece model's pieces must not reach across words")

@@ -55,7 +55,8 @@ def remove_repeated_substrings(
         raise ValueError("min_bytes must be at least 1")
     ship_library(docs.sparkSession)
     texts = docs.select(doc_key(), F.coalesce("text", F.lit("")).cast("binary").alias("bytes"))
-    schema = f"doc {texts.schema['doc'].dataType.simpleString()}, anchor long, digest long, start int, size int, weight int"
+    key_type = texts.schema["doc"].dataType.simpleString()
+    schema = f"doc {key_type}, anchor long, digest long, start int, size int, weight int"
     segments = stage(texts.mapInArrow(lambda batches: _cut(batches, min_bytes), schema))
 
     recurring = segments.groupBy("anchor").agg(F.sum("weight").alias("weight")).where("weight > 1")

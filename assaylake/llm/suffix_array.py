@@ -105,11 +105,12 @@ def _induce_by_bucket(
     symbols, edges = np.flatnonzero(sizes).tolist(), offsets_of(seed_counts)
     larger = _sweep_buckets({symbol: seeds[edges[symbol] : edges[symbol + 1]] for symbol in symbols}, larger_bucket)
     smaller = _sweep_buckets({symbol: larger[symbol][::-1] for symbol in reversed(symbols)}, smaller_bucket)
-    return np.concatenate([seeds[:1], *(part for symbol in symbols for part in (larger[symbol], smaller[symbol][::-1]))])
+    parts = (part for symbol in symbols for part in (larger[symbol], smaller[symbol][::-1]))
+    return np.concatenate([seeds[:1], *parts])
 
 
 def _sweep_buckets(seeds: dict[int, np.ndarray], buckets: np.ndarray) -> dict[int, np.ndarray]:
-    """Visit the buckets in the order of `seeds`, each with its induced suffixes first; return those, in visiting order."""
+    """Visit the buckets in the order of `seeds`, each with its induced suffixes first; return those as visited."""
     induced: dict[int, list[np.ndarray]] = {symbol: [np.empty(0, np.int64)] for symbol in seeds}
 
     def visit(suffixes: np.ndarray) -> None:

@@ -21,7 +21,7 @@ PAGES = "page_id long, url string, html string"
 
 def unmarked_page(section: str, body: str) -> str:
     """Nothing in this markup tells the template from the article."""
-    return f"<div>Home</div><div>All of {section}</div><div>{body}</div><div>We use biscuits</div><div>&copy; Site</div>"
+    return "".join(f"<div>{line}</div>" for line in ("Home", f"All of {section}", body, "We use biscuits", "&copy; Us"))
 
 
 @settings(deadline=None)

@@ -64,8 +64,8 @@ def test_removal_equals_brute_force_however_the_work_is_divided(like_a_cluster,
 
 
 def test_odd_rows_and_strings_at_the_limit():
-    passage = prose(1, 200)
-    rows = odd_rows() + numbered([f"<{passage[:399]}>", f"[{passage[:399]}]", passage[500:900], f"({passage[500:900]})"])
+    too_short, just_enough = prose(1, 200)[:399], prose(2, 200)[:400]
+    rows = odd_rows() + numbered([f"<{too_short}>", f"[{too_short}]", just_enough, f"({just_enough})"])
     assert_same_rows(remove_repeated_substrings(corpus(rows)), by_brute_force(rows, 400))
 
 
@@ -80,7 +80,8 @@ def test_an_empty_table_stays_empty():
     assert remove_repeated_substrings(corpus([])).collect() == []
 
 
-def test_the_query_equals_brute_force_and_shuffles_the_corpus_once(like_a_cluster, spark, typical_archive, typical_rows):
+@pytest.mark.usefixtures("like_a_cluster")
+def test_the_query_equals_brute_force_and_shuffles_the_corpus_once(spark, typical_archive, typical_rows):
     rows = [(row["doc_id"], row["text"]) for row in typical_rows("documents")]
     expected = [
         (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())

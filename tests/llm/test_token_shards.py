@@ -44,7 +44,8 @@ def test_documents_come_back_in_order_and_end_to_end(like_a_cluster, spark, tmp_
     store.write(corpus(rows), tokenizer_file(name), end_id=1, shard_bytes=600)
 
     stored = store.documents().orderBy("start").collect()
-    assert_same_rows([(r.doc_id, r.ids) for r in stored], zip([r[0] for r in rows], encoded([r[1] for r in rows], name)))
+    doc_ids, texts = zip(*rows)
+    assert_same_rows([(row.doc_id, row.ids) for row in stored], zip(doc_ids, encoded(texts, name)))
     assert [row.doc_id for row in stored] == [None, None, *sorted(doc_id for doc_id, _ in rows if doc_id is not None)]
     assert [row.start for row in stored] == [0, *accumulate(row.n_tokens for row in stored[:-1])]
 
