@@ -11,6 +11,7 @@ import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -21,6 +22,8 @@ from assaylake.session import stage
 # Thresholds are tried between bins that are about 3% wide; values nearer to 0 than the finest one share a bin.
 _BINS_PER_E_FOLD = 32
 _FINEST_VALUE = 1e-4
+# A condition is judged as if it also covered this share of the rows at random, so that a few lucky ones do not win.
+_SMOOTHING_SHARE = 0.01
 
 
 @dataclass(frozen=True, order=True)
@@ -63,6 +66,16 @@ class DecisionList:
         return verdict
 
 
+class _Split(NamedTuple):
+    """A condition on trial. `gap` is the relative distance between the nearest values on either side of it."""
+
+    smoothed_precision: float
+    gap: float
+    condition: Condition
+    right: int
+    wrong: int
+
+
 def learn_decision_list(
     labelled: DataFrame,
     statistics: Sequence[str],
@@ -86,8 +99,11 @@ def learn_decision_list(
     uncovered = stage(examples.withColumn("held_back", F.pmod(F.xxhash64("values"), F.lit(3)) == 0))
 
     rules: list[Rule] = []
-    while len(rules) < max_rules and (grown := _grow(uncovered.where("NOT held_back"), statistics, max_conditions)):
-        rule, held_back = _prune(uncovered, grown)
+    while len(rules) < max_rules:
+        growing = uncovered.where("NOT held_back")
+        if not (grown := _grow(growing, statistics, max_conditions)):
+            break
+        rule, held_back = _prune(uncovered, _widen(growing, grown, min_precision))
         imprecise = any(tally.right < min_precision * (tally.right + tally.wrong) for tally in (rule, held_back))
         if imprecise or rule.right < min_support:
             break
@@ -101,17 +117,32 @@ def _covers(conditions: Sequence[Condition]) -> Column:
 
 
 def _grow(examples: DataFrame, statistics: Sequence[str], max_conditions: int) -> tuple[Condition, ...]:
-    """Add the condition with the best information gain until the rule makes no mistake or nothing helps."""
+    """Add the most precise condition until the rule makes no mistake or nothing helps."""
     conditions: tuple[Condition, ...] = ()
     while len(conditions) < max_conditions:
         bins = _histograms(examples.where(_covers(conditions)), statistics)
         splits = [split for name in statistics for split in _splits(name, [row for row in bins if row.name == name])]
         if not splits:
             break
-        _, _, condition, wrong = max(splits)
-        conditions += (condition,)
-        if not wrong:
+        best = max(splits)
+        conditions += (best.condition,)
+        if not best.wrong:
             break
+    # A later threshold on the same side of a statistic takes the place of an earlier one.
+    return tuple({(condition.statistic, condition.above): condition for condition in conditions}.values())
+
+
+def _widen(examples: DataFrame, conditions: tuple[Condition, ...], min_precision: float) -> tuple[Condition, ...]:
+    """Precision alone sets thresholds too tightly. Move each as far as the rows that it adds are worth rejecting."""
+
+    def worth(split: _Split) -> tuple[float, _Split]:
+        return split.right - min_precision * (split.right + split.wrong), split
+
+    for index, old in enumerate(conditions):
+        before, after = conditions[:index], conditions[index + 1 :]
+        bins = _histograms(examples.where(_covers(before + after)), [old.statistic])
+        if splits := [split for split in _splits(old.statistic, bins) if split.condition.above == old.above]:
+            conditions = (*before, max(splits, key=worth).condition, *after)
     return conditions
 
 
@@ -128,8 +159,8 @@ def _histograms(examples: DataFrame, statistics: Sequence[str]) -> list[Row]:
     return bins.collect()
 
 
-def _splits(statistic: str, bins: list[Row]) -> Iterator[tuple[float, float, Condition, int]]:
-    """Each condition that raises the share of rejects: its gain, its relative gap, itself, and its mistakes."""
+def _splits(statistic: str, bins: list[Row]) -> Iterator[_Split]:
+    """Each condition that raises the share of rejects."""
     all_rejects, all_rows = sum(row.rejects for row in bins), sum(row.rows for row in bins)
     known = sorted((row for row in bins if row.bin is not None), key=lambda row: row.bin)
     known_rejects, known_rows = sum(row.rejects for row in known), sum(row.rows for row in known)
@@ -141,8 +172,9 @@ def _splits(statistic: str, bins: list[Row]) -> Iterator[tuple[float, float, Con
         gap = width / (abs(upper.low) + abs(lower.high))
         for above, right, covered in ((False, rejects, rows), (True, known_rejects - rejects, known_rows - rows)):
             if right * all_rows > all_rejects * covered:
-                gain = right * math.log2(right * all_rows / (covered * all_rejects))
-                yield gain, gap, Condition(statistic, above, _round_between(lower.high, upper.low)), covered - right
+                precision = (right + _SMOOTHING_SHARE * all_rejects) / (covered + _SMOOTHING_SHARE * all_rows)
+                condition = Condition(statistic, above, _round_between(lower.high, upper.low))
+                yield _Split(precision, gap, condition, right, covered - right)
 
 
 def _round_between(low: float, high: float) -> float:
