@@ -24,7 +24,9 @@ def sift(rows: DataFrame, batch: DataFrame, keys: Sequence[str], words: int = FI
     word = F.pmod(digest, F.lit(words))
     places = (F.shiftrightunsigned(digest, 58 - 6 * bit).bitwiseAND(63).cast("int") for bit in range(_BITS_PER_KEY))
     bits = reduce(lambda one, other: one.bitwiseOR(other), map(_bit_at, places))
-    bloom = batch.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    # Equal values of different types have different hashes.
+    wanted = batch.select(*(F.col(key).try_cast(rows.schema[key].dataType).alias(key) for key in keys))
+    bloom = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     passes = (F.col("_word") == word) & (bits.bitwiseAND(F.col("_bits")) == bits)
     return rows.join(F.broadcast(bloom), passes, "left_semi")
 

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -12,6 +14,8 @@ from assaylake.session import list_files_in_one_wave
 
 # Spark skips, without a word, files that are this much older than the newest. Unpacked files are often dated 1970.
 _ANY_AGE = "3650000d"
+# On an object store, opening a file is mostly waiting.
+_OPEN_AT_ONCE = 8
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -61,18 +65,20 @@ def new_files(spark: SparkSession, folder: str, **options: str | int) -> DataStr
     return spark.readStream.options(recursiveFileLookup=True, maxFileAge=_ANY_AGE, **options)
 
 
-def beginnings(spark: SparkSession, paths: Sequence[str], size: int) -> Iterator[bytes]:
+def beginnings(spark: SparkSession, paths: Sequence[str], size: int) -> list[bytes]:
     """The first `size` bytes of each file, after decompression. The files must be on one file system."""
     if not paths:
-        return
+        return []
     file_system, _ = _locate(spark, paths[0])
     codecs = _java(spark, "org.apache.hadoop.io.compress.CompressionCodecFactory")(file_system.getConf())
-    for location in map(_java(spark, "org.apache.hadoop.fs.Path"), paths):
-        codec, stream = codecs.getCodec(location), file_system.open(location)
-        try:
-            yield bytes((codec.createInputStream(stream) if codec else stream).readNBytes(size))
-        finally:
-            stream.close()
+
+    def beginning(location: Any) -> bytes:
+        codec = codecs.getCodec(location)
+        with closing(file_system.open(location)) as stream:
+            return bytes((codec.createInputStream(stream) if codec else stream).readNBytes(size))
+
+    with ThreadPoolExecutor(_OPEN_AT_ONCE) as pool:
+        return list(pool.map(beginning, map(_java(spark, "org.apache.hadoop.fs.Path"), paths)))
 
 
 def latest_version(spark: SparkSession, folder: str) -> str | None:

@@ -55,6 +55,12 @@ def test_an_update_can_depend_on_both_rows_and_on_columns_that_are_not_stored(ta
     assert "bonus" not in table.read().columns
 
 
+def test_a_key_matches_across_integer_types(table, merge):
+    merge(("a", 1, 10, JANUARY), schema=STOCK.replace("sku int", "sku long"))
+    merge(("a", 1, 11, JANUARY))
+    assert values(table.read(), "units") == [11]
+
+
 def test_a_null_key_never_matches_and_a_row_without_a_date_is_kept(table, merge):
     merge(("a", None, 1, None))
     merge(("a", None, 2, None), ("a", None, 3, JANUARY))
