@@ -25,6 +25,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Merges cache their batch. Without this, a small one would keep a task for every shuffle partition.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Nine tables are loaded side by side, batch after batch, with more generated classes than Spark keeps by default.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Noting the Python call site of every column operation takes longer than the operation itself.

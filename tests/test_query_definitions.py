@@ -12,8 +12,9 @@ from assaylake.contracts import CRITICAL, load_contract
 from assaylake.definitions import sql_definition
 from assaylake.marts.catalog import CORE_MARTS, MARTS
 from assaylake.queries import QUERIES
-from tests.support.archives import sql_views
+from tests.support.archives import sql_views, write_archive
 from tests.support.frames import assert_same_rows, tuples
+from tests.support.rows import item, order
 
 DEFINED = [name for name, query in QUERIES.items() if sql_definition(query)]
 GUARDED_MARTS, MART_GATES = "run_guarded_marts", "gate_business_marts"
@@ -84,8 +85,13 @@ def test_the_gates_of_the_marts_equal_brute_force(results, request, name, archiv
     assert_same_rows(results[name, archive].result()[1], expected)
 
 
+@pytest.fixture(scope="module")
+def loss_making_archive(spark, tmp_path_factory) -> str:
+    return write_archive(tmp_path_factory.mktemp("losses"), raw_orders=[order()], raw_order_items=[item(price="-10")])
+
+
 @pytest.mark.parametrize("name", [GUARDED_MARTS])
-@pytest.mark.parametrize("archive", ARCHIVES)
+@pytest.mark.parametrize("archive", [*ARCHIVES, "loss_making_archive"])
 def test_guarded_marts_are_published_exactly_if_they_pass_their_critical_checks(results, request, name, archive):
     expected = []
     for mart in MARTS:
@@ -94,4 +100,4 @@ def test_guarded_marts_are_published_exactly_if_they_pass_their_critical_checks(
         expected.append((f"gold.{mart}", size, all(each[-1] for each in verdicts if each[2] == CRITICAL)))
     _, rows = results[name, archive].result()
     assert_same_rows([(asset, row_count, published) for asset, row_count, *_, published in rows], expected)
-    assert archive != "awkward_archive" or any(size and not published for _, size, published in expected)
+    assert archive != "loss_making_archive" or any(size and not published for _, size, published in expected)

@@ -26,6 +26,7 @@ from assaylake.streaming.unpaid_orders import unpaid_orders, watch_unpaid_orders
 from assaylake.tables import Archive
 from tests.support.archives import sql_views
 from tests.support.frames import assert_same_rows, tuples, values
+from tests.support.plans import plan_of
 from tests.support.rows import data_files, header, item, order, payment, raw, review, write_file
 
 
@@ -77,6 +78,13 @@ def test_a_stream_leaves_the_settings_of_its_session_as_they_were(spark, lake):
     assert spark.conf.getAll == before
 
 
+def test_batch_handlers_can_rely_on_adaptive_execution(lake):
+    seen = []
+    arrive(lake, PAYMENTS, payment())
+    stream_to_silver(lake, PAYMENTS, load=lambda raw, _: seen.append(plan_of(raw.hint("rebalance", "order_id"))))
+    assert "AdaptiveSparkPlan" in seen[0]
+
+
 def test_an_order_moves_between_the_groups_of_the_live_mart_and_an_emptied_group_vanishes(lake):
     def mart_after(batch_id: int, *rows: dict) -> list[tuple]:
         update_daily_orders(lake, raw(ORDERS, rows), batch_id)
