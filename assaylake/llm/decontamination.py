@@ -83,18 +83,20 @@ def benchmark_matches(
     place = F.struct("item", "item_words", (F.col("position") - F.col("offset")).alias("start"))
     candidates = near.groupBy("doc").agg(F.collect_set(place).alias("places"))
 
-    item_shingles = _shingle_counts(items, shingle_words, "item", "item_id").withColumnRenamed("count", "item_count")
+    item_shingles = _shingled(items, shingle_words).groupBy("item", "item_id", "shingle").count()
     spread = item_shingles.groupBy("shingle").agg(F.count("*").alias("items"))
-    weight = F.log1p(n_items / F.coalesce("items", F.lit(1))).cast("decimal(12,6)")
+    weight = F.log1p(n_items / F.coalesce("items", F.lit(1))).cast("decimal(8,6)")
     item_weights = lookup(item_shingles, spread, "shingle").groupBy("item", "item_id")
-    item_weights = item_weights.agg(F.sum(weight * F.col("item_count")).alias("item_weight"))
+    item_weights = item_weights.agg(F.sum(weight * F.col("count")).alias("item_weight"))
 
-    seen = _shingle_counts(_stretches(docs, stage(candidates)), shingle_words, "doc", "item", "start", "stop")
-    seen = joined(seen, spread, "shingle", how="left")
+    seen = joined(_shingled(_stretches(docs, stage(candidates)), shingle_words), spread, "shingle", how="left")
     seen = joined(seen, item_shingles.drop("item_id"), "item", "shingle", how="left")
-    overlaps = seen.groupBy("doc", "item", "start", "stop").agg(
-        F.sum(weight * F.col("count")).alias("own_weight"),
-        F.sum(weight * F.least("count", F.zeroifnull("item_count"))).alias("shared_weight"),
+    # Shingles that the item lacks need not be told apart, so they are summed up before the shuffle.
+    stretch, if_shared = ("doc", "item", "start", "stop"), F.when(F.isnotnull("count"), F.col("shingle"))
+    tallies = seen.groupBy(*stretch, if_shared, "items", "count").agg(F.count("*").alias("times"))
+    overlaps = tallies.groupBy(*stretch).agg(
+        F.sum(weight * F.col("times")).alias("own_weight"),
+        F.sum(weight * F.least("times", F.zeroifnull("count"))).alias("shared_weight"),
     )
     union_weight = F.col("own_weight") + F.col("item_weight") - F.col("shared_weight")
     similarity = F.col("shared_weight").cast("double") / union_weight.cast("double")
@@ -189,12 +191,12 @@ def _stretches(docs: DataFrame, candidates: DataFrame) -> DataFrame:
         cut = F.slice(words, start + 1, stop - start)
         return F.struct(place["item"].alias("item"), start.alias("start"), stop.alias("stop"), cut.alias("words"))
 
-    suspects = lookup(docs.select(doc_key(), "text"), candidates, "doc", how="inner")
+    suspects = docs.select(doc_key(), "text").dropDuplicates(["doc"]).join(candidates, "doc")
     stretches = let(folded_words("text"), lambda words: F.transform("places", lambda place: stretch(words, place)))
-    return suspects.select("doc", F.inline(stretches)).distinct()
+    return suspects.select("doc", F.inline(stretches))
 
 
-def _shingle_counts(rows: DataFrame, shingle_words: int, *keys: str) -> DataFrame:
-    """Shingles stand as their SHA-256, which has a fixed width however long the words are."""
-    exploded = rows.select(*keys, F.explode(shingles(F.col("words"), shingle_words)).alias("shingle"))
-    return exploded.groupBy(*keys, F.unhex(F.sha2("shingle", 256)).alias("shingle")).count()
+def _shingled(rows: DataFrame, shingle_words: int) -> DataFrame:
+    """A row for each `shingle` of `words`, as its SHA-256, which has a fixed width however long the words are."""
+    exploded = rows.withColumn("shingle", F.explode(shingles(F.col("words"), shingle_words))).drop("words")
+    return exploded.withColumn("shingle", F.unhex(F.sha2("shingle", 256)))
