@@ -8,7 +8,7 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 
-from assaylake.llm.tasks import offsets_of, ranges, run_starts
+from assaylake.llm.tasks import MIXER, offsets_of, ranges, run_starts
 
 
 @dataclass(frozen=True)
@@ -86,23 +86,26 @@ class Grammar:
 def _replaceable_pairs(
     sequence: np.ndarray, n_symbols: int, min_count: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Places of pairs that do not overlap, the number of each one's new rule, and those rules."""
+    """Places of pairs that do not overlap, the number of each one's new rule, and those rules.
+
+    Which of two overlapping pairs goes first is settled by counts per hash slot. The winners are then counted exactly.
+    """
     keys = sequence[:-1].astype(np.int64) * n_symbols + sequence[1:]
-    encoded = pa.array(keys).dictionary_encode()
-    kinds, distinct = encoded.indices.to_numpy().astype(np.intp), encoded.dictionary.to_numpy()
-    counts = np.bincount(kinds)
-    precedence = np.where(counts >= min_count, counts * len(counts) + np.arange(len(counts)), 0)
-    contest = np.concatenate(([0], precedence[kinds], [0]))
+    slot_bits = len(keys).bit_length()
+    slots = (keys.view(np.uint64) * MIXER >> np.uint64(64 - slot_bits)).view(np.int64)
+    contest = np.concatenate(([0], np.bincount(slots)[slots] << slot_bits | slots, [0]))
 
     # In a run of one symbol a pair overlaps itself, so every second one stands back.
-    again = np.flatnonzero(kinds[1:] == kinds[:-1]) + 1
+    again = np.flatnonzero(keys[1:] == keys[:-1]) + 1
     runs = run_starts(again - np.arange(len(again)))
     within_run = np.arange(len(again)) - np.repeat(runs, np.diff(runs, append=len(again)))
     contest[again[within_run % 2 == 0] + 1] = 0
 
-    places = np.flatnonzero((contest[1:-1] > contest[:-2]) & (contest[1:-1] > contest[2:]))
-    winners = kinds[places]
-    worthwhile = np.bincount(winners, minlength=len(counts)) >= min_count
-    kept = worthwhile[winners]
+    own = contest[1:-1]
+    places = np.flatnonzero((own >= min_count << slot_bits) & (own > contest[:-2]) & (own > contest[2:]))
+    winners = pa.array(keys[places]).dictionary_encode()
+    kinds, distinct = winners.indices.to_numpy(), winners.dictionary.to_numpy()
+    worthwhile = np.bincount(kinds) >= min_count
+    kept = worthwhile[kinds]
     pairs = np.stack(np.divmod(distinct[worthwhile], n_symbols), axis=1)
-    return places[kept], (np.cumsum(worthwhile) - 1)[winners[kept]], pairs
+    return places[kept], (np.cumsum(worthwhile) - 1)[kinds[kept]], pairs

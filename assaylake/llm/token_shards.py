@@ -14,8 +14,7 @@ from __future__ import annotations
 import zlib
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import lru_cache
-from itertools import batched, pairwise
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -23,10 +22,10 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from assaylake.llm.pair_grammar import Grammar
-from assaylake.llm.tasks import byte_lengths, joined_bytes, offsets_of, rebatch, ship_library, split_words
+from assaylake.llm.tasks import offsets_of, rebatch, ship_library
+from assaylake.llm.token_encoder import ID, encoder_for
 
 _SHARD = pa.schema(
     {
@@ -43,13 +42,7 @@ _SHARD_DDL = (
     "part int, offset long, n_tokens long, doc_ids array<long>, doc_lengths array<long>, symbol_bytes int, "
     "alphabet binary, rules binary, lengths binary, sequence binary"
 )
-_ID = np.dtype("<u4")
 _SHARDS_PER_FILE = 16
-_REMEMBERED_WORDS = 1_000_000
-_WORDS_PER_CALL = 200
-# A word that texts hardly ever hold, put between the words of one call to the tokenizer.
-_DIVIDER = "\x01"
-_PROBE = " It's  one,\n\nTWO\tthree 45 \x01 é "
 
 
 @dataclass(frozen=True)
@@ -70,7 +63,7 @@ class TokenStore:
         def compress(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             offset = 0
             for batch in rebatch(batches, "text", shard_bytes):
-                ids, lengths = _encoder(definition.value).encode(batch["text"])
+                ids, lengths = encoder_for(definition.value).encode(batch["text"])
                 ids = np.insert(ids, np.cumsum(lengths), end_id)
                 place = {"part": TaskContext.get().partitionId(), "offset": offset, "n_tokens": len(ids)}
                 documents = {"doc_ids": batch["doc_id"].to_pylist(), "doc_lengths": lengths + 1}
@@ -92,7 +85,7 @@ class TokenStore:
 
     def checksums(self) -> DataFrame:
         """Like `documents`, with the CRC-32 of the decoded ids as `ids_crc32` in their place, to audit a store."""
-        return self._per_document("ids_crc32 long", pa.int64(), lambda ids: zlib.crc32(ids.astype(_ID, copy=False)))
+        return self._per_document("ids_crc32 long", pa.int64(), lambda ids: zlib.crc32(ids.astype(ID, copy=False)))
 
     def read_range(self, start: int, stop: int) -> DataFrame:
         """The stream from `start` up to `stop`, as the `start` and `ids` of a piece from each shard that it touches."""
@@ -140,9 +133,9 @@ def _pack(grammar: Grammar) -> dict[str, bytes | int]:
     symbol = np.min_scalar_type(len(grammar.alphabet) + len(grammar.rules)).newbyteorder("<")
     return {
         "symbol_bytes": symbol.itemsize,
-        "alphabet": grammar.alphabet.astype(_ID).tobytes(),
+        "alphabet": grammar.alphabet.astype(ID).tobytes(),
         "rules": grammar.rules.astype(symbol).tobytes(),
-        "lengths": grammar.lengths.astype(_ID).tobytes(),
+        "lengths": grammar.lengths.astype(ID).tobytes(),
         "sequence": grammar.sequence.astype(symbol).tobytes(),
     }
 
@@ -150,60 +143,8 @@ def _pack(grammar: Grammar) -> dict[str, bytes | int]:
 def _unpack(shard: dict) -> Grammar:
     symbol = f"<u{shard['symbol_bytes']}"
     return Grammar(
-        alphabet=np.frombuffer(shard["alphabet"], _ID),
+        alphabet=np.frombuffer(shard["alphabet"], ID),
         rules=np.frombuffer(shard["rules"], symbol).reshape(-1, 2),
-        lengths=np.frombuffer(shard["lengths"], _ID),
+        lengths=np.frombuffer(shard["lengths"], ID),
         sequence=np.frombuffer(shard["sequence"], symbol),
     )
-
-
-class _Encoder:
-    """A tokenizer that drops white space encodes each word on its own, so a worker asks it once per distinct word."""
-
-    def __init__(self, definition: str) -> None:
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._known: dict[str, bytes] = {}
-        self._divider = np.frombuffer(self._encode_each([_DIVIDER])[0], _ID)
-        word_by_word = b"".join(self._encode_each(_PROBE.split()))
-        self._by_word = len(self._divider) == 1 and self._encode_each([_PROBE]) == [word_by_word]
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts end to end, and how many each has."""
-        if self._by_word:
-            words, word_of, text_of = split_words(texts)
-            pieces = pa.array(self._recall(words.to_numpy(zero_copy_only=False).tolist()), pa.large_binary())
-            pieces = pieces.take(word_of)
-        else:
-            pieces = pa.array(self._encode_each(texts.fill_null("").to_pylist()), pa.large_binary())
-            text_of = np.arange(len(texts))
-        sizes = np.bincount(text_of, byte_lengths(pieces), len(texts)).astype(np.int64)
-        return joined_bytes(pieces).view(_ID), sizes // _ID.itemsize
-
-    def _recall(self, words: list[str]) -> list[bytes]:
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
-        encoded = list(map(self._known.get, words))
-        for group in batched((index for index, ids in enumerate(encoded) if ids is None), _WORDS_PER_CALL):
-            for index, ids in zip(group, self._encode_together([words[index] for index in group])):
-                encoded[index] = self._known[words[index]] = ids
-        return encoded
-
-    def _encode_together(self, words: list[str]) -> list[bytes]:
-        """One call for many words is faster than one for each, which is left for words that hold the divider."""
-        (encoded,) = self._encode_each([f" {_DIVIDER} ".join(words)])
-        cuts = np.flatnonzero(np.frombuffer(encoded, _ID) == self._divider) * _ID.itemsize
-        if len(cuts) != len(words) - 1:
-            return self._encode_each(words)
-        starts, stops = [0, *(cuts + _ID.itemsize).tolist()], [*cuts.tolist(), len(encoded)]
-        return [encoded[start:stop] for start, stop in zip(starts, stops)]
-
-    def _encode_each(self, texts: list[str]) -> list[bytes]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(encoding.ids, _ID).tobytes() for encoding in encodings]
-
-
-@lru_cache(maxsize=1)
-def _encoder(definition: str) -> _Encoder:
-    return _Encoder(definition)

@@ -1,9 +1,11 @@
 from __future__ import annotations
 
 import zlib
+from functools import cache
 from itertools import accumulate
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -13,14 +15,26 @@ from tokenizers import Tokenizer
 from assaylake.llm.pair_grammar import Grammar
 from assaylake.llm.queries import WORD_TOKENIZER, stored_token_ids
 from assaylake.llm.tasks import tokenizer_file
+from assaylake.llm.token_encoder import encoder_for
 from assaylake.llm.token_shards import TokenStore
 from tests.llm.support import corpus, numbered, odd_rows, prose
 from tests.support.frames import assert_same_rows, tuples
 
+TRICKY_PARTS = [*"aSéΣİ7 .,!?'\n\x0b\x1c\x01\u00a0\u0301", "'re", "<|endoftext|>"]
+
+
+@cache
+def definition(name: str) -> str:
+    return tokenizer_file(name).read_text(encoding="utf-8")
+
+
+@cache
+def tokenizer(name: str) -> Tokenizer:
+    return Tokenizer.from_str(definition(name))
+
 
 def encoded(texts: list[str | None], name: str = WORD_TOKENIZER) -> list[list[int]]:
-    tokenizer = Tokenizer.from_file(str(tokenizer_file(name)))
-    return [[*tokenizer.encode(text or "", add_special_tokens=False).ids, 1] for text in texts]
+    return [[*tokenizer(name).encode(text or "", add_special_tokens=False).ids, 1] for text in texts]
 
 
 @settings(deadline=None)
@@ -31,6 +45,13 @@ def test_any_stretch_of_a_grammar_expands_to_its_ids(ids, start, stop):
     assert grammar.expand(start, stop).tolist() == ids[start:stop]
 
 
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.lists(st.sampled_from(TRICKY_PARTS) | st.text(max_size=3)).map("".join), min_size=1, max_size=4))
+def test_encoding_word_by_word_equals_encoding_whole_texts(texts):
+    ids, lengths = encoder_for(definition(WORD_TOKENIZER)).encode(pa.array(texts))
+    assert [[*own, 1] for own in np.split(ids, np.cumsum(lengths)[:-1])] == encoded(texts)
+
+
 @pytest.mark.parametrize("phrase", [[5], [1, 2, 3, 4, 5, 6, 7]])
 def test_rules_nest_so_that_repeats_shrink_to_almost_nothing(phrase):
     grammar = Grammar.of(np.array(phrase * 4096))
