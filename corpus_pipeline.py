@@ -69,11 +69,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`. Each result is written to the shared folder, and read from there by the next."""
+    """Apply the stages to `documents`. What each keeps is written to the shared folder, and read there by the next."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, apply in STAGES:
+    *filters, encode = (apply for _, apply in STAGES)
+    for apply in filters:
         docs = stage(apply(spark, docs, sf_dir))
-    return docs
+    return encode(spark, docs, sf_dir)
 
 
 def _boxed(docs: DataFrame) -> DataFrame:
