@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from functools import lru_cache
 from itertools import count, pairwise
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -116,35 +117,49 @@ def _sample_batch(vocabulary: Vocabulary, batch: pa.RecordBatch, samples: int, a
 
 @dataclass(frozen=True)
 class _Path:
-    """A segmentation's edges, the bytes at which they start, and the log probability of its first 0, 1, 2 ... edges."""
+    """A segmentation's edges, the bytes at which they start, and the surprisal of its first 0, 1, 2 ... edges."""
 
     edges: np.ndarray
     places: np.ndarray
-    log_prefix: np.ndarray
+    costs: np.ndarray
 
     @property
     def log_prob(self) -> float:
-        return float(self.log_prefix[-1])
+        return 0.0 - float(self.costs[-1])
 
 
-@dataclass(frozen=True)
-class _Branch:
-    """The segmentations that follow `path` for `steps` edges and then take `edge`; without one, that leave it later."""
+class _Branch(NamedTuple):
+    """The segmentations that follow `path` for `steps` edges, and then take `edge`."""
 
+    log_mass: float
     path: _Path
     steps: int
-    edge: int | None
+    edge: int
+
+
+class _Departures(NamedTuple):
+    """All branches that leave `path` after `first` or more edges, but fewer than `stop`. Few are ever looked into."""
+
     log_mass: float
+    path: _Path
+    first: int
+    stop: int
+
+
+def _departures(path: _Path, first: int, stop: int) -> list[_Departures]:
+    """Empty if the path has no fork there."""
+    share = -math.expm1(path.costs[first] - path.costs[stop])
+    return [_Departures(math.log(share) - path.costs[first], path, first, stop)] if share > 0 else []
 
 
 class _Search:
-    """The agenda of one text. Its branches and the `paths` found so far divide all segmentations between them."""
+    """The agenda of one text. Its entries and the `paths` found so far divide all segmentations between them."""
 
     def __init__(self, lattice: Lattice, key: int) -> None:
         self.paths: list[_Path] = []
         self._lattice = lattice
         self._random = np.random.default_rng(key)
-        self._agenda: list[tuple[float, int, _Branch]] = []
+        self._agenda: list[tuple[float, int, _Branch | _Departures]] = []
         self._arrivals = count()
         self._best: _Branch | None = None
         self._best_score = self._random.gumbel()
@@ -164,45 +179,37 @@ class _Search:
         """Put the rest of the sample's branch on the agenda, and search on until the next sample's start is known."""
         places = np.flatnonzero(taken >= 0)
         edges = taken[places]
-        path = _Path(edges, places, np.concatenate(([0.0], np.cumsum(self._lattice.log_step[edges]))))
+        path = _Path(edges, places, np.concatenate(([0.0], -np.cumsum(self._lattice.log_step[edges]))))
         self.paths.append(path)
-        for rest in self._departures(path, self._best.steps + 1 if self._best else 0):
-            self._push(rest, self._perturb_below(rest, self._best_score))
-
-        while self._agenda:
-            negated_score, _, branch = heapq.heappop(self._agenda)
-            if branch.edge is not None:
-                self._best, self._best_score = branch, -negated_score
-                return
-            self._expand(branch, -negated_score)
-        self._best_score = -math.inf
+        self._push_below(self._best_score, _departures(path, self._best.steps + 1 if self._best else 0, len(edges)))
+        if not self._agenda:
+            self._best_score = -math.inf
+            return
+        negated_score, _, best = heapq.heappop(self._agenda)
+        self._best_score = -negated_score
+        self._best = best if isinstance(best, _Branch) else self._best_branch(best, self._best_score)
 
     def log_inclusion(self, path: _Path) -> float:
         """The log of the chance that the path's perturbed score beats the best one that was left out."""
         margin = path.log_prob - self._best_score
         return margin if margin < -40 else math.log(-math.expm1(-math.exp(min(margin, 40))))
 
-    def _departures(self, path: _Path, steps: int) -> list[_Branch]:
-        """The branch that leaves `path` after at least `steps` edges, if anything does."""
-        share = -math.expm1(path.log_prob - path.log_prefix[steps])
-        return [_Branch(path, steps, None, path.log_prefix[steps] + math.log(share))] if share > 0 else []
-
-    def _expand(self, branch: _Branch, score: float) -> None:
-        """Split a branch at its next fork. One part inherits its score, and the others stay below that."""
-        lattice, path, steps = self._lattice, branch.path, branch.steps
-        while lattice.degree[node := lattice.source[path.edges[steps]]] == 1:
-            steps += 1
-        parts = self._departures(path, steps + 1) + [
-            _Branch(path, steps, edge, path.log_prefix[steps] + lattice.log_step[edge])
+    def _best_branch(self, departures: _Departures, score: float) -> _Branch:
+        """Draw, by mass, the branch that holds the set's `score`. The rest goes on the agenda, below that score."""
+        lattice, (log_mass, path, first, stop) = self._lattice, departures
+        cost = path.costs[first] - math.log1p(-self._random.random() * math.exp(min(log_mass + path.costs[first], 0)))
+        steps = min(path.costs.searchsorted(cost, "right"), path.costs.searchsorted(path.costs[stop])) - 1
+        node = lattice.source[path.edges[steps]]
+        forks = [
+            _Branch(lattice.log_step[edge] - path.costs[steps], path, steps, edge)
             for edge in range(lattice.first[node], lattice.first[node] + lattice.degree[node])
             if edge != path.edges[steps]
         ]
-        heir = max(parts, key=lambda part: self._random.gumbel(part.log_mass))
-        for part in parts:
-            self._push(part, score if part is heir else self._perturb_below(part, score))
-
-    def _perturb_below(self, branch: _Branch, ceiling: float) -> float:
-        return -float(np.logaddexp(-ceiling, -self._random.gumbel(branch.log_mass)))
+        *others, best = sorted(forks, key=lambda fork: self._random.gumbel(fork.log_mass))
+        self._push_below(score, [*_departures(path, first, steps), *others, *_departures(path, steps + 1, stop)])
+        return best
 
-    def _push(self, branch: _Branch, score: float) -> None:
-        heapq.heappush(self._agenda, (-score, next(self._arrivals), branch))
+    def _push_below(self, ceiling: float, parts: Iterable[_Branch | _Departures]) -> None:
+        for part in parts:
+            negated_score = np.logaddexp(-ceiling, -self._random.gumbel(part.log_mass))
+            heapq.heappush(self._agenda, (float(negated_score), next(self._arrivals), part))
