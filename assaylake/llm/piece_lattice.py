@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -21,6 +21,7 @@ class Vocabulary:
     """A SentencePiece model's pieces as bytes, with their log probabilities and a trie over them.
 
     A unigram model states the probabilities. A BPE model only ranks its pieces, and they are given Zipf's law.
+    `joins` tells for each pair of bytes whether any piece has them side by side.
     """
 
     def __init__(self, model: bytes) -> None:
@@ -31,9 +32,6 @@ class Vocabulary:
             raise ValueError("the SentencePiece model must have byte fallback")
         special = np.any([model.is_byte(ids), model.is_control(ids), model.is_unknown(ids), model.is_unused(ids)], 0)
         pieces = {id_: model.id_to_piece(id_).replace(SPACE_MARK, " ") for id_ in np.flatnonzero(~special).tolist()}
-        if any(re.search("[^ ] ", piece) for piece in pieces.values()):
-            raise ValueError("the SentencePiece model's pieces must not reach across words")
-
         surfaces = [pieces.get(id_, "").encode() for id_ in ids]
         for byte, id_ in enumerate(self.byte_ids):
             surfaces[id_] = bytes([byte])
@@ -43,6 +41,9 @@ class Vocabulary:
         self.log_probs = _log_probabilities(np.array(model.get_score(ids)), special)
         self._prefix = self.normalise("a").removesuffix(b"a")
 
+        self.joins = np.zeros(256 * 256, bool)
+        self.joins[[one * 256 + two for id_ in pieces for one, two in pairwise(surfaces[id_])]] = True
+
         branches: dict[int, int] = {}
         ends = {}
         for id_ in pieces:
@@ -87,7 +88,7 @@ def _log_probabilities(scores: np.ndarray, special: np.ndarray) -> np.ndarray:
 
 
 class Lattice:
-    """No piece reaches across the start of a word, so the lattice is built once for each distinct word.
+    """Texts fall into words wherever no piece can reach across, and the lattice is built once per distinct word.
 
     A node is a byte of such a word. The edges from a node are `first[node]` up to `first[node] + degree[node]`. An edge
     has its `source` node, its `piece`, and `log_step`: the log probability of taking it from its source, given
@@ -97,8 +98,8 @@ class Lattice:
     def __init__(self, vocabulary: Vocabulary, texts: list[bytes], alpha: float) -> None:
         self.text_edges = offsets_of([len(text) for text in texts])
         data = np.frombuffer(b"".join(texts), np.uint8)
-        opens_word = np.append(data == ord(" "), True)
-        opens_word[1:-1] &= data[:-1] != ord(" ")
+        opens_word = np.ones(len(data) + 1, bool)
+        opens_word[1:-1] = ~vocabulary.joins[data[:-1] * np.uint16(256) + data[1:]]
         opens_word[self.text_edges] = True
         word_edges = np.flatnonzero(opens_word)
         words = cut_bytes(data, word_edges).dictionary_encode()
