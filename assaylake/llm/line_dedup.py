@@ -41,7 +41,8 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 3) -> DataFrame:
 def repeated_runs(docs: DataFrame, min_lines: int) -> DataFrame:
     """The `removed_runs` of each `doc` that has any."""
     selected = let(_hashed_lines(F.col("text")), lambda lines: _winnow(lines, min_lines))
-    seeds = stage(docs.select(doc_key(), F.inline(selected)))
+    # Beside a generator, the key would be worked out from the whole text again for every row generated.
+    seeds = stage(docs.select(doc_key(), "text").select("doc", F.inline(selected)))
     recurring = seeds.groupBy("fingerprint").count().where("count > 1")
     matches = lookup(seeds, recurring, "fingerprint", how="left_semi")
 
