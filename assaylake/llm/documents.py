@@ -16,7 +16,9 @@ def doc_key() -> Column:
     Unlike the bare id, it joins when the id is null, and tells apart different texts under one id. Keys sort by id,
     null first. Rows that repeat both id and text share a key.
     """
-    return F.struct(F.col("doc_id").alias("id"), F.xxhash64("text").alias("digest")).alias("doc")
+    # Stored keys come back with nullable fields. If these differed, a join would cast them and shuffle once more.
+    own_id, digest = F.when(F.isnotnull("doc_id"), F.col("doc_id")), F.when(F.isnotnull("text"), F.xxhash64("text"))
+    return F.struct(own_id.alias("id"), digest.alias("digest")).alias("doc")
 
 
 def attach(docs: DataFrame, findings: DataFrame) -> DataFrame:

@@ -89,4 +89,5 @@ def test_the_query_equals_brute_force_and_shuffles_the_corpus_once(spark, typica
     ]
     result = deduplicated_substrings(spark, typical_archive)
     assert_same_rows(result, expected)
-    assert re.search(r"ReusedExchange \[doc#\d+, bytes", plan_of(result))
+    assert re.search(r"ReusedExchange \[doc#\d+, bytes.*REPARTITION_BY_COL", plan_of(result))
+    assert "hashpartitioning(cast(doc" not in plan_of(result)
