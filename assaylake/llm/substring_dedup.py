@@ -70,7 +70,7 @@ def remove_repeated_substrings(
     texts = texts.repartition("doc")
     sharded = _fetch(texts, wanted.where(F.isnull("crowded"))).repartition("anchor").sortWithinPartitions("anchor")
     findings = sharded.mapInArrow(lambda batches: _search(batches, min_bytes, shard_bytes), _FINDINGS)
-    findings = findings.unionByName(_count_strings(_fetch(texts, wanted.where("crowded")), min_bytes))
+    findings = findings.unionByName(_count_strings(texts, wanted.where("crowded"), min_bytes))
 
     found = lookup(places.withColumnRenamed("start", "origin"), findings, *_SEGMENT, how="inner")
     span = F.struct(*((F.col("origin") + F.col(end)).alias(end) for end in ("start", "stop")))
@@ -175,13 +175,16 @@ def _search_shard(shard: list[dict], min_bytes: int) -> pa.RecordBatch:
     return pa.record_batch({**keys, "spans": spans})
 
 
-def _count_strings(segments: DataFrame, min_bytes: int) -> DataFrame:
-    """The same findings as from a shard, by an aggregation that no anchor can make lopsided."""
-    starts = segments.select("*", F.explode(positions(0, F.length("bytes") - min_bytes)).alias("start"))
-    string = F.xxhash64(F.substring("bytes", F.col("start") + 1, F.lit(min_bytes)))
-    strings = starts.select(*_SEGMENT, "copies", "start", string.alias("string"))
-    recurring = strings.groupBy("anchor", "string").agg(F.sum("copies").alias("places")).where("places > 1")
-    repeats = lookup(strings, recurring, "anchor", "string", how="left_semi")
+def _count_strings(texts: DataFrame, wanted: DataFrame, min_bytes: int) -> DataFrame:
+    """The same findings as from a shard, by an aggregation that no anchor can make lopsided.
+
+    A string that occurs once knows its own place, so nothing is joined back: all the others of its segment repeat.
+    """
+    starts = _fetch(texts, wanted).select("*", F.explode(positions(0, F.length("bytes") - min_bytes)).alias("start"))
+    strings = starts.groupBy("anchor", F.xxhash64(F.substring("bytes", F.col("start") + 1, F.lit(min_bytes))))
+    counted = strings.agg(F.sum("copies").alias("places"), *(F.min(name).alias(name) for name in ("digest", "start")))
+    unique = counted.where("places = 1").groupBy(*_SEGMENT).agg(F.collect_list("start").alias("unique"))
+    repeated = F.array_except(positions(0, F.col("size") - min_bytes), F.coalesce("unique", F.array()))
 
     def spans(ordered: Column) -> Column:
         firsts = F.filter(ordered, lambda start, index: ~F.get(ordered, index - 1).eqNullSafe(start - 1))
@@ -189,7 +192,7 @@ def _count_strings(segments: DataFrame, min_bytes: int) -> DataFrame:
         stops = F.transform(lasts, lambda last: last + min_bytes)
         return F.zip_with(firsts, stops, lambda start, stop: F.struct(start.alias("start"), stop.alias("stop")))
 
-    return repeats.groupBy(*_SEGMENT).agg(let(F.sort_array(F.collect_list("start")), spans).alias("spans"))
+    return wanted.join(unique, list(_SEGMENT), "left").select(*_SEGMENT, let(repeated, spans).alias("spans"))
 
 
 def _remove(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
