@@ -29,10 +29,12 @@ MIN_LANGUAGE_SCORE = 0.5
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the documents that name theirs, and keep those that are more likely than not in one.
 
-    Null, empty and letterless texts go. If no document names a language, none can be identified and all go.
+    A kept document without a `lang` gets the identified one. Null, empty and letterless texts go. If no document names
+    a language, none can be identified and all go.
     """
     identified = identify_language(_boxed(docs), learn_profiles(docs))
-    return unpack(identified.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") > MIN_LANGUAGE_SCORE)))
+    kept = identified.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") > MIN_LANGUAGE_SCORE))
+    return unpack(kept.select(F.col("row").withField("lang", F.coalesce("row.lang", "lang_pred")).alias("row")))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
