@@ -11,7 +11,7 @@ DOCUMENTS = "doc_id long, text string, lang string, n_chars long"
 
 
 def write_tables(folder: Path, rows: list[tuple], items: list[tuple]) -> str:
-    documents = [(doc_id, text, "xx" if doc_id else None, text and len(text) or None) for doc_id, text in rows]
+    documents = [(doc_id, text, "xx" if doc_id else None, len(text) if text else None) for doc_id, text in rows]
     corpus(documents, DOCUMENTS).write.parquet(str(folder / "documents.parquet"))
     frame(items, "item_id long, text string").write.parquet(str(folder / "benchmark.parquet"))
     return str(folder)
@@ -40,6 +40,7 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
 
     kept = docs.collect()
     assert [(row.text, row.n_chars) for row in kept if row.doc_id == 2] == [(prose(2, 40), len(prose(2, 40)))]
+    assert {row.lang for row in kept} == {"xx"}
     assert_extras_kept(kept)
     encoded = corpus_pipeline.encode_pieces(spark, docs, folder).collect()
     assert len(encoded) == 3 * len(kept) and all(row.round_trip for row in encoded)
