@@ -31,9 +31,9 @@ _WRITE_OPTIONS = _DIALECT | {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 
 # Nearly every header ends within the first size. One that does not end within the second is not a header.
 _HEADER_BYTES = (2**10, 2**20)
-_QUOTED_NAME = r'(?<![^,\r\n﻿])"(?:[^"]|"")*+"?'
+_QUOTED_NAME = r'(?<![^,\r\n\ufeff])"(?:[^"]|"")*+"?'
 # The first record, after any byte order mark and blank lines, and its ending.
-_HEADER = re.compile(rf"﻿?[\r\n]*((?:{_QUOTED_NAME}|[^\r\n])*+)(\r\n|\n|\r(?=.))?", re.DOTALL)
+_HEADER = re.compile(rf"\ufeff?[\r\n]*((?:{_QUOTED_NAME}|[^\r\n])*+)(\r\n|\n|\r(?=.))?", re.DOTALL)
 _NOT_A_CHARACTER = "\uffff"
 
 
