@@ -42,7 +42,7 @@ def odd_rows() -> list[tuple[int | None, str | None]]:
         (906, prose(907, 30)),
         (None, prose(908, 30)),
         (None, None),
-        (-7, "ÀÉ İß 語語 🙂 a b \x00 \x01 é It's 12 <|endoftext|>"),
+        (-7, "ÀÉ İß 語語 🙂 a\u00a0b \x00 \x01 e\u0301 It's 12 <|endoftext|>"),
     ]
 
 

@@ -80,7 +80,7 @@ def test_a_space_mark_in_the_text_is_reported_as_not_surviving(model):
 def test_decoding_odd_ids(model):
     lists = [None, [], [1, None, 2], [3 + 0xFF]]
     decoded = decode_pieces(frame(enumerate(lists), "n int, ids array<int>"), model)
-    assert tuples(decoded, "n", "text") == numbered([None, "", "", "�"])
+    assert tuples(decoded, "n", "text") == numbered([None, "", "", "\ufffd"])
 
 
 def test_empty_tables_and_batches_without_text(model):
