@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from pathlib import Path
 
 import pytest
@@ -170,13 +171,17 @@ def test_transitions_go_on_without_reading_the_log_and_report_rows_that_are_too_
     assert values(late_reports(lake).read(), "order_status") == ["created"]
 
 
-def test_a_review_out_of_order_is_paired_within_the_lateness_and_counted_beyond_it(lake):
+@pytest.mark.parametrize("interval", [None, "1 second"])
+def test_a_review_out_of_order_is_paired_within_the_lateness_and_counted_beyond_it(lake, interval):
     for loaded in ("2024-06-10", "2024-06-11"):
         arrive(lake, ORDERS, order(loaded, loaded, order_status="delivered"))
         arrive(lake, REVIEWS, review("other", loaded))
         pair_reviews_with_deliveries(lake)
     arrive(lake, REVIEWS, review("late", "2024-06-05", order_id="2024-06-10"), review("far too late", "2024-01-01"))
-    pair_reviews_with_deliveries(lake)
+    stream, deadline = pair_reviews_with_deliveries(lake, interval), time.monotonic() + 120
+    while stream.isActive and not refused_rows(lake).exists() and time.monotonic() < deadline:
+        time.sleep(0.2)
+    stream.stop()
 
     assert values(reviewed_deliveries(lake).read(), "review_id") == ["late"]
     assert values(refused_rows(lake).read(), "refused_rows") == [1]
