@@ -1,9 +1,9 @@
 """Deleting runs of lines that already occurred, found by winnowing (Schleimer, Wilkerson and Aiken, 2003).
 
 The smallest line hash of each window of `min_lines` lines is a fingerprint, so two equal runs of that length are
-certain to select the same line. Only fingerprints that occur twice go on. Each is extended backwards and forwards to
-the windows that selected it, and an extension that also exists at an earlier place is a repeat. Overlapping repeats
-chain into maximal runs.
+certain to select the same line. Fewer lines, down to one, are a window too if they hold `min_words` words. Only
+fingerprints that occur twice go on. Each is extended backwards and forwards to the windows that selected it, and an
+extension that also exists at an earlier place is a repeat. Overlapping repeats chain into maximal runs.
 
 Occurrences are compared with the earliest place of their extension, never with each other, so a footer that is in a
 third of all documents costs one row per document. Everything is a DataFrame expression.
@@ -19,9 +19,10 @@ from assaylake.operators.frames import lookup
 from assaylake.session import stage
 
 
-def remove_repeated_lines(docs: DataFrame, min_lines: int = 3) -> DataFrame:
-    """`docs` without the lines that lie in a run of at least `min_lines` lines which also starts at an earlier place.
+def remove_repeated_lines(docs: DataFrame, min_lines: int = 3, min_words: int = 51) -> DataFrame:
+    """`docs` without the lines that lie in a long run of lines which also starts at an earlier place.
 
+    A run is long if it has at least `min_lines` lines or at least `min_words` words, which white space separates.
     Places are ordered by `doc_id` (null first), then by a digest of the text, then by line. Lines end at line feeds
     and are compared by 64-bit hash. Blank lines are skipped in matching, and go only from the inside of a run.
     `text` is replaced. Added are `removed_runs` (`first` and `last` line of each, from 0) and `n_removed_lines`.
@@ -29,40 +30,41 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 3) -> DataFrame:
     Every row is returned: a null text stays null, and a text that is all repeats becomes empty. Rows that repeat both
     id and text are one document and get one result.
     """
-    if min_lines < 1:
-        raise ValueError("min_lines must be at least 1")
-    marked = attach(docs, repeated_runs(docs, min_lines))
+    if min_lines < 1 or min_words < 1:
+        raise ValueError("min_lines and min_words must be at least 1")
+    marked = attach(docs, repeated_runs(docs, min_lines, min_words))
     runs = F.coalesce("removed_runs", F.array())
     removed = F.flatten(F.transform(runs, lambda run: F.sequence(run["first"], run["last"])))
     text = F.when(F.isnull("removed_runs"), F.col("text")).otherwise(_without_lines(F.col("text"), removed))
     return marked.withColumns({"text": text, "removed_runs": runs, "n_removed_lines": F.size(removed).cast("long")})
 
 
-def repeated_runs(docs: DataFrame, min_lines: int) -> DataFrame:
+def repeated_runs(docs: DataFrame, min_lines: int, min_words: int) -> DataFrame:
     """The `removed_runs` of each `doc` that has any."""
-    selected = let(_hashed_lines(F.col("text")), lambda lines: _winnow(lines, min_lines))
+    selected = let(_hashed_lines(F.col("text")), lambda lines: _winnow(lines, min_lines, min_words))
     # Beside a generator, the key would be worked out from the whole text again for every row generated.
     seeds = stage(docs.select(doc_key(), "text").select("doc", F.inline(selected)))
     recurring = seeds.groupBy("fingerprint").count().where("count > 1")
     matches = lookup(seeds, recurring, "fingerprint", how="left_semi")
 
-    extensions = matches.select("doc", F.explode(_extensions(min_lines)).alias("lines")).select(
+    extensions = matches.select("doc", F.explode(_extensions(min_lines, min_words)).alias("lines")).select(
         F.col("lines.hash").alias("hashes"),
         F.struct("doc", F.col("lines")[0]["number"].alias("first")).alias("place"),
-        F.col("lines")[min_lines - 1]["number"].alias("last"),
+        F.element_at("lines", -1)["number"].alias("last"),
     )
     earliest = extensions.groupBy("hashes").agg(F.min("place").alias("earliest"), F.count("*").alias("count"))
     repeats = lookup(extensions, earliest.where("count > 1"), "hashes", how="inner").where("place > earliest")
 
-    spans = F.array_sort(F.collect_set(F.struct("place.first", "last")))
+    spans = F.collect_set(F.struct("place.first", "last"))
     return repeats.groupBy(F.col("place.doc").alias("doc")).agg(let(spans, _chained).alias("removed_runs"))
 
 
 def _hashed_lines(text: Column) -> Column:
-    """The `hash` and `number` of each line that is not blank."""
+    """The `hash`, `number` and count of `words` of each line that is not blank."""
 
     def hashed(line: Column, number: Column) -> Column:
-        return F.when(line.rlike(r"\S"), F.struct(F.xxhash64(line).alias("hash"), number.alias("number")))
+        words = F.regexp_count(line, F.lit(r"(?U)\S+")).alias("words")
+        return F.when(line.rlike(r"\S"), F.struct(F.xxhash64(line).alias("hash"), number.alias("number"), words))
 
     return F.array_compact(F.transform(F.split(text, "\n"), hashed))
 
@@ -72,43 +74,59 @@ def _first_minimum(lines: Column) -> Column:
     return let(lines["hash"], lambda hashes: F.array_position(hashes, F.array_min(hashes)).cast("int"))
 
 
-def _winnow(lines: Column, window: int) -> Column:
+def _windows(lines: Column, min_lines: int, min_words: int) -> Column:
+    """The `lines` of each long run of up to `min_lines` lines, and the position, from 1, of the line it `selects`."""
+
+    def of_size(size: int) -> Column:
+        def if_long(start: Column, run: Column) -> Column:
+            long = F.lit(size == min_lines) | (F.aggregate(run["words"], F.lit(0), lambda a, b: a + b) >= min_words)
+            return F.when(long, F.struct(run.alias("lines"), (start - 1 + _first_minimum(run)).alias("selects")))
+
+        starts = positions(1, F.size(lines) - size + 1)
+        return F.transform(starts, lambda start: let(F.slice(lines, start, size), lambda run: if_long(start, run)))
+
+    return F.array_compact(F.concat(*map(of_size, range(1, min_lines + 1))))
+
+
+def _winnow(lines: Column, min_lines: int, min_words: int) -> Column:
     """Each selected line's `fingerprint`, the lines `around` it that a window can reach, and its `position` there."""
 
     def seed(position: Column) -> Column:
-        first = F.greatest(position - window + 1, F.lit(1))
+        first = F.greatest(position - min_lines + 1, F.lit(1))
         return F.struct(
             F.element_at(lines, position)["hash"].alias("fingerprint"),
-            F.slice(lines, first, position + window - first).alias("around"),
+            F.slice(lines, first, position + min_lines - first).alias("around"),
             (position - first + 1).alias("position"),
         )
 
-    starts = positions(1, F.size(lines) - window + 1)
-    minima = F.transform(starts, lambda start: start - 1 + _first_minimum(F.slice(lines, start, window)))
-    return F.transform(F.array_distinct(minima), seed)
+    return F.transform(F.array_distinct(_windows(lines, min_lines, min_words)["selects"]), seed)
 
 
-def _extensions(window: int) -> Column:
+def _extensions(min_lines: int, min_words: int) -> Column:
     """A fingerprint grown by every split of lines before and after it that makes a window in which it is selected."""
+    windows = _windows(F.col("around"), min_lines, min_words)
+    return F.filter(windows, lambda window: window["selects"] == F.col("position"))["lines"]
 
-    def grown(start: Column) -> Column:
-        lines = F.slice("around", start, window)
-        return F.when(start - 1 + _first_minimum(lines) == F.col("position"), lines)
 
-    return F.array_compact(F.transform(positions(1, F.size("around") - window + 1), grown))
+def _chained(spans: Column) -> Column:
+    """Spans in order, joined wherever they overlap or touch.
 
+    Their first and last lines are sorted apart, which covers the same lines and leaves no span inside another.
+    """
 
-def _chained(spans: Column) -> Column:
-    """Sorted spans of equally many lines, joined wherever they overlap or touch."""
+    def joined(ordered: Column) -> Column:
+        def gap_before(index: Column) -> Column:
+            return F.coalesce(F.get(ordered, index)["first"] > F.get(ordered, index - 1)["last"] + 1, F.lit(True))
 
-    def gap_before(index: Column) -> Column:
-        return F.coalesce(F.get(spans, index)["first"] > F.get(spans, index - 1)["last"] + 1, F.lit(True))
+        return paired(
+            F.filter(ordered, lambda _, index: gap_before(index))["first"],
+            F.filter(ordered, lambda _, index: gap_before(index + 1))["last"],
+        )
 
-    return F.zip_with(
-        F.filter(spans, lambda _, index: gap_before(index)),
-        F.filter(spans, lambda _, index: gap_before(index + 1)),
-        lambda opening, closing: F.struct(opening["first"].alias("first"), closing["last"].alias("last")),
-    )
+    def paired(firsts: Column, lasts: Column) -> Column:
+        return F.zip_with(firsts, lasts, lambda first, last: F.struct(first.alias("first"), last.alias("last")))
+
+    return let(paired(F.sort_array(spans["first"]), F.sort_array(spans["last"])), joined)
 
 
 def _without_lines(text: Column, numbers: Column) -> Column:

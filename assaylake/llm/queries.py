@@ -46,7 +46,7 @@ def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document's text without the runs of three or more lines that occurred before, and where those were."""
+    """Each document's text without the repeated runs of at least three lines or over 50 words, and where they were."""
     return remove_repeated_lines(read_table(spark, sf_dir, "documents").select("doc_id", "text"))
 
 

@@ -1,23 +1,27 @@
 from __future__ import annotations
 
 import random
+from itertools import product
 
 import pytest
 
 from assaylake.llm.line_dedup import remove_repeated_lines
 from assaylake.llm.queries import deduplicated_lines
-from tests.llm.support import assert_extras_kept, corpus, numbered, odd_rows
+from tests.llm.support import assert_extras_kept, corpus, numbered, odd_rows, prose
 from tests.support.frames import assert_same_rows, tuples
 
 
-def by_brute_force(rows: list[tuple], min_lines: int) -> list[tuple]:
+def by_brute_force(rows: list[tuple], min_lines: int, min_words: int = 51) -> list[tuple]:
     seen, results = set(), []
     for doc_id, text in sorted(rows):
         lines, removed = text.split("\n"), set()
         filled = [number for number, line in enumerate(lines) if line.strip()]
-        for start in range(len(filled) - min_lines + 1):
-            numbers = filled[start : start + min_lines]
-            if (run := tuple(lines[number] for number in numbers)) in seen:
+        for start, size in product(range(len(filled)), range(1, min_lines + 1)):
+            numbers = filled[start : start + size]
+            run = tuple(lines[number] for number in numbers)
+            if len(run) < size or (size < min_lines and len(" ".join(run).split()) < min_words):
+                continue
+            if run in seen:
                 removed.update(range(numbers[0], numbers[-1] + 1))
             seen.add(run)
         kept = [line for number, line in enumerate(lines) if number not in removed]
@@ -33,6 +37,21 @@ def test_every_later_run_goes_and_nothing_else(like_a_cluster, min_lines):
     assert_same_rows(result.select("doc_id", "text", "n_removed_lines"), by_brute_force(rows, min_lines))
 
 
+@pytest.mark.parametrize("line_words", [(51,), (25, 26), (50, 1), (1, 60), (60, 1), (50,), (25, 25)], ids=str)
+def test_a_later_passage_of_one_or_two_lines_goes_if_it_has_over_50_words(line_words):
+    passage = "\n".join(prose(seed, n_words) for seed, n_words in enumerate(line_words))
+    texts = [f"a\n{passage}\nb", f"c\n{passage}\nd", passage]
+    expected = [texts[0], "c\nd", ""] if sum(line_words) > 50 else texts
+    assert tuples(remove_repeated_lines(corpus(numbered(texts))), "doc_id", "text") == numbered(expected)
+
+
+def test_runs_that_are_long_in_words_chain_with_those_long_in_lines(like_a_cluster):
+    rng, lines = random.Random(1), ["", *(prose(n_words, n_words) for n_words in (1, 2, 3, 25, 26, 49, 50, 51, 70))]
+    rows = numbered("\n".join(rng.choices(lines, k=rng.randint(0, 20))) for _ in range(80))
+    result = remove_repeated_lines(corpus(rows))
+    assert_same_rows(result.select("doc_id", "text", "n_removed_lines"), by_brute_force(rows, 3))
+
+
 def test_the_query_equals_brute_force(spark, typical_archive, typical_rows):
     rows = [(row["doc_id"], row["text"]) for row in typical_rows("documents")]
     assert_same_rows(deduplicated_lines(spark, typical_archive).drop("removed_runs"), by_brute_force(rows, 3))
