@@ -25,8 +25,10 @@ from assaylake.session import stage
 
 # A term is a whole word, marked by a space after it, or a stem of one of these lengths, which its inflections share.
 STEM_LENGTHS = (3, 4, 5, 6, 7, 8)
+# A text of more words scores like one of this many with the same density of terms. Over the root of the full length,
+# the stray matches in a clean text would add up to any score.
+LONG_TEXT_WORDS = 1_000
 
-_MAX_WORD_COUNT = 3
 _MIN_LIFT = 2.0
 _MIN_EVIDENCE = 3.0
 _LEARNING_RATE = 0.3
@@ -35,7 +37,10 @@ _BYTES_AT_ONCE = 2**22
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A logistic model over how often each term occurs, relative to the root of the text's length."""
+    """A logistic model over how often each term occurs, relative to the root of the text's length.
+
+    Every occurrence counts. Beyond `LONG_TEXT_WORDS`, the score depends on the terms' density in the whole text alone.
+    """
 
     terms: tuple[str, ...]
     weights: tuple[float, ...]
@@ -138,7 +143,8 @@ def _features(texts: pa.Array, terms: tuple[str, ...]) -> pa.ListArray:
         telling = (term_ids >= 0).any(axis=1)[word_of]
         pairs, counts = np.unique(text_of[telling] * len(words) + word_of[telling], return_counts=True)
         text, word = np.divmod(pairs, len(words))
-        values = np.minimum(counts, _MAX_WORD_COUNT) / np.sqrt(np.bincount(text_of)[text])
+        n_words = np.bincount(text_of)[text]
+        values = counts / n_words * np.sqrt(np.minimum(n_words, LONG_TEXT_WORDS))
         pair, form = np.nonzero(term_ids[word] >= 0)
         entries = pa.StructArray.from_arrays([term_ids[word[pair], form], values[pair]], ["term", "value"])
         return pa.ListArray.from_arrays(offsets_of(np.bincount(text[pair], minlength=len(part))), entries)

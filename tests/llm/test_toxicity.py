@@ -38,6 +38,16 @@ def test_unconfirmed_toxic_documents_are_not_learned_as_clean(model):
     assert sum(flag != (doc_id % 5 == 0) for doc_id, flag in predicted) <= 12
 
 
+@pytest.mark.parametrize("n_words", [1_000, 20_000, 100_000])
+def test_length_makes_neither_a_toxic_text_clean_nor_a_clean_one_toxic(model, n_words):
+    def text(insults_per_thousand: int) -> str:
+        words = random.Random(1).choices(prose(0, 300).split(), k=1_000 - insults_per_thousand)
+        return " ".join((words + INSULTS[:1] * insults_per_thousand) * (n_words // 1_000))
+
+    scored = score_toxicity(corpus([(0, text(1)), (1, text(50))]), model)
+    assert tuples(scored, "doc_id", "predicted") == [(0, 0), (1, 1)]
+
+
 def test_odd_rows_score_low(model):
     rows = score_toxicity(corpus(odd_rows()), model).collect()
     assert len(rows) == len(odd_rows()) and all(0 <= row.score < 0.7 and row.predicted == 0 for row in rows)
