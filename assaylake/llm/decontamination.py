@@ -1,7 +1,7 @@
 """Finding benchmark items inside documents, by SimHash over item-sized windows.
 
-1. Each item is given the longest window size that fits into it with a stride to spare. Documents are read in windows
-   of the sizes in use, at those strides, so one window always lies wholly inside an embedded item.
+1. Each item is given a window size somewhat shorter than itself. A document is read, at every word, in windows of the
+   sizes of the items with which it shares a shingle. Its similarity to all other items is 0.
 2. A window's fingerprint is the bitwise majority of its words' hashes. Items are fingerprinted at every offset.
 3. Fingerprints are cut into four blocks. Within Hamming distance r, some block differs in at most r // 4 bits, and
    the items' blocks are indexed with all such variants (Norouzi, Punjani and Fleet, 2012). An equality join therefore
@@ -23,8 +23,9 @@ from assaylake.llm.documents import attach, doc_key, folded_words, let, position
 from assaylake.operators.frames import lookup
 from assaylake.session import stage
 
-# Window sizes in words, each with its stride. Sizes are odd, so that no bit is tied, and grow by about a quarter.
-STRIDES = {1: 1, 3: 1, 5: 2, 7: 2, 11: 3, 15: 4, 19: 5, 25: 7, 31: 8, 39: 10, 49: 13, 63: 16}
+# Window sizes in words, each with the fewest windows that an item must have of it: each is a chance to outlast an edit.
+# Sizes are odd, so that no bit is tied, and grow by about a quarter.
+WINDOWS = {1: 1, 3: 1, 5: 2, 7: 2, 11: 3, 15: 4, 19: 5, 25: 7, 31: 8, 39: 10, 49: 13, 63: 16}
 # Tables made from the benchmark are broadcast up to this many rows of fixed width, and shuffled beyond it.
 MAX_BROADCAST_ROWS = 2_000_000
 
@@ -63,8 +64,8 @@ def benchmark_matches(
     given. An item that a document holds word for word is always found. An edited one is found if one of its windows
     stays within `radius` bits. A shingle weighs less the more items have it, so a question template proves little.
 
-    Null texts, and items shorter than one shingle, match nothing; so does an empty table. Null ids are ids like any
-    other, and repeated rows count once.
+    An item of fewer than `shingle_words` words is one shingle. Texts without words match nothing; so does an empty
+    table. Null ids are ids like any other, and repeated rows count once.
     """
 
     def joined(rows: DataFrame, table: DataFrame, *keys: str, how: str) -> DataFrame:
@@ -74,11 +75,19 @@ def benchmark_matches(
         return lookup(rows, table, *keys, how=how)
 
     distinct = benchmark.select("item_id", folded_words("text").alias("words")).distinct()
-    items = stage(distinct.where(F.size("words") >= shingle_words).withColumn("item", F.xxhash64("item_id", "words")))
-    items_by_size = dict(items.groupBy(_window_size(F.size("words"))).count().collect())
-    n_items = sum(items_by_size.values())
-
-    hits = joined(_probes(docs, sorted(items_by_size)), _index(items, radius), "block", how="inner")
+    items = stage(distinct.where(F.size("words") > 0).withColumn("item", F.xxhash64("item_id", "words")))
+    length = F.least(F.size("words"), F.lit(shingle_words)).alias("length")
+    items_by_length = dict(items.groupBy(length).count().collect())
+    n_items = sum(items_by_length.values())
+
+    lengths = F.explode(F.lit(sorted(items_by_length)).cast("array<int>")).alias("length")
+    in_docs = _shingle_keys(docs.select(doc_key(), _hashes(folded_words("text"))).select("*", lengths), "doc")
+    in_items = _shingle_keys(items.select(_window_size(F.size("words")), _hashes(items.words), length), "size")
+    shared = joined(in_docs, in_items.distinct(), "key", how="inner")
+    sizes = stage(shared.groupBy("doc").agg(F.collect_set("size").alias("sizes")))
+    suspects = stage(docs.select(doc_key(), "text").dropDuplicates(["doc"]).join(sizes, "doc"))
+
+    hits = joined(_probes(suspects), _index(items, radius), "block", how="inner")
     near = hits.where(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint"))) <= radius)
     place = F.struct("item", "item_words", (F.col("position") - F.col("offset")).alias("start"))
     candidates = near.groupBy("doc").agg(F.collect_set(place).alias("places"))
@@ -89,7 +98,7 @@ def benchmark_matches(
     item_weights = lookup(item_shingles, spread, "shingle").groupBy("item", "item_id")
     item_weights = item_weights.agg(F.sum(weight * F.col("count")).alias("item_weight"))
 
-    seen = joined(_shingled(_stretches(docs, stage(candidates)), shingle_words), spread, "shingle", how="left")
+    seen = joined(_shingled(_stretches(suspects, stage(candidates)), shingle_words), spread, "shingle", how="left")
     seen = joined(seen, item_shingles.drop("item_id"), "item", "shingle", how="left")
     # Shingles that the item lacks need not be told apart, so they are summed up before the shuffle.
     stretch, if_shared = ("doc", "item", "start", "stop"), F.when(F.isnotnull("count"), F.col("shingle"))
@@ -114,7 +123,7 @@ def fingerprint_windows(windows: DataFrame) -> DataFrame:
     the top bit of a count of 63.
     """
     others = [name for name in windows.columns if name != "window"]
-    planes = [[F.coalesce(F.get("window", index), F.lit(-(index % 2)).cast("long")) for index in range(max(STRIDES))]]
+    planes = [[F.coalesce(F.get("window", index), F.lit(-(index % 2)).cast("long")) for index in range(max(WINDOWS))]]
     while any(len(plane) > 1 for plane in planes):
         added = _add_triples(planes)
         names = [[f"bits_{power}_{index}" for index in range(len(plane))] for power, plane in enumerate(added)]
@@ -151,16 +160,22 @@ def hamming_blocks(fingerprint: Column, size: Column, radius: int = 0) -> Column
 
 
 def _window_size(n_words: Column) -> Column:
-    return F.greatest(*(F.when(n_words >= size + stride - 1, size) for size, stride in STRIDES.items()))
+    return F.greatest(*(F.when(n_words >= size + fewest - 1, size) for size, fewest in WINDOWS.items())).alias("size")
 
 
 def _hashes(words: Column) -> Column:
     return F.transform(words, lambda word: F.xxhash64(word)).alias("hashes")
 
 
+def _shingle_keys(rows: DataFrame, kept: str) -> DataFrame:
+    """The column `kept` with a 64-bit `key` for every stretch of `length` of its row's `hashes`."""
+    starts = rows.withColumn("start", F.explode(positions(1, F.size("hashes") - F.col("length") + 1)))
+    return starts.select(kept, F.xxhash64(F.slice("hashes", F.col("start"), F.col("length"))).alias("key"))
+
+
 def _index(items: DataFrame, radius: int) -> DataFrame:
     n_words = F.size("words")
-    sized = items.select("item", n_words.alias("item_words"), _window_size(n_words).alias("size"), _hashes(items.words))
+    sized = items.select("item", n_words.alias("item_words"), _window_size(n_words), _hashes(items.words))
     offsets = sized.select("*", F.explode(positions(0, F.col("item_words") - F.col("size"))).alias("offset"))
     windows = offsets.withColumn("window", F.slice("hashes", F.col("offset") + 1, F.col("size"))).drop("hashes")
     blocks = F.explode(hamming_blocks(F.col("fingerprint"), F.col("size"), radius))
@@ -169,13 +184,9 @@ def _index(items: DataFrame, radius: int) -> DataFrame:
     )
 
 
-def _probes(docs: DataFrame, sizes: list[int]) -> DataFrame:
-    shapes = F.arrays_zip(
-        F.lit(sizes).cast("array<int>").alias("size"),
-        F.lit([STRIDES[size] for size in sizes]).cast("array<int>").alias("stride"),
-    )
-    sized = docs.select(doc_key(), _hashes(folded_words("text"))).select("*", F.inline(shapes))
-    starts = positions(0, F.size("hashes") - F.col("size"), F.col("stride"))
+def _probes(suspects: DataFrame) -> DataFrame:
+    sized = suspects.select("doc", "sizes", _hashes(folded_words("text"))).withColumn("size", F.explode("sizes"))
+    starts = positions(0, F.size("hashes") - F.col("size"))
     windows = sized.select("*", F.explode(starts).alias("position")).select(
         "doc", "size", "position", F.slice("hashes", F.col("position") + 1, F.col("size")).alias("window")
     )
@@ -183,7 +194,7 @@ def _probes(docs: DataFrame, sizes: list[int]) -> DataFrame:
     return fingerprint_windows(windows).select("doc", "position", "fingerprint", blocks.alias("block"))
 
 
-def _stretches(docs: DataFrame, candidates: DataFrame) -> DataFrame:
+def _stretches(suspects: DataFrame, candidates: DataFrame) -> DataFrame:
     """The `words` from `start` to `stop` at each place where an item may stand, as far as the document reaches."""
 
     def stretch(words: Column, place: Column) -> Column:
@@ -191,12 +202,13 @@ def _stretches(docs: DataFrame, candidates: DataFrame) -> DataFrame:
         cut = F.slice(words, start + 1, stop - start)
         return F.struct(place["item"].alias("item"), start.alias("start"), stop.alias("stop"), cut.alias("words"))
 
-    suspects = docs.select(doc_key(), "text").dropDuplicates(["doc"]).join(candidates, "doc")
     stretches = let(folded_words("text"), lambda words: F.transform("places", lambda place: stretch(words, place)))
-    return suspects.select("doc", F.inline(stretches))
+    return suspects.join(candidates, "doc").select("doc", F.inline(stretches))
 
 
 def _shingled(rows: DataFrame, shingle_words: int) -> DataFrame:
     """A row for each `shingle` of `words`, as its SHA-256, which has a fixed width however long the words are."""
-    exploded = rows.withColumn("shingle", F.explode(shingles(F.col("words"), shingle_words))).drop("words")
+    whole = F.when(F.size("words") < shingle_words, F.array(F.array_join("words", " ")))
+    all_shingles = whole.otherwise(shingles(F.col("words"), shingle_words))
+    exploded = rows.withColumn("shingle", F.explode(all_shingles)).drop("words")
     return exploded.withColumn("shingle", F.unhex(F.sha2("shingle", 256)))

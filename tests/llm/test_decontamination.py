@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from assaylake.llm.decontamination import (
-    STRIDES,
+    WINDOWS,
     benchmark_matches,
     fingerprint_windows,
     flag_contamination,
@@ -24,7 +24,7 @@ ITEMS = "item_id long, text string"
 
 def test_a_fingerprint_is_the_majority_of_its_hashes():
     rng = random.Random(1)
-    windows = [[rng.getrandbits(64) - 2**63 for _ in range(size)] for size in STRIDES for _ in range(5)]
+    windows = [[rng.getrandbits(64) - 2**63 for _ in range(size)] for size in WINDOWS for _ in range(5)]
     for number, fingerprint in fingerprint_windows(frame(enumerate(windows), "n int, window array<long>")).collect():
         hashes = windows[number]
         assert all(fingerprint >> bit & 1 == (2 * sum(h >> bit & 1 for h in hashes) > len(hashes)) for bit in range(64))
@@ -49,6 +49,23 @@ def test_items_of_every_length_are_found_at_every_offset(like_a_cluster, max_bro
     assert tuples(found, "doc.id", "item_id", "similarity", "start") == expected
 
 
+def test_an_item_shorter_than_a_shingle_is_found_only_whole():
+    items = [(1, "a"), (2, "b c"), (3, "d e f"), (4, "g h i j")]
+    docs = [*((doc_id, f"x {text} y") for doc_id, text in items), (5, "c b d e x f g h i"), (6, "G, h i j")]
+    found = benchmark_matches(corpus(docs), frame(items, ITEMS))
+    expected = [*((item_id, item_id, 1.0, 1) for item_id, _ in items), (6, 4, 1.0, 0)]
+    assert tuples(found, "doc.id", "item_id", "similarity", "start") == expected
+
+
+def test_an_edited_item_with_one_window_in_the_radius_is_found_at_every_offset():
+    item = prose(1, 78).split()
+    # A made-up edit, which of the item's 16 windows leaves only the first as it was.
+    edited = " ".join([*item[:63], "other", *item[64:]])
+    docs = numbered(f"{prose(-1, lead, 'xyz')} {edited}" for lead in range(17))
+    found = benchmark_matches(corpus(docs), frame([(1, " ".join(item))], ITEMS), radius=0)
+    assert tuples(found, "doc.id", "start") == [(lead, lead) for lead in range(17)]
+
+
 def test_candidates_are_verified_by_weighted_shingles():
     words, template = prose(1, 60).split(), prose(2, 10).split()
     item, sibling = template + words, template + prose(3, 60).split()
@@ -73,7 +90,7 @@ def test_odd_rows_and_odd_items():
     rows = flag_contamination(corpus(odd_rows()), corpus(items, ITEMS)).collect()
     assert len(rows) == len(odd_rows())
     flagged = [(row.doc_id, str(row.item_ids)) for row in rows if row.contaminated]
-    assert_same_rows(flagged, [(905, "[None]"), (905, "[None]"), (None, "[1]")])
+    assert_same_rows(flagged, [(905, "[None]"), (905, "[None]"), (None, "[1]"), (906, "[4]")])
     assert all((row.similarity, row.item_ids) == (0, []) for row in rows if not row.contaminated)
     assert_extras_kept(rows, "similarity")
 
