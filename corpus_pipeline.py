@@ -38,11 +38,15 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut runs of lines that occurred before, and bring `n_chars` up to date. Documents left without text go."""
+    """Cut runs of at least three lines or over 50 words that occurred before, and bring `n_chars` up to date.
+
+    Documents left without text go.
+    """
     row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         row = row.withField("n_chars", F.length("text").cast("long"))
-    return unpack(remove_repeated_lines(_boxed(docs)).where(F.col("text").rlike(r"\S")).select(row.alias("row")))
+    cut = remove_repeated_lines(_boxed(docs), min_lines=3, min_words=51)
+    return unpack(cut.where(F.col("text").rlike(r"\S")).select(row.alias("row")))
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

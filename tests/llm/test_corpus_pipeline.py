@@ -5,7 +5,7 @@ from pathlib import Path
 import corpus_pipeline
 from assaylake.session import stage
 from tests.llm.support import assert_extras_kept, corpus, odd_rows, prose
-from tests.support.frames import frame
+from tests.support.frames import frame, tuples
 
 DOCUMENTS = "doc_id long, text string, lang string, n_chars long"
 
@@ -46,5 +46,16 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
     assert len(encoded) == 3 * len(kept) and all(row.round_trip for row in encoded)
 
 
+def test_a_long_line_that_different_documents_share_stays_only_in_the_first(spark, tmp_path):
+    passage = prose(70, 51)
+    rows = [(doc_id, f"{prose(doc_id, 80)}\n{passage}\n{prose(doc_id + 10, 80)}") for doc_id in (1, 2, 3)]
+    folder = write_tables(tmp_path, rows, [])
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    for _, apply in corpus_pipeline.STAGES[:-1]:
+        docs = stage(apply(spark, docs, folder))
+    later = [(doc_id, text.replace(f"{passage}\n", "")) for doc_id, text in rows[1:]]
+    assert tuples(docs, "doc_id", "text") == [rows[0], *later]
+
+
 def test_empty_tables_give_no_tokens(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(tmp_path, [], [])).collect() == []
