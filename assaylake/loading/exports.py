@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from assaylake.functions.columns import constant
 from assaylake.lakehouse import Lakehouse
-from assaylake.sources.csv_files import csv_writer
+from assaylake.sources.csv_files import gzip_csv_writer
 from assaylake.sources.feeds import ARRIVAL_COLUMNS, DIMENSIONS, Source
 from assaylake.tables import Archive
 
@@ -17,11 +17,11 @@ def restore_export(archive: Archive, lake: Lakehouse, source: Source, all_snapsh
     rows = archive.raw(source)
     if source in DIMENSIONS and all_snapshots:
         labelled = rows.withColumn("snapshot", F.translate(F.col("ingestion_ts").cast("string"), " :", "T"))
-        csv_writer(labelled).partitionBy("snapshot").save(lake.export_folder(source))
+        gzip_csv_writer(labelled).partitionBy("snapshot").save(lake.export_folder(source))
         return
     if source in DIMENSIONS:
         rows = rows.where(F.col("ingestion_ts") == constant(rows.select(F.max("ingestion_ts")).first()[0]))
-    csv_writer(rows).save(lake.export_folder(source))
+    gzip_csv_writer(rows).save(lake.export_folder(source))
 
 
 def landing_file_writer(csv_files: DataFrame) -> DataFrameWriter:

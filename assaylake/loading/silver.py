@@ -82,4 +82,4 @@ class SilverHandler:
 
 
 def _stamped_winners(batch: Conformed) -> DataFrame:
-    return batch.current().withColumn(PROCESSED_AT, utc_now())
+    return batch.current(sifted=True).withColumn(PROCESSED_AT, utc_now())

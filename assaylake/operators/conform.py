@@ -76,18 +76,21 @@ class Conformed:
         needed = {as_sent(name) if name in self._rewrites else name for name in inputs}
         return order[: max((place + 1 for place, name in enumerate(order) if name in needed), default=1)]
 
-    def current(self, *columns: str, per: Sequence[str] = (), count_as: str | None = None) -> DataFrame:
+    def current(
+        self, *columns: str, per: Sequence[str] = (), count_as: str | None = None, sifted: bool = False
+    ) -> DataFrame:
         """What silver holds once all rows are merged: each key's last valid row in arrival order.
 
         With `per`, there is a last row for each value of those columns. `count_as` counts the valid rows behind each.
         A key's rows are reduced inside each task before the shuffle, and only the winners are typed in full.
+        `sifted` spares keys with a single row that shuffle, as in `latest_per_key`.
 
         Naming the wanted `columns` saves reading and shuffling the others. Spark cannot prune them by itself, since
         all of them take part in arrival order.
         """
         groups = [*self.contract.key, *per]
         order = [name for name in self.arrival_order(*columns) if name not in groups]
-        latest = latest_per_key(self.valid.select(*map(quoted, groups + order)), groups, order, count_as)
+        latest = latest_per_key(self.valid.select(*map(quoted, groups + order)), groups, order, count_as, sifted)
         rewrites = {
             name: value for name, value in self._rewrites.items() if as_sent(name) in order and name not in groups
         }

@@ -78,7 +78,8 @@ def upsert(
         if before_write:
             nothing = F.lit(None).cast(inserts.schema)
             before_write(inserts.select(nothing.alias("stored"), F.struct("*").alias("merged")))
-        _write(table, inserts)
+        # A first load is a whole history. Evening out its files would shuffle all of it, so later merges do that.
+        table.replace_partitions(inserts, PERIOD)
         return
 
     rows = table.read()

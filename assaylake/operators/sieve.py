@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from assaylake.functions.columns import quoted
+
 # The most 64-bit words that a filter has. With five million keys it lets about one other row in 120 through.
 FILTER_WORDS = 2**20
 
@@ -20,15 +22,40 @@ def sift(rows: DataFrame, batch: DataFrame, keys: Sequence[str], words: int = FI
     The filter is broadcast. It has at most `words` rows however large the batch is, and a larger batch only makes it
     let more through.
     """
-    digest = F.xxhash64(*keys)
-    word = F.pmod(digest, F.lit(words))
-    places = (F.shiftrightunsigned(digest, 58 - 6 * bit).bitwiseAND(63).cast("int") for bit in range(_BITS_PER_KEY))
-    bits = reduce(lambda one, other: one.bitwiseOR(other), map(_bit_at, places))
+    return split_by_batch(rows, batch, keys, words)[1]
+
+
+def split_by_batch(
+    rows: DataFrame, batch: DataFrame, keys: Sequence[str], words: int = FILTER_WORDS
+) -> tuple[DataFrame, DataFrame]:
+    """The rows that `sift` holds back, whose keys are certainly not in `batch`, and those that it lets through."""
     # Equal values of different types have different hashes.
-    wanted = batch.select(*(F.col(key).try_cast(rows.schema[key].dataType).alias(key) for key in keys))
-    bloom = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    passes = (F.col("_word") == word) & (bits.bitwiseAND(F.col("_bits")) == bits)
-    return rows.join(F.broadcast(bloom), passes, "left_semi")
+    wanted = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+    return _split(rows, F.xxhash64(*keys), batch.select(wanted.alias("_digest")), words)
+
+
+def split_repeated(rows: DataFrame, keys: Sequence[str], words: int = FILTER_WORDS) -> tuple[DataFrame, DataFrame]:
+    """Rows that are certainly alone with their keys, and the rest: all rows of repeated keys, and a few others.
+
+    Null equals null. Only the keys' hashes are shuffled, and those that repeat make a filter like that of `sift`.
+    """
+    digest = F.xxhash64(*map(quoted, keys))
+    repeated = rows.groupBy(digest.alias("_digest")).count().where(F.col("count") > 1)
+    return _split(rows, digest, repeated, words)
+
+
+def _split(rows: DataFrame, digest: Column, wanted: DataFrame, words: int) -> tuple[DataFrame, DataFrame]:
+    """The rows whose `digest` fails the filter made of each `_digest` in `wanted`, and those whose digest passes."""
+    word = F.pmod("_digest", F.lit(words)).alias("_word")
+    bloom = F.broadcast(wanted.groupBy(word).agg(F.bit_or(_bits(F.col("_digest"))).alias("_bits")))
+    bits = _bits(digest)
+    passes = (F.col("_word") == F.pmod(digest, F.lit(words))) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    return rows.join(bloom, passes, "left_anti"), rows.join(bloom, passes, "left_semi")
+
+
+def _bits(digest: Column) -> Column:
+    places = (F.shiftrightunsigned(digest, 58 - 6 * bit).bitwiseAND(63).cast("int") for bit in range(_BITS_PER_KEY))
+    return reduce(lambda one, other: one.bitwiseOR(other), map(_bit_at, places))
 
 
 def _bit_at(place: Column) -> Column:

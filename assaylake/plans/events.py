@@ -13,6 +13,7 @@ from assaylake.loading.silver import SilverHandler
 from assaylake.plans.report import RunReport, run_chains
 from assaylake.quality.gate import gate_silver
 from assaylake.quality.results import GateResult
+from assaylake.session import LOAD_SETTINGS, session_defaults
 from assaylake.sources.feeds import EVENT_FEEDS, Source, choose
 from assaylake.streaming.ingest import stream_to_bronze, stream_to_silver
 
@@ -24,7 +25,8 @@ def run_events(lake: Lakehouse, feeds: Iterable[str] | None = None, guard_types:
     inferred type is reported and not loaded.
     """
     chosen = choose(feeds, EVENT_FEEDS)
-    report = run_chains(lake.spark, {feed.asset: partial(_catch_up, lake, feed, guard_types) for feed in chosen})
+    with session_defaults(lake.spark, LOAD_SETTINGS):
+        report = run_chains(lake.spark, {feed.asset: partial(_catch_up, lake, feed, guard_types) for feed in chosen})
     lake.register_sources(chosen)
     return report
 

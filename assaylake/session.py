@@ -6,14 +6,14 @@ import atexit
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager, suppress
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.errors import PySparkRuntimeError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -34,8 +34,12 @@ RECOMMENDED_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
+# Tables and gzipped CSV grow tenfold in memory, where a task sorts its rows before it writes partitions.
+LOAD_SETTINGS = {"spark.sql.files.maxPartitionBytes": "16m", "spark.sql.files.openCostInBytes": "64k"}
+
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _FEWEST_LISTING_TASKS = 8
+_PARQUET_CODEC = "spark.sql.parquet.compression.codec"
 
 _folder_lock = threading.Lock()
 
@@ -54,6 +58,19 @@ def list_files_in_one_wave(spark: SparkSession) -> None:
         spark.conf.set(_LISTING_TASKS, max(spark.sparkContext.defaultParallelism, _FEWEST_LISTING_TASKS))
 
 
+@contextmanager
+def session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """For the length of a block, use the `defaults` that the session has no setting of its own for."""
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that `spark.checkpoint.dir` names, which every executor can reach.
 
@@ -80,6 +97,11 @@ def fresh_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/run-{uuid.uuid4().hex}"
 
 
+def dense_writer(rows: DataFrame) -> DataFrameWriter:
+    """A Parquet writer with Zstandard, unless the session names a codec. Spark's default hardly shrinks random ids."""
+    return rows.write.format("parquet").option("compression", rows.sparkSession.conf.get(_PARQUET_CODEC, "zstd"))
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder and cut their lineage; the copy outlives any executor."""
     shared_folder(rows.sparkSession)

@@ -28,6 +28,7 @@ _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ig
 
 # A file with multi-line cells is read by a single task, so files are kept small enough to spread the work.
 _WRITE_OPTIONS = _DIALECT | {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "maxRecordsPerFile": 500_000}
+_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 
 # Nearly every header ends within the first size. One that does not end within the second is not a header.
 _HEADER_BYTES = (2**10, 2**20)
@@ -67,6 +68,11 @@ def csv_writer(rows: DataFrame) -> DataFrameWriter:
     return rows.write.format("csv").options(**_WRITE_OPTIONS)
 
 
+def gzip_csv_writer(rows: DataFrame) -> DataFrameWriter:
+    """The same text in `.csv.gz` files, which every reader here takes like plain ones."""
+    return csv_writer(rows).options(**_GZIP)
+
+
 def layouts(spark: SparkSession, paths: Sequence[str]) -> dict[Layout, list[str]]:
     """The files by layout, in the order given. Only their headers are read, and files without one are left out."""
     usual, longest = _HEADER_BYTES

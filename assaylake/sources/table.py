@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from assaylake.session import dense_writer
 from assaylake.sources import files
 from assaylake.sources.literals import empty_frame
 
@@ -57,7 +58,7 @@ class Table:
         return files.new_files(self.spark, self.path, **options).schema(self.schema).parquet(self.path)
 
     def append(self, rows: DataFrame) -> None:
-        rows.write.mode("append").parquet(self.path)
+        dense_writer(rows).mode("append").parquet(self.path)
 
     def append_batch(self, rows: DataFrame, batch_id: int | Column) -> None:
         """Append under a batch number, or an expression for one. A retry replaces its first attempt."""
@@ -71,7 +72,8 @@ class Table:
         """
         folders = (self.partition(column, value).path for value in clear)
         old_files = {folder: files.any_file(self.spark, folder) for folder in folders}
-        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(self.path)
+        writer = dense_writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(column).parquet(self.path)
         for folder, old_file in old_files.items():
             # An old file is left only if there were no rows to take its place.
             if old_file and files.exists(self.spark, old_file):
@@ -90,5 +92,5 @@ class Table:
         if edition.exists():
             self.replace_partitions(rows.withColumn(_EDITION, F.lit(_CURRENT)), _EDITION, clear=[_CURRENT])
         else:
-            rows.write.mode("overwrite").parquet(edition.path)
+            dense_writer(rows).mode("overwrite").parquet(edition.path)
         return self.spark.read.schema(rows.schema).parquet(edition.path)

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from assaylake.session import session_defaults
 from assaylake.sources.table import Table
 
 BatchHandler = Callable[[DataFrame, int], None]
@@ -49,15 +50,7 @@ def run_stream(
     return query
 
 
-@contextmanager
-def _stream_defaults(spark: SparkSession) -> Iterator[None]:
+def _stream_defaults(spark: SparkSession) -> AbstractContextManager[None]:
     """A stream copies the session's settings when it starts, so the caller's session can be left as it was."""
     defaults = _STREAM_DEFAULTS | (_STATE_DEFAULTS if spark.conf.get(_STATE_STORE, None) is None else {})
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+    return session_defaults(spark, defaults)
