@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections import Counter
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
 from assaylake.lakehouse import Lakehouse
 from assaylake.marts import delivery, orders, parties, products, revenue
+from assaylake.marts.inputs import NumberedIds, numbers_are_distinct
+from assaylake.session import concurrently
 from assaylake.tables import Tables
 
 MARTS: dict[str, Callable[[Tables], DataFrame]] = {
@@ -29,6 +32,32 @@ MARTS: dict[str, Callable[[Tables], DataFrame]] = {
 # The marts that the gold job builds unless it is asked for others.
 CORE_MARTS = ("daily_orders", "delivery_performance")
 
+# The ids that a mart only compares for equality. It must neither show them nor sort by them.
+_HIDDEN_IDS = {
+    "order_wide": ("customer_id", "seller_id"),
+    "on_time_rate": ("customer_id",),
+    "shipping_lanes": ("order_id", "customer_id", "seller_id"),
+    "daily_revenue": ("order_id",),
+    "category_revenue": ("order_id", "product_id"),
+    "payment_methods": ("order_id",),
+    "review_ratings": ("order_id", "product_id"),
+    "seller_scorecard": ("order_id",),
+    "customer_cohorts": ("customer_id",),
+}
+
+
+def mart_inputs(tables: Tables, marts: Sequence[str]) -> dict[str, Tables]:
+    """What to build each of the marts from: `tables`, with numbers for the ids that several of them only compare.
+
+    Such an id is shuffled as text once, to check its numbers, instead of in every join. If two are equal it stays text.
+    """
+    hidden = {name: set(_HIDDEN_IDS.get(name, ())) for name in marts}
+    users = Counter(column for ids in hidden.values() for column in ids)
+    shared = [column for column, count in users.items() if count > 1]
+    verdicts = concurrently(tables.spark, lambda column: numbers_are_distinct(tables, column), shared)
+    numbered = {column for column, distinct in zip(shared, verdicts, strict=True) if distinct}
+    return {name: NumberedIds(tables, ids & numbered) if ids & numbered else tables for name, ids in hidden.items()}
+
 
 def build_mart(name: str, tables: Tables) -> DataFrame:
     if name not in MARTS:

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from assaylake.contracts import BUNDLED_CONTRACTS, load_contract, read_contract
 from assaylake.lakehouse import Lakehouse
-from assaylake.marts.catalog import CORE_MARTS, MARTS, refresh_mart
+from assaylake.marts.catalog import CORE_MARTS, MARTS, mart_inputs, refresh_mart
+from assaylake.marts.inputs import StagedSilver
 from assaylake.operators.conform import business_columns
 from assaylake.operators.frames import union_all
 from assaylake.operators.merge import PERIOD
@@ -24,7 +25,7 @@ from assaylake.quality.gate import run_gate
 from assaylake.quality.log import logged_checks
 from assaylake.session import cached, concurrently, materialize
 from assaylake.sources.feeds import DIMENSIONS, EVENT_FEEDS, ITEMS, ORDERS, PAYMENTS, REVIEWS, Source
-from assaylake.tables import Archive
+from assaylake.tables import Archive, Tables
 
 MID_2024 = dt.date(2024, 7, 1)
 
@@ -61,7 +62,7 @@ def gate_gold_marts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gate_business_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and gate the other eleven marts: the verdicts on which a guarded gold job publishes or withholds them."""
-    return _gate_marts(Archive(spark, data_dir), [mart for mart in MARTS if mart not in CORE_MARTS])
+    return _gate_marts(StagedSilver(Archive(spark, data_dir)), [mart for mart in MARTS if mart not in CORE_MARTS])
 
 
 def gate_new_table_contract(
@@ -173,13 +174,13 @@ def _gate_silver(archive: Archive, sources: Sequence[Source]) -> DataFrame:
     return _verdicts(lake)
 
 
-def _gate_marts(archive: Archive, marts: Sequence[str]) -> DataFrame:
-    lake = Lakehouse.scratch(archive.spark)
+def _gate_marts(tables: Tables, marts: Sequence[str]) -> DataFrame:
+    lake, inputs = Lakehouse.scratch(tables.spark), mart_inputs(tables, marts)
 
     def gate(mart: str) -> None:
-        run_gate(refresh_mart(lake, mart, archive), load_contract("gold", mart), lake.results_table())
+        run_gate(refresh_mart(lake, mart, inputs[mart]), load_contract("gold", mart), lake.results_table())
 
-    concurrently(archive.spark, gate, marts)
+    concurrently(tables.spark, gate, marts)
     return _verdicts(lake)
 
 

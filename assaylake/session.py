@@ -108,10 +108,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage(rows: DataFrame) -> DataFrame:
-    """Like `materialize`, but as Parquet: compact if the rows are many, and of a size that Spark can plan joins by."""
+def stage(rows: DataFrame, dense: bool = False) -> DataFrame:
+    """Like `materialize`, but as Parquet: compact if the rows are many, and of a size that Spark can plan joins by.
+
+    `dense` spends a little more time on smaller files.
+    """
     folder = fresh_folder(rows.sparkSession)
-    rows.write.parquet(folder)
+    (dense_writer(rows) if dense else rows.write).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

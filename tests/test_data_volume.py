@@ -5,22 +5,28 @@ from __future__ import annotations
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from assaylake.loading.exports import restore_export
 from assaylake.loading.silver import SilverLoader
+from assaylake.marts import inputs
+from assaylake.marts.catalog import MARTS, build_mart, mart_inputs
 from assaylake.operators.dedupe import latest_per_key
 from assaylake.operators.sieve import split_repeated
-from assaylake.session import session_defaults
+from assaylake.quality.queries import gate_business_marts
+from assaylake.session import concurrently, session_defaults
 from assaylake.sources.csv_files import read_csv
 from assaylake.sources.feeds import ITEMS, ORDERS
 from assaylake.tables import Archive
+from tests.support.archives import write_archive
 from tests.support.frames import assert_same_rows, frame, tuples
 from tests.support.plans import settings
-from tests.support.rows import data_files, item, raw
+from tests.support.rows import data_files, item, order, raw, sent
 from tests.support.traffic import ID_BYTES, long_id, shuffled_bytes
 
 ROWS = 2_000
 ONE_ID_COLUMN = ROWS * ID_BYTES
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 def many_items(**cells: str) -> list[dict]:
@@ -69,3 +75,34 @@ def test_defaults_yield_to_the_session_and_end_with_their_block(spark):
     with settings(spark, {chosen: "3"}), session_defaults(spark, {chosen: "5", unset: "7"}):
         assert (spark.conf.get(chosen), spark.conf.get(unset)) == ("3", "7")
     assert spark.conf.get(unset, None) is None
+
+
+def shop_archive(folder: Path) -> str:
+    items = many_items()
+    return write_archive(
+        folder,
+        raw_order_items=items,
+        raw_orders=[order(each["order_id"]) for each in items],
+        raw_products=[sent(product_id=each["product_id"]) for each in items[:10]],
+        raw_sellers=[sent(seller_id=each["seller_id"]) for each in items[:10]],
+        raw_customers=[sent(customer_id="c1")],
+    )
+
+
+def test_marts_that_are_gated_together_share_their_silver(spark, tmp_path):
+    archive = shop_archive(tmp_path)
+    with settings(spark, NO_BROADCASTS):
+        assert shuffled_bytes(spark, lambda: gate_business_marts(spark, archive)) < 22 * ONE_ID_COLUMN
+
+
+def test_staged_silver_and_numbered_ids_change_no_mart(spark, awkward_archive):
+    archive = Archive(spark, awkward_archive)
+    shared = mart_inputs(inputs.StagedSilver(archive), list(MARTS))
+    assert shared["shipping_lanes"].ids == {"order_id", "customer_id", "seller_id"}
+    concurrently(spark, lambda name: assert_same_rows(build_mart(name, shared[name]), build_mart(name, archive)), MARTS)
+
+
+def test_ids_stay_text_if_two_of_them_get_one_number_even_in_different_tables(spark, tmp_path, monkeypatch):
+    archive = Archive(spark, write_archive(tmp_path, raw_orders=[order("o1")], raw_order_items=[item("o2")]))
+    monkeypatch.setattr(inputs, "_number", F.length)
+    assert mart_inputs(archive, ["category_revenue", "review_ratings"])["category_revenue"].ids == {"product_id"}
