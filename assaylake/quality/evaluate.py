@@ -1,11 +1,13 @@
 """Measuring a table against all checks of a contract in one query.
 
 Row and figure tests share a single scan that shuffles nothing but a row of counters per task. Each key test adds a
-scan of its key columns, counted per key inside each task before the shuffle.
+scan of its key columns, whose hashes are counted inside each task before the shuffle. Distinct hashes prove distinct
+keys, so the keys themselves are counted, in a further query, only if a hash repeats.
 """
 
 from __future__ import annotations
 
+import re
 from fractions import Fraction
 
 from pyspark.errors import AnalysisException
@@ -33,6 +35,9 @@ def evaluate(rows: DataFrame, contract: Contract) -> GateResult:
     measured = {
         name: figures for row in measurements.collect() for name, figures in row.asDict().items() if figures is not None
     }
+    for name, test in tests.items():
+        if isinstance(test, KeyTest) and name not in errors and measured[name].unexpected:
+            measured[name] = key_figures(rows, test).first()
     results = (
         CheckResult(check, success=False, error=errors[check.id])
         if check.id in errors
@@ -101,12 +106,21 @@ def _measurements(rows: DataFrame, tests: dict[str, Test]) -> DataFrame:
     key_rows = []
     for name, test in tests.items():
         if isinstance(test, KeyTest):
-            key_rows.append(key_figures(rows, test).select(F.struct("evaluated", "unexpected").alias(name)))
+            key_rows.append(_hash_figures(rows, test).select(F.struct("evaluated", "unexpected").alias(name)))
         else:
             counters.append(_counters(test).alias(name))
     return union_all([rows.agg(*counters), *key_rows])
 
 
+def _hash_figures(rows: DataFrame, test: KeyTest) -> DataFrame:
+    """The `key_figures` of the key's hash: as many rows are evaluated, and at least as many are unexpected."""
+    key = list(map(quoted, test.columns))
+    # Equal maps, and texts that are equal under a collation, need not have equal hashes.
+    if re.search("map<| collate ", rows.select(*key).schema.simpleString()):
+        return key_figures(rows, test)
+    return key_figures(rows.where(test.applies).select(F.xxhash64(*key).alias("digest")), KeyTest(("digest",)))
+
+
 def _counters(test: RowTest | FigureTest) -> Column:
     evaluated = F.count_if(test.applies).alias("evaluated")
     if isinstance(test, RowTest):

@@ -13,6 +13,7 @@ from assaylake.marts import inputs
 from assaylake.marts.catalog import MARTS, build_mart, mart_inputs
 from assaylake.operators.dedupe import latest_per_key
 from assaylake.operators.sieve import split_repeated
+from assaylake.quality.evaluate import evaluate
 from assaylake.quality.queries import gate_business_marts
 from assaylake.session import concurrently, session_defaults
 from assaylake.sources.csv_files import read_csv
@@ -106,3 +107,16 @@ def test_ids_stay_text_if_two_of_them_get_one_number_even_in_different_tables(sp
     archive = Archive(spark, write_archive(tmp_path, raw_orders=[order("o1")], raw_order_items=[item("o2")]))
     monkeypatch.setattr(inputs, "_number", F.length)
     assert mart_inputs(archive, ["category_revenue", "review_ratings"])["category_revenue"].ids == {"product_id"}
+
+
+def test_a_gate_shuffles_no_keys_if_they_are_unique(spark, lake):
+    rows = lake.conformed(ITEMS, raw(ITEMS, many_items())).typed
+    assert shuffled_bytes(spark, lambda: evaluate(rows, lake.contract(ITEMS))) < ONE_ID_COLUMN / 4
+
+
+@pytest.mark.parametrize("ids", [["o1", "o2"], ["o1", "o2", "o2"]])
+def test_keys_that_only_share_a_hash_are_not_reported_as_repeated(lake, monkeypatch, ids):
+    rows = lake.conformed(ITEMS, raw(ITEMS, map(item, ids))).typed
+    expected = evaluate(rows, lake.contract(ITEMS))
+    monkeypatch.setattr(F, "xxhash64", lambda *_: F.lit(0))
+    assert evaluate(rows, lake.contract(ITEMS)) == expected
