@@ -8,11 +8,12 @@ from functools import partial
 
 from assaylake.contracts import load_contract
 from assaylake.lakehouse import GATE_LOG, Lakehouse
-from assaylake.marts.catalog import CORE_MARTS, build_mart, refresh_mart
+from assaylake.marts.catalog import CORE_MARTS, build_mart, mart_inputs, refresh_mart
 from assaylake.plans.report import RunReport, not_run, run_chains
 from assaylake.quality.gate import blocked_assets, publish_if_passes, run_gate
 from assaylake.quality.results import GateResult
 from assaylake.sources.feeds import DIMENSIONS, ORDERS
+from assaylake.tables import Tables
 
 # The tables whose gates must pass before gold is built. The other facts' gates block nothing.
 GOLD_DEPENDS_ON = frozenset(source.asset for source in (ORDERS, *DIMENSIONS))
@@ -23,7 +24,9 @@ logger = logging.getLogger(__name__)
 def run_gold(lake: Lakehouse, marts: Iterable[str] = CORE_MARTS, guarded: bool = False) -> RunReport:
     """Overwrite and gate the marts, and show them to SQL. If `guarded`, a mart that fails keeps its old rows."""
     marts = list(marts)
-    report = run_chains(lake.spark, {f"gold.{name}": partial(_rebuild, lake, name, guarded) for name in marts})
+    inputs = mart_inputs(lake, marts)
+    chains = {f"gold.{name}": partial(_rebuild, lake, name, inputs[name], guarded) for name in marts}
+    report = run_chains(lake.spark, chains)
     lake.register_tables([GATE_LOG, *(("gold", name) for name in marts)])
     return report
 
@@ -36,8 +39,8 @@ def run_gold_unless_blocked(lake: Lakehouse, marts: Iterable[str] = CORE_MARTS,
     return run_gold(lake, marts, guarded)
 
 
-def _rebuild(lake: Lakehouse, name: str, guarded: bool) -> GateResult:
+def _rebuild(lake: Lakehouse, name: str, tables: Tables, guarded: bool) -> GateResult:
     contract = load_contract("gold", name, lake.contracts)
     if guarded:
-        return publish_if_passes(build_mart(name, lake), contract, lake.table("gold", name), lake.results_table())
-    return run_gate(refresh_mart(lake, name), contract, lake.results_table())
+        return publish_if_passes(build_mart(name, tables), contract, lake.table("gold", name), lake.results_table())
+    return run_gate(refresh_mart(lake, name, tables), contract, lake.results_table())

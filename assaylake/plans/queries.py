@@ -20,7 +20,7 @@ from assaylake.plans.end_to_end import run_end_to_end
 from assaylake.plans.events import run_events
 from assaylake.plans.gold import run_gold
 from assaylake.plans.report import RunReport
-from assaylake.session import concurrently, fresh_folder, stage
+from assaylake.session import LOAD_SETTINGS, concurrently, fresh_folder, session_defaults, stage
 from assaylake.sources.csv_files import csv_writer
 from assaylake.sources.deliveries import deliver_in_steps
 from assaylake.sources.feeds import DIMENSIONS, EVENT_FEEDS, ORDERS, PAYMENTS, REVIEWS, SOURCES, Source
@@ -118,7 +118,8 @@ def _with_silver(archive: Archive, sources: Sequence[Source]) -> Lakehouse:
         loader = SilverLoader(lake, source)
         loader.merge(loader.conform(archive.raw(source)))
 
-    concurrently(archive.spark, load, sources)
+    with session_defaults(archive.spark, LOAD_SETTINGS):
+        concurrently(archive.spark, load, sources)
     return lake
 
 

@@ -13,6 +13,7 @@ from assaylake.marts import inputs
 from assaylake.marts.catalog import MARTS, build_mart, mart_inputs
 from assaylake.operators.dedupe import latest_per_key
 from assaylake.operators.sieve import split_repeated
+from assaylake.plans.queries import run_guarded_marts
 from assaylake.quality.evaluate import evaluate
 from assaylake.quality.queries import gate_business_marts
 from assaylake.session import concurrently, session_defaults
@@ -120,3 +121,9 @@ def test_keys_that_only_share_a_hash_are_not_reported_as_repeated(lake, monkeypa
     expected = evaluate(rows, lake.contract(ITEMS))
     monkeypatch.setattr(F, "xxhash64", lambda *_: F.lit(0))
     assert evaluate(rows, lake.contract(ITEMS)) == expected
+
+
+def test_the_gold_job_does_not_shuffle_long_ids_for_every_mart(spark, tmp_path):
+    archive = shop_archive(tmp_path)
+    with settings(spark, NO_BROADCASTS):
+        assert shuffled_bytes(spark, lambda: run_guarded_marts(spark, archive)) < 22 * ONE_ID_COLUMN
