@@ -2,15 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, DataFrameWriter
+import hashlib
+import re
+from dataclasses import dataclass
+from pathlib import Path
+
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from assaylake.functions.columns import constant
 from assaylake.lakehouse import Lakehouse
+from assaylake.sources import files
 from assaylake.sources.csv_files import gzip_csv_writer
+from assaylake.sources.deliveries import Writer
 from assaylake.sources.feeds import ARRIVAL_COLUMNS, DIMENSIONS, Source
 from assaylake.tables import Archive
 
+# The characters that Spark escapes in the name of a partition's folder.
+_UNSAFE = re.compile(r"""[\x00-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
+
 
 def restore_export(archive: Archive, lake: Lakehouse, source: Source, all_snapshots: bool = True) -> None:
     """Write a source's archived rows to its export. A dimension gets a subfolder per snapshot, or just its latest."""
@@ -24,16 +34,47 @@ def restore_export(archive: Archive, lake: Lakehouse, source: Source, all_snapsh
     gzip_csv_writer(rows).save(lake.export_folder(source))
 
 
-def landing_file_writer(csv_files: DataFrame) -> DataFrameWriter:
+def landing_file_writer(csv_files: DataFrame) -> Writer:
     """A writer that turns archived files back into real ones, in folders that state each one's landing time and path.
 
-    Spark ends what it writes with a line feed, so a file's own last record ending is completed by that.
+    Every file is ended with a line feed, so its own last record ending is completed by that.
     """
     text = F.col("csv_text")
     ending = F.when(text.rlike(r"\A[^\n]*\r\n"), "\r").otherwise("")
     contents = csv_files.select(
-        F.concat(F.regexp_replace(text, r"\r?\n\z", ""), ending),
+        F.concat(F.regexp_replace(text, r"\r?\n\z", ""), ending).alias("text"),
         F.col("landed_at").cast("string").alias("ingestion_ts"),
         F.col("file_path").alias("source_file"),
     )
-    return contents.write.format("text").partitionBy(*ARRIVAL_COLUMNS)
+    return _FilePerRow(contents, ARRIVAL_COLUMNS)
+
+
+@dataclass(frozen=True)
+class _FilePerRow:
+    """Writes each row's `text` below folders `column=value`, as a partitioned write does.
+
+    On a mounted file system the tasks write by themselves. Hadoop may start a process there for every folder, file and
+    checksum, just to set its permissions, and that takes far longer than writing a small file.
+    """
+
+    rows: DataFrame
+    columns: tuple[str, ...]
+
+    def save(self, path: str) -> None:
+        spark, columns = self.rows.sparkSession, self.columns
+        if (root := files.mounted_path(spark, path)) is None:
+            self.rows.write.format("text").partitionBy(*columns).save(path)
+            return
+        if files.exists(spark, path):
+            raise FileExistsError(f"{path} already exists")
+
+        def write(row: Row) -> None:
+            names = (_UNSAFE.sub(lambda found: f"%{ord(found[0]):02X}", row[column]) for column in columns)
+            folder = Path(root, *(f"{column}={name}" for column, name in zip(columns, names, strict=True)))
+            folder.mkdir(parents=True, exist_ok=True)
+            contents = f"{row.text}\n".encode()
+            # Named by its contents, a file is not doubled by a retried task.
+            (folder / f"part-{hashlib.sha256(contents).hexdigest()[:16]}.csv").write_bytes(contents)
+
+        files.make_folder(spark, path)
+        self.rows.foreach(write)

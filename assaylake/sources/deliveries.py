@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import itertools
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assaylake.functions.columns import constant
@@ -14,11 +15,17 @@ from assaylake.session import concurrently, fresh_folder
 from assaylake.sources import files
 
 
+class Writer(Protocol):
+    """What a delivery needs of a `DataFrameWriter`."""
+
+    def save(self, path: str) -> None: ...
+
+
 def deliver_in_steps(
     feeds: Mapping[str, DataFrame],
     count: int,
     time: str = "ingestion_ts",
-    writer: Callable[[DataFrame], DataFrameWriter] = lambda rows: rows.write.format("parquet"),
+    writer: Callable[[DataFrame], Writer] = lambda rows: rows.write.format("parquet"),
 ) -> Iterator[int]:
     """Fill each folder in `feeds` with its rows, a subfolder per delivery, and yield after each delivery.
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import gzip
+import posixpath
 from collections.abc import Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
@@ -16,6 +18,8 @@ from assaylake.session import list_files_in_one_wave
 _ANY_AGE = "3650000d"
 # On an object store, opening a file is mostly waiting.
 _OPEN_AT_ONCE = 8
+# Files that Python can open by itself where they are mounted, which saves several calls into the JVM for each.
+_OPENERS = {".csv": open, ".txt": open, ".gz": gzip.open}
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -28,6 +32,13 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def mounted_path(spark: SparkSession, path: str) -> str | None:
+    """The path as the operating system knows it, or None if only Spark can reach it."""
+    file_system, location = _locate(spark, path)
+    address = file_system.makeQualified(location).toUri()
+    return address.getPath() if address.getScheme() == "file" else None
+
+
 def move(spark: SparkSession, path: str, new_path: str) -> None:
     file_system, location = _locate(spark, path)
     _, destination = _locate(spark, new_path)
@@ -71,14 +82,24 @@ def beginnings(spark: SparkSession, paths: Sequence[str], size: int) -> list[byt
         return []
     file_system, _ = _locate(spark, paths[0])
     codecs = _java(spark, "org.apache.hadoop.io.compress.CompressionCodecFactory")(file_system.getConf())
+    hadoop_path = _java(spark, "org.apache.hadoop.fs.Path")
+
+    def mounted_beginning(path: str) -> bytes:
+        with _OPENERS[posixpath.splitext(path)[1]](path.removeprefix("file:"), "rb") as stream:
+            return stream.read(size)
 
-    def beginning(location: Any) -> bytes:
+    def beginning(path: str) -> bytes:
+        location = hadoop_path(path)
         codec = codecs.getCodec(location)
         with closing(file_system.open(location)) as stream:
             return bytes((codec.createInputStream(stream) if codec else stream).readNBytes(size))
 
+    mounted = (path for path in paths if path.startswith("file:/") and posixpath.splitext(path)[1] in _OPENERS)
+    found = {path: mounted_beginning(path) for path in mounted}
+    others = [path for path in paths if path not in found]
     with ThreadPoolExecutor(_OPEN_AT_ONCE) as pool:
-        return list(pool.map(beginning, map(_java(spark, "org.apache.hadoop.fs.Path"), paths)))
+        found.update(zip(others, pool.map(beginning, others), strict=True))
+    return [found[path] for path in paths]
 
 
 def latest_version(spark: SparkSession, folder: str) -> str | None:

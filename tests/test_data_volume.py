@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
-from assaylake.loading.exports import restore_export
+from assaylake.loading.exports import landing_file_writer, restore_export
 from assaylake.loading.silver import SilverLoader
 from assaylake.marts import inputs
 from assaylake.marts.catalog import MARTS, build_mart, mart_inputs
@@ -17,13 +18,14 @@ from assaylake.plans.queries import run_guarded_marts
 from assaylake.quality.evaluate import evaluate
 from assaylake.quality.queries import gate_business_marts
 from assaylake.session import concurrently, session_defaults
-from assaylake.sources.csv_files import read_csv
+from assaylake.sources import files
+from assaylake.sources.csv_files import CSV_FILE_SCHEMA, Layout, layouts, read_csv
 from assaylake.sources.feeds import ITEMS, ORDERS
 from assaylake.tables import Archive
 from tests.support.archives import write_archive
-from tests.support.frames import assert_same_rows, frame, tuples
+from tests.support.frames import assert_same_rows, at, frame, tuples
 from tests.support.plans import settings
-from tests.support.rows import data_files, item, order, raw, sent
+from tests.support.rows import data_files, item, order, raw, sent, write_file
 from tests.support.traffic import ID_BYTES, long_id, shuffled_bytes
 
 ROWS = 2_000
@@ -127,3 +129,27 @@ def test_the_gold_job_does_not_shuffle_long_ids_for_every_mart(spark, tmp_path):
     archive = shop_archive(tmp_path)
     with settings(spark, NO_BROADCASTS):
         assert shuffled_bytes(spark, lambda: run_guarded_marts(spark, archive)) < 22 * ONE_ID_COLUMN
+
+
+def test_the_headers_of_mounted_files_take_no_call_into_the_jvm_each(spark, tmp_path):
+    for number in range(300):
+        write_file(tmp_path / f"{number} %20.csv", "a,b", "1,2")
+    paths, gateway = files.data_files(spark, str(tmp_path)), spark.sparkContext._gateway._gateway_client
+    with patch.object(gateway, "send_command", wraps=gateway.send_command) as send:
+        assert layouts(spark, paths) == {Layout(("a", "b")): paths}
+    assert sum(call.args[0].startswith("c\n") for call in send.call_args_list) < 100
+
+
+def test_archived_files_are_restored_alike_on_any_file_system_and_without_checksum_files_if_mounted(tmp_path):
+    names = ["a/b c.csv", "é+%20#?.csv", "[x]{y}=:*'\"\\^.csv"]
+    rows = [(name, at("2024-01-01 10:00:00.5"), text) for name, text in zip(names, ["a\r\né", "a\n1\n", ""])]
+    writer = landing_file_writer(frame(rows, CSV_FILE_SCHEMA))
+    writer.save(str(tmp_path / "mounted"))
+    with patch.object(files, "mounted_path", return_value=None):
+        writer.save(str(tmp_path / "remote"))
+
+    def contents(folder: Path, pattern: str) -> list[tuple[Path, bytes]]:
+        return sorted((path.parent.relative_to(folder), path.read_bytes()) for path in folder.glob(f"*/*/{pattern}"))
+
+    assert len(contents(tmp_path / "mounted", "*")) == 3
+    assert contents(tmp_path / "mounted", "*") == contents(tmp_path / "remote", "part-*")
