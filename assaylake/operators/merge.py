@@ -5,7 +5,8 @@ a batch rewrites a few recent partitions however long the table's history is. Pa
 touched by any batch of more than a few rows.
 
 Of the whole table, a merge reads only the key columns, and sifts them where they lie. It reads whole rows only in the
-partitions that hold keys of the batch, and rewrites only those in which a row is inserted or updated.
+partitions that hold keys of the batch, and rewrites only those in which a row is inserted or updated. The rows that
+sifting holds back are carried over without a join.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assaylake.functions.columns import quoted
-from assaylake.operators.sieve import sift
+from assaylake.operators.sieve import split_by_batch
 from assaylake.session import cached
 from assaylake.sources.table import Table
 
@@ -84,18 +85,19 @@ def upsert(
 
     rows = table.read()
     with cached(batch):
-        candidates = sift(rows, batch, keys)
+        unrelated, candidates = split_by_batch(rows, batch, keys)
         candidates = candidates.where(F.col(PERIOD).isin(_periods(candidates)))
-        pairs = _boxed(batch, keys, "incoming").join(_boxed(candidates, keys, "stored"), keys, "left")
-        merged = _merged_row(updates or {}, extra_columns).alias("merged")
-        with cached(pairs.where(F.isnull("stored") | F.lit(update_if)).select("stored", merged)) as changes:
-            changed = changes.select("merged.*")
-            if not (periods := _periods(changed)):
+        pairs = _boxed(batch, keys, "incoming").join(_boxed(candidates, keys, "stored"), keys, "full")
+        is_change = F.isnotnull("incoming") & (F.isnull("stored") | F.lit(update_if))
+        merged = F.when(is_change, _merged_row(updates or {}, extra_columns)).alias("merged")
+        with cached(pairs.select("stored", merged)) as outcomes:
+            changes = outcomes.where(F.isnotnull("merged"))
+            if not (periods := _periods(changes.select("merged.*"))):
                 return
             if before_write:
                 before_write(changes)
-            unchanged = rows.where(F.col(PERIOD).isin(periods)).join(changed.select(*keys), keys, "left_anti")
-            _write(table, changed.unionByName(unchanged))
+            joined = outcomes.select(F.coalesce("merged", "stored").alias("row")).select("row.*")
+            _write(table, joined.unionByName(unrelated).where(F.col(PERIOD).isin(periods)))
 
 
 def replace_all(table: Table, rows: DataFrame, period: Column) -> None:

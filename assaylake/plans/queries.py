@@ -21,7 +21,7 @@ from assaylake.plans.events import run_events
 from assaylake.plans.gold import run_gold
 from assaylake.plans.report import RunReport
 from assaylake.session import LOAD_SETTINGS, concurrently, fresh_folder, session_defaults, stage
-from assaylake.sources.csv_files import csv_writer
+from assaylake.sources.csv_files import gzip_csv_writer
 from assaylake.sources.deliveries import deliver_in_steps
 from assaylake.sources.feeds import DIMENSIONS, EVENT_FEEDS, ORDERS, PAYMENTS, REVIEWS, SOURCES, Source
 from assaylake.tables import Archive
@@ -42,7 +42,7 @@ def run_streaming_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event job, run after each of two deliveries: rows per layer and the last verdict of each feed."""
     archive, lake = Archive(spark, data_dir), Lakehouse.scratch(spark)
     landing = {lake.landing_folder(feed): archive.raw(feed) for feed in EVENT_FEEDS}
-    reports = [run_events(lake) for _ in deliver_in_steps(landing, 2, writer=csv_writer)]
+    reports = [run_events(lake) for _ in deliver_in_steps(landing, 2, writer=gzip_csv_writer)]
     for report in reports:
         report.raise_errors()
     return _rows_per_layer(lake, EVENT_FEEDS, reports[-1])

@@ -19,7 +19,7 @@ from assaylake.loading.evolving import EvolvingBronze
 from assaylake.loading.inspection import bronze_summary, destinations, silver_contents
 from assaylake.operators.merge import PERIOD
 from assaylake.session import concurrently
-from assaylake.sources.csv_files import CSV_FILE_SCHEMA, csv_writer
+from assaylake.sources.csv_files import CSV_FILE_SCHEMA, gzip_csv_writer
 from assaylake.sources.deliveries import deliver_in_steps
 from assaylake.sources.feeds import EVENT_FEEDS, ITEMS, ORDERS, PAYMENTS, REVIEWS, Source
 from assaylake.sources.table import BATCH_ID, Table
@@ -40,7 +40,7 @@ def bronze_ingest_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the four feeds from landing CSV files into bronze, and summarise each column that was loaded."""
     archive, lake = Archive(spark, data_dir), Lakehouse.scratch(spark)
     landing = {lake.landing_folder(feed): archive.raw(feed) for feed in EVENT_FEEDS}
-    for _ in deliver_in_steps(landing, 2, writer=csv_writer):
+    for _ in deliver_in_steps(landing, 2, writer=gzip_csv_writer):
         concurrently(spark, lambda feed: stream_to_bronze(lake, feed), EVENT_FEEDS)
     return bronze_summary(lake, EVENT_FEEDS, "feed")
 

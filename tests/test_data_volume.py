@@ -13,6 +13,7 @@ from assaylake.loading.silver import SilverLoader
 from assaylake.marts import inputs
 from assaylake.marts.catalog import MARTS, build_mart, mart_inputs
 from assaylake.operators.dedupe import latest_per_key
+from assaylake.operators.merge import upsert
 from assaylake.operators.sieve import split_repeated
 from assaylake.plans.queries import run_guarded_marts
 from assaylake.quality.evaluate import evaluate
@@ -153,3 +154,16 @@ def test_archived_files_are_restored_alike_on_any_file_system_and_without_checks
 
     assert len(contents(tmp_path / "mounted", "*")) == 3
     assert contents(tmp_path / "mounted", "*") == contents(tmp_path / "remote", "part-*")
+
+
+def test_a_merge_does_not_join_the_stored_rows_that_its_batch_has_no_key_of(spark, lake):
+    table = lake.table("silver", "stock")
+
+    def merge(count: int, units: int) -> None:
+        batch = frame([(long_id(n), units) for n in range(count)], "sku string, units int")
+        upsert(table, batch, ["sku"], F.lit(at("2024-01-01").date()))
+
+    merge(ROWS, units=1)
+    with settings(spark, NO_BROADCASTS):
+        assert shuffled_bytes(spark, lambda: merge(5, units=2)) < 1.5 * ONE_ID_COLUMN
+    assert tuples(table.read().groupBy("units").count()) == [(1, ROWS - 5), (2, 5)]
