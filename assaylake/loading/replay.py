@@ -7,7 +7,6 @@ import logging
 import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -15,9 +14,9 @@ from pyspark.sql import functions as F
 from assaylake.functions.parsing import parse_as
 from assaylake.lakehouse import Lakehouse
 from assaylake.operators.frames import lookup, union_all
-from assaylake.session import concurrently, stage
+from assaylake.session import LOAD_SETTINGS, concurrently, session_defaults, stage
 from assaylake.sources import files
-from assaylake.sources.csv_files import FILE_COLUMNS, Layout, csv_writer, read_csv
+from assaylake.sources.csv_files import FILE_COLUMNS, Layout, csv_writer, gzip_csv_writer, read_csv
 from assaylake.sources.feeds import EVENT_FEEDS, ORDERS, REVIEWS, Source, choose
 from assaylake.sources.literals import empty_frame
 
@@ -42,7 +41,8 @@ def replay(lake: Lakehouse, feeds: Iterable[str] | None = None, window_days: int
     Rows land with their text unchanged; rows that cannot be dated are left out. A feed that already has landing
     files is skipped, so that bronze never sees its rows twice, unless `force` asks to replace its batches. Batches of
     the earlier replay that get no rows now are kept out of sight, in `_superseded`.
-    Each feed is written in a single pass, however many windows there are.
+    Each feed is written in a single pass, however many windows there are: every task writes a file for each window
+    that it has rows of. The files are gzipped if any file of the feed's export is.
     """
     if window_days < 1:
         raise ValueError("window_days must be at least 1")
@@ -56,23 +56,23 @@ def replay(lake: Lakehouse, feeds: Iterable[str] | None = None, window_days: int
         raise FileNotFoundError(f"there is no export at {', '.join(missing)}")
 
     first_date = F.min("event_date").alias("event_date")
-    self_dated = dict(zip(_EVENT_TIMES, concurrently(lake.spark, partial(_self_dated, lake), _EVENT_TIMES)))
-    order_dates = self_dated[ORDERS].groupBy("order_id").agg(first_date)
-    day_zero = union_all(rows.select("event_date") for rows in self_dated.values()).select(first_date).first()[0]
+    # The calendar takes in both self-dated feeds, whichever are replayed.
+    orders, reviews = (with_event_date(_read_export(lake, feed), feed) for feed in (ORDERS, REVIEWS))
+    order_dates = stage(orders.groupBy("order_id").agg(first_date), dense=True)
+    day_zero = union_all(rows.select("event_date") for rows in (order_dates, reviews)).select(first_date).first()[0]
     if day_zero is None:
         return Replay(None, window_days, nothing)
 
     batch = F.format_string("%04d", F.floor(F.datediff("event_date", F.lit(day_zero)) / window_days))
 
     def land(feed: Source) -> tuple[str, int]:
-        if feed in self_dated:
-            dated = self_dated[feed]
-        else:
-            dated = with_event_date(_read_export(lake, feed), feed, order_dates)
+        dated = with_event_date(_read_export(lake, feed), feed, order_dates)
         batched = dated.withColumn("batch", batch).drop("event_date")
-        return feed.name, _write_batches(batched, lake.landing_folder(feed))
+        gzipped = any(path.endswith(".gz") for path in files.data_files(lake.spark, lake.export_folder(feed)))
+        return feed.name, _write_batches(batched, lake.landing_folder(feed), gzipped)
 
-    return Replay(day_zero, window_days, nothing | dict(concurrently(lake.spark, land, pending)))
+    with session_defaults(lake.spark, LOAD_SETTINGS):
+        return Replay(day_zero, window_days, nothing | dict(concurrently(lake.spark, land, pending)))
 
 
 def has_landed(lake: Lakehouse, feed: Source) -> bool:
@@ -106,18 +106,14 @@ def _read_export(lake: Lakehouse, feed: Source) -> DataFrame:
     return read_csv(lake.spark, lake.export_folder(feed), feed, keep_empty_text=True).drop(*FILE_COLUMNS)
 
 
-def _self_dated(lake: Lakehouse, feed: Source) -> DataFrame:
-    """The calendar takes in both self-dated feeds, whichever are replayed. Staged, their CSV is parsed only once."""
-    return stage(with_event_date(_read_export(lake, feed), feed))
-
-
-def _write_batches(batched: DataFrame, folder: str) -> int:
+def _write_batches(batched: DataFrame, folder: str, gzipped: bool) -> int:
     spark = batched.sparkSession
     earlier = [name for name in files.subfolders(spark, folder) if name.startswith("batch=")]
     old_files = {name: files.any_file(spark, f"{folder}/{name}") for name in earlier}
     written = Observation()
-    counted = batched.hint("rebalance", "batch").observe(written, F.count("*").alias("rows"))
-    csv_writer(counted).mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").save(folder)
+    counted = batched.observe(written, F.count("*").alias("rows"))
+    writer = gzip_csv_writer(counted) if gzipped else csv_writer(counted)
+    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").save(folder)
 
     superseded = f"{folder}/_superseded/{uuid.uuid4().hex}"
     for name, old_file in old_files.items():

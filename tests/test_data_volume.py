@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from assaylake.loading.exports import landing_file_writer, restore_export
+from assaylake.loading.replay import landed_batches, replay
 from assaylake.loading.silver import SilverLoader
 from assaylake.marts import inputs
 from assaylake.marts.catalog import MARTS, build_mart, mart_inputs
@@ -21,7 +22,7 @@ from assaylake.quality.queries import gate_business_marts
 from assaylake.session import concurrently, session_defaults
 from assaylake.sources import files
 from assaylake.sources.csv_files import CSV_FILE_SCHEMA, Layout, layouts, read_csv
-from assaylake.sources.feeds import ITEMS, ORDERS
+from assaylake.sources.feeds import EVENT_FEEDS, ITEMS, ORDERS
 from assaylake.tables import Archive
 from tests.support.archives import write_archive
 from tests.support.frames import assert_same_rows, at, frame, tuples
@@ -167,3 +168,14 @@ def test_a_merge_does_not_join_the_stored_rows_that_its_batch_has_no_key_of(spar
     with settings(spark, NO_BROADCASTS):
         assert shuffled_bytes(spark, lambda: merge(5, units=2)) < 1.5 * ONE_ID_COLUMN
     assert tuples(table.read().groupBy("units").count()) == [(1, ROWS - 5), (2, 5)]
+
+
+def test_a_replay_shuffles_items_only_to_date_them_and_keeps_them_gzipped(spark, lake, tmp_path_factory):
+    archive, runs = Archive(spark, shop_archive(tmp_path_factory.mktemp("shop"))), []
+    for feed in EVENT_FEEDS:
+        restore_export(archive, lake, feed)
+    with settings(spark, NO_BROADCASTS):
+        assert shuffled_bytes(spark, lambda: runs.append(replay(lake))) < 7 * ONE_ID_COLUMN
+    assert runs[0].rows_written == {"orders": ROWS, "order_items": ROWS, "order_payments": 0, "order_reviews": 0}
+    assert tuples(landed_batches(lake, runs[0]), "feed", "row_count") == [("order_items", ROWS), ("orders", ROWS)]
+    assert {path.suffix for path in Path(lake.landing).rglob("part-*")} == {".gz"}
