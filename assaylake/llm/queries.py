@@ -71,13 +71,18 @@ def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def deduplicated_substrings(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How much of each document lies in strings of 400 bytes that occur twice, and a digest of what is left."""
-    return remove_repeated_substrings(read_table(spark, sf_dir, "documents"), min_bytes=400).select(
+    """How much of each document lies in strings of 400 bytes that occur twice, and a digest of what is left.
+
+    `n_repeated` counts the removed bytes and those of repeated passages of over 50 words that are too short to be cut.
+    """
+    n_repeated = F.aggregate("repeats", F.lit(0).cast("long"), lambda total, span: total + span["stop"] - span["start"])
+    return remove_repeated_substrings(read_table(spark, sf_dir, "documents"), min_bytes=400, passage_words=51).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        n_repeated.alias("n_repeated"),
     )
 
 

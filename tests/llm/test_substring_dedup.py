@@ -7,6 +7,7 @@ from collections import Counter
 from os.path import commonprefix
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -15,7 +16,7 @@ from assaylake.llm.queries import deduplicated_substrings
 from assaylake.llm.substring_dedup import remove_repeated_substrings
 from assaylake.llm.suffix_array import permuted_lcp, suffix_array
 from tests.llm.support import corpus, numbered, odd_rows, prose
-from tests.support.frames import assert_same_rows
+from tests.support.frames import arrow_table, assert_same_rows
 from tests.support.plans import plan_of
 
 
@@ -34,6 +35,20 @@ def by_brute_force(rows: list[tuple], length: int) -> list[tuple]:
     return results
 
 
+def with_repeats_by_brute_force(rows: list[tuple], length: int, n_words: int) -> list[tuple]:
+    texts = [(text or "").encode() for _, text in rows]
+    words = [[word.span() for word in re.finditer(rb"[^\x20\x09-\x0D]+", text)] for text in texts]
+    passages = [[(first[0], last[1]) for first, last in zip(own, own[n_words - 1 :])] for own in words]
+    times = Counter(hash(text[start:stop]) for text, own in zip(texts, passages) for start, stop in own)
+    results = []
+    for (doc_id, size, spans, kept), text, own in zip(by_brute_force(rows, length), texts, passages):
+        repeated = np.zeros(size, bool)
+        for start, stop in spans + [(start, stop) for start, stop in own if times[hash(text[start:stop])] > 1]:
+            repeated[start:stop] = True
+        results.append((doc_id, size, spans, kept, [run.span() for run in re.finditer(b"\x01+", repeated.tobytes())]))
+    return results
+
+
 def assert_sorted_with_prefixes(symbols: list[int]) -> None:
     text = bytes([*symbols, 0])
     suffixes = suffix_array(np.frombuffer(text, np.uint8))
@@ -76,6 +91,36 @@ def test_a_repeat_is_found_across_the_blocks_of_a_very_long_text():
     assert spans == {0: [(2**20 - 300, 2**20 + 500)], 1: [(0, 800)]}
 
 
+@pytest.mark.parametrize(
+    ("length", "n_words", "max_anchor_segments"), [(12, 1, 1000), (40, 6, 1000), (40, 4, 3), (90, 7, 0)]
+)
+def test_repeats_equal_brute_force_however_the_work_is_divided(like_a_cluster, length, n_words, max_anchor_segments):
+    rng = random.Random(n_words)
+    parts = [prose(seed, rng.randint(1, 12), "aé") for seed in range(12)] + ["a b " * 9, " ", "\n", "\t ", "\x1f"]
+    rows = numbered(prose(seed, seed % 3).join(rng.choices(parts, k=rng.randint(0, 5))) for seed in range(200))
+    rows += [(200, "q " * n_words), (201, "r " * (n_words + 1)), *odd_rows()]
+    result = remove_repeated_substrings(
+        corpus(rows), length, passage_words=n_words, shard_bytes=5000, max_anchor_segments=max_anchor_segments
+    )
+    assert_same_rows(result, with_repeats_by_brute_force(rows, length, n_words))
+
+
+def test_a_passage_is_found_across_the_blocks_of_a_very_long_text():
+    passage = prose(2, 51)
+    rows = numbered([f"{prose(1, 220_000)[: 2**20 - 100]} {passage} {prose(3, 200)}", passage])
+    repeats = {row.doc_id: row.repeats for row in remove_repeated_substrings(corpus(rows), passage_words=51).collect()}
+    assert repeats == {0: [(2**20 - 99, 2**20 - 99 + len(passage))], 1: [(0, len(passage))]}
+
+
+def test_the_query_counts_repeated_passages_of_over_50_words_that_are_too_short_to_cut(spark, tmp_path):
+    passage, too_few = prose(1, 51), prose(2, 50)
+    texts = [f"{prose(3, 90)} {passage} {prose(4, 90)}", f"{prose(5, 90)}\n{passage}", passage]
+    texts += [f"x. {too_few} zx", f"y. {too_few} zy", f"{passage}z", prose(6, 300), None]
+    pq.write_table(arrow_table(numbered(texts), "doc_id long, text string"), tmp_path / "documents.parquet")
+    result = deduplicated_substrings(spark, str(tmp_path)).select("doc_id", "n_removed", "n_repeated")
+    assert_same_rows(result, [(doc_id, 0, len(passage) if doc_id < 3 else 0) for doc_id in range(len(texts))])
+
+
 def test_an_empty_table_stays_empty():
     assert remove_repeated_substrings(corpus([])).collect() == []
 
@@ -84,8 +129,8 @@ def test_an_empty_table_stays_empty():
 def test_the_query_equals_brute_force_and_shuffles_the_corpus_once(spark, typical_archive, typical_rows):
     rows = [(row["doc_id"], row["text"]) for row in typical_rows("documents")]
     expected = [
-        (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
-        for doc_id, size, spans, kept in by_brute_force(rows, 400)
+        (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest(), sum(b - a for a, b in repeats))
+        for doc_id, size, spans, kept, repeats in with_repeats_by_brute_force(rows, 400, 51)
     ]
     result = deduplicated_substrings(spark, typical_archive)
     assert_same_rows(result, expected)
