@@ -45,7 +45,9 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         row = row.withField("n_chars", F.length("text").cast("long"))
-    cut = remove_repeated_lines(_boxed(docs), min_lines=3, min_words=51)
+    # The operator shuffles and sorts all that it is given, so `row` must not hold a second copy of the text.
+    boxed = _boxed(docs).withColumn("row", F.col("row").withField("text", F.lit("")))
+    cut = remove_repeated_lines(boxed, min_lines=3, min_words=51)
     return unpack(cut.where(F.col("text").rlike(r"\S")).select(row.alias("row")))
 
 

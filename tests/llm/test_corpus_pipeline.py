@@ -5,7 +5,8 @@ from pathlib import Path
 import corpus_pipeline
 from assaylake.session import stage
 from tests.llm.support import assert_extras_kept, corpus, odd_rows, prose
-from tests.support.frames import frame, tuples
+from tests.support.frames import assert_same_rows, frame, tuples
+from tests.support.traffic import long_id, shuffled_bytes
 
 DOCUMENTS = "doc_id long, text string, lang string, n_chars long"
 
@@ -57,5 +58,18 @@ def test_a_long_line_that_different_documents_share_stays_only_in_the_first(spar
     assert tuples(docs, "doc_id", "text") == [rows[0], *later]
 
 
+def test_dropping_repeated_lines_shuffles_each_text_once(spark, like_a_cluster):
+    # Made-up texts, too long for the shuffle's compression to notice a second copy.
+    bodies = [" ".join(long_id(word, f"{doc_id}-") for word in range(200)) for doc_id in range(10)]
+    texts = [f"{body}\na\nb\nc" for body in bodies]
+    docs = frame([(doc_id, text, "xx", None) for doc_id, text in enumerate(texts)], DOCUMENTS)
+    expected = [(doc_id, text, "xx", len(text)) for doc_id, text in enumerate([texts[0], *bodies[1:]])]
+
+    def cut() -> None:
+        assert_same_rows(corpus_pipeline.drop_repeated_lines(spark, docs, ""), expected)
+
+    assert 0.5 < shuffled_bytes(spark, cut) / sum(map(len, texts)) < 1.2
+
+
 def test_empty_tables_give_no_tokens(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(tmp_path, [], [])).collect() == []
