@@ -57,14 +57,23 @@ class SilverLoader:
             return
         stored_columns = self.silver.columns
         arrived_later = is_later([name for name in batch.arrival_order() if name in stored_columns])
-        rows = _stamped_winners(batch)
-        upsert(self.silver, rows, self.contract.key, self._period, update_if=arrived_later, keys_are_unique=True)
+        # The join with stored rows shuffles the whole batch by key anyway, and that shuffle can find the winners too.
+        rows = _stamped_winners(batch, sifted=not self.silver.exists())
+        upsert(
+            self.silver,
+            rows,
+            self.contract.key,
+            self._period,
+            update_if=arrived_later,
+            keys_are_unique=True,
+            keys_from=batch.typed,
+        )
 
     def replace(self, batch: Conformed) -> None:
         """Make both tables hold what this batch alone gives. A table whose new rows fail to compute keeps its old."""
         rejected = batch.rejected.withColumn(BATCH_ID, F.lit(_REPLACING_BATCH))
         self.rejects.replace_partitions(rejected, BATCH_ID, clear=self.rejects.partition_values(BATCH_ID))
-        replace_all(self.silver, _stamped_winners(batch), self._period)
+        replace_all(self.silver, _stamped_winners(batch, sifted=True), self._period)
 
 
 @dataclass(frozen=True)
@@ -81,5 +90,5 @@ class SilverHandler:
         return Lakehouse(raw.sparkSession, **self.lake_settings)
 
 
-def _stamped_winners(batch: Conformed) -> DataFrame:
-    return batch.current(sifted=True).withColumn(PROCESSED_AT, utc_now())
+def _stamped_winners(batch: Conformed, sifted: bool) -> DataFrame:
+    return batch.current(sifted=sifted).withColumn(PROCESSED_AT, utc_now())

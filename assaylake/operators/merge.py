@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import nullcontext
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -55,6 +56,7 @@ def upsert(
     update_if: Column | bool = True,
     updates: Mapping[str, Column] | None = None,
     keys_are_unique: bool = False,
+    keys_from: DataFrame | None = None,
     before_write: Callable[[DataFrame], None] | None = None,
 ) -> None:
     """Insert the rows of new keys and update the others. The first rows create the table; no rows change nothing.
@@ -63,6 +65,7 @@ def upsert(
     the batch's values in all other columns. Both are built from `stored` and `incoming`; they may use columns of the
     batch that the table's schema lacks, which are not stored.
     A null key never matches. Repeated keys in the batch are refused; `keys_are_unique` saves that check.
+    `keys_from` has every key of the batch and is cheaper to read. The batch is then needed once, and is not cached.
     `before_write` is shown the changes as the structs `stored` (null for an insert) and `merged`.
     """
     keys = list(keys)
@@ -84,8 +87,8 @@ def upsert(
         return
 
     rows = table.read()
-    with cached(batch):
-        unrelated, candidates = split_by_batch(rows, batch, keys)
+    with cached(batch) if keys_from is None else nullcontext(keys_from) as batch_keys:
+        unrelated, candidates = split_by_batch(rows, batch_keys, keys)
         candidates = candidates.where(F.col(PERIOD).isin(_periods(candidates)))
         pairs = _boxed(batch, keys, "incoming").join(_boxed(candidates, keys, "stored"), keys, "full")
         is_change = F.isnotnull("incoming") & (F.isnull("stored") | F.lit(update_if))

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assaylake.functions.columns import quoted
+from assaylake.session import materialize
 
 # The most 64-bit words that a filter has. With five million keys it lets about one other row in 120 through.
 FILTER_WORDS = 2**20
@@ -45,9 +46,12 @@ def split_repeated(rows: DataFrame, keys: Sequence[str], words: int = FILTER_WOR
 
 
 def _split(rows: DataFrame, digest: Column, wanted: DataFrame, words: int) -> tuple[DataFrame, DataFrame]:
-    """The rows whose `digest` fails the filter made of each `_digest` in `wanted`, and those whose digest passes."""
+    """The rows whose `digest` fails the filter made of each `_digest` in `wanted`, and those whose digest passes.
+
+    The filter is built right away. Spark would otherwise build it anew for each part, and for each action on a part.
+    """
     word = F.pmod("_digest", F.lit(words)).alias("_word")
-    bloom = F.broadcast(wanted.groupBy(word).agg(F.bit_or(_bits(F.col("_digest"))).alias("_bits")))
+    bloom = F.broadcast(materialize(wanted.groupBy(word).agg(F.bit_or(_bits(F.col("_digest"))).alias("_bits"))))
     bits = _bits(digest)
     passes = (F.col("_word") == F.pmod(digest, F.lit(words))) & (bits.bitwiseAND(F.col("_bits")) == bits)
     return rows.join(bloom, passes, "left_anti"), rows.join(bloom, passes, "left_semi")

@@ -1,9 +1,11 @@
-"""Counting the bytes that Spark moves."""
+"""Counting the bytes and rows that Spark moves."""
 
 from __future__ import annotations
 
 import hashlib
+import uuid
 from collections.abc import Callable
+from typing import Any
 
 from pyspark.sql import SparkSession
 
@@ -27,3 +29,21 @@ def shuffled_bytes(spark: SparkSession, work: Callable[[], object]) -> int:
     before = so_far()
     work()
     return so_far() - before
+
+
+def shuffled_rows(spark: SparkSession, work: Callable[[], object]) -> int:
+    return sum(stage.shuffleWriteRecords() for stage in _stages_of(spark, work))
+
+
+def _stages_of(spark: SparkSession, work: Callable[[], object]) -> list[Any]:
+    """Spark's figures on each stage of the jobs that `work` starts."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        work()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    return [context._jsc.sc().statusStore().lastStageAttempt(stage) for stage in stages]

@@ -28,7 +28,7 @@ from tests.support.archives import write_archive
 from tests.support.frames import assert_same_rows, at, frame, tuples
 from tests.support.plans import settings
 from tests.support.rows import data_files, item, order, raw, sent, write_file
-from tests.support.traffic import ID_BYTES, long_id, shuffled_bytes
+from tests.support.traffic import ID_BYTES, long_id, shuffled_bytes, shuffled_rows
 
 ROWS = 2_000
 ONE_ID_COLUMN = ROWS * ID_BYTES
@@ -46,6 +46,26 @@ def test_a_first_load_shuffles_only_the_rows_of_repeated_keys(spark, lake):
     assert tuples(lake.silver(ITEMS).groupBy("price").count()) == [(10, ROWS - 10), (11, 10)]
 
 
+def test_a_first_load_looks_for_repeated_keys_once(spark, lake):
+    batch = raw(ITEMS, [item("o0"), *(item(f"o{n}") for n in range(ROWS))])
+    assert ROWS <= shuffled_rows(spark, lambda: SilverLoader(lake, ITEMS)(batch, 0)) < 1.1 * ROWS
+
+
+def test_a_later_batch_is_shuffled_once_each_for_its_filter_its_join_and_its_write(spark, lake):
+    loader, batch = SilverLoader(lake, ITEMS), raw(ITEMS, (item(f"o{n}", loaded="2024-02-01") for n in range(ROWS)))
+    loader(raw(ITEMS, [item("o0"), item("untouched")]), 0)
+    with settings(spark, NO_BROADCASTS):
+        assert ROWS <= shuffled_rows(spark, lambda: loader(batch, 1)) < 3.1 * ROWS
+    assert lake.silver(ITEMS).count() == ROWS + 1
+
+
+def test_the_versions_of_a_hot_key_are_reduced_before_a_merge_shuffles_them(spark, lake):
+    loader, batch = SilverLoader(lake, ITEMS), raw(ITEMS, (item(price=f"{n:04d}") for n in range(ROWS)))
+    loader(raw(ITEMS, [item(loaded="2023-12-01")]), 0)
+    assert shuffled_rows(spark, lambda: loader(batch.coalesce(4), 1)) < 50
+    assert tuples(lake.silver(ITEMS), "price") == [(ROWS - 1,)]
+
+
 @pytest.mark.parametrize("words", [1, 2**20])
 def test_every_row_of_a_repeated_key_is_split_off_however_full_the_filter_is(words):
     repeated = [(None,), *((n,) for n in range(20))] * 2

@@ -55,6 +55,26 @@ def test_a_batch_writes_only_to_the_tables_for_which_it_has_rows(lake):
     assert values(loader.rejects.read(), REASON) == ["order_status_null"]
 
 
+def test_a_later_batch_may_have_null_keys_null_texts_repeats_or_no_rows(lake):
+    loader, later = SilverLoader(lake, ITEMS), "2024-02-01"
+    loader(raw(ITEMS, [item("emptied"), item("refused"), item("tied"), item("tied"), item(None)]), 0)
+    odd_rows = [
+        item("emptied", loaded=later, seller_id=None),
+        item("refused", loaded=later, price=None),
+        item("tied", loaded=later, seller_id=None),
+        item("tied", loaded=later, seller_id="s2"),
+        item("tied", "01", loaded=later, seller_id="s3"),
+        item("", loaded=later),
+        item(None, loaded=later),
+    ]
+    loader(raw(ITEMS, odd_rows * 2), 1)
+    loader(raw(ITEMS, []), 2)
+
+    stored = tuples(lake.silver(ITEMS), "order_id", "seller_id", "month(ingestion_ts)")
+    assert stored == [("", "s1", 2), ("emptied", None, 2), ("refused", "s1", 1), ("tied", "s2", 2)]
+    assert values(loader.rejects.read(), REASON) == ["order_id_null"] * 3 + ["price_unparseable"] * 2
+
+
 def test_a_dimension_keeps_absent_keys_and_a_repeated_snapshot_changes_nothing(lake):
     loader = SilverLoader(lake, CUSTOMERS)
     latest = raw(CUSTOMERS, [*customers("2024-02-01", c1="recife"), sent("2024-02-01")])
