@@ -47,12 +47,16 @@ class KeyTest:
 
 @dataclass(frozen=True, eq=False)
 class FigureTest:
-    """The aggregate `figure` must exist and lie within inclusive bounds. `applies` marks the rows that go into it."""
+    """The aggregate `figure` must exist and lie within inclusive bounds. `applies` marks the rows that go into it.
+
+    A figure is `summed` if it needs only a few sums from each task, unlike a median or a distinct count.
+    """
 
     figure: Column
     at_least: float | None = None
     at_most: float | None = None
     applies: Column = field(default_factory=_every_row)
+    summed: bool = False
 
     def accepts(self, figure: float | None) -> bool:
         if figure is None:
@@ -86,12 +90,12 @@ def build_test(check: Check) -> Test:
 
 @check_kind("row_count")
 def row_count(at_least: int | None = None, at_most: int | None = None) -> FigureTest:
-    return FigureTest(F.count("*"), at_least, at_most)
+    return FigureTest(F.count("*"), at_least, at_most, summed=True)
 
 
 @check_kind("mean")
 def mean(column: str, at_least: float | None = None, at_most: float | None = None) -> FigureTest:
-    return FigureTest(F.avg(as_column(column)), at_least, at_most, _not_skipped([column]))
+    return FigureTest(F.avg(as_column(column)), at_least, at_most, _not_skipped([column]), summed=True)
 
 
 @check_kind("aggregate")

@@ -1,17 +1,19 @@
 """Measuring a table against all checks of a contract in one query.
 
-Row and figure tests share a single scan that shuffles nothing but a row of counters per task. Each key test adds a
-scan of its key columns, whose hashes are counted inside each task before the shuffle. Distinct hashes prove distinct
-keys, so the keys themselves are counted, in a further query, only if a hash repeats.
+Each key test scans its key columns, whose hashes are counted inside each task before the shuffle. Distinct hashes prove
+distinct keys, so the keys themselves are counted, in a further query, only if a hash repeats. Row and figure tests are
+observed during the first key test's scan. They share a scan of their own if there is no key test, if one of them needs
+more than sums, or if it is not certain that each row was observed exactly once.
 """
 
 from __future__ import annotations
 
 import re
 from fractions import Fraction
+from typing import Any
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
 from assaylake.contracts import Check, Contract
@@ -28,13 +30,11 @@ def evaluate(rows: DataFrame, contract: Contract) -> GateResult:
     tests = {check.id: build_test(check) for check in contract.checks}
     errors: dict[str, str] = {}
     try:
-        measurements = _measurements(rows, tests)
+        measured = _measured_together(rows, tests)
     except AnalysisException:
+        # Either a check does not fit the table, or Spark cannot observe it, as with some subqueries.
         errors = _misfits(rows, tests)
-        measurements = _measurements(rows, {name: test for name, test in tests.items() if name not in errors})
-    measured = {
-        name: figures for row in measurements.collect() for name, figures in row.asDict().items() if figures is not None
-    }
+        measured = _collected(_measurements(rows, {name: test for name, test in tests.items() if name not in errors}))
     for name, test in tests.items():
         if isinstance(test, KeyTest) and name not in errors and measured[name].unexpected:
             measured[name] = key_figures(rows, test).first()
@@ -100,16 +100,37 @@ def _row_tests(contract: Contract) -> list[tuple[Check, RowTest]]:
     return tests
 
 
-def _measurements(rows: DataFrame, tests: dict[str, Test]) -> DataFrame:
-    """A column of figures per test, in one row for the shared scan and one more for each key test."""
+def _measured_together(rows: DataFrame, tests: dict[str, Test]) -> dict[str, Any]:
+    """The row count and the figures of each test, with no scan but those of the key tests if that can be done."""
+    key_tests = [name for name, test in tests.items() if isinstance(test, KeyTest)]
+    if not key_tests or any(isinstance(test, FigureTest) and not test.summed for test in tests.values()):
+        return _collected(_measurements(rows, tests))
+    observation = Observation()
+    measured = _collected(_measurements(rows, tests, observation))
+    # A task that is run again after a lost shuffle is observed twice, whereas the key test counts no row twice.
+    keyed_rows = measured[key_tests[0]].evaluated
+    if keyed_rows and (observed := observation.get)[_ROW_COUNT] == keyed_rows:
+        return measured | observed
+    others = {name: test for name, test in tests.items() if name not in key_tests}
+    return measured | _collected(_measurements(rows, others))
+
+
+def _measurements(rows: DataFrame, tests: dict[str, Test], observation: Observation | None = None) -> DataFrame:
+    """A column of figures per test, in a row for each key test and one for all others, which an `observation` takes."""
     counters = [F.count("*").alias(_ROW_COUNT)]
-    key_rows = []
+    counters += (_counters(test).alias(name) for name, test in tests.items() if not isinstance(test, KeyTest))
+    parts = [rows.agg(*counters)] if observation is None else []
     for name, test in tests.items():
         if isinstance(test, KeyTest):
-            key_rows.append(_hash_figures(rows, test).select(F.struct("evaluated", "unexpected").alias(name)))
-        else:
-            counters.append(_counters(test).alias(name))
-    return union_all([rows.agg(*counters), *key_rows])
+            scanned = rows if parts else rows.observe(observation, *counters)
+            parts.append(_hash_figures(scanned, test).select(F.struct("evaluated", "unexpected").alias(name)))
+    return union_all(parts)
+
+
+def _collected(measurements: DataFrame) -> dict[str, Any]:
+    return {
+        name: figures for row in measurements.collect() for name, figures in row.asDict().items() if figures is not None
+    }
 
 
 def _hash_figures(rows: DataFrame, test: KeyTest) -> DataFrame:

@@ -35,6 +35,10 @@ def shuffled_rows(spark: SparkSession, work: Callable[[], object]) -> int:
     return sum(stage.shuffleWriteRecords() for stage in _stages_of(spark, work))
 
 
+def rows_read(spark: SparkSession, work: Callable[[], object]) -> int:
+    return sum(stage.inputRecords() for stage in _stages_of(spark, work))
+
+
 def _stages_of(spark: SparkSession, work: Callable[[], object]) -> list[Any]:
     """Spark's figures on each stage of the jobs that `work` starts."""
     context, group = spark.sparkContext, uuid.uuid4().hex

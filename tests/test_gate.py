@@ -7,6 +7,7 @@ import json
 from dataclasses import replace
 
 import pytest
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from assaylake.contracts import CRITICAL, WARNING, Check, ColumnSpec, Contract, ContractError
@@ -18,11 +19,13 @@ from assaylake.quality.gate import publish_if_passes, run_gate
 from assaylake.quality.log import logged_checks
 from assaylake.quality.results import GateBlocked
 from assaylake.quality.trends import failure_records
+from assaylake.session import stage
 from assaylake.sources.feeds import PAYMENTS
 from assaylake.tables import Archive
 from tests.support.archives import write_archive
 from tests.support.frames import frame, tuples, values
 from tests.support.rows import payment
+from tests.support.traffic import rows_read
 
 ROWS = [(1, 5, "a"), (1, 1, "b"), (2, None, "zz"), (None, 0, None), (None, 0, "a"), (None, None, "a")]
 SCHEMA = "id int, n int, `odd.name` string"
@@ -64,6 +67,48 @@ def test_every_kind_of_check_counts_and_judges_as_documented():
     assert result.row_count == len(ROWS)
 
 
+def test_one_scan_serves_the_key_check_and_the_others(spark):
+    rows, results = stage(spark.range(100).withColumn("n", F.nullif(F.col("id") % 4, F.lit(0)))), []
+    checks = [check(kind, kind, column=column) for kind, column in [("not_null", "n"), ("unique", "id"), ("mean", "n")]]
+    assert rows_read(spark, lambda: results.extend(evaluate(rows, contract(*checks, check("row_count"))).checks)) == 100
+    figures = [(each.evaluated, each.unexpected, each.observed) for each in results]
+    assert figures == [(100, 25, None), (100, 0, None), (75, None, 2), (100, None, 100)]
+
+
+@pytest.mark.parametrize("chosen", [ROWS, ROWS[:3], ROWS[3:], []], ids=["mixed", "repeated keys", "null keys", "empty"])
+def test_a_key_check_changes_no_figure_of_the_other_checks(chosen):
+    cases = [(kind, arguments) for kind, arguments, _ in CASES if "unique" not in kind and kind != "aggregate"]
+    others = [check(kind, f"{kind}.{number}", **arguments) for number, (kind, arguments) in enumerate(cases)]
+    rows = stage(frame(chosen, SCHEMA))
+    alone, together = (evaluate(rows, contract(*others, *more)) for more in ([], [check("unique", column="id")]))
+    assert (together.row_count, together.checks[:-1]) == (len(chosen), alone.checks)
+
+
+def test_rows_that_a_repeated_task_observes_again_count_once(monkeypatch):
+    rows = frame(ROWS[1:3], SCHEMA)
+    observe = type(rows).observe
+
+    def observe_twice(scanned: DataFrame, observation: Observation, *counters: object) -> DataFrame:
+        observe(scanned.union(scanned), observation, *counters).collect()
+        return scanned
+
+    monkeypatch.setattr(type(rows), "observe", observe_twice)
+    result = evaluate(rows, contract(check("unique", "key", column="id"), check("not_null", column="n")))
+    assert (result.row_count, [each.unexpected for each in result.checks]) == (2, [0, 1])
+
+
+@pytest.mark.parametrize(
+    "unusual",
+    [
+        check("aggregate", figure="count(DISTINCT id)", at_least=2, at_most=2),
+        check("condition", holds="id IN (SELECT * FROM range(3))"),
+        check("condition", holds="id <= (SELECT max(id) FROM range(3))"),
+    ],
+)
+def test_distinct_counts_and_subqueries_work_beside_a_key_check(unusual):
+    assert evaluate(frame(ROWS[1:3], SCHEMA), contract(check("unique", "key", column="id"), unusual)).success
+
+
 @pytest.mark.parametrize("figure", ["nan", "inf", "-inf"])
 def test_a_figure_that_is_not_finite_is_logged_as_valid_json(lake, figure):
     checks = [check("mean", "mean", column="n", at_least=0, at_most=float("inf")), check("row_count", "size")]
