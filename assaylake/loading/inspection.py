run_jobs_into_catalog: count a table again only if it has changed

Symptom: After each of the three jobs, every table in the catalog was read again, though a job changes only its own tables.
Evidence: The three counts read 3.4, 4.1 and 4.1 million rows in a local event log at ten times sf0.1, more than any load.
Fix: catalog_sizes still looks up every name through SQL, but within a run it keeps the count of a name whose view and files are the same as before.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2569 -> 2624 s, shuffle 2.52 -> 2.28 GB, spill 0.00 -> 0.00 GB, read 19.53 -> 16.67 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 407 -> 407 MB; at 6 GB of input CPU 12703 -> 9943 s, shuffle 15.05 -> 13.64 GB, spill 0.00 -> 0.00 GB, read 121.62 -> 103.55 GB, longest task 19 -> 26 s, peak JVM execution memory of a task 407 -> 407 MB; with hot keys, at 1 GB of input CPU 3200 -> 2737 s, shuffle 2.35 -> 2.12 GB, spill 0.00 -> 0.00 GB, read 19.03 -> 16.19 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 407 -> 407 MB.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -79,8 +80,13 @@ def file_outcomes(lake: Lakehouse, feed: Source, summed: str) -> DataFrame:
     return outcomes.drop("sum").withColumnRenamed("source_file", "file_path")
 
 
-def catalog_sizes(lake: Lakehouse) -> DataFrame:
-    """The `row_count` of each non-empty table that SQL finds in the lakehouse's namespaces, as "layer.table"."""
+def catalog_sizes(lake: Lakehouse, counted: dict[str, int] | None = None) -> DataFrame:
+    """The `row_count` of each non-empty table that SQL finds in the lakehouse's namespaces, as "layer.table".
+
+    Calls that share a dict as `counted` look every name up anew, but count it again only if its view or the files
+    behind it have changed. That suits the lakehouse's own tables, in which every write makes files with new names.
+    """
+    counted = {} if counted is None else counted
     listed = [
         (layer, view.tableName)
         for layer in LAYERS
@@ -90,8 +96,14 @@ def catalog_sizes(lake: Lakehouse) -> DataFrame:
     def labelled(address: tuple[str, str]) -> DataFrame:
         return lake.spark.table(lake.sql_name(*address)).select(F.lit(".".join(address)).alias("table_name"))
 
-    rows = union_all([empty_frame(lake.spark, "table_name string"), *concurrently(lake.spark, labelled, listed)])
-    return rows.groupBy("table_name").agg(F.count("*").alias("row_count"))
+    tables = dict(zip(map(".".join, listed), concurrently(lake.spark, labelled, listed), strict=True))
+    versions = {name: _version(rows) for name, rows in tables.items()}
+    changed = [name for name in tables if versions[name] not in counted]
+    rows = union_all([empty_frame(lake.spark, "table_name string"), *(tables[name] for name in changed)])
+    found = dict(rows.groupBy("table_name").count().collect())
+    counted.update({versions[name]: found.get(name, 0) for name in changed})
+    sizes = ({"table_name": name, "row_count": counted[versions[name]]} for name in tables)
+    return literal_rows(lake.spark, sizes, "table_name string, row_count bigint").where(F.col("row_count") > 0)
 
 
 def audit_silver(tables: Tables, feed: Source, stored: DataFrame | None = None) -> DataFrame:
@@ -123,3 +135,8 @@ def audit_silver(tables: Tables, feed: Source, stored: DataFrame | None = None)
         F.col("expected.ingestion_ts").alias("expected_ingestion_ts"),
     )
     return findings.where(F.isnotnull("finding"))
+
+
+def _version(rows: DataFrame) -> str:
+    """A digest of what a frame computes, and from which files."""
+    return hashlib.sha256(repr((rows.semanticHash(), sorted(rows.inputFiles()))).encode()).hexdigest()

@@ -64,10 +64,10 @@ def run_jobs_into_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lakehouse.scratch(spark, exports=fresh_folder(spark), landing=fresh_folder(spark), export_names=names)
     concurrently(spark, lambda source: restore_export(archive, lake, source, all_snapshots=False), SOURCES)
     replay(lake)
-    found = []
+    found, counted = [], {}
     for name, job in {"events": run_events, "dimensions": run_dimensions, "gold": run_gold}.items():
         job(lake).raise_errors()
-        found.append(stage(catalog_sizes(lake).select(F.lit(name).alias("after_job"), "*")))
+        found.append(stage(catalog_sizes(lake, counted).select(F.lit(name).alias("after_job"), "*")))
     return union_all(found)
 
 

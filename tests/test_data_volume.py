@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from assaylake.loading.exports import landing_file_writer, restore_export
+from assaylake.loading.inspection import catalog_sizes
 from assaylake.loading.replay import landed_batches, replay
 from assaylake.loading.silver import SilverLoader
 from assaylake.marts import inputs
@@ -28,7 +29,7 @@ from tests.support.archives import write_archive
 from tests.support.frames import assert_same_rows, at, frame, tuples
 from tests.support.plans import settings
 from tests.support.rows import data_files, item, order, raw, sent, write_file
-from tests.support.traffic import ID_BYTES, long_id, shuffled_bytes, shuffled_rows
+from tests.support.traffic import ID_BYTES, long_id, rows_read, shuffled_bytes, shuffled_rows
 
 ROWS = 2_000
 ONE_ID_COLUMN = ROWS * ID_BYTES
@@ -153,6 +154,34 @@ def test_the_gold_job_does_not_shuffle_long_ids_for_every_mart(spark, tmp_path):
         assert shuffled_bytes(spark, lambda: run_guarded_marts(spark, archive)) < 22 * ONE_ID_COLUMN
 
 
+def test_catalog_sizes_read_only_the_tables_that_have_changed(spark, lake):
+    counted, sizes = {}, []
+    lake.table("bronze", "orders").append(spark.range(ROWS))
+    lake.register_tables()
+    assert tuples(catalog_sizes(lake, counted)) == [("bronze.orders", ROWS)]
+
+    lake.table("gold", "totals").swap(spark.range(7))
+    lake.register_tables()
+    assert 7 <= rows_read(spark, lambda: sizes.extend(tuples(catalog_sizes(lake, counted)))) < 10
+    assert sizes == [("bronze.orders", ROWS), ("gold.totals", 7)]
+
+
+def test_catalog_sizes_follow_every_change_and_count_null_and_repeated_rows(spark, lake):
+    counted, table, name = {}, lake.table("gold", "totals"), lake.sql_name("gold", "totals")
+    lake.create_namespaces()
+    assert tuples(catalog_sizes(lake, counted)) == []
+    table.swap(frame([(1,)], "n int"))
+    lake.register_tables()
+    for rows in ([(None,)], [], [(None,), (1,), (1,)]):
+        table.swap(frame(rows, "n int"))
+        assert tuples(catalog_sizes(lake, counted)) == ([("gold.totals", len(rows))] if rows else [])
+
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{table.location}` WHERE n = 1")
+    assert tuples(catalog_sizes(lake, counted)) == [("gold.totals", 2)]
+    spark.sql(f"DROP VIEW {name}")
+    assert tuples(catalog_sizes(lake, counted)) == []
+
+
 def test_the_headers_of_mounted_files_take_no_call_into_the_jvm_each(spark, tmp_path):
     for number in range(300):
         write_file(tmp_path / f"{number} %20.csv", "a,b", "1,2")
